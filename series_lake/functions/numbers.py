@@ -56,3 +56,8 @@ def finite_or_null(value: str) -> Column:
 def steady_mean(value: Column | str) -> Column:
     """Aggregate mean that gives exactly ``x`` for copies of ``x``, so constants stay constant."""
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. A merged variance need not be exactly 0 if they don't."""
+    return F.min(value) < F.max(value)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import materialize, run_together
+from series_lake.functions.numbers import varies
 from series_lake.sources.tables import empty_table
 
 _CLUSTERS = "series_id string, cluster int, distance double"
@@ -21,7 +22,7 @@ def recent_shapes(points: DataFrame, first_year: int = 2019, last_year: int = 20
         .agg(
             F.sort_array(F.collect_list(F.struct("tick", "value")))["value"].alias("values"),
             F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("spread"),
+            F.when(varies("value"), F.stddev_pop("value")).alias("spread"),
         )
         .where(F.size("values") == 4 * (last_year - first_year + 1))
         .where(F.col("spread") > 0)

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from series_lake.functions.numbers import varies
 from series_lake.functions.quarters import quarter_of, year_of
 from series_lake.operators.quarterly import in_time
 
@@ -19,9 +20,9 @@ def linear_trends(points: DataFrame, min_points: int = 8) -> DataFrame:
         F.count("*").alias("n_points"),
         F.avg("value").alias("mean_value"),
         (F.max(time) - F.avg(time)).alias("reach"),
-        F.covar_pop("value", time).alias("covariance"),
+        F.when(varies("value"), F.covar_pop("value", time)).otherwise(0.0).alias("covariance"),
         F.var_pop(time).alias("time_variance"),
-        F.var_pop("value").alias("variance"),
+        F.when(varies("value"), F.var_pop("value")).alias("variance"),
     )
     slope = F.try_divide("covariance", "time_variance")
     return moments.where(F.col("n_points") >= min_points).select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import as_lookup
-from series_lake.functions.numbers import finite_or_null, steady_mean
+from series_lake.functions.numbers import finite_or_null, steady_mean, varies
 from series_lake.operators.best_year import best_year, yearly_totals
 from series_lake.operators.observations import COLUMNS, dated, identified, measured
 from series_lake.operators.population import one_figure_per_year
@@ -81,7 +81,7 @@ def population_correlation(
 ) -> DataFrame:
     """Pearson correlation of each series' yearly mean with population; null if either is constant."""
     levels = measured(observations).groupBy("series_id", "year").agg(steady_mean("value").alias("x"))
-    spreads = F.stddev_pop("x") * F.stddev_pop("population")
+    spreads = F.when(varies("x") & varies("population"), F.stddev_pop("x") * F.stddev_pop("population"))
     return (
         levels.join(one_figure_per_year(population), "year")
         .groupBy("series_id")

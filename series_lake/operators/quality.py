@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE
-from series_lake.functions.numbers import finite_or_null, is_finite, steady_mean
+from series_lake.functions.numbers import finite_or_null, is_finite, steady_mean, varies
 from series_lake.functions.quarters import PERIODS
 from series_lake.operators.observations import CELL, dated, identified
 from series_lake.operators.quarterly import quarter_pivot
@@ -99,7 +99,7 @@ def dedupe_observations(observations: DataFrame) -> DataFrame:
         .agg(
             steady_mean(value).alias("value"),
             F.count("*").alias("n_rows"),
-            (F.min(value) < F.max(value)).eqNullSafe(True).alias("conflict"),
+            varies(value).eqNullSafe(True).alias("conflict"),
         )
     )
 
