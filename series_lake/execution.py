@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +34,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/series-lake/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder for one step of a job, removed when that step is over."""
+    folder = scratch_folder(spark, label)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -57,16 +72,23 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return sized_for_join(materialize(rows))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal a small, well-compressed input out to all cores before costly per-row work.
 
     A large input already has a split for each core, and is returned as it is.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
+
+
+def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each output partition together, so that it gets few files.
+
+    Rebalancing splits a large partition over many tasks. It would pack a small table into a single
+    task, which then opens one file after the other, so that case is dealt out to all cores.
+    """
+    if _is_small(rows):
+        return rows.repartition(_cores(rows), column)
+    return rows.hint("rebalance", column)
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -84,3 +106,13 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Catalyst's size estimate gives fewer file splits than there are cores."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < min(_cores(rows) * _SMALLEST_SPLIT_BYTES, _LARGEST_SPLIT_BYTES)

@@ -38,4 +38,6 @@ def landing_key(feed: Column | str, day: Column | str, name: Column | str) -> Co
 
 
 def _after_marker(key: Column) -> Column:
-    return F.when(key.contains(MARKER), F.substr(key, F.instr(key, MARKER) + len(MARKER)))
+    """Cut by bytes, which is several times faster than counting characters."""
+    start = F.octet_length(feed_of(key)) + (len(MARKER) + 1)
+    return F.substr(key.cast("binary"), start).cast("string")

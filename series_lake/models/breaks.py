@@ -1,6 +1,6 @@
 """Find the quarters at which a series shifts level or trend."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from series_lake.operators.quarterly import (
@@ -33,12 +33,12 @@ def detect_breaks(
     the series' seasonal pattern, and in logarithms if it is positive throughout. All windows run
     over one series, so the points are shuffled once.
     """
-    steps = _with_steps(points)
+    steps = _with_step_moments(_with_steps(points), level_threshold, trend_quarters)
     level, trend = F.col("level_break"), F.col("trend_break")
     candidates = steps.withColumns(
         {
             "level_break": _level_break(level_threshold),
-            "trend_break": _trend_break(level_threshold, trend_threshold, trend_quarters),
+            "trend_break": _trend_break(trend_threshold, trend_quarters),
         }
     )
     nearby = in_time().rangeBetween(-trend_quarters, trend_quarters)
@@ -75,32 +75,49 @@ def _with_steps(points: DataFrame) -> DataFrame:
 
 
 def _level_break(threshold: float) -> Column:
-    before, after = in_time().rangeBetween(-4, -1), in_time().rangeBetween(0, 3)
+    before, after = (_typical(in_time().rangeBetween(*side)) for side in ((-4, -1), (0, 3)))
     score = F.abs("step") / F.col("noise")
-    kept_share = F.try_divide(_typical("scale", after) - _typical("scale", before), "step")
-    found = _break("level", _typical("value", before), _typical("value", after), score)
-    return F.when((score > threshold) & (kept_share > 0.5), found)
+    kept_share = F.try_divide(after - before, "step")
+    levels = (F.when(F.col("in_logs"), F.exp(side)).otherwise(side) for side in (before, after))
+    return F.when((score > threshold) & (kept_share > 0.5), _break("level", *levels, score))
 
 
-def _trend_break(outlier_threshold: float, threshold: float, quarters: int) -> Column:
-    sides = in_time().rangeBetween(-quarters, -1), in_time().rangeBetween(0, quarters - 1)
+def _typical(window: WindowSpec) -> Column:
+    """The median of a window of three or four points; null for fewer."""
+    total, low, high, n = (f("scale").over(window) for f in (F.sum, F.min, F.max, F.count))
+    return F.when(n > 2, (total - low - high) / (n - 2))
+
+
+def _with_step_moments(steps: DataFrame, outlier_threshold: float, quarters: int) -> DataFrame:
+    """Add count, sum and sum of squares of the ordinary steps before, and from, each point.
+
+    They are differences of running totals, whose cost does not grow with the width of the window.
+    """
     step = F.when(F.abs("step") <= outlier_threshold * F.col("noise"), F.col("step"))
-    counts = [F.count(step).over(side) for side in sides]
-    before, after = (F.avg(step).over(side) for side in sides)
-    variance = sum(F.try_divide(F.var_pop(step).over(side), n) for side, n in zip(sides, counts))
-    error = F.greatest(F.sqrt(variance), F.col("noise") / quarters)
-    score = F.abs(after - before) / error
+    moments = {"n": F.count(step), "sum": F.sum(step), "squares": F.sum(step * step)}
+    earlier = in_time().rowsBetween(Window.unboundedPreceding, -1)
+    running = {name: F.coalesce(total.over(earlier), F.lit(0)) for name, total in moments.items()}
+    sides = {}
+    for name, total in moments.items():
+        ahead = F.coalesce(F.lead(name, quarters).over(in_time()), total.over(whole_series()))
+        sides[f"{name}_before"] = F.col(name) - F.lag(name, quarters, 0).over(in_time())
+        sides[f"{name}_after"] = ahead - F.col(name)
+    return steps.withColumns(running).withColumns(sides)
+
+
+def _trend_break(threshold: float, quarters: int) -> Column:
+    def mean_and_error(side: str) -> tuple[Column, Column]:
+        mean, square = (F.try_divide(f"{name}_{side}", f"n_{side}") for name in ("sum", "squares"))
+        return mean, F.try_divide(square - mean * mean, f"n_{side}")
+
+    (before, error_before), (after, error_after) = map(mean_and_error, ("before", "after"))
+    error = F.sqrt(F.greatest(error_before + error_after, (F.col("noise") / quarters) ** 2))
+    score = F.try_divide(F.abs(after - before), error)
 
     drift = F.avg(F.col("raw_step") - F.col("step")).over(whole_series())
     per_year = 4 * F.when(F.col("in_logs"), F.col("value")).otherwise(1.0)
     found = _break("trend", per_year * (drift + before), per_year * (drift + after), score)
-    return F.when((score > threshold) & (F.least(*counts) * 2 > quarters), found)
-
-
-def _typical(column: str, window: WindowSpec) -> Column:
-    """The median of a window of three or four points; null for fewer."""
-    total, low, high, n = (f(column).over(window) for f in (F.sum, F.min, F.max, F.count))
-    return F.when(n > 2, (total - low - high) / (n - 2))
+    return F.when((score > threshold) & (F.least("n_before", "n_after") * 2 > quarters), found)
 
 
 def _break(kind: str, before: Column, after: Column, score: Column) -> Column:

@@ -7,8 +7,7 @@ from series_lake.execution import materialize
 from series_lake.functions.numbers import is_finite
 from series_lake.operators.revisions import FEED_CELL
 
-# The footnotes for preliminary and for revised figures.
-_STATUS_FOOTNOTES = ["P", "R"]
+_FEATURES = ["age_band", "preliminary", "corrected"]
 _OLDEST_AGE_YEARS = 64
 _AGE_BANDS_PER_DOUBLING = 3
 _PRIOR_EXAMPLES = 20
@@ -26,18 +25,17 @@ def predict_revisions(cells: DataFrame) -> DataFrame:
     examples = materialize(_examples(cells))
     learnt = ~F.col("is_last_pair")
     counts = materialize(
-        examples.groupBy("age_band", "status").agg(
+        examples.groupBy(*_FEATURES).agg(
             F.count_if(learnt).alias("n"), F.count_if(learnt & F.col("revised")).alias("n_revised")
         )
     )
     overall = counts.select((F.sum("n_revised") + 1) / (F.sum("n") + 2)).scalar()
     band = Window.partitionBy("age_band")
     band_rate = _shrunk(F.sum("n_revised").over(band), F.sum("n").over(band), overall)
-    model = counts.select(
-        "age_band", "status", _shrunk(F.col("n_revised"), F.col("n"), band_rate).alias("score")
-    )
+    score = _shrunk(F.col("n_revised"), F.col("n"), band_rate)
+    model = counts.select(*_FEATURES, score.alias("score"))
     # The model has at most one row per age band and status: fewer than a hundred.
-    scored = examples.where("is_last_pair").join(F.broadcast(model), ["age_band", "status"])
+    scored = examples.where("is_last_pair").join(F.broadcast(model), _FEATURES)
     return scored.select(*FEED_CELL, "score", "revised")
 
 
@@ -47,14 +45,14 @@ def _examples(cells: DataFrame) -> DataFrame:
     in_next = F.lead("ingest_date").over(by_date) == F.col("next_date")
     years_old = F.year("ingest_date") - F.col("year").cast("bigint")
     bounded = F.least(F.greatest(years_old, F.lit(0)), F.lit(_OLDEST_AGE_YEARS))
-    footnote = F.col("footnote")
     return (
         cells.withColumn("next_value", F.when(in_next, F.lead("value").over(by_date)))
         .where(is_finite("value") & is_finite("next_value"))
         .select(
             *FEED_CELL,
             F.floor(_AGE_BANDS_PER_DOUBLING * F.log2(bounded + 1)).alias("age_band"),
-            F.when(footnote.isin(_STATUS_FOOTNOTES), footnote).otherwise("").alias("status"),
+            "preliminary",
+            "corrected",
             (F.col("value") != F.col("next_value")).alias("revised"),
             (F.col("age") == 1).alias("is_last_pair"),
         )

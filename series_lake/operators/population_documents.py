@@ -8,7 +8,7 @@ from series_lake.functions import json_text
 from series_lake.functions.keys import POPULATION_FILE
 from series_lake.functions.numbers import to_integer
 from series_lake.functions.text import decode_utf8
-from series_lake.operators.snapshots import in_every_snapshot, in_newest_snapshot
+from series_lake.operators.snapshots import choose_newest, snapshot_files
 
 # The names that population APIs use for the array of records and for a record's two figures.
 ENVELOPE_FIELD = "data"
@@ -62,7 +62,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def newest_population(documents: DataFrame) -> DataFrame:
     """``feed, year, population`` for each record of each feed's newest document."""
-    return parse_documents(in_newest_snapshot(documents, POPULATION_FILE).select("feed", "content"))
+    newest = documents.join(choose_newest(documents, POPULATION_FILE), "object_key")
+    return parse_documents(newest.select("feed", "content"))
 
 
 def population_history(documents: DataFrame) -> DataFrame:
@@ -90,4 +91,4 @@ def profile_fields(documents: DataFrame) -> DataFrame:
 
 
 def _all_documents(documents: DataFrame) -> DataFrame:
-    return in_every_snapshot(documents, POPULATION_FILE).select("feed", "ingest_date", "content")
+    return snapshot_files(documents, POPULATION_FILE).select("feed", "ingest_date", "content")

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from series_lake.execution import as_lookup, materialize
 from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE
 from series_lake.functions.numbers import finite_or_null, is_finite, steady_mean, varies
 from series_lake.functions.quarters import PERIODS
-from series_lake.operators.observations import CELL, dated, identified
+from series_lake.operators.observations import CELL, dated, identified, measured
 from series_lake.operators.quarterly import quarter_pivot
-from series_lake.operators.series_files import is_data_line, is_header, with_fields, with_period
-from series_lake.operators.snapshots import in_every_snapshot
+from series_lake.operators.series_files import (
+    file_keys,
+    is_data_line,
+    is_header,
+    lines_of,
+    parse_lines,
+    snapshot_lines,
+    with_fields,
+    with_period,
+)
+from series_lake.operators.snapshots import snapshot_files
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -18,7 +28,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Blank lines and headers are neither data nor faults, and are left out.
     """
     line = F.col("line")
-    content = in_every_snapshot(lines, HISTORY_FILE, RECENT_FILE).where(
+    content = snapshot_lines(lines, HISTORY_FILE, RECENT_FILE).where(
         line.rlike(r"\S") & ~is_header(line)
     )
     reason = (
@@ -36,7 +46,7 @@ def audit_series_files(lines: DataFrame, min_percent: int = 90) -> DataFrame:
 
     Lines are first counted per cell, which spreads one huge file over all tasks.
     """
-    files = in_every_snapshot(lines, HISTORY_FILE)
+    files = snapshot_lines(lines, HISTORY_FILE)
     cells = (
         with_fields(files.withColumn("line", F.when(is_data_line(F.col("line")), F.col("line"))))
         .groupBy("feed", "ingest_date", *CELL)
@@ -58,6 +68,50 @@ def audit_series_files(lines: DataFrame, min_percent: int = 90) -> DataFrame:
     )
 
 
+def check_recent_files(lines: DataFrame) -> DataFrame:
+    """Cells of a recent-years file that the same snapshot's history file lacks or contradicts.
+
+    Merging the small file only gives the same table as a rebuild from the large one if they agree.
+    A repeated cell counts by its last line, and a snapshot without a history file is not checked.
+    """
+    names = HISTORY_FILE, RECENT_FILE
+    n_files = F.count("*").over(Window.partitionBy("feed", "ingest_date"))
+    files = snapshot_files(file_keys(lines), *names).withColumn("n_files", n_files)
+    rows = with_period(parse_lines(lines_of(lines, files.where("n_files = 2"), *names)))
+    history_line, recent_line = (F.when(F.col("name") == name, F.col("line_no")) for name in names)
+    cells = rows.groupBy("feed", "ingest_date", *CELL).agg(
+        F.count(history_line).alias("n_history"),
+        F.count(recent_line).alias("n_recent"),
+        F.max_by("value", recent_line).alias("recent_value"),
+        F.max_by("value", history_line).alias("history_value"),
+    )
+    problem = F.when(F.col("n_history") == 0, "not_in_history").when(
+        ~F.col("recent_value").eqNullSafe(F.col("history_value")), "differs"
+    )
+    checked = cells.where(F.col("n_recent") > 0).withColumn("problem", problem)
+    return checked.dropna(subset="problem").drop("n_history", "n_recent")
+
+
+def stale_series(observations: DataFrame, catalog: DataFrame, max_years_behind: int = 1) -> DataFrame:
+    """Live series whose figures end well before those of their feed's typical series.
+
+    Such a series was probably discontinued without a successor being registered. A feed's year is
+    the median of its series' last years, so a stray year such as 9999 does not move it.
+    """
+    live = catalog.where(F.col("replaced_by").isNull()).select("series_id", "feed")
+    last_years = measured(observations).groupBy("series_id").agg(F.max("year").alias("last_year"))
+    series = materialize(last_years.join(live, "series_id"))
+    # The aggregate keeps one count per distinct year, however many series a feed has.
+    median = F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY last_year))")
+    feeds = series.groupBy("feed").agg(median.alias("feed_year"))
+    behind = (F.col("feed_year").cast("bigint") - F.col("last_year")).alias("years_behind")
+    return (
+        series.join(as_lookup(feeds), "feed")
+        .select("series_id", "feed", "last_year", "feed_year", behind)
+        .where(F.col("years_behind") > max_years_behind)
+    )
+
+
 def catalog_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Series with data but no catalog entry, and live entries without a single finite value."""
     counts = (

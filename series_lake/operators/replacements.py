@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def resolve_replacements(catalog: DataFrame) -> DataFrame:
     """``series_id, outcome, current_id, hops`` for every catalog entry.
@@ -14,10 +16,10 @@ def resolve_replacements(catalog: DataFrame) -> DataFrame:
     The outcome is ``current`` if the chain ends at a live entry, ``unknown`` if it leaves the
     catalog, and ``loop`` if it never ends.
 
-    Each pass makes every open chain jump to where its target has got to, so a chain of length n
-    takes log n passes. Chains finish in order of length, hence those still open after a pass that
-    finished none are loops. Only open chains are written again, and where many lead to one id
-    adaptive execution splits the join.
+    In each pass every open chain jumps a few times to where its target has got to, so a chain of
+    length n takes log n passes. Chains finish in order of length, hence those still open after a
+    pass that finished none are loops. Only open chains are written again, and where many lead to
+    one id adaptive execution splits the join.
     """
     replaced = F.col("replaced_by").isNotNull()
     step = catalog.select(
@@ -34,7 +36,8 @@ def resolve_replacements(catalog: DataFrame) -> DataFrame:
         n_open = still_open.count()
         if n_open in (0, n_open_before):
             break
-        step = _jump(still_open, reduce(DataFrame.unionByName, finished, still_open))
+        progress = reduce(DataFrame.unionByName, finished, still_open)
+        step = reduce(_jump, [progress] * _JUMPS_PER_PASS, still_open)
         n_open_before = n_open
     loops = still_open.select("series_id", F.lit("loop").alias("outcome"))
     return reduce(DataFrame.unionByName, finished).unionByName(loops, allowMissingColumns=True)

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import as_lookup
 from series_lake.functions.keys import HISTORY_FILE
+from series_lake.functions.numbers import is_finite
 from series_lake.operators.observations import CELL
-from series_lake.operators.series_files import parse_lines, with_period
-from series_lake.operators.snapshots import in_listed_files, snapshot_calendar
+from series_lake.operators.series_files import file_keys, lines_of, parse_lines, with_period
+from series_lake.operators.snapshots import snapshot_calendar
 
 FEED_CELL = ["feed", *CELL]
 
+# The footnotes with which offices mark the status of a figure.
+_FOOTNOTE_FLAGS = {"preliminary": "P", "corrected": "R"}
+
 
 def snapshot_diff(lines: DataFrame) -> DataFrame:
     """The cells added, removed or revised between each feed's two latest history files."""
-    calendar = snapshot_calendar(lines, HISTORY_FILE)
+    calendar = snapshot_calendar(file_keys(lines), HISTORY_FILE)
     last_two = calendar.where((F.col("age") < 2) & (F.col("n_snapshots") >= 2))
-    rows = with_period(parse_lines(in_listed_files(lines, last_two, HISTORY_FILE)))
+    rows = with_period(parse_lines(lines_of(lines, last_two, HISTORY_FILE)))
     old_line, new_line = (F.when(F.col("age") == age, F.col("line_no")) for age in (1, 0))
     cells = rows.groupBy(*FEED_CELL).agg(
         F.bool_or(F.col("age") == 1).alias("in_old"),
@@ -32,14 +36,17 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
 
 
 def published_cells(lines: DataFrame) -> DataFrame:
-    """One row per cell and snapshot, with its value, footnote and place in the feed's calendar."""
-    calendar = snapshot_calendar(lines, HISTORY_FILE)
+    """One row per cell and snapshot, with its value, status flags and place in the feed's calendar."""
+    calendar = snapshot_calendar(file_keys(lines), HISTORY_FILE)
     return (
-        with_period(parse_lines(in_listed_files(lines, calendar, HISTORY_FILE)))
+        with_period(parse_lines(lines_of(lines, calendar, HISTORY_FILE)))
         .groupBy(*FEED_CELL, "ingest_date", "next_date", "age")
         .agg(
             F.max_by("value", "line_no").alias("value"),
-            F.max_by("footnote", "line_no").alias("footnote"),
+            *(
+                F.max_by(F.col("footnote").eqNullSafe(code), "line_no").alias(flag)
+                for flag, code in _FOOTNOTE_FLAGS.items()
+            ),
         )
     )
 
@@ -66,6 +73,36 @@ def revision_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def revision_bias(lines: DataFrame) -> DataFrame:
+    """Per feed, how far and in which direction first published values were later revised.
+
+    Each cell with a finite value in at least two snapshots compares its last with its first, and
+    those first marked ``preliminary`` are counted apart. A mean revision far from zero says that an
+    office's early figures lean one way. Percentages leave out first values of zero.
+    """
+    cells = (
+        published_cells(lines)
+        .where(is_finite("value"))
+        .groupBy(*FEED_CELL)
+        .agg(
+            F.count("*").alias("n_snapshots"),
+            F.min_by("preliminary", "ingest_date").alias("preliminary"),
+            F.min_by("value", "ingest_date").alias("first_value"),
+            F.max_by("value", "ingest_date").alias("last_value"),
+        )
+        .where(F.col("n_snapshots") > 1)
+    )
+    revision = F.col("last_value") - F.col("first_value")
+    percent = F.try_divide(100 * revision, F.abs("first_value"))
+    return cells.groupBy("feed", "preliminary").agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(revision > 0).alias("n_raised"),
+        F.count_if(revision < 0).alias("n_lowered"),
+        F.avg(percent).alias("mean_revision_pct"),
+        F.avg(F.abs(percent)).alias("mean_abs_revision_pct"),
+    )
+
+
 def best_year_changes(reports: DataFrame, runs: DataFrame) -> DataFrame:
     """The series that were added, dropped or got another best year from one run to the next.
 

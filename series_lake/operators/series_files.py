@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import with_costly_columns
+from series_lake.execution import as_lookup, spread, with_costly_columns
 from series_lake.functions.keys import HISTORY_FILE
 from series_lake.functions.numbers import to_double, to_integer
 from series_lake.functions.text import words
-from series_lake.operators.snapshots import in_every_snapshot, in_newest_snapshot
+from series_lake.operators.snapshots import choose_newest, ending_in, snapshot_files
 
 _HEADER = r"series_id(?:\s|\z)"
+_RELEASE = ["feed", "ingest_date", "line_no", "series_id", "period", "year", "value", "footnote"]
 
 
 def is_header(line: Column) -> Column:
@@ -43,16 +44,34 @@ def parse_lines(lines: DataFrame, keep_header: bool = False) -> DataFrame:
     return with_fields(lines.where(is_data_line(F.col("line"), keep_header))).drop("line")
 
 
+def file_keys(lines: DataFrame) -> DataFrame:
+    """One row per file. Keys are parsed and chosen on this small table, not on every line."""
+    return lines.select("object_key").distinct()
+
+
+def lines_of(lines: DataFrame, files: DataFrame, *names: str) -> DataFrame:
+    """The lines of the chosen ``files``, which have these names, with their files' columns."""
+    stretch = F.shiftright("line_no", 10)
+    candidates = spread(ending_in(lines, *names), "object_key", stretch)
+    return candidates.join(as_lookup(files), "object_key")
+
+
+def snapshot_lines(lines: DataFrame, *names: str) -> DataFrame:
+    """The lines of the named files in every snapshot, with feed, ingest date and name."""
+    if lines.isStreaming:
+        return snapshot_files(lines, *names)
+    return lines_of(lines, snapshot_files(file_keys(lines), *names), *names)
+
+
 def newest_release(lines: DataFrame, name: str = HISTORY_FILE) -> DataFrame:
     """The observations in each feed's newest copy of a file."""
-    return parse_lines(in_newest_snapshot(lines, name)).drop("object_key")
+    newest = choose_newest(file_keys(lines), name).where("problem IS NULL").drop("problem")
+    return parse_lines(lines_of(lines, newest, name)).select(*_RELEASE)
 
 
 def all_releases(lines: DataFrame, name: str = HISTORY_FILE) -> DataFrame:
     """The observations in every snapshot's copy of a file."""
-    return parse_lines(in_every_snapshot(lines, name)).select(
-        "feed", "ingest_date", "line_no", "series_id", "period", "year", "value", "footnote"
-    )
+    return parse_lines(snapshot_lines(lines, name)).select(*_RELEASE)
 
 
 def with_period(observations: DataFrame) -> DataFrame:

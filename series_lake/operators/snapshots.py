@@ -5,10 +5,13 @@ is complete and a name follows. A *snapshot* is the regular keys of one feed and
 function takes any table with an ``object_key`` column.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lake.execution import as_lookup, spread, with_costly_columns
+from series_lake.execution import with_costly_columns
 from series_lake.functions import keys
 
 
@@ -86,31 +89,19 @@ def choose_newest(objects: DataFrame, name: str, other_kind: str | None = None)
     )
 
 
-def in_newest_snapshot(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of the file ``name`` in each feed's newest folder, with feed and ingest date."""
-    chosen = choose_newest(rows.select("object_key").distinct(), name).drop("problem")
-    return in_listed_files(rows, chosen, name)
-
-
-def in_listed_files(rows: DataFrame, files: DataFrame, name: str) -> DataFrame:
-    """The rows of some copies of the file ``name``, with the columns that ``files`` has on each."""
-    return _called(rows, name).join(as_lookup(files), "object_key")
-
-
-def in_every_snapshot(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows of the named files in all snapshots, with feed, ingest date and name."""
-    return regular_objects(_called(rows, *names)).where(F.col("name").isin(*names))
+def snapshot_files(objects: DataFrame, *names: str) -> DataFrame:
+    """The rows about the named files of any snapshot, with feed, ingest date and name."""
+    return regular_objects(ending_in(objects, *names)).where(F.col("name").isin(*names))
 
 
-def snapshot_calendar(rows: DataFrame, name: str) -> DataFrame:
-    """One row per snapshot that has the file ``name``.
+def snapshot_calendar(objects: DataFrame, name: str) -> DataFrame:
+    """One row per snapshot that has the file ``name``, from a table with one row per key.
 
     ``next_date`` is the feed's next such snapshot, ``age`` counts the later ones, and
     ``n_snapshots`` all of them.
     """
-    files = regular_objects(rows.select("object_key").distinct()).where(F.col("name") == name)
     newest_first = Window.partitionBy("feed").orderBy(F.desc("ingest_date"))
-    return files.select(
+    return snapshot_files(objects, name).select(
         "object_key",
         "feed",
         "ingest_date",
@@ -120,9 +111,6 @@ def snapshot_calendar(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _called(rows: DataFrame, *names: str) -> DataFrame:
-    """A cheap first filter on the end of the key, which reaches the Parquet scan."""
-    ends_well = F.lit(False)
-    for name in names:
-        ends_well |= F.col("object_key").endswith(f"/{name}")
-    return spread(rows.where(ends_well), *rows.columns)
+def ending_in(objects: DataFrame, *names: str) -> DataFrame:
+    """A cheap first filter on file names, which reaches the Parquet scan."""
+    return objects.where(reduce(or_, (F.col("object_key").endswith(f"/{name}") for name in names)))

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from series_lake.execution import materialize
+from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE
 from series_lake.operators import landing_health, snapshots
 from series_lake.operators.manifest import ENTRY_COLUMNS, current_entries, repair_rows
 from series_lake.plans.lake import Lake, store_address
 from series_lake.plans.problems import report_problems
+from series_lake.sources.archive import numbered_lines
 from series_lake.sources.objects import list_objects, with_checksums
 from series_lake.sources.tables import write_table
 
 EXPIRED_KEYS_TABLE = "expired_keys"
+SERIES_LINES_TABLE = "series_lines"
 
 
 def checksum_landing(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -21,6 +24,12 @@ def checksum_landing(spark: SparkSession, lake: Lake) -> DataFrame:
     return objects.select("object_key", F.col("size_bytes").alias("n_bytes"), "sha256")
 
 
+def archive_series_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Replace the table of numbered lines, which the history jobs read, from the landed data files."""
+    files = snapshots.snapshot_files(list_objects(spark, lake.landing), HISTORY_FILE, RECENT_FILE)
+    return write_table(numbered_lines(files, lake.landing), lake.table(SERIES_LINES_TABLE))
+
+
 def find_latest_snapshots(objects: DataFrame, lake: Lake) -> DataFrame:
     """Each feed's newest folder. Feeds whose keys are all undated are reported instead."""
     feeds = materialize(snapshots.latest_snapshots(objects))

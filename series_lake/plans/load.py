@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from series_lake.execution import materialize, run_together
 from series_lake.functions.json_text import is_valid_json
 from series_lake.functions.keys import HISTORY_FILE, POPULATION_FILE, feed_of
+from series_lake.functions.text import decode_utf8
 from series_lake.operators.observations import COLUMNS
 from series_lake.operators.population_documents import parse_documents
 from series_lake.operators.series_files import parse_lines
 from series_lake.operators.snapshots import choose_newest
 from series_lake.plans.lake import Lake
 from series_lake.plans.problems import report_problems
-from series_lake.sources.objects import list_objects, scan_documents, scan_lines
+from series_lake.sources.objects import list_objects, scan_lines, with_bodies
 from series_lake.sources.tables import write_yearly_table
 
 OBSERVATIONS_TABLE = "observations"
@@ -37,9 +38,8 @@ def load_observations(
     inventory: DataFrame, lake: Lake, file_name: str = HISTORY_FILE, keep_header: bool = False
 ) -> Loaded:
     """Replace the observation table by the data lines of each feed's newest series file."""
-    spark = inventory.sparkSession
     chosen = materialize(choose_newest(inventory, file_name, other_kind=POPULATION_FILE))
-    lines = scan_lines(spark, lake.landing, _paths(inventory, chosen))
+    lines = scan_lines(inventory.join(chosen, "object_key", "left_semi"), lake.landing)
     feed = feed_of(F.col("object_key")).alias("feed")
     rows = parse_lines(lines.select(feed, "line"), keep_header).select("feed", *COLUMNS)
     return _replace_table(rows, chosen, lake, OBSERVATIONS_TABLE)
@@ -47,23 +47,12 @@ def load_observations(
 
 def load_population(inventory: DataFrame, lake: Lake, file_name: str = POPULATION_FILE) -> Loaded:
     """Replace the population table by the records of each feed's newest document."""
-    spark = inventory.sparkSession
     chosen = materialize(choose_newest(inventory, file_name, other_kind=HISTORY_FILE))
-    contents = scan_documents(spark, lake.landing, _paths(inventory, chosen))
-    invalid = F.when(~is_valid_json(F.col("content")), "invalid_document")
-    documents = materialize(
-        chosen.join(contents, "object_key", "left").withColumn(
-            "problem", F.coalesce("problem", invalid)
-        )
-    )
-    rows = parse_documents(documents.select("feed", "content"))
-    return _replace_table(rows, documents, lake, POPULATION_TABLE)
-
-
-def _paths(inventory: DataFrame, chosen: DataFrame) -> list[str]:
-    """The paths that Spark's reader needs to plan its splits: those of one object per feed."""
-    files = inventory.join(chosen, "object_key", "left_semi").select("path")
-    return [path for (path,) in files.collect()]
+    files = with_bodies(inventory.join(chosen, "object_key").select("feed", "path"), lake.landing)
+    documents = materialize(files.select("feed", decode_utf8(F.col("body")).alias("content")))
+    invalid = documents.where(~is_valid_json(F.col("content")))
+    feeds = chosen.select("feed", "problem").union(invalid.select("feed", F.lit("invalid_document")))
+    return _replace_table(parse_documents(documents), feeds, lake, POPULATION_TABLE)
 
 
 def _replace_table(rows: DataFrame, feeds: DataFrame, lake: Lake, table: str) -> Loaded:

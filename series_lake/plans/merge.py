@@ -20,8 +20,9 @@ def merge_release(release: DataFrame, path: str) -> DataFrame:
     ``updated``, ``inserted`` or ``kept``. Only years with a change are read or written.
 
     Replacing a year's folder is not atomic, and its kept rows exist nowhere else. So the merged
-    years are first staged in a journal beside the table, and a merge that was stopped while
-    replacing them is completed from there before the next one starts.
+    years are first staged in a journal, and a merge that was stopped while replacing them is
+    completed from there before the next one starts. The journal lies inside the table, where
+    readers ignore it and a full rebuild replaces it along with the rows.
     """
     spark = release.sparkSession
     entry = _next_journal_entry(spark, path)
@@ -50,7 +51,7 @@ def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _next_journal_entry(spark: SparkSession, path: str) -> Folder:
     """Complete the last merge if it was staged but not published, and name a folder for the next."""
-    journal = Folder(spark, f"{path.rstrip('/')}.journal")
+    journal = Folder(spark, path) / "_journal"
     number = max(map(int, journal.partition_values("merge")), default=0)
     last = journal / f"merge={number}"
     if (last / "years").is_complete() and not last.is_complete():

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import materialize, scratch_folder, sized_for_join
+from series_lake.execution import materialize, sized_for_join, staging_folder
 from series_lake.functions.keys import landing_key
 from series_lake.operators.listings import FILE_PATTERN, plan_downloads, with_listed_names
 from series_lake.plans.ingest import RunDates, download, feed_runs, land
@@ -47,13 +47,13 @@ def fetch_listings(
 
 
 def fetch_directories(
-    feeds: DataFrame, run_dates: RunDates, web: Web, options: MirrorOptions = MirrorOptions()
+    feeds: DataFrame, run_dates: RunDates, web: Web, options: MirrorOptions, staging: str
 ) -> Directories:
-    """Fetch listings and files into the shared folder. A run is ok only if nothing of it failed."""
+    """Fetch listings, and their files into ``staging``. A run is ok only if nothing of it failed."""
     listings = fetch_listings(feeds, run_dates, web, options)
     requests = plan_downloads(listings).drop("position").withColumnRenamed("file_url", "url")
     policy = FetchPolicy(options.headers, options.file_timeout_s, options.retries)
-    files = download(requests, web, policy, scratch_folder(feeds.sparkSession, "downloads"))
+    files = download(requests, web, policy, staging)
 
     failures = files.where(~F.col("ok")).groupBy(*_RUN).agg(F.count("*").alias("n_failed"))
     runs = materialize(
@@ -78,11 +78,11 @@ def mirror_directories(
     A feed lands all of its files or none, so a failed download never leaves half a snapshot, and
     never holds up another feed. Running a day again replaces its files and manifest rows.
     """
-    runs, files = fetch_directories(feeds, run_dates, web, options)
-    totals = (
-        land(files, lake, PRODUCER, now)
-        .groupBy(*_RUN)
-        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
+    with staging_folder(feeds.sparkSession, "downloads") as staging:
+        runs, files = fetch_directories(feeds, run_dates, web, options, staging)
+        landed = land(files, lake, PRODUCER, now)
+    totals = landed.groupBy(*_RUN).agg(
+        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
     )
     keys = F.transform("names", lambda name: landing_key("feed", "run_date", name))
     return (

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_lake.execution import materialize, sized_for_join
+from series_lake.execution import materialize, sized_for_join, staging_folder
 from series_lake.plans.ingest import land
 from series_lake.plans.lake import Lake
 from series_lake.plans.mirror import MirrorOptions, fetch_directories
@@ -14,6 +14,7 @@ from series_lake.sources.tables import empty_table, read_table, write_table
 from series_lake.sources.web import Web
 
 PRODUCER = "directory_sync"
+_STORED_CHANGES = ["added", "changed"]
 _FILE_LIST = "feed string, name string, sha256 string, stored_key string"
 
 
@@ -34,31 +35,12 @@ def sync_directories(
     The dated folders of a synced lake hold changes only; :func:`file_list` says where files lie.
     """
     spark = feeds.sparkSession
-    runs, files = fetch_directories(feeds, run_date, web, options)
-    fetched = files.select("feed", "name", F.sha2("body", 256).alias("new_sha256"), "object_key")
-    old, new = F.col("sha256"), F.col("new_sha256")
-    change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(old == new, "unchanged")
-        .otherwise("changed")
-    )
-    is_fresh = F.col("change").isin("added", "changed")
-    stored_key = (
-        F.when(is_fresh, F.col("object_key"))
-        .when(F.col("change") == "removed", None)
-        .otherwise(F.col("stored_key"))
-    )
-    compared = materialize(
-        file_list(spark, lake, before=run_date)
-        .join(fetched, ["feed", "name"], "full")
-        .join(runs.select("feed", "run_date", "ok"), "feed", "left")
-        .withColumn("change", F.when(F.col("ok"), change))
-        .withColumns({"sha256": F.coalesce(new, old), "stored_key": stored_key})
-    )
-
-    fresh = sized_for_join(compared.where(is_fresh).select("object_key"))
-    land(files.join(fresh, "object_key", "left_semi"), lake, PRODUCER, now, keep_identical=True)
+    with staging_folder(spark, "downloads") as staging:
+        runs, files = fetch_directories(feeds, run_date, web, options, staging)
+        compared = materialize(_compare(file_list(spark, lake, before=run_date), files, runs))
+        fresh = compared.where(F.col("change").isin(_STORED_CHANGES)).select("object_key")
+        to_store = files.join(sized_for_join(fresh), "object_key", "left_semi")
+        land(to_store, lake, PRODUCER, now, keep_identical=True)
 
     folder = _lists(spark, lake) / f"run_date={run_date}"
     current = compared.where(F.col("stored_key").isNotNull())
@@ -77,5 +59,28 @@ def file_list(spark: SparkSession, lake: Lake, before: date = date.max) -> DataF
     return empty_table(spark, _FILE_LIST)
 
 
+def _compare(known: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The new file list with each file's ``change``, which is null for feeds that were not fetched."""
+    old, new = F.col("sha256"), F.col("new_sha256")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(old == new, "unchanged")
+        .otherwise("changed")
+    )
+    stored_key = (
+        F.when(F.col("change").isin(_STORED_CHANGES), F.col("object_key"))
+        .when(F.col("change") == "removed", None)
+        .otherwise(F.col("stored_key"))
+    )
+    fetched = files.select("feed", "name", F.sha2("body", 256).alias("new_sha256"), "object_key")
+    return (
+        known.join(fetched, ["feed", "name"], "full")
+        .join(runs.select("feed", "run_date", "ok"), "feed", "left")
+        .withColumn("change", F.when(F.col("ok"), change))
+        .withColumns({"sha256": F.coalesce(new, old), "stored_key": stored_key})
+    )
+
+
 def _lists(spark: SparkSession, lake: Lake) -> Folder:
     return Folder(spark, lake.table("file_lists"))

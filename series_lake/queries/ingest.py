@@ -12,7 +12,7 @@ from series_lake.operators import fetch_log
 from series_lake.operators.listings import plan_downloads
 from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.daily import PopulationIngestFailed, run_day
-from series_lake.plans.housekeeping import checksum_landing
+from series_lake.plans.housekeeping import archive_series_files, checksum_landing
 from series_lake.plans.ingest import describe_downloads, download
 from series_lake.plans.lake import Lake
 from series_lake.plans.mirror import fetch_listings, mirror_directories
@@ -57,10 +57,12 @@ def snapshot_api(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every directory, then list the stored objects with their sizes and checksums."""
-    feeds, web = _sources(spark, data_dir)
-    lake = Lake.scratch(spark)
-    mirror_directories(feeds, web.run_dates(), lake, web)
-    return checksum_landing(spark, lake)
+    return checksum_landing(spark, _mirrored_lake(spark, data_dir))
+
+
+def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror every directory, then turn the landed data files into a table of numbered lines."""
+    return archive_series_files(spark, _mirrored_lake(spark, data_dir))
 
 
 def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +94,13 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.fetch_reliability(read_dataset(spark, data_dir, "http_responses"))
 
 
+def _mirrored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    feeds, web = _sources(spark, data_dir)
+    lake = Lake.scratch(spark)
+    mirror_directories(feeds, web.run_dates(), lake, web)
+    return lake
+
+
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedWeb]:
     responses = read_dataset(spark, data_dir, "http_responses")
     return read_dataset(spark, data_dir, "feeds"), RecordedWeb(responses)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from series_lake.models import breaks, forecast, neighbors, revision_risk, shapes, trends, year_index
 from series_lake.operators.revisions import published_cells
-from series_lake.queries.series import read_points
+from series_lake.queries.inputs import read_points
 from series_lake.sources.datasets import read_dataset
 
 

@@ -21,6 +21,17 @@ def audit_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_series_files(read_dataset(spark, data_dir, "series_lines"))
 
 
+def check_recent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells on which a snapshot's recent-years file and its history file disagree."""
+    return quality.check_recent_files(read_dataset(spark, data_dir, "series_lines"))
+
+
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that the catalog calls live, but whose figures stopped years before their feed's."""
+    catalog = read_dataset(spark, data_dir, "series_catalog")
+    return quality.stale_series(read_dataset(spark, data_dir, "observations"), catalog)
+
+
 def approx_landed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct series and cells the landing history holds, per day and overall."""
     return landed_cardinality(all_releases(read_dataset(spark, data_dir, "series_lines")))

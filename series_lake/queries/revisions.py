@@ -20,6 +20,11 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.build_revision_history(_lines(spark, data_dir), Lake.scratch(spark))
 
 
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each office's first and preliminary figures tend to be revised up or down."""
+    return revisions.revision_bias(_lines(spark, data_dir))
+
+
 def backfill_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the best-year report of every past snapshot of every feed."""
     return curation.backfill_best_year(_lines(spark, data_dir), Lake.scratch(spark))

@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from series_lake.operators import quarterly
 from series_lake.operators.replacements import resolve_replacements, splice_series
+from series_lake.queries.inputs import read_points
 from series_lake.sources.datasets import read_dataset
 
 
-def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly points of the folder's observations, on which the other queries work."""
-    return quarterly.quarterly_points(read_dataset(spark, data_dir, "observations"))
-
-
 def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per quarterly series and year."""
     return quarterly.quarter_pivot(read_dataset(spark, data_dir, "observations"))

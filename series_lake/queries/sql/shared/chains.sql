@@ -1,4 +1,4 @@
--- A chain that ends visits no id twice, so the walk stops where one comes round again.
+-- A chain that ends visits no id twice, so the walk stops where one recurs.
 WITH RECURSIVE walk AS (
     SELECT series_id, series_id AS current_id, 0 AS hops, [series_id] AS seen FROM series_catalog
     UNION ALL

@@ -1,14 +1,38 @@
-"""Restore files whose content was archived in a table, so that folder-reading jobs can rerun."""
+"""Files archived as table rows, and their way back to files.
 
-from pyspark.sql import DataFrame
+A table of lines is compact and quick to scan, so the jobs on the whole history read that. The jobs
+that read folders can be rerun on restored files.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lake.execution import spread
-from series_lake.sources.objects import store_objects
+from series_lake.execution import as_lookup, materialize, spread
+from series_lake.sources.object_paths import scanned_piece
+from series_lake.sources.objects import scan_lines, store_objects
 
 LINES_PER_PIECE = 500_000
 
 
+def numbered_lines(listing: DataFrame, root: str) -> DataFrame:
+    """``object_key, line_no, line`` for the listed text files, with lines numbered from 1.
+
+    Each split numbers its own lines, and a table with a row per split says how many come before.
+    """
+    split = F.struct(scanned_piece(), "_metadata.file_block_start").alias("split")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    # Row ids depend on how the scan was planned, so they are fixed before they are used twice.
+    lines = materialize(scan_lines(listing, root, split, row_id))
+    splits = lines.groupBy("object_key", "split").agg(
+        F.count("*").alias("n_lines"), F.max("row_id").alias("last_id")
+    )
+    last_line = F.sum("n_lines").over(Window.partitionBy("object_key").orderBy("split"))
+    shifts = splits.select("object_key", "split", (last_line - F.col("last_id")).alias("shift"))
+    return lines.join(as_lookup(shifts), ["object_key", "split"]).select(
+        "object_key", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
 def restore_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write ``object_key, line_no, line`` rows out as text files under their keys.
 

@@ -38,6 +38,12 @@ def scanned_key(root_uri: str) -> Column:
     return F.when(uri.contains("%"), _unquote(_unquote(path))).otherwise(path)
 
 
+def scanned_piece() -> Column:
+    """In a Spark file scan, the number of the piece that a row came from."""
+    suffix = F.regexp_extract("_metadata.file_name", rf"{_PIECE}(-?\d+)$", 1)
+    return F.coalesce(suffix.try_cast("bigint"), F.lit(0))
+
+
 def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and base path through which a task reaches the root."""
     root = urlsplit(root_uri)

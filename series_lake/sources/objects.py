@@ -8,13 +8,13 @@ import hashlib
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ from series_lake.sources.object_paths import key_of, open_root, path_of, scanned
 _UNFINISHED = ".unfinished-"
 _LISTING_FAN_OUT = 32
 _LISTING_PASSES = 4
+_FILES_PER_BATCH = 64
 _ENTRY_DDL = "path string, object_key string, size_bytes bigint, last_modified timestamp_ntz"
 _ENTRY = pa.schema(
     {
@@ -69,26 +70,40 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def with_checksums(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``sha256`` of each listed file, which is read in small blocks."""
-    schema = StructType(list(listing.schema)).add("sha256", "string")
-    return listing.mapInArrow(partial(_digest, Folder(listing.sparkSession, root).uri()), schema)
+    digests = _read_each(listing, root, lambda file: hashlib.file_digest(file, "sha256").digest())
+    return digests.withColumn("sha256", F.lower(F.hex("bytes"))).drop("bytes")
 
 
-def scan_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """``object_key`` and ``line`` for each line of the listed files. Lines end at LF, CRLF or CR."""
-    return _scan_text(spark, root, paths, whole_files=False).toDF("object_key", "line")
+def with_bodies(listing: DataFrame, root: str) -> DataFrame:
+    """Add the ``body`` of each listed file, for documents that only make sense whole."""
+    return _read_each(listing, root, lambda file: file.read()).withColumnRenamed("bytes", "body")
 
 
-def scan_documents(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """``object_key`` and ``content`` for each of the listed files that is not empty."""
-    return _scan_text(spark, root, paths, whole_files=True).toDF("object_key", "content")
+def scan_lines(listing: DataFrame, root: str, *extra: Column) -> DataFrame:
+    """``object_key`` and ``line`` for each line of the listed files. Lines end at LF, CRLF or CR.
 
+    Spark plans the splits of a scan from a list of paths, so narrow the listing down first.
+    """
+    root_uri = Folder(listing.sparkSession, root).uri()
+    paths = [f"{unquote(root_uri)}/{path}" for (path,) in listing.select("path").collect()]
+    return listing.sparkSession.read.text(paths).select(
+        scanned_key(root_uri).alias("object_key"), F.make_valid_utf8("value").alias("line"), *extra
+    )
 
-def _scan_text(
-    spark: SparkSession, root: str, paths: Sequence[str], whole_files: bool
-) -> DataFrame:
-    root_uri = Folder(spark, root).uri()
-    text = spark.read.text([f"{unquote(root_uri)}/{path}" for path in paths], whole_files)
-    return text.select(scanned_key(root_uri), F.make_valid_utf8("value"))
+
+def _read_each(listing: DataFrame, root: str, read: Callable[[pa.NativeFile], bytes]) -> DataFrame:
+    def read_files(batches: Batches) -> Batches:
+        files, base = open_root(root_uri)
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                rows, results = batch.slice(start, _FILES_PER_BATCH), []
+                for path in rows["path"].to_pylist():
+                    with files.open_input_stream(f"{base}/{path}", compression=None) as file:
+                        results.append(read(file))
+                yield rows.append_column("bytes", pa.array(results, pa.binary()))
+
+    root_uri = Folder(listing.sparkSession, root).uri()
+    return listing.mapInArrow(read_files, StructType(list(listing.schema)).add("bytes", "binary"))
 
 
 def _store(root_uri: str, keep_identical: bool, batches: Batches) -> Batches:
@@ -140,13 +155,3 @@ def _walk(root_uri: str, fan_out: float, batches: Batches) -> Batches:
                 if found:
                     yield pa.record_batch(list(zip(*found)), schema=_ENTRY)
             yield pa.RecordBatch.from_pylist([{"path": path} for path in pending], _ENTRY)
-
-
-def _digest(root_uri: str, batches: Batches) -> Batches:
-    files, base = open_root(root_uri)
-    for batch in batches:
-        digests = []
-        for path in batch["path"].to_pylist():
-            with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
-        yield batch.append_column("sha256", pa.array(digests, pa.string()))

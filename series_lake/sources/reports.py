@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from series_lake import schemas
+from series_lake.execution import cluster_for_writing
 from series_lake.sources.folders import Folder
 from series_lake.sources.object_paths import scanned_key
 from series_lake.sources.objects import list_objects
@@ -75,7 +76,7 @@ def write_report_history(rows: DataFrame, folder: str, date_column: str) -> Data
     Dates without rows keep what they had. Returns the published rows of all dates.
     """
     dated = rows.withColumn("run_date", F.col(date_column))
-    writer = dated.hint("rebalance", "run_date").write.partitionBy("run_date").mode("overwrite")
+    writer = cluster_for_writing(dated, "run_date").write.partitionBy("run_date").mode("overwrite")
     writer.options(**_DIALECT, partitionOverwriteMode="dynamic").csv(folder)
     reader = rows.sparkSession.read.options(**_READ_DIALECT)
     return reader.csv(folder, schema=dated.schema).drop("run_date")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from series_lake.execution import cluster_for_writing
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table and return its stored rows."""
@@ -34,6 +36,5 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _write_years(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-    # Rebalancing packs small years into one task and splits a large year over many.
-    writer = rows.hint("rebalance", "year").write.partitionBy("year")
+    writer = cluster_for_writing(rows, "year").write.partitionBy("year")
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)

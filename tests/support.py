@@ -1,7 +1,8 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from series_lake import schemas
 
+NAN = float("nan")
+INF = float("inf")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -35,6 +39,57 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def observations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of ``(series_id, period, year, value)`` rows."""
+    return frame(spark, rows, schemas.OBSERVATIONS)
+
+
+def quarterly_rows(series_id: str, first_year: int, values: Iterable[float | None]) -> list[tuple]:
+    """Observations of successive quarters. A value of None leaves its quarter out."""
+    return [
+        (series_id, f"Q0{index % 4 + 1}", first_year + index // 4, float(value))
+        for index, value in enumerate(values)
+        if value is not None
+    ]
+
+
+def key(feed: str, day: int, name: str = "pr.data.1.AllData") -> str:
+    """The key of a file that landed on a day of January 2026."""
+    return f"{feed}/ingest_dt=2026/01/{day:02d}/{name}"
+
+
+def january(day: int) -> date:
+    return date(2026, 1, day)
+
+
+def line_rows(files: Mapping[str, Sequence[str]]) -> list[tuple]:
+    """``(object_key, line_no, line)`` rows for the lines of each file."""
+    return [
+        (object_key, line_no, line)
+        for object_key, lines in files.items()
+        for line_no, line in enumerate(lines, start=1)
+    ]
+
+
+def write_files(root: str | Path, files: Mapping[str, str | bytes]) -> None:
+    for name, content in files.items():
+        path = Path(root, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+
+
+def read_files(root: str | Path) -> dict[str, bytes]:
+    """The content of every file below ``root``, by relative path."""
+    paths = (path for path in Path(root).rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): path.read_bytes() for path in paths}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was carried out."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def write_data_dir(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a data folder with the given rows. The tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
