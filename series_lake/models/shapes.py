@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import materialize, run_together
 from series_lake.functions.numbers import varies
-from series_lake.sources.tables import empty_table
-
-_CLUSTERS = "series_id string, cluster int, distance double"
 
 
 def recent_shapes(points: DataFrame, first_year: int = 2019, last_year: int = 2024) -> DataFrame:
@@ -37,19 +34,15 @@ def cluster_shapes(shapes: DataFrame, k: int = 6, n_starts: int = 3) -> DataFram
     """Each shape's k-means ``cluster`` and its ``distance`` from that cluster's mean.
 
     A start can waste a centre on a few spiky series, so several run side by side and the tightest
-    result is kept.
+    result is kept. With fewer than ``k`` different shapes, each gets a cluster of its own.
     """
     shapes = materialize(shapes)
-    example = shapes.first()
-    if example is None:
-        return empty_table(shapes.sparkSession, _CLUSTERS)
-
-    vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    starts = (KMeans(k=k, seed=seed, tol=1e-2, predictionCol="cluster") for seed in range(n_starts))
-    models = run_together(shapes.sparkSession, *(partial(start.fit, vectors) for start in starts))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    different = shapes.select("shape").distinct().take(k)
+    if len(different) < 2:
+        return shapes.select("series_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    assigned = _best_k_means(shapes, len(different), n_starts)
 
-    mean = F.array(*(F.avg(F.get("shape", index)) for index in range(len(example.shape))))
+    mean = F.array(*(F.avg(F.get("shape", index)) for index in range(len(different[0].shape))))
     centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
     squares = F.zip_with("shape", "centre", lambda x, centre: (x - centre) * (x - centre))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -57,3 +50,13 @@ def cluster_shapes(shapes: DataFrame, k: int = 6, n_starts: int = 3) -> DataFram
     return assigned.join(F.broadcast(centres), "cluster").select(
         "series_id", "cluster", distance.alias("distance")
     )
+
+
+def _best_k_means(shapes: DataFrame, k: int, n_starts: int) -> DataFrame:
+    vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    # Training fails if seeding finds fewer than k centres. Among many copies of one shape, a
+    # seeding step may find just one.
+    settings = {"k": k, "initSteps": k - 1, "tol": 1e-2, "predictionCol": "cluster"}
+    fits = (partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(n_starts))
+    models = run_together(shapes.sparkSession, *fits)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

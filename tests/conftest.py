@@ -46,7 +46,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

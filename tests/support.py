@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from series_lake import schemas
+from series_lake.operators.quarterly import quarterly_points
 
 NAN = float("nan")
 INF = float("inf")
@@ -44,6 +45,11 @@ def observations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame(spark, rows, schemas.OBSERVATIONS)
 
 
+def points(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """The quarterly points of such rows."""
+    return quarterly_points(observations(spark, rows))
+
+
 def quarterly_rows(series_id: str, first_year: int, values: Iterable[float | None]) -> list[tuple]:
     """Observations of successive quarters. A value of None leaves its quarter out."""
     return [
