@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from series_lake import schemas
 from series_lake.operators.listings import FILE_PATTERN
@@ -182,7 +181,7 @@ def _feeds(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _web(spark: SparkSession, args: Arguments) -> Web:
     if args.replay:
-        return RecordedWeb(read_table(spark, args.replay, schemas.HTTP_RESPONSES))
+        return RecordedWeb(read_table(spark, args.replay, schemas.HTTP_RESPONSES)).on(args.now.date())
     return LiveWeb()
 
 

@@ -67,7 +67,8 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a derived, usually small table for a join with a large one.
 
     Spark overestimates the size of an aggregate, and shuffles the large side before it learns
-    better. So the small side is computed and measured first.
+    better. Nor can it split a hot key while one side of the join is an aggregate. So that side is
+    computed and measured first.
     """
     return sized_for_join(materialize(rows))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import materialize
+from series_lake.functions.numbers import finite_or_null
 from series_lake.operators.quarterly import in_time
 
 _LAGS = 8
@@ -39,7 +40,7 @@ def forecast_year(points: DataFrame, year: int = 2024) -> DataFrame:
     quarters = []
     for step, column in enumerate(weights.T, start=1):
         change = F.expr(" + ".join(f"{w:.17e} * {x}" for w, x in zip(column, features)))
-        forecast = F.col("past_0") + F.nanvl(F.col("spread") * change, F.lit(0.0))
+        forecast = F.col("past_0") + F.zeroifnull(F.col("spread") * change)
         quarters.append(
             F.struct(
                 F.lit(step).alias("quarter"),
@@ -89,4 +90,5 @@ def _windows(points: DataFrame) -> DataFrame:
         .where("has_past")
         .withColumn("mean", F.expr(mean))
         .withColumn("spread", F.expr(f"sqrt(({squares}) / {_LAGS})"))
+        .withColumn("spread", finite_or_null("spread"))
     )

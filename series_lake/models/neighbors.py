@@ -56,7 +56,7 @@ def nearest_neighbors(
     )
     others = F.slice(F.filter("closest", lambda entry: entry["id"] != F.col("series_id")), 1, k)
     return (
-        shapes.join(closest, "shape_id")
+        shapes.join(as_lookup(closest), "shape_id")
         .select("series_id", F.inline(others))
         .select("series_id", F.col("id").alias("neighbor_id"), "correlation")
     )

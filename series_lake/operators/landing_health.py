@@ -21,7 +21,7 @@ def incomplete_snapshots(objects: DataFrame) -> DataFrame:
         regular_objects(objects)
         .groupBy("feed", "name")
         .agg(F.collect_set("ingest_date").alias("days"))
-        .join(calendars, "feed")
+        .join(as_lookup(calendars), "feed")
         .where(F.size("days") * 2 > F.size("feed_days"))
     )
     absences = usual.select(

@@ -69,7 +69,7 @@ def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync every directory day after day, storing only new and changed files."""
     feeds, web = _sources(spark, data_dir)
     lake = Lake.scratch(spark)
-    days = [sync_directories(feeds, day, lake, web) for day in web.run_dates()]
+    days = [sync_directories(feeds, day, lake, web.on(day)) for day in web.run_dates()]
     return reduce(DataFrame.unionByName, days, empty_table(spark, _SYNC_CHANGES))
 
 
@@ -80,7 +80,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     published = empty_table(spark, f"run_date date, {BEST_YEAR.schema}")
     for day in web.run_dates():
         try:
-            reports = run_day(feeds, lake, web, datetime.combine(day, _START_OF_RUN)).reports
+            reports = run_day(feeds, lake, web.on(day), datetime.combine(day, _START_OF_RUN)).reports
         except PopulationIngestFailed as failure:
             logger.warning("No reports: %s", failure)
         else:

@@ -61,7 +61,7 @@ def parse_report_lines(lines: DataFrame, report_name: str, schema: str) -> DataF
 
 
 def _column_names(header: Column) -> Column:
-    return F.transform(csv_fields(F.regexp_replace(header, "^﻿", "")), csv_value)
+    return F.transform(csv_fields(F.regexp_replace(header, r"^\ufeff", "")), csv_value)
 
 
 def _typed_columns(rows: DataFrame, schema: str) -> DataFrame:

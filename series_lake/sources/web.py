@@ -111,6 +111,10 @@ class RecordedWeb:
         """The days that the log covers, in order."""
         return sorted(row.run_date for row in self.responses.select("run_date").distinct().collect())
 
+    def on(self, run_date: date) -> "RecordedWeb":
+        """The log of one day, so that replaying it does not read the others."""
+        return RecordedWeb(self.responses.where(F.col("run_date") == F.lit(run_date)))
+
     def fetch(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
         """See :meth:`Web.fetch`."""
         keys = ["url", "run_date"]
@@ -119,11 +123,13 @@ class RecordedWeb:
         ok = F.col("status").eqNullSafe(HTTP_OK)
         body = F.when(ok, F.coalesce("body", F.lit(b"")))
         answer = F.struct("attempt", "status", "error_text", body.alias("body"))
+        # Copies collapse before the shuffle. If the requests are few enough to broadcast, Catalyst
+        # moves the semi-join below the aggregate, and bodies that nobody asked for stay behind too.
         deciding = (
             self.responses.where(attempt.between(1, last_attempt) & (ok | (attempt == last_attempt)))
-            .join(requests.select(*keys), keys, "left_semi")
             .groupBy(*keys)
             .agg(F.min_by(answer, attempt).alias("answer"))
+            .join(requests.select(*keys), keys, "left_semi")
             .select(*keys, "answer.*")
         )
         return requests.join(deciding, keys, "left").select(

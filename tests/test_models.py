@@ -126,7 +126,7 @@ def test_forecasts_beat_last_years_values_on_held_out_data(spark, data_root):
 
 def test_forecasts_do_not_see_the_held_out_year(spark):
     history = [step + 5 * (step % 4 == 0) for step in range(40)]
-    odd = {"flat": [7] * 40, "gap": [*range(38), None, 1]}
+    odd = {"flat": [7] * 40, "gap": [*range(38), None, 1], "huge": [1e308, -1e308] * 20}
 
     def forecasts(held_out):
         histories = {"A": history + held_out, **odd}
@@ -138,6 +138,7 @@ def test_forecasts_do_not_see_the_held_out_year(spark):
     assert [row.forecast for row in by_series["A"]] == pytest.approx([45, 41, 42, 43], abs=0.5)
     assert [row.baseline for row in by_series["A"]] == history[-4:]
     assert [row[2:] for row in by_series["flat"]] == [(7, 7, None)] * 4
+    assert [row.forecast for row in by_series["huge"]] == [-1e308] * 4
     assert not by_series["gap"]
 
 
