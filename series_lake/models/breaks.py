@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from series_lake.operators.quarterly import (
-    NORMAL_QUARTILE,
-    POINT,
-    in_time,
-    quarters_earlier,
-    whole_series,
-)
+from series_lake.operators.quarterly import POINT, in_time, quarters_earlier, whole_series
 
 _MIN_STEPS = 12
 _NOISE_FLOOR = 1e-9
+# Three quarters of a standard normal variable's values are smaller in size than this.
+_UPPER_QUARTILE_OF_SIZE = 1.1503
+# A spike that lasts two quarters keeps half of its step in the following year.
+_MIN_KEPT_SHARE = 0.6
 
 
 def detect_breaks(
@@ -58,10 +56,10 @@ def _with_steps(points: DataFrame) -> DataFrame:
         *(F.median(F.when(F.col("quarter") == q, raw_step)).over(series) for q in (1, 2, 3, 4))
     )
     size = F.abs("step")
-    # Coarsely rounded series have a median step of zero, and noise-free ones a mean of zero too.
+    # A percentile is not inflated by spikes, but is zero for a series that seldom moves.
+    robust = F.percentile(size, 0.75).over(series) / _UPPER_QUARTILE_OF_SIZE
     noise = F.greatest(
-        F.median(size).over(series) / NORMAL_QUARTILE,
-        F.avg(size).over(series),
+        F.when(robust > 0, robust).otherwise(F.avg(size).over(series)),
         _NOISE_FLOOR * F.max(F.abs("scale")).over(series),
     )
     return (
@@ -79,7 +77,8 @@ def _level_break(threshold: float) -> Column:
     score = F.abs("step") / F.col("noise")
     kept_share = F.try_divide(after - before, "step")
     levels = (F.when(F.col("in_logs"), F.exp(side)).otherwise(side) for side in (before, after))
-    return F.when((score > threshold) & (kept_share > 0.5), _break("level", *levels, score))
+    lasts = kept_share > _MIN_KEPT_SHARE
+    return F.when((score > threshold) & lasts, _break("level", *levels, score))
 
 
 def _typical(window: WindowSpec) -> Column:

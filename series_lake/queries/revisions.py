@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from series_lake.operators import revisions
 from series_lake.plans import curation
-from series_lake.plans.lake import Lake
+from series_lake.plans.lake import REPORTS_PREFIX, Lake
 from series_lake.sources.datasets import read_dataset
-from series_lake.sources.report_files import parse_report_contents, with_run_date
+from series_lake.sources.report_files import below, parse_report_contents, with_run_date
 from series_lake.sources.reports import BEST_YEAR
 
 
@@ -32,7 +32,7 @@ def backfill_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that appeared, vanished or got another best year between published reports."""
-    files = read_dataset(spark, data_dir, "report_files")
+    files = below(read_dataset(spark, data_dir, "report_files"), REPORTS_PREFIX)
     rows = parse_report_contents(files, BEST_YEAR.name, BEST_YEAR.schema)
     return revisions.best_year_changes(rows, with_run_date(files, BEST_YEAR.name))
 

@@ -15,9 +15,15 @@ from series_lake.functions.numbers import cast_lenient
 from series_lake.functions.text import csv_fields, csv_value
 
 
+def below(files: DataFrame, prefix: str) -> DataFrame:
+    """The files below a report root, with keys relative to it, as the functions here expect."""
+    inside = files.where(F.col("object_key").startswith(f"{prefix}/"))
+    return inside.withColumn("object_key", F.substr("object_key", F.lit(len(prefix) + 2)))
+
+
 def with_run_date(files: DataFrame, report_name: str) -> DataFrame:
     """Keep the files of one report, without markers, checksums and temporary files, and date them."""
-    folder = rf"(?:^|/)run_date=((?!0000)\d{{4}}-\d\d-\d\d)/{re.escape(report_name)}\.csv/"
+    folder = rf"^run_date=((?!0000)\d{{4}}-\d\d-\d\d)/{re.escape(report_name)}\.csv/"
     run_date = F.regexp_extract("object_key", rf"{folder}[^_.]", 1).try_cast("date")
     return files.withColumn("run_date", run_date).where(F.col("run_date").isNotNull())
 

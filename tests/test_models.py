@@ -171,9 +171,9 @@ def test_breaks_are_found_where_planted_and_not_at_spikes_or_cycles(spark):
         return draw.normal(0, 0.3, 120) + np.tile([3, -1, 2, -4], 30)
 
     histories = {
-        "rebased": (100 + step + noise()) * np.where(step < 61, 1, 0.5),
+        "rebased": (100 + step + noise()) * np.where(step < 61, 1, 0.5) + 900 * (step == 9),
         "turns": np.where(step < 40, step, 80 - step) + noise(),
-        "spike": 100 + noise() + 500 * (step == 50),
+        "spike": 100 + noise() + 500 * np.isin(step, [20, 50, 51]),
         "cycle": 100 + step + 8 * np.sin(step / 2.3) + noise(),
         "steady": 0.1 * step - 3,
         "flat": np.ones(120),
