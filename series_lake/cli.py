@@ -56,7 +56,7 @@ def mirror(spark: SparkSession, args: Arguments) -> None:
     """Land a full snapshot of every web directory."""
     feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
     receipts = mirror_directories(feeds, args.now.date(), lake, web, _options(args), args.now)
-    _show(receipts.drop("uploaded_keys"))
+    _show_failures_first(receipts.drop("uploaded_keys"))
 
 
 def sync(spark: SparkSession, args: Arguments) -> None:
@@ -69,7 +69,7 @@ def sync(spark: SparkSession, args: Arguments) -> None:
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Land the answer of every population API."""
     feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    _show(snapshot_apis(feeds, args.now.date(), lake, web, now=args.now).drop("document"))
+    _show_failures_first(snapshot_apis(feeds, args.now.date(), lake, web, now=args.now).drop("document"))
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -189,5 +189,9 @@ def _options(args: Arguments) -> MirrorOptions:
     return MirrorOptions(headers=dict(args.header), pattern=args.pattern)
 
 
+def _show_failures_first(receipts: DataFrame) -> None:
+    _show(receipts.orderBy(receipts.status == "ok", "feed"))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)

@@ -53,6 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, for rows whose size Catalyst would misjudge.
+
+    A checkpoint keeps the estimate of the plan behind it, while a written table has a true size.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def sized_for_join(lookup: DataFrame) -> DataFrame:
     """Measure a materialized table, and mark it for broadcast only if it is small enough.
 
@@ -73,12 +83,18 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return sized_for_join(materialize(rows))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Catalyst's size estimate gives fewer file splits than there are cores."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < min(_cores(rows) * _SMALLEST_SPLIT_BYTES, _LARGEST_SPLIT_BYTES)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal a small, well-compressed input out to all cores before costly per-row work.
 
     A large input already has a split for each core, and is returned as it is.
     """
-    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
+    return rows.repartition(_cores(rows), *keys) if is_small(rows) else rows
 
 
 def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
@@ -87,7 +103,7 @@ def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
     Rebalancing splits a large partition over many tasks. It would pack a small table into a single
     task, which then opens one file after the other, so that case is dealt out to all cores.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return rows.repartition(_cores(rows), column)
     return rows.hint("rebalance", column)
 
@@ -99,7 +115,7 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     push a filter through the generator that produces the column.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    return rows.withColumn("_costly", F.array(fields)).select(*rows.columns, F.inline_outer("_costly"))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -111,9 +127,3 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Catalyst's size estimate gives fewer file splits than there are cores."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size < min(_cores(rows) * _SMALLEST_SPLIT_BYTES, _LARGEST_SPLIT_BYTES)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from series_lake.functions.text import after_first
+
 # The marker that ends a key's feed, and the files that the jobs read.
 MARKER = "ingest_dt="
 HISTORY_FILE = "pr.data.1.AllData"
@@ -17,13 +19,13 @@ def feed_of(key: Column) -> Column:
 
 def ingest_date_of(key: Column) -> Column:
     """The date after the first marker. A missing month or day is 1; an impossible date is null."""
-    digits = F.regexp_extract(_after_marker(key), r"^(?!0000)\d{4}(?:/\d\d){0,2}", 0)
+    digits = F.regexp_extract(after_first(key, MARKER), r"^(?!0000)\d{4}(?:/\d\d){0,2}", 0)
     return F.replace(digits, F.lit("/"), F.lit("-")).try_cast("date")
 
 
 def name_of(key: Column) -> Column:
     """The non-empty rest after a full ``YYYY/MM/DD/`` folder; null for any other key."""
-    rest = _after_marker(key)
+    rest = after_first(key, MARKER)
     return F.when(rest.rlike(r"(?s)^\d{4}/\d\d/\d\d/."), F.substr(rest, F.lit(12)))
 
 
@@ -35,9 +37,3 @@ def snapshot_folder(feed: Column | str, day: Column | str) -> Column:
 def landing_key(feed: Column | str, day: Column | str, name: Column | str) -> Column:
     """The key of one file of a snapshot."""
     return F.concat(snapshot_folder(feed, day), name)
-
-
-def _after_marker(key: Column) -> Column:
-    """Cut by bytes, which is several times faster than counting characters."""
-    start = F.octet_length(feed_of(key)) + (len(MARKER) + 1)
-    return F.substr(key.cast("binary"), start).cast("string")

@@ -11,6 +11,20 @@ def decode_utf8(body: Column) -> Column:
     return F.make_valid_utf8(body.cast("string"))
 
 
+def after_first(text: Column, marker: str) -> Column:
+    """The text after the first ``marker``; empty without one. Cutting bytes beats counting characters."""
+    start = F.octet_length(F.substring_index(text, marker, 1)) + (len(marker.encode()) + 1)
+    return F.substr(text.cast("binary"), start).cast("string")
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text, which end at LF, CRLF or CR; null for an empty text."""
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    without_last_end = F.left(text, F.length(text) - text.endswith("\n").cast("int"))
+    return F.when(text != "", F.split(without_last_end, "\n"))
+
+
 def words(line: Column | str) -> Column:
     """The non-empty fields of a line, separated by runs of ASCII white space."""
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import with_costly_columns
 from series_lake.functions import json_text
-from series_lake.functions.keys import POPULATION_FILE
+from series_lake.functions.keys import POPULATION_FILE, feed_of
 from series_lake.functions.numbers import to_integer
 from series_lake.functions.text import decode_utf8
 from series_lake.operators.snapshots import choose_newest, snapshot_files
@@ -62,8 +62,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def newest_population(documents: DataFrame) -> DataFrame:
     """``feed, year, population`` for each record of each feed's newest document."""
-    newest = documents.join(choose_newest(documents, POPULATION_FILE), "object_key")
-    return parse_documents(newest.select("feed", "content"))
+    newest = documents.join(choose_newest(documents, POPULATION_FILE), "object_key", "left_semi")
+    return parse_documents(newest.select(feed_of(F.col("object_key")).alias("feed"), "content"))
 
 
 def population_history(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import materialize
+from series_lake.execution import scratch_table
 
 _JUMPS_PER_PASS = 3
 
@@ -30,7 +30,7 @@ def resolve_replacements(catalog: DataFrame) -> DataFrame:
     )
     finished, n_open_before = [], None
     while True:
-        step = materialize(step)
+        step = scratch_table(step, "chains")
         finished.append(step.where(F.col("outcome").isNotNull()))
         still_open = step.where(F.col("outcome").isNull())
         n_open = still_open.count()

@@ -1,5 +1,7 @@
 """Parse the lines of series files: ``series_id year period value footnote``, split on white space."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,18 @@ from series_lake.functions.numbers import to_double, to_integer
 from series_lake.functions.text import words
 from series_lake.operators.snapshots import choose_newest, ending_in, snapshot_files
 
-_HEADER = r"series_id(?:\s|\z)"
 _RELEASE = ["feed", "ingest_date", "line_no", "series_id", "period", "year", "value", "footnote"]
 
 
 def is_header(line: Column) -> Column:
     """Whether the line's first field, unindented, is the name of the first column."""
-    return line.rlike(f"^{_HEADER}")
+    return line.startswith("series_id") & line.rlike(r"^series_id(?:\s|\z)")
 
 
 def is_data_line(line: Column, keep_header: bool = False) -> Column:
     """Data lines start with an ASCII letter or digit, so indented and comment lines are none."""
-    return line.rlike("^[A-Za-z0-9]" if keep_header else f"^(?!{_HEADER})[A-Za-z0-9]")
+    starts_well = (line != "") & F.lit(ascii_letters + digits).contains(F.substring(line, 1, 1))
+    return starts_well if keep_header else starts_well & ~is_header(line)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

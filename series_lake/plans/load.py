@@ -1,8 +1,11 @@
-"""Rebuild the processed tables from the newest landed snapshot of every feed."""
+"""Rebuild the processed tables from the newest landed snapshot of every feed.
+
+Both jobs take the ``inventory`` that ``list_objects`` gives for the lake's landing root.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import materialize, run_together
@@ -15,8 +18,9 @@ from series_lake.operators.series_files import parse_lines
 from series_lake.operators.snapshots import choose_newest
 from series_lake.plans.lake import Lake
 from series_lake.plans.problems import report_problems
-from series_lake.sources.objects import list_objects, scan_lines, with_bodies
+from series_lake.sources.objects import with_bodies
 from series_lake.sources.tables import write_yearly_table
+from series_lake.sources.text_files import scan_lines
 
 OBSERVATIONS_TABLE = "observations"
 POPULATION_TABLE = "population"
@@ -29,11 +33,6 @@ class Loaded(NamedTuple):
     skipped: DataFrame
 
 
-def take_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
-    """List the landing store once, so that all later steps see the same files."""
-    return materialize(list_objects(spark, lake.landing))
-
-
 def load_observations(
     inventory: DataFrame, lake: Lake, file_name: str = HISTORY_FILE, keep_header: bool = False
 ) -> Loaded:

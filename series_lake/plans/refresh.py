@@ -6,12 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_lake.execution import run_together
+from series_lake.execution import as_lookup, run_together
 from series_lake.operators.best_year import best_year
 from series_lake.operators.enrichment import enrich_by_year
 from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
-from series_lake.plans.load import load_observations, load_population, take_inventory
-from series_lake.sources.reports import BEST_YEAR, JOINED, write_report
+from series_lake.plans.load import load_observations, load_population
+from series_lake.sources.objects import list_objects
+from series_lake.sources.reports import BEST_YEAR, JOINED, Report, write_report
 
 
 class Published(NamedTuple):
@@ -34,15 +35,18 @@ def refresh_reports(
     The landed text is parsed once; both reports read the Parquet tables. Every write replaces its
     target, so after a stop the job is simply run again. Other days' reports are never touched.
     """
-    inventory = take_inventory(spark, lake)
+    inventory = list_objects(spark, lake.landing)
     series, population = run_together(
         spark, lambda: load_observations(inventory, lake), lambda: load_population(inventory, lake)
     )
-    best = best_year(series.rows)
-    joined = enrich_by_year(series.rows, population.rows.where(F.col("feed") == population_feed))
+    figures = population.rows.where(F.col("feed") == population_feed)
+
+    def publish(report: Report, rows: DataFrame) -> DataFrame:
+        return write_report(rows, lake.reports, report, run_date, single_file)
+
     reports = run_together(
         spark,
-        lambda: write_report(best, lake.reports, BEST_YEAR, run_date, single_file),
-        lambda: write_report(joined, lake.reports, JOINED, run_date, single_file),
+        lambda: publish(BEST_YEAR, best_year(series.rows)),
+        lambda: publish(JOINED, enrich_by_year(series.rows, as_lookup(figures))),
     )
     return Published(*reports, skipped=series.skipped.unionByName(population.skipped).distinct())

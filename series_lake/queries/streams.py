@@ -16,7 +16,7 @@ from series_lake.streaming.releases import LatestValues, ReleaseLog
 def stream_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse series files as they land and append them to a table of all releases."""
     job = ReleaseLog(spark, scratch_folder(spark, "releases"))
-    return job.catch_up(stream_dataset(spark, data_dir, "series_lines"))
+    return job.catch_up(stream_dataset(spark, data_dir, "series_lines", spread_by="object_key"))
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:

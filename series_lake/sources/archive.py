@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lake.execution import as_lookup, materialize, spread
-from series_lake.sources.object_paths import scanned_piece
-from series_lake.sources.objects import scan_lines, store_objects
+from series_lake.sources.objects import store_objects
+from series_lake.sources.text_files import scan_lines
 
 LINES_PER_PIECE = 500_000
 
@@ -19,10 +19,8 @@ def numbered_lines(listing: DataFrame, root: str) -> DataFrame:
 
     Each split numbers its own lines, and a table with a row per split says how many come before.
     """
-    split = F.struct(scanned_piece(), "_metadata.file_block_start").alias("split")
-    row_id = F.monotonically_increasing_id().alias("row_id")
     # Row ids depend on how the scan was planned, so they are fixed before they are used twice.
-    lines = materialize(scan_lines(listing, root, split, row_id))
+    lines = materialize(scan_lines(listing, root))
     splits = lines.groupBy("object_key", "split").agg(
         F.count("*").alias("n_lines"), F.max("row_id").alias("last_id")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from series_lake import schemas
+from series_lake.execution import is_small
 from series_lake.sources.folders import Folder
 
 _BATCH_BYTES_PER_CORE = 512 << 20
@@ -13,12 +14,18 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream of its files, in batches sized for the cluster."""
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Read the same table as a stream of its files, in batches sized for the cluster.
+
+    A table too small to give every core a split is dealt out by the column ``spread_by``.
+    """
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         # A file stream accepts a folder or a glob pattern, but no plain file name.
         path = f"{data_dir}/{{{name}.parquet}}"
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schemas.DATASETS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    stream = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE).parquet(path)
+    if spread_by and is_small(read_dataset(spark, data_dir, name)):
+        return stream.repartition(cores, spread_by)
+    return stream

@@ -27,11 +27,17 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
     min_compaction_bytes: int = 64 << 20
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge a batch into the table. One with many rows per key is best merged beforehand."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Merge a batch into the table. One with many rows per key is best merged beforehand.
+
+        A stream passes its ``batch_id``, so that a batch it runs again replaces its own files.
+        """
         generation = self._generation(self._current())
         changes = generation / "changes"
-        rows.write.mode("append").parquet(changes.path)
+        if batch_id is None:
+            rows.write.mode("append").parquet(changes.path)
+        else:
+            rows.write.mode("overwrite").parquet(f"{changes.path}/batch={batch_id}")
         base_bytes = (generation / "base").size_bytes()
         if changes.size_bytes() > max(base_bytes, self.min_compaction_bytes):
             self.compact()

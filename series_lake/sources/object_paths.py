@@ -12,6 +12,8 @@ from pyarrow import fs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from series_lake.functions.text import after_first
+
 _PIECE = ";piece="
 _EMPTY_OR_DOT_SEGMENT = re.compile(r"(?<![^/])(?:/|\.(?=\.?(?:/|$)))|/$")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,16 +33,15 @@ def key_of(path: str) -> str:
 def scanned_key(root_uri: str) -> Column:
     """In a Spark file scan below ``root_uri``, the key of the object that a row came from."""
     root = urlsplit(root_uri)
-    prefix = f"{root.netloc}{root.path}/"
     uri = F.col("_metadata.file_path")
-    path = F.substring_index(F.substr(uri, F.instr(uri, prefix) + len(prefix)), _PIECE, 1)
+    path = F.substring_index(after_first(uri, f"{root.netloc}{root.path}/"), _PIECE, 1)
     # The scan percent-encodes the path once more.
     return F.when(uri.contains("%"), _unquote(_unquote(path))).otherwise(path)
 
 
-def scanned_piece() -> Column:
-    """In a Spark file scan, the number of the piece that a row came from."""
-    suffix = F.regexp_extract("_metadata.file_name", rf"{_PIECE}(-?\d+)$", 1)
+def piece_of(path: Column | str) -> Column:
+    """The number of the piece that lies at a path."""
+    suffix = F.regexp_extract(path, rf"{_PIECE}(-?\d+)$", 1)
     return F.coalesce(suffix.try_cast("bigint"), F.lit(0))
 
 

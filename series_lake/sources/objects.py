@@ -1,7 +1,7 @@
 """A folder tree used as an object store, written and listed by the executors.
 
 Spark has no sink for files with given names, and its ``binaryFile`` source overlooks empty files,
-so tasks do both through Arrow's file systems. Text is read with Spark's own splittable reader.
+so tasks do both through Arrow's file systems.
 """
 
 import hashlib
@@ -10,22 +10,21 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from series_lake.execution import materialize
+from series_lake.execution import materialize, scratch_table
 from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import key_of, open_root, path_of, scanned_key
+from series_lake.sources.object_paths import key_of, open_root, path_of
 
 _UNFINISHED = ".unfinished-"
 _LISTING_FAN_OUT = 32
 _LISTING_PASSES = 4
-_FILES_PER_BATCH = 64
+_FILES_PER_BATCH = 16
 _ENTRY_DDL = "path string, object_key string, size_bytes bigint, last_modified timestamp_ntz"
 _ENTRY = pa.schema(
     {
@@ -56,16 +55,16 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
     A task walks down until the tree branches widely, then hands the branches to the next pass.
     So the walk spreads over the cluster wherever the files are, even if one feed has most of them.
+    The listing is taken once, so all steps that use it see the same files.
     """
     root_uri = Folder(spark, root).uri()
     cores = spark.sparkContext.defaultParallelism
-    entries = spark.range(1, numPartitions=1).select(
-        F.inline(F.array(F.from_json(F.lit('{"path": ""}'), _ENTRY_DDL)))
-    )
+    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": ""}], _ENTRY), _ENTRY_DDL)
     for _ in range(_LISTING_PASSES - 1):
         entries = entries.mapInArrow(partial(_walk, root_uri, _LISTING_FAN_OUT), _ENTRY_DDL)
         entries = entries.repartition(cores, "path")
-    return entries.mapInArrow(partial(_walk, root_uri, float("inf")), _ENTRY_DDL)
+    entries = entries.mapInArrow(partial(_walk, root_uri, float("inf")), _ENTRY_DDL)
+    return scratch_table(entries, "listing")
 
 
 def with_checksums(listing: DataFrame, root: str) -> DataFrame:
@@ -79,18 +78,6 @@ def with_bodies(listing: DataFrame, root: str) -> DataFrame:
     return _read_each(listing, root, lambda file: file.read()).withColumnRenamed("bytes", "body")
 
 
-def scan_lines(listing: DataFrame, root: str, *extra: Column) -> DataFrame:
-    """``object_key`` and ``line`` for each line of the listed files. Lines end at LF, CRLF or CR.
-
-    Spark plans the splits of a scan from a list of paths, so narrow the listing down first.
-    """
-    root_uri = Folder(listing.sparkSession, root).uri()
-    paths = [f"{unquote(root_uri)}/{path}" for (path,) in listing.select("path").collect()]
-    return listing.sparkSession.read.text(paths).select(
-        scanned_key(root_uri).alias("object_key"), F.make_valid_utf8("value").alias("line"), *extra
-    )
-
-
 def _read_each(listing: DataFrame, root: str, read: Callable[[pa.NativeFile], bytes]) -> DataFrame:
     def read_files(batches: Batches) -> Batches:
         files, base = open_root(root_uri)
@@ -102,8 +89,11 @@ def _read_each(listing: DataFrame, root: str, read: Callable[[pa.NativeFile], by
                         results.append(read(file))
                 yield rows.append_column("bytes", pa.array(results, pa.binary()))
 
-    root_uri = Folder(listing.sparkSession, root).uri()
-    return listing.mapInArrow(read_files, StructType(list(listing.schema)).add("bytes", "binary"))
+    spark = listing.sparkSession
+    root_uri = Folder(spark, root).uri()
+    # A listing is tiny next to its files, so its own partitions say nothing about the work.
+    dealt = listing.repartition(spark.sparkContext.defaultParallelism, "path")
+    return dealt.mapInArrow(read_files, StructType(list(listing.schema)).add("bytes", "binary"))
 
 
 def _store(root_uri: str, keep_identical: bool, batches: Batches) -> Batches:

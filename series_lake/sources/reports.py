@@ -1,6 +1,5 @@
 """CSV reports, published as ``<root>/run_date=YYYY-MM-DD/<name>.csv/<part files>``."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from series_lake import schemas
 from series_lake.execution import cluster_for_writing
-from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import scanned_key
 from series_lake.sources.objects import list_objects
 from series_lake.sources.report_files import parse_report_lines, with_run_date
+from series_lake.sources.text_files import scan_lines
 
 # Standard CSV that keeps text as it is: quotes are doubled and spaces are not trimmed.
 _DIALECT = {
@@ -66,8 +64,7 @@ def write_report(
     if single_file:
         rows = rows.repartition(1)
     rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
-    reader = rows.sparkSession.read.options(**_READ_DIALECT, multiLine=report.multiline)
-    return reader.csv(folder, schema=report.schema)
+    return read_published(rows.sparkSession, root, report, run_date)
 
 
 def write_report_history(rows: DataFrame, folder: str, date_column: str) -> DataFrame:
@@ -82,38 +79,33 @@ def write_report_history(rows: DataFrame, folder: str, date_column: str) -> Data
     return reader.csv(folder, schema=dated.schema).drop("run_date")
 
 
-def latest_run_date(spark: SparkSession, root: str, report: Report) -> date | None:
-    """The last day that has a file of the report, even an empty one."""
-    return with_run_date(list_objects(spark, root), report.name).agg(F.max("run_date")).first()[0]
+def read_published(spark: SparkSession, root: str, report: Report, run_date: date) -> DataFrame:
+    """Read a report just as :func:`write_report` left it. A file with other columns is an error."""
+    reader = spark.read.options(**_READ_DIALECT, multiLine=report.multiline, enforceSchema=False)
+    return reader.csv(report_folder(root, report, run_date), schema=report.schema)
 
 
 def read_report(
     spark: SparkSession, root: str, report: Report, run_date: date | None = None
 ) -> DataFrame:
-    """Read one run's report, by default the latest, matching columns by each file's header."""
-    run_date = run_date or latest_run_date(spark, root, report)
-    return _read_runs(spark, root, report, [run_date] if run_date else [])
+    """Read one run's report, matching columns by each file's own header.
+
+    By default that is the last run with a file of the report, even an empty one.
+    """
+    files = with_run_date(list_objects(spark, root), report.name)
+    run_date = run_date or files.agg(F.max("run_date")).first()[0]
+    return _read_files(files.where(F.col("run_date") == F.lit(run_date)), root, report)
 
 
 def read_all_reports(spark: SparkSession, root: str, report: Report) -> DataFrame:
     """Combine the files of all runs of a report by column name, keeping repeated rows."""
-    return _read_runs(spark, root, report, Folder(spark, root).partition_values("run_date"))
+    return _read_files(with_run_date(list_objects(spark, root), report.name), root, report)
 
 
-def _read_runs(
-    spark: SparkSession, root: str, report: Report, run_dates: Sequence[date | str]
-) -> DataFrame:
+def _read_files(files: DataFrame, root: str, report: Report) -> DataFrame:
     if report.multiline:
-        raise ValueError(f"{report.name} may hold line breaks and cannot be read line by line")
-    folders = (report_folder(root, report, run_date) for run_date in run_dates)
-    text = spark.read.text(
-        [folder for folder in folders if Folder(spark, folder).exists()], recursiveFileLookup=True
-    )
-    # A split is read in order by one task, so this position orders the lines of a file.
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = text.select(
-        scanned_key(Folder(spark, root).uri()).alias("object_key"),
-        position.alias("position"),
-        F.col("value").alias("line"),
+        raise ValueError(f"{report.name} may hold line breaks; use read_published")
+    lines = scan_lines(files, root).select(
+        "object_key", F.struct("split", "row_id").alias("position"), "line"
     )
     return parse_report_lines(lines, report.name, report.schema)

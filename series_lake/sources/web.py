@@ -132,7 +132,8 @@ class RecordedWeb:
             .join(requests.select(*keys), keys, "left_semi")
             .select(*keys, "answer.*")
         )
-        return requests.join(deciding, keys, "left").select(
+        # Bodies compress so well that their size on disk would invite a broadcast.
+        return requests.join(deciding.hint("merge"), keys, "left").select(
             *requests.columns,
             ok.alias("ok"),
             F.coalesce(attempt, F.lit(last_attempt)).alias("attempts"),

@@ -49,7 +49,7 @@ class IngestRuns(StreamJob):
     def _update_runs(self, batch: DataFrame, batch_id: int) -> None:
         writes = KeyedTable(self.spark, f"{self.folder}/writes", _WRITES, DataFrame.distinct)
         batch = materialize(batch)
-        writes.upsert(batch.drop("written_at"))
+        writes.upsert(batch.drop("written_at"), batch_id)
 
         new_spans = batch.groupBy("feed_path", "slot").agg(
             F.min("written_at").alias("started_at"), F.max("written_at").alias("ended_at")
@@ -74,7 +74,7 @@ class IngestRuns(StreamJob):
             .groupBy(*_SPAN)
             .agg(F.count("*").alias("n_writes"), F.count_distinct("source_path").alias("n_paths"))
         )
-        self._runs().upsert(counted)
+        self._runs().upsert(counted, batch_id)
 
     def _runs(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/runs", _RUNS, _without_outgrown)

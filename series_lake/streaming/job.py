@@ -56,7 +56,7 @@ class UpdatedRows:
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Store the rows that one batch changed, of which there is one per key."""
-        self._table.upsert(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self._table.upsert(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a table of some of the key columns."""

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from series_lake.plans.lake import Lake
 from series_lake.session import build_session
+from series_lake.sources import text_files
 
 # The tables are tiny, so the time goes into planning and compiling; these settings shorten both.
 _QUICK_START = {
@@ -36,6 +37,14 @@ def lake(tmp_path: Path) -> Lake:
     return Lake.under(str(tmp_path / "lake"))
 
 
+@pytest.fixture(params=["whole", "in splits"])
+def either_text_reader(request, monkeypatch, set_conf) -> None:
+    """Run a test twice: once as it is, and once with all but the tiniest files counting as large."""
+    if request.param == "in splits":
+        monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 3)
+        set_conf("spark.sql.files.maxPartitionBytes", "50")
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

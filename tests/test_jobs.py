@@ -13,6 +13,7 @@ from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.housekeeping import checksum_landing
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.sync import file_list, sync_directories
+from series_lake.sources.objects import list_objects
 from series_lake.sources.web import LiveWeb
 from tests.support import assert_same_rows, frame, january, key, read_files, write_files
 
@@ -156,7 +157,7 @@ def test_load_reports_the_feeds_it_skips(spark, lake, caplog):
         key("cut", 2, "population.json"): "",
     }
     write_files(lake.landing, files)
-    inventory = load.take_inventory(spark, lake)
+    inventory = list_objects(spark, lake.landing)
 
     series = load.load_observations(inventory, lake)
     assert_same_rows(series.rows.select("feed", "year"), [("good/", y) for y in (2019, 2020, 2019)])
@@ -185,6 +186,7 @@ def test_daily_job_over_three_days_with_a_restart(spark, office, lake, monkeypat
     assert len(before[1]) == 3
     assert_same_rows(first.best_year, [("A", 2020, 2.0), ("B", 2019, None), ("C", 2019, 3.0)])
     assert_same_rows(first.joined.select("year", "population"), [(2019, 1000)] * 3 + [(2020, None)])
+    assert first.joined.count() == 4
     first_reports = read_files(Path(lake.reports, "run_date=2026-01-04"))
     assert len([name for name in first_reports if name.endswith(".csv")]) == 2
 

@@ -42,8 +42,7 @@ LATEST = [
 EARLIER = [(january(1), "OLD", 2000, 1.0)]
 
 
-def test_files_are_read_by_their_own_header_across_splits(spark, tmp_path, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", "20")
+def test_files_are_read_by_their_own_header(spark, tmp_path, either_text_reader):
     write_files(tmp_path, FILES)
     root = str(tmp_path)
     assert_same_rows(reports.read_report(spark, root, BEST_YEAR), LATEST)
@@ -68,6 +67,8 @@ def test_awkward_text_reads_back_unchanged_here_and_in_other_tools(spark, tmp_pa
     table = frame(spark, rows, LABELLED_BEST_YEAR.schema)
     published = reports.write_report(table, str(tmp_path), LABELLED_BEST_YEAR, january(3), True)
     assert_same_rows(published, rows)
+    assert_same_rows(published.select("population"), [row[-1:] for row in rows])
+    assert published.count() == len(rows)
 
     (file,) = tmp_path.glob("run_date=2026-01-03/*.csv/*.csv")
     with file.open(newline="", encoding="utf-8") as text:

@@ -53,9 +53,9 @@ def write(seq, object_key, time):
     return seq, ADDRESS + object_key, "SUCCESS", None, "dev", time.isoformat()
 
 
-def lose_first_commit(folder):
+def lose_commit(folder, batch_id):
     """Leave the checkpoint as a crash would: the batch's output is written, but not its commit."""
-    for name in ("0", ".0.crc"):
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
         (folder / "checkpoint" / "commits" / name).unlink()
 
 
@@ -72,7 +72,7 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_root, tm
         random.Random(6).shuffle(rows)
         inbox.deliver(rows[::2])
     assert not job.catch_up(*streams).isEmpty()
-    lose_first_commit(tmp_path / "job")
+    lose_commit(tmp_path / "job", 0)
     for inbox, rows in inboxes.items():
         inbox.deliver(rows[1::2])
     assert_same_rows(job.catch_up(*streams), run_sql(data_dir, expected_sql(name))[1])
@@ -96,6 +96,7 @@ def test_a_snapshot_is_announced_once_when_its_last_file_arrives(spark, tmp_path
     for _ in range(2):
         inbox.deliver([first])
         assert_same_rows(job.catch_up(inbox.stream), [("f/", january(1), "directory", START, 20)])
+        lose_commit(tmp_path / "job", 1)
     assert pq.read_table(tmp_path / "job" / "announcements").num_rows == 1
 
 
