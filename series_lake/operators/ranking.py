@@ -11,8 +11,9 @@ from series_lake.operators.observations import measured
 
 def first_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
     """The first ``n`` rows with their ``position``. Each task passes on only its own first ``n``."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(position.alias("position"), "*")
+    # A limit leaves a single partition, in which row ids count up from zero.
+    first = rows.orderBy(*order).limit(n).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def rank_descending(
@@ -26,8 +27,9 @@ def rank_descending(
     even a run of ties be cut. Neither the group nor the value may be null.
     """
     order = [*group, F.desc(value), unique]
-    ranged = rows.repartitionByRange(*([n_slices] if n_slices else []), *order)
-    # The cuts come from a sample, so they are fixed before they are used twice.
+    # A recomputed sum could differ in its last bit and cross a cut, and the cuts come from a
+    # sample. So both are fixed before they are relied on.
+    ranged = materialize(rows).repartitionByRange(*([n_slices] if n_slices else []), *order)
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*group, "slice").orderBy(F.desc(value))
     ranked = sliced.withColumn("local_rank", F.rank().over(in_slice))

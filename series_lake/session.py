@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# These default to hundreds of tasks; on one machine, a task per core is quicker.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 def build_session(
@@ -28,4 +30,9 @@ def build_session(
     builder = SparkSession.builder.appName("series-lake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for name in _TASK_COUNTS:
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    return spark

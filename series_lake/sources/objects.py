@@ -50,16 +50,18 @@ def store_objects(objects: DataFrame, root: str, keep_identical: bool = False) -
     return materialize(objects.mapInArrow(partial(_store, root_uri, keep_identical), schema))
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """One row per stored file: ``path``, ``object_key``, ``size_bytes`` and ``last_modified``.
 
+    Paths and keys are relative to ``root``, also when only one ``folder`` of it is listed.
+
     A task walks down until the tree branches widely, then hands the branches to the next pass.
     So the walk spreads over the cluster wherever the files are, even if one feed has most of them.
     The listing is taken once, so all steps that use it see the same files.
     """
     root_uri = Folder(spark, root).uri()
     cores = spark.sparkContext.defaultParallelism
-    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": ""}], _ENTRY), _ENTRY_DDL)
+    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": folder}], _ENTRY), _ENTRY_DDL)
     for _ in range(_LISTING_PASSES - 1):
         entries = entries.mapInArrow(partial(_walk, root_uri, _LISTING_FAN_OUT), _ENTRY_DDL)
         entries = entries.repartition(cores, "path")

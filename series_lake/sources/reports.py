@@ -92,7 +92,8 @@ def read_report(
 
     By default that is the last run with a file of the report, even an empty one.
     """
-    files = with_run_date(list_objects(spark, root), report.name)
+    listing = list_objects(spark, root, f"run_date={run_date}" if run_date else "")
+    files = with_run_date(listing, report.name)
     run_date = run_date or files.agg(F.max("run_date")).first()[0]
     return _read_files(files.where(F.col("run_date") == F.lit(run_date)), root, report)
 

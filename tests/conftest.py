@@ -9,18 +9,13 @@ from series_lake.plans.lake import Lake
 from series_lake.session import build_session
 from series_lake.sources import text_files
 
-# The tables are tiny, so the time goes into planning and compiling; these settings shorten both.
-_QUICK_START = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
+# The tables are tiny, so the time goes into starting tasks. Three are enough to cross partitions.
+_SETTINGS = {"spark.default.parallelism": "3", "spark.driver.memory": "4g"}
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _QUICK_START)
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

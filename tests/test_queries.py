@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from series_lake.queries import ingest
@@ -9,15 +10,6 @@ from series_lake.queries.expected import expected_sql, queries_with_sql
 from series_lake.queries.registry import all_queries
 from tests.support import assert_same_rows, run_sql
 
-API_ANSWERS = """
-SELECT feed, day, arg_min(coalesce(body, ''::BLOB), attempt)
-FROM (SELECT *, unnest((SELECT list(DISTINCT run_date) FROM http_responses)) AS day FROM feeds) AS runs
-LEFT JOIN http_responses AS log
-    ON log.url = runs.url AND run_date = day AND status = 200 AND attempt BETWEEN 1 AND 4
-WHERE kind = 'api'
-GROUP BY feed, day
-"""
-
 
 @pytest.mark.parametrize("name", queries_with_sql())
 def test_query_matches_its_sql(spark, data_root, name):
@@ -28,10 +20,23 @@ def test_query_matches_its_sql(spark, data_root, name):
     assert_same_rows(found, expected)
 
 
+def api_answers(data_dir):
+    """The body that each API feed's fetch gives on each day, or None."""
+    feeds, log = (pq.read_table(data_dir / f"{n}.parquet").to_pylist() for n in ("feeds", "http_responses"))
+    bodies = {
+        (row["url"], row["run_date"]): row["body"] or b""
+        for row in sorted(log, key=lambda row: -row["attempt"])
+        if row["status"] == 200 and 1 <= row["attempt"] <= 4
+    }
+    days = {row["run_date"] for row in log}
+    apis = [feed for feed in feeds if feed["kind"] == "api"]
+    return [(api["feed"], day, bodies.get((api["url"], day))) for api in apis for day in days]
+
+
 def test_api_snapshots_agree_with_the_json_module(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    receipts = {(r.feed, r.run_date): r for r in ingest.snapshot_api(spark, data_dir).collect()}
-    _, answers = run_sql(data_dir, API_ANSWERS)
+    data_dir = data_root / "sf0.1"
+    receipts = {(r.feed, r.run_date): r for r in ingest.snapshot_api(spark, str(data_dir)).collect()}
+    answers = api_answers(data_dir)
     assert len(receipts) == len(answers)
     for feed, day, body in answers:
         receipt = receipts[feed, day]

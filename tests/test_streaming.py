@@ -60,8 +60,7 @@ def lose_commit(folder, batch_id):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_root, tmp_path, set_conf, name):
-    set_conf("spark.sql.shuffle.partitions", "2")
+def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_root, tmp_path, name):
     job_type, arguments, tables = JOBS[name]
     job = job_type(spark, str(tmp_path / "job"), *arguments)
     data_dir = str(data_root / "sf0.001")
