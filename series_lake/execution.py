@@ -97,17 +97,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_cores(rows), *keys) if is_small(rows) else rows
 
 
-def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
-    """Bring the rows of each output partition together, so that it gets few files.
-
-    Rebalancing splits a large partition over many tasks. It would pack a small table into a single
-    task, which then opens one file after the other, so that case is dealt out to all cores.
-    """
-    if is_small(rows):
-        return rows.repartition(_cores(rows), column)
-    return rows.hint("rebalance", column)
-
-
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row, even when later steps filter on them.
 

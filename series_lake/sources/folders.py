@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_OPEN_COST_BYTES = 128 << 10
+
 
 class Folder:
     """A path on any file system that the session is configured for."""
@@ -35,9 +37,12 @@ class Folder:
         """Record that everything has been written. Table readers ignore the marker."""
         self._files.create((self / "_COMPLETE")._location).close()
 
-    def size_bytes(self) -> int:
-        """The total size of the files below this path."""
-        return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
+    def read_cost(self) -> int:
+        """The bytes below this path, plus an allowance for opening each file."""
+        if not self.exists():
+            return 0
+        summary = self._files.getContentSummary(self._location)
+        return summary.getLength() + summary.getFileCount() * _OPEN_COST_BYTES
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``<column>=<value>`` subfolders, sorted as text."""

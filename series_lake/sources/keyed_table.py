@@ -38,8 +38,7 @@ class KeyedTable:
             rows.write.mode("append").parquet(changes.path)
         else:
             rows.write.mode("overwrite").parquet(f"{changes.path}/batch={batch_id}")
-        base_bytes = (generation / "base").size_bytes()
-        if changes.size_bytes() > max(base_bytes, self.min_compaction_bytes):
+        if changes.read_cost() > max((generation / "base").read_cost(), self.min_compaction_bytes):
             self.compact()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

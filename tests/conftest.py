@@ -15,7 +15,8 @@ _SETTINGS = {"spark.default.parallelism": "3", "spark.driver.memory": "4g"}
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SETTINGS)
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("local[*, 2]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 """The ingest, load and daily jobs, end to end, on a made-up office served from local files."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -14,7 +15,7 @@ from series_lake.plans.housekeeping import checksum_landing
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.sync import file_list, sync_directories
 from series_lake.sources.objects import list_objects
-from series_lake.sources.web import LiveWeb
+from series_lake.sources.web import LiveWeb, http_get
 from tests.support import assert_same_rows, frame, january, key, read_files, write_files
 
 HISTORY = "series_id year period value\r\nA 2019 Q01 1\rA 2020 Q01 2\nB 2019 Q01 -"
@@ -96,6 +97,21 @@ def test_mirror_sends_the_callers_headers_with_each_time_limit(spark, lake):
     assert read_files(lake.landing) == {key("f", 4, "pr.tester_30"): b"tester_60"}
 
 
+def test_mirror_survives_a_worker_that_dies_during_the_downloads(office, lake, tmp_path):
+    def dies_once(url, headers, timeout_s):
+        if url.endswith("pr.5") and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return http_get(url, headers, timeout_s)
+
+    files = {f"pr.{number}": bytes([number]) for number in range(9)}
+    office.publish("f", files)
+    receipts = mirror_directories(office.feeds, january(4), lake, LiveWeb(2, dies_once))
+    assert (tmp_path / "died").exists()
+    assert_same_rows(receipts.select("status", "n_files"), [("ok", 9)])
+    assert read_files(lake.landing) == {key("f", 4, name): body for name, body in files.items()}
+
+
 def test_only_valid_json_lands_even_if_the_manifest_cannot_be_written(office, lake, caplog):
     write_files(Path(lake.manifest).parent, {"manifest": "a file in place of the folder"})
     office.answer("good", b'{\n "name": "caf\xe9"\n}')
