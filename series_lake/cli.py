@@ -7,14 +7,18 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from series_lake import schemas
+from series_lake.functions.times import utc_clock
+from series_lake.operators.landing_health import feed_freshness, incomplete_snapshots
 from series_lake.operators.listings import FILE_PATTERN
+from series_lake.operators.manifest import reconcile
 from series_lake.operators.summaries import preview, series_summary, top_series
 from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.daily import PopulationIngestFailed, run_day
-from series_lake.plans.ingest import utc_clock
-from series_lake.plans.lake import DEFAULT_ENV, NATIONAL_POPULATION_FEED, Lake
+from series_lake.plans.housekeeping import repair_manifest, take_inventory
+from series_lake.plans.lake import DEFAULT_ENV, NATIONAL_POPULATION_FEED, Lake, store_address
 from series_lake.plans.load import OBSERVATIONS_TABLE, POPULATION_TABLE
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.refresh import refresh_reports
@@ -55,21 +59,21 @@ def daily(spark: SparkSession, args: Arguments) -> None:
 def mirror(spark: SparkSession, args: Arguments) -> None:
     """Land a full snapshot of every web directory."""
     feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    receipts = mirror_directories(feeds, args.now.date(), lake, web, _options(args), args.now)
+    receipts = mirror_directories(feeds, args.now.date(), lake, web, _options(args))
     _show_failures_first(receipts.drop("uploaded_keys"))
 
 
 def sync(spark: SparkSession, args: Arguments) -> None:
     """Land only the new and changed files of every web directory."""
     feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    changes = sync_directories(feeds, args.now.date(), lake, web, _options(args), args.now)
+    changes = sync_directories(feeds, args.now.date(), lake, web, _options(args))
     _show(changes.groupBy("change").count())
 
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Land the answer of every population API."""
     feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    _show_failures_first(snapshot_apis(feeds, args.now.date(), lake, web, now=args.now).drop("document"))
+    _show_failures_first(snapshot_apis(feeds, args.now.date(), lake, web).drop("document"))
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -89,6 +93,21 @@ def review(spark: SparkSession, args: Arguments) -> None:
     _show(top_series(series_summary(observations)))
 
 
+def health(spark: SparkSession, args: Arguments) -> None:
+    """Show the stalest feeds, incomplete snapshots, and where store and manifest disagree."""
+    lake = _lake(args)
+    objects = take_inventory(spark, lake)
+    _show(feed_freshness(_feeds(spark, args), objects).orderBy(F.desc_nulls_first("days_stale")))
+    _show(incomplete_snapshots(objects).orderBy(F.desc("ingest_date")))
+    _show(reconcile(objects, lake.manifest_table(spark).read(), store_address(lake.env)))
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Record the landed objects that the manifest lacks."""
+    lake = _lake(args)
+    _show(repair_manifest(take_inventory(spark, lake), lake).where("added"))
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
     """Show a published report."""
     _show(read_report(spark, _lake(args).reports, _REPORTS[args.name], args.run_date))
@@ -120,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     add(snapshot, _lake_options, _clock_option, _web_options)
     add(refresh, _lake_options, _clock_option, _report_options)
     add(review, _lake_options)
+    add(health, _lake_options, _feeds_option)
+    add(repair, _lake_options)
 
     reader = add(report, _lake_options)
     reader.add_argument("name", choices=_REPORTS)
@@ -143,8 +164,12 @@ def _clock_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--now", type=_time, default=utc_clock(), help="ISO date or time of the run")
 
 
-def _web_options(parser: argparse.ArgumentParser) -> None:
+def _feeds_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feeds", required=True, help="feed list, as .csv with a header or Parquet")
+
+
+def _web_options(parser: argparse.ArgumentParser) -> None:
+    _feeds_option(parser)
     parser.add_argument("--replay", help="answer from this Parquet log instead of from the web")
 
 

@@ -13,9 +13,10 @@ _OVERFLOWING_ZEROS = 20
 def to_double(text: Column) -> Column:
     """A decimal number, NaN or infinity; null for any other text.
 
-    A bare cast would also accept Java's spellings, such as ``1d`` and ``0x1p3``.
+    A bare cast would also accept Java's spellings, such as ``1d`` and ``0x1p3``. Text without
+    letters cannot be one of those, which spares most rows the full pattern.
     """
-    return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+    return F.when(text.rlike(r"^[-.\d]++\z") | text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:

@@ -1,6 +1,6 @@
 """Zone-less UTC times. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 
+def utc_clock(now: datetime | None = None) -> datetime:
+    """``now``, by default the present, as a zone-less UTC time. One without a zone is UTC already."""
+    now = now or datetime.now(UTC)
+    return now.astimezone(UTC).replace(tzinfo=None) if now.tzinfo else now
+
+
 def read_time(text: Column) -> Column:
     """A real time written ``YYYY-MM-DDTHH:MM:SS[.ffffff]``; null for any other text."""
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
 def time_text(time: Column) -> Column:
-    """The time as ``YYYY-MM-DDTHH:MM:SS``, without its fraction."""
-    return F.translate(F.substring(time.cast("string"), 1, 19), " ", "T")
+    """The time as :func:`read_time` reads it."""
+    return F.translate(time.cast("string"), " ", "T")
 
 
 def slot_of(time: Column, width: timedelta) -> Column:

@@ -1,7 +1,5 @@
 """The manifest, which holds one row per landed object, and its agreement with the store."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,8 @@ SUCCESS = "SUCCESS"
 ENTRY_COLUMNS = ["source_path", "status", "notes", "env", "updated_at"]
 
 
-def manifest_rows(
-    objects: DataFrame, address: str, producer: str, env: str, updated_at: datetime | Column
-) -> DataFrame:
+def manifest_rows(objects: DataFrame, address: str, producer: str, env: str, updated_at: Column) -> DataFrame:
     """One write per object of the store at ``address``. Their times alone put them in order."""
-    if isinstance(updated_at, datetime):
-        updated_at = F.lit(updated_at.isoformat())
     return objects.select(
         F.lit(0).cast("bigint").alias("seq"),
         F.concat(F.lit(address), "object_key").alias("source_path"),
@@ -72,7 +66,7 @@ def reconcile(objects: DataFrame, writes: DataFrame, address: str) -> DataFrame:
 
 
 def repair_rows(objects: DataFrame, entries: DataFrame, address: str, env: str) -> DataFrame:
-    """Writes for the snapshot objects that the manifest lacks, dated when each object landed."""
-    landed_at = time_text(F.col("last_modified"))
+    """Writes for the snapshot objects that the manifest lacks, dated to the second each landed."""
+    landed_at = F.substring_index(time_text(F.col("last_modified")), ".", 1)
     rows = manifest_rows(regular_objects(objects), address, "repair", env, landed_at)
     return rows.join(entries.select("source_path"), "source_path", "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import with_costly_columns
+from series_lake.execution import spread, with_costly_columns
 from series_lake.functions import json_text
 from series_lake.functions.keys import POPULATION_FILE, feed_of
 from series_lake.functions.numbers import to_integer
@@ -91,4 +91,5 @@ def profile_fields(documents: DataFrame) -> DataFrame:
 
 
 def _all_documents(documents: DataFrame) -> DataFrame:
-    return snapshot_files(documents, POPULATION_FILE).select("feed", "ingest_date", "content")
+    files = snapshot_files(spread(documents, "object_key"), POPULATION_FILE)
+    return files.select("feed", "ingest_date", "content")

@@ -51,11 +51,14 @@ def file_keys(lines: DataFrame) -> DataFrame:
     return lines.select("object_key").distinct()
 
 
+def stretch_of_file() -> Column:
+    """A key to deal lines out by, which keeps neighbours together and still splits a long file."""
+    return F.xxhash64("object_key", F.shiftright("line_no", 10))
+
+
 def lines_of(lines: DataFrame, files: DataFrame, *names: str) -> DataFrame:
     """The lines of the chosen ``files``, which have these names, with their files' columns."""
-    stretch = F.shiftright("line_no", 10)
-    candidates = spread(ending_in(lines, *names), "object_key", stretch)
-    return candidates.join(as_lookup(files), "object_key")
+    return spread(ending_in(lines, *names), stretch_of_file()).join(as_lookup(files), "object_key")
 
 
 def snapshot_lines(lines: DataFrame, *names: str) -> DataFrame:

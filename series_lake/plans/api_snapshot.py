@@ -1,7 +1,5 @@
 """Land the day's answer of each population API."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ def snapshot_apis(
     lake: Lake,
     web: Web,
     policy: FetchPolicy = FetchPolicy(timeout_s=30, retries=3),
-    now: datetime | None = None,
 ) -> DataFrame:
     """Fetch, validate, land and record every API feed; return one receipt per feed and day.
 
@@ -43,5 +40,5 @@ def snapshot_apis(
         )
     )
     body = F.col("document").cast("binary").alias("body")
-    land(receipts.where(valid).select("object_key", body), lake, PRODUCER, now)
+    land(receipts.where(valid).select("object_key", body), lake, PRODUCER)
     return receipts

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from series_lake.functions.times import utc_clock
 from series_lake.plans.api_snapshot import snapshot_apis
-from series_lake.plans.ingest import utc_clock
 from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.problems import report_problems
@@ -42,10 +42,9 @@ def run_day(
     landed stays and :class:`PopulationIngestFailed` ends the day. Each step replaces what it wrote
     before, so a stopped run is restarted from the top.
     """
-    now = utc_clock(now)
-    today = now.date()
-    mirrored = mirror_directories(feeds, today, lake, web, options, now)
-    answered = snapshot_apis(feeds, today, lake, web, now=now)
+    today = utc_clock(now).date()
+    mirrored = mirror_directories(feeds, today, lake, web, options)
+    answered = snapshot_apis(feeds, today, lake, web)
 
     outcomes = mirrored.select("feed", "status").union(answered.select("feed", "status"))
     failures = outcomes.where(F.col("status") != "ok").toDF("feed", "problem")

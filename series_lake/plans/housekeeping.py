@@ -1,33 +1,52 @@
 """Jobs that keep the landing store and its manifest in order. None of them deletes an object."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from series_lake import schemas
 from series_lake.execution import materialize
-from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE
+from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE, ingest_date_of
 from series_lake.operators import landing_health, snapshots
 from series_lake.operators.manifest import ENTRY_COLUMNS, current_entries, repair_rows
 from series_lake.plans.lake import Lake, store_address
 from series_lake.plans.problems import report_problems
 from series_lake.sources.archive import numbered_lines
 from series_lake.sources.objects import list_objects, with_checksums
-from series_lake.sources.tables import write_table
+from series_lake.sources.tables import read_table, write_table
 
 EXPIRED_KEYS_TABLE = "expired_keys"
 SERIES_LINES_TABLE = "series_lines"
 
 
-def checksum_landing(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Key, size and checksum of every landed object, without marker and checksum files."""
+def take_inventory(spark: SparkSession, lake: Lake, checksums: bool = False) -> DataFrame:
+    """The inventory that the other jobs here take, without marker, checksum and temporary files.
+
+    With ``checksums``, every object is read and its SHA-256 serves as ``etag``; else that is null.
+    """
     is_auxiliary = F.col("path").rlike(r"(?:^|/)(?:_temporary/|[_.][^/]*$)")
-    objects = with_checksums(list_objects(spark, lake.landing).where(~is_auxiliary), lake.landing)
-    return objects.select("object_key", F.col("size_bytes").alias("n_bytes"), "sha256")
+    objects = list_objects(spark, lake.landing).where(~is_auxiliary)
+    if checksums:
+        objects = with_checksums(objects, lake.landing).withColumnRenamed("sha256", "etag")
+    return objects.to(StructType.fromDDL(schemas.LANDING_OBJECTS))
 
 
-def archive_series_files(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Replace the table of numbered lines, which the history jobs read, from the landed data files."""
+def archive_series_files(spark: SparkSession, lake: Lake, since: date | None = None) -> DataFrame:
+    """Put the landed data files into the table of numbered lines, which the history jobs read.
+
+    The days from ``since`` on, by default all, are replaced. Returns the whole table.
+    """
     files = snapshots.snapshot_files(list_objects(spark, lake.landing), HISTORY_FILE, RECENT_FILE)
-    return write_table(numbered_lines(files, lake.landing), lake.table(SERIES_LINES_TABLE))
+    if since:
+        files = files.where(F.col("ingest_date") >= F.lit(since))
+    lines = numbered_lines(files, lake.landing)
+    dated = lines.withColumn("ingest_date", ingest_date_of(F.col("object_key")))
+    path = lake.table(SERIES_LINES_TABLE)
+    writer = dated.write.partitionBy("ingest_date").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    return read_table(spark, path, schemas.FILE_LINES)
 
 
 def find_latest_snapshots(objects: DataFrame, lake: Lake) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,7 +61,7 @@ def fetch_directories(
         )
     )
     complete = files.join(sized_for_join(runs.where("ok").select(*_RUN)), _RUN, "left_semi")
-    return Directories(runs, complete.select(*_RUN, "name", "object_key", "body"))
+    return Directories(runs, complete.select(*_RUN, "name", "object_key", "body", "spool"))
 
 
 def mirror_directories(
@@ -71,7 +70,6 @@ def mirror_directories(
     lake: Lake,
     web: Web,
     options: MirrorOptions = MirrorOptions(),
-    now: datetime | None = None,
 ) -> DataFrame:
     """Land a full snapshot of every directory feed, and return one receipt per feed and day.
 
@@ -80,7 +78,7 @@ def mirror_directories(
     """
     with staging_folder(feeds.sparkSession, "downloads") as staging:
         runs, files = fetch_directories(feeds, run_dates, web, options, staging)
-        landed = land(files, lake, PRODUCER, now)
+        landed = land(files, lake, PRODUCER)
     totals = landed.groupBy(*_RUN).agg(
         F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
     )

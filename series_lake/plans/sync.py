@@ -1,6 +1,6 @@
 """Mirror web directories incrementally, storing only what is new or has changed."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from series_lake.execution import materialize, sized_for_join, staging_folder
 from series_lake.plans.ingest import land
 from series_lake.plans.lake import Lake
 from series_lake.plans.mirror import MirrorOptions, fetch_directories
+from series_lake.sources.bodies import body_sha256
 from series_lake.sources.folders import Folder
 from series_lake.sources.tables import empty_table, read_table, write_table
 from series_lake.sources.web import Web
@@ -24,7 +25,6 @@ def sync_directories(
     lake: Lake,
     web: Web,
     options: MirrorOptions = MirrorOptions(),
-    now: datetime | None = None,
 ) -> DataFrame:
     """Compare each fully fetched directory with its last known files, and land the difference.
 
@@ -40,7 +40,7 @@ def sync_directories(
         compared = materialize(_compare(file_list(spark, lake, before=run_date), files, runs))
         fresh = compared.where(F.col("change").isin(_STORED_CHANGES)).select("object_key")
         to_store = files.join(sized_for_join(fresh), "object_key", "left_semi")
-        land(to_store, lake, PRODUCER, now, keep_identical=True)
+        land(to_store, lake, PRODUCER, keep_identical=True)
 
     folder = _lists(spark, lake) / f"run_date={run_date}"
     current = compared.where(F.col("stored_key").isNotNull())
@@ -73,7 +73,7 @@ def _compare(known: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("change") == "removed", None)
         .otherwise(F.col("stored_key"))
     )
-    fetched = files.select("feed", "name", F.sha2("body", 256).alias("new_sha256"), "object_key")
+    fetched = files.select("feed", "name", body_sha256().alias("new_sha256"), "object_key")
     return (
         known.join(fetched, ["feed", "name"], "full")
         .join(runs.select("feed", "run_date", "ok"), "feed", "left")

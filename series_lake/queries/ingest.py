@@ -12,7 +12,7 @@ from series_lake.operators import fetch_log
 from series_lake.operators.listings import plan_downloads
 from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.daily import PopulationIngestFailed, run_day
-from series_lake.plans.housekeeping import archive_series_files, checksum_landing
+from series_lake.plans.housekeeping import archive_series_files, take_inventory
 from series_lake.plans.ingest import describe_downloads, download
 from series_lake.plans.lake import Lake
 from series_lake.plans.mirror import fetch_listings, mirror_directories
@@ -57,7 +57,8 @@ def snapshot_api(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every directory, then list the stored objects with their sizes and checksums."""
-    return checksum_landing(spark, _mirrored_lake(spark, data_dir))
+    inventory = take_inventory(spark, _mirrored_lake(spark, data_dir), checksums=True)
+    return inventory.selectExpr("object_key", "size_bytes AS n_bytes", "etag AS sha256")
 
 
 def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:

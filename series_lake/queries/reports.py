@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from series_lake.functions.times import utc_clock
 from series_lake.operators import best_year as best
 from series_lake.operators import enrichment, ranking, sampling, summaries
 from series_lake.plans.curation import publish_labelled_best_year
-from series_lake.plans.ingest import utc_clock
 from series_lake.plans.lake import Lake
 from series_lake.plans.load import OBSERVATIONS_TABLE
 from series_lake.sources.datasets import read_dataset

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from series_lake.execution import scratch_folder
+from series_lake.operators.series_files import stretch_of_file
 from series_lake.plans.lake import store_address
 from series_lake.sources.datasets import stream_dataset
 from series_lake.streaming.best_year import LiveBestYear
@@ -16,7 +17,7 @@ from series_lake.streaming.releases import LatestValues, ReleaseLog
 def stream_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse series files as they land and append them to a table of all releases."""
     job = ReleaseLog(spark, scratch_folder(spark, "releases"))
-    return job.catch_up(stream_dataset(spark, data_dir, "series_lines", spread_by="object_key"))
+    return job.catch_up(stream_dataset(spark, data_dir, "series_lines", spread_by=stretch_of_file()))
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:

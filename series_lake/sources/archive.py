@@ -46,4 +46,4 @@ def restore_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_
 def restore_documents(documents: DataFrame, root: str) -> None:
     """Write ``object_key, content`` rows out as files under their keys."""
     body = F.col("content").cast("binary")
-    store_objects(documents.select("object_key", body.alias("body")), root)
+    store_objects(spread(documents, "object_key").select("object_key", body.alias("body")), root)

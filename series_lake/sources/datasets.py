@@ -1,6 +1,6 @@
 """The named tables of a data folder, read with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from series_lake import schemas
 from series_lake.execution import is_small
@@ -14,10 +14,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Column | None = None
+) -> DataFrame:
     """Read the same table as a stream of its files, in batches sized for the cluster.
 
-    A table too small to give every core a split is dealt out by the column ``spread_by``.
+    A table too small to give every core a split is dealt out by the key ``spread_by``.
     """
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
@@ -26,6 +28,6 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, spread_by: str
     cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schemas.DATASETS[name])
     stream = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE).parquet(path)
-    if spread_by and is_small(read_dataset(spark, data_dir, name)):
+    if spread_by is not None and is_small(read_dataset(spark, data_dir, name)):
         return stream.repartition(cores, spread_by)
     return stream

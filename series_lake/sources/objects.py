@@ -6,9 +6,11 @@ so tasks do both through Arrow's file systems.
 
 import hashlib
 import posixpath
+import shutil
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from series_lake.execution import materialize, scratch_table
+from series_lake.sources.bodies import open_body
 from series_lake.sources.folders import Folder
 from series_lake.sources.object_paths import key_of, open_root, path_of
 
@@ -39,13 +42,14 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def store_objects(objects: DataFrame, root: str, keep_identical: bool = False) -> DataFrame:
-    """Store each ``body`` byte for byte under its ``object_key`` (and ``piece``, if given).
+    """Store each ``body`` or ``spool`` byte for byte under its ``object_key`` (and ``piece``, if given).
 
     A file appears under its key only when it is whole, so retried tasks do no harm. An earlier
     object is replaced, unless it has the same bytes and ``keep_identical`` is set. Returns the
-    rows with ``n_bytes`` in place of ``body``, once all are stored.
+    rows with ``n_bytes`` and ``stored_at`` in place of ``body``, once all are stored.
     """
-    schema = StructType(list(objects.drop("body").schema)).add("n_bytes", "long")
+    receipt = StructType.fromDDL("n_bytes bigint, stored_at timestamp_ntz")
+    schema = StructType([*objects.drop("body").schema, *receipt])
     root_uri = Folder(objects.sparkSession, root).uri()
     return materialize(objects.mapInArrow(partial(_store, root_uri, keep_identical), schema))
 
@@ -71,7 +75,7 @@ def list_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
 
 def with_checksums(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``sha256`` of each listed file, which is read in small blocks."""
-    digests = _read_each(listing, root, lambda file: hashlib.file_digest(file, "sha256").digest())
+    digests = _read_each(listing, root, _sha256)
     return digests.withColumn("sha256", F.lower(F.hex("bytes"))).drop("bytes")
 
 
@@ -102,30 +106,37 @@ def _store(root_uri: str, keep_identical: bool, batches: Batches) -> Batches:
     files, base = open_root(root_uri)
     for batch in batches:
         described = batch.drop_columns("body")
-        sizes = []
+        sizes, times = [], []
         for row, cell in zip(described.to_pylist(), batch["body"]):
             path = f"{base}/{path_of(row['object_key'], row.get('piece', 0))}"
-            body = cell.as_buffer()
-            if not (keep_identical and _holds(files, path, body)):
-                _put(files, path, body)
-            sizes.append(body.size)
-        yield described.append_column("n_bytes", pa.array(sizes, pa.int64()))
+            with open_body(cell, row.get("spool")) as body:
+                if not (keep_identical and _holds(files, path, body)):
+                    _put(files, path, body)
+                sizes.append(body.size())
+            times.append(datetime.now(UTC))
+        described = described.append_column("n_bytes", pa.array(sizes, pa.int64()))
+        yield described.append_column("stored_at", pa.array(times, pa.timestamp("us")))
 
 
-def _put(files: fs.FileSystem, path: str, body: pa.Buffer) -> None:
+def _put(files: fs.FileSystem, path: str, body: pa.NativeFile) -> None:
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
     files.create_dir(folder)
+    body.seek(0)
     with files.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(body)
+        shutil.copyfileobj(body, stream)
     files.move(unfinished, path)
 
 
-def _holds(files: fs.FileSystem, path: str, body: pa.Buffer) -> bool:
-    if files.get_file_info(path).size != body.size:
+def _holds(files: fs.FileSystem, path: str, body: pa.NativeFile) -> bool:
+    if files.get_file_info(path).size != body.size():
         return False
     with files.open_input_file(path) as stored:
-        return stored.read_buffer().equals(body)
+        return _sha256(stored) == _sha256(body)
+
+
+def _sha256(file: pa.NativeFile) -> bytes:
+    return hashlib.file_digest(file, "sha256").digest()
 
 
 def _walk(root_uri: str, fan_out: float, batches: Batches) -> Batches:

@@ -3,29 +3,24 @@
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from series_lake.sources.bodies import SPOOL_TYPE, receive_body
+
 HTTP_OK = 200
 
-_OUTCOME_DDL = "ok boolean, attempts int, status int, error_text string, body binary"
-_OUTCOME = pa.schema(
-    {
-        "ok": pa.bool_(),
-        "attempts": pa.int32(),
-        "status": pa.int32(),
-        "error_text": pa.string(),
-        "body": pa.binary(),
-    }
-)
+_CHUNK_BYTES = 1 << 20
+_OUTCOME = f"ok boolean, attempts int, status int, error_text string, body binary, spool {SPOOL_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -41,23 +36,32 @@ class FetchPolicy:
 class Web(Protocol):
     """Something that answers requests."""
 
-    def fetch(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """Add ``ok, attempts, status, error_text, body`` to rows with ``url`` and ``run_date``.
+    def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
+        """Add ``ok, attempts, status, error_text, body, spool`` to rows with ``url`` and ``run_date``.
 
         Only status 200 is a success. A failure is a row too: it describes the last attempt and
-        has a null body.
+        has no body. Given a shared folder ``spool_uri``, large bodies may be spooled there.
         """
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout_s: float) -> tuple[int, bytes]:
-    """Status and body of one GET request. A readable ``file:`` URL counts as status 200."""
+def http_get(url: str, headers: Mapping[str, str], timeout_s: float) -> tuple[int, Iterable[bytes]]:
+    """Status and body chunks of one GET request. A readable ``file:`` URL counts as status 200."""
     request = urllib.request.Request(url, headers=dict(headers))
     try:
-        with urllib.request.urlopen(request, timeout=timeout_s) as response:
-            return response.status or HTTP_OK, response.read()
+        response = urllib.request.urlopen(request, timeout=timeout_s)
     except urllib.error.HTTPError as refusal:
         with refusal:
-            return refusal.code, b""
+            return refusal.code, []
+    return response.status or HTTP_OK, _chunks(response)
+
+
+def _chunks(response: HTTPResponse) -> Iterator[bytes]:
+    with response:
+        while chunk := response.read(_CHUNK_BYTES):
+            yield chunk
+        # Reading in chunks ends quietly when the connection drops.
+        if missing := getattr(response, "length", None):
+            raise HTTPException(f"body ended {missing} bytes early")
 
 
 @dataclass(frozen=True)
@@ -65,36 +69,38 @@ class LiveWeb:
     """Sends the requests from the executors, over at most ``connections`` at a time."""
 
     connections: int | None = None
-    get: Callable[[str, Mapping[str, str], float], tuple[int, bytes]] = http_get
+    get: Callable[[str, Mapping[str, str], float], tuple[int, Iterable[bytes]]] = http_get
     sleep: Callable[[float], None] = time.sleep
+    max_row_bytes: int = 64 << 20
 
-    def fetch(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+    def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
         """See :meth:`Web.fetch`. Every action on the result sends the requests again."""
+        columns = StructType([*requests.schema, *StructType.fromDDL(_OUTCOME)])
+        arrow_schema = to_arrow_schema(columns)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # One row per batch, so that a task holds a single body at a time.
             for batch in batches:
-                schema = pa.schema([*batch.schema, *_OUTCOME])
                 for request in batch.to_pylist():
-                    row = request | self._outcome(request["url"], policy)
-                    yield pa.RecordBatch.from_pylist([row], schema)
+                    row = request | self._outcome(request["url"], policy, spool_uri)
+                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        columns = StructType([*requests.schema, *StructType.fromDDL(_OUTCOME_DDL)])
         return requests.repartition(tasks).mapInArrow(answer, columns)
 
-    def _outcome(self, url: str, policy: FetchPolicy) -> dict:
+    def _outcome(self, url: str, policy: FetchPolicy, spool_uri: str | None) -> dict:
         for retry in range(policy.retries + 1):
             if retry:
                 self.sleep(policy.first_wait_s * 2 ** (retry - 1))
-            status = error_text = None
             try:
-                status, body = self.get(url, policy.headers, policy.timeout_s)
+                status, chunks = self.get(url, policy.headers, policy.timeout_s)
+                if status == HTTP_OK:
+                    body = receive_body(chunks, spool_uri, self.max_row_bytes)
+                    return {"ok": True, "attempts": retry + 1, "status": status, **body}
+                failure = {"status": status}
             except (OSError, HTTPException, ValueError) as error:
-                error_text = str(error)
-            if status == HTTP_OK:
-                return {"ok": True, "attempts": retry + 1, "status": status, "body": body}
-        return {"ok": False, "attempts": retry + 1, "status": status, "error_text": error_text}
+                failure = {"error_text": str(error)}
+        return {"ok": False, "attempts": retry + 1, **failure}
 
 
 @dataclass(frozen=True)
@@ -115,8 +121,8 @@ class RecordedWeb:
         """The log of one day, so that replaying it does not read the others."""
         return RecordedWeb(self.responses.where(F.col("run_date") == F.lit(run_date)))
 
-    def fetch(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """See :meth:`Web.fetch`."""
+    def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
+        """See :meth:`Web.fetch`. Logged bodies fit in a row, so none is spooled."""
         keys = ["url", "run_date"]
         last_attempt = policy.retries + 1
         attempt = F.col("attempt")
@@ -140,4 +146,5 @@ class RecordedWeb:
             "status",
             "error_text",
             "body",
+            F.lit(None).cast(SPOOL_TYPE).alias("spool"),
         )

@@ -57,7 +57,7 @@ def test_big_integers_agree_with_exact_arithmetic(spark):
 
 def test_doubles_accept_only_plain_spellings(spark):
     cases = {"1.5E7": 1.5e7, " -.5 ": -0.5, "+88.5": 88.5, "nAn": NAN, "-INF": -INF, "Infinity": INF}
-    unreadable = ["1d", "2f", "0x1p3", "-NaN", "1_000", "1,5", "-", "...", "3.1(p)", "1\u2028", None]
+    unreadable = ["1d", "2f", "0x1p3", "-NaN", "1_000", "1,5", "-", "...", "1-2", "3.1(p)", "1\u2028", None]
     check(spark, numbers.to_double, cases | dict.fromkeys(unreadable))
 
 
@@ -129,7 +129,7 @@ def test_times_ignore_the_sessions_daylight_saving(spark, set_conf):
     width = timedelta(minutes=5)
     slots_apart = times.slot_of(next_hour, width) - times.slot_of(skipped_hour, width)
     found = spark.range(1).select(times.time_text(skipped_hour), slots_apart).first()
-    assert found == ("2026-03-08T02:30:00", 12)
+    assert found == ("2026-03-08T02:30:00.9", 12)
 
 
 def test_ticks_convert_back_for_any_year(spark):

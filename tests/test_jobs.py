@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 
 from series_lake import cli, schemas
+from series_lake.functions.times import utc_clock
 from series_lake.plans import daily, load, refresh
 from series_lake.plans.api_snapshot import snapshot_apis
-from series_lake.plans.housekeeping import checksum_landing
+from series_lake.plans.housekeeping import archive_series_files, take_inventory
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.sync import file_list, sync_directories
 from series_lake.sources.objects import list_objects
@@ -20,7 +21,8 @@ from tests.support import assert_same_rows, frame, january, key, read_files, wri
 
 HISTORY = "series_id year period value\r\nA 2019 Q01 1\rA 2020 Q01 2\nB 2019 Q01 -"
 POPULATION = '{"data": [\n  {"Year": 2019, "Population": 1000}\n]}'
-WEB = LiveWeb(connections=2, sleep=float)
+# No wait is slept, and bodies of more than two bytes take the way of large files.
+WEB = LiveWeb(connections=2, sleep=lambda seconds: None, max_row_bytes=2)
 
 
 class Office:
@@ -61,7 +63,7 @@ def test_mirror_lands_whole_feeds_only_and_a_rerun_replaces_them(spark, office,
     office.publish("good", {"pr.b": b"\xff\r\n", "pr.a": b""})
     office.publish("broken", {"pr.a": b"fetched"}, also_listed="pr.absent")
     office.publish("empty", {})
-    receipts = mirror_directories(office.feeds, january(4), lake, WEB, now=morning(4))
+    receipts = mirror_directories(office.feeds, january(4), lake, WEB)
 
     keys = [key("good", 4, "pr.a"), key("good", 4, "pr.b")]
     assert_same_rows(
@@ -75,21 +77,21 @@ def test_mirror_lands_whole_feeds_only_and_a_rerun_replaces_them(spark, office,
     assert read_files(lake.landing) == {keys[0]: b"", keys[1]: b"\xff\r\n"}
 
     office.publish("good", {"pr.b": b"new", "pr.a": b""})
-    mirror_directories(office.feeds, january(4), lake, WEB, now=datetime(2026, 1, 4, 9))
+    rerun_at = utc_clock()
+    mirror_directories(office.feeds, january(4), lake, WEB)
     assert read_files(lake.landing) == {keys[0]: b"", keys[1]: b"new"}
+    entries = lake.manifest_table(spark).read().drop("seq").collect()
     assert_same_rows(
-        lake.manifest_table(spark).read().drop("seq"),
-        [
-            (f"lake://landing-test/{name}", "SUCCESS", "directory_mirror", "test", "2026-01-04T09:00:00")
-            for name in keys
-        ],
+        [entry[:-1] for entry in entries],
+        [(f"lake://landing-test/{name}", "SUCCESS", "directory_mirror", "test") for name in keys],
     )
+    assert all(rerun_at < datetime.fromisoformat(entry.updated_at) < utc_clock() for entry in entries)
 
 
 def test_mirror_sends_the_callers_headers_with_each_time_limit(spark, lake):
     def get(url, headers, timeout_s):
         sent = f"{headers['User-Agent']}_{timeout_s}"
-        return 200, (f"pr.{sent}" if url.endswith("/") else sent).encode()
+        return 200, [(f"pr.{sent}" if url.endswith("/") else sent).encode()]
 
     feeds = frame(spark, [("f/", "directory", "https://a.example/", None)], schemas.FEEDS)
     options = MirrorOptions(headers={"User-Agent": "tester"})
@@ -140,7 +142,7 @@ def test_sync_stores_each_version_once_and_skips_bad_days(spark, office, lake):
     office.publish("f", {"pr.same": "2"}, also_listed="pr.absent")
     assert sync(5).isEmpty()
 
-    office.publish("f", {"pr.same": "1", "pr.edit": "2", "pr.new": ""})
+    office.publish("f", {"pr.same": "1", "pr.edit": "large", "pr.new": ""})
     expected = [
         ("pr.same", "unchanged", key("f", 4, "pr.same")),
         ("pr.edit", "changed", key("f", 6, "pr.edit")),
@@ -159,7 +161,17 @@ def test_sync_stores_each_version_once_and_skips_bad_days(spark, office, lake):
 
 def test_inventory_leaves_out_marker_and_checksum_files(spark, lake):
     write_files(lake.landing, dict.fromkeys(["a/x", "a/_SUCCESS", "a/.x.crc", "a/_temporary/0/y"], ""))
-    assert_same_rows(checksum_landing(spark, lake).drop("sha256"), [("a/x", 0)])
+    assert_same_rows(take_inventory(spark, lake).drop("last_modified"), [("a/x", 0, None)])
+
+
+def test_archive_replaces_only_the_days_asked_for(spark, lake):
+    write_files(lake.landing, {key("f", 1): "first", key("f", 2): "first\ntry"})
+    archive_series_files(spark, lake)
+    write_files(lake.landing, {key("f", day): "second" for day in (1, 2, 3)})
+    assert_same_rows(
+        archive_series_files(spark, lake, since=january(2)),
+        [(key("f", 1), 1, "first"), (key("f", 2), 1, "second"), (key("f", 3), 1, "second")],
+    )
 
 
 def test_load_reports_the_feeds_it_skips(spark, lake, caplog):
@@ -227,11 +239,19 @@ def test_command_line_runs_a_day_and_shows_its_results(office, tmp_path, capsys)
     rows = ["feed,kind,url,population_feed", *(",".join(row[:3]) + "," for row in office.rows.values())]
     write_files(tmp_path, {"feeds.csv": "\n".join(rows)})
     roots = ["--root", str(tmp_path / "lake"), "--reports", str(tmp_path / "public")]
+    feeds = ["--feeds", f"{tmp_path}/feeds.csv"]
 
-    assert cli.main(["daily", *roots, "--feeds", f"{tmp_path}/feeds.csv", "--now", "2026-01-04"]) == 0
+    assert cli.main(["daily", *roots, *feeds, "--now", "2026-01-04"]) == 0
     assert (tmp_path / "public" / "run_date=2026-01-04" / "report_joined.csv").is_dir()
     for command in (["review", *roots], ["report", "report_joined", *roots]):
         capsys.readouterr()
         assert cli.main(command) == 0
         shown = capsys.readouterr().out
         assert "SERIES7" in shown and "41.5" in shown and "1000" in shown
+
+    write_files(tmp_path / "lake" / "raw", {key("stats", 4, "by hand"): ""})
+    os.utime(tmp_path / "lake" / "raw" / key("stats", 4, "by hand"), (0, 1_767_500_000))
+    for command, unrecorded in ((["health"], True), (["repair"], False), (["health"], False)):
+        assert cli.main([*command, *roots, *(feeds if command == ["health"] else [])]) == 0
+        shown = capsys.readouterr().out
+        assert ("unrecorded" in shown) == unrecorded and "outdated" not in shown

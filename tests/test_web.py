@@ -1,11 +1,17 @@
 """Fetching, without a network. Hosts, headers and responses are made up."""
 
+import hashlib
+import io
 from datetime import datetime
+from http.client import HTTPException, HTTPResponse
+from types import SimpleNamespace
+
+import pytest
 
 from series_lake import schemas
 from series_lake.plans.ingest import describe_downloads, download
-from series_lake.sources.web import FetchPolicy, LiveWeb, RecordedWeb
-from tests.support import assert_same_rows, frame, january
+from series_lake.sources.web import FetchPolicy, LiveWeb, RecordedWeb, http_get
+from tests.support import assert_same_rows, frame, january, read_files
 
 REQUESTS = "url string, run_date date"
 OUTCOME = ["url", "ok", "attempts", "status", "error_text", "body"]
@@ -36,7 +42,7 @@ def test_live_fetch_passes_settings_on_backs_off_and_asks_only_once(spark, tmp_p
         attempt = note(url, f"{headers['User-Agent']} {timeout_s}")
         if url == "flaky" and attempt == 1:
             raise TimeoutError("timed out")
-        return (200, b"done") if url == "flaky" and attempt == 3 else (206, b"part")
+        return (200, [b"do", b"ne"]) if url == "flaky" and attempt == 3 else (206, [b"part"])
 
     web = LiveWeb(connections=1, get=get, sleep=lambda seconds: note("waits", seconds))
     policy = FetchPolicy({"User-Agent": "tester"}, timeout_s=7)
@@ -53,6 +59,29 @@ def test_live_fetch_passes_settings_on_backs_off_and_asks_only_once(spark, tmp_p
     assert sorted((tmp_path / "waits").read_text().split()) == ["10", "10", "20", "20", "40"]
 
 
+def test_large_bodies_are_spooled_and_described_like_small_ones(spark, tmp_path):
+    web = LiveWeb(1, lambda url, headers, timeout_s: (200, [b"abc"] * int(url)), max_row_bytes=5)
+    requests = frame(spark, [("1", january(4)), ("9", january(4))], REQUESTS)
+    downloads = download(requests, web, FetchPolicy(), str(tmp_path))
+
+    assert_same_rows(downloads.select("url", "body"), [("1", b"abc"), ("9", None)])
+    assert list(read_files(tmp_path / "spool").values()) == [b"abc" * 9]
+    assert_same_rows(
+        describe_downloads(downloads, FetchPolicy()).select("n_bytes", "sha256"),
+        [(3 * n, hashlib.sha256(b"abc" * n).hexdigest()) for n in (1, 9)],
+    )
+
+
+def test_a_body_that_breaks_off_is_an_error(monkeypatch):
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 10\r\n\r\nhalf")
+    answer = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    answer.begin()
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: answer)
+    _, chunks = http_get("https://a.example/file", {}, 1)
+    with pytest.raises(HTTPException, match="6 bytes early"):
+        list(chunks)
+
+
 def test_recorded_fetch_takes_the_first_success_within_the_retries(spark):
     log = [
         response("second", 1, 503, b"busy"),
