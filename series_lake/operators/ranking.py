@@ -11,8 +11,8 @@ from series_lake.operators.observations import measured
 
 def first_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
     """The first ``n`` rows with their ``position``. Each task passes on only its own first ``n``."""
-    # A limit leaves a single partition, in which row ids count up from zero.
-    first = rows.orderBy(*order).limit(n).sortWithinPartitions(*order)
+    # Within a single partition, row ids count up from zero.
+    first = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
     return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from series_lake import schemas
 from series_lake.operators import best_year, enrichment, population, ranking, sampling, summaries
@@ -64,6 +65,12 @@ def test_preview_sorts_by_code_point_with_nan_and_nulls_last(spark):
     assert_same_rows(found, [(position, *row) for position, row in enumerate(rows[:5], start=1)])
 
 
+def test_positions_count_up_when_a_table_has_fewer_rows_than_asked_for(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = ranking.first_rows(spark.range(0, 3, 1, 3), 10, F.desc("id"))
+    assert_same_rows(found, [(1, 2), (2, 1), (3, 0)])
+
+
 def test_population_joins_treat_repeated_and_missing_years_differently(spark):
     years = [2017, 2018, 2020, 2021, None]
     table = observations(spark, [("A", "Q01", year, 2.0) for year in years])
