@@ -5,6 +5,7 @@ is complete and a name follows. A *snapshot* is the regular keys of one feed and
 function takes any table with an ``object_key`` column.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -57,17 +58,23 @@ def latest_snapshots(objects: DataFrame) -> DataFrame:
     return folders.groupBy("feed").agg(newest.alias("newest")).select("feed", "newest.*")
 
 
-def choose_newest(objects: DataFrame, name: str, other_kind: str | None = None) -> DataFrame:
+def choose_newest(
+    objects: DataFrame, name: str, other_kind: str | None = None, expected_feeds: Sequence[str] = ()
+) -> DataFrame:
     """Per feed, the ``object_key`` of the file ``name`` in its newest folder, or else a ``problem``.
 
     An older copy is never chosen, as it would pass stale figures off as new. Feeds that hold a file
     called ``other_kind`` and have never held ``name`` are of another kind and are left out.
+    The ``expected_feeds`` get a row even if they have no key at all.
     """
+    objects = objects.select("object_key")
+    for feed in expected_feeds:
+        objects = objects.union(objects.sparkSession.range(0, 1, 1, 1).select(F.lit(feed + keys.MARKER)))
     key = F.col("object_key")
     is_wanted = key == F.concat("prefix", F.lit(name))
     is_other = key.endswith(f"/{other_kind}") if other_kind else F.lit(False)
     feeds = (
-        parse_ingest_dates(objects.select("object_key"))
+        parse_ingest_dates(objects)
         .where(F.col("feed").isNotNull())
         .groupBy("feed")
         .agg(

@@ -3,6 +3,7 @@
 Both jobs take the ``inventory`` that ``list_objects`` gives for the lake's landing root.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,9 +45,11 @@ def load_observations(
     return _replace_table(rows, chosen, lake, OBSERVATIONS_TABLE)
 
 
-def load_population(inventory: DataFrame, lake: Lake, file_name: str = POPULATION_FILE) -> Loaded:
+def load_population(
+    inventory: DataFrame, lake: Lake, file_name: str = POPULATION_FILE, expected_feeds: Sequence[str] = ()
+) -> Loaded:
     """Replace the population table by the records of each feed's newest document."""
-    chosen = materialize(choose_newest(inventory, file_name, other_kind=HISTORY_FILE))
+    chosen = materialize(choose_newest(inventory, file_name, HISTORY_FILE, expected_feeds))
     files = with_bodies(inventory.join(chosen, "object_key").select("feed", "path"), lake.landing)
     documents = materialize(files.select("feed", decode_utf8(F.col("body")).alias("content")))
     invalid = documents.where(~is_valid_json(F.col("content")))

@@ -29,15 +29,23 @@ def refresh_reports(
     run_date: date,
     population_feed: str = NATIONAL_POPULATION_FEED,
     single_file: bool = False,
+    allow_empty: bool = False,
 ) -> Published:
     """Publish the best-year and joined reports of ``run_date`` from the newest snapshots.
 
     The landed text is parsed once; both reports read the Parquet tables. Every write replaces its
     target, so after a stop the job is simply run again. Other days' reports are never touched.
+
+    A landing root without any object is most likely a wrong path. Unless ``allow_empty`` is set,
+    that is an error, raised before the tables are replaced.
     """
     inventory = list_objects(spark, lake.landing)
+    if not allow_empty and inventory.isEmpty():
+        raise FileNotFoundError(f"Nothing has landed in {lake.landing}")
     series, population = run_together(
-        spark, lambda: load_observations(inventory, lake), lambda: load_population(inventory, lake)
+        spark,
+        lambda: load_observations(inventory, lake),
+        lambda: load_population(inventory, lake, expected_feeds=[population_feed]),
     )
     figures = population.rows.where(F.col("feed") == population_feed)
 

@@ -43,7 +43,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, run_date: date = REPORT_
         lambda: restore_lines(read_dataset(spark, data_dir, "series_lines"), lake.landing),
         lambda: restore_documents(read_dataset(spark, data_dir, "population_docs"), lake.landing),
     )
-    published = refresh.refresh_reports(spark, lake, run_date)
+    published = refresh.refresh_reports(spark, lake, run_date, allow_empty=True)
     best_year = published.best_year.toDF("series_id", "year", "value")
     return published.joined.select(F.lit("joined").alias("report"), "*").unionByName(
         best_year.withColumn("report", F.lit("best_year")), allowMissingColumns=True

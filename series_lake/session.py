@@ -22,6 +22,13 @@ _SETTINGS = {
 }
 # These default to hundreds of tasks; on one machine, a task per core is quicker.
 _TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+# Stream state is never dropped, so on a cluster it must not live on the heap.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -32,8 +39,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if spark.sparkContext.master.startswith("local"):
-        for name in _TASK_COUNTS:
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    on_one_machine = context.master.startswith("local")
+    defaults = dict.fromkeys(_TASK_COUNTS, context.defaultParallelism) if on_one_machine else ON_DISK_STATE
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark

@@ -196,6 +196,17 @@ def test_load_reports_the_feeds_it_skips(spark, lake, caplog):
     assert "aborted/ (missing_file)" in caplog.text
 
 
+def test_refresh_refuses_an_empty_landing_root_and_reports_absent_population(spark, lake):
+    with pytest.raises(FileNotFoundError):
+        refresh.refresh_reports(spark, lake, january(3))
+    assert not Path(lake.processed).exists()
+
+    write_files(lake.landing, {key("stats", 2): "A 2019 Q01 1"})
+    published = refresh.refresh_reports(spark, lake, january(3))
+    assert_same_rows(published.joined, [("A", "Q01", 2019, 1.0, None)])
+    assert_same_rows(published.skipped, [("landing/population/", "no_dated_folder")])
+
+
 def test_daily_job_over_three_days_with_a_restart(spark, office, lake, monkeypatch):
     office.publish("stats", {"pr.data.1.AllData": HISTORY})
     office.publish("flaky", {"pr.data.1.AllData": "C 2019 Q01 3"})

@@ -8,6 +8,7 @@ import pytest
 
 from series_lake import schemas
 from series_lake.queries.expected import expected_sql
+from series_lake.session import ON_DISK_STATE
 from series_lake.streaming.best_year import LiveBestYear
 from series_lake.streaming.fetch_alerts import FetchAlerts
 from series_lake.streaming.ingest_runs import IngestRuns
@@ -77,7 +78,9 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_root, tm
     assert_same_rows(job.catch_up(*streams), run_sql(data_dir, expected_sql(name))[1])
 
 
-def test_a_negative_value_hands_the_lead_back(spark, tmp_path):
+def test_a_negative_value_hands_the_lead_back_with_state_on_disk(spark, tmp_path, set_conf):
+    for setting in ON_DISK_STATE.items():
+        set_conf(*setting)
     job, inbox = LiveBestYear(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "observations")
     inbox.deliver([(None, "Q01", 2019, 2.0), (None, "Q01", 2020, 3.0), ("B", "Q01", None, None)])
     assert_same_rows(job.catch_up(inbox.stream), [(None, 2020, 3.0), ("B", None, None)])
