@@ -18,37 +18,48 @@ def resolve_replacements(catalog: DataFrame) -> DataFrame:
 
     In each pass every open chain jumps a few times to where its target has got to, so a chain of
     length n takes log n passes. Chains finish in order of length, hence those still open after a
-    pass that finished none are loops. Only open chains are written again, and where many lead to
-    one id adaptive execution splits the join.
+    pass that finished none are loops. Live entries take no part in the passes, only open chains are
+    written again, and where many lead to one id adaptive execution splits the join.
     """
-    replaced = F.col("replaced_by").isNotNull()
-    step = catalog.select(
-        "series_id",
-        F.when(~replaced, "current").alias("outcome"),
-        F.coalesce("replaced_by", "series_id").alias("current_id"),
-        replaced.cast("int").alias("hops"),
-    )
+    is_live, outcome = F.col("replaced_by").isNull(), F.col("outcome")
+    step = _first_step(catalog)
     finished, n_open_before = [], None
     while True:
         step = scratch_table(step, "chains")
-        finished.append(step.where(F.col("outcome").isNotNull()))
-        still_open = step.where(F.col("outcome").isNull())
+        finished.append(step.where(outcome.isNotNull()))
+        still_open = step.where(outcome.isNull())
         n_open = still_open.count()
         if n_open in (0, n_open_before):
             break
-        progress = reduce(DataFrame.unionByName, finished, still_open)
-        step = reduce(_jump, [progress] * _JUMPS_PER_PASS, still_open)
-        n_open_before = n_open
-    loops = still_open.select("series_id", F.lit("loop").alias("outcome"))
-    return reduce(DataFrame.unionByName, finished).unionByName(loops, allowMissingColumns=True)
+        progress = reduce(DataFrame.unionByName, finished[:-1], step)
+        step, n_open_before = still_open, n_open
+        for _ in range(_JUMPS_PER_PASS):
+            step = _jump(step, progress)
+
+    live = catalog.where(is_live).selectExpr(
+        "series_id", "'current' AS outcome", "series_id AS current_id", "0 AS hops"
+    )
+    loops = still_open.selectExpr("series_id", "'loop' AS outcome")
+    return reduce(DataFrame.unionByName, finished, live).unionByName(loops, allowMissingColumns=True)
+
+
+def _first_step(catalog: DataFrame) -> DataFrame:
+    """Each retired id with its successor. The outcome is null while the chain goes on."""
+    retired = F.col("replaced_by").isNotNull()
+    links = catalog.where(retired).select("series_id", F.col("replaced_by").alias("current_id"))
+    successors = catalog.select(F.col("series_id").alias("current_id"), retired.alias("goes_on"))
+    outcome = F.when(F.col("goes_on").isNull(), "unknown").when(~F.col("goes_on"), "current")
+    return links.join(successors, "current_id", "left").select(
+        "series_id", outcome.alias("outcome"), "current_id", F.lit(1).alias("hops")
+    )
 
 
 def _jump(chains: DataFrame, progress: DataFrame) -> DataFrame:
+    """A finished chain stands at an id that is not retired, so it finds no target and stays."""
     targets = progress.toDF("current_id", "next_outcome", "next_id", "next_hops")
-    outcome = F.when(F.col("next_id").isNull(), "unknown").otherwise(F.col("next_outcome"))
     return chains.join(targets, "current_id", "left").select(
         "series_id",
-        outcome.alias("outcome"),
+        F.coalesce("outcome", "next_outcome").alias("outcome"),
         F.coalesce("next_id", "current_id").alias("current_id"),
         # Only a loop, whose count is discarded, can overflow.
         F.try_add("hops", F.coalesce("next_hops", F.lit(0))).alias("hops"),

@@ -266,3 +266,20 @@ def test_command_line_runs_a_day_and_shows_its_results(office, tmp_path, capsys)
         assert cli.main([*command, *roots, *(feeds if command == ["health"] else [])]) == 0
         shown = capsys.readouterr().out
         assert ("unrecorded" in shown) == unrecorded and "outdated" not in shown
+
+
+def test_command_line_replays_single_steps_and_runs_queries(spark, data_root, tmp_path, capsys):
+    data_dir = data_root / "sf0.001"
+    root = ["--root", str(tmp_path / "lake"), "--now", "2026-01-04"]
+    web = ["--feeds", f"{data_dir}/feeds.parquet", "--replay", f"{data_dir}/http_responses.parquet"]
+    steps = {"sync": "added", "mirror": "n_files", "snapshot": "population.json"}
+    for command, word in steps.items():
+        assert cli.main([command, *root, *web]) == 0
+        assert word in capsys.readouterr().out
+    assert cli.main(["refresh", *root, "--single-file"]) == 0
+    assert len(list(tmp_path.glob("lake/analytics/reports/run_date=2026-01-04/*/*.csv"))) == 2
+    assert cli.main(["daily", *root, *web, "--now", "2030-01-01"]) == 1
+
+    output = str(tmp_path / "preview")
+    assert cli.main(["query", "preview_observations", "--data-dir", str(data_dir), "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 5
