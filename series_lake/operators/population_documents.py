@@ -68,7 +68,7 @@ def newest_population(documents: DataFrame) -> DataFrame:
 
 def population_history(documents: DataFrame) -> DataFrame:
     """``feed, ingest_date, year, population`` for each record of every snapshot."""
-    return parse_documents(_all_documents(documents))
+    return parse_documents(spread(_all_documents(documents), "feed", "ingest_date"))
 
 
 def profile_fields(documents: DataFrame) -> DataFrame:
@@ -91,5 +91,4 @@ def profile_fields(documents: DataFrame) -> DataFrame:
 
 
 def _all_documents(documents: DataFrame) -> DataFrame:
-    files = snapshot_files(spread(documents, "object_key"), POPULATION_FILE)
-    return files.select("feed", "ingest_date", "content")
+    return snapshot_files(documents, POPULATION_FILE).select("feed", "ingest_date", "content")
