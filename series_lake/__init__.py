@@ -1,11 +1,11 @@
-"""Ingest, check and analyse the time series that statistical offices publish, on PySpark."""
+"""Ingest,\u0020check\u0020and\u0020analyse\u0020the\u0020time\u0020series\u0020that\u0020statistical\u0020offices\u0020publish,\u0020on\u0020PySpark."""
 
-import sys
+import\u0020sys
 
-from pyspark import cloudpickle
+from\u0020pyspark\u0020import\u0020cloudpickle
 
-__version__ = "0.1.0"
+__version__\u0020=\u0020"0.1.0"
 
-# The few helpers that run inside tasks travel with the task, so executors need no copy of the
-# package.
+#\u0020The\u0020few\u0020helpers\u0020that\u0020run\u0020inside\u0020tasks\u0020travel\u0020with\u0020the\u0020task,\u0020so\u0020executors\u0020need\u0020no\u0020copy\u0020of\u0020the
+#\u0020package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

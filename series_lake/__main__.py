@@ -1,7 +1,7 @@
-"""Run with ``python -m series_lake``, or hand this file to ``spark-submit``."""
+"""Run\u0020with\u0020``python\u0020-m\u0020series_lake``,\u0020or\u0020hand\u0020this\u0020file\u0020to\u0020``spark-submit``."""
 
-import sys
+import\u0020sys
 
-from series_lake.cli import main
+from\u0020series_lake.cli\u0020import\u0020main
 
 sys.exit(main())

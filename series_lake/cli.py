@@ -1,222 +1,222 @@
-"""Ingest published time series, rebuild the tables, and publish and review the reports."""
-
-import argparse
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from series_lake import schemas
-from series_lake.functions.times import utc_clock
-from series_lake.operators.landing_health import feed_freshness, incomplete_snapshots
-from series_lake.operators.listings import FILE_PATTERN
-from series_lake.operators.manifest import reconcile
-from series_lake.operators.summaries import preview, series_summary, top_series
-from series_lake.plans.api_snapshot import snapshot_apis
-from series_lake.plans.daily import PopulationIngestFailed, run_day
-from series_lake.plans.housekeeping import repair_manifest, take_inventory
-from series_lake.plans.lake import DEFAULT_ENV, NATIONAL_POPULATION_FEED, Lake, store_address
-from series_lake.plans.load import OBSERVATIONS_TABLE, POPULATION_TABLE
-from series_lake.plans.mirror import MirrorOptions, mirror_directories
-from series_lake.plans.refresh import refresh_reports
-from series_lake.plans.sync import sync_directories
-from series_lake.queries.registry import all_queries
-from series_lake.session import build_session
-from series_lake.sources.reports import BEST_YEAR, JOINED, read_report
-from series_lake.sources.tables import read_table
-from series_lake.sources.web import LiveWeb, RecordedWeb, Web
-
-logger = logging.getLogger(__name__)
-
-_ROOTS = ("landing", "processed", "reports", "manifest")
-_REPORTS = {report.name: report for report in (BEST_YEAR, JOINED)}
-
-Arguments = argparse.Namespace
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code."""
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    try:
-        arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except PopulationIngestFailed as failure:
-        logger.error("No reports: %s", failure)
-        return 1
-    return 0
-
-
-def daily(spark: SparkSession, args: Arguments) -> None:
-    """Run the whole daily job, from source URLs to published reports."""
-    feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    day = run_day(feeds, lake, web, args.now, _options(args), args.population_feed, args.single_file)
-    _show(day.reports.best_year)
-
-
-def mirror(spark: SparkSession, args: Arguments) -> None:
-    """Land a full snapshot of every web directory."""
-    feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    receipts = mirror_directories(feeds, args.now.date(), lake, web, _options(args))
-    _show_failures_first(receipts.drop("uploaded_keys"))
-
-
-def sync(spark: SparkSession, args: Arguments) -> None:
-    """Land only the new and changed files of every web directory."""
-    feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    changes = sync_directories(feeds, args.now.date(), lake, web, _options(args))
-    _show(changes.groupBy("change").count())
+"""Ingest\u0020published\u0020time\u0020series,\u0020rebuild\u0020the\u0020tables,\u0020and\u0020publish\u0020and\u0020review\u0020the\u0020reports."""
+
+import\u0020argparse
+import\u0020logging
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Sequence
+from\u0020dataclasses\u0020import\u0020replace
+from\u0020datetime\u0020import\u0020date,\u0020datetime
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.functions.times\u0020import\u0020utc_clock
+from\u0020series_lake.operators.landing_health\u0020import\u0020feed_freshness,\u0020incomplete_snapshots
+from\u0020series_lake.operators.listings\u0020import\u0020FILE_PATTERN
+from\u0020series_lake.operators.manifest\u0020import\u0020reconcile
+from\u0020series_lake.operators.summaries\u0020import\u0020preview,\u0020series_summary,\u0020top_series
+from\u0020series_lake.plans.api_snapshot\u0020import\u0020snapshot_apis
+from\u0020series_lake.plans.daily\u0020import\u0020PopulationIngestFailed,\u0020run_day
+from\u0020series_lake.plans.housekeeping\u0020import\u0020repair_manifest,\u0020take_inventory
+from\u0020series_lake.plans.lake\u0020import\u0020DEFAULT_ENV,\u0020NATIONAL_POPULATION_FEED,\u0020Lake,\u0020store_address
+from\u0020series_lake.plans.load\u0020import\u0020OBSERVATIONS_TABLE,\u0020POPULATION_TABLE
+from\u0020series_lake.plans.mirror\u0020import\u0020MirrorOptions,\u0020mirror_directories
+from\u0020series_lake.plans.refresh\u0020import\u0020refresh_reports
+from\u0020series_lake.plans.sync\u0020import\u0020sync_directories
+from\u0020series_lake.queries.registry\u0020import\u0020all_queries
+from\u0020series_lake.session\u0020import\u0020build_session
+from\u0020series_lake.sources.reports\u0020import\u0020BEST_YEAR,\u0020JOINED,\u0020read_report
+from\u0020series_lake.sources.tables\u0020import\u0020read_table
+from\u0020series_lake.sources.web\u0020import\u0020LiveWeb,\u0020RecordedWeb,\u0020Web
+
+logger\u0020=\u0020logging.getLogger(__name__)
+
+_ROOTS\u0020=\u0020("landing",\u0020"processed",\u0020"reports",\u0020"manifest")
+_REPORTS\u0020=\u0020{report.name:\u0020report\u0020for\u0020report\u0020in\u0020(BEST_YEAR,\u0020JOINED)}
+
+Arguments\u0020=\u0020argparse.Namespace
+
+
+def\u0020main(argv:\u0020Sequence[str]\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020"""Run\u0020one\u0020command\u0020and\u0020return\u0020the\u0020exit\u0020code."""
+\u0020\u0020\u0020\u0020arguments\u0020=\u0020_parser().parse_args(argv)
+\u0020\u0020\u0020\u0020logging.basicConfig(format="%(levelname)s\u0020%(name)s:\u0020%(message)s")
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020arguments.command(SparkSession.getActiveSession()\u0020or\u0020build_session(),\u0020arguments)
+\u0020\u0020\u0020\u0020except\u0020PopulationIngestFailed\u0020as\u0020failure:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020logger.error("No\u0020reports:\u0020%s",\u0020failure)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u00201
+\u0020\u0020\u0020\u0020return\u00200
+
+
+def\u0020daily(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Run\u0020the\u0020whole\u0020daily\u0020job,\u0020from\u0020source\u0020URLs\u0020to\u0020published\u0020reports."""
+\u0020\u0020\u0020\u0020feeds,\u0020lake,\u0020web\u0020=\u0020_feeds(spark,\u0020args),\u0020_lake(args),\u0020_web(spark,\u0020args)
+\u0020\u0020\u0020\u0020day\u0020=\u0020run_day(feeds,\u0020lake,\u0020web,\u0020args.now,\u0020_options(args),\u0020args.population_feed,\u0020args.single_file)
+\u0020\u0020\u0020\u0020_show(day.reports.best_year)
+
+
+def\u0020mirror(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Land\u0020a\u0020full\u0020snapshot\u0020of\u0020every\u0020web\u0020directory."""
+\u0020\u0020\u0020\u0020feeds,\u0020lake,\u0020web\u0020=\u0020_feeds(spark,\u0020args),\u0020_lake(args),\u0020_web(spark,\u0020args)
+\u0020\u0020\u0020\u0020receipts\u0020=\u0020mirror_directories(feeds,\u0020args.now.date(),\u0020lake,\u0020web,\u0020_options(args))
+\u0020\u0020\u0020\u0020_show_failures_first(receipts.drop("uploaded_keys"))
+
+
+def\u0020sync(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Land\u0020only\u0020the\u0020new\u0020and\u0020changed\u0020files\u0020of\u0020every\u0020web\u0020directory."""
+\u0020\u0020\u0020\u0020feeds,\u0020lake,\u0020web\u0020=\u0020_feeds(spark,\u0020args),\u0020_lake(args),\u0020_web(spark,\u0020args)
+\u0020\u0020\u0020\u0020changes\u0020=\u0020sync_directories(feeds,\u0020args.now.date(),\u0020lake,\u0020web,\u0020_options(args))
+\u0020\u0020\u0020\u0020_show(changes.groupBy("change").count())
 
-
-def snapshot(spark: SparkSession, args: Arguments) -> None:
-    """Land the answer of every population API."""
-    feeds, lake, web = _feeds(spark, args), _lake(args), _web(spark, args)
-    _show_failures_first(snapshot_apis(feeds, args.now.date(), lake, web).drop("document"))
+
+def\u0020snapshot(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Land\u0020the\u0020answer\u0020of\u0020every\u0020population\u0020API."""
+\u0020\u0020\u0020\u0020feeds,\u0020lake,\u0020web\u0020=\u0020_feeds(spark,\u0020args),\u0020_lake(args),\u0020_web(spark,\u0020args)
+\u0020\u0020\u0020\u0020_show_failures_first(snapshot_apis(feeds,\u0020args.now.date(),\u0020lake,\u0020web).drop("document"))
 
 
-def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the tables from the newest snapshots and publish the reports."""
-    run_date = args.now.date()
-    reports = refresh_reports(spark, _lake(args), run_date, args.population_feed, args.single_file)
-    _show(reports.best_year)
+def\u0020refresh(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Rebuild\u0020the\u0020tables\u0020from\u0020the\u0020newest\u0020snapshots\u0020and\u0020publish\u0020the\u0020reports."""
+\u0020\u0020\u0020\u0020run_date\u0020=\u0020args.now.date()
+\u0020\u0020\u0020\u0020reports\u0020=\u0020refresh_reports(spark,\u0020_lake(args),\u0020run_date,\u0020args.population_feed,\u0020args.single_file)
+\u0020\u0020\u0020\u0020_show(reports.best_year)
 
 
-def review(spark: SparkSession, args: Arguments) -> None:
-    """Show the first rows of both tables, and the series with the most observations."""
-    lake = _lake(args)
-    observations = read_table(spark, lake.table(OBSERVATIONS_TABLE), schemas.FEED_OBSERVATIONS)
-    population = read_table(spark, lake.table(POPULATION_TABLE), schemas.FEED_POPULATION)
-    _show(preview(observations))
-    _show(population.orderBy(*population.columns).limit(5))
-    _show(top_series(series_summary(observations)))
+def\u0020review(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Show\u0020the\u0020first\u0020rows\u0020of\u0020both\u0020tables,\u0020and\u0020the\u0020series\u0020with\u0020the\u0020most\u0020observations."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020_lake(args)
+\u0020\u0020\u0020\u0020observations\u0020=\u0020read_table(spark,\u0020lake.table(OBSERVATIONS_TABLE),\u0020schemas.FEED_OBSERVATIONS)
+\u0020\u0020\u0020\u0020population\u0020=\u0020read_table(spark,\u0020lake.table(POPULATION_TABLE),\u0020schemas.FEED_POPULATION)
+\u0020\u0020\u0020\u0020_show(preview(observations))
+\u0020\u0020\u0020\u0020_show(population.orderBy(*population.columns).limit(5))
+\u0020\u0020\u0020\u0020_show(top_series(series_summary(observations)))
 
 
-def health(spark: SparkSession, args: Arguments) -> None:
-    """Show the stalest feeds, incomplete snapshots, and where store and manifest disagree."""
-    lake = _lake(args)
-    objects = take_inventory(spark, lake)
-    _show(feed_freshness(_feeds(spark, args), objects).orderBy(F.desc_nulls_first("days_stale")))
-    _show(incomplete_snapshots(objects).orderBy(F.desc("ingest_date")))
-    _show(reconcile(objects, lake.manifest_table(spark).read(), store_address(lake.env)))
+def\u0020health(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Show\u0020the\u0020stalest\u0020feeds,\u0020incomplete\u0020snapshots,\u0020and\u0020where\u0020store\u0020and\u0020manifest\u0020disagree."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020_lake(args)
+\u0020\u0020\u0020\u0020objects\u0020=\u0020take_inventory(spark,\u0020lake)
+\u0020\u0020\u0020\u0020_show(feed_freshness(_feeds(spark,\u0020args),\u0020objects).orderBy(F.desc_nulls_first("days_stale")))
+\u0020\u0020\u0020\u0020_show(incomplete_snapshots(objects).orderBy(F.desc("ingest_date")))
+\u0020\u0020\u0020\u0020_show(reconcile(objects,\u0020lake.manifest_table(spark).read(),\u0020store_address(lake.env)))
 
 
-def repair(spark: SparkSession, args: Arguments) -> None:
-    """Record the landed objects that the manifest lacks."""
-    lake = _lake(args)
-    _show(repair_manifest(take_inventory(spark, lake), lake).where("added"))
+def\u0020repair(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Record\u0020the\u0020landed\u0020objects\u0020that\u0020the\u0020manifest\u0020lacks."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020_lake(args)
+\u0020\u0020\u0020\u0020_show(repair_manifest(take_inventory(spark,\u0020lake),\u0020lake).where("added"))
 
 
-def report(spark: SparkSession, args: Arguments) -> None:
-    """Show a published report."""
-    _show(read_report(spark, _lake(args).reports, _REPORTS[args.name], args.run_date))
+def\u0020report(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Show\u0020a\u0020published\u0020report."""
+\u0020\u0020\u0020\u0020_show(read_report(spark,\u0020_lake(args).reports,\u0020_REPORTS[args.name],\u0020args.run_date))
 
 
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a data folder."""
-    rows = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+def\u0020query(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Run\u0020a\u0020ready-made\u0020query\u0020on\u0020a\u0020data\u0020folder."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020all_queries()[args.name](spark,\u0020args.data_dir)
+\u0020\u0020\u0020\u0020if\u0020args.output:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.write.parquet(args.output)
+\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_show(rows)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="series_lake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def\u0020_parser()\u0020->\u0020argparse.ArgumentParser:
+\u0020\u0020\u0020\u0020parser\u0020=\u0020argparse.ArgumentParser(prog="series_lake",\u0020description=__doc__)
+\u0020\u0020\u0020\u0020commands\u0020=\u0020parser.add_subparsers(required=True,\u0020metavar="command")
 
-    def add(command: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        for add_options in option_groups:
-            add_options(sub)
-        return sub
+\u0020\u0020\u0020\u0020def\u0020add(command:\u0020Callable,\u0020*option_groups:\u0020Callable)\u0020->\u0020argparse.ArgumentParser:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sub\u0020=\u0020commands.add_parser(command.__name__,\u0020help=command.__doc__,\u0020description=command.__doc__)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sub.set_defaults(command=command)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020add_options\u0020in\u0020option_groups:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020add_options(sub)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sub
 
-    add(daily, _lake_options, _clock_option, _web_options, _mirror_options, _report_options)
-    add(mirror, _lake_options, _clock_option, _web_options, _mirror_options)
-    add(sync, _lake_options, _clock_option, _web_options, _mirror_options)
-    add(snapshot, _lake_options, _clock_option, _web_options)
-    add(refresh, _lake_options, _clock_option, _report_options)
-    add(review, _lake_options)
-    add(health, _lake_options, _feeds_option)
-    add(repair, _lake_options)
+\u0020\u0020\u0020\u0020add(daily,\u0020_lake_options,\u0020_clock_option,\u0020_web_options,\u0020_mirror_options,\u0020_report_options)
+\u0020\u0020\u0020\u0020add(mirror,\u0020_lake_options,\u0020_clock_option,\u0020_web_options,\u0020_mirror_options)
+\u0020\u0020\u0020\u0020add(sync,\u0020_lake_options,\u0020_clock_option,\u0020_web_options,\u0020_mirror_options)
+\u0020\u0020\u0020\u0020add(snapshot,\u0020_lake_options,\u0020_clock_option,\u0020_web_options)
+\u0020\u0020\u0020\u0020add(refresh,\u0020_lake_options,\u0020_clock_option,\u0020_report_options)
+\u0020\u0020\u0020\u0020add(review,\u0020_lake_options)
+\u0020\u0020\u0020\u0020add(health,\u0020_lake_options,\u0020_feeds_option)
+\u0020\u0020\u0020\u0020add(repair,\u0020_lake_options)
 
-    reader = add(report, _lake_options)
-    reader.add_argument("name", choices=_REPORTS)
-    reader.add_argument("--run-date", type=date.fromisoformat, help="default: the latest")
+\u0020\u0020\u0020\u0020reader\u0020=\u0020add(report,\u0020_lake_options)
+\u0020\u0020\u0020\u0020reader.add_argument("name",\u0020choices=_REPORTS)
+\u0020\u0020\u0020\u0020reader.add_argument("--run-date",\u0020type=date.fromisoformat,\u0020help="default:\u0020the\u0020latest")
 
-    runner = add(query)
-    runner.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    runner.add_argument("--data-dir", required=True, help="folder of the input tables")
-    runner.add_argument("--output", help="new folder for the result as Parquet")
-    return parser
+\u0020\u0020\u0020\u0020runner\u0020=\u0020add(query)
+\u0020\u0020\u0020\u0020runner.add_argument("name",\u0020choices=all_queries(),\u0020metavar="name",\u0020help="one\u0020of:\u0020%(choices)s")
+\u0020\u0020\u0020\u0020runner.add_argument("--data-dir",\u0020required=True,\u0020help="folder\u0020of\u0020the\u0020input\u0020tables")
+\u0020\u0020\u0020\u0020runner.add_argument("--output",\u0020help="new\u0020folder\u0020for\u0020the\u0020result\u0020as\u0020Parquet")
+\u0020\u0020\u0020\u0020return\u0020parser
 
 
-def _lake_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--root", required=True, help="folder or URI of the lake")
-    parser.add_argument("--env", default=DEFAULT_ENV, help="environment named in the manifest")
-    for root in _ROOTS:
-        parser.add_argument(f"--{root}", help=f"keep the {root} data here instead of below --root")
+def\u0020_lake_options(parser:\u0020argparse.ArgumentParser)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020parser.add_argument("--root",\u0020required=True,\u0020help="folder\u0020or\u0020URI\u0020of\u0020the\u0020lake")
+\u0020\u0020\u0020\u0020parser.add_argument("--env",\u0020default=DEFAULT_ENV,\u0020help="environment\u0020named\u0020in\u0020the\u0020manifest")
+\u0020\u0020\u0020\u0020for\u0020root\u0020in\u0020_ROOTS:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parser.add_argument(f"--{root}",\u0020help=f"keep\u0020the\u0020{root}\u0020data\u0020here\u0020instead\u0020of\u0020below\u0020--root")
 
 
-def _clock_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--now", type=_time, default=utc_clock(), help="ISO date or time of the run")
+def\u0020_clock_option(parser:\u0020argparse.ArgumentParser)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020parser.add_argument("--now",\u0020type=_time,\u0020default=utc_clock(),\u0020help="ISO\u0020date\u0020or\u0020time\u0020of\u0020the\u0020run")
 
 
-def _feeds_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--feeds", required=True, help="feed list, as .csv with a header or Parquet")
+def\u0020_feeds_option(parser:\u0020argparse.ArgumentParser)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020parser.add_argument("--feeds",\u0020required=True,\u0020help="feed\u0020list,\u0020as\u0020.csv\u0020with\u0020a\u0020header\u0020or\u0020Parquet")
 
 
-def _web_options(parser: argparse.ArgumentParser) -> None:
-    _feeds_option(parser)
-    parser.add_argument("--replay", help="answer from this Parquet log instead of from the web")
+def\u0020_web_options(parser:\u0020argparse.ArgumentParser)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020_feeds_option(parser)
+\u0020\u0020\u0020\u0020parser.add_argument("--replay",\u0020help="answer\u0020from\u0020this\u0020Parquet\u0020log\u0020instead\u0020of\u0020from\u0020the\u0020web")
 
 
-def _mirror_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--header", type=_header, action="append", default=[], help="'Name: value'")
-    parser.add_argument("--pattern", default=FILE_PATTERN, help="what listed file names look like")
+def\u0020_mirror_options(parser:\u0020argparse.ArgumentParser)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020parser.add_argument("--header",\u0020type=_header,\u0020action="append",\u0020default=[],\u0020help="'Name:\u0020value'")
+\u0020\u0020\u0020\u0020parser.add_argument("--pattern",\u0020default=FILE_PATTERN,\u0020help="what\u0020listed\u0020file\u0020names\u0020look\u0020like")
 
 
-def _report_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--population-feed", default=NATIONAL_POPULATION_FEED)
-    parser.add_argument("--single-file", action="store_true", help="write each report as one file")
+def\u0020_report_options(parser:\u0020argparse.ArgumentParser)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020parser.add_argument("--population-feed",\u0020default=NATIONAL_POPULATION_FEED)
+\u0020\u0020\u0020\u0020parser.add_argument("--single-file",\u0020action="store_true",\u0020help="write\u0020each\u0020report\u0020as\u0020one\u0020file")
 
 
-def _time(text: str) -> datetime:
-    return utc_clock(datetime.fromisoformat(text))
+def\u0020_time(text:\u0020str)\u0020->\u0020datetime:
+\u0020\u0020\u0020\u0020return\u0020utc_clock(datetime.fromisoformat(text))
 
 
-def _header(text: str) -> tuple[str, str]:
-    name, value = text.split(":", 1)
-    return name.strip(), value.strip()
+def\u0020_header(text:\u0020str)\u0020->\u0020tuple[str,\u0020str]:
+\u0020\u0020\u0020\u0020name,\u0020value\u0020=\u0020text.split(":",\u00201)
+\u0020\u0020\u0020\u0020return\u0020name.strip(),\u0020value.strip()
 
 
-def _lake(args: Arguments) -> Lake:
-    elsewhere = {root: getattr(args, root) for root in _ROOTS if getattr(args, root) is not None}
-    return replace(Lake.under(args.root, args.env), **elsewhere)
+def\u0020_lake(args:\u0020Arguments)\u0020->\u0020Lake:
+\u0020\u0020\u0020\u0020elsewhere\u0020=\u0020{root:\u0020getattr(args,\u0020root)\u0020for\u0020root\u0020in\u0020_ROOTS\u0020if\u0020getattr(args,\u0020root)\u0020is\u0020not\u0020None}
+\u0020\u0020\u0020\u0020return\u0020replace(Lake.under(args.root,\u0020args.env),\u0020**elsewhere)
 
 
-def _feeds(spark: SparkSession, args: Arguments) -> DataFrame:
-    reader = spark.read.schema(schemas.FEEDS)
-    if args.feeds.endswith(".csv"):
-        return reader.csv(args.feeds, header=True, enforceSchema=False)
-    return reader.parquet(args.feeds)
+def\u0020_feeds(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.read.schema(schemas.FEEDS)
+\u0020\u0020\u0020\u0020if\u0020args.feeds.endswith(".csv"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020reader.csv(args.feeds,\u0020header=True,\u0020enforceSchema=False)
+\u0020\u0020\u0020\u0020return\u0020reader.parquet(args.feeds)
 
 
-def _web(spark: SparkSession, args: Arguments) -> Web:
-    if args.replay:
-        return RecordedWeb(read_table(spark, args.replay, schemas.HTTP_RESPONSES)).on(args.now.date())
-    return LiveWeb()
+def\u0020_web(spark:\u0020SparkSession,\u0020args:\u0020Arguments)\u0020->\u0020Web:
+\u0020\u0020\u0020\u0020if\u0020args.replay:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020RecordedWeb(read_table(spark,\u0020args.replay,\u0020schemas.HTTP_RESPONSES)).on(args.now.date())
+\u0020\u0020\u0020\u0020return\u0020LiveWeb()
 
 
-def _options(args: Arguments) -> MirrorOptions:
-    return MirrorOptions(headers=dict(args.header), pattern=args.pattern)
+def\u0020_options(args:\u0020Arguments)\u0020->\u0020MirrorOptions:
+\u0020\u0020\u0020\u0020return\u0020MirrorOptions(headers=dict(args.header),\u0020pattern=args.pattern)
 
 
-def _show_failures_first(receipts: DataFrame) -> None:
-    _show(receipts.orderBy(receipts.status == "ok", "feed"))
+def\u0020_show_failures_first(receipts:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020_show(receipts.orderBy(receipts.status\u0020==\u0020"ok",\u0020"feed"))
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=60)
+def\u0020_show(rows:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020rows.show(truncate=60)

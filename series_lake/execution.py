@@ -1,118 +1,118 @@
-"""Helpers that decide how work is laid out on the cluster, never what it computes."""
+"""Helpers\u0020that\u0020decide\u0020how\u0020work\u0020is\u0020laid\u0020out\u0020on\u0020the\u0020cluster,\u0020never\u0020what\u0020it\u0020computes."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
+import\u0020tempfile
+import\u0020uuid
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterator
+from\u0020concurrent.futures\u0020import\u0020ThreadPoolExecutor
+from\u0020contextlib\u0020import\u0020contextmanager
+from\u0020typing\u0020import\u0020Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark\u0020import\u0020inheritable_thread_target
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-MAX_BROADCAST_BYTES = 64 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_LARGEST_SPLIT_BYTES = 128 << 20
+MAX_BROADCAST_BYTES\u0020=\u002064\u0020<<\u002020
+_SMALLEST_SPLIT_BYTES\u0020=\u00204\u0020<<\u002020
+_LARGEST_SPLIT_BYTES\u0020=\u0020128\u0020<<\u002020
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="series-lake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+def\u0020shared_folder(spark:\u0020SparkSession)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020folder\u0020that\u0020every\u0020executor\u0020can\u0020reach,\u0020as\u0020named\u0020by\u0020``spark.checkpoint.dir``."""
+\u0020\u0020\u0020\u0020context\u0020=\u0020spark.sparkContext
+\u0020\u0020\u0020\u0020folder\u0020=\u0020spark.conf.get("spark.checkpoint.dir",\u0020None)\u0020or\u0020context.getCheckpointDir()
+\u0020\u0020\u0020\u0020if\u0020not\u0020folder:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020context.master.startswith("local"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError("Set\u0020spark.checkpoint.dir\u0020to\u0020a\u0020folder\u0020that\u0020all\u0020executors\u0020share")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020tempfile.mkdtemp(prefix="series-lake-")
+\u0020\u0020\u0020\u0020if\u0020context.getCheckpointDir()\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020context.setCheckpointDir(folder)
+\u0020\u0020\u0020\u0020return\u0020folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/series-lake/{label}-{uuid.uuid4().hex}"
+def\u0020scratch_folder(spark:\u0020SparkSession,\u0020label:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""A\u0020path\u0020in\u0020the\u0020shared\u0020folder\u0020that\u0020nothing\u0020else\u0020uses."""
+\u0020\u0020\u0020\u0020return\u0020f"{shared_folder(spark)}/series-lake/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new scratch folder for one step of a job, removed when that step is over."""
-    folder = scratch_folder(spark, label)
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        files.delete(location, True)
+def\u0020staging_folder(spark:\u0020SparkSession,\u0020label:\u0020str)\u0020->\u0020Iterator[str]:
+\u0020\u0020\u0020\u0020"""A\u0020new\u0020scratch\u0020folder\u0020for\u0020one\u0020step\u0020of\u0020a\u0020job,\u0020removed\u0020when\u0020that\u0020step\u0020is\u0020over."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020scratch_folder(spark,\u0020label)
+\u0020\u0020\u0020\u0020location\u0020=\u0020spark._jvm.org.apache.hadoop.fs.Path(folder)
+\u0020\u0020\u0020\u0020files\u0020=\u0020location.getFileSystem(spark._jsc.hadoopConfiguration())
+\u0020\u0020\u0020\u0020files.mkdirs(location)
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020folder
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files.delete(location,\u0020True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def\u0020materialize(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Compute\u0020``rows``\u0020once\u0020into\u0020the\u0020shared\u0020folder,\u0020where\u0020they\u0020outlive\u0020any\u0020executor."""
+\u0020\u0020\u0020\u0020shared_folder(rows.sparkSession)
+\u0020\u0020\u0020\u0020return\u0020rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`materialize`, for rows whose size Catalyst would misjudge.
+def\u0020scratch_table(rows:\u0020DataFrame,\u0020label:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Like\u0020:func:`materialize`,\u0020for\u0020rows\u0020whose\u0020size\u0020Catalyst\u0020would\u0020misjudge.
 
-    A checkpoint keeps the estimate of the plan behind it, while a written table has a true size.
-    """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+\u0020\u0020\u0020\u0020A\u0020checkpoint\u0020keeps\u0020the\u0020estimate\u0020of\u0020the\u0020plan\u0020behind\u0020it,\u0020while\u0020a\u0020written\u0020table\u0020has\u0020a\u0020true\u0020size.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020path\u0020=\u0020scratch_folder(rows.sparkSession,\u0020label)
+\u0020\u0020\u0020\u0020rows.write.parquet(path)
+\u0020\u0020\u0020\u0020return\u0020rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def sized_for_join(lookup: DataFrame) -> DataFrame:
-    """Measure a materialized table, and mark it for broadcast only if it is small enough.
+def\u0020sized_for_join(lookup:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Measure\u0020a\u0020materialized\u0020table,\u0020and\u0020mark\u0020it\u0020for\u0020broadcast\u0020only\u0020if\u0020it\u0020is\u0020small\u0020enough.
 
-    Beyond ``MAX_BROADCAST_BYTES`` a join with it shuffles, and adaptive execution splits hot keys.
-    """
-    row_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    size = lookup.select(F.sum(F.octet_length(row_text))).first()[0] or 0
-    return lookup.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+\u0020\u0020\u0020\u0020Beyond\u0020``MAX_BROADCAST_BYTES``\u0020a\u0020join\u0020with\u0020it\u0020shuffles,\u0020and\u0020adaptive\u0020execution\u0020splits\u0020hot\u0020keys.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020row_text\u0020=\u0020F.to_json(F.struct("*"),\u0020{"ignoreNullFields":\u0020"false"})
+\u0020\u0020\u0020\u0020size\u0020=\u0020lookup.select(F.sum(F.octet_length(row_text))).first()[0]\u0020or\u00200
+\u0020\u0020\u0020\u0020return\u0020lookup.hint("broadcast"\u0020if\u0020size\u0020<=\u0020MAX_BROADCAST_BYTES\u0020else\u0020"merge")
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare a derived, usually small table for a join with a large one.
+def\u0020as_lookup(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Prepare\u0020a\u0020derived,\u0020usually\u0020small\u0020table\u0020for\u0020a\u0020join\u0020with\u0020a\u0020large\u0020one.
 
-    Spark overestimates the size of an aggregate, and shuffles the large side before it learns
-    better. Nor can it split a hot key while one side of the join is an aggregate. So that side is
-    computed and measured first.
-    """
-    return sized_for_join(materialize(rows))
+\u0020\u0020\u0020\u0020Spark\u0020overestimates\u0020the\u0020size\u0020of\u0020an\u0020aggregate,\u0020and\u0020shuffles\u0020the\u0020large\u0020side\u0020before\u0020it\u0020learns
+\u0020\u0020\u0020\u0020better.\u0020Nor\u0020can\u0020it\u0020split\u0020a\u0020hot\u0020key\u0020while\u0020one\u0020side\u0020of\u0020the\u0020join\u0020is\u0020an\u0020aggregate.\u0020So\u0020that\u0020side\u0020is
+\u0020\u0020\u0020\u0020computed\u0020and\u0020measured\u0020first.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020sized_for_join(materialize(rows))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Catalyst's size estimate gives fewer file splits than there are cores."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size < min(_cores(rows) * _SMALLEST_SPLIT_BYTES, _LARGEST_SPLIT_BYTES)
+def\u0020is_small(rows:\u0020DataFrame)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020"""Whether\u0020Catalyst's\u0020size\u0020estimate\u0020gives\u0020fewer\u0020file\u0020splits\u0020than\u0020there\u0020are\u0020cores."""
+\u0020\u0020\u0020\u0020size\u0020=\u0020rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+\u0020\u0020\u0020\u0020return\u0020size\u0020<\u0020min(_cores(rows)\u0020*\u0020_SMALLEST_SPLIT_BYTES,\u0020_LARGEST_SPLIT_BYTES)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal a small, well-compressed input out to all cores before costly per-row work.
+def\u0020spread(rows:\u0020DataFrame,\u0020*keys:\u0020Column\u0020|\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Deal\u0020a\u0020small,\u0020well-compressed\u0020input\u0020out\u0020to\u0020all\u0020cores\u0020before\u0020costly\u0020per-row\u0020work.
 
-    A large input already has a split for each core, and is returned as it is.
-    """
-    return rows.repartition(_cores(rows), *keys) if is_small(rows) else rows
+\u0020\u0020\u0020\u0020A\u0020large\u0020input\u0020already\u0020has\u0020a\u0020split\u0020for\u0020each\u0020core,\u0020and\u0020is\u0020returned\u0020as\u0020it\u0020is.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020rows.repartition(_cores(rows),\u0020*keys)\u0020if\u0020is_small(rows)\u0020else\u0020rows
 
 
-def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row, even when later steps filter on them.
+def\u0020with_costly_columns(rows:\u0020DataFrame,\u0020**columns:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020columns\u0020that\u0020are\u0020evaluated\u0020once\u0020per\u0020row,\u0020even\u0020when\u0020later\u0020steps\u0020filter\u0020on\u0020them.
 
-    Catalyst copies a projected expression into each filter that it pushes down, but it cannot
-    push a filter through the generator that produces the column.
-    """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.withColumn("_costly", F.array(fields)).select(*rows.columns, F.inline_outer("_costly"))
+\u0020\u0020\u0020\u0020Catalyst\u0020copies\u0020a\u0020projected\u0020expression\u0020into\u0020each\u0020filter\u0020that\u0020it\u0020pushes\u0020down,\u0020but\u0020it\u0020cannot
+\u0020\u0020\u0020\u0020push\u0020a\u0020filter\u0020through\u0020the\u0020generator\u0020that\u0020produces\u0020the\u0020column.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020fields\u0020=\u0020F.struct(*(column.alias(name)\u0020for\u0020name,\u0020column\u0020in\u0020columns.items()))
+\u0020\u0020\u0020\u0020return\u0020rows.withColumn("_costly",\u0020F.array(fields)).select(*rows.columns,\u0020F.inline_outer("_costly"))
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+def\u0020run_together(spark:\u0020SparkSession,\u0020*steps:\u0020Callable[[],\u0020Any])\u0020->\u0020list[Any]:
+\u0020\u0020\u0020\u0020"""Run\u0020independent\u0020Spark\u0020actions\u0020side\u0020by\u0020side\u0020and\u0020return\u0020their\u0020results\u0020in\u0020order."""
+\u0020\u0020\u0020\u0020with\u0020ThreadPoolExecutor(len(steps))\u0020as\u0020pool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020running\u0020=\u0020[pool.submit(inheritable_thread_target(spark)(step))\u0020for\u0020step\u0020in\u0020steps]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[step.result()\u0020for\u0020step\u0020in\u0020running]
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def\u0020_cores(rows:\u0020DataFrame)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020return\u0020rows.sparkSession.sparkContext.defaultParallelism

@@ -1 +1 @@
-"""Column expressions built from Spark's own functions. All are safe with ANSI mode on or off."""
+"""Column\u0020expressions\u0020built\u0020from\u0020Spark's\u0020own\u0020functions.\u0020All\u0020are\u0020safe\u0020with\u0020ANSI\u0020mode\u0020on\u0020or\u0020off."""

@@ -1,39 +1,39 @@
-"""Landing keys, which have the form ``<feed>ingest_dt=YYYY/MM/DD/<name>``."""
+"""Landing\u0020keys,\u0020which\u0020have\u0020the\u0020form\u0020``<feed>ingest_dt=YYYY/MM/DD/<name>``."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.text import after_first
+from\u0020series_lake.functions.text\u0020import\u0020after_first
 
-# The marker that ends a key's feed, and the files that the jobs read.
-MARKER = "ingest_dt="
-HISTORY_FILE = "pr.data.1.AllData"
-RECENT_FILE = "pr.data.0.Current"
-POPULATION_FILE = "population.json"
+#\u0020The\u0020marker\u0020that\u0020ends\u0020a\u0020key's\u0020feed,\u0020and\u0020the\u0020files\u0020that\u0020the\u0020jobs\u0020read.
+MARKER\u0020=\u0020"ingest_dt="
+HISTORY_FILE\u0020=\u0020"pr.data.1.AllData"
+RECENT_FILE\u0020=\u0020"pr.data.0.Current"
+POPULATION_FILE\u0020=\u0020"population.json"
 
 
-def feed_of(key: Column) -> Column:
-    """The text before the first marker; null without one."""
-    return F.when(key.contains(MARKER), F.substring_index(key, MARKER, 1))
+def\u0020feed_of(key:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020text\u0020before\u0020the\u0020first\u0020marker;\u0020null\u0020without\u0020one."""
+\u0020\u0020\u0020\u0020return\u0020F.when(key.contains(MARKER),\u0020F.substring_index(key,\u0020MARKER,\u00201))
 
 
-def ingest_date_of(key: Column) -> Column:
-    """The date after the first marker. A missing month or day is 1; an impossible date is null."""
-    digits = F.regexp_extract(after_first(key, MARKER), r"^(?!0000)\d{4}(?:/\d\d){0,2}", 0)
-    return F.replace(digits, F.lit("/"), F.lit("-")).try_cast("date")
+def\u0020ingest_date_of(key:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020date\u0020after\u0020the\u0020first\u0020marker.\u0020A\u0020missing\u0020month\u0020or\u0020day\u0020is\u00201;\u0020an\u0020impossible\u0020date\u0020is\u0020null."""
+\u0020\u0020\u0020\u0020digits\u0020=\u0020F.regexp_extract(after_first(key,\u0020MARKER),\u0020r"^(?!0000)\d{4}(?:/\d\d){0,2}",\u00200)
+\u0020\u0020\u0020\u0020return\u0020F.replace(digits,\u0020F.lit("/"),\u0020F.lit("-")).try_cast("date")
 
 
-def name_of(key: Column) -> Column:
-    """The non-empty rest after a full ``YYYY/MM/DD/`` folder; null for any other key."""
-    rest = after_first(key, MARKER)
-    return F.when(rest.rlike(r"(?s)^\d{4}/\d\d/\d\d/."), F.substr(rest, F.lit(12)))
+def\u0020name_of(key:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020non-empty\u0020rest\u0020after\u0020a\u0020full\u0020``YYYY/MM/DD/``\u0020folder;\u0020null\u0020for\u0020any\u0020other\u0020key."""
+\u0020\u0020\u0020\u0020rest\u0020=\u0020after_first(key,\u0020MARKER)
+\u0020\u0020\u0020\u0020return\u0020F.when(rest.rlike(r"(?s)^\d{4}/\d\d/\d\d/."),\u0020F.substr(rest,\u0020F.lit(12)))
 
 
-def snapshot_folder(feed: Column | str, day: Column | str) -> Column:
-    """The prefix shared by all keys of one feed and day."""
-    return F.concat(feed, F.lit(MARKER), F.date_format(day, "yyyy/MM/dd/"))
+def\u0020snapshot_folder(feed:\u0020Column\u0020|\u0020str,\u0020day:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020prefix\u0020shared\u0020by\u0020all\u0020keys\u0020of\u0020one\u0020feed\u0020and\u0020day."""
+\u0020\u0020\u0020\u0020return\u0020F.concat(feed,\u0020F.lit(MARKER),\u0020F.date_format(day,\u0020"yyyy/MM/dd/"))
 
 
-def landing_key(feed: Column | str, day: Column | str, name: Column | str) -> Column:
-    """The key of one file of a snapshot."""
-    return F.concat(snapshot_folder(feed, day), name)
+def\u0020landing_key(feed:\u0020Column\u0020|\u0020str,\u0020day:\u0020Column\u0020|\u0020str,\u0020name:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020key\u0020of\u0020one\u0020file\u0020of\u0020a\u0020snapshot."""
+\u0020\u0020\u0020\u0020return\u0020F.concat(snapshot_folder(feed,\u0020day),\u0020name)

@@ -1,64 +1,64 @@
-"""Lenient reading of numbers from text, and arithmetic that stays clear of NaN."""
+"""Lenient\u0020reading\u0020of\u0020numbers\u0020from\u0020text,\u0020and\u0020arithmetic\u0020that\u0020stays\u0020clear\u0020of\u0020NaN."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-# Groups: sign, digits before the point, digits after it, exponent.
-_DECIMAL = r"([+-]?)(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))?"
-_FINITE_TEXT = rf"^\s*+{_DECIMAL}\s*+\z"
-_DOUBLE_TEXT = rf"(?i)^\s*+(?:{_DECIMAL}|nan|[+-]?inf(?:inity)?)\s*+\z"
-_OVERFLOWING_ZEROS = 20
+#\u0020Groups:\u0020sign,\u0020digits\u0020before\u0020the\u0020point,\u0020digits\u0020after\u0020it,\u0020exponent.
+_DECIMAL\u0020=\u0020r"([+-]?)(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))?"
+_FINITE_TEXT\u0020=\u0020rf"^\s*+{_DECIMAL}\s*+\z"
+_DOUBLE_TEXT\u0020=\u0020rf"(?i)^\s*+(?:{_DECIMAL}|nan|[+-]?inf(?:inity)?)\s*+\z"
+_OVERFLOWING_ZEROS\u0020=\u002020
 
 
-def to_double(text: Column) -> Column:
-    """A decimal number, NaN or infinity; null for any other text.
+def\u0020to_double(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020decimal\u0020number,\u0020NaN\u0020or\u0020infinity;\u0020null\u0020for\u0020any\u0020other\u0020text.
 
-    A bare cast would also accept Java's spellings, such as ``1d`` and ``0x1p3``. Text without
-    letters cannot be one of those, which spares most rows the full pattern.
-    """
-    return F.when(text.rlike(r"^[-.\d]++\z") | text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+\u0020\u0020\u0020\u0020A\u0020bare\u0020cast\u0020would\u0020also\u0020accept\u0020Java's\u0020spellings,\u0020such\u0020as\u0020``1d``\u0020and\u0020``0x1p3``.\u0020Text\u0020without
+\u0020\u0020\u0020\u0020letters\u0020cannot\u0020be\u0020one\u0020of\u0020those,\u0020which\u0020spares\u0020most\u0020rows\u0020the\u0020full\u0020pattern.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020F.when(text.rlike(r"^[-.\d]++\z")\u0020|\u0020text.rlike(_DOUBLE_TEXT),\u0020text.try_cast("double"))
 
 
-def to_integer(text: Column, data_type: str = "int") -> Column:
-    """A decimal number cut toward zero; null for other text and for numbers that overflow."""
-    digits = F.when(text.rlike(r"^\d+\z"), text).when(text.rlike(_FINITE_TEXT), _whole_part(text))
-    return digits.try_cast(data_type)
+def\u0020to_integer(text:\u0020Column,\u0020data_type:\u0020str\u0020=\u0020"int")\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020decimal\u0020number\u0020cut\u0020toward\u0020zero;\u0020null\u0020for\u0020other\u0020text\u0020and\u0020for\u0020numbers\u0020that\u0020overflow."""
+\u0020\u0020\u0020\u0020digits\u0020=\u0020F.when(text.rlike(r"^\d+\z"),\u0020text).when(text.rlike(_FINITE_TEXT),\u0020_whole_part(text))
+\u0020\u0020\u0020\u0020return\u0020digits.try_cast(data_type)
 
 
-def cast_lenient(text: Column, data_type: str) -> Column:
-    """Text as a value of ``data_type``; null where it cannot be read."""
-    if data_type in ("int", "bigint"):
-        return to_integer(text, data_type)
-    return to_double(text) if data_type == "double" else text.try_cast(data_type)
+def\u0020cast_lenient(text:\u0020Column,\u0020data_type:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Text\u0020as\u0020a\u0020value\u0020of\u0020``data_type``;\u0020null\u0020where\u0020it\u0020cannot\u0020be\u0020read."""
+\u0020\u0020\u0020\u0020if\u0020data_type\u0020in\u0020("int",\u0020"bigint"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020to_integer(text,\u0020data_type)
+\u0020\u0020\u0020\u0020return\u0020to_double(text)\u0020if\u0020data_type\u0020==\u0020"double"\u0020else\u0020text.try_cast(data_type)
 
 
-def _whole_part(text: Column) -> Column:
-    """Move the decimal point within the text, since a double or decimal would lose digits."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(text, _FINITE_TEXT, group) for group in (1, 2, 3, 4)
-    )
-    shift = F.least(
-        F.coalesce(exponent.try_cast("double"), F.lit(0.0)), F.length(text) + _OVERFLOWING_ZEROS
-    )
-    n_digits = F.greatest(F.length(whole) + shift, F.lit(0.0)).cast("int")
-    return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), n_digits, "0"))
+def\u0020_whole_part(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Move\u0020the\u0020decimal\u0020point\u0020within\u0020the\u0020text,\u0020since\u0020a\u0020double\u0020or\u0020decimal\u0020would\u0020lose\u0020digits."""
+\u0020\u0020\u0020\u0020sign,\u0020whole,\u0020fraction,\u0020exponent\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.regexp_extract(text,\u0020_FINITE_TEXT,\u0020group)\u0020for\u0020group\u0020in\u0020(1,\u00202,\u00203,\u00204)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020shift\u0020=\u0020F.least(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(exponent.try_cast("double"),\u0020F.lit(0.0)),\u0020F.length(text)\u0020+\u0020_OVERFLOWING_ZEROS
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020n_digits\u0020=\u0020F.greatest(F.length(whole)\u0020+\u0020shift,\u0020F.lit(0.0)).cast("int")
+\u0020\u0020\u0020\u0020return\u0020F.concat(sign,\u0020F.lit("0"),\u0020F.rpad(F.concat(whole,\u0020fraction),\u0020n_digits,\u0020"0"))
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(value) < float("inf")
+def\u0020is_finite(value:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""False\u0020for\u0020NaN\u0020and\u0020the\u0020infinities,\u0020null\u0020for\u0020null."""
+\u0020\u0020\u0020\u0020return\u0020F.abs(value)\u0020<\u0020float("inf")
 
 
-def finite_or_null(value: str) -> Column:
-    """The column with NaN and the infinities turned into null."""
-    return F.when(is_finite(value), F.col(value))
+def\u0020finite_or_null(value:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020column\u0020with\u0020NaN\u0020and\u0020the\u0020infinities\u0020turned\u0020into\u0020null."""
+\u0020\u0020\u0020\u0020return\u0020F.when(is_finite(value),\u0020F.col(value))
 
 
-def steady_mean(value: Column | str) -> Column:
-    """Aggregate mean that gives exactly ``x`` for copies of ``x``, so constants stay constant."""
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+def\u0020steady_mean(value:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Aggregate\u0020mean\u0020that\u0020gives\u0020exactly\u0020``x``\u0020for\u0020copies\u0020of\u0020``x``,\u0020so\u0020constants\u0020stay\u0020constant."""
+\u0020\u0020\u0020\u0020return\u0020F.least(F.greatest(F.avg(value),\u0020F.min(value)),\u0020F.max(value))
 
 
-def varies(value: Column | str) -> Column:
-    """Aggregate: whether the values differ. A merged variance need not be exactly 0 if they don't."""
-    return F.min(value) < F.max(value)
+def\u0020varies(value:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Aggregate:\u0020whether\u0020the\u0020values\u0020differ.\u0020A\u0020merged\u0020variance\u0020need\u0020not\u0020be\u0020exactly\u00200\u0020if\u0020they\u0020don't."""
+\u0020\u0020\u0020\u0020return\u0020F.min(value)\u0020<\u0020F.max(value)

@@ -1,34 +1,34 @@
-"""Period codes and the quarterly calendar.
+"""Period\u0020codes\u0020and\u0020the\u0020quarterly\u0020calendar.
 
-A *tick* numbers the calendar quarters without a break at year ends, so distances between quarters
-are plain differences.
+A\u0020*tick*\u0020numbers\u0020the\u0020calendar\u0020quarters\u0020without\u0020a\u0020break\u0020at\u0020year\u0020ends,\u0020so\u0020distances\u0020between\u0020quarters
+are\u0020plain\u0020differences.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-# The period codes that offices publish; Q05 and M13 are annual means.
-QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
-ANNUAL_MEAN = "Q05"
-MONTHS = [f"M{month:02d}" for month in range(1, 13)]
-PERIODS = [*QUARTERS, ANNUAL_MEAN, *MONTHS, "M13", "A01"]
+#\u0020The\u0020period\u0020codes\u0020that\u0020offices\u0020publish;\u0020Q05\u0020and\u0020M13\u0020are\u0020annual\u0020means.
+QUARTERS\u0020=\u0020["Q01",\u0020"Q02",\u0020"Q03",\u0020"Q04"]
+ANNUAL_MEAN\u0020=\u0020"Q05"
+MONTHS\u0020=\u0020[f"M{month:02d}"\u0020for\u0020month\u0020in\u0020range(1,\u002013)]
+PERIODS\u0020=\u0020[*QUARTERS,\u0020ANNUAL_MEAN,\u0020*MONTHS,\u0020"M13",\u0020"A01"]
 
 
-def period_number(period: Column | str) -> Column:
-    """The number in a period code: 3 for ``Q03`` or ``M03``."""
-    return F.substring(period, 2, 2).try_cast("int")
+def\u0020period_number(period:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020in\u0020a\u0020period\u0020code:\u00203\u0020for\u0020``Q03``\u0020or\u0020``M03``."""
+\u0020\u0020\u0020\u0020return\u0020F.substring(period,\u00202,\u00202).try_cast("int")
 
 
-def tick_of(year: Column, quarter: Column) -> Column:
-    """The tick of a year's quarter 1 to 4."""
-    return year.cast("bigint") * 4 + quarter - 1
+def\u0020tick_of(year:\u0020Column,\u0020quarter:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020tick\u0020of\u0020a\u0020year's\u0020quarter\u00201\u0020to\u00204."""
+\u0020\u0020\u0020\u0020return\u0020year.cast("bigint")\u0020*\u00204\u0020+\u0020quarter\u0020-\u00201
 
 
-def year_of(tick: Column | str) -> Column:
-    """The year in which a tick lies."""
-    return F.shiftright(tick, 2).cast("int")
+def\u0020year_of(tick:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020year\u0020in\u0020which\u0020a\u0020tick\u0020lies."""
+\u0020\u0020\u0020\u0020return\u0020F.shiftright(tick,\u00202).cast("int")
 
 
-def quarter_of(tick: Column | str) -> Column:
-    """The quarter of a tick, from 1 to 4."""
-    return (F.pmod(tick, F.lit(4)) + 1).cast("int")
+def\u0020quarter_of(tick:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020quarter\u0020of\u0020a\u0020tick,\u0020from\u00201\u0020to\u00204."""
+\u0020\u0020\u0020\u0020return\u0020(F.pmod(tick,\u0020F.lit(4))\u0020+\u00201).cast("int")

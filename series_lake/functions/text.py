@@ -1,46 +1,46 @@
-"""Decoding of fetched bytes and splitting of text lines into fields."""
+"""Decoding\u0020of\u0020fetched\u0020bytes\u0020and\u0020splitting\u0020of\u0020text\u0020lines\u0020into\u0020fields."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED\u0020=\u0020r'"(?:[^"]++|"")*+"'
 
 
-def decode_utf8(body: Column) -> Column:
-    """Bytes as text, with U+FFFD in place of anything that is not UTF-8."""
-    return F.make_valid_utf8(body.cast("string"))
+def\u0020decode_utf8(body:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Bytes\u0020as\u0020text,\u0020with\u0020U+FFFD\u0020in\u0020place\u0020of\u0020anything\u0020that\u0020is\u0020not\u0020UTF-8."""
+\u0020\u0020\u0020\u0020return\u0020F.make_valid_utf8(body.cast("string"))
 
 
-def after_first(text: Column, marker: str) -> Column:
-    """The text after the first ``marker``; empty without one. Cutting bytes beats counting characters."""
-    start = F.octet_length(F.substring_index(text, marker, 1)) + (len(marker.encode()) + 1)
-    return F.substr(text.cast("binary"), start).cast("string")
+def\u0020after_first(text:\u0020Column,\u0020marker:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020text\u0020after\u0020the\u0020first\u0020``marker``;\u0020empty\u0020without\u0020one.\u0020Cutting\u0020bytes\u0020beats\u0020counting\u0020characters."""
+\u0020\u0020\u0020\u0020start\u0020=\u0020F.octet_length(F.substring_index(text,\u0020marker,\u00201))\u0020+\u0020(len(marker.encode())\u0020+\u00201)
+\u0020\u0020\u0020\u0020return\u0020F.substr(text.cast("binary"),\u0020start).cast("string")
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text, which end at LF, CRLF or CR; null for an empty text."""
-    for line_end in ("\r\n", "\r"):
-        text = F.replace(text, F.lit(line_end), F.lit("\n"))
-    without_last_end = F.left(text, F.length(text) - text.endswith("\n").cast("int"))
-    return F.when(text != "", F.split(without_last_end, "\n"))
+def\u0020split_lines(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020of\u0020a\u0020text,\u0020which\u0020end\u0020at\u0020LF,\u0020CRLF\u0020or\u0020CR;\u0020null\u0020for\u0020an\u0020empty\u0020text."""
+\u0020\u0020\u0020\u0020for\u0020line_end\u0020in\u0020("\r\n",\u0020"\r"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020text\u0020=\u0020F.replace(text,\u0020F.lit(line_end),\u0020F.lit("\n"))
+\u0020\u0020\u0020\u0020without_last_end\u0020=\u0020F.left(text,\u0020F.length(text)\u0020-\u0020text.endswith("\n").cast("int"))
+\u0020\u0020\u0020\u0020return\u0020F.when(text\u0020!=\u0020"",\u0020F.split(without_last_end,\u0020"\n"))
 
 
-def words(line: Column | str) -> Column:
-    """The non-empty fields of a line, separated by runs of ASCII white space."""
-    return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
+def\u0020words(line:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020non-empty\u0020fields\u0020of\u0020a\u0020line,\u0020separated\u0020by\u0020runs\u0020of\u0020ASCII\u0020white\u0020space."""
+\u0020\u0020\u0020\u0020return\u0020F.regexp_extract_all(line,\u0020F.lit(r"\S+"),\u00200)
 
 
-def csv_fields(line: Column | str) -> Column:
-    """The fields of a comma-separated line, however many, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
+def\u0020csv_fields(line:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020fields\u0020of\u0020a\u0020comma-separated\u0020line,\u0020however\u0020many,\u0020with\u0020their\u0020quotes\u0020still\u0020on."""
+\u0020\u0020\u0020\u0020return\u0020F.regexp_extract_all(F.concat(line,\u0020F.lit(",")),\u0020F.lit(rf"({_QUOTED}|[^,]*+),"),\u00201)
 
 
-def csv_value(field: Column) -> Column:
-    """The text of one field from :func:`csv_fields`; null if it is empty."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED}\z")
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+def\u0020csv_value(field:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020text\u0020of\u0020one\u0020field\u0020from\u0020:func:`csv_fields`;\u0020null\u0020if\u0020it\u0020is\u0020empty."""
+\u0020\u0020\u0020\u0020inner\u0020=\u0020F.substr(field,\u0020F.lit(2),\u0020F.length(field)\u0020-\u00202)
+\u0020\u0020\u0020\u0020quoted\u0020=\u0020field.startswith('"')\u0020&\u0020field.rlike(rf"^{_QUOTED}\z")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(field.isin("",\u0020'""'),\u0020None)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(quoted,\u0020F.replace(inner,\u0020F.lit('""'),\u0020F.lit('"')))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(field)
+\u0020\u0020\u0020\u0020)

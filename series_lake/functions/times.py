@@ -1,30 +1,30 @@
-"""Zone-less UTC times. Nothing here depends on the session's time zone."""
+"""Zone-less\u0020UTC\u0020times.\u0020Nothing\u0020here\u0020depends\u0020on\u0020the\u0020session's\u0020time\u0020zone."""
 
-from datetime import UTC, datetime, timedelta
+from\u0020datetime\u0020import\u0020UTC,\u0020datetime,\u0020timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_ISO_TIME\u0020=\u0020r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 
-def utc_clock(now: datetime | None = None) -> datetime:
-    """``now``, by default the present, as a zone-less UTC time. One without a zone is UTC already."""
-    now = now or datetime.now(UTC)
-    return now.astimezone(UTC).replace(tzinfo=None) if now.tzinfo else now
+def\u0020utc_clock(now:\u0020datetime\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020datetime:
+\u0020\u0020\u0020\u0020"""``now``,\u0020by\u0020default\u0020the\u0020present,\u0020as\u0020a\u0020zone-less\u0020UTC\u0020time.\u0020One\u0020without\u0020a\u0020zone\u0020is\u0020UTC\u0020already."""
+\u0020\u0020\u0020\u0020now\u0020=\u0020now\u0020or\u0020datetime.now(UTC)
+\u0020\u0020\u0020\u0020return\u0020now.astimezone(UTC).replace(tzinfo=None)\u0020if\u0020now.tzinfo\u0020else\u0020now
 
 
-def read_time(text: Column) -> Column:
-    """A real time written ``YYYY-MM-DDTHH:MM:SS[.ffffff]``; null for any other text."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+def\u0020read_time(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020real\u0020time\u0020written\u0020``YYYY-MM-DDTHH:MM:SS[.ffffff]``;\u0020null\u0020for\u0020any\u0020other\u0020text."""
+\u0020\u0020\u0020\u0020return\u0020F.when(text.rlike(_ISO_TIME),\u0020text.try_cast("timestamp_ntz"))
 
 
-def time_text(time: Column) -> Column:
-    """The time as :func:`read_time` reads it."""
-    return F.translate(time.cast("string"), " ", "T")
+def\u0020time_text(time:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020time\u0020as\u0020:func:`read_time`\u0020reads\u0020it."""
+\u0020\u0020\u0020\u0020return\u0020F.translate(time.cast("string"),\u0020"\u0020",\u0020"T")
 
 
-def slot_of(time: Column, width: timedelta) -> Column:
-    """The number of the slot that holds ``time``, when time is cut into slots of ``width``."""
-    seconds = (time - F.expr("timestamp_ntz'0001-01-01 00:00:00'")).cast("bigint")
-    return F.floor(seconds / width.total_seconds())
+def\u0020slot_of(time:\u0020Column,\u0020width:\u0020timedelta)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020the\u0020slot\u0020that\u0020holds\u0020``time``,\u0020when\u0020time\u0020is\u0020cut\u0020into\u0020slots\u0020of\u0020``width``."""
+\u0020\u0020\u0020\u0020seconds\u0020=\u0020(time\u0020-\u0020F.expr("timestamp_ntz'0001-01-01\u002000:00:00'")).cast("bigint")
+\u0020\u0020\u0020\u0020return\u0020F.floor(seconds\u0020/\u0020width.total_seconds())

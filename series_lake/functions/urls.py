@@ -1,14 +1,14 @@
-"""Parts of URLs. Patterns are used because ``parse_url`` rejects URLs that servers accept."""
+"""Parts\u0020of\u0020URLs.\u0020Patterns\u0020are\u0020used\u0020because\u0020``parse_url``\u0020rejects\u0020URLs\u0020that\u0020servers\u0020accept."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
 
-def host_of(url: Column) -> Column:
-    """The lower-case text between ``://`` and the path, query or fragment; null without ``://``."""
-    return F.when(url.contains("://"), F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)))
+def\u0020host_of(url:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020lower-case\u0020text\u0020between\u0020``://``\u0020and\u0020the\u0020path,\u0020query\u0020or\u0020fragment;\u0020null\u0020without\u0020``://``."""
+\u0020\u0020\u0020\u0020return\u0020F.when(url.contains("://"),\u0020F.lower(F.regexp_extract(url,\u0020r"://([^/?#]*)",\u00201)))
 
 
-def sibling_url(page_url: Column | str, name: Column | str) -> Column:
-    """The URL of the file ``name`` in the directory of ``page_url``."""
-    return F.concat(F.regexp_extract(page_url, r"^[^?#]*/", 0), name)
+def\u0020sibling_url(page_url:\u0020Column\u0020|\u0020str,\u0020name:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020URL\u0020of\u0020the\u0020file\u0020``name``\u0020in\u0020the\u0020directory\u0020of\u0020``page_url``."""
+\u0020\u0020\u0020\u0020return\u0020F.concat(F.regexp_extract(page_url,\u0020r"^[^?#]*/",\u00200),\u0020name)

@@ -1 +1 @@
-"""Statistical models, fitted per series or across all series."""
+"""Statistical\u0020models,\u0020fitted\u0020per\u0020series\u0020or\u0020across\u0020all\u0020series."""

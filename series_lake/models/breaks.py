@@ -1,125 +1,125 @@
-"""Find the quarters at which a series shifts level or trend."""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from series_lake.operators.quarterly import POINT, in_time, quarters_earlier, whole_series
-
-_MIN_STEPS = 12
-_NOISE_FLOOR = 1e-9
-# Three quarters of a standard normal variable's values are smaller in size than this.
-_UPPER_QUARTILE_OF_SIZE = 1.1503
-# A spike that lasts two quarters keeps half of its step in the following year.
-_MIN_KEPT_SHARE = 0.6
-
-
-def detect_breaks(
-    points: DataFrame,
-    level_threshold: float = 6.0,
-    trend_threshold: float = 4.5,
-    trend_quarters: int = 20,
-) -> DataFrame:
-    """One row per break, dated at the first quarter of the new regime.
-
-    A ``level`` break is a step far beyond the series' usual ones that the following year keeps, so
-    a spike is none. ``before`` and ``after`` are the typical values of the year on each side.
-
-    A ``trend`` break is where the mean step over the next ``trend_quarters`` differs most from that
-    over the previous ones. ``before`` and ``after`` are the changes per year, in the series' unit.
-
-    ``score`` is the size of the shift in standard deviations of its noise. Steps are taken net of
-    the series' seasonal pattern, and in logarithms if it is positive throughout. All windows run
-    over one series, so the points are shuffled once.
-    """
-    steps = _with_step_moments(_with_steps(points), level_threshold, trend_quarters)
-    level, trend = F.col("level_break"), F.col("trend_break")
-    candidates = steps.withColumns(
-        {
-            "level_break": _level_break(level_threshold),
-            "trend_break": _trend_break(trend_threshold, trend_quarters),
-        }
-    )
-    nearby = in_time().rangeBetween(-trend_quarters, trend_quarters)
-    is_peak = F.max_by("tick", trend["score"]).over(nearby) == F.col("tick")
-    return (
-        candidates.where(level.isNotNull() | trend.isNotNull())
-        .withColumn("breaks", F.array_compact(F.array(level, F.when(is_peak, trend))))
-        .select(*POINT, F.inline("breaks"))
-    )
-
-
-def _with_steps(points: DataFrame) -> DataFrame:
-    """Add the working ``scale`` of each value, its ``step`` beyond the usual, and their ``noise``."""
-    series = whole_series()
-    value, raw_step = F.col("value"), F.col("raw_step")
-    usual_steps = F.array(
-        *(F.median(F.when(F.col("quarter") == q, raw_step)).over(series) for q in (1, 2, 3, 4))
-    )
-    size = F.abs("step")
-    # A percentile is not inflated by spikes, but is zero for a series that seldom moves.
-    robust = F.percentile(size, 0.75).over(series) / _UPPER_QUARTILE_OF_SIZE
-    noise = F.greatest(
-        F.when(robust > 0, robust).otherwise(F.avg(size).over(series)),
-        _NOISE_FLOOR * F.max(F.abs("scale")).over(series),
-    )
-    return (
-        points.withColumn("in_logs", F.min(value).over(series) > 0)
-        .withColumn("scale", F.when(F.col("in_logs"), F.log(value)).otherwise(value))
-        .withColumn("raw_step", F.col("scale") - quarters_earlier("scale", 1))
-        .withColumn("step", raw_step - F.element_at(usual_steps, F.col("quarter")))
-        .withColumns({"noise": noise, "n_steps": F.count("step").over(series)})
-        .where((F.col("n_steps") >= _MIN_STEPS) & (F.col("noise") > 0))
-    )
-
-
-def _level_break(threshold: float) -> Column:
-    before, after = (_typical(in_time().rangeBetween(*side)) for side in ((-4, -1), (0, 3)))
-    score = F.abs("step") / F.col("noise")
-    kept_share = F.try_divide(after - before, "step")
-    levels = (F.when(F.col("in_logs"), F.exp(side)).otherwise(side) for side in (before, after))
-    lasts = kept_share > _MIN_KEPT_SHARE
-    return F.when((score > threshold) & lasts, _break("level", *levels, score))
-
-
-def _typical(window: WindowSpec) -> Column:
-    """The median of a window of three or four points; null for fewer."""
-    total, low, high, n = (f("scale").over(window) for f in (F.sum, F.min, F.max, F.count))
-    return F.when(n > 2, (total - low - high) / (n - 2))
-
-
-def _with_step_moments(steps: DataFrame, outlier_threshold: float, quarters: int) -> DataFrame:
-    """Add count, sum and sum of squares of the ordinary steps before, and from, each point.
-
-    They are differences of running totals, whose cost does not grow with the width of the window.
-    """
-    step = F.when(F.abs("step") <= outlier_threshold * F.col("noise"), F.col("step"))
-    moments = {"n": F.count(step), "sum": F.sum(step), "squares": F.sum(step * step)}
-    earlier = in_time().rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: F.coalesce(total.over(earlier), F.lit(0)) for name, total in moments.items()}
-    sides = {}
-    for name, total in moments.items():
-        ahead = F.coalesce(F.lead(name, quarters).over(in_time()), total.over(whole_series()))
-        sides[f"{name}_before"] = F.col(name) - F.lag(name, quarters, 0).over(in_time())
-        sides[f"{name}_after"] = ahead - F.col(name)
-    return steps.withColumns(running).withColumns(sides)
-
-
-def _trend_break(threshold: float, quarters: int) -> Column:
-    def mean_and_error(side: str) -> tuple[Column, Column]:
-        mean, square = (F.try_divide(f"{name}_{side}", f"n_{side}") for name in ("sum", "squares"))
-        return mean, F.try_divide(square - mean * mean, f"n_{side}")
-
-    (before, error_before), (after, error_after) = map(mean_and_error, ("before", "after"))
-    error = F.sqrt(F.greatest(error_before + error_after, (F.col("noise") / quarters) ** 2))
-    score = F.try_divide(F.abs(after - before), error)
-
-    drift = F.avg(F.col("raw_step") - F.col("step")).over(whole_series())
-    per_year = 4 * F.when(F.col("in_logs"), F.col("value")).otherwise(1.0)
-    found = _break("trend", per_year * (drift + before), per_year * (drift + after), score)
-    return F.when((score > threshold) & (F.least("n_before", "n_after") * 2 > quarters), found)
-
-
-def _break(kind: str, before: Column, after: Column, score: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"), before.alias("before"), after.alias("after"), score.alias("score")
-    )
+"""Find\u0020the\u0020quarters\u0020at\u0020which\u0020a\u0020series\u0020shifts\u0020level\u0020or\u0020trend."""
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window,\u0020WindowSpec
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.operators.quarterly\u0020import\u0020POINT,\u0020in_time,\u0020quarters_earlier,\u0020whole_series
+
+_MIN_STEPS\u0020=\u002012
+_NOISE_FLOOR\u0020=\u00201e-9
+#\u0020Three\u0020quarters\u0020of\u0020a\u0020standard\u0020normal\u0020variable's\u0020values\u0020are\u0020smaller\u0020in\u0020size\u0020than\u0020this.
+_UPPER_QUARTILE_OF_SIZE\u0020=\u00201.1503
+#\u0020A\u0020spike\u0020that\u0020lasts\u0020two\u0020quarters\u0020keeps\u0020half\u0020of\u0020its\u0020step\u0020in\u0020the\u0020following\u0020year.
+_MIN_KEPT_SHARE\u0020=\u00200.6
+
+
+def\u0020detect_breaks(
+\u0020\u0020\u0020\u0020points:\u0020DataFrame,
+\u0020\u0020\u0020\u0020level_threshold:\u0020float\u0020=\u00206.0,
+\u0020\u0020\u0020\u0020trend_threshold:\u0020float\u0020=\u00204.5,
+\u0020\u0020\u0020\u0020trend_quarters:\u0020int\u0020=\u002020,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020break,\u0020dated\u0020at\u0020the\u0020first\u0020quarter\u0020of\u0020the\u0020new\u0020regime.
+
+\u0020\u0020\u0020\u0020A\u0020``level``\u0020break\u0020is\u0020a\u0020step\u0020far\u0020beyond\u0020the\u0020series'\u0020usual\u0020ones\u0020that\u0020the\u0020following\u0020year\u0020keeps,\u0020so
+\u0020\u0020\u0020\u0020a\u0020spike\u0020is\u0020none.\u0020``before``\u0020and\u0020``after``\u0020are\u0020the\u0020typical\u0020values\u0020of\u0020the\u0020year\u0020on\u0020each\u0020side.
+
+\u0020\u0020\u0020\u0020A\u0020``trend``\u0020break\u0020is\u0020where\u0020the\u0020mean\u0020step\u0020over\u0020the\u0020next\u0020``trend_quarters``\u0020differs\u0020most\u0020from\u0020that
+\u0020\u0020\u0020\u0020over\u0020the\u0020previous\u0020ones.\u0020``before``\u0020and\u0020``after``\u0020are\u0020the\u0020changes\u0020per\u0020year,\u0020in\u0020the\u0020series'\u0020unit.
+
+\u0020\u0020\u0020\u0020``score``\u0020is\u0020the\u0020size\u0020of\u0020the\u0020shift\u0020in\u0020standard\u0020deviations\u0020of\u0020its\u0020noise.\u0020Steps\u0020are\u0020taken\u0020net\u0020of
+\u0020\u0020\u0020\u0020the\u0020series'\u0020seasonal\u0020pattern,\u0020and\u0020in\u0020logarithms\u0020if\u0020it\u0020is\u0020positive\u0020throughout.\u0020All\u0020windows\u0020run
+\u0020\u0020\u0020\u0020over\u0020one\u0020series,\u0020so\u0020the\u0020points\u0020are\u0020shuffled\u0020once.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020steps\u0020=\u0020_with_step_moments(_with_steps(points),\u0020level_threshold,\u0020trend_quarters)
+\u0020\u0020\u0020\u0020level,\u0020trend\u0020=\u0020F.col("level_break"),\u0020F.col("trend_break")
+\u0020\u0020\u0020\u0020candidates\u0020=\u0020steps.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"level_break":\u0020_level_break(level_threshold),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"trend_break":\u0020_trend_break(trend_threshold,\u0020trend_quarters),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020nearby\u0020=\u0020in_time().rangeBetween(-trend_quarters,\u0020trend_quarters)
+\u0020\u0020\u0020\u0020is_peak\u0020=\u0020F.max_by("tick",\u0020trend["score"]).over(nearby)\u0020==\u0020F.col("tick")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020candidates.where(level.isNotNull()\u0020|\u0020trend.isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("breaks",\u0020F.array_compact(F.array(level,\u0020F.when(is_peak,\u0020trend))))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*POINT,\u0020F.inline("breaks"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_with_steps(points:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020working\u0020``scale``\u0020of\u0020each\u0020value,\u0020its\u0020``step``\u0020beyond\u0020the\u0020usual,\u0020and\u0020their\u0020``noise``."""
+\u0020\u0020\u0020\u0020series\u0020=\u0020whole_series()
+\u0020\u0020\u0020\u0020value,\u0020raw_step\u0020=\u0020F.col("value"),\u0020F.col("raw_step")
+\u0020\u0020\u0020\u0020usual_steps\u0020=\u0020F.array(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(F.median(F.when(F.col("quarter")\u0020==\u0020q,\u0020raw_step)).over(series)\u0020for\u0020q\u0020in\u0020(1,\u00202,\u00203,\u00204))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020size\u0020=\u0020F.abs("step")
+\u0020\u0020\u0020\u0020#\u0020A\u0020percentile\u0020is\u0020not\u0020inflated\u0020by\u0020spikes,\u0020but\u0020is\u0020zero\u0020for\u0020a\u0020series\u0020that\u0020seldom\u0020moves.
+\u0020\u0020\u0020\u0020robust\u0020=\u0020F.percentile(size,\u00200.75).over(series)\u0020/\u0020_UPPER_QUARTILE_OF_SIZE
+\u0020\u0020\u0020\u0020noise\u0020=\u0020F.greatest(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(robust\u0020>\u00200,\u0020robust).otherwise(F.avg(size).over(series)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_NOISE_FLOOR\u0020*\u0020F.max(F.abs("scale")).over(series),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.withColumn("in_logs",\u0020F.min(value).over(series)\u0020>\u00200)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("scale",\u0020F.when(F.col("in_logs"),\u0020F.log(value)).otherwise(value))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("raw_step",\u0020F.col("scale")\u0020-\u0020quarters_earlier("scale",\u00201))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("step",\u0020raw_step\u0020-\u0020F.element_at(usual_steps,\u0020F.col("quarter")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumns({"noise":\u0020noise,\u0020"n_steps":\u0020F.count("step").over(series)})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where((F.col("n_steps")\u0020>=\u0020_MIN_STEPS)\u0020&\u0020(F.col("noise")\u0020>\u00200))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_level_break(threshold:\u0020float)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020before,\u0020after\u0020=\u0020(_typical(in_time().rangeBetween(*side))\u0020for\u0020side\u0020in\u0020((-4,\u0020-1),\u0020(0,\u00203)))
+\u0020\u0020\u0020\u0020score\u0020=\u0020F.abs("step")\u0020/\u0020F.col("noise")
+\u0020\u0020\u0020\u0020kept_share\u0020=\u0020F.try_divide(after\u0020-\u0020before,\u0020"step")
+\u0020\u0020\u0020\u0020levels\u0020=\u0020(F.when(F.col("in_logs"),\u0020F.exp(side)).otherwise(side)\u0020for\u0020side\u0020in\u0020(before,\u0020after))
+\u0020\u0020\u0020\u0020lasts\u0020=\u0020kept_share\u0020>\u0020_MIN_KEPT_SHARE
+\u0020\u0020\u0020\u0020return\u0020F.when((score\u0020>\u0020threshold)\u0020&\u0020lasts,\u0020_break("level",\u0020*levels,\u0020score))
+
+
+def\u0020_typical(window:\u0020WindowSpec)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020median\u0020of\u0020a\u0020window\u0020of\u0020three\u0020or\u0020four\u0020points;\u0020null\u0020for\u0020fewer."""
+\u0020\u0020\u0020\u0020total,\u0020low,\u0020high,\u0020n\u0020=\u0020(f("scale").over(window)\u0020for\u0020f\u0020in\u0020(F.sum,\u0020F.min,\u0020F.max,\u0020F.count))
+\u0020\u0020\u0020\u0020return\u0020F.when(n\u0020>\u00202,\u0020(total\u0020-\u0020low\u0020-\u0020high)\u0020/\u0020(n\u0020-\u00202))
+
+
+def\u0020_with_step_moments(steps:\u0020DataFrame,\u0020outlier_threshold:\u0020float,\u0020quarters:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020count,\u0020sum\u0020and\u0020sum\u0020of\u0020squares\u0020of\u0020the\u0020ordinary\u0020steps\u0020before,\u0020and\u0020from,\u0020each\u0020point.
+
+\u0020\u0020\u0020\u0020They\u0020are\u0020differences\u0020of\u0020running\u0020totals,\u0020whose\u0020cost\u0020does\u0020not\u0020grow\u0020with\u0020the\u0020width\u0020of\u0020the\u0020window.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020step\u0020=\u0020F.when(F.abs("step")\u0020<=\u0020outlier_threshold\u0020*\u0020F.col("noise"),\u0020F.col("step"))
+\u0020\u0020\u0020\u0020moments\u0020=\u0020{"n":\u0020F.count(step),\u0020"sum":\u0020F.sum(step),\u0020"squares":\u0020F.sum(step\u0020*\u0020step)}
+\u0020\u0020\u0020\u0020earlier\u0020=\u0020in_time().rowsBetween(Window.unboundedPreceding,\u0020-1)
+\u0020\u0020\u0020\u0020running\u0020=\u0020{name:\u0020F.coalesce(total.over(earlier),\u0020F.lit(0))\u0020for\u0020name,\u0020total\u0020in\u0020moments.items()}
+\u0020\u0020\u0020\u0020sides\u0020=\u0020{}
+\u0020\u0020\u0020\u0020for\u0020name,\u0020total\u0020in\u0020moments.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ahead\u0020=\u0020F.coalesce(F.lead(name,\u0020quarters).over(in_time()),\u0020total.over(whole_series()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sides[f"{name}_before"]\u0020=\u0020F.col(name)\u0020-\u0020F.lag(name,\u0020quarters,\u00200).over(in_time())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sides[f"{name}_after"]\u0020=\u0020ahead\u0020-\u0020F.col(name)
+\u0020\u0020\u0020\u0020return\u0020steps.withColumns(running).withColumns(sides)
+
+
+def\u0020_trend_break(threshold:\u0020float,\u0020quarters:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020def\u0020mean_and_error(side:\u0020str)\u0020->\u0020tuple[Column,\u0020Column]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020mean,\u0020square\u0020=\u0020(F.try_divide(f"{name}_{side}",\u0020f"n_{side}")\u0020for\u0020name\u0020in\u0020("sum",\u0020"squares"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020mean,\u0020F.try_divide(square\u0020-\u0020mean\u0020*\u0020mean,\u0020f"n_{side}")
+
+\u0020\u0020\u0020\u0020(before,\u0020error_before),\u0020(after,\u0020error_after)\u0020=\u0020map(mean_and_error,\u0020("before",\u0020"after"))
+\u0020\u0020\u0020\u0020error\u0020=\u0020F.sqrt(F.greatest(error_before\u0020+\u0020error_after,\u0020(F.col("noise")\u0020/\u0020quarters)\u0020**\u00202))
+\u0020\u0020\u0020\u0020score\u0020=\u0020F.try_divide(F.abs(after\u0020-\u0020before),\u0020error)
+
+\u0020\u0020\u0020\u0020drift\u0020=\u0020F.avg(F.col("raw_step")\u0020-\u0020F.col("step")).over(whole_series())
+\u0020\u0020\u0020\u0020per_year\u0020=\u00204\u0020*\u0020F.when(F.col("in_logs"),\u0020F.col("value")).otherwise(1.0)
+\u0020\u0020\u0020\u0020found\u0020=\u0020_break("trend",\u0020per_year\u0020*\u0020(drift\u0020+\u0020before),\u0020per_year\u0020*\u0020(drift\u0020+\u0020after),\u0020score)
+\u0020\u0020\u0020\u0020return\u0020F.when((score\u0020>\u0020threshold)\u0020&\u0020(F.least("n_before",\u0020"n_after")\u0020*\u00202\u0020>\u0020quarters),\u0020found)
+
+
+def\u0020_break(kind:\u0020str,\u0020before:\u0020Column,\u0020after:\u0020Column,\u0020score:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(kind).alias("kind"),\u0020before.alias("before"),\u0020after.alias("after"),\u0020score.alias("score")
+\u0020\u0020\u0020\u0020)

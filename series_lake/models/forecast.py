@@ -1,94 +1,94 @@
-"""One autoregression, learnt from all series, that forecasts each series a year ahead."""
+"""One\u0020autoregression,\u0020learnt\u0020from\u0020all\u0020series,\u0020that\u0020forecasts\u0020each\u0020series\u0020a\u0020year\u0020ahead."""
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import\u0020numpy\u0020as\u0020np
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import materialize
-from series_lake.functions.numbers import finite_or_null
-from series_lake.operators.quarterly import in_time
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.functions.numbers\u0020import\u0020finite_or_null
+from\u0020series_lake.operators.quarterly\u0020import\u0020in_time
 
-_LAGS = 8
-_HORIZON = 4
-# An outcome this many standard deviations from its history is a spike or break, not a lesson.
-_MAX_SURPRISE = 8.0
-_RIDGE = 1.0
+_LAGS\u0020=\u00208
+_HORIZON\u0020=\u00204
+#\u0020An\u0020outcome\u0020this\u0020many\u0020standard\u0020deviations\u0020from\u0020its\u0020history\u0020is\u0020a\u0020spike\u0020or\u0020break,\u0020not\u0020a\u0020lesson.
+_MAX_SURPRISE\u0020=\u00208.0
+_RIDGE\u0020=\u00201.0
 
-_PAST = [f"past_{lag}" for lag in range(_LAGS)]
-_FUTURE = [f"future_{step}" for step in range(1, _HORIZON + 1)]
+_PAST\u0020=\u0020[f"past_{lag}"\u0020for\u0020lag\u0020in\u0020range(_LAGS)]
+_FUTURE\u0020=\u0020[f"future_{step}"\u0020for\u0020step\u0020in\u0020range(1,\u0020_HORIZON\u0020+\u00201)]
 
 
-def forecast_year(points: DataFrame, year: int = 2024) -> DataFrame:
-    """Forecast the quarters of ``year`` for each series that has the eight quarters before it.
+def\u0020forecast_year(points:\u0020DataFrame,\u0020year:\u0020int\u0020=\u00202024)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Forecast\u0020the\u0020quarters\u0020of\u0020``year``\u0020for\u0020each\u0020series\u0020that\u0020has\u0020the\u0020eight\u0020quarters\u0020before\u0020it.
 
-    Only points before ``year`` reach the model. ``baseline`` is the same quarter a year earlier and
-    ``actual`` the held-out point, so the result shows how much the model gains.
+\u0020\u0020\u0020\u0020Only\u0020points\u0020before\u0020``year``\u0020reach\u0020the\u0020model.\u0020``baseline``\u0020is\u0020the\u0020same\u0020quarter\u0020a\u0020year\u0020earlier\u0020and
+\u0020\u0020\u0020\u0020``actual``\u0020the\u0020held-out\u0020point,\u0020so\u0020the\u0020result\u0020shows\u0020how\u0020much\u0020the\u0020model\u0020gains.
 
-    Every unbroken stretch of twelve quarters is an example, standardised by its first eight so that
-    series of all sizes count alike. The model predicts the change from the last known point.
-    """
-    known = points.where(F.col("year") < year)
-    windows = materialize(_windows(known))
-    features = [f"coalesce(try_divide({name} - past_0, spread), 0)" for name in _PAST[1:]] + ["1"]
-    targets = [f"try_divide({name} - past_0, spread)" for name in _FUTURE]
-    plausible = " AND ".join(f"abs({target}) < {_MAX_SURPRISE}" for target in targets)
-    weights = ridge_regression(windows.where("has_future").where(plausible), features, targets)
+\u0020\u0020\u0020\u0020Every\u0020unbroken\u0020stretch\u0020of\u0020twelve\u0020quarters\u0020is\u0020an\u0020example,\u0020standardised\u0020by\u0020its\u0020first\u0020eight\u0020so\u0020that
+\u0020\u0020\u0020\u0020series\u0020of\u0020all\u0020sizes\u0020count\u0020alike.\u0020The\u0020model\u0020predicts\u0020the\u0020change\u0020from\u0020the\u0020last\u0020known\u0020point.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020known\u0020=\u0020points.where(F.col("year")\u0020<\u0020year)
+\u0020\u0020\u0020\u0020windows\u0020=\u0020materialize(_windows(known))
+\u0020\u0020\u0020\u0020features\u0020=\u0020[f"coalesce(try_divide({name}\u0020-\u0020past_0,\u0020spread),\u00200)"\u0020for\u0020name\u0020in\u0020_PAST[1:]]\u0020+\u0020["1"]
+\u0020\u0020\u0020\u0020targets\u0020=\u0020[f"try_divide({name}\u0020-\u0020past_0,\u0020spread)"\u0020for\u0020name\u0020in\u0020_FUTURE]
+\u0020\u0020\u0020\u0020plausible\u0020=\u0020"\u0020AND\u0020".join(f"abs({target})\u0020<\u0020{_MAX_SURPRISE}"\u0020for\u0020target\u0020in\u0020targets)
+\u0020\u0020\u0020\u0020weights\u0020=\u0020ridge_regression(windows.where("has_future").where(plausible),\u0020features,\u0020targets)
 
-    last_known = windows.where((F.col("year") == year - 1) & (F.col("quarter") == 4))
-    quarters = []
-    for step, column in enumerate(weights.T, start=1):
-        change = F.expr(" + ".join(f"{w:.17e} * {x}" for w, x in zip(column, features)))
-        forecast = F.col("past_0") + F.zeroifnull(F.col("spread") * change)
-        quarters.append(
-            F.struct(
-                F.lit(step).alias("quarter"),
-                forecast.alias("forecast"),
-                F.col(_PAST[_HORIZON - step]).alias("baseline"),
-            )
-        )
-    actuals = points.where(F.col("year") == year).select(
-        "series_id", "quarter", F.col("value").alias("actual")
-    )
-    forecasts = last_known.select("series_id", F.inline(F.array(*quarters)))
-    return forecasts.join(actuals, ["series_id", "quarter"], "left")
+\u0020\u0020\u0020\u0020last_known\u0020=\u0020windows.where((F.col("year")\u0020==\u0020year\u0020-\u00201)\u0020&\u0020(F.col("quarter")\u0020==\u00204))
+\u0020\u0020\u0020\u0020quarters\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020step,\u0020column\u0020in\u0020enumerate(weights.T,\u0020start=1):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020change\u0020=\u0020F.expr("\u0020+\u0020".join(f"{w:.17e}\u0020*\u0020{x}"\u0020for\u0020w,\u0020x\u0020in\u0020zip(column,\u0020features)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020forecast\u0020=\u0020F.col("past_0")\u0020+\u0020F.zeroifnull(F.col("spread")\u0020*\u0020change)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarters.append(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(step).alias("quarter"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020forecast.alias("forecast"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(_PAST[_HORIZON\u0020-\u0020step]).alias("baseline"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020actuals\u0020=\u0020points.where(F.col("year")\u0020==\u0020year).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",\u0020"quarter",\u0020F.col("value").alias("actual")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020forecasts\u0020=\u0020last_known.select("series_id",\u0020F.inline(F.array(*quarters)))
+\u0020\u0020\u0020\u0020return\u0020forecasts.join(actuals,\u0020["series_id",\u0020"quarter"],\u0020"left")
 
 
-def ridge_regression(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> np.ndarray:
-    """Weights with a row per feature and a column per target; both are given as SQL expressions.
+def\u0020ridge_regression(rows:\u0020DataFrame,\u0020features:\u0020Sequence[str],\u0020targets:\u0020Sequence[str])\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020"""Weights\u0020with\u0020a\u0020row\u0020per\u0020feature\u0020and\u0020a\u0020column\u0020per\u0020target;\u0020both\u0020are\u0020given\u0020as\u0020SQL\u0020expressions.
 
-    One aggregation sums the normal equations of all targets. Without rows, all weights are zero.
-    """
-    terms = [*features, *targets]
-    named = rows.selectExpr(*(f"double({term}) AS t{i}" for i, term in enumerate(terms)))
-    upper = np.triu_indices(len(features), m=len(terms))
-    products = np.zeros((len(features), len(terms)))
-    products[upper] = named.selectExpr(
-        *(f"coalesce(sum(t{i} * t{j}), 0)" for i, j in zip(*upper))
-    ).first()
-    gram, moments = np.hsplit(products, [len(features)])
-    return np.linalg.solve(gram + np.triu(gram, 1).T + _RIDGE * np.eye(len(features)), moments)
+\u0020\u0020\u0020\u0020One\u0020aggregation\u0020sums\u0020the\u0020normal\u0020equations\u0020of\u0020all\u0020targets.\u0020Without\u0020rows,\u0020all\u0020weights\u0020are\u0020zero.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020terms\u0020=\u0020[*features,\u0020*targets]
+\u0020\u0020\u0020\u0020named\u0020=\u0020rows.selectExpr(*(f"double({term})\u0020AS\u0020t{i}"\u0020for\u0020i,\u0020term\u0020in\u0020enumerate(terms)))
+\u0020\u0020\u0020\u0020upper\u0020=\u0020np.triu_indices(len(features),\u0020m=len(terms))
+\u0020\u0020\u0020\u0020products\u0020=\u0020np.zeros((len(features),\u0020len(terms)))
+\u0020\u0020\u0020\u0020products[upper]\u0020=\u0020named.selectExpr(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(f"coalesce(sum(t{i}\u0020*\u0020t{j}),\u00200)"\u0020for\u0020i,\u0020j\u0020in\u0020zip(*upper))
+\u0020\u0020\u0020\u0020).first()
+\u0020\u0020\u0020\u0020gram,\u0020moments\u0020=\u0020np.hsplit(products,\u0020[len(features)])
+\u0020\u0020\u0020\u0020return\u0020np.linalg.solve(gram\u0020+\u0020np.triu(gram,\u00201).T\u0020+\u0020_RIDGE\u0020*\u0020np.eye(len(features)),\u0020moments)
 
 
-def _windows(points: DataFrame) -> DataFrame:
-    """Each point that ends eight unbroken quarters, with those and the next four as columns."""
-    tick = F.col("tick")
-    mean = f"({' + '.join(_PAST)}) / {_LAGS}"
-    squares = " + ".join(f"({name} - mean) * ({name} - mean)" for name in _PAST)
-    series = in_time()
-    return (
-        points.select(
-            "series_id",
-            "year",
-            "quarter",
-            (tick - F.lag(tick, _LAGS - 1).over(series) == _LAGS - 1).alias("has_past"),
-            (F.lead(tick, _HORIZON).over(series) - tick == _HORIZON).alias("has_future"),
-            *(F.lag("value", lag).over(series).alias(name) for lag, name in enumerate(_PAST)),
-            *(F.lead("value", n).over(series).alias(name) for n, name in enumerate(_FUTURE, 1)),
-        )
-        .where("has_past")
-        .withColumn("mean", F.expr(mean))
-        .withColumn("spread", F.expr(f"sqrt(({squares}) / {_LAGS})"))
-        .withColumn("spread", finite_or_null("spread"))
-    )
+def\u0020_windows(points:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020point\u0020that\u0020ends\u0020eight\u0020unbroken\u0020quarters,\u0020with\u0020those\u0020and\u0020the\u0020next\u0020four\u0020as\u0020columns."""
+\u0020\u0020\u0020\u0020tick\u0020=\u0020F.col("tick")
+\u0020\u0020\u0020\u0020mean\u0020=\u0020f"({'\u0020+\u0020'.join(_PAST)})\u0020/\u0020{_LAGS}"
+\u0020\u0020\u0020\u0020squares\u0020=\u0020"\u0020+\u0020".join(f"({name}\u0020-\u0020mean)\u0020*\u0020({name}\u0020-\u0020mean)"\u0020for\u0020name\u0020in\u0020_PAST)
+\u0020\u0020\u0020\u0020series\u0020=\u0020in_time()
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"quarter",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(tick\u0020-\u0020F.lag(tick,\u0020_LAGS\u0020-\u00201).over(series)\u0020==\u0020_LAGS\u0020-\u00201).alias("has_past"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.lead(tick,\u0020_HORIZON).over(series)\u0020-\u0020tick\u0020==\u0020_HORIZON).alias("has_future"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(F.lag("value",\u0020lag).over(series).alias(name)\u0020for\u0020lag,\u0020name\u0020in\u0020enumerate(_PAST)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(F.lead("value",\u0020n).over(series).alias(name)\u0020for\u0020n,\u0020name\u0020in\u0020enumerate(_FUTURE,\u00201)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where("has_past")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("mean",\u0020F.expr(mean))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("spread",\u0020F.expr(f"sqrt(({squares})\u0020/\u0020{_LAGS})"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("spread",\u0020finite_or_null("spread"))
+\u0020\u0020\u0020\u0020)

@@ -1,168 +1,168 @@
-"""Find the series that moved most alike, without comparing every series with every other.
+"""Find\u0020the\u0020series\u0020that\u0020moved\u0020most\u0020alike,\u0020without\u0020comparing\u0020every\u0020series\u0020with\u0020every\u0020other.
 
-This is an inverted-file search. Sampled shapes serve as pivots, each shape is filed in the cell of
-its closest pivot, and a shape is only compared with those in its few closest cells. How many cells
-that takes depends on the data, so it is measured on a sample whose exact neighbours are found first.
+This\u0020is\u0020an\u0020inverted-file\u0020search.\u0020Sampled\u0020shapes\u0020serve\u0020as\u0020pivots,\u0020each\u0020shape\u0020is\u0020filed\u0020in\u0020the\u0020cell\u0020of
+its\u0020closest\u0020pivot,\u0020and\u0020a\u0020shape\u0020is\u0020only\u0020compared\u0020with\u0020those\u0020in\u0020its\u0020few\u0020closest\u0020cells.\u0020How\u0020many\u0020cells
+that\u0020takes\u0020depends\u0020on\u0020the\u0020data,\u0020so\u0020it\u0020is\u0020measured\u0020on\u0020a\u0020sample\u0020whose\u0020exact\u0020neighbours\u0020are\u0020found\u0020first.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from series_lake.execution import as_lookup, materialize
-from series_lake.sources.tables import empty_table
-
-MAX_PIVOTS = 32_768
-CALIBRATION_SHAPES = 500
-_MATRIX_CELLS = 1 << 24
-_COPY_DECIMALS = 11
-_NEIGHBORS = "series_id string, neighbor_id string, correlation double"
-
-
-def nearest_neighbors(
-    shapes: DataFrame, k: int = 5, recall: float = 0.97, block_rows: int = 4096
-) -> DataFrame:
-    """Up to ``k`` neighbours per series with their exact correlation; about ``recall`` of the best.
-
-    Copies of one shape are searched for once, and only ``k + 1`` of them are filed, as further ones
-    could not change anyone's correlations. Crowded cells are cut into blocks of ``block_rows``.
-    """
-    spark = shapes.sparkSession
-    rounded = F.transform("shape", lambda x: F.rint(x * 10**_COPY_DECIMALS).cast("bigint"))
-    shapes = materialize(shapes.withColumn("shape_id", F.md5(rounded.cast("string"))))
-    filed = materialize(_top(shapes, k + 1, "shape_id", F.asc("series_id")))
-    distinct = filed.where(F.col("place") == 1)
-    n_distinct = distinct.count()
-    if not n_distinct:
-        return empty_table(spark, _NEIGHBORS)
-
-    # Shape ids are hashes, so both ends of their order are random samples of a fixed size.
-    n_pivots = min(math.isqrt(n_distinct), MAX_PIVOTS)
-    pivots, trials = (
-        spark.sparkContext.broadcast(_matrix(distinct.orderBy(order).limit(n).toArrow()["shape"]))
-        for order, n in ((F.asc("shape_id"), n_pivots), (F.desc("shape_id"), CALIBRATION_SHAPES))
-    )
-    n_probes = _probes_needed(filed, pivots, trials, k, recall)
-    routed = materialize(filed.withColumn("cells", _closest_cells(pivots, n_probes)))
-
-    found = _top(_search(routed, k + 1, block_rows), k + 1, "shape_id", F.desc("correlation"), "id")
-    closest = found.groupBy("shape_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "id", "correlation"))).alias("closest")
-    )
-    others = F.slice(F.filter("closest", lambda entry: entry["id"] != F.col("series_id")), 1, k)
-    return (
-        shapes.join(as_lookup(closest), "shape_id")
-        .select("series_id", F.inline(others))
-        .select("series_id", F.col("id").alias("neighbor_id"), "correlation")
-    )
-
-
-def _probes_needed(
-    filed: DataFrame, pivots: Broadcast, trials: Broadcast, k: int, recall: float
-) -> int:
-    """How many cells the trial shapes must look into to meet that share of their true neighbours."""
-
-    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            candidates = _matrix(batch["shape"])
-            rows, correlations = _most_correlated(trials.value, candidates, k + 1)
-            cells, _ = _most_correlated(candidates[rows.ravel()], pivots.value, 1)
-            trial = np.repeat(np.arange(len(rows)), rows.shape[1])
-            yield pa.record_batch(
-                {"trial": trial, "cell": cells.ravel(), "correlation": correlations.ravel()}
-            )
-
-    matches = filed.select("shape").mapInArrow(
-        best_matches, "trial bigint, cell bigint, correlation double"
-    )
-    # The best match of a trial shape is itself.
-    truth = _top(matches, k + 1, "trial", F.desc("correlation")).where("place > 1").toArrow()
-    if not truth.num_rows:
-        return 1
-    depth = np.argsort(np.argsort(-trials.value @ pivots.value.T, axis=1), axis=1) + 1
-    return int(np.quantile(depth[truth["trial"], truth["cell"]], recall, method="higher"))
-
-
-def _closest_cells(pivots: Broadcast, n_probes: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def closest_cells(shapes: pa.Array) -> pa.Array:
-        cells, _ = _most_correlated(_matrix(shapes), pivots.value, n_probes)
-        offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
-
-    return closest_cells("shape")
-
-
-def _search(routed: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Within each cell, let every block of seekers meet every block of members."""
-
-    def best_in_block(seekers: pa.Table, members: pa.Table) -> pa.Table:
-        if not (seekers.num_rows and members.num_rows):
-            return pa.table({})
-        rows, scores = _most_correlated(_matrix(seekers["shape"]), _matrix(members["shape"]), k)
-        return pa.table(
-            {
-                "shape_id": seekers["id"].take(np.repeat(np.arange(len(rows)), rows.shape[1])),
-                "id": members["id"].take(rows.ravel()),
-                "correlation": scores.ravel(),
-            }
-        )
-
-    visits = routed.select("*", F.posexplode("cells").alias("probe", "cell"))
-    is_seeker, is_member = F.col("place") == 1, F.col("probe") == 0
-    n_blocks = visits.groupBy("cell").agg(
-        (F.floor(F.count_if(is_seeker) / block_rows) + 1).alias("seeker_blocks"),
-        (F.floor(F.count_if(is_member) / block_rows) + 1).alias("member_blocks"),
-    )
-    visits = visits.join(as_lookup(n_blocks), "cell")
-    seekers, members = (
-        visits.where(role)
-        .select(
-            F.col(identity).alias("id"),
-            F.col("shape").alias("shape"),
-            F.col("cell").alias("cell"),
-            F.pmod(F.xxhash64(identity), f"{own}_blocks").alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-        )
-        .groupBy("cell", "seeker_block", "member_block")
-        for role, identity, own, other in (
-            (is_seeker, "shape_id", "seeker", "member"),
-            (is_member, "series_id", "member", "seeker"),
-        )
-    )
-    return seekers.cogroup(members).applyInArrow(
-        best_in_block, "shape_id string, id string, correlation double"
-    )
-
-
-def _top(rows: DataFrame, n: int, group: str, *order: Column | str) -> DataFrame:
-    """The first rows of each group. Spark applies the limit in every task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
-
-
-def _matrix(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if isinstance(shapes, pa.ChunkedArray):
-        shapes = shapes.combine_chunks()
-    return shapes.flatten().to_numpy().reshape(len(shapes), -1)
-
-
-def _most_correlated(
-    seekers: np.ndarray, members: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each seeker, the row numbers and correlations of its ``k`` best members, best first."""
-    k = min(k, len(members))
-    step = max(1, _MATRIX_CELLS // len(members))
-    rows, scores = [], []
-    for start in range(0, len(seekers), step):
-        products = seekers[start : start + step] @ members.T
-        best = np.argpartition(products, -k, axis=1)[:, -k:]
-        order = np.argsort(-np.take_along_axis(products, best, axis=1), axis=1)
-        rows.append(np.take_along_axis(best, order, axis=1))
-        scores.append(np.take_along_axis(products, rows[-1], axis=1))
-    return np.concatenate(rows), np.clip(np.concatenate(scores) / members.shape[1], -1, 1)
+import\u0020math
+from\u0020collections.abc\u0020import\u0020Iterator
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark\u0020import\u0020Broadcast
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020materialize
+from\u0020series_lake.sources.tables\u0020import\u0020empty_table
+
+MAX_PIVOTS\u0020=\u002032_768
+CALIBRATION_SHAPES\u0020=\u0020500
+_MATRIX_CELLS\u0020=\u00201\u0020<<\u002024
+_COPY_DECIMALS\u0020=\u002011
+_NEIGHBORS\u0020=\u0020"series_id\u0020string,\u0020neighbor_id\u0020string,\u0020correlation\u0020double"
+
+
+def\u0020nearest_neighbors(
+\u0020\u0020\u0020\u0020shapes:\u0020DataFrame,\u0020k:\u0020int\u0020=\u00205,\u0020recall:\u0020float\u0020=\u00200.97,\u0020block_rows:\u0020int\u0020=\u00204096
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Up\u0020to\u0020``k``\u0020neighbours\u0020per\u0020series\u0020with\u0020their\u0020exact\u0020correlation;\u0020about\u0020``recall``\u0020of\u0020the\u0020best.
+
+\u0020\u0020\u0020\u0020Copies\u0020of\u0020one\u0020shape\u0020are\u0020searched\u0020for\u0020once,\u0020and\u0020only\u0020``k\u0020+\u00201``\u0020of\u0020them\u0020are\u0020filed,\u0020as\u0020further\u0020ones
+\u0020\u0020\u0020\u0020could\u0020not\u0020change\u0020anyone's\u0020correlations.\u0020Crowded\u0020cells\u0020are\u0020cut\u0020into\u0020blocks\u0020of\u0020``block_rows``.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020spark\u0020=\u0020shapes.sparkSession
+\u0020\u0020\u0020\u0020rounded\u0020=\u0020F.transform("shape",\u0020lambda\u0020x:\u0020F.rint(x\u0020*\u002010**_COPY_DECIMALS).cast("bigint"))
+\u0020\u0020\u0020\u0020shapes\u0020=\u0020materialize(shapes.withColumn("shape_id",\u0020F.md5(rounded.cast("string"))))
+\u0020\u0020\u0020\u0020filed\u0020=\u0020materialize(_top(shapes,\u0020k\u0020+\u00201,\u0020"shape_id",\u0020F.asc("series_id")))
+\u0020\u0020\u0020\u0020distinct\u0020=\u0020filed.where(F.col("place")\u0020==\u00201)
+\u0020\u0020\u0020\u0020n_distinct\u0020=\u0020distinct.count()
+\u0020\u0020\u0020\u0020if\u0020not\u0020n_distinct:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020empty_table(spark,\u0020_NEIGHBORS)
+
+\u0020\u0020\u0020\u0020#\u0020Shape\u0020ids\u0020are\u0020hashes,\u0020so\u0020both\u0020ends\u0020of\u0020their\u0020order\u0020are\u0020random\u0020samples\u0020of\u0020a\u0020fixed\u0020size.
+\u0020\u0020\u0020\u0020n_pivots\u0020=\u0020min(math.isqrt(n_distinct),\u0020MAX_PIVOTS)
+\u0020\u0020\u0020\u0020pivots,\u0020trials\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.sparkContext.broadcast(_matrix(distinct.orderBy(order).limit(n).toArrow()["shape"]))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020order,\u0020n\u0020in\u0020((F.asc("shape_id"),\u0020n_pivots),\u0020(F.desc("shape_id"),\u0020CALIBRATION_SHAPES))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020n_probes\u0020=\u0020_probes_needed(filed,\u0020pivots,\u0020trials,\u0020k,\u0020recall)
+\u0020\u0020\u0020\u0020routed\u0020=\u0020materialize(filed.withColumn("cells",\u0020_closest_cells(pivots,\u0020n_probes)))
+
+\u0020\u0020\u0020\u0020found\u0020=\u0020_top(_search(routed,\u0020k\u0020+\u00201,\u0020block_rows),\u0020k\u0020+\u00201,\u0020"shape_id",\u0020F.desc("correlation"),\u0020"id")
+\u0020\u0020\u0020\u0020closest\u0020=\u0020found.groupBy("shape_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sort_array(F.collect_list(F.struct("place",\u0020"id",\u0020"correlation"))).alias("closest")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020others\u0020=\u0020F.slice(F.filter("closest",\u0020lambda\u0020entry:\u0020entry["id"]\u0020!=\u0020F.col("series_id")),\u00201,\u0020k)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shapes.join(as_lookup(closest),\u0020"shape_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id",\u0020F.inline(others))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id",\u0020F.col("id").alias("neighbor_id"),\u0020"correlation")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_probes_needed(
+\u0020\u0020\u0020\u0020filed:\u0020DataFrame,\u0020pivots:\u0020Broadcast,\u0020trials:\u0020Broadcast,\u0020k:\u0020int,\u0020recall:\u0020float
+)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020"""How\u0020many\u0020cells\u0020the\u0020trial\u0020shapes\u0020must\u0020look\u0020into\u0020to\u0020meet\u0020that\u0020share\u0020of\u0020their\u0020true\u0020neighbours."""
+
+\u0020\u0020\u0020\u0020def\u0020best_matches(batches:\u0020Iterator[pa.RecordBatch])\u0020->\u0020Iterator[pa.RecordBatch]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020candidates\u0020=\u0020_matrix(batch["shape"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows,\u0020correlations\u0020=\u0020_most_correlated(trials.value,\u0020candidates,\u0020k\u0020+\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cells,\u0020_\u0020=\u0020_most_correlated(candidates[rows.ravel()],\u0020pivots.value,\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020trial\u0020=\u0020np.repeat(np.arange(len(rows)),\u0020rows.shape[1])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pa.record_batch(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"trial":\u0020trial,\u0020"cell":\u0020cells.ravel(),\u0020"correlation":\u0020correlations.ravel()}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020matches\u0020=\u0020filed.select("shape").mapInArrow(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_matches,\u0020"trial\u0020bigint,\u0020cell\u0020bigint,\u0020correlation\u0020double"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020#\u0020The\u0020best\u0020match\u0020of\u0020a\u0020trial\u0020shape\u0020is\u0020itself.
+\u0020\u0020\u0020\u0020truth\u0020=\u0020_top(matches,\u0020k\u0020+\u00201,\u0020"trial",\u0020F.desc("correlation")).where("place\u0020>\u00201").toArrow()
+\u0020\u0020\u0020\u0020if\u0020not\u0020truth.num_rows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u00201
+\u0020\u0020\u0020\u0020depth\u0020=\u0020np.argsort(np.argsort(-trials.value\u0020@\u0020pivots.value.T,\u0020axis=1),\u0020axis=1)\u0020+\u00201
+\u0020\u0020\u0020\u0020return\u0020int(np.quantile(depth[truth["trial"],\u0020truth["cell"]],\u0020recall,\u0020method="higher"))
+
+
+def\u0020_closest_cells(pivots:\u0020Broadcast,\u0020n_probes:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020@F.arrow_udf("array<bigint>")
+\u0020\u0020\u0020\u0020def\u0020closest_cells(shapes:\u0020pa.Array)\u0020->\u0020pa.Array:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cells,\u0020_\u0020=\u0020_most_correlated(_matrix(shapes),\u0020pivots.value,\u0020n_probes)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020offsets\u0020=\u0020np.arange(0,\u0020cells.size\u0020+\u00201,\u0020cells.shape[1],\u0020dtype=np.int32)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020pa.ListArray.from_arrays(offsets,\u0020cells.ravel())
+
+\u0020\u0020\u0020\u0020return\u0020closest_cells("shape")
+
+
+def\u0020_search(routed:\u0020DataFrame,\u0020k:\u0020int,\u0020block_rows:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Within\u0020each\u0020cell,\u0020let\u0020every\u0020block\u0020of\u0020seekers\u0020meet\u0020every\u0020block\u0020of\u0020members."""
+
+\u0020\u0020\u0020\u0020def\u0020best_in_block(seekers:\u0020pa.Table,\u0020members:\u0020pa.Table)\u0020->\u0020pa.Table:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020(seekers.num_rows\u0020and\u0020members.num_rows):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020pa.table({})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows,\u0020scores\u0020=\u0020_most_correlated(_matrix(seekers["shape"]),\u0020_matrix(members["shape"]),\u0020k)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020pa.table(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"shape_id":\u0020seekers["id"].take(np.repeat(np.arange(len(rows)),\u0020rows.shape[1])),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"id":\u0020members["id"].take(rows.ravel()),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"correlation":\u0020scores.ravel(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020visits\u0020=\u0020routed.select("*",\u0020F.posexplode("cells").alias("probe",\u0020"cell"))
+\u0020\u0020\u0020\u0020is_seeker,\u0020is_member\u0020=\u0020F.col("place")\u0020==\u00201,\u0020F.col("probe")\u0020==\u00200
+\u0020\u0020\u0020\u0020n_blocks\u0020=\u0020visits.groupBy("cell").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.floor(F.count_if(is_seeker)\u0020/\u0020block_rows)\u0020+\u00201).alias("seeker_blocks"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.floor(F.count_if(is_member)\u0020/\u0020block_rows)\u0020+\u00201).alias("member_blocks"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020visits\u0020=\u0020visits.join(as_lookup(n_blocks),\u0020"cell")
+\u0020\u0020\u0020\u0020seekers,\u0020members\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020visits.where(role)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col(identity).alias("id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("shape").alias("shape"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("cell").alias("cell"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.pmod(F.xxhash64(identity),\u0020f"{own}_blocks").alias(f"{own}_block"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.explode(F.sequence(F.lit(0),\u0020F.col(f"{other}_blocks")\u0020-\u00201)).alias(f"{other}_block"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("cell",\u0020"seeker_block",\u0020"member_block")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020role,\u0020identity,\u0020own,\u0020other\u0020in\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(is_seeker,\u0020"shape_id",\u0020"seeker",\u0020"member"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(is_member,\u0020"series_id",\u0020"member",\u0020"seeker"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020seekers.cogroup(members).applyInArrow(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_in_block,\u0020"shape_id\u0020string,\u0020id\u0020string,\u0020correlation\u0020double"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_top(rows:\u0020DataFrame,\u0020n:\u0020int,\u0020group:\u0020str,\u0020*order:\u0020Column\u0020|\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020rows\u0020of\u0020each\u0020group.\u0020Spark\u0020applies\u0020the\u0020limit\u0020in\u0020every\u0020task\u0020before\u0020it\u0020shuffles."""
+\u0020\u0020\u0020\u0020place\u0020=\u0020F.row_number().over(Window.partitionBy(group).orderBy(*order))
+\u0020\u0020\u0020\u0020return\u0020rows.withColumn("place",\u0020place).where(F.col("place")\u0020<=\u0020n)
+
+
+def\u0020_matrix(shapes:\u0020pa.Array\u0020|\u0020pa.ChunkedArray)\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020if\u0020isinstance(shapes,\u0020pa.ChunkedArray):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shapes\u0020=\u0020shapes.combine_chunks()
+\u0020\u0020\u0020\u0020return\u0020shapes.flatten().to_numpy().reshape(len(shapes),\u0020-1)
+
+
+def\u0020_most_correlated(
+\u0020\u0020\u0020\u0020seekers:\u0020np.ndarray,\u0020members:\u0020np.ndarray,\u0020k:\u0020int
+)\u0020->\u0020tuple[np.ndarray,\u0020np.ndarray]:
+\u0020\u0020\u0020\u0020"""For\u0020each\u0020seeker,\u0020the\u0020row\u0020numbers\u0020and\u0020correlations\u0020of\u0020its\u0020``k``\u0020best\u0020members,\u0020best\u0020first."""
+\u0020\u0020\u0020\u0020k\u0020=\u0020min(k,\u0020len(members))
+\u0020\u0020\u0020\u0020step\u0020=\u0020max(1,\u0020_MATRIX_CELLS\u0020//\u0020len(members))
+\u0020\u0020\u0020\u0020rows,\u0020scores\u0020=\u0020[],\u0020[]
+\u0020\u0020\u0020\u0020for\u0020start\u0020in\u0020range(0,\u0020len(seekers),\u0020step):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020products\u0020=\u0020seekers[start\u0020:\u0020start\u0020+\u0020step]\u0020@\u0020members.T
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best\u0020=\u0020np.argpartition(products,\u0020-k,\u0020axis=1)[:,\u0020-k:]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order\u0020=\u0020np.argsort(-np.take_along_axis(products,\u0020best,\u0020axis=1),\u0020axis=1)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.append(np.take_along_axis(best,\u0020order,\u0020axis=1))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scores.append(np.take_along_axis(products,\u0020rows[-1],\u0020axis=1))
+\u0020\u0020\u0020\u0020return\u0020np.concatenate(rows),\u0020np.clip(np.concatenate(scores)\u0020/\u0020members.shape[1],\u0020-1,\u00201)

@@ -1,63 +1,63 @@
-"""Learn from past snapshots how likely each published value is to be revised in the next."""
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from series_lake.execution import materialize
-from series_lake.functions.numbers import is_finite
-from series_lake.operators.revisions import FEED_CELL
-
-_FEATURES = ["age_band", "preliminary", "corrected"]
-_OLDEST_AGE_YEARS = 64
-_AGE_BANDS_PER_DOUBLING = 3
-_PRIOR_EXAMPLES = 20
-
-
-def predict_revisions(cells: DataFrame) -> DataFrame:
-    """Score the cells of each feed's last pair of snapshots, and say which were ``revised``.
-
-    Offices revise recent figures and those they marked as preliminary. The model is the revision
-    rate per age band and footnote in all earlier pairs. A thinly observed rate is pulled toward
-    that of its age band, and that toward the overall rate, so scores are calibrated chances.
-
-    Features come from the earlier snapshot of a pair alone, so no last snapshot affects a score.
-    """
-    examples = materialize(_examples(cells))
-    learnt = ~F.col("is_last_pair")
-    counts = materialize(
-        examples.groupBy(*_FEATURES).agg(
-            F.count_if(learnt).alias("n"), F.count_if(learnt & F.col("revised")).alias("n_revised")
-        )
-    )
-    overall = counts.select((F.sum("n_revised") + 1) / (F.sum("n") + 2)).scalar()
-    band = Window.partitionBy("age_band")
-    band_rate = _shrunk(F.sum("n_revised").over(band), F.sum("n").over(band), overall)
-    score = _shrunk(F.col("n_revised"), F.col("n"), band_rate)
-    model = counts.select(*_FEATURES, score.alias("score"))
-    # The model has at most one row per age band and status: fewer than a hundred.
-    scored = examples.where("is_last_pair").join(F.broadcast(model), _FEATURES)
-    return scored.select(*FEED_CELL, "score", "revised")
-
-
-def _examples(cells: DataFrame) -> DataFrame:
-    """The cells that have a finite value in a snapshot and in their feed's next one."""
-    by_date = Window.partitionBy(*FEED_CELL).orderBy("ingest_date")
-    in_next = F.lead("ingest_date").over(by_date) == F.col("next_date")
-    years_old = F.year("ingest_date") - F.col("year").cast("bigint")
-    bounded = F.least(F.greatest(years_old, F.lit(0)), F.lit(_OLDEST_AGE_YEARS))
-    return (
-        cells.withColumn("next_value", F.when(in_next, F.lead("value").over(by_date)))
-        .where(is_finite("value") & is_finite("next_value"))
-        .select(
-            *FEED_CELL,
-            F.floor(_AGE_BANDS_PER_DOUBLING * F.log2(bounded + 1)).alias("age_band"),
-            "preliminary",
-            "corrected",
-            (F.col("value") != F.col("next_value")).alias("revised"),
-            (F.col("age") == 1).alias("is_last_pair"),
-        )
-    )
-
-
-def _shrunk(n_revised: Column, n: Column, prior: Column) -> Column:
-    return (n_revised + _PRIOR_EXAMPLES * prior) / (n + _PRIOR_EXAMPLES)
+"""Learn\u0020from\u0020past\u0020snapshots\u0020how\u0020likely\u0020each\u0020published\u0020value\u0020is\u0020to\u0020be\u0020revised\u0020in\u0020the\u0020next."""
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.functions.numbers\u0020import\u0020is_finite
+from\u0020series_lake.operators.revisions\u0020import\u0020FEED_CELL
+
+_FEATURES\u0020=\u0020["age_band",\u0020"preliminary",\u0020"corrected"]
+_OLDEST_AGE_YEARS\u0020=\u002064
+_AGE_BANDS_PER_DOUBLING\u0020=\u00203
+_PRIOR_EXAMPLES\u0020=\u002020
+
+
+def\u0020predict_revisions(cells:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Score\u0020the\u0020cells\u0020of\u0020each\u0020feed's\u0020last\u0020pair\u0020of\u0020snapshots,\u0020and\u0020say\u0020which\u0020were\u0020``revised``.
+
+\u0020\u0020\u0020\u0020Offices\u0020revise\u0020recent\u0020figures\u0020and\u0020those\u0020they\u0020marked\u0020as\u0020preliminary.\u0020The\u0020model\u0020is\u0020the\u0020revision
+\u0020\u0020\u0020\u0020rate\u0020per\u0020age\u0020band\u0020and\u0020footnote\u0020in\u0020all\u0020earlier\u0020pairs.\u0020A\u0020thinly\u0020observed\u0020rate\u0020is\u0020pulled\u0020toward
+\u0020\u0020\u0020\u0020that\u0020of\u0020its\u0020age\u0020band,\u0020and\u0020that\u0020toward\u0020the\u0020overall\u0020rate,\u0020so\u0020scores\u0020are\u0020calibrated\u0020chances.
+
+\u0020\u0020\u0020\u0020Features\u0020come\u0020from\u0020the\u0020earlier\u0020snapshot\u0020of\u0020a\u0020pair\u0020alone,\u0020so\u0020no\u0020last\u0020snapshot\u0020affects\u0020a\u0020score.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020examples\u0020=\u0020materialize(_examples(cells))
+\u0020\u0020\u0020\u0020learnt\u0020=\u0020~F.col("is_last_pair")
+\u0020\u0020\u0020\u0020counts\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020examples.groupBy(*_FEATURES).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(learnt).alias("n"),\u0020F.count_if(learnt\u0020&\u0020F.col("revised")).alias("n_revised")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020overall\u0020=\u0020counts.select((F.sum("n_revised")\u0020+\u00201)\u0020/\u0020(F.sum("n")\u0020+\u00202)).scalar()
+\u0020\u0020\u0020\u0020band\u0020=\u0020Window.partitionBy("age_band")
+\u0020\u0020\u0020\u0020band_rate\u0020=\u0020_shrunk(F.sum("n_revised").over(band),\u0020F.sum("n").over(band),\u0020overall)
+\u0020\u0020\u0020\u0020score\u0020=\u0020_shrunk(F.col("n_revised"),\u0020F.col("n"),\u0020band_rate)
+\u0020\u0020\u0020\u0020model\u0020=\u0020counts.select(*_FEATURES,\u0020score.alias("score"))
+\u0020\u0020\u0020\u0020#\u0020The\u0020model\u0020has\u0020at\u0020most\u0020one\u0020row\u0020per\u0020age\u0020band\u0020and\u0020status:\u0020fewer\u0020than\u0020a\u0020hundred.
+\u0020\u0020\u0020\u0020scored\u0020=\u0020examples.where("is_last_pair").join(F.broadcast(model),\u0020_FEATURES)
+\u0020\u0020\u0020\u0020return\u0020scored.select(*FEED_CELL,\u0020"score",\u0020"revised")
+
+
+def\u0020_examples(cells:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020cells\u0020that\u0020have\u0020a\u0020finite\u0020value\u0020in\u0020a\u0020snapshot\u0020and\u0020in\u0020their\u0020feed's\u0020next\u0020one."""
+\u0020\u0020\u0020\u0020by_date\u0020=\u0020Window.partitionBy(*FEED_CELL).orderBy("ingest_date")
+\u0020\u0020\u0020\u0020in_next\u0020=\u0020F.lead("ingest_date").over(by_date)\u0020==\u0020F.col("next_date")
+\u0020\u0020\u0020\u0020years_old\u0020=\u0020F.year("ingest_date")\u0020-\u0020F.col("year").cast("bigint")
+\u0020\u0020\u0020\u0020bounded\u0020=\u0020F.least(F.greatest(years_old,\u0020F.lit(0)),\u0020F.lit(_OLDEST_AGE_YEARS))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cells.withColumn("next_value",\u0020F.when(in_next,\u0020F.lead("value").over(by_date)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(is_finite("value")\u0020&\u0020is_finite("next_value"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*FEED_CELL,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.floor(_AGE_BANDS_PER_DOUBLING\u0020*\u0020F.log2(bounded\u0020+\u00201)).alias("age_band"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"preliminary",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"corrected",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("value")\u0020!=\u0020F.col("next_value")).alias("revised"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("age")\u0020==\u00201).alias("is_last_pair"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_shrunk(n_revised:\u0020Column,\u0020n:\u0020Column,\u0020prior:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020(n_revised\u0020+\u0020_PRIOR_EXAMPLES\u0020*\u0020prior)\u0020/\u0020(n\u0020+\u0020_PRIOR_EXAMPLES)

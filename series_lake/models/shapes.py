@@ -1,62 +1,62 @@
-"""The shape of a series' recent history, free of its level and unit, and families of shapes."""
-
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from series_lake.execution import materialize, run_together
-from series_lake.functions.numbers import varies
-
-
-def recent_shapes(points: DataFrame, first_year: int = 2019, last_year: int = 2024) -> DataFrame:
-    """``series_id, shape``: the standardised points of the series that have them all and vary."""
-    return (
-        points.where(F.col("year").between(first_year, last_year))
-        .groupBy("series_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("tick", "value")))["value"].alias("values"),
-            F.avg("value").alias("mean"),
-            F.when(varies("value"), F.stddev_pop("value")).alias("spread"),
-        )
-        .where(F.size("values") == 4 * (last_year - first_year + 1))
-        .where(F.col("spread") > 0)
-        .select(
-            "series_id",
-            F.transform("values", lambda x: (x - F.col("mean")) / F.col("spread")).alias("shape"),
-        )
-    )
-
-
-def cluster_shapes(shapes: DataFrame, k: int = 6, n_starts: int = 3) -> DataFrame:
-    """Each shape's k-means ``cluster`` and its ``distance`` from that cluster's mean.
-
-    A start can waste a centre on a few spiky series, so several run side by side and the tightest
-    result is kept. With fewer than ``k`` different shapes, each gets a cluster of its own.
-    """
-    shapes = materialize(shapes)
-    different = shapes.select("shape").distinct().take(k)
-    if len(different) < 2:
-        return shapes.select("series_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    assigned = _best_k_means(shapes, len(different), n_starts)
-
-    mean = F.array(*(F.avg(F.get("shape", index)) for index in range(len(different[0].shape))))
-    centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
-    squares = F.zip_with("shape", "centre", lambda x, centre: (x - centre) * (x - centre))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There are at most k centres.
-    return assigned.join(F.broadcast(centres), "cluster").select(
-        "series_id", "cluster", distance.alias("distance")
-    )
-
-
-def _best_k_means(shapes: DataFrame, k: int, n_starts: int) -> DataFrame:
-    vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    # Training fails if seeding finds fewer than k centres. Among many copies of one shape, a
-    # seeding step may find just one.
-    settings = {"k": k, "initSteps": k - 1, "tol": 1e-2, "predictionCol": "cluster"}
-    fits = (partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(n_starts))
-    models = run_together(shapes.sparkSession, *fits)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+"""The\u0020shape\u0020of\u0020a\u0020series'\u0020recent\u0020history,\u0020free\u0020of\u0020its\u0020level\u0020and\u0020unit,\u0020and\u0020families\u0020of\u0020shapes."""
+
+from\u0020functools\u0020import\u0020partial
+
+from\u0020pyspark.ml.clustering\u0020import\u0020KMeans
+from\u0020pyspark.ml.functions\u0020import\u0020array_to_vector
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020run_together
+from\u0020series_lake.functions.numbers\u0020import\u0020varies
+
+
+def\u0020recent_shapes(points:\u0020DataFrame,\u0020first_year:\u0020int\u0020=\u00202019,\u0020last_year:\u0020int\u0020=\u00202024)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``series_id,\u0020shape``:\u0020the\u0020standardised\u0020points\u0020of\u0020the\u0020series\u0020that\u0020have\u0020them\u0020all\u0020and\u0020vary."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.where(F.col("year").between(first_year,\u0020last_year))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sort_array(F.collect_list(F.struct("tick",\u0020"value")))["value"].alias("values"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("value").alias("mean"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(varies("value"),\u0020F.stddev_pop("value")).alias("spread"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.size("values")\u0020==\u00204\u0020*\u0020(last_year\u0020-\u0020first_year\u0020+\u00201))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("spread")\u0020>\u00200)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.transform("values",\u0020lambda\u0020x:\u0020(x\u0020-\u0020F.col("mean"))\u0020/\u0020F.col("spread")).alias("shape"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020cluster_shapes(shapes:\u0020DataFrame,\u0020k:\u0020int\u0020=\u00206,\u0020n_starts:\u0020int\u0020=\u00203)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020shape's\u0020k-means\u0020``cluster``\u0020and\u0020its\u0020``distance``\u0020from\u0020that\u0020cluster's\u0020mean.
+
+\u0020\u0020\u0020\u0020A\u0020start\u0020can\u0020waste\u0020a\u0020centre\u0020on\u0020a\u0020few\u0020spiky\u0020series,\u0020so\u0020several\u0020run\u0020side\u0020by\u0020side\u0020and\u0020the\u0020tightest
+\u0020\u0020\u0020\u0020result\u0020is\u0020kept.\u0020With\u0020fewer\u0020than\u0020``k``\u0020different\u0020shapes,\u0020each\u0020gets\u0020a\u0020cluster\u0020of\u0020its\u0020own.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020shapes\u0020=\u0020materialize(shapes)
+\u0020\u0020\u0020\u0020different\u0020=\u0020shapes.select("shape").distinct().take(k)
+\u0020\u0020\u0020\u0020if\u0020len(different)\u0020<\u00202:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020shapes.select("series_id",\u0020F.lit(0).alias("cluster"),\u0020F.lit(0.0).alias("distance"))
+\u0020\u0020\u0020\u0020assigned\u0020=\u0020_best_k_means(shapes,\u0020len(different),\u0020n_starts)
+
+\u0020\u0020\u0020\u0020mean\u0020=\u0020F.array(*(F.avg(F.get("shape",\u0020index))\u0020for\u0020index\u0020in\u0020range(len(different[0].shape))))
+\u0020\u0020\u0020\u0020centres\u0020=\u0020assigned.groupBy("cluster").agg(mean.alias("centre"))
+\u0020\u0020\u0020\u0020squares\u0020=\u0020F.zip_with("shape",\u0020"centre",\u0020lambda\u0020x,\u0020centre:\u0020(x\u0020-\u0020centre)\u0020*\u0020(x\u0020-\u0020centre))
+\u0020\u0020\u0020\u0020distance\u0020=\u0020F.sqrt(F.aggregate(squares,\u0020F.lit(0.0),\u0020lambda\u0020total,\u0020square:\u0020total\u0020+\u0020square))
+\u0020\u0020\u0020\u0020#\u0020There\u0020are\u0020at\u0020most\u0020k\u0020centres.
+\u0020\u0020\u0020\u0020return\u0020assigned.join(F.broadcast(centres),\u0020"cluster").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",\u0020"cluster",\u0020distance.alias("distance")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_best_k_means(shapes:\u0020DataFrame,\u0020k:\u0020int,\u0020n_starts:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020vectors\u0020=\u0020shapes.withColumn("features",\u0020array_to_vector(F.col("shape")))
+\u0020\u0020\u0020\u0020#\u0020Training\u0020fails\u0020if\u0020seeding\u0020finds\u0020fewer\u0020than\u0020k\u0020centres.\u0020Among\u0020many\u0020copies\u0020of\u0020one\u0020shape,\u0020a
+\u0020\u0020\u0020\u0020#\u0020seeding\u0020step\u0020may\u0020find\u0020just\u0020one.
+\u0020\u0020\u0020\u0020settings\u0020=\u0020{"k":\u0020k,\u0020"initSteps":\u0020k\u0020-\u00201,\u0020"tol":\u00201e-2,\u0020"predictionCol":\u0020"cluster"}
+\u0020\u0020\u0020\u0020fits\u0020=\u0020(partial(KMeans(seed=seed,\u0020**settings).fit,\u0020vectors)\u0020for\u0020seed\u0020in\u0020range(n_starts))
+\u0020\u0020\u0020\u0020models\u0020=\u0020run_together(shapes.sparkSession,\u0020*fits)
+\u0020\u0020\u0020\u0020return\u0020min(models,\u0020key=lambda\u0020model:\u0020model.summary.trainingCost).transform(vectors)

@@ -1,103 +1,103 @@
-"""Straight-line and smooth trends of each quarterly series."""
+"""Straight-line\u0020and\u0020smooth\u0020trends\u0020of\u0020each\u0020quarterly\u0020series."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.numbers import varies
-from series_lake.functions.quarters import quarter_of, year_of
-from series_lake.operators.quarterly import in_time
+from\u0020series_lake.functions.numbers\u0020import\u0020varies
+from\u0020series_lake.functions.quarters\u0020import\u0020quarter_of,\u0020year_of
+from\u0020series_lake.operators.quarterly\u0020import\u0020in_time
 
-# The customary Hodrick-Prescott weight for quarterly data.
-QUARTERLY_SMOOTHING = 1600.0
+#\u0020The\u0020customary\u0020Hodrick-Prescott\u0020weight\u0020for\u0020quarterly\u0020data.
+QUARTERLY_SMOOTHING\u0020=\u00201600.0
 
 
-def linear_trends(points: DataFrame, min_points: int = 8) -> DataFrame:
-    """Each series' least-squares line: its slope per year, last fitted value and ``r_squared``."""
-    time = F.col("tick") / 4
-    moments = points.groupBy("series_id").agg(
-        F.count("*").alias("n_points"),
-        F.avg("value").alias("mean_value"),
-        (F.max(time) - F.avg(time)).alias("reach"),
-        F.when(varies("value"), F.covar_pop("value", time)).otherwise(0.0).alias("covariance"),
-        F.var_pop(time).alias("time_variance"),
-        F.when(varies("value"), F.var_pop("value")).alias("variance"),
-    )
-    slope = F.try_divide("covariance", "time_variance")
-    return moments.where(F.col("n_points") >= min_points).select(
-        "series_id",
-        "n_points",
-        slope.alias("slope"),
-        (F.col("mean_value") + slope * F.col("reach")).alias("fitted_last"),
-        F.try_divide(slope * F.col("covariance"), "variance").alias("r_squared"),
-    )
+def\u0020linear_trends(points:\u0020DataFrame,\u0020min_points:\u0020int\u0020=\u00208)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020least-squares\u0020line:\u0020its\u0020slope\u0020per\u0020year,\u0020last\u0020fitted\u0020value\u0020and\u0020``r_squared``."""
+\u0020\u0020\u0020\u0020time\u0020=\u0020F.col("tick")\u0020/\u00204
+\u0020\u0020\u0020\u0020moments\u0020=\u0020points.groupBy("series_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_points"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("value").alias("mean_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.max(time)\u0020-\u0020F.avg(time)).alias("reach"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(varies("value"),\u0020F.covar_pop("value",\u0020time)).otherwise(0.0).alias("covariance"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.var_pop(time).alias("time_variance"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(varies("value"),\u0020F.var_pop("value")).alias("variance"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020slope\u0020=\u0020F.try_divide("covariance",\u0020"time_variance")
+\u0020\u0020\u0020\u0020return\u0020moments.where(F.col("n_points")\u0020>=\u0020min_points).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"n_points",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020slope.alias("slope"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("mean_value")\u0020+\u0020slope\u0020*\u0020F.col("reach")).alias("fitted_last"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.try_divide(slope\u0020*\u0020F.col("covariance"),\u0020"variance").alias("r_squared"),
+\u0020\u0020\u0020\u0020)
 
 
-def smooth_trends(
-    points: DataFrame, smoothing: float = QUARTERLY_SMOOTHING, min_points: int = 8
-) -> DataFrame:
-    """The Hodrick-Prescott ``trend`` of each unbroken run of at least ``min_points`` quarters.
+def\u0020smooth_trends(
+\u0020\u0020\u0020\u0020points:\u0020DataFrame,\u0020smoothing:\u0020float\u0020=\u0020QUARTERLY_SMOOTHING,\u0020min_points:\u0020int\u0020=\u00208
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020Hodrick-Prescott\u0020``trend``\u0020of\u0020each\u0020unbroken\u0020run\u0020of\u0020at\u0020least\u0020``min_points``\u0020quarters.
 
-    A run becomes one array, which the calendar bounds, and tasks solve whole batches of runs.
-    """
+\u0020\u0020\u0020\u0020A\u0020run\u0020becomes\u0020one\u0020array,\u0020which\u0020the\u0020calendar\u0020bounds,\u0020and\u0020tasks\u0020solve\u0020whole\u0020batches\u0020of\u0020runs.
+\u0020\u0020\u0020\u0020"""
 
-    @F.arrow_udf("array<double>")
-    def trend_of(runs: pa.Array) -> pa.Array:
-        lengths = runs.value_lengths().to_numpy()
-        values = runs.flatten().to_numpy()
-        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-        return pa.ListArray.from_arrays(offsets, values - cycles(values, lengths, smoothing))
+\u0020\u0020\u0020\u0020@F.arrow_udf("array<double>")
+\u0020\u0020\u0020\u0020def\u0020trend_of(runs:\u0020pa.Array)\u0020->\u0020pa.Array:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lengths\u0020=\u0020runs.value_lengths().to_numpy()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020values\u0020=\u0020runs.flatten().to_numpy()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020offsets\u0020=\u0020pa.array(np.concatenate([[0],\u0020np.cumsum(lengths)]),\u0020pa.int32())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020pa.ListArray.from_arrays(offsets,\u0020values\u0020-\u0020cycles(values,\u0020lengths,\u0020smoothing))
 
-    runs = (
-        points.withColumn("run", F.col("tick") - F.row_number().over(in_time()))
-        .groupBy("series_id", "run")
-        .agg(
-            F.min("tick").alias("start"),
-            F.sort_array(F.collect_list(F.struct("tick", "value")))["value"].alias("value"),
-        )
-        .where(F.size("value") >= max(min_points, 3))
-        .withColumn("trend", trend_of("value"))
-    )
-    steps = F.posexplode(F.arrays_zip("value", "trend")).alias("step", "point")
-    tick = F.col("start") + F.col("step")
-    return runs.select("series_id", "start", steps).select(
-        "series_id", year_of(tick).alias("year"), quarter_of(tick).alias("quarter"), "point.*"
-    )
+\u0020\u0020\u0020\u0020runs\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.withColumn("run",\u0020F.col("tick")\u0020-\u0020F.row_number().over(in_time()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id",\u0020"run")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("tick").alias("start"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sort_array(F.collect_list(F.struct("tick",\u0020"value")))["value"].alias("value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.size("value")\u0020>=\u0020max(min_points,\u00203))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("trend",\u0020trend_of("value"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020steps\u0020=\u0020F.posexplode(F.arrays_zip("value",\u0020"trend")).alias("step",\u0020"point")
+\u0020\u0020\u0020\u0020tick\u0020=\u0020F.col("start")\u0020+\u0020F.col("step")
+\u0020\u0020\u0020\u0020return\u0020runs.select("series_id",\u0020"start",\u0020steps).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",\u0020year_of(tick).alias("year"),\u0020quarter_of(tick).alias("quarter"),\u0020"point.*"
+\u0020\u0020\u0020\u0020)
 
 
-def cycles(values: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.ndarray:
-    """Value minus trend for runs laid end to end. Runs of like length are solved as one matrix."""
-    result = np.empty_like(values)
-    starts = np.cumsum(lengths) - lengths
-    size_classes = np.log2(lengths).astype(int)
-    for size_class in np.unique(size_classes):
-        chosen = size_classes == size_class
-        steps = np.arange(lengths[chosen].max())[:, None]
-        inside = steps < lengths[chosen]
-        places = (starts[chosen] + steps)[inside]
-        padded = np.zeros(inside.shape)
-        padded[inside] = values[places]
-        result[places] = _padded_cycles(padded, inside, smoothing)[inside]
-    return result
+def\u0020cycles(values:\u0020np.ndarray,\u0020lengths:\u0020np.ndarray,\u0020smoothing:\u0020float)\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020"""Value\u0020minus\u0020trend\u0020for\u0020runs\u0020laid\u0020end\u0020to\u0020end.\u0020Runs\u0020of\u0020like\u0020length\u0020are\u0020solved\u0020as\u0020one\u0020matrix."""
+\u0020\u0020\u0020\u0020result\u0020=\u0020np.empty_like(values)
+\u0020\u0020\u0020\u0020starts\u0020=\u0020np.cumsum(lengths)\u0020-\u0020lengths
+\u0020\u0020\u0020\u0020size_classes\u0020=\u0020np.log2(lengths).astype(int)
+\u0020\u0020\u0020\u0020for\u0020size_class\u0020in\u0020np.unique(size_classes):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020chosen\u0020=\u0020size_classes\u0020==\u0020size_class
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020steps\u0020=\u0020np.arange(lengths[chosen].max())[:,\u0020None]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inside\u0020=\u0020steps\u0020<\u0020lengths[chosen]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020places\u0020=\u0020(starts[chosen]\u0020+\u0020steps)[inside]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020padded\u0020=\u0020np.zeros(inside.shape)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020padded[inside]\u0020=\u0020values[places]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020result[places]\u0020=\u0020_padded_cycles(padded,\u0020inside,\u0020smoothing)[inside]
+\u0020\u0020\u0020\u0020return\u0020result
 
 
-def _padded_cycles(values: np.ndarray, inside: np.ndarray, smoothing: float) -> np.ndarray:
-    """The cycle of each column, as D'(DD' + I / smoothing)^-1 D y with D the second difference.
+def\u0020_padded_cycles(values:\u0020np.ndarray,\u0020inside:\u0020np.ndarray,\u0020smoothing:\u0020float)\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020"""The\u0020cycle\u0020of\u0020each\u0020column,\u0020as\u0020D'(DD'\u0020+\u0020I\u0020/\u0020smoothing)^-1\u0020D\u0020y\u0020with\u0020D\u0020the\u0020second\u0020difference.
 
-    The matrix has the constant bands 1, -4, 6, -4, 1, so the Cholesky factor for a short run is the
-    top left of that for a long one. One banded factor thus serves all columns, in linear time.
-    """
-    solution = np.pad(np.diff(values, 2, axis=0), ((2, 2), (0, 0)))
-    rows = range(2, len(values))
-    diagonal, near, far = np.ones(len(solution)), np.zeros(len(solution)), np.zeros(len(solution))
-    for row in rows:
-        far[row] = 1 / diagonal[row - 2] if row > 3 else 0
-        near[row] = (-4 - far[row] * near[row - 1]) / diagonal[row - 1] if row > 2 else 0
-        diagonal[row] = np.sqrt(6 + 1 / smoothing - near[row] ** 2 - far[row] ** 2)
-        known = near[row] * solution[row - 1] + far[row] * solution[row - 2]
-        solution[row] = inside[row] * (solution[row] - known) / diagonal[row]
-    for row in reversed(rows):
-        known = near[row + 1] * solution[row + 1] + far[row + 2] * solution[row + 2]
-        solution[row] = (solution[row] - known) / diagonal[row]
-    return np.diff(solution, 2, axis=0)
+\u0020\u0020\u0020\u0020The\u0020matrix\u0020has\u0020the\u0020constant\u0020bands\u00201,\u0020-4,\u00206,\u0020-4,\u00201,\u0020so\u0020the\u0020Cholesky\u0020factor\u0020for\u0020a\u0020short\u0020run\u0020is\u0020the
+\u0020\u0020\u0020\u0020top\u0020left\u0020of\u0020that\u0020for\u0020a\u0020long\u0020one.\u0020One\u0020banded\u0020factor\u0020thus\u0020serves\u0020all\u0020columns,\u0020in\u0020linear\u0020time.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020solution\u0020=\u0020np.pad(np.diff(values,\u00202,\u0020axis=0),\u0020((2,\u00202),\u0020(0,\u00200)))
+\u0020\u0020\u0020\u0020rows\u0020=\u0020range(2,\u0020len(values))
+\u0020\u0020\u0020\u0020diagonal,\u0020near,\u0020far\u0020=\u0020np.ones(len(solution)),\u0020np.zeros(len(solution)),\u0020np.zeros(len(solution))
+\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020rows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020far[row]\u0020=\u00201\u0020/\u0020diagonal[row\u0020-\u00202]\u0020if\u0020row\u0020>\u00203\u0020else\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020near[row]\u0020=\u0020(-4\u0020-\u0020far[row]\u0020*\u0020near[row\u0020-\u00201])\u0020/\u0020diagonal[row\u0020-\u00201]\u0020if\u0020row\u0020>\u00202\u0020else\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020diagonal[row]\u0020=\u0020np.sqrt(6\u0020+\u00201\u0020/\u0020smoothing\u0020-\u0020near[row]\u0020**\u00202\u0020-\u0020far[row]\u0020**\u00202)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020known\u0020=\u0020near[row]\u0020*\u0020solution[row\u0020-\u00201]\u0020+\u0020far[row]\u0020*\u0020solution[row\u0020-\u00202]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020solution[row]\u0020=\u0020inside[row]\u0020*\u0020(solution[row]\u0020-\u0020known)\u0020/\u0020diagonal[row]
+\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020reversed(rows):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020known\u0020=\u0020near[row\u0020+\u00201]\u0020*\u0020solution[row\u0020+\u00201]\u0020+\u0020far[row\u0020+\u00202]\u0020*\u0020solution[row\u0020+\u00202]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020solution[row]\u0020=\u0020(solution[row]\u0020-\u0020known)\u0020/\u0020diagonal[row]
+\u0020\u0020\u0020\u0020return\u0020np.diff(solution,\u00202,\u0020axis=0)

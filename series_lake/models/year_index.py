@@ -1,94 +1,94 @@
-"""An index of how good each year was, from a two-way fixed-effects model of all series."""
+"""An\u0020index\u0020of\u0020how\u0020good\u0020each\u0020year\u0020was,\u0020from\u0020a\u0020two-way\u0020fixed-effects\u0020model\u0020of\u0020all\u0020series."""
 
-from collections.abc import Iterator
+from\u0020collections.abc\u0020import\u0020Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import materialize
-from series_lake.operators.observations import measured
-from series_lake.sources.tables import empty_table
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.operators.observations\u0020import\u0020measured
+from\u0020series_lake.sources.tables\u0020import\u0020empty_table
 
-_RESULT = "year int, n_series bigint, year_index double"
-_LINKS = "year int, other_year int, weight double"
+_RESULT\u0020=\u0020"year\u0020int,\u0020n_series\u0020bigint,\u0020year_index\u0020double"
+_LINKS\u0020=\u0020"year\u0020int,\u0020other_year\u0020int,\u0020weight\u0020double"
 
 
-def common_year_index(observations: DataFrame, base_year: int = 2017) -> DataFrame:
-    """Fit log level = series effect + year effect, and index the years to ``base_year`` = 100.
+def\u0020common_year_index(observations:\u0020DataFrame,\u0020base_year:\u0020int\u0020=\u00202017)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Fit\u0020log\u0020level\u0020=\u0020series\u0020effect\u0020+\u0020year\u0020effect,\u0020and\u0020index\u0020the\u0020years\u0020to\u0020``base_year``\u0020=\u0020100.
 
-    A plain mean per year would jump whenever a large series starts or ends. Here each series is
-    only compared with itself. Years that no chain of shared series links to the base are left out.
+\u0020\u0020\u0020\u0020A\u0020plain\u0020mean\u0020per\u0020year\u0020would\u0020jump\u0020whenever\u0020a\u0020large\u0020series\u0020starts\u0020or\u0020ends.\u0020Here\u0020each\u0020series\u0020is
+\u0020\u0020\u0020\u0020only\u0020compared\u0020with\u0020itself.\u0020Years\u0020that\u0020no\u0020chain\u0020of\u0020shared\u0020series\u0020links\u0020to\u0020the\u0020base\u0020are\u0020left\u0020out.
 
-    The series effects are eliminated where the series lie. What remains is one linear equation per
-    year, so the exact solution needs no iteration and its size does not grow with the series.
-    """
-    levels = (
-        measured(observations)
-        .where(F.col("value") > 0)
-        .groupBy("series_id", "year")
-        .agg(F.log(F.avg("value")).alias("level"))
-    )
-    series = materialize(
-        levels.groupBy("series_id").agg(
-            F.collect_list(F.struct("year", "level")).alias("levels"),
-            F.avg("level").alias("mean_level"),
-        )
-    )
-    totals = (
-        series.select(F.inline("levels"), "mean_level")
-        .groupBy("year")
-        .agg(F.count("*").alias("n_series"), F.sum(F.expr("level - mean_level")).alias("excess"))
-        .toArrow()
-        .sort_by("year")
-    )
-    years = totals["year"].to_numpy()
-    if base_year not in years:
-        return empty_table(observations.sparkSession, _RESULT)
+\u0020\u0020\u0020\u0020The\u0020series\u0020effects\u0020are\u0020eliminated\u0020where\u0020the\u0020series\u0020lie.\u0020What\u0020remains\u0020is\u0020one\u0020linear\u0020equation\u0020per
+\u0020\u0020\u0020\u0020year,\u0020so\u0020the\u0020exact\u0020solution\u0020needs\u0020no\u0020iteration\u0020and\u0020its\u0020size\u0020does\u0020not\u0020grow\u0020with\u0020the\u0020series.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020levels\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020measured(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("value")\u0020>\u00200)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id",\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.log(F.avg("value")).alias("level"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020series\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020levels.groupBy("series_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.collect_list(F.struct("year",\u0020"level")).alias("levels"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("level").alias("mean_level"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020totals\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series.select(F.inline("levels"),\u0020"mean_level")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n_series"),\u0020F.sum(F.expr("level\u0020-\u0020mean_level")).alias("excess"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.toArrow()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.sort_by("year")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020years\u0020=\u0020totals["year"].to_numpy()
+\u0020\u0020\u0020\u0020if\u0020base_year\u0020not\u0020in\u0020years:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020empty_table(observations.sparkSession,\u0020_RESULT)
 
-    overlap = _overlap(series, years)
-    linked = _reachable(overlap > 0, years == base_year)
-    free = linked & (years != base_year)
-    equations = np.diag(totals["n_series"].to_numpy()) - overlap
-    effects = np.zeros(len(years))
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], totals["excess"].to_numpy()[free])
-    index = totals.drop_columns("excess").append_column("year_index", [100 * np.exp(effects)])
-    return observations.sparkSession.createDataFrame(index.filter(linked), _RESULT)
+\u0020\u0020\u0020\u0020overlap\u0020=\u0020_overlap(series,\u0020years)
+\u0020\u0020\u0020\u0020linked\u0020=\u0020_reachable(overlap\u0020>\u00200,\u0020years\u0020==\u0020base_year)
+\u0020\u0020\u0020\u0020free\u0020=\u0020linked\u0020&\u0020(years\u0020!=\u0020base_year)
+\u0020\u0020\u0020\u0020equations\u0020=\u0020np.diag(totals["n_series"].to_numpy())\u0020-\u0020overlap
+\u0020\u0020\u0020\u0020effects\u0020=\u0020np.zeros(len(years))
+\u0020\u0020\u0020\u0020effects[free]\u0020=\u0020np.linalg.solve(equations[np.ix_(free,\u0020free)],\u0020totals["excess"].to_numpy()[free])
+\u0020\u0020\u0020\u0020index\u0020=\u0020totals.drop_columns("excess").append_column("year_index",\u0020[100\u0020*\u0020np.exp(effects)])
+\u0020\u0020\u0020\u0020return\u0020observations.sparkSession.createDataFrame(index.filter(linked),\u0020_RESULT)
 
 
-def _overlap(series: DataFrame, years: np.ndarray) -> np.ndarray:
-    """For each two years, the sum of 1 / (number of years) over the series that have both."""
-    links = (
-        series.select(F.col("levels.year").alias("years"))
-        .mapInArrow(_batch_overlap, _LINKS)
-        .groupBy("year", "other_year")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
-    )
-    overlap = np.zeros((len(years), len(years)))
-    rows, columns = (np.searchsorted(years, links[name]) for name in ("year", "other_year"))
-    overlap[rows, columns] = links["weight"]
-    return overlap
+def\u0020_overlap(series:\u0020DataFrame,\u0020years:\u0020np.ndarray)\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020"""For\u0020each\u0020two\u0020years,\u0020the\u0020sum\u0020of\u00201\u0020/\u0020(number\u0020of\u0020years)\u0020over\u0020the\u0020series\u0020that\u0020have\u0020both."""
+\u0020\u0020\u0020\u0020links\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series.select(F.col("levels.year").alias("years"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.mapInArrow(_batch_overlap,\u0020_LINKS)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("year",\u0020"other_year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("weight").alias("weight"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.toArrow()
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020overlap\u0020=\u0020np.zeros((len(years),\u0020len(years)))
+\u0020\u0020\u0020\u0020rows,\u0020columns\u0020=\u0020(np.searchsorted(years,\u0020links[name])\u0020for\u0020name\u0020in\u0020("year",\u0020"other_year"))
+\u0020\u0020\u0020\u0020overlap[rows,\u0020columns]\u0020=\u0020links["weight"]
+\u0020\u0020\u0020\u0020return\u0020overlap
 
 
-def _batch_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum over a whole batch with one matrix product, instead of emitting each series' pairs."""
-    for batch in batches:
-        lengths = batch["years"].value_lengths().to_numpy()
-        years, columns = np.unique(batch["years"].flatten().to_numpy(), return_inverse=True)
-        present = np.zeros((len(lengths), len(years)))
-        present[np.repeat(np.arange(len(lengths)), lengths), columns] = 1
-        weights = present.T @ (present / lengths[:, None])
-        first, second = np.nonzero(weights)
-        yield pa.record_batch(
-            {"year": years[first], "other_year": years[second], "weight": weights[first, second]}
-        )
+def\u0020_batch_overlap(batches:\u0020Iterator[pa.RecordBatch])\u0020->\u0020Iterator[pa.RecordBatch]:
+\u0020\u0020\u0020\u0020"""Sum\u0020over\u0020a\u0020whole\u0020batch\u0020with\u0020one\u0020matrix\u0020product,\u0020instead\u0020of\u0020emitting\u0020each\u0020series'\u0020pairs."""
+\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lengths\u0020=\u0020batch["years"].value_lengths().to_numpy()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020years,\u0020columns\u0020=\u0020np.unique(batch["years"].flatten().to_numpy(),\u0020return_inverse=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020present\u0020=\u0020np.zeros((len(lengths),\u0020len(years)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020present[np.repeat(np.arange(len(lengths)),\u0020lengths),\u0020columns]\u0020=\u00201
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020weights\u0020=\u0020present.T\u0020@\u0020(present\u0020/\u0020lengths[:,\u0020None])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020first,\u0020second\u0020=\u0020np.nonzero(weights)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pa.record_batch(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"year":\u0020years[first],\u0020"other_year":\u0020years[second],\u0020"weight":\u0020weights[first,\u0020second]}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
 
 
-def _reachable(adjacent: np.ndarray, reached: np.ndarray) -> np.ndarray:
-    frontier = reached
-    while frontier.any():
-        frontier = adjacent[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    return reached
+def\u0020_reachable(adjacent:\u0020np.ndarray,\u0020reached:\u0020np.ndarray)\u0020->\u0020np.ndarray:
+\u0020\u0020\u0020\u0020frontier\u0020=\u0020reached
+\u0020\u0020\u0020\u0020while\u0020frontier.any():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020frontier\u0020=\u0020adjacent[frontier].any(axis=0)\u0020&\u0020~reached
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reached\u0020=\u0020reached\u0020|\u0020frontier
+\u0020\u0020\u0020\u0020return\u0020reached

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where data is kept."""
+"""Transformations\u0020from\u0020DataFrames\u0020to\u0020DataFrames.\u0020They\u0020know\u0020nothing\u0020of\u0020where\u0020data\u0020is\u0020kept."""

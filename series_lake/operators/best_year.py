@@ -1,51 +1,51 @@
-"""Yearly totals and the best year of each series.
+"""Yearly\u0020totals\u0020and\u0020the\u0020best\u0020year\u0020of\u0020each\u0020series.
 
-Rows are summed per year before any window, so a window never holds more than a series' years.
+Rows\u0020are\u0020summed\u0020per\u0020year\u0020before\u0020any\u0020window,\u0020so\u0020a\u0020window\u0020never\u0020holds\u0020more\u0020than\u0020a\u0020series'\u0020years.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from series_lake.functions.quarters import QUARTERS
-from series_lake.operators.quarterly import quarter_pivot
-
-
-def yearly_totals(observations: DataFrame, *by: str) -> DataFrame:
-    """``year_sum`` per series and year, over all periods and repeats. Only nulls sum to null."""
-    return observations.groupBy(*by, "series_id", "year").agg(F.sum("value").alias("year_sum"))
-
-
-def pick_best_year(totals: DataFrame, *by: str) -> DataFrame:
-    """The largest total of each series. NaN ranks first, null last, and the later year wins ties."""
-    best_first = Window.partitionBy(*by, "series_id").orderBy(F.desc("year_sum"), F.desc("year"))
-    return (
-        totals.withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") == 1)
-        .select(
-            *by,
-            "series_id",
-            F.col("year").alias("best_year"),
-            F.col("year_sum").alias("summed_value_for_best_year"),
-        )
-    )
-
-
-def best_year(observations: DataFrame, *by: str) -> DataFrame:
-    """The year with the largest sum of values, per series and further grouping columns."""
-    return pick_best_year(yearly_totals(observations, *by), *by)
-
-
-def best_complete_years(observations: DataFrame, k: int = 3) -> DataFrame:
-    """Each series' ``k`` best years among those with all four quarters, each quarter counted once."""
-    first, *others = (F.col(f"q{number}") for number in range(1, len(QUARTERS) + 1))
-    totals = quarter_pivot(observations).withColumn("year_total", sum(others, first))
-    series = Window.partitionBy("series_id")
-    best_first = series.orderBy(F.desc("year_total"), F.desc("year"))
-    ranked = totals.where(F.col("year_total").isNotNull()).select(
-        "series_id",
-        F.row_number().over(best_first).alias("position"),
-        "year",
-        "year_total",
-        F.count("*").over(series).alias("n_complete_years"),
-    )
-    return ranked.where(F.col("position") <= k)
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.functions.quarters\u0020import\u0020QUARTERS
+from\u0020series_lake.operators.quarterly\u0020import\u0020quarter_pivot
+
+
+def\u0020yearly_totals(observations:\u0020DataFrame,\u0020*by:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``year_sum``\u0020per\u0020series\u0020and\u0020year,\u0020over\u0020all\u0020periods\u0020and\u0020repeats.\u0020Only\u0020nulls\u0020sum\u0020to\u0020null."""
+\u0020\u0020\u0020\u0020return\u0020observations.groupBy(*by,\u0020"series_id",\u0020"year").agg(F.sum("value").alias("year_sum"))
+
+
+def\u0020pick_best_year(totals:\u0020DataFrame,\u0020*by:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020largest\u0020total\u0020of\u0020each\u0020series.\u0020NaN\u0020ranks\u0020first,\u0020null\u0020last,\u0020and\u0020the\u0020later\u0020year\u0020wins\u0020ties."""
+\u0020\u0020\u0020\u0020best_first\u0020=\u0020Window.partitionBy(*by,\u0020"series_id").orderBy(F.desc("year_sum"),\u0020F.desc("year"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals.withColumn("position",\u0020F.row_number().over(best_first))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("position")\u0020==\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*by,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("year").alias("best_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("year_sum").alias("summed_value_for_best_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020best_year(observations:\u0020DataFrame,\u0020*by:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020year\u0020with\u0020the\u0020largest\u0020sum\u0020of\u0020values,\u0020per\u0020series\u0020and\u0020further\u0020grouping\u0020columns."""
+\u0020\u0020\u0020\u0020return\u0020pick_best_year(yearly_totals(observations,\u0020*by),\u0020*by)
+
+
+def\u0020best_complete_years(observations:\u0020DataFrame,\u0020k:\u0020int\u0020=\u00203)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020``k``\u0020best\u0020years\u0020among\u0020those\u0020with\u0020all\u0020four\u0020quarters,\u0020each\u0020quarter\u0020counted\u0020once."""
+\u0020\u0020\u0020\u0020first,\u0020*others\u0020=\u0020(F.col(f"q{number}")\u0020for\u0020number\u0020in\u0020range(1,\u0020len(QUARTERS)\u0020+\u00201))
+\u0020\u0020\u0020\u0020totals\u0020=\u0020quarter_pivot(observations).withColumn("year_total",\u0020sum(others,\u0020first))
+\u0020\u0020\u0020\u0020series\u0020=\u0020Window.partitionBy("series_id")
+\u0020\u0020\u0020\u0020best_first\u0020=\u0020series.orderBy(F.desc("year_total"),\u0020F.desc("year"))
+\u0020\u0020\u0020\u0020ranked\u0020=\u0020totals.where(F.col("year_total").isNotNull()).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.row_number().over(best_first).alias("position"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year_total",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").over(series).alias("n_complete_years"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020ranked.where(F.col("position")\u0020<=\u0020k)

@@ -1,93 +1,93 @@
-"""Join series to population figures and to their catalog labels."""
+"""Join\u0020series\u0020to\u0020population\u0020figures\u0020and\u0020to\u0020their\u0020catalog\u0020labels."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import as_lookup
-from series_lake.functions.numbers import finite_or_null, steady_mean, varies
-from series_lake.operators.best_year import best_year, yearly_totals
-from series_lake.operators.observations import COLUMNS, dated, identified, measured
-from series_lake.operators.population import one_figure_per_year
+from\u0020series_lake.execution\u0020import\u0020as_lookup
+from\u0020series_lake.functions.numbers\u0020import\u0020finite_or_null,\u0020steady_mean,\u0020varies
+from\u0020series_lake.operators.best_year\u0020import\u0020best_year,\u0020yearly_totals
+from\u0020series_lake.operators.observations\u0020import\u0020COLUMNS,\u0020dated,\u0020identified,\u0020measured
+from\u0020series_lake.operators.population\u0020import\u0020one_figure_per_year
 
 
-def enrich_by_year(observations: DataFrame, population: DataFrame) -> DataFrame:
-    """Every observation with its year's population. A repeated year multiplies its rows."""
-    return observations.join(population.select("year", "population"), "year", "left").select(
-        *COLUMNS, "population"
-    )
+def\u0020enrich_by_year(observations:\u0020DataFrame,\u0020population:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020observation\u0020with\u0020its\u0020year's\u0020population.\u0020A\u0020repeated\u0020year\u0020multiplies\u0020its\u0020rows."""
+\u0020\u0020\u0020\u0020return\u0020observations.join(population.select("year",\u0020"population"),\u0020"year",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*COLUMNS,\u0020"population"
+\u0020\u0020\u0020\u0020)
 
 
-def enrich_as_of_year(observations: DataFrame, population: DataFrame) -> DataFrame:
-    """Every observation with the latest population figure that is not after its year.
+def\u0020enrich_as_of_year(observations:\u0020DataFrame,\u0020population:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020observation\u0020with\u0020the\u0020latest\u0020population\u0020figure\u0020that\u0020is\u0020not\u0020after\u0020its\u0020year.
 
-    The search is made once per distinct year, so the observations only see an equi-join.
-    """
-    figure = F.struct(F.col("year").alias("population_year"), "population")
-    timeline = one_figure_per_year(population).agg(F.collect_list(figure))
-    known = F.filter("timeline", lambda entry: entry["population_year"] <= F.col("year"))
-    lookup = (
-        observations.select("year")
-        .distinct()
-        .withColumn("timeline", timeline.scalar())
-        .select("year", F.array_max(known).alias("latest"))
-        .select("year", "latest.*")
-    )
-    return observations.join(as_lookup(lookup), "year", "left").select(
-        *COLUMNS, "population_year", "population"
-    )
+\u0020\u0020\u0020\u0020The\u0020search\u0020is\u0020made\u0020once\u0020per\u0020distinct\u0020year,\u0020so\u0020the\u0020observations\u0020only\u0020see\u0020an\u0020equi-join.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020figure\u0020=\u0020F.struct(F.col("year").alias("population_year"),\u0020"population")
+\u0020\u0020\u0020\u0020timeline\u0020=\u0020one_figure_per_year(population).agg(F.collect_list(figure))
+\u0020\u0020\u0020\u0020known\u0020=\u0020F.filter("timeline",\u0020lambda\u0020entry:\u0020entry["population_year"]\u0020<=\u0020F.col("year"))
+\u0020\u0020\u0020\u0020lookup\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020observations.select("year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.distinct()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("timeline",\u0020timeline.scalar())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("year",\u0020F.array_max(known).alias("latest"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("year",\u0020"latest.*")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020observations.join(as_lookup(lookup),\u0020"year",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*COLUMNS,\u0020"population_year",\u0020"population"
+\u0020\u0020\u0020\u0020)
 
 
-def enrich_by_area(observations: DataFrame, feeds: DataFrame, population: DataFrame) -> DataFrame:
-    """Each feed's observations with the population of the area that the feed is about."""
-    areas = feeds.select("feed", "population_feed")
-    figures = as_lookup(population.withColumnRenamed("feed", "population_feed"))
-    return (
-        observations.join(areas, "feed", "left")
-        .join(figures, ["population_feed", "year"], "left")
-        .select("feed", "population_feed", *COLUMNS, "population")
-    )
+def\u0020enrich_by_area(observations:\u0020DataFrame,\u0020feeds:\u0020DataFrame,\u0020population:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020feed's\u0020observations\u0020with\u0020the\u0020population\u0020of\u0020the\u0020area\u0020that\u0020the\u0020feed\u0020is\u0020about."""
+\u0020\u0020\u0020\u0020areas\u0020=\u0020feeds.select("feed",\u0020"population_feed")
+\u0020\u0020\u0020\u0020figures\u0020=\u0020as_lookup(population.withColumnRenamed("feed",\u0020"population_feed"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020observations.join(areas,\u0020"feed",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(figures,\u0020["population_feed",\u0020"year"],\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("feed",\u0020"population_feed",\u0020*COLUMNS,\u0020"population")
+\u0020\u0020\u0020\u0020)
 
 
-def value_per_capita(observations: DataFrame, population: DataFrame) -> DataFrame:
-    """Each series' yearly sum of finite values, also per million inhabitants."""
-    totals = yearly_totals(dated(observations).withColumn("value", finite_or_null("value")))
-    inhabitants = F.when(F.col("population") > 0, F.col("population"))
-    return totals.join(one_figure_per_year(population), "year", "left").select(
-        "series_id",
-        "year",
-        "year_sum",
-        "population",
-        (F.col("year_sum") * 1_000_000 / inhabitants).alias("per_million"),
-    )
+def\u0020value_per_capita(observations:\u0020DataFrame,\u0020population:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020yearly\u0020sum\u0020of\u0020finite\u0020values,\u0020also\u0020per\u0020million\u0020inhabitants."""
+\u0020\u0020\u0020\u0020totals\u0020=\u0020yearly_totals(dated(observations).withColumn("value",\u0020finite_or_null("value")))
+\u0020\u0020\u0020\u0020inhabitants\u0020=\u0020F.when(F.col("population")\u0020>\u00200,\u0020F.col("population"))
+\u0020\u0020\u0020\u0020return\u0020totals.join(one_figure_per_year(population),\u0020"year",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year_sum",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"population",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("year_sum")\u0020*\u00201_000_000\u0020/\u0020inhabitants).alias("per_million"),
+\u0020\u0020\u0020\u0020)
 
 
-def labelled_best_year(
-    observations: DataFrame, catalog: DataFrame, population: DataFrame
-) -> DataFrame:
-    """The best-year report with each series' labels and the population of that year."""
-    names = ["title", "sector", "measure"]
-    labels = catalog.select("series_id", *(F.nullif(name, F.lit("")).alias(name) for name in names))
-    figures = one_figure_per_year(population).withColumnRenamed("year", "best_year")
-    return (
-        best_year(identified(observations))
-        .join(labels, "series_id", "left")
-        .join(figures, "best_year", "left")
-        .select("series_id", *names, "best_year", "summed_value_for_best_year", "population")
-    )
+def\u0020labelled_best_year(
+\u0020\u0020\u0020\u0020observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame,\u0020population:\u0020DataFrame
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020best-year\u0020report\u0020with\u0020each\u0020series'\u0020labels\u0020and\u0020the\u0020population\u0020of\u0020that\u0020year."""
+\u0020\u0020\u0020\u0020names\u0020=\u0020["title",\u0020"sector",\u0020"measure"]
+\u0020\u0020\u0020\u0020labels\u0020=\u0020catalog.select("series_id",\u0020*(F.nullif(name,\u0020F.lit("")).alias(name)\u0020for\u0020name\u0020in\u0020names))
+\u0020\u0020\u0020\u0020figures\u0020=\u0020one_figure_per_year(population).withColumnRenamed("year",\u0020"best_year")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_year(identified(observations))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(labels,\u0020"series_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(figures,\u0020"best_year",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id",\u0020*names,\u0020"best_year",\u0020"summed_value_for_best_year",\u0020"population")
+\u0020\u0020\u0020\u0020)
 
 
-def population_correlation(
-    observations: DataFrame, population: DataFrame, min_years: int = 3
-) -> DataFrame:
-    """Pearson correlation of each series' yearly mean with population; null if either is constant."""
-    levels = measured(observations).groupBy("series_id", "year").agg(steady_mean("value").alias("x"))
-    spreads = F.when(varies("x") & varies("population"), F.stddev_pop("x") * F.stddev_pop("population"))
-    return (
-        levels.join(one_figure_per_year(population), "year")
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("n_years"),
-            F.try_divide(F.covar_pop("x", "population"), spreads).alias("correlation"),
-        )
-        .where(F.col("n_years") >= min_years)
-    )
+def\u0020population_correlation(
+\u0020\u0020\u0020\u0020observations:\u0020DataFrame,\u0020population:\u0020DataFrame,\u0020min_years:\u0020int\u0020=\u00203
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Pearson\u0020correlation\u0020of\u0020each\u0020series'\u0020yearly\u0020mean\u0020with\u0020population;\u0020null\u0020if\u0020either\u0020is\u0020constant."""
+\u0020\u0020\u0020\u0020levels\u0020=\u0020measured(observations).groupBy("series_id",\u0020"year").agg(steady_mean("value").alias("x"))
+\u0020\u0020\u0020\u0020spreads\u0020=\u0020F.when(varies("x")\u0020&\u0020varies("population"),\u0020F.stddev_pop("x")\u0020*\u0020F.stddev_pop("population"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020levels.join(one_figure_per_year(population),\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_years"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.try_divide(F.covar_pop("x",\u0020"population"),\u0020spreads).alias("correlation"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("n_years")\u0020>=\u0020min_years)
+\u0020\u0020\u0020\u0020)

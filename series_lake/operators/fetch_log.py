@@ -1,66 +1,66 @@
-"""Reliability of source hosts, from the log of fetch attempts."""
+"""Reliability\u0020of\u0020source\u0020hosts,\u0020from\u0020the\u0020log\u0020of\u0020fetch\u0020attempts."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.urls import host_of
-from series_lake.sources.web import HTTP_OK, FetchPolicy
+from\u0020series_lake.functions.urls\u0020import\u0020host_of
+from\u0020series_lake.sources.web\u0020import\u0020HTTP_OK,\u0020FetchPolicy
 
-_HOST_DAY = ["host", "run_date"]
+_HOST_DAY\u0020=\u0020["host",\u0020"run_date"]
 
 
-def fetch_reliability(responses: DataFrame, retries: int = FetchPolicy.retries) -> DataFrame:
-    """Requests, failures, lost and recovered URLs and the exact 95th percentile time per host-day."""
-    attempt, ok = F.col("attempt"), F.col("ok")
-    attempts = _distinct_attempts(responses, "elapsed_ms")
-    urls = attempts.groupBy(*_HOST_DAY, "url").agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(~ok).alias("n_failed"),
-        F.min(F.when(ok & attempt.between(1, retries + 1), attempt)).alias("succeeded_at"),
-    )
-    return (
-        urls.unionByName(_slowest_times(attempts, 95), allowMissingColumns=True)
-        .groupBy(*_HOST_DAY)
-        .agg(
-            F.sum("n_requests").alias("n_requests"),
-            F.sum("n_failed").alias("n_failed"),
-            F.count("url").alias("n_urls"),
-            (F.count("url") - F.count("succeeded_at")).alias("n_lost"),
-            F.count_if(F.col("succeeded_at") > 1).alias("n_recovered"),
-            F.min("elapsed_ms").alias("p95_elapsed_ms"),
-        )
-    )
+def\u0020fetch_reliability(responses:\u0020DataFrame,\u0020retries:\u0020int\u0020=\u0020FetchPolicy.retries)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Requests,\u0020failures,\u0020lost\u0020and\u0020recovered\u0020URLs\u0020and\u0020the\u0020exact\u002095th\u0020percentile\u0020time\u0020per\u0020host-day."""
+\u0020\u0020\u0020\u0020attempt,\u0020ok\u0020=\u0020F.col("attempt"),\u0020F.col("ok")
+\u0020\u0020\u0020\u0020attempts\u0020=\u0020_distinct_attempts(responses,\u0020"elapsed_ms")
+\u0020\u0020\u0020\u0020urls\u0020=\u0020attempts.groupBy(*_HOST_DAY,\u0020"url").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_requests"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(~ok).alias("n_failed"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(F.when(ok\u0020&\u0020attempt.between(1,\u0020retries\u0020+\u00201),\u0020attempt)).alias("succeeded_at"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020urls.unionByName(_slowest_times(attempts,\u002095),\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*_HOST_DAY)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("n_requests").alias("n_requests"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("n_failed").alias("n_failed"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("url").alias("n_urls"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.count("url")\u0020-\u0020F.count("succeeded_at")).alias("n_lost"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(F.col("succeeded_at")\u0020>\u00201).alias("n_recovered"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("elapsed_ms").alias("p95_elapsed_ms"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def failure_windows(
-    responses: DataFrame, width: str = "10 minutes", min_failed: int = 3, min_percent: int = 20
-) -> DataFrame:
-    """Requests and failures per host and window, with an ``alert`` where failures pile up."""
-    counts = (
-        _distinct_attempts(responses, "requested_at")
-        .groupBy("host", F.window("requested_at", width))
-        .agg(F.count("*").alias("n_requests"), F.count_if(~F.col("ok")).alias("n_failed"))
-    )
-    n_requests, n_failed = F.col("n_requests"), F.col("n_failed")
-    alert = (n_failed >= min_failed) & (n_failed * 100 >= n_requests * min_percent)
-    start = F.col("window.start").alias("window_start")
-    return counts.select("host", start, n_requests, n_failed, alert.alias("alert"))
+def\u0020failure_windows(
+\u0020\u0020\u0020\u0020responses:\u0020DataFrame,\u0020width:\u0020str\u0020=\u0020"10\u0020minutes",\u0020min_failed:\u0020int\u0020=\u00203,\u0020min_percent:\u0020int\u0020=\u002020
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Requests\u0020and\u0020failures\u0020per\u0020host\u0020and\u0020window,\u0020with\u0020an\u0020``alert``\u0020where\u0020failures\u0020pile\u0020up."""
+\u0020\u0020\u0020\u0020counts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_distinct_attempts(responses,\u0020"requested_at")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("host",\u0020F.window("requested_at",\u0020width))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n_requests"),\u0020F.count_if(~F.col("ok")).alias("n_failed"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020n_requests,\u0020n_failed\u0020=\u0020F.col("n_requests"),\u0020F.col("n_failed")
+\u0020\u0020\u0020\u0020alert\u0020=\u0020(n_failed\u0020>=\u0020min_failed)\u0020&\u0020(n_failed\u0020*\u0020100\u0020>=\u0020n_requests\u0020*\u0020min_percent)
+\u0020\u0020\u0020\u0020start\u0020=\u0020F.col("window.start").alias("window_start")
+\u0020\u0020\u0020\u0020return\u0020counts.select("host",\u0020start,\u0020n_requests,\u0020n_failed,\u0020alert.alias("alert"))
 
 
-def _distinct_attempts(responses: DataFrame, detail: str) -> DataFrame:
-    ok = F.col("status").eqNullSafe(HTTP_OK).alias("ok")
-    attempts = responses.select("url", "run_date", "attempt", ok, detail).distinct()
-    return attempts.withColumn("host", host_of(F.col("url")))
+def\u0020_distinct_attempts(responses:\u0020DataFrame,\u0020detail:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020ok\u0020=\u0020F.col("status").eqNullSafe(HTTP_OK).alias("ok")
+\u0020\u0020\u0020\u0020attempts\u0020=\u0020responses.select("url",\u0020"run_date",\u0020"attempt",\u0020ok,\u0020detail).distinct()
+\u0020\u0020\u0020\u0020return\u0020attempts.withColumn("host",\u0020host_of(F.col("url")))
 
 
-def _slowest_times(attempts: DataFrame, percent: int) -> DataFrame:
-    """The times from the percentile upwards.
+def\u0020_slowest_times(attempts:\u0020DataFrame,\u0020percent:\u0020int)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020times\u0020from\u0020the\u0020percentile\u0020upwards.
 
-    The running count goes over a histogram of whole milliseconds, whose length the time limit
-    bounds however busy a host is.
-    """
-    histogram = attempts.groupBy(*_HOST_DAY, "elapsed_ms").agg(F.count("elapsed_ms").alias("n"))
-    host_day = Window.partitionBy(*_HOST_DAY)
-    covered = F.sum("n").over(host_day.orderBy("elapsed_ms")) * 100
-    marked = histogram.withColumn("slow", covered >= F.sum("n").over(host_day) * percent)
-    return marked.where("slow").select(*_HOST_DAY, "elapsed_ms")
+\u0020\u0020\u0020\u0020The\u0020running\u0020count\u0020goes\u0020over\u0020a\u0020histogram\u0020of\u0020whole\u0020milliseconds,\u0020whose\u0020length\u0020the\u0020time\u0020limit
+\u0020\u0020\u0020\u0020bounds\u0020however\u0020busy\u0020a\u0020host\u0020is.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020histogram\u0020=\u0020attempts.groupBy(*_HOST_DAY,\u0020"elapsed_ms").agg(F.count("elapsed_ms").alias("n"))
+\u0020\u0020\u0020\u0020host_day\u0020=\u0020Window.partitionBy(*_HOST_DAY)
+\u0020\u0020\u0020\u0020covered\u0020=\u0020F.sum("n").over(host_day.orderBy("elapsed_ms"))\u0020*\u0020100
+\u0020\u0020\u0020\u0020marked\u0020=\u0020histogram.withColumn("slow",\u0020covered\u0020>=\u0020F.sum("n").over(host_day)\u0020*\u0020percent)
+\u0020\u0020\u0020\u0020return\u0020marked.where("slow").select(*_HOST_DAY,\u0020"elapsed_ms")

@@ -1,101 +1,101 @@
-"""Completeness, freshness, waste and retention of the landing store, from its inventory.
+"""Completeness,\u0020freshness,\u0020waste\u0020and\u0020retention\u0020of\u0020the\u0020landing\u0020store,\u0020from\u0020its\u0020inventory.
 
-Windows and arrays here run over one feed's or one file's *days*, so the calendar bounds them
-however many objects a feed has.
+Windows\u0020and\u0020arrays\u0020here\u0020run\u0020over\u0020one\u0020feed's\u0020or\u0020one\u0020file's\u0020*days*,\u0020so\u0020the\u0020calendar\u0020bounds\u0020them
+however\u0020many\u0020objects\u0020a\u0020feed\u0020has.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import as_lookup, materialize
-from series_lake.operators.snapshots import regular_objects, snapshot_sizes
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020materialize
+from\u0020series_lake.operators.snapshots\u0020import\u0020regular_objects,\u0020snapshot_sizes
 
-_SNAPSHOT = ["feed", "ingest_date"]
+_SNAPSHOT\u0020=\u0020["feed",\u0020"ingest_date"]
 
 
-def incomplete_snapshots(objects: DataFrame) -> DataFrame:
-    """Snapshots that lack a file which more than half of their feed's snapshots have."""
-    snapshots = materialize(snapshot_sizes(objects).drop("n_bytes"))
-    calendars = snapshots.groupBy("feed").agg(F.collect_set("ingest_date").alias("feed_days"))
-    usual = (
-        regular_objects(objects)
-        .groupBy("feed", "name")
-        .agg(F.collect_set("ingest_date").alias("days"))
-        .join(as_lookup(calendars), "feed")
-        .where(F.size("days") * 2 > F.size("feed_days"))
-    )
-    absences = usual.select(
-        "feed",
-        "name",
-        F.array_max("feed_days").alias("newest"),
-        F.explode(F.array_except("feed_days", "days")).alias("ingest_date"),
-    )
-    missing = absences.groupBy(*_SNAPSHOT).agg(
-        F.count("*").alias("n_missing"),
-        F.array_join(F.sort_array(F.collect_list("name")), ",").alias("missing_names"),
-        F.bool_and(F.col("ingest_date") == F.col("newest")).alias("is_newest"),
-    )
-    return snapshots.join(missing, _SNAPSHOT)
+def\u0020incomplete_snapshots(objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Snapshots\u0020that\u0020lack\u0020a\u0020file\u0020which\u0020more\u0020than\u0020half\u0020of\u0020their\u0020feed's\u0020snapshots\u0020have."""
+\u0020\u0020\u0020\u0020snapshots\u0020=\u0020materialize(snapshot_sizes(objects).drop("n_bytes"))
+\u0020\u0020\u0020\u0020calendars\u0020=\u0020snapshots.groupBy("feed").agg(F.collect_set("ingest_date").alias("feed_days"))
+\u0020\u0020\u0020\u0020usual\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regular_objects(objects)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed",\u0020"name")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.collect_set("ingest_date").alias("days"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(as_lookup(calendars),\u0020"feed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.size("days")\u0020*\u00202\u0020>\u0020F.size("feed_days"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020absences\u0020=\u0020usual.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"name",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_max("feed_days").alias("newest"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.explode(F.array_except("feed_days",\u0020"days")).alias("ingest_date"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020missing\u0020=\u0020absences.groupBy(*_SNAPSHOT).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_missing"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_join(F.sort_array(F.collect_list("name")),\u0020",").alias("missing_names"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_and(F.col("ingest_date")\u0020==\u0020F.col("newest")).alias("is_newest"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020snapshots.join(missing,\u0020_SNAPSHOT)
 
 
-def feed_freshness(feeds: DataFrame, objects: DataFrame) -> DataFrame:
-    """Staleness and missed days of each configured feed, as of the store's newest snapshot."""
-    days = materialize(regular_objects(objects).select(*_SNAPSHOT).distinct())
-    today = days.agg(F.max(F.unix_date("ingest_date"))).first()[0]
-    tomorrow = F.lit(today).cast("int") + 1
-    day = F.unix_date("ingest_date")
-    following = F.lead(day).over(Window.partitionBy("feed").orderBy("ingest_date"))
-    history = (
-        days.withColumn("outage", F.coalesce(following, tomorrow) - day - 1)
-        .groupBy("feed")
-        .agg(
-            F.count("*").alias("n_snapshots"),
-            F.min("ingest_date").alias("first_date"),
-            F.max("ingest_date").alias("last_date"),
-            F.max_by("outage", "ingest_date").alias("days_stale"),
-            F.sum("outage").cast("int").alias("missed_days"),
-            F.max("outage").alias("longest_outage"),
-        )
-    )
-    return feeds.select("feed").join(history, "feed", "left").fillna({"n_snapshots": 0})
+def\u0020feed_freshness(feeds:\u0020DataFrame,\u0020objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Staleness\u0020and\u0020missed\u0020days\u0020of\u0020each\u0020configured\u0020feed,\u0020as\u0020of\u0020the\u0020store's\u0020newest\u0020snapshot."""
+\u0020\u0020\u0020\u0020days\u0020=\u0020materialize(regular_objects(objects).select(*_SNAPSHOT).distinct())
+\u0020\u0020\u0020\u0020today\u0020=\u0020days.agg(F.max(F.unix_date("ingest_date"))).first()[0]
+\u0020\u0020\u0020\u0020tomorrow\u0020=\u0020F.lit(today).cast("int")\u0020+\u00201
+\u0020\u0020\u0020\u0020day\u0020=\u0020F.unix_date("ingest_date")
+\u0020\u0020\u0020\u0020following\u0020=\u0020F.lead(day).over(Window.partitionBy("feed").orderBy("ingest_date"))
+\u0020\u0020\u0020\u0020history\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020days.withColumn("outage",\u0020F.coalesce(following,\u0020tomorrow)\u0020-\u0020day\u0020-\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_snapshots"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("ingest_date").alias("first_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("ingest_date").alias("last_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("outage",\u0020"ingest_date").alias("days_stale"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("outage").cast("int").alias("missed_days"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("outage").alias("longest_outage"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020feeds.select("feed").join(history,\u0020"feed",\u0020"left").fillna({"n_snapshots":\u00200})
 
 
-def storage_use(objects: DataFrame) -> DataFrame:
-    """Per mirrored file, how often it changed and how many bytes only repeat the previous copy.
+def\u0020storage_use(objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020mirrored\u0020file,\u0020how\u0020often\u0020it\u0020changed\u0020and\u0020how\u0020many\u0020bytes\u0020only\u0020repeat\u0020the\u0020previous\u0020copy.
 
-    A copy of the same size whose tag, or whose predecessor's tag, is unknown counts as neither.
-    """
-    by_date = Window.partitionBy("feed", "name").orderBy("ingest_date")
-    size, tag = F.col("size_bytes"), F.col("etag")
-    same = (size == F.lag(size).over(by_date)) & (tag == F.lag(tag).over(by_date))
-    repeated = F.col("repeated")
-    return (
-        regular_objects(objects)
-        .withColumn("repeated", same)
-        .groupBy("feed", "name")
-        .agg(
-            F.count("*").alias("n_copies"),
-            F.sum(size).alias("total_bytes"),
-            F.count_if(~repeated).alias("n_changed"),
-            F.max(F.when(~repeated, F.col("ingest_date"))).alias("last_changed"),
-            F.sum(F.when(repeated, size).otherwise(0)).alias("repeated_bytes"),
-        )
-    )
+\u0020\u0020\u0020\u0020A\u0020copy\u0020of\u0020the\u0020same\u0020size\u0020whose\u0020tag,\u0020or\u0020whose\u0020predecessor's\u0020tag,\u0020is\u0020unknown\u0020counts\u0020as\u0020neither.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020by_date\u0020=\u0020Window.partitionBy("feed",\u0020"name").orderBy("ingest_date")
+\u0020\u0020\u0020\u0020size,\u0020tag\u0020=\u0020F.col("size_bytes"),\u0020F.col("etag")
+\u0020\u0020\u0020\u0020same\u0020=\u0020(size\u0020==\u0020F.lag(size).over(by_date))\u0020&\u0020(tag\u0020==\u0020F.lag(tag).over(by_date))
+\u0020\u0020\u0020\u0020repeated\u0020=\u0020F.col("repeated")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regular_objects(objects)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("repeated",\u0020same)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed",\u0020"name")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_copies"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(size).alias("total_bytes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(~repeated).alias("n_changed"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(~repeated,\u0020F.col("ingest_date"))).alias("last_changed"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(F.when(repeated,\u0020size).otherwise(0)).alias("repeated_bytes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
 
 
-def plan_retention(objects: DataFrame, keep_recent: int = 7) -> DataFrame:
-    """Keep each feed's latest snapshots and the last one of each week; expire the others."""
-    newest_first = Window.partitionBy("feed").orderBy(F.desc("ingest_date"))
-    monday = F.trunc("ingest_date", "week")
-    action = (
-        F.when(F.row_number().over(newest_first) <= keep_recent, "keep_recent")
-        .when(F.lag(monday).over(newest_first) == monday, "expire")
-        .otherwise("keep_weekly")
-    )
-    return snapshot_sizes(objects).withColumn("action", action)
+def\u0020plan_retention(objects:\u0020DataFrame,\u0020keep_recent:\u0020int\u0020=\u00207)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keep\u0020each\u0020feed's\u0020latest\u0020snapshots\u0020and\u0020the\u0020last\u0020one\u0020of\u0020each\u0020week;\u0020expire\u0020the\u0020others."""
+\u0020\u0020\u0020\u0020newest_first\u0020=\u0020Window.partitionBy("feed").orderBy(F.desc("ingest_date"))
+\u0020\u0020\u0020\u0020monday\u0020=\u0020F.trunc("ingest_date",\u0020"week")
+\u0020\u0020\u0020\u0020action\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.row_number().over(newest_first)\u0020<=\u0020keep_recent,\u0020"keep_recent")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.lag(monday).over(newest_first)\u0020==\u0020monday,\u0020"expire")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("keep_weekly")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020snapshot_sizes(objects).withColumn("action",\u0020action)
 
 
-def expired_keys(objects: DataFrame, plan: DataFrame) -> DataFrame:
-    """The keys of the snapshots that a retention plan expires."""
-    expired = as_lookup(plan.where(F.col("action") == "expire").select(*_SNAPSHOT))
-    return regular_objects(objects).join(expired, _SNAPSHOT, "left_semi").select("object_key")
+def\u0020expired_keys(objects:\u0020DataFrame,\u0020plan:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020keys\u0020of\u0020the\u0020snapshots\u0020that\u0020a\u0020retention\u0020plan\u0020expires."""
+\u0020\u0020\u0020\u0020expired\u0020=\u0020as_lookup(plan.where(F.col("action")\u0020==\u0020"expire").select(*_SNAPSHOT))
+\u0020\u0020\u0020\u0020return\u0020regular_objects(objects).join(expired,\u0020_SNAPSHOT,\u0020"left_semi").select("object_key")

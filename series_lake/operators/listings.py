@@ -1,31 +1,31 @@
-"""Find the files that a web directory's listing page names."""
+"""Find\u0020the\u0020files\u0020that\u0020a\u0020web\u0020directory's\u0020listing\u0020page\u0020names."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.keys import landing_key
-from series_lake.functions.text import decode_utf8
-from series_lake.functions.urls import sibling_url
+from\u0020series_lake.functions.keys\u0020import\u0020landing_key
+from\u0020series_lake.functions.text\u0020import\u0020decode_utf8
+from\u0020series_lake.functions.urls\u0020import\u0020sibling_url
 
-# What the name of a published series file looks like. It is matched anywhere in the page, so the
-# markup of the listing does not matter.
-FILE_PATTERN = r"pr\.[A-Za-z0-9_.]+"
+#\u0020What\u0020the\u0020name\u0020of\u0020a\u0020published\u0020series\u0020file\u0020looks\u0020like.\u0020It\u0020is\u0020matched\u0020anywhere\u0020in\u0020the\u0020page,\u0020so\u0020the
+#\u0020markup\u0020of\u0020the\u0020listing\u0020does\u0020not\u0020matter.
+FILE_PATTERN\u0020=\u0020r"pr\.[A-Za-z0-9_.]+"
 
 
-def with_listed_names(pages: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
-    """Replace each page's ``body`` by ``names``, its distinct matches in code-point order."""
-    matches = F.regexp_extract_all(decode_utf8(F.col("body")), F.lit(pattern), 0)
-    return pages.withColumn("names", F.sort_array(F.array_distinct(matches))).drop("body")
+def\u0020with_listed_names(pages:\u0020DataFrame,\u0020pattern:\u0020str\u0020=\u0020FILE_PATTERN)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020each\u0020page's\u0020``body``\u0020by\u0020``names``,\u0020its\u0020distinct\u0020matches\u0020in\u0020code-point\u0020order."""
+\u0020\u0020\u0020\u0020matches\u0020=\u0020F.regexp_extract_all(decode_utf8(F.col("body")),\u0020F.lit(pattern),\u00200)
+\u0020\u0020\u0020\u0020return\u0020pages.withColumn("names",\u0020F.sort_array(F.array_distinct(matches))).drop("body")
 
 
-def plan_downloads(listings: DataFrame) -> DataFrame:
-    """One row per listed name, with the URL to fetch it from and the key to land it under."""
-    names = listings.select("feed", "run_date", "url", F.posexplode("names").alias("index", "name"))
-    return names.select(
-        "feed",
-        "run_date",
-        "name",
-        (F.col("index") + 1).alias("position"),
-        sibling_url("url", "name").alias("file_url"),
-        landing_key("feed", "run_date", "name").alias("object_key"),
-    )
+def\u0020plan_downloads(listings:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020listed\u0020name,\u0020with\u0020the\u0020URL\u0020to\u0020fetch\u0020it\u0020from\u0020and\u0020the\u0020key\u0020to\u0020land\u0020it\u0020under."""
+\u0020\u0020\u0020\u0020names\u0020=\u0020listings.select("feed",\u0020"run_date",\u0020"url",\u0020F.posexplode("names").alias("index",\u0020"name"))
+\u0020\u0020\u0020\u0020return\u0020names.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"name",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("index")\u0020+\u00201).alias("position"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sibling_url("url",\u0020"name").alias("file_url"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing_key("feed",\u0020"run_date",\u0020"name").alias("object_key"),
+\u0020\u0020\u0020\u0020)

@@ -1,72 +1,72 @@
-"""The manifest, which holds one row per landed object, and its agreement with the store."""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from series_lake.functions.times import read_time, time_text
-from series_lake.operators.snapshots import regular_objects
-
-SUCCESS = "SUCCESS"
-ENTRY_COLUMNS = ["source_path", "status", "notes", "env", "updated_at"]
-
-
-def manifest_rows(objects: DataFrame, address: str, producer: str, env: str, updated_at: Column) -> DataFrame:
-    """One write per object of the store at ``address``. Their times alone put them in order."""
-    return objects.select(
-        F.lit(0).cast("bigint").alias("seq"),
-        F.concat(F.lit(address), "object_key").alias("source_path"),
-        F.lit(SUCCESS).alias("status"),
-        F.lit(producer).alias("notes"),
-        F.lit(env).alias("env"),
-        updated_at.alias("updated_at"),
-    )
-
-
-def last_write() -> Column:
-    """Aggregate: the whole write with the latest time, then the greatest ``seq``.
-
-    A write whose time cannot be read loses to all others.
-    """
-    time = read_time(F.col("updated_at")).alias("time")
-    return F.max(F.struct(time, "seq", "status", "notes", "env", "updated_at"))
-
-
-def current_entries(writes: DataFrame) -> DataFrame:
-    """The winning write of each path, whatever the order of the rows and however often they came."""
-    winners = writes.groupBy("source_path").agg(last_write().alias("write"))
-    return winners.select("source_path", "write.*").select("seq", *ENTRY_COLUMNS)
-
-
-def writes_to_store(writes: DataFrame, address: str) -> DataFrame:
-    """``object_key`` and readable ``written_at`` of the writes about the store at ``address``."""
-    return writes.where(F.col("source_path").startswith(address)).select(
-        F.substr("source_path", F.lit(len(address) + 1)).alias("object_key"),
-        read_time(F.col("updated_at")).alias("written_at"),
-    )
-
-
-def reconcile(objects: DataFrame, writes: DataFrame, address: str) -> DataFrame:
-    """Keys that are ``unrecorded``, ``outdated`` in the manifest, or a ``missing_object``."""
-    entries = (
-        writes_to_store(writes, address)
-        .groupBy("object_key")
-        .agg(F.max("written_at").alias("recorded_at"), F.count("*").alias("n_writes"))
-    )
-    recorded_at, last_modified = F.col("recorded_at"), F.col("last_modified")
-    problem = (
-        F.when(F.col("n_writes").isNull(), "unrecorded")
-        .when(last_modified.isNull(), "missing_object")
-        .when(recorded_at.isNull() | (recorded_at < last_modified), "outdated")
-    )
-    return (
-        objects.join(entries, "object_key", "full")
-        .select("object_key", problem.alias("problem"), last_modified, recorded_at)
-        .where(F.col("problem").isNotNull())
-    )
-
-
-def repair_rows(objects: DataFrame, entries: DataFrame, address: str, env: str) -> DataFrame:
-    """Writes for the snapshot objects that the manifest lacks, dated to the second each landed."""
-    landed_at = F.substring_index(time_text(F.col("last_modified")), ".", 1)
-    rows = manifest_rows(regular_objects(objects), address, "repair", env, landed_at)
-    return rows.join(entries.select("source_path"), "source_path", "left_anti")
+"""The\u0020manifest,\u0020which\u0020holds\u0020one\u0020row\u0020per\u0020landed\u0020object,\u0020and\u0020its\u0020agreement\u0020with\u0020the\u0020store."""
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.functions.times\u0020import\u0020read_time,\u0020time_text
+from\u0020series_lake.operators.snapshots\u0020import\u0020regular_objects
+
+SUCCESS\u0020=\u0020"SUCCESS"
+ENTRY_COLUMNS\u0020=\u0020["source_path",\u0020"status",\u0020"notes",\u0020"env",\u0020"updated_at"]
+
+
+def\u0020manifest_rows(objects:\u0020DataFrame,\u0020address:\u0020str,\u0020producer:\u0020str,\u0020env:\u0020str,\u0020updated_at:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020write\u0020per\u0020object\u0020of\u0020the\u0020store\u0020at\u0020``address``.\u0020Their\u0020times\u0020alone\u0020put\u0020them\u0020in\u0020order."""
+\u0020\u0020\u0020\u0020return\u0020objects.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(0).cast("bigint").alias("seq"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.concat(F.lit(address),\u0020"object_key").alias("source_path"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(SUCCESS).alias("status"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(producer).alias("notes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(env).alias("env"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020updated_at.alias("updated_at"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020last_write()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Aggregate:\u0020the\u0020whole\u0020write\u0020with\u0020the\u0020latest\u0020time,\u0020then\u0020the\u0020greatest\u0020``seq``.
+
+\u0020\u0020\u0020\u0020A\u0020write\u0020whose\u0020time\u0020cannot\u0020be\u0020read\u0020loses\u0020to\u0020all\u0020others.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020time\u0020=\u0020read_time(F.col("updated_at")).alias("time")
+\u0020\u0020\u0020\u0020return\u0020F.max(F.struct(time,\u0020"seq",\u0020"status",\u0020"notes",\u0020"env",\u0020"updated_at"))
+
+
+def\u0020current_entries(writes:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020winning\u0020write\u0020of\u0020each\u0020path,\u0020whatever\u0020the\u0020order\u0020of\u0020the\u0020rows\u0020and\u0020however\u0020often\u0020they\u0020came."""
+\u0020\u0020\u0020\u0020winners\u0020=\u0020writes.groupBy("source_path").agg(last_write().alias("write"))
+\u0020\u0020\u0020\u0020return\u0020winners.select("source_path",\u0020"write.*").select("seq",\u0020*ENTRY_COLUMNS)
+
+
+def\u0020writes_to_store(writes:\u0020DataFrame,\u0020address:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``object_key``\u0020and\u0020readable\u0020``written_at``\u0020of\u0020the\u0020writes\u0020about\u0020the\u0020store\u0020at\u0020``address``."""
+\u0020\u0020\u0020\u0020return\u0020writes.where(F.col("source_path").startswith(address)).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.substr("source_path",\u0020F.lit(len(address)\u0020+\u00201)).alias("object_key"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_time(F.col("updated_at")).alias("written_at"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020reconcile(objects:\u0020DataFrame,\u0020writes:\u0020DataFrame,\u0020address:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keys\u0020that\u0020are\u0020``unrecorded``,\u0020``outdated``\u0020in\u0020the\u0020manifest,\u0020or\u0020a\u0020``missing_object``."""
+\u0020\u0020\u0020\u0020entries\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes_to_store(writes,\u0020address)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("object_key")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.max("written_at").alias("recorded_at"),\u0020F.count("*").alias("n_writes"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020recorded_at,\u0020last_modified\u0020=\u0020F.col("recorded_at"),\u0020F.col("last_modified")
+\u0020\u0020\u0020\u0020problem\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("n_writes").isNull(),\u0020"unrecorded")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(last_modified.isNull(),\u0020"missing_object")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(recorded_at.isNull()\u0020|\u0020(recorded_at\u0020<\u0020last_modified),\u0020"outdated")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020objects.join(entries,\u0020"object_key",\u0020"full")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("object_key",\u0020problem.alias("problem"),\u0020last_modified,\u0020recorded_at)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("problem").isNotNull())
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020repair_rows(objects:\u0020DataFrame,\u0020entries:\u0020DataFrame,\u0020address:\u0020str,\u0020env:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Writes\u0020for\u0020the\u0020snapshot\u0020objects\u0020that\u0020the\u0020manifest\u0020lacks,\u0020dated\u0020to\u0020the\u0020second\u0020each\u0020landed."""
+\u0020\u0020\u0020\u0020landed_at\u0020=\u0020F.substring_index(time_text(F.col("last_modified")),\u0020".",\u00201)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020manifest_rows(regular_objects(objects),\u0020address,\u0020"repair",\u0020env,\u0020landed_at)
+\u0020\u0020\u0020\u0020return\u0020rows.join(entries.select("source_path"),\u0020"source_path",\u0020"left_anti")

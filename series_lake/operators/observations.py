@@ -1,24 +1,24 @@
-"""Filters that most statistics on ``series_id, period, year, value`` rows start with."""
+"""Filters\u0020that\u0020most\u0020statistics\u0020on\u0020``series_id,\u0020period,\u0020year,\u0020value``\u0020rows\u0020start\u0020with."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.numbers import is_finite
+from\u0020series_lake.functions.numbers\u0020import\u0020is_finite
 
-COLUMNS = ["series_id", "period", "year", "value"]
-CELL = ["series_id", "year", "period"]
+COLUMNS\u0020=\u0020["series_id",\u0020"period",\u0020"year",\u0020"value"]
+CELL\u0020=\u0020["series_id",\u0020"year",\u0020"period"]
 
 
-def identified(observations: DataFrame) -> DataFrame:
-    """The rows that name their series."""
-    return observations.where(F.col("series_id").isNotNull())
+def\u0020identified(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020that\u0020name\u0020their\u0020series."""
+\u0020\u0020\u0020\u0020return\u0020observations.where(F.col("series_id").isNotNull())
 
 
-def dated(observations: DataFrame) -> DataFrame:
-    """The rows that name their series and year."""
-    return identified(observations).where(F.col("year").isNotNull())
+def\u0020dated(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020that\u0020name\u0020their\u0020series\u0020and\u0020year."""
+\u0020\u0020\u0020\u0020return\u0020identified(observations).where(F.col("year").isNotNull())
 
 
-def measured(observations: DataFrame) -> DataFrame:
-    """The rows that name their series and year and have a finite value."""
-    return dated(observations).where(is_finite("value"))
+def\u0020measured(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020that\u0020name\u0020their\u0020series\u0020and\u0020year\u0020and\u0020have\u0020a\u0020finite\u0020value."""
+\u0020\u0020\u0020\u0020return\u0020dated(observations).where(is_finite("value"))

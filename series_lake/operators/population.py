@@ -1,64 +1,64 @@
-"""Statistics on parsed population records: ``feed, year, population``."""
+"""Statistics\u0020on\u0020parsed\u0020population\u0020records:\u0020``feed,\u0020year,\u0020population``."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-_CALENDAR_YEARS = (1, 9999)
+_CALENDAR_YEARS\u0020=\u0020(1,\u00209999)
 
 
-def one_figure_per_year(records: DataFrame, *by: str) -> DataFrame:
-    """Drop incomplete records and keep the greatest figure of a repeated year."""
-    complete = records.where(F.col("year").isNotNull() & F.col("population").isNotNull())
-    return complete.groupBy(*by, "year").agg(F.max("population").alias("population"))
+def\u0020one_figure_per_year(records:\u0020DataFrame,\u0020*by:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Drop\u0020incomplete\u0020records\u0020and\u0020keep\u0020the\u0020greatest\u0020figure\u0020of\u0020a\u0020repeated\u0020year."""
+\u0020\u0020\u0020\u0020complete\u0020=\u0020records.where(F.col("year").isNotNull()\u0020&\u0020F.col("population").isNotNull())
+\u0020\u0020\u0020\u0020return\u0020complete.groupBy(*by,\u0020"year").agg(F.max("population").alias("population"))
 
 
-def population_summary(records: DataFrame) -> DataFrame:
-    """Each area's span of years, mean and spread of population, and mean yearly growth factor."""
-    figures = one_figure_per_year(records.where(F.col("population") > 0), "feed")
-    growth = F.max_by("population", "year") / F.min_by("population", "year")
-    span = F.max("year").cast("bigint") - F.min("year")
-    return figures.groupBy("feed").agg(
-        F.count("*").alias("n_years"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.avg("population").alias("mean_population"),
-        F.stddev_samp("population").alias("stddev_population"),
-        F.pow(growth, F.try_divide(F.lit(1.0), span)).alias("growth_factor"),
-    )
+def\u0020population_summary(records:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020area's\u0020span\u0020of\u0020years,\u0020mean\u0020and\u0020spread\u0020of\u0020population,\u0020and\u0020mean\u0020yearly\u0020growth\u0020factor."""
+\u0020\u0020\u0020\u0020figures\u0020=\u0020one_figure_per_year(records.where(F.col("population")\u0020>\u00200),\u0020"feed")
+\u0020\u0020\u0020\u0020growth\u0020=\u0020F.max_by("population",\u0020"year")\u0020/\u0020F.min_by("population",\u0020"year")
+\u0020\u0020\u0020\u0020span\u0020=\u0020F.max("year").cast("bigint")\u0020-\u0020F.min("year")
+\u0020\u0020\u0020\u0020return\u0020figures.groupBy("feed").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_years"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("year").alias("first_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("year").alias("last_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("population").alias("mean_population"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.stddev_samp("population").alias("stddev_population"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.pow(growth,\u0020F.try_divide(F.lit(1.0),\u0020span)).alias("growth_factor"),
+\u0020\u0020\u0020\u0020)
 
 
-def population_revisions(history: DataFrame) -> DataFrame:
-    """The snapshots in which a year's figure differs from the one published before it."""
-    by_date = Window.partitionBy("feed", "year").orderBy("ingest_date")
-    compared = one_figure_per_year(history, "feed", "ingest_date").select(
-        "feed",
-        "year",
-        "ingest_date",
-        F.lag("ingest_date").over(by_date).alias("previous_date"),
-        F.lag("population").over(by_date).alias("old_population"),
-        F.col("population").alias("new_population"),
-    )
-    return compared.where(F.col("old_population") != F.col("new_population"))
+def\u0020population_revisions(history:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020snapshots\u0020in\u0020which\u0020a\u0020year's\u0020figure\u0020differs\u0020from\u0020the\u0020one\u0020published\u0020before\u0020it."""
+\u0020\u0020\u0020\u0020by_date\u0020=\u0020Window.partitionBy("feed",\u0020"year").orderBy("ingest_date")
+\u0020\u0020\u0020\u0020compared\u0020=\u0020one_figure_per_year(history,\u0020"feed",\u0020"ingest_date").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingest_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lag("ingest_date").over(by_date).alias("previous_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lag("population").over(by_date).alias("old_population"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("population").alias("new_population"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020compared.where(F.col("old_population")\u0020!=\u0020F.col("new_population"))
 
 
-def project_population(records: DataFrame, years_ahead: int = 3, min_years: int = 3) -> DataFrame:
-    """Extend each area's least-squares line of log population past its last year."""
-    usable = records.where(F.col("year").between(*_CALENDAR_YEARS) & (F.col("population") > 0))
-    level = F.log("population")
-    lines = (
-        one_figure_per_year(usable, "feed")
-        .groupBy("feed")
-        .agg(
-            F.count("*").alias("n_years"),
-            F.max("year").alias("last_year"),
-            F.avg("year").alias("mean_year"),
-            F.avg(level).alias("mean_level"),
-            F.regr_slope(level, "year").alias("slope"),
-        )
-        .where(F.col("n_years") >= min_years)
-    )
-    ahead = F.sequence(F.col("last_year") + 1, F.col("last_year") + years_ahead)
-    projected = F.exp(F.col("mean_level") + F.col("slope") * (F.col("year") - F.col("mean_year")))
-    return lines.withColumn("year", F.explode(ahead)).select(
-        "feed", "year", projected.alias("projected")
-    )
+def\u0020project_population(records:\u0020DataFrame,\u0020years_ahead:\u0020int\u0020=\u00203,\u0020min_years:\u0020int\u0020=\u00203)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Extend\u0020each\u0020area's\u0020least-squares\u0020line\u0020of\u0020log\u0020population\u0020past\u0020its\u0020last\u0020year."""
+\u0020\u0020\u0020\u0020usable\u0020=\u0020records.where(F.col("year").between(*_CALENDAR_YEARS)\u0020&\u0020(F.col("population")\u0020>\u00200))
+\u0020\u0020\u0020\u0020level\u0020=\u0020F.log("population")
+\u0020\u0020\u0020\u0020lines\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020one_figure_per_year(usable,\u0020"feed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_years"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("year").alias("last_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("year").alias("mean_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg(level).alias("mean_level"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.regr_slope(level,\u0020"year").alias("slope"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("n_years")\u0020>=\u0020min_years)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020ahead\u0020=\u0020F.sequence(F.col("last_year")\u0020+\u00201,\u0020F.col("last_year")\u0020+\u0020years_ahead)
+\u0020\u0020\u0020\u0020projected\u0020=\u0020F.exp(F.col("mean_level")\u0020+\u0020F.col("slope")\u0020*\u0020(F.col("year")\u0020-\u0020F.col("mean_year")))
+\u0020\u0020\u0020\u0020return\u0020lines.withColumn("year",\u0020F.explode(ahead)).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",\u0020"year",\u0020projected.alias("projected")
+\u0020\u0020\u0020\u0020)

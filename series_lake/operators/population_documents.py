@@ -1,94 +1,94 @@
-"""Parse population documents, whose shape and field types vary by feed and over time."""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from series_lake.execution import spread, with_costly_columns
-from series_lake.functions import json_text
-from series_lake.functions.keys import POPULATION_FILE, feed_of
-from series_lake.functions.numbers import to_integer
-from series_lake.functions.text import decode_utf8
-from series_lake.operators.snapshots import choose_newest, snapshot_files
-
-# The names that population APIs use for the array of records and for a record's two figures.
-ENVELOPE_FIELD = "data"
-YEAR_FIELD = "Year"
-POPULATION_FIELD = "Population"
-
-
-def normalize_json(answers: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``document``: the same JSON value on one line, or null if it is invalid."""
-    text = F.col("text")
-    document = F.when(json_text.is_valid_json(text), json_text.on_one_line(text))
-    decoded = answers.withColumn("text", decode_utf8(F.col("body")))
-    return with_costly_columns(decoded, document=document).drop("body", "text")
-
-
-def explode_records(documents: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per record, whose ``fields`` are null unless it is an object.
-
-    The records are the elements of the envelope's array or of a top-level array. An object without
-    an envelope is one record. Other and invalid documents have none.
-    """
-    content, root, envelope = F.col("content"), F.col("root"), F.col("envelope")
-    marked = F.when(json_text.is_valid_json(content), json_text.mark_strings(content))
-    opened = with_costly_columns(documents, root=marked).withColumn(
-        "envelope", json_text.first_member(json_text.members(root), ENVELOPE_FIELD)
-    )
-    records = (
-        F.when(envelope.isNotNull(), json_text.elements(envelope["value"]))
-        .when(root.startswith("{"), F.array(root))
-        .otherwise(json_text.elements(root))
-    )
-    kept = documents.drop("content").columns
-    return opened.select(*kept, F.explode(records).alias("record")).select(
-        *kept, json_text.members(F.col("record")).alias("fields")
-    )
-
-
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``content`` by each record's ``year`` and ``population``, null where unreadable."""
-    year, population = (
-        json_text.unmark(json_text.first_member("fields", name, ignore_case=True)["value"])
-        for name in (YEAR_FIELD, POPULATION_FIELD)
-    )
-    texts = explode_records(documents).withColumns({"year_text": year, "size_text": population})
-    return with_costly_columns(
-        texts,
-        year=to_integer(F.col("year_text")),
-        population=to_integer(F.col("size_text"), "bigint"),
-    ).drop("fields", "year_text", "size_text")
-
-
-def newest_population(documents: DataFrame) -> DataFrame:
-    """``feed, year, population`` for each record of each feed's newest document."""
-    newest = documents.join(choose_newest(documents, POPULATION_FILE), "object_key", "left_semi")
-    return parse_documents(newest.select(feed_of(F.col("object_key")).alias("feed"), "content"))
-
-
-def population_history(documents: DataFrame) -> DataFrame:
-    """``feed, ingest_date, year, population`` for each record of every snapshot."""
-    return parse_documents(spread(_all_documents(documents), "feed", "ingest_date"))
-
-
-def profile_fields(documents: DataFrame) -> DataFrame:
-    """How often, and from when to when, each feed's records had each field with each JSON type."""
-    records = explode_records(_all_documents(documents)).withColumn("names", F.col("fields.key"))
-    firsts = F.filter("fields", lambda pair, i: F.array_position("names", pair["key"]) == i + 1)
-    return (
-        records.select("feed", "ingest_date", F.inline(firsts))
-        .groupBy(
-            "feed",
-            json_text.unmark(F.col("key")).alias("field"),
-            json_text.json_type(F.col("value")).alias("json_type"),
-        )
-        .agg(
-            F.count("*").alias("n_records"),
-            F.min("ingest_date").alias("first_date"),
-            F.max("ingest_date").alias("last_date"),
-        )
-    )
-
-
-def _all_documents(documents: DataFrame) -> DataFrame:
-    return snapshot_files(documents, POPULATION_FILE).select("feed", "ingest_date", "content")
+"""Parse\u0020population\u0020documents,\u0020whose\u0020shape\u0020and\u0020field\u0020types\u0020vary\u0020by\u0020feed\u0020and\u0020over\u0020time."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020spread,\u0020with_costly_columns
+from\u0020series_lake.functions\u0020import\u0020json_text
+from\u0020series_lake.functions.keys\u0020import\u0020POPULATION_FILE,\u0020feed_of
+from\u0020series_lake.functions.numbers\u0020import\u0020to_integer
+from\u0020series_lake.functions.text\u0020import\u0020decode_utf8
+from\u0020series_lake.operators.snapshots\u0020import\u0020choose_newest,\u0020snapshot_files
+
+#\u0020The\u0020names\u0020that\u0020population\u0020APIs\u0020use\u0020for\u0020the\u0020array\u0020of\u0020records\u0020and\u0020for\u0020a\u0020record's\u0020two\u0020figures.
+ENVELOPE_FIELD\u0020=\u0020"data"
+YEAR_FIELD\u0020=\u0020"Year"
+POPULATION_FIELD\u0020=\u0020"Population"
+
+
+def\u0020normalize_json(answers:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020``body``\u0020by\u0020``document``:\u0020the\u0020same\u0020JSON\u0020value\u0020on\u0020one\u0020line,\u0020or\u0020null\u0020if\u0020it\u0020is\u0020invalid."""
+\u0020\u0020\u0020\u0020text\u0020=\u0020F.col("text")
+\u0020\u0020\u0020\u0020document\u0020=\u0020F.when(json_text.is_valid_json(text),\u0020json_text.on_one_line(text))
+\u0020\u0020\u0020\u0020decoded\u0020=\u0020answers.withColumn("text",\u0020decode_utf8(F.col("body")))
+\u0020\u0020\u0020\u0020return\u0020with_costly_columns(decoded,\u0020document=document).drop("body",\u0020"text")
+
+
+def\u0020explode_records(documents:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020``content``\u0020by\u0020one\u0020row\u0020per\u0020record,\u0020whose\u0020``fields``\u0020are\u0020null\u0020unless\u0020it\u0020is\u0020an\u0020object.
+
+\u0020\u0020\u0020\u0020The\u0020records\u0020are\u0020the\u0020elements\u0020of\u0020the\u0020envelope's\u0020array\u0020or\u0020of\u0020a\u0020top-level\u0020array.\u0020An\u0020object\u0020without
+\u0020\u0020\u0020\u0020an\u0020envelope\u0020is\u0020one\u0020record.\u0020Other\u0020and\u0020invalid\u0020documents\u0020have\u0020none.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020content,\u0020root,\u0020envelope\u0020=\u0020F.col("content"),\u0020F.col("root"),\u0020F.col("envelope")
+\u0020\u0020\u0020\u0020marked\u0020=\u0020F.when(json_text.is_valid_json(content),\u0020json_text.mark_strings(content))
+\u0020\u0020\u0020\u0020opened\u0020=\u0020with_costly_columns(documents,\u0020root=marked).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"envelope",\u0020json_text.first_member(json_text.members(root),\u0020ENVELOPE_FIELD)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020records\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(envelope.isNotNull(),\u0020json_text.elements(envelope["value"]))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(root.startswith("{"),\u0020F.array(root))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(json_text.elements(root))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020kept\u0020=\u0020documents.drop("content").columns
+\u0020\u0020\u0020\u0020return\u0020opened.select(*kept,\u0020F.explode(records).alias("record")).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*kept,\u0020json_text.members(F.col("record")).alias("fields")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020parse_documents(documents:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020``content``\u0020by\u0020each\u0020record's\u0020``year``\u0020and\u0020``population``,\u0020null\u0020where\u0020unreadable."""
+\u0020\u0020\u0020\u0020year,\u0020population\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020json_text.unmark(json_text.first_member("fields",\u0020name,\u0020ignore_case=True)["value"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020(YEAR_FIELD,\u0020POPULATION_FIELD)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020explode_records(documents).withColumns({"year_text":\u0020year,\u0020"size_text":\u0020population})
+\u0020\u0020\u0020\u0020return\u0020with_costly_columns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020year=to_integer(F.col("year_text")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020population=to_integer(F.col("size_text"),\u0020"bigint"),
+\u0020\u0020\u0020\u0020).drop("fields",\u0020"year_text",\u0020"size_text")
+
+
+def\u0020newest_population(documents:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``feed,\u0020year,\u0020population``\u0020for\u0020each\u0020record\u0020of\u0020each\u0020feed's\u0020newest\u0020document."""
+\u0020\u0020\u0020\u0020newest\u0020=\u0020documents.join(choose_newest(documents,\u0020POPULATION_FILE),\u0020"object_key",\u0020"left_semi")
+\u0020\u0020\u0020\u0020return\u0020parse_documents(newest.select(feed_of(F.col("object_key")).alias("feed"),\u0020"content"))
+
+
+def\u0020population_history(documents:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``feed,\u0020ingest_date,\u0020year,\u0020population``\u0020for\u0020each\u0020record\u0020of\u0020every\u0020snapshot."""
+\u0020\u0020\u0020\u0020return\u0020parse_documents(spread(_all_documents(documents),\u0020"feed",\u0020"ingest_date"))
+
+
+def\u0020profile_fields(documents:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020often,\u0020and\u0020from\u0020when\u0020to\u0020when,\u0020each\u0020feed's\u0020records\u0020had\u0020each\u0020field\u0020with\u0020each\u0020JSON\u0020type."""
+\u0020\u0020\u0020\u0020records\u0020=\u0020explode_records(_all_documents(documents)).withColumn("names",\u0020F.col("fields.key"))
+\u0020\u0020\u0020\u0020firsts\u0020=\u0020F.filter("fields",\u0020lambda\u0020pair,\u0020i:\u0020F.array_position("names",\u0020pair["key"])\u0020==\u0020i\u0020+\u00201)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020records.select("feed",\u0020"ingest_date",\u0020F.inline(firsts))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020json_text.unmark(F.col("key")).alias("field"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020json_text.json_type(F.col("value")).alias("json_type"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_records"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("ingest_date").alias("first_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("ingest_date").alias("last_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_all_documents(documents:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020snapshot_files(documents,\u0020POPULATION_FILE).select("feed",\u0020"ingest_date",\u0020"content")

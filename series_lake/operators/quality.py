@@ -1,163 +1,163 @@
-"""Data-quality checks on landed series files and on the observation table."""
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from series_lake.execution import as_lookup, materialize
-from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE
-from series_lake.functions.numbers import finite_or_null, is_finite, steady_mean, varies
-from series_lake.functions.quarters import PERIODS
-from series_lake.operators.observations import CELL, dated, identified, measured
-from series_lake.operators.quarterly import quarter_pivot
-from series_lake.operators.series_files import (
-    file_keys,
-    is_data_line,
-    is_header,
-    lines_of,
-    parse_lines,
-    snapshot_lines,
-    with_fields,
-    with_period,
+"""Data-quality\u0020checks\u0020on\u0020landed\u0020series\u0020files\u0020and\u0020on\u0020the\u0020observation\u0020table."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020materialize
+from\u0020series_lake.functions.keys\u0020import\u0020HISTORY_FILE,\u0020RECENT_FILE
+from\u0020series_lake.functions.numbers\u0020import\u0020finite_or_null,\u0020is_finite,\u0020steady_mean,\u0020varies
+from\u0020series_lake.functions.quarters\u0020import\u0020PERIODS
+from\u0020series_lake.operators.observations\u0020import\u0020CELL,\u0020dated,\u0020identified,\u0020measured
+from\u0020series_lake.operators.quarterly\u0020import\u0020quarter_pivot
+from\u0020series_lake.operators.series_files\u0020import\u0020(
+\u0020\u0020\u0020\u0020file_keys,
+\u0020\u0020\u0020\u0020is_data_line,
+\u0020\u0020\u0020\u0020is_header,
+\u0020\u0020\u0020\u0020lines_of,
+\u0020\u0020\u0020\u0020parse_lines,
+\u0020\u0020\u0020\u0020snapshot_lines,
+\u0020\u0020\u0020\u0020with_fields,
+\u0020\u0020\u0020\u0020with_period,
 )
-from series_lake.operators.snapshots import snapshot_files
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse the lines of all data files, with the first ``reason`` not to trust each, or null.
-
-    Blank lines and headers are neither data nor faults, and are left out.
-    """
-    line = F.col("line")
-    content = snapshot_lines(lines, HISTORY_FILE, RECENT_FILE).where(
-        line.rlike(r"\S") & ~is_header(line)
-    )
-    reason = (
-        F.when(~is_data_line(line), "not_data")
-        .when(F.col("value").isNull() & ~line.rlike(r"^(?:\S++\s++){3}\S"), "short")
-        .when(F.col("year").isNull(), "bad_year")
-        .when(~F.col("period").isin(PERIODS), "bad_period")
-        .when(finite_or_null("value").isNull(), "bad_value")
-    )
-    return with_fields(content).withColumn("reason", reason)
-
-
-def audit_series_files(lines: DataFrame, min_percent: int = 90) -> DataFrame:
-    """Profile each snapshot's history file, and flag it if it kept under ``min_percent`` of its rows.
-
-    Lines are first counted per cell, which spreads one huge file over all tasks.
-    """
-    files = snapshot_lines(lines, HISTORY_FILE)
-    cells = (
-        with_fields(files.withColumn("line", F.when(is_data_line(F.col("line")), F.col("line"))))
-        .groupBy("feed", "ingest_date", *CELL)
-        .agg(F.count("*").alias("n"), F.count("value").alias("n_values"))
-    )
-    n_rows = F.when(F.col("series_id").isNotNull(), F.col("n")).otherwise(0)
-    profiles = cells.groupBy("feed", "ingest_date").agg(
-        F.sum("n").alias("n_lines"),
-        F.sum(n_rows).alias("n_rows"),
-        F.count_distinct("series_id").alias("n_series"),
-        F.sum(F.when(F.col("year").isNull(), n_rows).otherwise(0)).alias("n_null_years"),
-        (F.sum(n_rows) - F.sum("n_values")).alias("n_null_values"),
-        (F.sum(n_rows) - F.count("series_id")).alias("n_repeats"),
-    )
-    previous = F.lag("n_rows").over(Window.partitionBy("feed").orderBy("ingest_date"))
-    shrunk = F.col("n_rows") * 100 < F.col("previous_rows") * min_percent
-    return profiles.withColumn("previous_rows", previous).withColumn(
-        "shrunk", shrunk.eqNullSafe(True)
-    )
-
-
-def check_recent_files(lines: DataFrame) -> DataFrame:
-    """Cells of a recent-years file that the same snapshot's history file lacks or contradicts.
-
-    Merging the small file only gives the same table as a rebuild from the large one if they agree.
-    A repeated cell counts by its last line, and a snapshot without a history file is not checked.
-    """
-    names = HISTORY_FILE, RECENT_FILE
-    n_files = F.count("*").over(Window.partitionBy("feed", "ingest_date"))
-    files = snapshot_files(file_keys(lines), *names).withColumn("n_files", n_files)
-    rows = with_period(parse_lines(lines_of(lines, files.where("n_files = 2"), *names)))
-    history_line, recent_line = (F.when(F.col("name") == name, F.col("line_no")) for name in names)
-    cells = rows.groupBy("feed", "ingest_date", *CELL).agg(
-        F.count(history_line).alias("n_history"),
-        F.count(recent_line).alias("n_recent"),
-        F.max_by("value", recent_line).alias("recent_value"),
-        F.max_by("value", history_line).alias("history_value"),
-    )
-    problem = F.when(F.col("n_history") == 0, "not_in_history").when(
-        ~F.col("recent_value").eqNullSafe(F.col("history_value")), "differs"
-    )
-    checked = cells.where(F.col("n_recent") > 0).withColumn("problem", problem)
-    return checked.dropna(subset="problem").drop("n_history", "n_recent")
-
-
-def stale_series(observations: DataFrame, catalog: DataFrame, max_years_behind: int = 1) -> DataFrame:
-    """Live series whose figures end well before those of their feed's typical series.
-
-    Such a series was probably discontinued without a successor being registered. A feed's year is
-    the median of its series' last years, so a stray year such as 9999 does not move it.
-    """
-    live = catalog.where(F.col("replaced_by").isNull()).select("series_id", "feed")
-    last_years = measured(observations).groupBy("series_id").agg(F.max("year").alias("last_year"))
-    series = materialize(last_years.join(live, "series_id"))
-    # The aggregate keeps one count per distinct year, however many series a feed has.
-    median = F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY last_year))")
-    feeds = series.groupBy("feed").agg(median.alias("feed_year"))
-    behind = (F.col("feed_year").cast("bigint") - F.col("last_year")).alias("years_behind")
-    return (
-        series.join(as_lookup(feeds), "feed")
-        .select("series_id", "feed", "last_year", "feed_year", behind)
-        .where(F.col("years_behind") > max_years_behind)
-    )
-
-
-def catalog_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Series with data but no catalog entry, and live entries without a single finite value."""
-    counts = (
-        identified(observations)
-        .groupBy("series_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if(is_finite("value")).alias("n_values"))
-    )
-    entries = catalog.select("series_id", F.col("replaced_by").isNull().alias("live"))
-    problem = F.when(F.col("live").isNull(), "uncatalogued").when(
-        F.col("live") & (F.col("n_values") == 0), "no_values"
-    )
-    return (
-        counts.join(entries, "series_id", "full")
-        .fillna({"n_rows": 0, "n_values": 0})
-        .select("series_id", problem.alias("problem"), "n_rows", "n_values")
-        .where(F.col("problem").isNotNull())
-    )
-
-
-def check_annual_rows(observations: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """The years whose published annual mean is further than ``tolerance`` from their quarters'."""
-    quarter_mean = (F.col("q1") + F.col("q2") + F.col("q3") + F.col("q4")) / 4
-    compared = quarter_pivot(observations).select(
-        "series_id",
-        "year",
-        F.col("annual").alias("annual_value"),
-        quarter_mean.alias("quarter_mean"),
-        (F.col("annual") - quarter_mean).alias("difference"),
-    )
-    return compared.where(F.abs("difference") > tolerance)
-
-
-def dedupe_observations(observations: DataFrame) -> DataFrame:
-    """One row per cell with the mean of its finite values, and whether they ``conflict``."""
-    value = finite_or_null("value")
-    return (
-        with_period(dated(observations))
-        .groupBy(*CELL)
-        .agg(
-            steady_mean(value).alias("value"),
-            F.count("*").alias("n_rows"),
-            varies(value).eqNullSafe(True).alias("conflict"),
-        )
-    )
-
-
-def keyless_observations(observations: DataFrame) -> DataFrame:
-    """The rows that lack their series, year or period, and so belong to no cell."""
-    return observations.where(F.isnull("series_id") | F.isnull("year") | F.isnull("period"))
+from\u0020series_lake.operators.snapshots\u0020import\u0020snapshot_files
+
+
+def\u0020check_lines(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Parse\u0020the\u0020lines\u0020of\u0020all\u0020data\u0020files,\u0020with\u0020the\u0020first\u0020``reason``\u0020not\u0020to\u0020trust\u0020each,\u0020or\u0020null.
+
+\u0020\u0020\u0020\u0020Blank\u0020lines\u0020and\u0020headers\u0020are\u0020neither\u0020data\u0020nor\u0020faults,\u0020and\u0020are\u0020left\u0020out.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020line\u0020=\u0020F.col("line")
+\u0020\u0020\u0020\u0020content\u0020=\u0020snapshot_lines(lines,\u0020HISTORY_FILE,\u0020RECENT_FILE).where(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020line.rlike(r"\S")\u0020&\u0020~is_header(line)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020reason\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(~is_data_line(line),\u0020"not_data")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("value").isNull()\u0020&\u0020~line.rlike(r"^(?:\S++\s++){3}\S"),\u0020"short")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("year").isNull(),\u0020"bad_year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(~F.col("period").isin(PERIODS),\u0020"bad_period")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(finite_or_null("value").isNull(),\u0020"bad_value")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020with_fields(content).withColumn("reason",\u0020reason)
+
+
+def\u0020audit_series_files(lines:\u0020DataFrame,\u0020min_percent:\u0020int\u0020=\u002090)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Profile\u0020each\u0020snapshot's\u0020history\u0020file,\u0020and\u0020flag\u0020it\u0020if\u0020it\u0020kept\u0020under\u0020``min_percent``\u0020of\u0020its\u0020rows.
+
+\u0020\u0020\u0020\u0020Lines\u0020are\u0020first\u0020counted\u0020per\u0020cell,\u0020which\u0020spreads\u0020one\u0020huge\u0020file\u0020over\u0020all\u0020tasks.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020files\u0020=\u0020snapshot_lines(lines,\u0020HISTORY_FILE)
+\u0020\u0020\u0020\u0020cells\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_fields(files.withColumn("line",\u0020F.when(is_data_line(F.col("line")),\u0020F.col("line"))))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed",\u0020"ingest_date",\u0020*CELL)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n"),\u0020F.count("value").alias("n_values"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020n_rows\u0020=\u0020F.when(F.col("series_id").isNotNull(),\u0020F.col("n")).otherwise(0)
+\u0020\u0020\u0020\u0020profiles\u0020=\u0020cells.groupBy("feed",\u0020"ingest_date").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("n").alias("n_lines"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(n_rows).alias("n_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct("series_id").alias("n_series"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(F.when(F.col("year").isNull(),\u0020n_rows).otherwise(0)).alias("n_null_years"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.sum(n_rows)\u0020-\u0020F.sum("n_values")).alias("n_null_values"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.sum(n_rows)\u0020-\u0020F.count("series_id")).alias("n_repeats"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020previous\u0020=\u0020F.lag("n_rows").over(Window.partitionBy("feed").orderBy("ingest_date"))
+\u0020\u0020\u0020\u0020shrunk\u0020=\u0020F.col("n_rows")\u0020*\u0020100\u0020<\u0020F.col("previous_rows")\u0020*\u0020min_percent
+\u0020\u0020\u0020\u0020return\u0020profiles.withColumn("previous_rows",\u0020previous).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"shrunk",\u0020shrunk.eqNullSafe(True)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020check_recent_files(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Cells\u0020of\u0020a\u0020recent-years\u0020file\u0020that\u0020the\u0020same\u0020snapshot's\u0020history\u0020file\u0020lacks\u0020or\u0020contradicts.
+
+\u0020\u0020\u0020\u0020Merging\u0020the\u0020small\u0020file\u0020only\u0020gives\u0020the\u0020same\u0020table\u0020as\u0020a\u0020rebuild\u0020from\u0020the\u0020large\u0020one\u0020if\u0020they\u0020agree.
+\u0020\u0020\u0020\u0020A\u0020repeated\u0020cell\u0020counts\u0020by\u0020its\u0020last\u0020line,\u0020and\u0020a\u0020snapshot\u0020without\u0020a\u0020history\u0020file\u0020is\u0020not\u0020checked.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020names\u0020=\u0020HISTORY_FILE,\u0020RECENT_FILE
+\u0020\u0020\u0020\u0020n_files\u0020=\u0020F.count("*").over(Window.partitionBy("feed",\u0020"ingest_date"))
+\u0020\u0020\u0020\u0020files\u0020=\u0020snapshot_files(file_keys(lines),\u0020*names).withColumn("n_files",\u0020n_files)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020with_period(parse_lines(lines_of(lines,\u0020files.where("n_files\u0020=\u00202"),\u0020*names)))
+\u0020\u0020\u0020\u0020history_line,\u0020recent_line\u0020=\u0020(F.when(F.col("name")\u0020==\u0020name,\u0020F.col("line_no"))\u0020for\u0020name\u0020in\u0020names)
+\u0020\u0020\u0020\u0020cells\u0020=\u0020rows.groupBy("feed",\u0020"ingest_date",\u0020*CELL).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count(history_line).alias("n_history"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count(recent_line).alias("n_recent"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("value",\u0020recent_line).alias("recent_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("value",\u0020history_line).alias("history_value"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020problem\u0020=\u0020F.when(F.col("n_history")\u0020==\u00200,\u0020"not_in_history").when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020~F.col("recent_value").eqNullSafe(F.col("history_value")),\u0020"differs"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020checked\u0020=\u0020cells.where(F.col("n_recent")\u0020>\u00200).withColumn("problem",\u0020problem)
+\u0020\u0020\u0020\u0020return\u0020checked.dropna(subset="problem").drop("n_history",\u0020"n_recent")
+
+
+def\u0020stale_series(observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame,\u0020max_years_behind:\u0020int\u0020=\u00201)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Live\u0020series\u0020whose\u0020figures\u0020end\u0020well\u0020before\u0020those\u0020of\u0020their\u0020feed's\u0020typical\u0020series.
+
+\u0020\u0020\u0020\u0020Such\u0020a\u0020series\u0020was\u0020probably\u0020discontinued\u0020without\u0020a\u0020successor\u0020being\u0020registered.\u0020A\u0020feed's\u0020year\u0020is
+\u0020\u0020\u0020\u0020the\u0020median\u0020of\u0020its\u0020series'\u0020last\u0020years,\u0020so\u0020a\u0020stray\u0020year\u0020such\u0020as\u00209999\u0020does\u0020not\u0020move\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020live\u0020=\u0020catalog.where(F.col("replaced_by").isNull()).select("series_id",\u0020"feed")
+\u0020\u0020\u0020\u0020last_years\u0020=\u0020measured(observations).groupBy("series_id").agg(F.max("year").alias("last_year"))
+\u0020\u0020\u0020\u0020series\u0020=\u0020materialize(last_years.join(live,\u0020"series_id"))
+\u0020\u0020\u0020\u0020#\u0020The\u0020aggregate\u0020keeps\u0020one\u0020count\u0020per\u0020distinct\u0020year,\u0020however\u0020many\u0020series\u0020a\u0020feed\u0020has.
+\u0020\u0020\u0020\u0020median\u0020=\u0020F.expr("int(percentile_disc(0.5)\u0020WITHIN\u0020GROUP\u0020(ORDER\u0020BY\u0020last_year))")
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020series.groupBy("feed").agg(median.alias("feed_year"))
+\u0020\u0020\u0020\u0020behind\u0020=\u0020(F.col("feed_year").cast("bigint")\u0020-\u0020F.col("last_year")).alias("years_behind")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series.join(as_lookup(feeds),\u0020"feed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id",\u0020"feed",\u0020"last_year",\u0020"feed_year",\u0020behind)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("years_behind")\u0020>\u0020max_years_behind)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020catalog_coverage(observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Series\u0020with\u0020data\u0020but\u0020no\u0020catalog\u0020entry,\u0020and\u0020live\u0020entries\u0020without\u0020a\u0020single\u0020finite\u0020value."""
+\u0020\u0020\u0020\u0020counts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020identified(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n_rows"),\u0020F.count_if(is_finite("value")).alias("n_values"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020entries\u0020=\u0020catalog.select("series_id",\u0020F.col("replaced_by").isNull().alias("live"))
+\u0020\u0020\u0020\u0020problem\u0020=\u0020F.when(F.col("live").isNull(),\u0020"uncatalogued").when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("live")\u0020&\u0020(F.col("n_values")\u0020==\u00200),\u0020"no_values"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counts.join(entries,\u0020"series_id",\u0020"full")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.fillna({"n_rows":\u00200,\u0020"n_values":\u00200})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id",\u0020problem.alias("problem"),\u0020"n_rows",\u0020"n_values")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("problem").isNotNull())
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020check_annual_rows(observations:\u0020DataFrame,\u0020tolerance:\u0020float\u0020=\u00200.1)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020years\u0020whose\u0020published\u0020annual\u0020mean\u0020is\u0020further\u0020than\u0020``tolerance``\u0020from\u0020their\u0020quarters'."""
+\u0020\u0020\u0020\u0020quarter_mean\u0020=\u0020(F.col("q1")\u0020+\u0020F.col("q2")\u0020+\u0020F.col("q3")\u0020+\u0020F.col("q4"))\u0020/\u00204
+\u0020\u0020\u0020\u0020compared\u0020=\u0020quarter_pivot(observations).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("annual").alias("annual_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarter_mean.alias("quarter_mean"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("annual")\u0020-\u0020quarter_mean).alias("difference"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020compared.where(F.abs("difference")\u0020>\u0020tolerance)
+
+
+def\u0020dedupe_observations(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020cell\u0020with\u0020the\u0020mean\u0020of\u0020its\u0020finite\u0020values,\u0020and\u0020whether\u0020they\u0020``conflict``."""
+\u0020\u0020\u0020\u0020value\u0020=\u0020finite_or_null("value")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_period(dated(observations))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*CELL)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020steady_mean(value).alias("value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020varies(value).eqNullSafe(True).alias("conflict"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020keyless_observations(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020that\u0020lack\u0020their\u0020series,\u0020year\u0020or\u0020period,\u0020and\u0020so\u0020belong\u0020to\u0020no\u0020cell."""
+\u0020\u0020\u0020\u0020return\u0020observations.where(F.isnull("series_id")\u0020|\u0020F.isnull("year")\u0020|\u0020F.isnull("period"))

@@ -1,188 +1,188 @@
-"""Calendar arithmetic on quarterly series.
+"""Calendar\u0020arithmetic\u0020on\u0020quarterly\u0020series.
 
-Most functions take *points*, as made by :func:`quarterly_points`. Repeats are averaged there before
-any shuffle, so a window holds at most one row per calendar quarter, however many rows a series has.
+Most\u0020functions\u0020take\u0020*points*,\u0020as\u0020made\u0020by\u0020:func:`quarterly_points`.\u0020Repeats\u0020are\u0020averaged\u0020there\u0020before
+any\u0020shuffle,\u0020so\u0020a\u0020window\u0020holds\u0020at\u0020most\u0020one\u0020row\u0020per\u0020calendar\u0020quarter,\u0020however\u0020many\u0020rows\u0020a\u0020series\u0020has.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from series_lake.functions.numbers import finite_or_null, steady_mean
-from series_lake.functions.quarters import (
-    ANNUAL_MEAN,
-    MONTHS,
-    QUARTERS,
-    period_number,
-    quarter_of,
-    tick_of,
-    year_of,
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window,\u0020WindowSpec
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.functions.numbers\u0020import\u0020finite_or_null,\u0020steady_mean
+from\u0020series_lake.functions.quarters\u0020import\u0020(
+\u0020\u0020\u0020\u0020ANNUAL_MEAN,
+\u0020\u0020\u0020\u0020MONTHS,
+\u0020\u0020\u0020\u0020QUARTERS,
+\u0020\u0020\u0020\u0020period_number,
+\u0020\u0020\u0020\u0020quarter_of,
+\u0020\u0020\u0020\u0020tick_of,
+\u0020\u0020\u0020\u0020year_of,
 )
-from series_lake.operators.observations import dated, measured
-
-POINT = ["series_id", "year", "quarter"]
-
-# The upper quartile of the normal distribution, which makes a score in median absolute deviations
-# comparable to one in standard deviations.
-NORMAL_QUARTILE = 0.6745
-
-
-def quarterly_points(observations: DataFrame) -> DataFrame:
-    """``series_id, year, quarter, tick, value``: the mean of each quarter's finite values."""
-    return (
-        measured(observations)
-        .where(F.col("period").isin(QUARTERS))
-        .groupBy("series_id", "year", period_number("period").alias("quarter"))
-        .agg(steady_mean("value").alias("value"))
-        .select(*POINT, tick_of(F.col("year"), F.col("quarter")).alias("tick"), "value")
-    )
-
-
-def whole_series() -> WindowSpec:
-    """A window over all points of a series."""
-    return Window.partitionBy("series_id")
-
-
-def in_time() -> WindowSpec:
-    """A window over the points of a series in calendar order."""
-    return whole_series().orderBy("tick")
-
-
-def quarters_earlier(column: str, quarters: int) -> Column:
-    """The column at the point that many calendar quarters back; null if it is missing."""
-    return F.max(column).over(in_time().rangeBetween(-quarters, -quarters))
-
-
-def quarter_pivot(observations: DataFrame) -> DataFrame:
-    """One row per series and year, with the means ``q1`` to ``q4`` and ``annual``."""
-    periods = dict(zip(["q1", "q2", "q3", "q4", "annual"], [*QUARTERS, ANNUAL_MEAN]))
-    value = finite_or_null("value")
-    means = (
-        F.avg(F.when(F.col("period") == period, value)).alias(name)
-        for name, period in periods.items()
-    )
-    quarterly = dated(observations).where(F.col("period").isin(*periods.values()))
-    return quarterly.groupBy("series_id", "year").agg(*means)
-
-
-def resample_to_quarters(observations: DataFrame) -> DataFrame:
-    """Each quarter's published figure, or else the mean of its three months if all are there."""
-    number = period_number("period")
-    monthly = F.col("period").startswith("M")
-    parts = (
-        measured(observations)
-        .where(F.col("period").isin(*QUARTERS, *MONTHS))
-        .withColumn("quarter", F.when(monthly, F.ceil(number / 3).cast("int")).otherwise(number))
-        .withColumn("part", F.when(monthly, number % 3 + 1).otherwise(0))
-    )
-    own, *months = (F.avg(F.when(F.col("part") == part, F.col("value"))) for part in range(4))
-    return (
-        parts.groupBy(*POINT)
-        .agg(
-            F.coalesce(own, sum(months) / 3).alias("value"),
-            F.when(own.isNotNull(), "quarter").otherwise("months").alias("basis"),
-        )
-        .where(F.col("value").isNotNull())
-    )
-
-
-def growth(points: DataFrame) -> DataFrame:
-    """Percent change on the quarter and on the year before; null if that point is missing or 0."""
-
-    def percent_change(quarters: int) -> Column:
-        base = quarters_earlier("value", quarters)
-        return F.try_divide(100 * (F.col("value") - base), F.abs(base))
-
-    return points.select(
-        *POINT, "value", percent_change(1).alias("qoq_pct"), percent_change(4).alias("yoy_pct")
-    )
-
-
-def rolling_mean(points: DataFrame, quarters: int = 4) -> DataFrame:
-    """The mean over the trailing calendar quarters. Missing ones shrink ``n_points``."""
-    trailing = in_time().rangeBetween(1 - quarters, 0)
-    return points.select(
-        *POINT,
-        "value",
-        F.count("*").over(trailing).cast("int").alias("n_points"),
-        F.avg("value").over(trailing).alias("rolling_mean"),
-    )
-
-
-def gaps(points: DataFrame) -> DataFrame:
-    """The runs of quarters that are missing between two points of a series."""
-    runs = points.select(
-        "series_id",
-        (F.col("tick") + 1).alias("first"),
-        (F.lead("tick").over(in_time()) - 1).alias("last"),
-    )
-    return runs.where(F.col("first") <= F.col("last")).select(
-        "series_id",
-        year_of("first").alias("from_year"),
-        quarter_of("first").alias("from_quarter"),
-        year_of("last").alias("to_year"),
-        quarter_of("last").alias("to_quarter"),
-        (F.col("last") - F.col("first") + 1).alias("n_missing"),
-    )
-
-
-def fill_gaps(points: DataFrame, max_missing: int = 4) -> DataFrame:
-    """All points, and ``filled`` ones on the straight line across gaps of up to ``max_missing``."""
-    tick, value, span, step = F.col("tick"), F.col("value"), F.col("span"), F.col("step")
-    segments = points.withColumns(
-        {"span": F.lead(tick).over(in_time()) - tick, "rise": F.lead(value).over(in_time()) - value}
-    )
-    last_step = F.when(span <= max_missing + 1, span - 1).otherwise(0)
-    return segments.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
-        "series_id",
-        year_of(tick + step).alias("year"),
-        quarter_of(tick + step).alias("quarter"),
-        F.when(step == 0, value).otherwise(value + F.col("rise") * step / span).alias("value"),
-        (step > 0).alias("filled"),
-    )
-
-
-def rebase(points: DataFrame, base_year: int = 2017) -> DataFrame:
-    """Index each series to ``base_year`` = 100, if it has four positive points in that year."""
-    in_base = F.when((F.col("year") == base_year) & (F.col("value") > 0), F.col("value"))
-    complete = F.count(in_base).over(whole_series()) == len(QUARTERS)
-    return (
-        points.withColumn("base", F.when(complete, F.avg(in_base).over(whole_series())))
-        .where(F.col("base").isNotNull())
-        .select(*POINT, (100 * F.col("value") / F.col("base")).alias("index_value"))
-    )
-
-
-def outliers(points: DataFrame, threshold: float = 3.5, min_points: int = 8) -> DataFrame:
-    """Points whose modified z-score, from the series' median and median deviation, is extreme."""
-    deviation = F.col("value") - F.col("median_value")
-    return (
-        points.withColumn("n_points", F.count("*").over(whole_series()))
-        .withColumn("median_value", F.median("value").over(whole_series()))
-        .withColumn("mad", F.median(F.abs(deviation)).over(whole_series()))
-        .withColumn("score", F.try_divide(NORMAL_QUARTILE * deviation, "mad"))
-        .where((F.col("n_points") >= min_points) & (F.abs("score") > threshold))
-        .select(*POINT, "value", "median_value", "mad", "score")
-    )
-
-
-def seasonal_adjustment(points: DataFrame) -> DataFrame:
-    """Classical additive decomposition: remove each quarter's mean distance from the trend.
-
-    The trend is the centred four-quarter moving average. A series in which some quarter never has
-    a trend gives no rows.
-    """
-    value = F.col("value")
-    unbroken = F.lead("tick", 2).over(in_time()) - F.lag("tick", 2).over(in_time()) == 4
-    inner, outer = (F.sum(value).over(in_time().rowsBetween(-reach, reach)) for reach in (1, 2))
-    detrended = points.withColumn("residual", F.when(unbroken, value - (inner + outer) / 8))
-    effects = [
-        F.avg(F.when(F.col("quarter") == quarter, F.col("residual"))).over(whole_series())
-        for quarter in (1, 2, 3, 4)
-    ]
-    mean_effect = sum(F.col("effects")[index] for index in range(4)) / 4
-    return (
-        detrended.withColumn("effects", F.array(*effects))
-        .withColumn("seasonal", F.element_at("effects", F.col("quarter")) - mean_effect)
-        .where(F.col("seasonal").isNotNull())
-        .select(*POINT, value, "seasonal", (value - F.col("seasonal")).alias("adjusted"))
-    )
+from\u0020series_lake.operators.observations\u0020import\u0020dated,\u0020measured
+
+POINT\u0020=\u0020["series_id",\u0020"year",\u0020"quarter"]
+
+#\u0020The\u0020upper\u0020quartile\u0020of\u0020the\u0020normal\u0020distribution,\u0020which\u0020makes\u0020a\u0020score\u0020in\u0020median\u0020absolute\u0020deviations
+#\u0020comparable\u0020to\u0020one\u0020in\u0020standard\u0020deviations.
+NORMAL_QUARTILE\u0020=\u00200.6745
+
+
+def\u0020quarterly_points(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``series_id,\u0020year,\u0020quarter,\u0020tick,\u0020value``:\u0020the\u0020mean\u0020of\u0020each\u0020quarter's\u0020finite\u0020values."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020measured(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("period").isin(QUARTERS))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id",\u0020"year",\u0020period_number("period").alias("quarter"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(steady_mean("value").alias("value"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*POINT,\u0020tick_of(F.col("year"),\u0020F.col("quarter")).alias("tick"),\u0020"value")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020whole_series()\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020"""A\u0020window\u0020over\u0020all\u0020points\u0020of\u0020a\u0020series."""
+\u0020\u0020\u0020\u0020return\u0020Window.partitionBy("series_id")
+
+
+def\u0020in_time()\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020"""A\u0020window\u0020over\u0020the\u0020points\u0020of\u0020a\u0020series\u0020in\u0020calendar\u0020order."""
+\u0020\u0020\u0020\u0020return\u0020whole_series().orderBy("tick")
+
+
+def\u0020quarters_earlier(column:\u0020str,\u0020quarters:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020column\u0020at\u0020the\u0020point\u0020that\u0020many\u0020calendar\u0020quarters\u0020back;\u0020null\u0020if\u0020it\u0020is\u0020missing."""
+\u0020\u0020\u0020\u0020return\u0020F.max(column).over(in_time().rangeBetween(-quarters,\u0020-quarters))
+
+
+def\u0020quarter_pivot(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020series\u0020and\u0020year,\u0020with\u0020the\u0020means\u0020``q1``\u0020to\u0020``q4``\u0020and\u0020``annual``."""
+\u0020\u0020\u0020\u0020periods\u0020=\u0020dict(zip(["q1",\u0020"q2",\u0020"q3",\u0020"q4",\u0020"annual"],\u0020[*QUARTERS,\u0020ANNUAL_MEAN]))
+\u0020\u0020\u0020\u0020value\u0020=\u0020finite_or_null("value")
+\u0020\u0020\u0020\u0020means\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg(F.when(F.col("period")\u0020==\u0020period,\u0020value)).alias(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020period\u0020in\u0020periods.items()
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020quarterly\u0020=\u0020dated(observations).where(F.col("period").isin(*periods.values()))
+\u0020\u0020\u0020\u0020return\u0020quarterly.groupBy("series_id",\u0020"year").agg(*means)
+
+
+def\u0020resample_to_quarters(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020quarter's\u0020published\u0020figure,\u0020or\u0020else\u0020the\u0020mean\u0020of\u0020its\u0020three\u0020months\u0020if\u0020all\u0020are\u0020there."""
+\u0020\u0020\u0020\u0020number\u0020=\u0020period_number("period")
+\u0020\u0020\u0020\u0020monthly\u0020=\u0020F.col("period").startswith("M")
+\u0020\u0020\u0020\u0020parts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020measured(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("period").isin(*QUARTERS,\u0020*MONTHS))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("quarter",\u0020F.when(monthly,\u0020F.ceil(number\u0020/\u00203).cast("int")).otherwise(number))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("part",\u0020F.when(monthly,\u0020number\u0020%\u00203\u0020+\u00201).otherwise(0))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020own,\u0020*months\u0020=\u0020(F.avg(F.when(F.col("part")\u0020==\u0020part,\u0020F.col("value")))\u0020for\u0020part\u0020in\u0020range(4))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parts.groupBy(*POINT)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(own,\u0020sum(months)\u0020/\u00203).alias("value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(own.isNotNull(),\u0020"quarter").otherwise("months").alias("basis"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("value").isNotNull())
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020growth(points:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Percent\u0020change\u0020on\u0020the\u0020quarter\u0020and\u0020on\u0020the\u0020year\u0020before;\u0020null\u0020if\u0020that\u0020point\u0020is\u0020missing\u0020or\u00200."""
+
+\u0020\u0020\u0020\u0020def\u0020percent_change(quarters:\u0020int)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020base\u0020=\u0020quarters_earlier("value",\u0020quarters)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.try_divide(100\u0020*\u0020(F.col("value")\u0020-\u0020base),\u0020F.abs(base))
+
+\u0020\u0020\u0020\u0020return\u0020points.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*POINT,\u0020"value",\u0020percent_change(1).alias("qoq_pct"),\u0020percent_change(4).alias("yoy_pct")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020rolling_mean(points:\u0020DataFrame,\u0020quarters:\u0020int\u0020=\u00204)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020mean\u0020over\u0020the\u0020trailing\u0020calendar\u0020quarters.\u0020Missing\u0020ones\u0020shrink\u0020``n_points``."""
+\u0020\u0020\u0020\u0020trailing\u0020=\u0020in_time().rangeBetween(1\u0020-\u0020quarters,\u00200)
+\u0020\u0020\u0020\u0020return\u0020points.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*POINT,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"value",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").over(trailing).cast("int").alias("n_points"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("value").over(trailing).alias("rolling_mean"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020gaps(points:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020runs\u0020of\u0020quarters\u0020that\u0020are\u0020missing\u0020between\u0020two\u0020points\u0020of\u0020a\u0020series."""
+\u0020\u0020\u0020\u0020runs\u0020=\u0020points.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("tick")\u0020+\u00201).alias("first"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.lead("tick").over(in_time())\u0020-\u00201).alias("last"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020runs.where(F.col("first")\u0020<=\u0020F.col("last")).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020year_of("first").alias("from_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarter_of("first").alias("from_quarter"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020year_of("last").alias("to_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarter_of("last").alias("to_quarter"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("last")\u0020-\u0020F.col("first")\u0020+\u00201).alias("n_missing"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020fill_gaps(points:\u0020DataFrame,\u0020max_missing:\u0020int\u0020=\u00204)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020points,\u0020and\u0020``filled``\u0020ones\u0020on\u0020the\u0020straight\u0020line\u0020across\u0020gaps\u0020of\u0020up\u0020to\u0020``max_missing``."""
+\u0020\u0020\u0020\u0020tick,\u0020value,\u0020span,\u0020step\u0020=\u0020F.col("tick"),\u0020F.col("value"),\u0020F.col("span"),\u0020F.col("step")
+\u0020\u0020\u0020\u0020segments\u0020=\u0020points.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"span":\u0020F.lead(tick).over(in_time())\u0020-\u0020tick,\u0020"rise":\u0020F.lead(value).over(in_time())\u0020-\u0020value}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020last_step\u0020=\u0020F.when(span\u0020<=\u0020max_missing\u0020+\u00201,\u0020span\u0020-\u00201).otherwise(0)
+\u0020\u0020\u0020\u0020return\u0020segments.withColumn("step",\u0020F.explode(F.sequence(F.lit(0),\u0020last_step))).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020year_of(tick\u0020+\u0020step).alias("year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarter_of(tick\u0020+\u0020step).alias("quarter"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(step\u0020==\u00200,\u0020value).otherwise(value\u0020+\u0020F.col("rise")\u0020*\u0020step\u0020/\u0020span).alias("value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(step\u0020>\u00200).alias("filled"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020rebase(points:\u0020DataFrame,\u0020base_year:\u0020int\u0020=\u00202017)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Index\u0020each\u0020series\u0020to\u0020``base_year``\u0020=\u0020100,\u0020if\u0020it\u0020has\u0020four\u0020positive\u0020points\u0020in\u0020that\u0020year."""
+\u0020\u0020\u0020\u0020in_base\u0020=\u0020F.when((F.col("year")\u0020==\u0020base_year)\u0020&\u0020(F.col("value")\u0020>\u00200),\u0020F.col("value"))
+\u0020\u0020\u0020\u0020complete\u0020=\u0020F.count(in_base).over(whole_series())\u0020==\u0020len(QUARTERS)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.withColumn("base",\u0020F.when(complete,\u0020F.avg(in_base).over(whole_series())))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("base").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*POINT,\u0020(100\u0020*\u0020F.col("value")\u0020/\u0020F.col("base")).alias("index_value"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020outliers(points:\u0020DataFrame,\u0020threshold:\u0020float\u0020=\u00203.5,\u0020min_points:\u0020int\u0020=\u00208)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Points\u0020whose\u0020modified\u0020z-score,\u0020from\u0020the\u0020series'\u0020median\u0020and\u0020median\u0020deviation,\u0020is\u0020extreme."""
+\u0020\u0020\u0020\u0020deviation\u0020=\u0020F.col("value")\u0020-\u0020F.col("median_value")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.withColumn("n_points",\u0020F.count("*").over(whole_series()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("median_value",\u0020F.median("value").over(whole_series()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("mad",\u0020F.median(F.abs(deviation)).over(whole_series()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("score",\u0020F.try_divide(NORMAL_QUARTILE\u0020*\u0020deviation,\u0020"mad"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where((F.col("n_points")\u0020>=\u0020min_points)\u0020&\u0020(F.abs("score")\u0020>\u0020threshold))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*POINT,\u0020"value",\u0020"median_value",\u0020"mad",\u0020"score")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020seasonal_adjustment(points:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Classical\u0020additive\u0020decomposition:\u0020remove\u0020each\u0020quarter's\u0020mean\u0020distance\u0020from\u0020the\u0020trend.
+
+\u0020\u0020\u0020\u0020The\u0020trend\u0020is\u0020the\u0020centred\u0020four-quarter\u0020moving\u0020average.\u0020A\u0020series\u0020in\u0020which\u0020some\u0020quarter\u0020never\u0020has
+\u0020\u0020\u0020\u0020a\u0020trend\u0020gives\u0020no\u0020rows.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020value\u0020=\u0020F.col("value")
+\u0020\u0020\u0020\u0020unbroken\u0020=\u0020F.lead("tick",\u00202).over(in_time())\u0020-\u0020F.lag("tick",\u00202).over(in_time())\u0020==\u00204
+\u0020\u0020\u0020\u0020inner,\u0020outer\u0020=\u0020(F.sum(value).over(in_time().rowsBetween(-reach,\u0020reach))\u0020for\u0020reach\u0020in\u0020(1,\u00202))
+\u0020\u0020\u0020\u0020detrended\u0020=\u0020points.withColumn("residual",\u0020F.when(unbroken,\u0020value\u0020-\u0020(inner\u0020+\u0020outer)\u0020/\u00208))
+\u0020\u0020\u0020\u0020effects\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg(F.when(F.col("quarter")\u0020==\u0020quarter,\u0020F.col("residual"))).over(whole_series())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020quarter\u0020in\u0020(1,\u00202,\u00203,\u00204)
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020mean_effect\u0020=\u0020sum(F.col("effects")[index]\u0020for\u0020index\u0020in\u0020range(4))\u0020/\u00204
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020detrended.withColumn("effects",\u0020F.array(*effects))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("seasonal",\u0020F.element_at("effects",\u0020F.col("quarter"))\u0020-\u0020mean_effect)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("seasonal").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*POINT,\u0020value,\u0020"seasonal",\u0020(value\u0020-\u0020F.col("seasonal")).alias("adjusted"))
+\u0020\u0020\u0020\u0020)

@@ -1,75 +1,75 @@
-"""Top rows of a table, and exact ranks within groups of any size."""
+"""Top\u0020rows\u0020of\u0020a\u0020table,\u0020and\u0020exact\u0020ranks\u0020within\u0020groups\u0020of\u0020any\u0020size."""
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import as_lookup, materialize
-from series_lake.operators.observations import measured
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020materialize
+from\u0020series_lake.operators.observations\u0020import\u0020measured
 
 
-def first_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
-    """The first ``n`` rows with their ``position``. Each task passes on only its own first ``n``."""
-    # Within a single partition, row ids count up from zero.
-    first = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
-    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
+def\u0020first_rows(rows:\u0020DataFrame,\u0020n:\u0020int,\u0020*order:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020``n``\u0020rows\u0020with\u0020their\u0020``position``.\u0020Each\u0020task\u0020passes\u0020on\u0020only\u0020its\u0020own\u0020first\u0020``n``."""
+\u0020\u0020\u0020\u0020#\u0020Within\u0020a\u0020single\u0020partition,\u0020row\u0020ids\u0020count\u0020up\u0020from\u0020zero.
+\u0020\u0020\u0020\u0020first\u0020=\u0020rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+\u0020\u0020\u0020\u0020return\u0020first.select((F.monotonically_increasing_id()\u0020+\u00201).cast("int").alias("position"),\u0020"*")
 
 
-def rank_descending(
-    rows: DataFrame, group: Sequence[str], value: str, unique: str, n_slices: int | None = None
-) -> DataFrame:
-    """Add ``position``, one more than the group's rows with a greater value, and ``n_peers``.
+def\u0020rank_descending(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,\u0020group:\u0020Sequence[str],\u0020value:\u0020str,\u0020unique:\u0020str,\u0020n_slices:\u0020int\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``position``,\u0020one\u0020more\u0020than\u0020the\u0020group's\u0020rows\u0020with\u0020a\u0020greater\u0020value,\u0020and\u0020``n_peers``.
 
-    A window over the group would sort all of a large group in one task. Instead the table is cut
-    into slices of equal size in rank order, and each slice is ranked by itself. A small table with
-    one row per slice and group then says how many rows come before. The column ``unique`` lets
-    even a run of ties be cut. Neither the group nor the value may be null.
-    """
-    order = [*group, F.desc(value), unique]
-    # A recomputed sum could differ in its last bit and cross a cut, and the cuts come from a
-    # sample. So both are fixed before they are relied on.
-    ranged = materialize(rows).repartitionByRange(*([n_slices] if n_slices else []), *order)
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
-    in_slice = Window.partitionBy(*group, "slice").orderBy(F.desc(value))
-    ranked = sliced.withColumn("local_rank", F.rank().over(in_slice))
+\u0020\u0020\u0020\u0020A\u0020window\u0020over\u0020the\u0020group\u0020would\u0020sort\u0020all\u0020of\u0020a\u0020large\u0020group\u0020in\u0020one\u0020task.\u0020Instead\u0020the\u0020table\u0020is\u0020cut
+\u0020\u0020\u0020\u0020into\u0020slices\u0020of\u0020equal\u0020size\u0020in\u0020rank\u0020order,\u0020and\u0020each\u0020slice\u0020is\u0020ranked\u0020by\u0020itself.\u0020A\u0020small\u0020table\u0020with
+\u0020\u0020\u0020\u0020one\u0020row\u0020per\u0020slice\u0020and\u0020group\u0020then\u0020says\u0020how\u0020many\u0020rows\u0020come\u0020before.\u0020The\u0020column\u0020``unique``\u0020lets
+\u0020\u0020\u0020\u0020even\u0020a\u0020run\u0020of\u0020ties\u0020be\u0020cut.\u0020Neither\u0020the\u0020group\u0020nor\u0020the\u0020value\u0020may\u0020be\u0020null.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020order\u0020=\u0020[*group,\u0020F.desc(value),\u0020unique]
+\u0020\u0020\u0020\u0020#\u0020A\u0020recomputed\u0020sum\u0020could\u0020differ\u0020in\u0020its\u0020last\u0020bit\u0020and\u0020cross\u0020a\u0020cut,\u0020and\u0020the\u0020cuts\u0020come\u0020from\u0020a
+\u0020\u0020\u0020\u0020#\u0020sample.\u0020So\u0020both\u0020are\u0020fixed\u0020before\u0020they\u0020are\u0020relied\u0020on.
+\u0020\u0020\u0020\u0020ranged\u0020=\u0020materialize(rows).repartitionByRange(*([n_slices]\u0020if\u0020n_slices\u0020else\u0020[]),\u0020*order)
+\u0020\u0020\u0020\u0020sliced\u0020=\u0020materialize(ranged.withColumn("slice",\u0020F.spark_partition_id()))
+\u0020\u0020\u0020\u0020in_slice\u0020=\u0020Window.partitionBy(*group,\u0020"slice").orderBy(F.desc(value))
+\u0020\u0020\u0020\u0020ranked\u0020=\u0020sliced.withColumn("local_rank",\u0020F.rank().over(in_slice))
 
-    slices = ranked.groupBy(*group, "slice").agg(
-        F.count("*").alias("n_rows"),
-        F.min(value).alias("lowest"),
-        F.max("local_rank").alias("lowest_rank"),
-    )
-    peers = Window.partitionBy(*group)
-    in_order = peers.orderBy("slice")
-    slices = slices.withColumn("before", F.sum("n_rows").over(in_order) - F.col("n_rows"))
-    # A tie that crosses a cut keeps the position it has in the slice where it starts.
-    tie_start = F.min(F.col("before") + F.col("lowest_rank")).over(
-        Window.partitionBy(*group, "lowest")
-    )
-    offsets = slices.withColumn("tie_start", tie_start).select(
-        *group,
-        "slice",
-        "before",
-        F.lag("lowest").over(in_order).alias("carried_value"),
-        F.lag("tie_start").over(in_order).alias("carried_position"),
-        F.sum("n_rows").over(peers).alias("n_peers"),
-    )
-    position = F.when(F.col(value) == F.col("carried_value"), F.col("carried_position")).otherwise(
-        F.col("before") + F.col("local_rank")
-    )
-    return ranked.join(as_lookup(offsets), [*group, "slice"]).select(
-        *rows.columns, position.alias("position"), "n_peers"
-    )
+\u0020\u0020\u0020\u0020slices\u0020=\u0020ranked.groupBy(*group,\u0020"slice").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(value).alias("lowest"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("local_rank").alias("lowest_rank"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020peers\u0020=\u0020Window.partitionBy(*group)
+\u0020\u0020\u0020\u0020in_order\u0020=\u0020peers.orderBy("slice")
+\u0020\u0020\u0020\u0020slices\u0020=\u0020slices.withColumn("before",\u0020F.sum("n_rows").over(in_order)\u0020-\u0020F.col("n_rows"))
+\u0020\u0020\u0020\u0020#\u0020A\u0020tie\u0020that\u0020crosses\u0020a\u0020cut\u0020keeps\u0020the\u0020position\u0020it\u0020has\u0020in\u0020the\u0020slice\u0020where\u0020it\u0020starts.
+\u0020\u0020\u0020\u0020tie_start\u0020=\u0020F.min(F.col("before")\u0020+\u0020F.col("lowest_rank")).over(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Window.partitionBy(*group,\u0020"lowest")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020offsets\u0020=\u0020slices.withColumn("tie_start",\u0020tie_start).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*group,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"slice",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"before",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lag("lowest").over(in_order).alias("carried_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lag("tie_start").over(in_order).alias("carried_position"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("n_rows").over(peers).alias("n_peers"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020position\u0020=\u0020F.when(F.col(value)\u0020==\u0020F.col("carried_value"),\u0020F.col("carried_position")).otherwise(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("before")\u0020+\u0020F.col("local_rank")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020ranked.join(as_lookup(offsets),\u0020[*group,\u0020"slice"]).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*rows.columns,\u0020position.alias("position"),\u0020"n_peers"
+\u0020\u0020\u0020\u0020)
 
 
-def rank_series_in_year(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rank each series' yearly total among the series of the same measure."""
-    measures = catalog.where(F.col("measure").isNotNull()).select("series_id", "measure")
-    totals = (
-        measured(observations)
-        .groupBy("series_id", "year")
-        .agg(F.sum("value").alias("year_sum"))
-        .join(measures, "series_id")
-        .select("series_id", "year", "measure", "year_sum")
-    )
-    return rank_descending(totals, ["measure", "year"], "year_sum", unique="series_id")
+def\u0020rank_series_in_year(observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Rank\u0020each\u0020series'\u0020yearly\u0020total\u0020among\u0020the\u0020series\u0020of\u0020the\u0020same\u0020measure."""
+\u0020\u0020\u0020\u0020measures\u0020=\u0020catalog.where(F.col("measure").isNotNull()).select("series_id",\u0020"measure")
+\u0020\u0020\u0020\u0020totals\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020measured(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id",\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum("value").alias("year_sum"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(measures,\u0020"series_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id",\u0020"year",\u0020"measure",\u0020"year_sum")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020rank_descending(totals,\u0020["measure",\u0020"year"],\u0020"year_sum",\u0020unique="series_id")

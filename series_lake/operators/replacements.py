@@ -1,84 +1,84 @@
-"""Follow retired series ids to the ids that took over from them."""
+"""Follow\u0020retired\u0020series\u0020ids\u0020to\u0020the\u0020ids\u0020that\u0020took\u0020over\u0020from\u0020them."""
 
-from functools import reduce
+from\u0020functools\u0020import\u0020reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import scratch_table
+from\u0020series_lake.execution\u0020import\u0020scratch_table
 
-_JUMPS_PER_PASS = 3
+_JUMPS_PER_PASS\u0020=\u00203
 
 
-def resolve_replacements(catalog: DataFrame) -> DataFrame:
-    """``series_id, outcome, current_id, hops`` for every catalog entry.
+def\u0020resolve_replacements(catalog:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``series_id,\u0020outcome,\u0020current_id,\u0020hops``\u0020for\u0020every\u0020catalog\u0020entry.
 
-    The outcome is ``current`` if the chain ends at a live entry, ``unknown`` if it leaves the
-    catalog, and ``loop`` if it never ends.
+\u0020\u0020\u0020\u0020The\u0020outcome\u0020is\u0020``current``\u0020if\u0020the\u0020chain\u0020ends\u0020at\u0020a\u0020live\u0020entry,\u0020``unknown``\u0020if\u0020it\u0020leaves\u0020the
+\u0020\u0020\u0020\u0020catalog,\u0020and\u0020``loop``\u0020if\u0020it\u0020never\u0020ends.
 
-    In each pass every open chain jumps a few times to where its target has got to, so a chain of
-    length n takes log n passes. Chains finish in order of length, hence those still open after a
-    pass that finished none are loops. Live entries take no part in the passes, only open chains are
-    written again, and where many lead to one id adaptive execution splits the join.
-    """
-    is_live, outcome = F.col("replaced_by").isNull(), F.col("outcome")
-    step = _first_step(catalog)
-    finished, n_open_before = [], None
-    while True:
-        step = scratch_table(step, "chains")
-        finished.append(step.where(outcome.isNotNull()))
-        still_open = step.where(outcome.isNull())
-        n_open = still_open.count()
-        if n_open in (0, n_open_before):
-            break
-        progress = reduce(DataFrame.unionByName, finished[:-1], step)
-        step, n_open_before = still_open, n_open
-        for _ in range(_JUMPS_PER_PASS):
-            step = _jump(step, progress)
+\u0020\u0020\u0020\u0020In\u0020each\u0020pass\u0020every\u0020open\u0020chain\u0020jumps\u0020a\u0020few\u0020times\u0020to\u0020where\u0020its\u0020target\u0020has\u0020got\u0020to,\u0020so\u0020a\u0020chain\u0020of
+\u0020\u0020\u0020\u0020length\u0020n\u0020takes\u0020log\u0020n\u0020passes.\u0020Chains\u0020finish\u0020in\u0020order\u0020of\u0020length,\u0020hence\u0020those\u0020still\u0020open\u0020after\u0020a
+\u0020\u0020\u0020\u0020pass\u0020that\u0020finished\u0020none\u0020are\u0020loops.\u0020Live\u0020entries\u0020take\u0020no\u0020part\u0020in\u0020the\u0020passes,\u0020only\u0020open\u0020chains\u0020are
+\u0020\u0020\u0020\u0020written\u0020again,\u0020and\u0020where\u0020many\u0020lead\u0020to\u0020one\u0020id\u0020adaptive\u0020execution\u0020splits\u0020the\u0020join.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020is_live,\u0020outcome\u0020=\u0020F.col("replaced_by").isNull(),\u0020F.col("outcome")
+\u0020\u0020\u0020\u0020step\u0020=\u0020_first_step(catalog)
+\u0020\u0020\u0020\u0020finished,\u0020n_open_before\u0020=\u0020[],\u0020None
+\u0020\u0020\u0020\u0020while\u0020True:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020step\u0020=\u0020scratch_table(step,\u0020"chains")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020finished.append(step.where(outcome.isNotNull()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020still_open\u0020=\u0020step.where(outcome.isNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020n_open\u0020=\u0020still_open.count()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020n_open\u0020in\u0020(0,\u0020n_open_before):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020break
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020progress\u0020=\u0020reduce(DataFrame.unionByName,\u0020finished[:-1],\u0020step)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020step,\u0020n_open_before\u0020=\u0020still_open,\u0020n_open
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(_JUMPS_PER_PASS):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020step\u0020=\u0020_jump(step,\u0020progress)
 
-    live = catalog.where(is_live).selectExpr(
-        "series_id", "'current' AS outcome", "series_id AS current_id", "0 AS hops"
-    )
-    loops = still_open.selectExpr("series_id", "'loop' AS outcome")
-    return reduce(DataFrame.unionByName, finished, live).unionByName(loops, allowMissingColumns=True)
+\u0020\u0020\u0020\u0020live\u0020=\u0020catalog.where(is_live).selectExpr(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",\u0020"'current'\u0020AS\u0020outcome",\u0020"series_id\u0020AS\u0020current_id",\u0020"0\u0020AS\u0020hops"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020loops\u0020=\u0020still_open.selectExpr("series_id",\u0020"'loop'\u0020AS\u0020outcome")
+\u0020\u0020\u0020\u0020return\u0020reduce(DataFrame.unionByName,\u0020finished,\u0020live).unionByName(loops,\u0020allowMissingColumns=True)
 
 
-def _first_step(catalog: DataFrame) -> DataFrame:
-    """Each retired id with its successor. The outcome is null while the chain goes on."""
-    retired = F.col("replaced_by").isNotNull()
-    links = catalog.where(retired).select("series_id", F.col("replaced_by").alias("current_id"))
-    successors = catalog.select(F.col("series_id").alias("current_id"), retired.alias("goes_on"))
-    outcome = F.when(F.col("goes_on").isNull(), "unknown").when(~F.col("goes_on"), "current")
-    return links.join(successors, "current_id", "left").select(
-        "series_id", outcome.alias("outcome"), "current_id", F.lit(1).alias("hops")
-    )
+def\u0020_first_step(catalog:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020retired\u0020id\u0020with\u0020its\u0020successor.\u0020The\u0020outcome\u0020is\u0020null\u0020while\u0020the\u0020chain\u0020goes\u0020on."""
+\u0020\u0020\u0020\u0020retired\u0020=\u0020F.col("replaced_by").isNotNull()
+\u0020\u0020\u0020\u0020links\u0020=\u0020catalog.where(retired).select("series_id",\u0020F.col("replaced_by").alias("current_id"))
+\u0020\u0020\u0020\u0020successors\u0020=\u0020catalog.select(F.col("series_id").alias("current_id"),\u0020retired.alias("goes_on"))
+\u0020\u0020\u0020\u0020outcome\u0020=\u0020F.when(F.col("goes_on").isNull(),\u0020"unknown").when(~F.col("goes_on"),\u0020"current")
+\u0020\u0020\u0020\u0020return\u0020links.join(successors,\u0020"current_id",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",\u0020outcome.alias("outcome"),\u0020"current_id",\u0020F.lit(1).alias("hops")
+\u0020\u0020\u0020\u0020)
 
 
-def _jump(chains: DataFrame, progress: DataFrame) -> DataFrame:
-    """A finished chain stands at an id that is not retired, so it finds no target and stays."""
-    targets = progress.toDF("current_id", "next_outcome", "next_id", "next_hops")
-    return chains.join(targets, "current_id", "left").select(
-        "series_id",
-        F.coalesce("outcome", "next_outcome").alias("outcome"),
-        F.coalesce("next_id", "current_id").alias("current_id"),
-        # Only a loop, whose count is discarded, can overflow.
-        F.try_add("hops", F.coalesce("next_hops", F.lit(0))).alias("hops"),
-    )
+def\u0020_jump(chains:\u0020DataFrame,\u0020progress:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020finished\u0020chain\u0020stands\u0020at\u0020an\u0020id\u0020that\u0020is\u0020not\u0020retired,\u0020so\u0020it\u0020finds\u0020no\u0020target\u0020and\u0020stays."""
+\u0020\u0020\u0020\u0020targets\u0020=\u0020progress.toDF("current_id",\u0020"next_outcome",\u0020"next_id",\u0020"next_hops")
+\u0020\u0020\u0020\u0020return\u0020chains.join(targets,\u0020"current_id",\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce("outcome",\u0020"next_outcome").alias("outcome"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce("next_id",\u0020"current_id").alias("current_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020Only\u0020a\u0020loop,\u0020whose\u0020count\u0020is\u0020discarded,\u0020can\u0020overflow.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.try_add("hops",\u0020F.coalesce("next_hops",\u0020F.lit(0))).alias("hops"),
+\u0020\u0020\u0020\u0020)
 
 
-def splice_series(points: DataFrame, resolved: DataFrame) -> DataFrame:
-    """One history per current id. In each quarter the id closest to the current one supplies it."""
-    retired = resolved.where(F.col("hops") > 0).select("series_id", "current_id", "hops")
-    candidate = F.struct(F.coalesce("hops", F.lit(0)).alias("hops"), "series_id", "value")
-    return (
-        points.join(retired, "series_id", "left")
-        .groupBy(F.coalesce("current_id", "series_id").alias("current_id"), "year", "quarter")
-        .agg(F.min(candidate).alias("source"))
-        .select(
-            "current_id",
-            "year",
-            "quarter",
-            F.col("source.series_id").alias("source_id"),
-            "source.value",
-        )
-    )
+def\u0020splice_series(points:\u0020DataFrame,\u0020resolved:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020history\u0020per\u0020current\u0020id.\u0020In\u0020each\u0020quarter\u0020the\u0020id\u0020closest\u0020to\u0020the\u0020current\u0020one\u0020supplies\u0020it."""
+\u0020\u0020\u0020\u0020retired\u0020=\u0020resolved.where(F.col("hops")\u0020>\u00200).select("series_id",\u0020"current_id",\u0020"hops")
+\u0020\u0020\u0020\u0020candidate\u0020=\u0020F.struct(F.coalesce("hops",\u0020F.lit(0)).alias("hops"),\u0020"series_id",\u0020"value")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points.join(retired,\u0020"series_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(F.coalesce("current_id",\u0020"series_id").alias("current_id"),\u0020"year",\u0020"quarter")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min(candidate).alias("source"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"current_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"quarter",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("source.series_id").alias("source_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"source.value",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)

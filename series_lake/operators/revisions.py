@@ -1,148 +1,148 @@
-"""How published figures and reports change from one release to the next.
+"""How\u0020published\u0020figures\u0020and\u0020reports\u0020change\u0020from\u0020one\u0020release\u0020to\u0020the\u0020next.
 
-A *cell* is one feed, series, year and period. Where a file repeats a cell, its last line counts.
+A\u0020*cell*\u0020is\u0020one\u0020feed,\u0020series,\u0020year\u0020and\u0020period.\u0020Where\u0020a\u0020file\u0020repeats\u0020a\u0020cell,\u0020its\u0020last\u0020line\u0020counts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from series_lake.execution import as_lookup
-from series_lake.functions.keys import HISTORY_FILE
-from series_lake.functions.numbers import is_finite
-from series_lake.operators.observations import CELL
-from series_lake.operators.series_files import file_keys, lines_of, parse_lines, with_period
-from series_lake.operators.snapshots import snapshot_calendar
-
-FEED_CELL = ["feed", *CELL]
-
-# The footnotes with which offices mark the status of a figure.
-_FOOTNOTE_FLAGS = {"preliminary": "P", "corrected": "R"}
-
-
-def snapshot_diff(lines: DataFrame) -> DataFrame:
-    """The cells added, removed or revised between each feed's two latest history files."""
-    calendar = snapshot_calendar(file_keys(lines), HISTORY_FILE)
-    last_two = calendar.where((F.col("age") < 2) & (F.col("n_snapshots") >= 2))
-    rows = with_period(parse_lines(lines_of(lines, last_two, HISTORY_FILE)))
-    old_line, new_line = (F.when(F.col("age") == age, F.col("line_no")) for age in (1, 0))
-    cells = rows.groupBy(*FEED_CELL).agg(
-        F.bool_or(F.col("age") == 1).alias("in_old"),
-        F.bool_or(F.col("age") == 0).alias("in_new"),
-        F.max_by("value", old_line).alias("old_value"),
-        F.max_by("value", new_line).alias("new_value"),
-    )
-    change = _change("old_value", "new_value", gone="removed", differs="revised")
-    return cells.select(*FEED_CELL, change, "old_value", "new_value").dropna(subset="change")
-
-
-def published_cells(lines: DataFrame) -> DataFrame:
-    """One row per cell and snapshot, with its value, status flags and place in the feed's calendar."""
-    calendar = snapshot_calendar(file_keys(lines), HISTORY_FILE)
-    return (
-        with_period(parse_lines(lines_of(lines, calendar, HISTORY_FILE)))
-        .groupBy(*FEED_CELL, "ingest_date", "next_date", "age")
-        .agg(
-            F.max_by("value", "line_no").alias("value"),
-            *(
-                F.max_by(F.col("footnote").eqNullSafe(code), "line_no").alias(flag)
-                for flag, code in _FOOTNOTE_FLAGS.items()
-            ),
-        )
-    )
-
-
-def revision_history(lines: DataFrame) -> DataFrame:
-    """One row per cell and unbroken run of snapshots in which it had one value.
-
-    ``valid_to`` is the first snapshot after the run, or null while the value still stands. All
-    windows share one shuffle, and hold at most a row per snapshot.
-    """
-    by_date = Window.partitionBy(*FEED_CELL).orderBy("ingest_date")
-    unbroken = F.lag("next_date").over(by_date).eqNullSafe(F.col("ingest_date"))
-    unchanged = F.lag("value").over(by_date).eqNullSafe(F.col("value"))
-    return (
-        published_cells(lines)
-        .withColumn("starts_run", ~(unbroken & unchanged))
-        .withColumn("version", F.sum(F.col("starts_run").cast("int")).over(by_date).cast("int"))
-        .groupBy(*FEED_CELL, "version")
-        .agg(
-            F.max("value").alias("value"),
-            F.min("ingest_date").alias("valid_from"),
-            F.max_by("next_date", "ingest_date").alias("valid_to"),
-        )
-    )
-
-
-def revision_bias(lines: DataFrame) -> DataFrame:
-    """Per feed, how far and in which direction first published values were later revised.
-
-    Each cell with a finite value in at least two snapshots compares its last with its first, and
-    those first marked ``preliminary`` are counted apart. A mean revision far from zero says that an
-    office's early figures lean one way. Percentages leave out first values of zero.
-    """
-    cells = (
-        published_cells(lines)
-        .where(is_finite("value"))
-        .groupBy(*FEED_CELL)
-        .agg(
-            F.count("*").alias("n_snapshots"),
-            F.min_by("preliminary", "ingest_date").alias("preliminary"),
-            F.min_by("value", "ingest_date").alias("first_value"),
-            F.max_by("value", "ingest_date").alias("last_value"),
-        )
-        .where(F.col("n_snapshots") > 1)
-    )
-    revision = F.col("last_value") - F.col("first_value")
-    percent = F.try_divide(100 * revision, F.abs("first_value"))
-    return cells.groupBy("feed", "preliminary").agg(
-        F.count("*").alias("n_cells"),
-        F.count_if(revision > 0).alias("n_raised"),
-        F.count_if(revision < 0).alias("n_lowered"),
-        F.avg(percent).alias("mean_revision_pct"),
-        F.avg(F.abs(percent)).alias("mean_abs_revision_pct"),
-    )
-
-
-def best_year_changes(reports: DataFrame, runs: DataFrame) -> DataFrame:
-    """The series that were added, dropped or got another best year from one run to the next.
-
-    ``runs`` gives the ``run_date`` of every run, since a run may have published no rows. Each row
-    counts once for its own run and once as the past of the next, so no self-join is needed.
-    """
-    run_date = F.col("run_date")
-    days = runs.select(run_date).distinct()
-    calendar = days.withColumn("days", days.agg(F.collect_list(run_date)).scalar()).select(
-        run_date,
-        F.when(run_date > F.array_min("days"), run_date).alias("own_run"),
-        F.array_min(F.filter("days", lambda day: day > run_date)).alias("next_run"),
-    )
-    sides = (
-        reports.where(F.col("series_id").isNotNull())
-        .join(as_lookup(calendar), "run_date")
-        .select(
-            "series_id",
-            "best_year",
-            F.posexplode(F.array("next_run", "own_run")).alias("side", "run_date"),
-        )
-        .where(run_date.isNotNull())
-    )
-    is_old, is_new = F.col("side") == 0, F.col("side") == 1
-    series = sides.groupBy(run_date, "series_id").agg(
-        F.bool_or(is_old).alias("in_old"),
-        F.bool_or(is_new).alias("in_new"),
-        F.max(F.when(is_old, F.col("best_year"))).alias("old_year"),
-        F.max(F.when(is_new, F.col("best_year"))).alias("new_year"),
-    )
-    change = _change("old_year", "new_year", gone="dropped", differs="moved")
-    return series.select(run_date, "series_id", change, "old_year", "new_year").dropna(
-        subset="change"
-    )
-
-
-def _change(old: str, new: str, gone: str, differs: str) -> Column:
-    return (
-        F.when(~F.col("in_old"), "added")
-        .when(~F.col("in_new"), gone)
-        .when(~F.col(old).eqNullSafe(F.col(new)), differs)
-        .alias("change")
-    )
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020as_lookup
+from\u0020series_lake.functions.keys\u0020import\u0020HISTORY_FILE
+from\u0020series_lake.functions.numbers\u0020import\u0020is_finite
+from\u0020series_lake.operators.observations\u0020import\u0020CELL
+from\u0020series_lake.operators.series_files\u0020import\u0020file_keys,\u0020lines_of,\u0020parse_lines,\u0020with_period
+from\u0020series_lake.operators.snapshots\u0020import\u0020snapshot_calendar
+
+FEED_CELL\u0020=\u0020["feed",\u0020*CELL]
+
+#\u0020The\u0020footnotes\u0020with\u0020which\u0020offices\u0020mark\u0020the\u0020status\u0020of\u0020a\u0020figure.
+_FOOTNOTE_FLAGS\u0020=\u0020{"preliminary":\u0020"P",\u0020"corrected":\u0020"R"}
+
+
+def\u0020snapshot_diff(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020cells\u0020added,\u0020removed\u0020or\u0020revised\u0020between\u0020each\u0020feed's\u0020two\u0020latest\u0020history\u0020files."""
+\u0020\u0020\u0020\u0020calendar\u0020=\u0020snapshot_calendar(file_keys(lines),\u0020HISTORY_FILE)
+\u0020\u0020\u0020\u0020last_two\u0020=\u0020calendar.where((F.col("age")\u0020<\u00202)\u0020&\u0020(F.col("n_snapshots")\u0020>=\u00202))
+\u0020\u0020\u0020\u0020rows\u0020=\u0020with_period(parse_lines(lines_of(lines,\u0020last_two,\u0020HISTORY_FILE)))
+\u0020\u0020\u0020\u0020old_line,\u0020new_line\u0020=\u0020(F.when(F.col("age")\u0020==\u0020age,\u0020F.col("line_no"))\u0020for\u0020age\u0020in\u0020(1,\u00200))
+\u0020\u0020\u0020\u0020cells\u0020=\u0020rows.groupBy(*FEED_CELL).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_or(F.col("age")\u0020==\u00201).alias("in_old"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_or(F.col("age")\u0020==\u00200).alias("in_new"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("value",\u0020old_line).alias("old_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("value",\u0020new_line).alias("new_value"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020change\u0020=\u0020_change("old_value",\u0020"new_value",\u0020gone="removed",\u0020differs="revised")
+\u0020\u0020\u0020\u0020return\u0020cells.select(*FEED_CELL,\u0020change,\u0020"old_value",\u0020"new_value").dropna(subset="change")
+
+
+def\u0020published_cells(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020cell\u0020and\u0020snapshot,\u0020with\u0020its\u0020value,\u0020status\u0020flags\u0020and\u0020place\u0020in\u0020the\u0020feed's\u0020calendar."""
+\u0020\u0020\u0020\u0020calendar\u0020=\u0020snapshot_calendar(file_keys(lines),\u0020HISTORY_FILE)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_period(parse_lines(lines_of(lines,\u0020calendar,\u0020HISTORY_FILE)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*FEED_CELL,\u0020"ingest_date",\u0020"next_date",\u0020"age")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("value",\u0020"line_no").alias("value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by(F.col("footnote").eqNullSafe(code),\u0020"line_no").alias(flag)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020flag,\u0020code\u0020in\u0020_FOOTNOTE_FLAGS.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020revision_history(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020cell\u0020and\u0020unbroken\u0020run\u0020of\u0020snapshots\u0020in\u0020which\u0020it\u0020had\u0020one\u0020value.
+
+\u0020\u0020\u0020\u0020``valid_to``\u0020is\u0020the\u0020first\u0020snapshot\u0020after\u0020the\u0020run,\u0020or\u0020null\u0020while\u0020the\u0020value\u0020still\u0020stands.\u0020All
+\u0020\u0020\u0020\u0020windows\u0020share\u0020one\u0020shuffle,\u0020and\u0020hold\u0020at\u0020most\u0020a\u0020row\u0020per\u0020snapshot.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020by_date\u0020=\u0020Window.partitionBy(*FEED_CELL).orderBy("ingest_date")
+\u0020\u0020\u0020\u0020unbroken\u0020=\u0020F.lag("next_date").over(by_date).eqNullSafe(F.col("ingest_date"))
+\u0020\u0020\u0020\u0020unchanged\u0020=\u0020F.lag("value").over(by_date).eqNullSafe(F.col("value"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020published_cells(lines)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("starts_run",\u0020~(unbroken\u0020&\u0020unchanged))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("version",\u0020F.sum(F.col("starts_run").cast("int")).over(by_date).cast("int"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*FEED_CELL,\u0020"version")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("value").alias("value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("ingest_date").alias("valid_from"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("next_date",\u0020"ingest_date").alias("valid_to"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020revision_bias(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020feed,\u0020how\u0020far\u0020and\u0020in\u0020which\u0020direction\u0020first\u0020published\u0020values\u0020were\u0020later\u0020revised.
+
+\u0020\u0020\u0020\u0020Each\u0020cell\u0020with\u0020a\u0020finite\u0020value\u0020in\u0020at\u0020least\u0020two\u0020snapshots\u0020compares\u0020its\u0020last\u0020with\u0020its\u0020first,\u0020and
+\u0020\u0020\u0020\u0020those\u0020first\u0020marked\u0020``preliminary``\u0020are\u0020counted\u0020apart.\u0020A\u0020mean\u0020revision\u0020far\u0020from\u0020zero\u0020says\u0020that\u0020an
+\u0020\u0020\u0020\u0020office's\u0020early\u0020figures\u0020lean\u0020one\u0020way.\u0020Percentages\u0020leave\u0020out\u0020first\u0020values\u0020of\u0020zero.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020cells\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020published_cells(lines)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(is_finite("value"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*FEED_CELL)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_snapshots"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min_by("preliminary",\u0020"ingest_date").alias("preliminary"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min_by("value",\u0020"ingest_date").alias("first_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("value",\u0020"ingest_date").alias("last_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("n_snapshots")\u0020>\u00201)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020revision\u0020=\u0020F.col("last_value")\u0020-\u0020F.col("first_value")
+\u0020\u0020\u0020\u0020percent\u0020=\u0020F.try_divide(100\u0020*\u0020revision,\u0020F.abs("first_value"))
+\u0020\u0020\u0020\u0020return\u0020cells.groupBy("feed",\u0020"preliminary").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_cells"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(revision\u0020>\u00200).alias("n_raised"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(revision\u0020<\u00200).alias("n_lowered"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg(percent).alias("mean_revision_pct"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg(F.abs(percent)).alias("mean_abs_revision_pct"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020best_year_changes(reports:\u0020DataFrame,\u0020runs:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020series\u0020that\u0020were\u0020added,\u0020dropped\u0020or\u0020got\u0020another\u0020best\u0020year\u0020from\u0020one\u0020run\u0020to\u0020the\u0020next.
+
+\u0020\u0020\u0020\u0020``runs``\u0020gives\u0020the\u0020``run_date``\u0020of\u0020every\u0020run,\u0020since\u0020a\u0020run\u0020may\u0020have\u0020published\u0020no\u0020rows.\u0020Each\u0020row
+\u0020\u0020\u0020\u0020counts\u0020once\u0020for\u0020its\u0020own\u0020run\u0020and\u0020once\u0020as\u0020the\u0020past\u0020of\u0020the\u0020next,\u0020so\u0020no\u0020self-join\u0020is\u0020needed.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020run_date\u0020=\u0020F.col("run_date")
+\u0020\u0020\u0020\u0020days\u0020=\u0020runs.select(run_date).distinct()
+\u0020\u0020\u0020\u0020calendar\u0020=\u0020days.withColumn("days",\u0020days.agg(F.collect_list(run_date)).scalar()).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_date,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(run_date\u0020>\u0020F.array_min("days"),\u0020run_date).alias("own_run"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_min(F.filter("days",\u0020lambda\u0020day:\u0020day\u0020>\u0020run_date)).alias("next_run"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020sides\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reports.where(F.col("series_id").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(as_lookup(calendar),\u0020"run_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"series_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"best_year",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.posexplode(F.array("next_run",\u0020"own_run")).alias("side",\u0020"run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(run_date.isNotNull())
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020is_old,\u0020is_new\u0020=\u0020F.col("side")\u0020==\u00200,\u0020F.col("side")\u0020==\u00201
+\u0020\u0020\u0020\u0020series\u0020=\u0020sides.groupBy(run_date,\u0020"series_id").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_or(is_old).alias("in_old"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_or(is_new).alias("in_new"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(is_old,\u0020F.col("best_year"))).alias("old_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(is_new,\u0020F.col("best_year"))).alias("new_year"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020change\u0020=\u0020_change("old_year",\u0020"new_year",\u0020gone="dropped",\u0020differs="moved")
+\u0020\u0020\u0020\u0020return\u0020series.select(run_date,\u0020"series_id",\u0020change,\u0020"old_year",\u0020"new_year").dropna(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020subset="change"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_change(old:\u0020str,\u0020new:\u0020str,\u0020gone:\u0020str,\u0020differs:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(~F.col("in_old"),\u0020"added")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(~F.col("in_new"),\u0020gone)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(~F.col(old).eqNullSafe(F.col(new)),\u0020differs)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.alias("change")
+\u0020\u0020\u0020\u0020)

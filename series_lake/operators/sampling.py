@@ -1,33 +1,33 @@
-"""Repeatable samples of whole series."""
+"""Repeatable\u0020samples\u0020of\u0020whole\u0020series."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import as_lookup, materialize
-from series_lake.operators.observations import COLUMNS, identified
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020materialize
+from\u0020series_lake.operators.observations\u0020import\u0020COLUMNS,\u0020identified
 
-_HASH_RANGE = 2.0**64
+_HASH_RANGE\u0020=\u00202.0**64
 
 
-def sample_series(
-    observations: DataFrame, catalog: DataFrame, fraction: float = 0.1, seed: int = 0
-) -> DataFrame:
-    """All rows of about ``fraction`` of the series, and of at least one series of every sector.
+def\u0020sample_series(
+\u0020\u0020\u0020\u0020observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame,\u0020fraction:\u0020float\u0020=\u00200.1,\u0020seed:\u0020int\u0020=\u00200
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020rows\u0020of\u0020about\u0020``fraction``\u0020of\u0020the\u0020series,\u0020and\u0020of\u0020at\u0020least\u0020one\u0020series\u0020of\u0020every\u0020sector.
 
-    A hash of the id draws the lots, so the sample does not depend on row order or partitioning.
-    A sector in which no lot wins is represented by its lowest.
-    """
-    lot = F.xxhash64(F.lit(seed), "series_id") / _HASH_RANGE + 0.5
-    series = materialize(
-        identified(observations)
-        .select("series_id")
-        .distinct()
-        .join(catalog.select("series_id", "sector"), "series_id", "left")
-    )
-    stand_ins = (
-        series.groupBy("sector")
-        .agg(F.min_by("series_id", F.struct(lot, "series_id")).alias("series_id"))
-        .where(lot >= fraction)
-    )
-    picked = series.where(lot < fraction).unionByName(stand_ins)
-    return observations.join(as_lookup(picked), "series_id").select("sector", *COLUMNS)
+\u0020\u0020\u0020\u0020A\u0020hash\u0020of\u0020the\u0020id\u0020draws\u0020the\u0020lots,\u0020so\u0020the\u0020sample\u0020does\u0020not\u0020depend\u0020on\u0020row\u0020order\u0020or\u0020partitioning.
+\u0020\u0020\u0020\u0020A\u0020sector\u0020in\u0020which\u0020no\u0020lot\u0020wins\u0020is\u0020represented\u0020by\u0020its\u0020lowest.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020lot\u0020=\u0020F.xxhash64(F.lit(seed),\u0020"series_id")\u0020/\u0020_HASH_RANGE\u0020+\u00200.5
+\u0020\u0020\u0020\u0020series\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020identified(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("series_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.distinct()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(catalog.select("series_id",\u0020"sector"),\u0020"series_id",\u0020"left")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020stand_ins\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series.groupBy("sector")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min_by("series_id",\u0020F.struct(lot,\u0020"series_id")).alias("series_id"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(lot\u0020>=\u0020fraction)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020picked\u0020=\u0020series.where(lot\u0020<\u0020fraction).unionByName(stand_ins)
+\u0020\u0020\u0020\u0020return\u0020observations.join(as_lookup(picked),\u0020"series_id").select("sector",\u0020*COLUMNS)

@@ -1,84 +1,84 @@
-"""Parse the lines of series files: ``series_id year period value footnote``, split on white space."""
+"""Parse\u0020the\u0020lines\u0020of\u0020series\u0020files:\u0020``series_id\u0020year\u0020period\u0020value\u0020footnote``,\u0020split\u0020on\u0020white\u0020space."""
 
-from string import ascii_letters, digits
+from\u0020string\u0020import\u0020ascii_letters,\u0020digits
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import as_lookup, spread, with_costly_columns
-from series_lake.functions.keys import HISTORY_FILE
-from series_lake.functions.numbers import to_double, to_integer
-from series_lake.functions.text import words
-from series_lake.operators.snapshots import choose_newest, ending_in, snapshot_files
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020spread,\u0020with_costly_columns
+from\u0020series_lake.functions.keys\u0020import\u0020HISTORY_FILE
+from\u0020series_lake.functions.numbers\u0020import\u0020to_double,\u0020to_integer
+from\u0020series_lake.functions.text\u0020import\u0020words
+from\u0020series_lake.operators.snapshots\u0020import\u0020choose_newest,\u0020ending_in,\u0020snapshot_files
 
-_RELEASE = ["feed", "ingest_date", "line_no", "series_id", "period", "year", "value", "footnote"]
+_RELEASE\u0020=\u0020["feed",\u0020"ingest_date",\u0020"line_no",\u0020"series_id",\u0020"period",\u0020"year",\u0020"value",\u0020"footnote"]
 
 
-def is_header(line: Column) -> Column:
-    """Whether the line's first field, unindented, is the name of the first column."""
-    return line.startswith("series_id") & line.rlike(r"^series_id(?:\s|\z)")
+def\u0020is_header(line:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020the\u0020line's\u0020first\u0020field,\u0020unindented,\u0020is\u0020the\u0020name\u0020of\u0020the\u0020first\u0020column."""
+\u0020\u0020\u0020\u0020return\u0020line.startswith("series_id")\u0020&\u0020line.rlike(r"^series_id(?:\s|\z)")
 
 
-def is_data_line(line: Column, keep_header: bool = False) -> Column:
-    """Data lines start with an ASCII letter or digit, so indented and comment lines are none."""
-    starts_well = (line != "") & F.lit(ascii_letters + digits).contains(F.substring(line, 1, 1))
-    return starts_well if keep_header else starts_well & ~is_header(line)
+def\u0020is_data_line(line:\u0020Column,\u0020keep_header:\u0020bool\u0020=\u0020False)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Data\u0020lines\u0020start\u0020with\u0020an\u0020ASCII\u0020letter\u0020or\u0020digit,\u0020so\u0020indented\u0020and\u0020comment\u0020lines\u0020are\u0020none."""
+\u0020\u0020\u0020\u0020starts_well\u0020=\u0020(line\u0020!=\u0020"")\u0020&\u0020F.lit(ascii_letters\u0020+\u0020digits).contains(F.substring(line,\u00201,\u00201))
+\u0020\u0020\u0020\u0020return\u0020starts_well\u0020if\u0020keep_header\u0020else\u0020starts_well\u0020&\u0020~is_header(line)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``series_id, period, year, value, footnote`` from ``line``, never dropping a row.
+def\u0020with_fields(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``series_id,\u0020period,\u0020year,\u0020value,\u0020footnote``\u0020from\u0020``line``,\u0020never\u0020dropping\u0020a\u0020row.
 
-    An empty field shifts later ones left. Missing fields and unreadable numbers are null.
-    """
-    series_id, year, period, value, footnote = (F.get("fields", index) for index in range(5))
-    return with_costly_columns(
-        lines.withColumn("fields", words("line")),
-        series_id=series_id,
-        period=period,
-        year=to_integer(year),
-        value=to_double(value),
-        footnote=footnote,
-    ).drop("fields")
+\u0020\u0020\u0020\u0020An\u0020empty\u0020field\u0020shifts\u0020later\u0020ones\u0020left.\u0020Missing\u0020fields\u0020and\u0020unreadable\u0020numbers\u0020are\u0020null.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020series_id,\u0020year,\u0020period,\u0020value,\u0020footnote\u0020=\u0020(F.get("fields",\u0020index)\u0020for\u0020index\u0020in\u0020range(5))
+\u0020\u0020\u0020\u0020return\u0020with_costly_columns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines.withColumn("fields",\u0020words("line")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series_id=series_id,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020period=period,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020year=to_integer(year),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value=to_double(value),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020footnote=footnote,
+\u0020\u0020\u0020\u0020).drop("fields")
 
 
-def parse_lines(lines: DataFrame, keep_header: bool = False) -> DataFrame:
-    """Turn data lines into observations. ``keep_header`` makes a header a row with null numbers."""
-    return with_fields(lines.where(is_data_line(F.col("line"), keep_header))).drop("line")
+def\u0020parse_lines(lines:\u0020DataFrame,\u0020keep_header:\u0020bool\u0020=\u0020False)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Turn\u0020data\u0020lines\u0020into\u0020observations.\u0020``keep_header``\u0020makes\u0020a\u0020header\u0020a\u0020row\u0020with\u0020null\u0020numbers."""
+\u0020\u0020\u0020\u0020return\u0020with_fields(lines.where(is_data_line(F.col("line"),\u0020keep_header))).drop("line")
 
 
-def file_keys(lines: DataFrame) -> DataFrame:
-    """One row per file. Keys are parsed and chosen on this small table, not on every line."""
-    return lines.select("object_key").distinct()
+def\u0020file_keys(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020file.\u0020Keys\u0020are\u0020parsed\u0020and\u0020chosen\u0020on\u0020this\u0020small\u0020table,\u0020not\u0020on\u0020every\u0020line."""
+\u0020\u0020\u0020\u0020return\u0020lines.select("object_key").distinct()
 
 
-def stretch_of_file() -> Column:
-    """A key to deal lines out by, which keeps neighbours together and still splits a long file."""
-    return F.xxhash64("object_key", F.shiftright("line_no", 10))
+def\u0020stretch_of_file()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020key\u0020to\u0020deal\u0020lines\u0020out\u0020by,\u0020which\u0020keeps\u0020neighbours\u0020together\u0020and\u0020still\u0020splits\u0020a\u0020long\u0020file."""
+\u0020\u0020\u0020\u0020return\u0020F.xxhash64("object_key",\u0020F.shiftright("line_no",\u002010))
 
 
-def lines_of(lines: DataFrame, files: DataFrame, *names: str) -> DataFrame:
-    """The lines of the chosen ``files``, which have these names, with their files' columns."""
-    return spread(ending_in(lines, *names), stretch_of_file()).join(as_lookup(files), "object_key")
+def\u0020lines_of(lines:\u0020DataFrame,\u0020files:\u0020DataFrame,\u0020*names:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020of\u0020the\u0020chosen\u0020``files``,\u0020which\u0020have\u0020these\u0020names,\u0020with\u0020their\u0020files'\u0020columns."""
+\u0020\u0020\u0020\u0020return\u0020spread(ending_in(lines,\u0020*names),\u0020stretch_of_file()).join(as_lookup(files),\u0020"object_key")
 
 
-def snapshot_lines(lines: DataFrame, *names: str) -> DataFrame:
-    """The lines of the named files in every snapshot, with feed, ingest date and name."""
-    if lines.isStreaming:
-        return snapshot_files(lines, *names)
-    return lines_of(lines, snapshot_files(file_keys(lines), *names), *names)
+def\u0020snapshot_lines(lines:\u0020DataFrame,\u0020*names:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020of\u0020the\u0020named\u0020files\u0020in\u0020every\u0020snapshot,\u0020with\u0020feed,\u0020ingest\u0020date\u0020and\u0020name."""
+\u0020\u0020\u0020\u0020if\u0020lines.isStreaming:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020snapshot_files(lines,\u0020*names)
+\u0020\u0020\u0020\u0020return\u0020lines_of(lines,\u0020snapshot_files(file_keys(lines),\u0020*names),\u0020*names)
 
 
-def newest_release(lines: DataFrame, name: str = HISTORY_FILE) -> DataFrame:
-    """The observations in each feed's newest copy of a file."""
-    newest = choose_newest(file_keys(lines), name).where("problem IS NULL").drop("problem")
-    return parse_lines(lines_of(lines, newest, name)).select(*_RELEASE)
+def\u0020newest_release(lines:\u0020DataFrame,\u0020name:\u0020str\u0020=\u0020HISTORY_FILE)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020observations\u0020in\u0020each\u0020feed's\u0020newest\u0020copy\u0020of\u0020a\u0020file."""
+\u0020\u0020\u0020\u0020newest\u0020=\u0020choose_newest(file_keys(lines),\u0020name).where("problem\u0020IS\u0020NULL").drop("problem")
+\u0020\u0020\u0020\u0020return\u0020parse_lines(lines_of(lines,\u0020newest,\u0020name)).select(*_RELEASE)
 
 
-def all_releases(lines: DataFrame, name: str = HISTORY_FILE) -> DataFrame:
-    """The observations in every snapshot's copy of a file."""
-    return parse_lines(snapshot_lines(lines, name)).select(*_RELEASE)
+def\u0020all_releases(lines:\u0020DataFrame,\u0020name:\u0020str\u0020=\u0020HISTORY_FILE)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020observations\u0020in\u0020every\u0020snapshot's\u0020copy\u0020of\u0020a\u0020file."""
+\u0020\u0020\u0020\u0020return\u0020parse_lines(snapshot_lines(lines,\u0020name)).select(*_RELEASE)
 
 
-def with_period(observations: DataFrame) -> DataFrame:
-    """The rows that say which year and period they are about."""
-    return observations.where(F.col("year").isNotNull() & F.col("period").isNotNull())
+def\u0020with_period(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020that\u0020say\u0020which\u0020year\u0020and\u0020period\u0020they\u0020are\u0020about."""
+\u0020\u0020\u0020\u0020return\u0020observations.where(F.col("year").isNotNull()\u0020&\u0020F.col("period").isNotNull())

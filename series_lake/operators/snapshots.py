@@ -1,123 +1,123 @@
-"""Group landing keys into snapshots and choose the newest of each feed.
+"""Group\u0020landing\u0020keys\u0020into\u0020snapshots\u0020and\u0020choose\u0020the\u0020newest\u0020of\u0020each\u0020feed.
 
-A key is *dated* if a date, possibly a short one, follows its marker. It is *regular* if that date
-is complete and a name follows. A *snapshot* is the regular keys of one feed and date. Every
-function takes any table with an ``object_key`` column.
+A\u0020key\u0020is\u0020*dated*\u0020if\u0020a\u0020date,\u0020possibly\u0020a\u0020short\u0020one,\u0020follows\u0020its\u0020marker.\u0020It\u0020is\u0020*regular*\u0020if\u0020that\u0020date
+is\u0020complete\u0020and\u0020a\u0020name\u0020follows.\u0020A\u0020*snapshot*\u0020is\u0020the\u0020regular\u0020keys\u0020of\u0020one\u0020feed\u0020and\u0020date.\u0020Every
+function\u0020takes\u0020any\u0020table\u0020with\u0020an\u0020``object_key``\u0020column.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from series_lake.execution import with_costly_columns
-from series_lake.functions import keys
-
-
-def parse_ingest_dates(objects: DataFrame) -> DataFrame:
-    """Add ``feed``, ``ingest_date``, that day's folder as ``prefix``, and ``in_place``."""
-    key = F.col("object_key")
-    dated = with_costly_columns(objects, feed=keys.feed_of(key), ingest_date=keys.ingest_date_of(key))
-    return dated.withColumn("prefix", keys.snapshot_folder("feed", "ingest_date")).withColumn(
-        "in_place", key.startswith(F.col("prefix")).eqNullSafe(True)
-    )
-
-
-def regular_objects(objects: DataFrame) -> DataFrame:
-    """Keep the rows with a regular key, and add ``feed``, ``ingest_date`` and ``name``."""
-    key = F.col("object_key")
-    parsed = with_costly_columns(
-        objects, feed=keys.feed_of(key), ingest_date=keys.ingest_date_of(key), name=keys.name_of(key)
-    )
-    return parsed.where(F.col("ingest_date").isNotNull() & F.col("name").isNotNull())
-
-
-def snapshot_sizes(objects: DataFrame) -> DataFrame:
-    """One row per snapshot of an inventory, with ``n_objects`` and ``n_bytes``."""
-    return (
-        regular_objects(objects)
-        .groupBy("feed", "ingest_date")
-        .agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("n_bytes"))
-    )
-
-
-def latest_snapshots(objects: DataFrame) -> DataFrame:
-    """Each feed's newest folder and what lies in it. A feed without a dated key has a null date."""
-    folders = (
-        parse_ingest_dates(objects)
-        .where(F.col("feed").isNotNull())
-        .groupBy("feed", "ingest_date", "prefix")
-        .agg(
-            F.count_if("in_place").alias("n_objects"),
-            F.sum(F.when(F.col("in_place"), F.col("size_bytes")).otherwise(0)).alias("n_bytes"),
-        )
-    )
-    newest = F.max(F.struct("ingest_date", "prefix", "n_objects", "n_bytes"))
-    return folders.groupBy("feed").agg(newest.alias("newest")).select("feed", "newest.*")
-
-
-def choose_newest(
-    objects: DataFrame, name: str, other_kind: str | None = None, expected_feeds: Sequence[str] = ()
-) -> DataFrame:
-    """Per feed, the ``object_key`` of the file ``name`` in its newest folder, or else a ``problem``.
-
-    An older copy is never chosen, as it would pass stale figures off as new. Feeds that hold a file
-    called ``other_kind`` and have never held ``name`` are of another kind and are left out.
-    The ``expected_feeds`` get a row even if they have no key at all.
-    """
-    objects = objects.select("object_key")
-    for feed in expected_feeds:
-        objects = objects.union(objects.sparkSession.range(0, 1, 1, 1).select(F.lit(feed + keys.MARKER)))
-    key = F.col("object_key")
-    is_wanted = key == F.concat("prefix", F.lit(name))
-    is_other = key.endswith(f"/{other_kind}") if other_kind else F.lit(False)
-    feeds = (
-        parse_ingest_dates(objects)
-        .where(F.col("feed").isNotNull())
-        .groupBy("feed")
-        .agg(
-            F.max("ingest_date").alias("ingest_date"),
-            F.max(F.when(is_wanted, F.col("ingest_date"))).alias("last_held"),
-            F.bool_or(is_other).alias("holds_other"),
-        )
-    )
-    problem = F.when(F.col("ingest_date").isNull(), "no_dated_folder").when(
-        ~F.col("last_held").eqNullSafe(F.col("ingest_date")), "missing_file"
-    )
-    return feeds.where(F.col("last_held").isNotNull() | ~F.col("holds_other")).select(
-        "feed",
-        "ingest_date",
-        F.when(problem.isNull(), keys.landing_key("feed", "ingest_date", F.lit(name))).alias(
-            "object_key"
-        ),
-        problem.alias("problem"),
-    )
-
-
-def snapshot_files(objects: DataFrame, *names: str) -> DataFrame:
-    """The rows about the named files of any snapshot, with feed, ingest date and name."""
-    return regular_objects(ending_in(objects, *names)).where(F.col("name").isin(*names))
-
-
-def snapshot_calendar(objects: DataFrame, name: str) -> DataFrame:
-    """One row per snapshot that has the file ``name``, from a table with one row per key.
-
-    ``next_date`` is the feed's next such snapshot, ``age`` counts the later ones, and
-    ``n_snapshots`` all of them.
-    """
-    newest_first = Window.partitionBy("feed").orderBy(F.desc("ingest_date"))
-    return snapshot_files(objects, name).select(
-        "object_key",
-        "feed",
-        "ingest_date",
-        F.lag("ingest_date").over(newest_first).alias("next_date"),
-        (F.row_number().over(newest_first) - 1).alias("age"),
-        F.count("*").over(Window.partitionBy("feed")).alias("n_snapshots"),
-    )
-
-
-def ending_in(objects: DataFrame, *names: str) -> DataFrame:
-    """A cheap first filter on file names, which reaches the Parquet scan."""
-    return objects.where(reduce(or_, (F.col("object_key").endswith(f"/{name}") for name in names)))
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020functools\u0020import\u0020reduce
+from\u0020operator\u0020import\u0020or_
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020with_costly_columns
+from\u0020series_lake.functions\u0020import\u0020keys
+
+
+def\u0020parse_ingest_dates(objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``feed``,\u0020``ingest_date``,\u0020that\u0020day's\u0020folder\u0020as\u0020``prefix``,\u0020and\u0020``in_place``."""
+\u0020\u0020\u0020\u0020key\u0020=\u0020F.col("object_key")
+\u0020\u0020\u0020\u0020dated\u0020=\u0020with_costly_columns(objects,\u0020feed=keys.feed_of(key),\u0020ingest_date=keys.ingest_date_of(key))
+\u0020\u0020\u0020\u0020return\u0020dated.withColumn("prefix",\u0020keys.snapshot_folder("feed",\u0020"ingest_date")).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"in_place",\u0020key.startswith(F.col("prefix")).eqNullSafe(True)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020regular_objects(objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keep\u0020the\u0020rows\u0020with\u0020a\u0020regular\u0020key,\u0020and\u0020add\u0020``feed``,\u0020``ingest_date``\u0020and\u0020``name``."""
+\u0020\u0020\u0020\u0020key\u0020=\u0020F.col("object_key")
+\u0020\u0020\u0020\u0020parsed\u0020=\u0020with_costly_columns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020objects,\u0020feed=keys.feed_of(key),\u0020ingest_date=keys.ingest_date_of(key),\u0020name=keys.name_of(key)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020parsed.where(F.col("ingest_date").isNotNull()\u0020&\u0020F.col("name").isNotNull())
+
+
+def\u0020snapshot_sizes(objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020snapshot\u0020of\u0020an\u0020inventory,\u0020with\u0020``n_objects``\u0020and\u0020``n_bytes``."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regular_objects(objects)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed",\u0020"ingest_date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n_objects"),\u0020F.sum("size_bytes").alias("n_bytes"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020latest_snapshots(objects:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020feed's\u0020newest\u0020folder\u0020and\u0020what\u0020lies\u0020in\u0020it.\u0020A\u0020feed\u0020without\u0020a\u0020dated\u0020key\u0020has\u0020a\u0020null\u0020date."""
+\u0020\u0020\u0020\u0020folders\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parse_ingest_dates(objects)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("feed").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed",\u0020"ingest_date",\u0020"prefix")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if("in_place").alias("n_objects"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(F.when(F.col("in_place"),\u0020F.col("size_bytes")).otherwise(0)).alias("n_bytes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020newest\u0020=\u0020F.max(F.struct("ingest_date",\u0020"prefix",\u0020"n_objects",\u0020"n_bytes"))
+\u0020\u0020\u0020\u0020return\u0020folders.groupBy("feed").agg(newest.alias("newest")).select("feed",\u0020"newest.*")
+
+
+def\u0020choose_newest(
+\u0020\u0020\u0020\u0020objects:\u0020DataFrame,\u0020name:\u0020str,\u0020other_kind:\u0020str\u0020|\u0020None\u0020=\u0020None,\u0020expected_feeds:\u0020Sequence[str]\u0020=\u0020()
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020feed,\u0020the\u0020``object_key``\u0020of\u0020the\u0020file\u0020``name``\u0020in\u0020its\u0020newest\u0020folder,\u0020or\u0020else\u0020a\u0020``problem``.
+
+\u0020\u0020\u0020\u0020An\u0020older\u0020copy\u0020is\u0020never\u0020chosen,\u0020as\u0020it\u0020would\u0020pass\u0020stale\u0020figures\u0020off\u0020as\u0020new.\u0020Feeds\u0020that\u0020hold\u0020a\u0020file
+\u0020\u0020\u0020\u0020called\u0020``other_kind``\u0020and\u0020have\u0020never\u0020held\u0020``name``\u0020are\u0020of\u0020another\u0020kind\u0020and\u0020are\u0020left\u0020out.
+\u0020\u0020\u0020\u0020The\u0020``expected_feeds``\u0020get\u0020a\u0020row\u0020even\u0020if\u0020they\u0020have\u0020no\u0020key\u0020at\u0020all.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020objects\u0020=\u0020objects.select("object_key")
+\u0020\u0020\u0020\u0020for\u0020feed\u0020in\u0020expected_feeds:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020objects\u0020=\u0020objects.union(objects.sparkSession.range(0,\u00201,\u00201,\u00201).select(F.lit(feed\u0020+\u0020keys.MARKER)))
+\u0020\u0020\u0020\u0020key\u0020=\u0020F.col("object_key")
+\u0020\u0020\u0020\u0020is_wanted\u0020=\u0020key\u0020==\u0020F.concat("prefix",\u0020F.lit(name))
+\u0020\u0020\u0020\u0020is_other\u0020=\u0020key.endswith(f"/{other_kind}")\u0020if\u0020other_kind\u0020else\u0020F.lit(False)
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parse_ingest_dates(objects)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("feed").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("ingest_date").alias("ingest_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(is_wanted,\u0020F.col("ingest_date"))).alias("last_held"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_or(is_other).alias("holds_other"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020problem\u0020=\u0020F.when(F.col("ingest_date").isNull(),\u0020"no_dated_folder").when(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020~F.col("last_held").eqNullSafe(F.col("ingest_date")),\u0020"missing_file"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020feeds.where(F.col("last_held").isNotNull()\u0020|\u0020~F.col("holds_other")).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingest_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(problem.isNull(),\u0020keys.landing_key("feed",\u0020"ingest_date",\u0020F.lit(name))).alias(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020problem.alias("problem"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020snapshot_files(objects:\u0020DataFrame,\u0020*names:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020about\u0020the\u0020named\u0020files\u0020of\u0020any\u0020snapshot,\u0020with\u0020feed,\u0020ingest\u0020date\u0020and\u0020name."""
+\u0020\u0020\u0020\u0020return\u0020regular_objects(ending_in(objects,\u0020*names)).where(F.col("name").isin(*names))
+
+
+def\u0020snapshot_calendar(objects:\u0020DataFrame,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020snapshot\u0020that\u0020has\u0020the\u0020file\u0020``name``,\u0020from\u0020a\u0020table\u0020with\u0020one\u0020row\u0020per\u0020key.
+
+\u0020\u0020\u0020\u0020``next_date``\u0020is\u0020the\u0020feed's\u0020next\u0020such\u0020snapshot,\u0020``age``\u0020counts\u0020the\u0020later\u0020ones,\u0020and
+\u0020\u0020\u0020\u0020``n_snapshots``\u0020all\u0020of\u0020them.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020newest_first\u0020=\u0020Window.partitionBy("feed").orderBy(F.desc("ingest_date"))
+\u0020\u0020\u0020\u0020return\u0020snapshot_files(objects,\u0020name).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingest_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lag("ingest_date").over(newest_first).alias("next_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.row_number().over(newest_first)\u0020-\u00201).alias("age"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").over(Window.partitionBy("feed")).alias("n_snapshots"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020ending_in(objects:\u0020DataFrame,\u0020*names:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020cheap\u0020first\u0020filter\u0020on\u0020file\u0020names,\u0020which\u0020reaches\u0020the\u0020Parquet\u0020scan."""
+\u0020\u0020\u0020\u0020return\u0020objects.where(reduce(or_,\u0020(F.col("object_key").endswith(f"/{name}")\u0020for\u0020name\u0020in\u0020names)))

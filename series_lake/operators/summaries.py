@@ -1,104 +1,104 @@
-"""Overviews of the observation table: per series, per sector, and estimated distributions."""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from series_lake.execution import materialize
-from series_lake.functions.numbers import is_finite
-from series_lake.operators.observations import CELL, COLUMNS, identified, measured
-from series_lake.operators.ranking import first_rows
-
-_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-
-
-def series_summary(observations: DataFrame) -> DataFrame:
-    """First and last year, number of rows with a year, and mean of the values that are not NaN."""
-    return (
-        identified(observations)
-        .groupBy("series_id")
-        .agg(
-            F.min("year").alias("min_year"),
-            F.max("year").alias("max_year"),
-            F.count("year").alias("n_obs"),
-            F.avg(F.nanvl("value", F.lit(None))).alias("mean_value"),
-        )
-    )
-
-
-def top_series(summary: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` series with the most observations; the smaller id wins a tie."""
-    return first_rows(summary, k, F.desc("n_obs"), F.asc("series_id"))
-
-
-def preview(observations: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in key order, so the same table always shows the same rows."""
-    order = (F.asc_nulls_last(column) for column in (*CELL, "value"))
-    return first_rows(observations.select(*COLUMNS), n, *order)
-
-
-def sector_year_rollup(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Series, values and mean per measure, by sector and year and with subtotals for both."""
-    yearly = (
-        measured(observations)
-        .groupBy("series_id", "year")
-        .agg(F.count("*").alias("n_values"), F.sum("value").alias("total"))
-    )
-    by_sector, by_year = F.grouping("sector") == 0, F.grouping("year") == 0
-    grain = (
-        F.when(by_sector & by_year, "sector_year")
-        .when(by_sector, "sector")
-        .when(by_year, "year")
-        .otherwise("all")
-    )
-    grains = [("measure", "sector", "year"), ("measure", "sector"), ("measure", "year"), ("measure",)]
-    return (
-        yearly.join(catalog.select("series_id", "measure", "sector"), "series_id", "left")
-        .groupingSets(grains, "measure", "sector", "year")
-        .agg(
-            grain.alias("grain"),
-            F.count_distinct("series_id").alias("n_series"),
-            F.sum("n_values").alias("n_values"),
-            (F.sum("total") / F.sum("n_values")).alias("mean_value"),
-        )
-        .select("measure", "grain", "sector", "year", "n_series", "n_values", "mean_value")
-    )
-
-
-def value_quantiles(observations: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimated percentiles per year and period, off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("value", list(_QUANTILES.values()), accuracy)
-    return (
-        observations.where(is_finite("value"))
-        .groupBy("year", "period")
-        .agg(
-            F.count("*").alias("n_values"),
-            *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
-    )
-
-
-def landed_cardinality(releases: DataFrame, sketch_bits: int = 14) -> DataFrame:
-    """Estimated distinct series and cells per ingest date, and overall under a null date.
-
-    The overall row merges the daily HyperLogLog sketches, so the lines are read once. The default
-    sketch size gives a standard error under one percent.
-    """
-    cell = F.xxhash64(*CELL, F.col("year").isNull())
-    days = materialize(
-        releases.groupBy("ingest_date").agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg(F.xxhash64("series_id"), sketch_bits).alias("series"),
-            F.hll_sketch_agg(cell, sketch_bits).alias("cells"),
-        )
-    )
-    overall = days.agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-        F.hll_union_agg("series").alias("series"),
-        F.hll_union_agg("cells").alias("cells"),
-    )
-    return days.unionByName(overall, allowMissingColumns=True).select(
-        "ingest_date",
-        "n_rows",
-        F.hll_sketch_estimate("series").alias("n_series"),
-        F.hll_sketch_estimate("cells").alias("n_cells"),
-    )
+"""Overviews\u0020of\u0020the\u0020observation\u0020table:\u0020per\u0020series,\u0020per\u0020sector,\u0020and\u0020estimated\u0020distributions."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.functions.numbers\u0020import\u0020is_finite
+from\u0020series_lake.operators.observations\u0020import\u0020CELL,\u0020COLUMNS,\u0020identified,\u0020measured
+from\u0020series_lake.operators.ranking\u0020import\u0020first_rows
+
+_QUANTILES\u0020=\u0020{"p05":\u00200.05,\u0020"p50":\u00200.5,\u0020"p95":\u00200.95}
+
+
+def\u0020series_summary(observations:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""First\u0020and\u0020last\u0020year,\u0020number\u0020of\u0020rows\u0020with\u0020a\u0020year,\u0020and\u0020mean\u0020of\u0020the\u0020values\u0020that\u0020are\u0020not\u0020NaN."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020identified(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("year").alias("min_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("year").alias("max_year"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("year").alias("n_obs"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg(F.nanvl("value",\u0020F.lit(None))).alias("mean_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020top_series(summary:\u0020DataFrame,\u0020k:\u0020int\u0020=\u002010)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``k``\u0020series\u0020with\u0020the\u0020most\u0020observations;\u0020the\u0020smaller\u0020id\u0020wins\u0020a\u0020tie."""
+\u0020\u0020\u0020\u0020return\u0020first_rows(summary,\u0020k,\u0020F.desc("n_obs"),\u0020F.asc("series_id"))
+
+
+def\u0020preview(observations:\u0020DataFrame,\u0020n:\u0020int\u0020=\u00205)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020``n``\u0020rows\u0020in\u0020key\u0020order,\u0020so\u0020the\u0020same\u0020table\u0020always\u0020shows\u0020the\u0020same\u0020rows."""
+\u0020\u0020\u0020\u0020order\u0020=\u0020(F.asc_nulls_last(column)\u0020for\u0020column\u0020in\u0020(*CELL,\u0020"value"))
+\u0020\u0020\u0020\u0020return\u0020first_rows(observations.select(*COLUMNS),\u0020n,\u0020*order)
+
+
+def\u0020sector_year_rollup(observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Series,\u0020values\u0020and\u0020mean\u0020per\u0020measure,\u0020by\u0020sector\u0020and\u0020year\u0020and\u0020with\u0020subtotals\u0020for\u0020both."""
+\u0020\u0020\u0020\u0020yearly\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020measured(observations)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("series_id",\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n_values"),\u0020F.sum("value").alias("total"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020by_sector,\u0020by_year\u0020=\u0020F.grouping("sector")\u0020==\u00200,\u0020F.grouping("year")\u0020==\u00200
+\u0020\u0020\u0020\u0020grain\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(by_sector\u0020&\u0020by_year,\u0020"sector_year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(by_sector,\u0020"sector")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(by_year,\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("all")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020grains\u0020=\u0020[("measure",\u0020"sector",\u0020"year"),\u0020("measure",\u0020"sector"),\u0020("measure",\u0020"year"),\u0020("measure",)]
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yearly.join(catalog.select("series_id",\u0020"measure",\u0020"sector"),\u0020"series_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupingSets(grains,\u0020"measure",\u0020"sector",\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020grain.alias("grain"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct("series_id").alias("n_series"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("n_values").alias("n_values"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.sum("total")\u0020/\u0020F.sum("n_values")).alias("mean_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("measure",\u0020"grain",\u0020"sector",\u0020"year",\u0020"n_series",\u0020"n_values",\u0020"mean_value")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020value_quantiles(observations:\u0020DataFrame,\u0020accuracy:\u0020int\u0020=\u00201000)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Estimated\u0020percentiles\u0020per\u0020year\u0020and\u0020period,\u0020off\u0020by\u0020at\u0020most\u0020``1\u0020/\u0020accuracy``\u0020in\u0020rank."""
+\u0020\u0020\u0020\u0020estimates\u0020=\u0020F.percentile_approx("value",\u0020list(_QUANTILES.values()),\u0020accuracy)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020observations.where(is_finite("value"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("year",\u0020"period")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_values"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(estimates[index].alias(name)\u0020for\u0020index,\u0020name\u0020in\u0020enumerate(_QUANTILES)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020landed_cardinality(releases:\u0020DataFrame,\u0020sketch_bits:\u0020int\u0020=\u002014)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Estimated\u0020distinct\u0020series\u0020and\u0020cells\u0020per\u0020ingest\u0020date,\u0020and\u0020overall\u0020under\u0020a\u0020null\u0020date.
+
+\u0020\u0020\u0020\u0020The\u0020overall\u0020row\u0020merges\u0020the\u0020daily\u0020HyperLogLog\u0020sketches,\u0020so\u0020the\u0020lines\u0020are\u0020read\u0020once.\u0020The\u0020default
+\u0020\u0020\u0020\u0020sketch\u0020size\u0020gives\u0020a\u0020standard\u0020error\u0020under\u0020one\u0020percent.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020cell\u0020=\u0020F.xxhash64(*CELL,\u0020F.col("year").isNull())
+\u0020\u0020\u0020\u0020days\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020releases.groupBy("ingest_date").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_sketch_agg(F.xxhash64("series_id"),\u0020sketch_bits).alias("series"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_sketch_agg(cell,\u0020sketch_bits).alias("cells"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020overall\u0020=\u0020days.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(F.sum("n_rows"),\u0020F.lit(0)).alias("n_rows"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_union_agg("series").alias("series"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_union_agg("cells").alias("cells"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020days.unionByName(overall,\u0020allowMissingColumns=True).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingest_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"n_rows",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_sketch_estimate("series").alias("n_series"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.hll_sketch_estimate("cells").alias("n_cells"),
+\u0020\u0020\u0020\u0020)

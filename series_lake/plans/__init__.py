@@ -1 +1 @@
-"""Batch jobs that chain sources and operators. Each can be stopped and run again."""
+"""Batch\u0020jobs\u0020that\u0020chain\u0020sources\u0020and\u0020operators.\u0020Each\u0020can\u0020be\u0020stopped\u0020and\u0020run\u0020again."""

@@ -1,92 +1,92 @@
-"""Jobs that derive cleaned tables, histories and further reports."""
-
-from datetime import date
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from series_lake.execution import run_together
-from series_lake.operators import quality
-from series_lake.operators.best_year import best_year
-from series_lake.operators.enrichment import labelled_best_year
-from series_lake.operators.observations import COLUMNS
-from series_lake.operators.revisions import revision_history
-from series_lake.operators.series_files import all_releases
-from series_lake.plans.lake import Lake
-from series_lake.sources.reports import LABELLED_BEST_YEAR, write_report, write_report_history
-from series_lake.sources.tables import read_table, write_table
-
-CHECKED_LINES_TABLE = "checked_lines"
-UNIQUE_OBSERVATIONS_TABLE = "unique_observations"
-KEYLESS_OBSERVATIONS_TABLE = "keyless_observations"
-REVISION_HISTORY_TABLE = "revision_history"
-BACKFILL_FOLDER = "backfill_best_year"
-
-
-class Sorted(NamedTuple):
-    """Stored rows that are ``clean``, and those that were ``set_aside``."""
-
-    clean: DataFrame
-    set_aside: DataFrame
-
-
-def quarantine_lines(lines: DataFrame, lake: Lake) -> Sorted:
-    """Sort the lines of all data files into a clean table and a quarantine table.
-
-    The two are the partitions ``verdict=clean`` and ``verdict=quarantine`` of one write, so each
-    line is parsed once and cannot end up in both.
-    """
-    rejected = F.col("reason").isNotNull()
-    fields = [*COLUMNS, "footnote"]
-    checked = quality.check_lines(lines).select(
-        "object_key",
-        "line_no",
-        "reason",
-        F.when(rejected, F.col("line")).alias("line"),
-        *(F.when(~rejected, F.col(name)).alias(name) for name in fields),
-        F.when(rejected, "quarantine").otherwise("clean").alias("verdict"),
-    )
-    path = lake.table(CHECKED_LINES_TABLE)
-    writer = checked.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
-    stored = read_table(lines.sparkSession, path, checked.schema)
-    is_clean = F.col("verdict") == "clean"
-    return Sorted(
-        clean=stored.where(is_clean).select("object_key", "line_no", *fields),
-        set_aside=stored.where(~is_clean).select("object_key", "line_no", "reason", "line"),
-    )
-
-
-def dedupe_table(observations: DataFrame, lake: Lake) -> Sorted:
-    """Store one row per cell, and beside it the rows that belong to no cell."""
-    unique = quality.dedupe_observations(observations)
-    keyless = quality.keyless_observations(observations)
-    clean, set_aside = run_together(
-        observations.sparkSession,
-        lambda: write_table(unique, lake.table(UNIQUE_OBSERVATIONS_TABLE)),
-        lambda: write_table(keyless, lake.table(KEYLESS_OBSERVATIONS_TABLE)),
-    )
-    return Sorted(clean, set_aside)
-
-
-def build_revision_history(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the table that says which value each observation had on each date."""
-    return write_table(revision_history(lines), lake.table(REVISION_HISTORY_TABLE))
-
-
-def backfill_best_year(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Publish the best-year report of every snapshot in ``lines`` under its own date.
-
-    All dates are computed in one pass, and dates that ``lines`` does not cover are left alone.
-    """
-    reports = best_year(all_releases(lines), "feed", "ingest_date")
-    return write_report_history(reports, f"{lake.reports}/{BACKFILL_FOLDER}", "ingest_date")
-
-
-def publish_labelled_best_year(
-    observations: DataFrame, catalog: DataFrame, population: DataFrame, lake: Lake, run_date: date
-) -> DataFrame:
-    """Publish the best-year report with titles, labels and population; return what was published."""
-    rows = labelled_best_year(observations, catalog, population)
-    return write_report(rows, lake.reports, LABELLED_BEST_YEAR, run_date)
+"""Jobs\u0020that\u0020derive\u0020cleaned\u0020tables,\u0020histories\u0020and\u0020further\u0020reports."""
+
+from\u0020datetime\u0020import\u0020date
+from\u0020typing\u0020import\u0020NamedTuple
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020run_together
+from\u0020series_lake.operators\u0020import\u0020quality
+from\u0020series_lake.operators.best_year\u0020import\u0020best_year
+from\u0020series_lake.operators.enrichment\u0020import\u0020labelled_best_year
+from\u0020series_lake.operators.observations\u0020import\u0020COLUMNS
+from\u0020series_lake.operators.revisions\u0020import\u0020revision_history
+from\u0020series_lake.operators.series_files\u0020import\u0020all_releases
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.sources.reports\u0020import\u0020LABELLED_BEST_YEAR,\u0020write_report,\u0020write_report_history
+from\u0020series_lake.sources.tables\u0020import\u0020read_table,\u0020write_table
+
+CHECKED_LINES_TABLE\u0020=\u0020"checked_lines"
+UNIQUE_OBSERVATIONS_TABLE\u0020=\u0020"unique_observations"
+KEYLESS_OBSERVATIONS_TABLE\u0020=\u0020"keyless_observations"
+REVISION_HISTORY_TABLE\u0020=\u0020"revision_history"
+BACKFILL_FOLDER\u0020=\u0020"backfill_best_year"
+
+
+class\u0020Sorted(NamedTuple):
+\u0020\u0020\u0020\u0020"""Stored\u0020rows\u0020that\u0020are\u0020``clean``,\u0020and\u0020those\u0020that\u0020were\u0020``set_aside``."""
+
+\u0020\u0020\u0020\u0020clean:\u0020DataFrame
+\u0020\u0020\u0020\u0020set_aside:\u0020DataFrame
+
+
+def\u0020quarantine_lines(lines:\u0020DataFrame,\u0020lake:\u0020Lake)\u0020->\u0020Sorted:
+\u0020\u0020\u0020\u0020"""Sort\u0020the\u0020lines\u0020of\u0020all\u0020data\u0020files\u0020into\u0020a\u0020clean\u0020table\u0020and\u0020a\u0020quarantine\u0020table.
+
+\u0020\u0020\u0020\u0020The\u0020two\u0020are\u0020the\u0020partitions\u0020``verdict=clean``\u0020and\u0020``verdict=quarantine``\u0020of\u0020one\u0020write,\u0020so\u0020each
+\u0020\u0020\u0020\u0020line\u0020is\u0020parsed\u0020once\u0020and\u0020cannot\u0020end\u0020up\u0020in\u0020both.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020rejected\u0020=\u0020F.col("reason").isNotNull()
+\u0020\u0020\u0020\u0020fields\u0020=\u0020[*COLUMNS,\u0020"footnote"]
+\u0020\u0020\u0020\u0020checked\u0020=\u0020quality.check_lines(lines).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"line_no",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"reason",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(rejected,\u0020F.col("line")).alias("line"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(F.when(~rejected,\u0020F.col(name)).alias(name)\u0020for\u0020name\u0020in\u0020fields),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(rejected,\u0020"quarantine").otherwise("clean").alias("verdict"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020path\u0020=\u0020lake.table(CHECKED_LINES_TABLE)
+\u0020\u0020\u0020\u0020writer\u0020=\u0020checked.write.partitionBy("verdict").option("partitionOverwriteMode",\u0020"static")
+\u0020\u0020\u0020\u0020writer.mode("overwrite").parquet(path)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020read_table(lines.sparkSession,\u0020path,\u0020checked.schema)
+\u0020\u0020\u0020\u0020is_clean\u0020=\u0020F.col("verdict")\u0020==\u0020"clean"
+\u0020\u0020\u0020\u0020return\u0020Sorted(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020clean=stored.where(is_clean).select("object_key",\u0020"line_no",\u0020*fields),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020set_aside=stored.where(~is_clean).select("object_key",\u0020"line_no",\u0020"reason",\u0020"line"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020dedupe_table(observations:\u0020DataFrame,\u0020lake:\u0020Lake)\u0020->\u0020Sorted:
+\u0020\u0020\u0020\u0020"""Store\u0020one\u0020row\u0020per\u0020cell,\u0020and\u0020beside\u0020it\u0020the\u0020rows\u0020that\u0020belong\u0020to\u0020no\u0020cell."""
+\u0020\u0020\u0020\u0020unique\u0020=\u0020quality.dedupe_observations(observations)
+\u0020\u0020\u0020\u0020keyless\u0020=\u0020quality.keyless_observations(observations)
+\u0020\u0020\u0020\u0020clean,\u0020set_aside\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020observations.sparkSession,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020write_table(unique,\u0020lake.table(UNIQUE_OBSERVATIONS_TABLE)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020write_table(keyless,\u0020lake.table(KEYLESS_OBSERVATIONS_TABLE)),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020Sorted(clean,\u0020set_aside)
+
+
+def\u0020build_revision_history(lines:\u0020DataFrame,\u0020lake:\u0020Lake)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020table\u0020that\u0020says\u0020which\u0020value\u0020each\u0020observation\u0020had\u0020on\u0020each\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020write_table(revision_history(lines),\u0020lake.table(REVISION_HISTORY_TABLE))
+
+
+def\u0020backfill_best_year(lines:\u0020DataFrame,\u0020lake:\u0020Lake)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020the\u0020best-year\u0020report\u0020of\u0020every\u0020snapshot\u0020in\u0020``lines``\u0020under\u0020its\u0020own\u0020date.
+
+\u0020\u0020\u0020\u0020All\u0020dates\u0020are\u0020computed\u0020in\u0020one\u0020pass,\u0020and\u0020dates\u0020that\u0020``lines``\u0020does\u0020not\u0020cover\u0020are\u0020left\u0020alone.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020reports\u0020=\u0020best_year(all_releases(lines),\u0020"feed",\u0020"ingest_date")
+\u0020\u0020\u0020\u0020return\u0020write_report_history(reports,\u0020f"{lake.reports}/{BACKFILL_FOLDER}",\u0020"ingest_date")
+
+
+def\u0020publish_labelled_best_year(
+\u0020\u0020\u0020\u0020observations:\u0020DataFrame,\u0020catalog:\u0020DataFrame,\u0020population:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020run_date:\u0020date
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020the\u0020best-year\u0020report\u0020with\u0020titles,\u0020labels\u0020and\u0020population;\u0020return\u0020what\u0020was\u0020published."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020labelled_best_year(observations,\u0020catalog,\u0020population)
+\u0020\u0020\u0020\u0020return\u0020write_report(rows,\u0020lake.reports,\u0020LABELLED_BEST_YEAR,\u0020run_date)

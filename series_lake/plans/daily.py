@@ -1,56 +1,56 @@
-"""The daily job, from source URLs to published reports."""
-
-from datetime import datetime
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from series_lake.functions.times import utc_clock
-from series_lake.plans.api_snapshot import snapshot_apis
-from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
-from series_lake.plans.mirror import MirrorOptions, mirror_directories
-from series_lake.plans.problems import report_problems
-from series_lake.plans.refresh import Published, refresh_reports
-from series_lake.sources.web import Web
-
-
-class PopulationIngestFailed(RuntimeError):
-    """The population feed of the reports did not land, so the day has no reports."""
-
-
-class DailyRun(NamedTuple):
-    """The day's ``reports``, and the feeds whose ingest ``failed``."""
-
-    reports: Published
-    failed: DataFrame
-
-
-def run_day(
-    feeds: DataFrame,
-    lake: Lake,
-    web: Web,
-    now: datetime | None = None,
-    options: MirrorOptions = MirrorOptions(),
-    population_feed: str = NATIONAL_POPULATION_FEED,
-    single_file: bool = False,
-) -> DailyRun:
-    """Mirror the directories, snapshot the APIs, rebuild the tables and publish the reports.
-
-    The clock is read once, so a run across midnight still belongs to one day. A failed directory
-    is reported and contributes its last good snapshot. If ``population_feed`` fails, what has
-    landed stays and :class:`PopulationIngestFailed` ends the day. Each step replaces what it wrote
-    before, so a stopped run is restarted from the top.
-    """
-    today = utc_clock(now).date()
-    mirrored = mirror_directories(feeds, today, lake, web, options)
-    answered = snapshot_apis(feeds, today, lake, web)
-
-    outcomes = mirrored.select("feed", "status").union(answered.select("feed", "status"))
-    failures = outcomes.where(F.col("status") != "ok").toDF("feed", "problem")
-    failed = report_problems(failures, lake, f"ingest/run_date={today}")
-    if answered.where((F.col("feed") == population_feed) & (F.col("status") == "ok")).isEmpty():
-        raise PopulationIngestFailed(f"{population_feed} did not land on {today}")
-
-    reports = refresh_reports(feeds.sparkSession, lake, today, population_feed, single_file)
-    return DailyRun(reports, failed)
+"""The\u0020daily\u0020job,\u0020from\u0020source\u0020URLs\u0020to\u0020published\u0020reports."""
+
+from\u0020datetime\u0020import\u0020datetime
+from\u0020typing\u0020import\u0020NamedTuple
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.functions.times\u0020import\u0020utc_clock
+from\u0020series_lake.plans.api_snapshot\u0020import\u0020snapshot_apis
+from\u0020series_lake.plans.lake\u0020import\u0020NATIONAL_POPULATION_FEED,\u0020Lake
+from\u0020series_lake.plans.mirror\u0020import\u0020MirrorOptions,\u0020mirror_directories
+from\u0020series_lake.plans.problems\u0020import\u0020report_problems
+from\u0020series_lake.plans.refresh\u0020import\u0020Published,\u0020refresh_reports
+from\u0020series_lake.sources.web\u0020import\u0020Web
+
+
+class\u0020PopulationIngestFailed(RuntimeError):
+\u0020\u0020\u0020\u0020"""The\u0020population\u0020feed\u0020of\u0020the\u0020reports\u0020did\u0020not\u0020land,\u0020so\u0020the\u0020day\u0020has\u0020no\u0020reports."""
+
+
+class\u0020DailyRun(NamedTuple):
+\u0020\u0020\u0020\u0020"""The\u0020day's\u0020``reports``,\u0020and\u0020the\u0020feeds\u0020whose\u0020ingest\u0020``failed``."""
+
+\u0020\u0020\u0020\u0020reports:\u0020Published
+\u0020\u0020\u0020\u0020failed:\u0020DataFrame
+
+
+def\u0020run_day(
+\u0020\u0020\u0020\u0020feeds:\u0020DataFrame,
+\u0020\u0020\u0020\u0020lake:\u0020Lake,
+\u0020\u0020\u0020\u0020web:\u0020Web,
+\u0020\u0020\u0020\u0020now:\u0020datetime\u0020|\u0020None\u0020=\u0020None,
+\u0020\u0020\u0020\u0020options:\u0020MirrorOptions\u0020=\u0020MirrorOptions(),
+\u0020\u0020\u0020\u0020population_feed:\u0020str\u0020=\u0020NATIONAL_POPULATION_FEED,
+\u0020\u0020\u0020\u0020single_file:\u0020bool\u0020=\u0020False,
+)\u0020->\u0020DailyRun:
+\u0020\u0020\u0020\u0020"""Mirror\u0020the\u0020directories,\u0020snapshot\u0020the\u0020APIs,\u0020rebuild\u0020the\u0020tables\u0020and\u0020publish\u0020the\u0020reports.
+
+\u0020\u0020\u0020\u0020The\u0020clock\u0020is\u0020read\u0020once,\u0020so\u0020a\u0020run\u0020across\u0020midnight\u0020still\u0020belongs\u0020to\u0020one\u0020day.\u0020A\u0020failed\u0020directory
+\u0020\u0020\u0020\u0020is\u0020reported\u0020and\u0020contributes\u0020its\u0020last\u0020good\u0020snapshot.\u0020If\u0020``population_feed``\u0020fails,\u0020what\u0020has
+\u0020\u0020\u0020\u0020landed\u0020stays\u0020and\u0020:class:`PopulationIngestFailed`\u0020ends\u0020the\u0020day.\u0020Each\u0020step\u0020replaces\u0020what\u0020it\u0020wrote
+\u0020\u0020\u0020\u0020before,\u0020so\u0020a\u0020stopped\u0020run\u0020is\u0020restarted\u0020from\u0020the\u0020top.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020today\u0020=\u0020utc_clock(now).date()
+\u0020\u0020\u0020\u0020mirrored\u0020=\u0020mirror_directories(feeds,\u0020today,\u0020lake,\u0020web,\u0020options)
+\u0020\u0020\u0020\u0020answered\u0020=\u0020snapshot_apis(feeds,\u0020today,\u0020lake,\u0020web)
+
+\u0020\u0020\u0020\u0020outcomes\u0020=\u0020mirrored.select("feed",\u0020"status").union(answered.select("feed",\u0020"status"))
+\u0020\u0020\u0020\u0020failures\u0020=\u0020outcomes.where(F.col("status")\u0020!=\u0020"ok").toDF("feed",\u0020"problem")
+\u0020\u0020\u0020\u0020failed\u0020=\u0020report_problems(failures,\u0020lake,\u0020f"ingest/run_date={today}")
+\u0020\u0020\u0020\u0020if\u0020answered.where((F.col("feed")\u0020==\u0020population_feed)\u0020&\u0020(F.col("status")\u0020==\u0020"ok")).isEmpty():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020PopulationIngestFailed(f"{population_feed}\u0020did\u0020not\u0020land\u0020on\u0020{today}")
+
+\u0020\u0020\u0020\u0020reports\u0020=\u0020refresh_reports(feeds.sparkSession,\u0020lake,\u0020today,\u0020population_feed,\u0020single_file)
+\u0020\u0020\u0020\u0020return\u0020DailyRun(reports,\u0020failed)

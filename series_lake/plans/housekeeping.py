@@ -1,90 +1,90 @@
-"""Jobs that keep the landing store and its manifest in order. None of them deletes an object."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from series_lake import schemas
-from series_lake.execution import materialize
-from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE, ingest_date_of
-from series_lake.operators import landing_health, snapshots
-from series_lake.operators.manifest import ENTRY_COLUMNS, current_entries, repair_rows
-from series_lake.plans.lake import Lake, store_address
-from series_lake.plans.problems import report_problems
-from series_lake.sources.archive import numbered_lines
-from series_lake.sources.objects import list_objects, with_checksums
-from series_lake.sources.tables import read_table, write_table
-
-EXPIRED_KEYS_TABLE = "expired_keys"
-SERIES_LINES_TABLE = "series_lines"
-
-
-def take_inventory(spark: SparkSession, lake: Lake, checksums: bool = False) -> DataFrame:
-    """The inventory that the other jobs here take, without marker, checksum and temporary files.
-
-    With ``checksums``, every object is read and its SHA-256 serves as ``etag``; else that is null.
-    """
-    is_auxiliary = F.col("path").rlike(r"(?:^|/)(?:_temporary/|[_.][^/]*$)")
-    objects = list_objects(spark, lake.landing).where(~is_auxiliary)
-    if checksums:
-        objects = with_checksums(objects, lake.landing).withColumnRenamed("sha256", "etag")
-    return objects.to(StructType.fromDDL(schemas.LANDING_OBJECTS))
-
-
-def archive_series_files(spark: SparkSession, lake: Lake, since: date | None = None) -> DataFrame:
-    """Put the landed data files into the table of numbered lines, which the history jobs read.
-
-    The days from ``since`` on, by default all, are replaced. Returns the whole table.
-    """
-    files = snapshots.snapshot_files(list_objects(spark, lake.landing), HISTORY_FILE, RECENT_FILE)
-    if since:
-        files = files.where(F.col("ingest_date") >= F.lit(since))
-    lines = numbered_lines(files, lake.landing)
-    dated = lines.withColumn("ingest_date", ingest_date_of(F.col("object_key")))
-    path = lake.table(SERIES_LINES_TABLE)
-    writer = dated.write.partitionBy("ingest_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-    return read_table(spark, path, schemas.FILE_LINES)
-
-
-def find_latest_snapshots(objects: DataFrame, lake: Lake) -> DataFrame:
-    """Each feed's newest folder. Feeds whose keys are all undated are reported instead."""
-    feeds = materialize(snapshots.latest_snapshots(objects))
-    undated = F.col("ingest_date").isNull()
-    problems = feeds.where(undated).withColumn("problem", F.lit("no_dated_folder"))
-    report_problems(problems, lake, "snapshots")
-    return feeds.where(~undated)
-
-
-def replay_manifest_log(writes: DataFrame, lake: Lake, n_batches: int = 3) -> DataFrame:
-    """Merge a log of writes into the manifest in order of delivery; return the manifest.
-
-    Each batch is durable by itself, and applying one again changes nothing.
-    """
-    manifest = lake.manifest_table(writes.sparkSession)
-    first, last = writes.agg(F.min("seq"), F.max("seq")).first()
-    if first is not None:
-        span = (last - first) // n_batches + 1
-        for start in range(first, last + 1, span):
-            batch = writes.where(F.col("seq").between(start, min(start + span - 1, last)))
-            manifest.upsert(current_entries(batch))
-    return manifest.read().select(*ENTRY_COLUMNS)
-
-
-def repair_manifest(objects: DataFrame, lake: Lake) -> DataFrame:
-    """Record the landed objects that the manifest lacks; return it with those rows as ``added``."""
-    manifest = lake.manifest_table(objects.sparkSession)
-    missing = materialize(repair_rows(objects, manifest.read(), store_address(lake.env), lake.env))
-    manifest.upsert(missing)
-    added = missing.select("source_path", F.lit(True).alias("added"))
-    repaired = manifest.read().join(added, "source_path", "left").fillna({"added": False})
-    return repaired.select(*ENTRY_COLUMNS, "added")
-
-
-def plan_expiry(objects: DataFrame, lake: Lake, keep_recent: int = 7) -> DataFrame:
-    """Decide on every snapshot, and write the keys to expire as a table for the store to act on."""
-    plan = materialize(landing_health.plan_retention(objects, keep_recent))
-    write_table(landing_health.expired_keys(objects, plan), lake.table(EXPIRED_KEYS_TABLE))
-    return plan
+"""Jobs\u0020that\u0020keep\u0020the\u0020landing\u0020store\u0020and\u0020its\u0020manifest\u0020in\u0020order.\u0020None\u0020of\u0020them\u0020deletes\u0020an\u0020object."""
+
+from\u0020datetime\u0020import\u0020date
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StructType
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.functions.keys\u0020import\u0020HISTORY_FILE,\u0020RECENT_FILE,\u0020ingest_date_of
+from\u0020series_lake.operators\u0020import\u0020landing_health,\u0020snapshots
+from\u0020series_lake.operators.manifest\u0020import\u0020ENTRY_COLUMNS,\u0020current_entries,\u0020repair_rows
+from\u0020series_lake.plans.lake\u0020import\u0020Lake,\u0020store_address
+from\u0020series_lake.plans.problems\u0020import\u0020report_problems
+from\u0020series_lake.sources.archive\u0020import\u0020numbered_lines
+from\u0020series_lake.sources.objects\u0020import\u0020list_objects,\u0020with_checksums
+from\u0020series_lake.sources.tables\u0020import\u0020read_table,\u0020write_table
+
+EXPIRED_KEYS_TABLE\u0020=\u0020"expired_keys"
+SERIES_LINES_TABLE\u0020=\u0020"series_lines"
+
+
+def\u0020take_inventory(spark:\u0020SparkSession,\u0020lake:\u0020Lake,\u0020checksums:\u0020bool\u0020=\u0020False)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020inventory\u0020that\u0020the\u0020other\u0020jobs\u0020here\u0020take,\u0020without\u0020marker,\u0020checksum\u0020and\u0020temporary\u0020files.
+
+\u0020\u0020\u0020\u0020With\u0020``checksums``,\u0020every\u0020object\u0020is\u0020read\u0020and\u0020its\u0020SHA-256\u0020serves\u0020as\u0020``etag``;\u0020else\u0020that\u0020is\u0020null.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020is_auxiliary\u0020=\u0020F.col("path").rlike(r"(?:^|/)(?:_temporary/|[_.][^/]*$)")
+\u0020\u0020\u0020\u0020objects\u0020=\u0020list_objects(spark,\u0020lake.landing).where(~is_auxiliary)
+\u0020\u0020\u0020\u0020if\u0020checksums:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020objects\u0020=\u0020with_checksums(objects,\u0020lake.landing).withColumnRenamed("sha256",\u0020"etag")
+\u0020\u0020\u0020\u0020return\u0020objects.to(StructType.fromDDL(schemas.LANDING_OBJECTS))
+
+
+def\u0020archive_series_files(spark:\u0020SparkSession,\u0020lake:\u0020Lake,\u0020since:\u0020date\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Put\u0020the\u0020landed\u0020data\u0020files\u0020into\u0020the\u0020table\u0020of\u0020numbered\u0020lines,\u0020which\u0020the\u0020history\u0020jobs\u0020read.
+
+\u0020\u0020\u0020\u0020The\u0020days\u0020from\u0020``since``\u0020on,\u0020by\u0020default\u0020all,\u0020are\u0020replaced.\u0020Returns\u0020the\u0020whole\u0020table.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020files\u0020=\u0020snapshots.snapshot_files(list_objects(spark,\u0020lake.landing),\u0020HISTORY_FILE,\u0020RECENT_FILE)
+\u0020\u0020\u0020\u0020if\u0020since:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files\u0020=\u0020files.where(F.col("ingest_date")\u0020>=\u0020F.lit(since))
+\u0020\u0020\u0020\u0020lines\u0020=\u0020numbered_lines(files,\u0020lake.landing)
+\u0020\u0020\u0020\u0020dated\u0020=\u0020lines.withColumn("ingest_date",\u0020ingest_date_of(F.col("object_key")))
+\u0020\u0020\u0020\u0020path\u0020=\u0020lake.table(SERIES_LINES_TABLE)
+\u0020\u0020\u0020\u0020writer\u0020=\u0020dated.write.partitionBy("ingest_date").option("partitionOverwriteMode",\u0020"dynamic")
+\u0020\u0020\u0020\u0020writer.mode("overwrite").parquet(path)
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020path,\u0020schemas.FILE_LINES)
+
+
+def\u0020find_latest_snapshots(objects:\u0020DataFrame,\u0020lake:\u0020Lake)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020feed's\u0020newest\u0020folder.\u0020Feeds\u0020whose\u0020keys\u0020are\u0020all\u0020undated\u0020are\u0020reported\u0020instead."""
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020materialize(snapshots.latest_snapshots(objects))
+\u0020\u0020\u0020\u0020undated\u0020=\u0020F.col("ingest_date").isNull()
+\u0020\u0020\u0020\u0020problems\u0020=\u0020feeds.where(undated).withColumn("problem",\u0020F.lit("no_dated_folder"))
+\u0020\u0020\u0020\u0020report_problems(problems,\u0020lake,\u0020"snapshots")
+\u0020\u0020\u0020\u0020return\u0020feeds.where(~undated)
+
+
+def\u0020replay_manifest_log(writes:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020n_batches:\u0020int\u0020=\u00203)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Merge\u0020a\u0020log\u0020of\u0020writes\u0020into\u0020the\u0020manifest\u0020in\u0020order\u0020of\u0020delivery;\u0020return\u0020the\u0020manifest.
+
+\u0020\u0020\u0020\u0020Each\u0020batch\u0020is\u0020durable\u0020by\u0020itself,\u0020and\u0020applying\u0020one\u0020again\u0020changes\u0020nothing.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020manifest\u0020=\u0020lake.manifest_table(writes.sparkSession)
+\u0020\u0020\u0020\u0020first,\u0020last\u0020=\u0020writes.agg(F.min("seq"),\u0020F.max("seq")).first()
+\u0020\u0020\u0020\u0020if\u0020first\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020span\u0020=\u0020(last\u0020-\u0020first)\u0020//\u0020n_batches\u0020+\u00201
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020start\u0020in\u0020range(first,\u0020last\u0020+\u00201,\u0020span):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020batch\u0020=\u0020writes.where(F.col("seq").between(start,\u0020min(start\u0020+\u0020span\u0020-\u00201,\u0020last)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020manifest.upsert(current_entries(batch))
+\u0020\u0020\u0020\u0020return\u0020manifest.read().select(*ENTRY_COLUMNS)
+
+
+def\u0020repair_manifest(objects:\u0020DataFrame,\u0020lake:\u0020Lake)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Record\u0020the\u0020landed\u0020objects\u0020that\u0020the\u0020manifest\u0020lacks;\u0020return\u0020it\u0020with\u0020those\u0020rows\u0020as\u0020``added``."""
+\u0020\u0020\u0020\u0020manifest\u0020=\u0020lake.manifest_table(objects.sparkSession)
+\u0020\u0020\u0020\u0020missing\u0020=\u0020materialize(repair_rows(objects,\u0020manifest.read(),\u0020store_address(lake.env),\u0020lake.env))
+\u0020\u0020\u0020\u0020manifest.upsert(missing)
+\u0020\u0020\u0020\u0020added\u0020=\u0020missing.select("source_path",\u0020F.lit(True).alias("added"))
+\u0020\u0020\u0020\u0020repaired\u0020=\u0020manifest.read().join(added,\u0020"source_path",\u0020"left").fillna({"added":\u0020False})
+\u0020\u0020\u0020\u0020return\u0020repaired.select(*ENTRY_COLUMNS,\u0020"added")
+
+
+def\u0020plan_expiry(objects:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020keep_recent:\u0020int\u0020=\u00207)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Decide\u0020on\u0020every\u0020snapshot,\u0020and\u0020write\u0020the\u0020keys\u0020to\u0020expire\u0020as\u0020a\u0020table\u0020for\u0020the\u0020store\u0020to\u0020act\u0020on."""
+\u0020\u0020\u0020\u0020plan\u0020=\u0020materialize(landing_health.plan_retention(objects,\u0020keep_recent))
+\u0020\u0020\u0020\u0020write_table(landing_health.expired_keys(objects,\u0020plan),\u0020lake.table(EXPIRED_KEYS_TABLE))
+\u0020\u0020\u0020\u0020return\u0020plan

@@ -1,60 +1,60 @@
-"""Where one environment keeps its data."""
+"""Where\u0020one\u0020environment\u0020keeps\u0020its\u0020data."""
 
-from dataclasses import dataclass
+from\u0020dataclasses\u0020import\u0020dataclass
 
-from pyspark.sql import SparkSession
+from\u0020pyspark.sql\u0020import\u0020SparkSession
 
-from series_lake import schemas
-from series_lake.execution import scratch_folder
-from series_lake.operators.manifest import current_entries
-from series_lake.sources.keyed_table import KeyedTable
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.execution\u0020import\u0020scratch_folder
+from\u0020series_lake.operators.manifest\u0020import\u0020current_entries
+from\u0020series_lake.sources.keyed_table\u0020import\u0020KeyedTable
 
-DEFAULT_ENV = "dev"
-NATIONAL_POPULATION_FEED = "landing/population/"
-REPORTS_PREFIX = "analytics/reports"
+DEFAULT_ENV\u0020=\u0020"dev"
+NATIONAL_POPULATION_FEED\u0020=\u0020"landing/population/"
+REPORTS_PREFIX\u0020=\u0020"analytics/reports"
 
 
-def store_address(env: str = DEFAULT_ENV) -> str:
-    """The name of an environment's landing store in the manifest, wherever it is mounted."""
-    return f"lake://landing-{env}/"
+def\u0020store_address(env:\u0020str\u0020=\u0020DEFAULT_ENV)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020name\u0020of\u0020an\u0020environment's\u0020landing\u0020store\u0020in\u0020the\u0020manifest,\u0020wherever\u0020it\u0020is\u0020mounted."""
+\u0020\u0020\u0020\u0020return\u0020f"lake://landing-{env}/"
 
 
 @dataclass(frozen=True)
-class Lake:
-    """The storage roots of one environment. All executors must be able to reach them.
-
-    Without a ``manifest`` root, files land unrecorded.
-    """
-
-    landing: str
-    processed: str
-    reports: str
-    manifest: str | None = None
-    env: str = DEFAULT_ENV
-
-    @classmethod
-    def under(cls, root: str, env: str = DEFAULT_ENV) -> "Lake":
-        """A lake with all its roots in one folder."""
-        root = root.rstrip("/")
-        return cls(
-            landing=f"{root}/raw",
-            processed=f"{root}/processed",
-            reports=f"{root}/{REPORTS_PREFIX}",
-            manifest=f"{root}/manifest",
-            env=env,
-        )
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared folder, for replays and trial runs."""
-        return cls.under(scratch_folder(spark, "lake"))
-
-    def table(self, name: str) -> str:
-        """The path of a processed table."""
-        return f"{self.processed}/{name}"
-
-    def manifest_table(self, spark: SparkSession) -> KeyedTable:
-        """The manifest: one row per landed path, the last write winning."""
-        if not self.manifest:
-            raise ValueError("This lake keeps no manifest")
-        return KeyedTable(spark, self.manifest, schemas.MANIFEST_LOG, current_entries)
+class\u0020Lake:
+\u0020\u0020\u0020\u0020"""The\u0020storage\u0020roots\u0020of\u0020one\u0020environment.\u0020All\u0020executors\u0020must\u0020be\u0020able\u0020to\u0020reach\u0020them.
+
+\u0020\u0020\u0020\u0020Without\u0020a\u0020``manifest``\u0020root,\u0020files\u0020land\u0020unrecorded.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020landing:\u0020str
+\u0020\u0020\u0020\u0020processed:\u0020str
+\u0020\u0020\u0020\u0020reports:\u0020str
+\u0020\u0020\u0020\u0020manifest:\u0020str\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020env:\u0020str\u0020=\u0020DEFAULT_ENV
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020under(cls,\u0020root:\u0020str,\u0020env:\u0020str\u0020=\u0020DEFAULT_ENV)\u0020->\u0020"Lake":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020lake\u0020with\u0020all\u0020its\u0020roots\u0020in\u0020one\u0020folder."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020root\u0020=\u0020root.rstrip("/")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing=f"{root}/raw",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020processed=f"{root}/processed",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reports=f"{root}/{REPORTS_PREFIX}",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020manifest=f"{root}/manifest",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020env=env,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020@classmethod
+\u0020\u0020\u0020\u0020def\u0020scratch(cls,\u0020spark:\u0020SparkSession)\u0020->\u0020"Lake":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020new,\u0020empty\u0020lake\u0020in\u0020the\u0020cluster's\u0020shared\u0020folder,\u0020for\u0020replays\u0020and\u0020trial\u0020runs."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020cls.under(scratch_folder(spark,\u0020"lake"))
+
+\u0020\u0020\u0020\u0020def\u0020table(self,\u0020name:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020path\u0020of\u0020a\u0020processed\u0020table."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020f"{self.processed}/{name}"
+
+\u0020\u0020\u0020\u0020def\u0020manifest_table(self,\u0020spark:\u0020SparkSession)\u0020->\u0020KeyedTable:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020manifest:\u0020one\u0020row\u0020per\u0020landed\u0020path,\u0020the\u0020last\u0020write\u0020winning."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020self.manifest:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError("This\u0020lake\u0020keeps\u0020no\u0020manifest")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020KeyedTable(spark,\u0020self.manifest,\u0020schemas.MANIFEST_LOG,\u0020current_entries)

@@ -1,66 +1,66 @@
-"""Rebuild the processed tables from the newest landed snapshot of every feed.
+"""Rebuild\u0020the\u0020processed\u0020tables\u0020from\u0020the\u0020newest\u0020landed\u0020snapshot\u0020of\u0020every\u0020feed.
 
-Both jobs take the ``inventory`` that ``list_objects`` gives for the lake's landing root.
+Both\u0020jobs\u0020take\u0020the\u0020``inventory``\u0020that\u0020``list_objects``\u0020gives\u0020for\u0020the\u0020lake's\u0020landing\u0020root.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020typing\u0020import\u0020NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import materialize, run_together
-from series_lake.functions.json_text import is_valid_json
-from series_lake.functions.keys import HISTORY_FILE, POPULATION_FILE, feed_of
-from series_lake.functions.text import decode_utf8
-from series_lake.operators.observations import COLUMNS
-from series_lake.operators.population_documents import parse_documents
-from series_lake.operators.series_files import parse_lines
-from series_lake.operators.snapshots import choose_newest
-from series_lake.plans.lake import Lake
-from series_lake.plans.problems import report_problems
-from series_lake.sources.objects import with_bodies
-from series_lake.sources.tables import write_yearly_table
-from series_lake.sources.text_files import scan_lines
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020run_together
+from\u0020series_lake.functions.json_text\u0020import\u0020is_valid_json
+from\u0020series_lake.functions.keys\u0020import\u0020HISTORY_FILE,\u0020POPULATION_FILE,\u0020feed_of
+from\u0020series_lake.functions.text\u0020import\u0020decode_utf8
+from\u0020series_lake.operators.observations\u0020import\u0020COLUMNS
+from\u0020series_lake.operators.population_documents\u0020import\u0020parse_documents
+from\u0020series_lake.operators.series_files\u0020import\u0020parse_lines
+from\u0020series_lake.operators.snapshots\u0020import\u0020choose_newest
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.plans.problems\u0020import\u0020report_problems
+from\u0020series_lake.sources.objects\u0020import\u0020with_bodies
+from\u0020series_lake.sources.tables\u0020import\u0020write_yearly_table
+from\u0020series_lake.sources.text_files\u0020import\u0020scan_lines
 
-OBSERVATIONS_TABLE = "observations"
-POPULATION_TABLE = "population"
+OBSERVATIONS_TABLE\u0020=\u0020"observations"
+POPULATION_TABLE\u0020=\u0020"population"
 
 
-class Loaded(NamedTuple):
-    """The ``rows`` of a written table, and the feeds that were ``skipped``, with their problem."""
+class\u0020Loaded(NamedTuple):
+\u0020\u0020\u0020\u0020"""The\u0020``rows``\u0020of\u0020a\u0020written\u0020table,\u0020and\u0020the\u0020feeds\u0020that\u0020were\u0020``skipped``,\u0020with\u0020their\u0020problem."""
 
-    rows: DataFrame
-    skipped: DataFrame
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame
+\u0020\u0020\u0020\u0020skipped:\u0020DataFrame
 
 
-def load_observations(
-    inventory: DataFrame, lake: Lake, file_name: str = HISTORY_FILE, keep_header: bool = False
-) -> Loaded:
-    """Replace the observation table by the data lines of each feed's newest series file."""
-    chosen = materialize(choose_newest(inventory, file_name, other_kind=POPULATION_FILE))
-    lines = scan_lines(inventory.join(chosen, "object_key", "left_semi"), lake.landing)
-    feed = feed_of(F.col("object_key")).alias("feed")
-    rows = parse_lines(lines.select(feed, "line"), keep_header).select("feed", *COLUMNS)
-    return _replace_table(rows, chosen, lake, OBSERVATIONS_TABLE)
+def\u0020load_observations(
+\u0020\u0020\u0020\u0020inventory:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020file_name:\u0020str\u0020=\u0020HISTORY_FILE,\u0020keep_header:\u0020bool\u0020=\u0020False
+)\u0020->\u0020Loaded:
+\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020observation\u0020table\u0020by\u0020the\u0020data\u0020lines\u0020of\u0020each\u0020feed's\u0020newest\u0020series\u0020file."""
+\u0020\u0020\u0020\u0020chosen\u0020=\u0020materialize(choose_newest(inventory,\u0020file_name,\u0020other_kind=POPULATION_FILE))
+\u0020\u0020\u0020\u0020lines\u0020=\u0020scan_lines(inventory.join(chosen,\u0020"object_key",\u0020"left_semi"),\u0020lake.landing)
+\u0020\u0020\u0020\u0020feed\u0020=\u0020feed_of(F.col("object_key")).alias("feed")
+\u0020\u0020\u0020\u0020rows\u0020=\u0020parse_lines(lines.select(feed,\u0020"line"),\u0020keep_header).select("feed",\u0020*COLUMNS)
+\u0020\u0020\u0020\u0020return\u0020_replace_table(rows,\u0020chosen,\u0020lake,\u0020OBSERVATIONS_TABLE)
 
 
-def load_population(
-    inventory: DataFrame, lake: Lake, file_name: str = POPULATION_FILE, expected_feeds: Sequence[str] = ()
-) -> Loaded:
-    """Replace the population table by the records of each feed's newest document."""
-    chosen = materialize(choose_newest(inventory, file_name, HISTORY_FILE, expected_feeds))
-    files = with_bodies(inventory.join(chosen, "object_key").select("feed", "path"), lake.landing)
-    documents = materialize(files.select("feed", decode_utf8(F.col("body")).alias("content")))
-    invalid = documents.where(~is_valid_json(F.col("content")))
-    feeds = chosen.select("feed", "problem").union(invalid.select("feed", F.lit("invalid_document")))
-    return _replace_table(parse_documents(documents), feeds, lake, POPULATION_TABLE)
+def\u0020load_population(
+\u0020\u0020\u0020\u0020inventory:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020file_name:\u0020str\u0020=\u0020POPULATION_FILE,\u0020expected_feeds:\u0020Sequence[str]\u0020=\u0020()
+)\u0020->\u0020Loaded:
+\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020population\u0020table\u0020by\u0020the\u0020records\u0020of\u0020each\u0020feed's\u0020newest\u0020document."""
+\u0020\u0020\u0020\u0020chosen\u0020=\u0020materialize(choose_newest(inventory,\u0020file_name,\u0020HISTORY_FILE,\u0020expected_feeds))
+\u0020\u0020\u0020\u0020files\u0020=\u0020with_bodies(inventory.join(chosen,\u0020"object_key").select("feed",\u0020"path"),\u0020lake.landing)
+\u0020\u0020\u0020\u0020documents\u0020=\u0020materialize(files.select("feed",\u0020decode_utf8(F.col("body")).alias("content")))
+\u0020\u0020\u0020\u0020invalid\u0020=\u0020documents.where(~is_valid_json(F.col("content")))
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020chosen.select("feed",\u0020"problem").union(invalid.select("feed",\u0020F.lit("invalid_document")))
+\u0020\u0020\u0020\u0020return\u0020_replace_table(parse_documents(documents),\u0020feeds,\u0020lake,\u0020POPULATION_TABLE)
 
 
-def _replace_table(rows: DataFrame, feeds: DataFrame, lake: Lake, table: str) -> Loaded:
-    written, skipped = run_together(
-        rows.sparkSession,
-        lambda: write_yearly_table(rows, lake.table(table)),
-        lambda: report_problems(feeds.where(F.col("problem").isNotNull()), lake, table),
-    )
-    return Loaded(written, skipped)
+def\u0020_replace_table(rows:\u0020DataFrame,\u0020feeds:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020table:\u0020str)\u0020->\u0020Loaded:
+\u0020\u0020\u0020\u0020written,\u0020skipped\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.sparkSession,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020write_yearly_table(rows,\u0020lake.table(table)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020report_problems(feeds.where(F.col("problem").isNotNull()),\u0020lake,\u0020table),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020Loaded(written,\u0020skipped)

@@ -1,64 +1,64 @@
-"""Update a stored observation table from the small recent-years files."""
+"""Update\u0020a\u0020stored\u0020observation\u0020table\u0020from\u0020the\u0020small\u0020recent-years\u0020files."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake import schemas
-from series_lake.execution import materialize
-from series_lake.operators.observations import CELL, COLUMNS
-from series_lake.operators.series_files import with_period
-from series_lake.sources.folders import Folder
-from series_lake.sources.tables import read_table, replace_years, write_table
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.operators.observations\u0020import\u0020CELL,\u0020COLUMNS
+from\u0020series_lake.operators.series_files\u0020import\u0020with_period
+from\u0020series_lake.sources.folders\u0020import\u0020Folder
+from\u0020series_lake.sources.tables\u0020import\u0020read_table,\u0020replace_years,\u0020write_table
 
-_STAGED = f"{schemas.OBSERVATIONS}, origin string"
+_STAGED\u0020=\u0020f"{schemas.OBSERVATIONS},\u0020origin\u0020string"
 
 
-def merge_release(release: DataFrame, path: str) -> DataFrame:
-    """Upsert parsed lines into the year-partitioned table at ``path``; return all its rows.
+def\u0020merge_release(release:\u0020DataFrame,\u0020path:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Upsert\u0020parsed\u0020lines\u0020into\u0020the\u0020year-partitioned\u0020table\u0020at\u0020``path``;\u0020return\u0020all\u0020its\u0020rows.
 
-    Each cell's latest line replaces all stored rows of that cell. ``origin`` says whether a row was
-    ``updated``, ``inserted`` or ``kept``. Only years with a change are read or written.
+\u0020\u0020\u0020\u0020Each\u0020cell's\u0020latest\u0020line\u0020replaces\u0020all\u0020stored\u0020rows\u0020of\u0020that\u0020cell.\u0020``origin``\u0020says\u0020whether\u0020a\u0020row\u0020was
+\u0020\u0020\u0020\u0020``updated``,\u0020``inserted``\u0020or\u0020``kept``.\u0020Only\u0020years\u0020with\u0020a\u0020change\u0020are\u0020read\u0020or\u0020written.
 
-    Replacing a year's folder is not atomic, and its kept rows exist nowhere else. So the merged
-    years are first staged in a journal, and a merge that was stopped while replacing them is
-    completed from there before the next one starts. The journal lies inside the table, where
-    readers ignore it and a full rebuild replaces it along with the rows.
-    """
-    spark = release.sparkSession
-    entry = _next_journal_entry(spark, path)
+\u0020\u0020\u0020\u0020Replacing\u0020a\u0020year's\u0020folder\u0020is\u0020not\u0020atomic,\u0020and\u0020its\u0020kept\u0020rows\u0020exist\u0020nowhere\u0020else.\u0020So\u0020the\u0020merged
+\u0020\u0020\u0020\u0020years\u0020are\u0020first\u0020staged\u0020in\u0020a\u0020journal,\u0020and\u0020a\u0020merge\u0020that\u0020was\u0020stopped\u0020while\u0020replacing\u0020them\u0020is
+\u0020\u0020\u0020\u0020completed\u0020from\u0020there\u0020before\u0020the\u0020next\u0020one\u0020starts.\u0020The\u0020journal\u0020lies\u0020inside\u0020the\u0020table,\u0020where
+\u0020\u0020\u0020\u0020readers\u0020ignore\u0020it\u0020and\u0020a\u0020full\u0020rebuild\u0020replaces\u0020it\u0020along\u0020with\u0020the\u0020rows.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020spark\u0020=\u0020release.sparkSession
+\u0020\u0020\u0020\u0020entry\u0020=\u0020_next_journal_entry(spark,\u0020path)
 
-    latest = F.max_by("value", F.struct("ingest_date", "feed", "line_no"))
-    changes = materialize(with_period(release).groupBy(*CELL).agg(latest.alias("value")))
-    years = [year for (year,) in changes.select("year").distinct().collect()]
-    in_changed_year = F.col("year").isin(years)
+\u0020\u0020\u0020\u0020latest\u0020=\u0020F.max_by("value",\u0020F.struct("ingest_date",\u0020"feed",\u0020"line_no"))
+\u0020\u0020\u0020\u0020changes\u0020=\u0020materialize(with_period(release).groupBy(*CELL).agg(latest.alias("value")))
+\u0020\u0020\u0020\u0020years\u0020=\u0020[year\u0020for\u0020(year,)\u0020in\u0020changes.select("year").distinct().collect()]
+\u0020\u0020\u0020\u0020in_changed_year\u0020=\u0020F.col("year").isin(years)
 
-    affected = read_table(spark, path, schemas.OBSERVATIONS).where(in_changed_year)
-    staged = write_table(_apply_changes(affected, changes), (entry / "years").path)
-    (entry / "years").mark_complete()
-    _publish(spark, entry, path)
+\u0020\u0020\u0020\u0020affected\u0020=\u0020read_table(spark,\u0020path,\u0020schemas.OBSERVATIONS).where(in_changed_year)
+\u0020\u0020\u0020\u0020staged\u0020=\u0020write_table(_apply_changes(affected,\u0020changes),\u0020(entry\u0020/\u0020"years").path)
+\u0020\u0020\u0020\u0020(entry\u0020/\u0020"years").mark_complete()
+\u0020\u0020\u0020\u0020_publish(spark,\u0020entry,\u0020path)
 
-    stored = read_table(spark, path, schemas.OBSERVATIONS)
-    untouched = stored.where(F.col("year").isNull() | ~in_changed_year)
-    return staged.unionByName(untouched.withColumn("origin", F.lit("kept")))
+\u0020\u0020\u0020\u0020stored\u0020=\u0020read_table(spark,\u0020path,\u0020schemas.OBSERVATIONS)
+\u0020\u0020\u0020\u0020untouched\u0020=\u0020stored.where(F.col("year").isNull()\u0020|\u0020~in_changed_year)
+\u0020\u0020\u0020\u0020return\u0020staged.unionByName(untouched.withColumn("origin",\u0020F.lit("kept")))
 
 
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    kept = stored.join(changes, CELL, "left_anti").withColumn("origin", F.lit("kept"))
-    known = stored.select(*CELL, F.lit("updated").alias("origin")).distinct()
-    applied = changes.join(known, CELL, "left").fillna({"origin": "inserted"})
-    return kept.unionByName(applied).select(*COLUMNS, "origin")
+def\u0020_apply_changes(stored:\u0020DataFrame,\u0020changes:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020kept\u0020=\u0020stored.join(changes,\u0020CELL,\u0020"left_anti").withColumn("origin",\u0020F.lit("kept"))
+\u0020\u0020\u0020\u0020known\u0020=\u0020stored.select(*CELL,\u0020F.lit("updated").alias("origin")).distinct()
+\u0020\u0020\u0020\u0020applied\u0020=\u0020changes.join(known,\u0020CELL,\u0020"left").fillna({"origin":\u0020"inserted"})
+\u0020\u0020\u0020\u0020return\u0020kept.unionByName(applied).select(*COLUMNS,\u0020"origin")
 
 
-def _next_journal_entry(spark: SparkSession, path: str) -> Folder:
-    """Complete the last merge if it was staged but not published, and name a folder for the next."""
-    journal = Folder(spark, path) / "_journal"
-    number = max(map(int, journal.partition_values("merge")), default=0)
-    last = journal / f"merge={number}"
-    if (last / "years").is_complete() and not last.is_complete():
-        _publish(spark, last, path)
-    return journal / f"merge={number + 1}"
+def\u0020_next_journal_entry(spark:\u0020SparkSession,\u0020path:\u0020str)\u0020->\u0020Folder:
+\u0020\u0020\u0020\u0020"""Complete\u0020the\u0020last\u0020merge\u0020if\u0020it\u0020was\u0020staged\u0020but\u0020not\u0020published,\u0020and\u0020name\u0020a\u0020folder\u0020for\u0020the\u0020next."""
+\u0020\u0020\u0020\u0020journal\u0020=\u0020Folder(spark,\u0020path)\u0020/\u0020"_journal"
+\u0020\u0020\u0020\u0020number\u0020=\u0020max(map(int,\u0020journal.partition_values("merge")),\u0020default=0)
+\u0020\u0020\u0020\u0020last\u0020=\u0020journal\u0020/\u0020f"merge={number}"
+\u0020\u0020\u0020\u0020if\u0020(last\u0020/\u0020"years").is_complete()\u0020and\u0020not\u0020last.is_complete():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_publish(spark,\u0020last,\u0020path)
+\u0020\u0020\u0020\u0020return\u0020journal\u0020/\u0020f"merge={number\u0020+\u00201}"
 
 
-def _publish(spark: SparkSession, entry: Folder, path: str) -> None:
-    replace_years(read_table(spark, (entry / "years").path, _STAGED).drop("origin"), path)
-    entry.mark_complete()
+def\u0020_publish(spark:\u0020SparkSession,\u0020entry:\u0020Folder,\u0020path:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020replace_years(read_table(spark,\u0020(entry\u0020/\u0020"years").path,\u0020_STAGED).drop("origin"),\u0020path)
+\u0020\u0020\u0020\u0020entry.mark_complete()

@@ -1,97 +1,97 @@
-"""Mirror web directories into dated landing folders."""
+"""Mirror\u0020web\u0020directories\u0020into\u0020dated\u0020landing\u0020folders."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from\u0020collections.abc\u0020import\u0020Mapping
+from\u0020dataclasses\u0020import\u0020dataclass,\u0020field
+from\u0020typing\u0020import\u0020NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import materialize, sized_for_join, staging_folder
-from series_lake.functions.keys import landing_key
-from series_lake.operators.listings import FILE_PATTERN, plan_downloads, with_listed_names
-from series_lake.plans.ingest import RunDates, download, feed_runs, land
-from series_lake.plans.lake import Lake
-from series_lake.sources.web import FetchPolicy, Web
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020sized_for_join,\u0020staging_folder
+from\u0020series_lake.functions.keys\u0020import\u0020landing_key
+from\u0020series_lake.operators.listings\u0020import\u0020FILE_PATTERN,\u0020plan_downloads,\u0020with_listed_names
+from\u0020series_lake.plans.ingest\u0020import\u0020RunDates,\u0020download,\u0020feed_runs,\u0020land
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.sources.web\u0020import\u0020FetchPolicy,\u0020Web
 
-PRODUCER = "directory_mirror"
-_RUN = ["feed", "run_date"]
+PRODUCER\u0020=\u0020"directory_mirror"
+_RUN\u0020=\u0020["feed",\u0020"run_date"]
 
 
 @dataclass(frozen=True)
-class MirrorOptions:
-    """How directories are read. Many offices refuse requests without a ``User-Agent`` header."""
-
-    headers: Mapping[str, str] = field(default_factory=dict)
-    pattern: str = FILE_PATTERN
-    listing_timeout_s: float = 30
-    file_timeout_s: float = 60
-    retries: int = 3
-
-
-class Directories(NamedTuple):
-    """Fetched directories: ``feed, run_date, names, ok`` per run, and the files of the ok runs."""
-
-    runs: DataFrame
-    files: DataFrame
-
-
-def fetch_listings(
-    feeds: DataFrame, run_dates: RunDates, web: Web, options: MirrorOptions = MirrorOptions()
-) -> DataFrame:
-    """``feed, run_date, url, ok, names`` for the listing page of each directory feed."""
-    policy = FetchPolicy(options.headers, options.listing_timeout_s, options.retries)
-    pages = web.fetch(feed_runs(feeds, "directory", run_dates), policy)
-    return materialize(with_listed_names(pages, options.pattern).select(*_RUN, "url", "ok", "names"))
-
-
-def fetch_directories(
-    feeds: DataFrame, run_dates: RunDates, web: Web, options: MirrorOptions, staging: str
-) -> Directories:
-    """Fetch listings, and their files into ``staging``. A run is ok only if nothing of it failed."""
-    listings = fetch_listings(feeds, run_dates, web, options)
-    requests = plan_downloads(listings).drop("position").withColumnRenamed("file_url", "url")
-    policy = FetchPolicy(options.headers, options.file_timeout_s, options.retries)
-    files = download(requests, web, policy, staging)
-
-    failures = files.where(~F.col("ok")).groupBy(*_RUN).agg(F.count("*").alias("n_failed"))
-    runs = materialize(
-        listings.join(failures, _RUN, "left").select(
-            *_RUN, "names", (F.col("ok") & F.col("n_failed").isNull()).alias("ok")
-        )
-    )
-    complete = files.join(sized_for_join(runs.where("ok").select(*_RUN)), _RUN, "left_semi")
-    return Directories(runs, complete.select(*_RUN, "name", "object_key", "body", "spool"))
-
-
-def mirror_directories(
-    feeds: DataFrame,
-    run_dates: RunDates,
-    lake: Lake,
-    web: Web,
-    options: MirrorOptions = MirrorOptions(),
-) -> DataFrame:
-    """Land a full snapshot of every directory feed, and return one receipt per feed and day.
-
-    A feed lands all of its files or none, so a failed download never leaves half a snapshot, and
-    never holds up another feed. Running a day again replaces its files and manifest rows.
-    """
-    with staging_folder(feeds.sparkSession, "downloads") as staging:
-        runs, files = fetch_directories(feeds, run_dates, web, options, staging)
-        landed = land(files, lake, PRODUCER)
-    totals = landed.groupBy(*_RUN).agg(
-        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
-    )
-    keys = F.transform("names", lambda name: landing_key("feed", "run_date", name))
-    return (
-        runs.join(totals, _RUN, "left")
-        .fillna({"n_files": 0, "n_bytes": 0})
-        .select(
-            *_RUN,
-            F.when(F.col("ok"), "ok").otherwise("failed").alias("status"),
-            F.lit(lake.env).alias("env"),
-            "n_files",
-            "n_bytes",
-            F.when(F.col("ok"), F.array_join(keys, ",")).otherwise("").alias("uploaded_keys"),
-        )
-    )
+class\u0020MirrorOptions:
+\u0020\u0020\u0020\u0020"""How\u0020directories\u0020are\u0020read.\u0020Many\u0020offices\u0020refuse\u0020requests\u0020without\u0020a\u0020``User-Agent``\u0020header."""
+
+\u0020\u0020\u0020\u0020headers:\u0020Mapping[str,\u0020str]\u0020=\u0020field(default_factory=dict)
+\u0020\u0020\u0020\u0020pattern:\u0020str\u0020=\u0020FILE_PATTERN
+\u0020\u0020\u0020\u0020listing_timeout_s:\u0020float\u0020=\u002030
+\u0020\u0020\u0020\u0020file_timeout_s:\u0020float\u0020=\u002060
+\u0020\u0020\u0020\u0020retries:\u0020int\u0020=\u00203
+
+
+class\u0020Directories(NamedTuple):
+\u0020\u0020\u0020\u0020"""Fetched\u0020directories:\u0020``feed,\u0020run_date,\u0020names,\u0020ok``\u0020per\u0020run,\u0020and\u0020the\u0020files\u0020of\u0020the\u0020ok\u0020runs."""
+
+\u0020\u0020\u0020\u0020runs:\u0020DataFrame
+\u0020\u0020\u0020\u0020files:\u0020DataFrame
+
+
+def\u0020fetch_listings(
+\u0020\u0020\u0020\u0020feeds:\u0020DataFrame,\u0020run_dates:\u0020RunDates,\u0020web:\u0020Web,\u0020options:\u0020MirrorOptions\u0020=\u0020MirrorOptions()
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``feed,\u0020run_date,\u0020url,\u0020ok,\u0020names``\u0020for\u0020the\u0020listing\u0020page\u0020of\u0020each\u0020directory\u0020feed."""
+\u0020\u0020\u0020\u0020policy\u0020=\u0020FetchPolicy(options.headers,\u0020options.listing_timeout_s,\u0020options.retries)
+\u0020\u0020\u0020\u0020pages\u0020=\u0020web.fetch(feed_runs(feeds,\u0020"directory",\u0020run_dates),\u0020policy)
+\u0020\u0020\u0020\u0020return\u0020materialize(with_listed_names(pages,\u0020options.pattern).select(*_RUN,\u0020"url",\u0020"ok",\u0020"names"))
+
+
+def\u0020fetch_directories(
+\u0020\u0020\u0020\u0020feeds:\u0020DataFrame,\u0020run_dates:\u0020RunDates,\u0020web:\u0020Web,\u0020options:\u0020MirrorOptions,\u0020staging:\u0020str
+)\u0020->\u0020Directories:
+\u0020\u0020\u0020\u0020"""Fetch\u0020listings,\u0020and\u0020their\u0020files\u0020into\u0020``staging``.\u0020A\u0020run\u0020is\u0020ok\u0020only\u0020if\u0020nothing\u0020of\u0020it\u0020failed."""
+\u0020\u0020\u0020\u0020listings\u0020=\u0020fetch_listings(feeds,\u0020run_dates,\u0020web,\u0020options)
+\u0020\u0020\u0020\u0020requests\u0020=\u0020plan_downloads(listings).drop("position").withColumnRenamed("file_url",\u0020"url")
+\u0020\u0020\u0020\u0020policy\u0020=\u0020FetchPolicy(options.headers,\u0020options.file_timeout_s,\u0020options.retries)
+\u0020\u0020\u0020\u0020files\u0020=\u0020download(requests,\u0020web,\u0020policy,\u0020staging)
+
+\u0020\u0020\u0020\u0020failures\u0020=\u0020files.where(~F.col("ok")).groupBy(*_RUN).agg(F.count("*").alias("n_failed"))
+\u0020\u0020\u0020\u0020runs\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020listings.join(failures,\u0020_RUN,\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*_RUN,\u0020"names",\u0020(F.col("ok")\u0020&\u0020F.col("n_failed").isNull()).alias("ok")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020complete\u0020=\u0020files.join(sized_for_join(runs.where("ok").select(*_RUN)),\u0020_RUN,\u0020"left_semi")
+\u0020\u0020\u0020\u0020return\u0020Directories(runs,\u0020complete.select(*_RUN,\u0020"name",\u0020"object_key",\u0020"body",\u0020"spool"))
+
+
+def\u0020mirror_directories(
+\u0020\u0020\u0020\u0020feeds:\u0020DataFrame,
+\u0020\u0020\u0020\u0020run_dates:\u0020RunDates,
+\u0020\u0020\u0020\u0020lake:\u0020Lake,
+\u0020\u0020\u0020\u0020web:\u0020Web,
+\u0020\u0020\u0020\u0020options:\u0020MirrorOptions\u0020=\u0020MirrorOptions(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Land\u0020a\u0020full\u0020snapshot\u0020of\u0020every\u0020directory\u0020feed,\u0020and\u0020return\u0020one\u0020receipt\u0020per\u0020feed\u0020and\u0020day.
+
+\u0020\u0020\u0020\u0020A\u0020feed\u0020lands\u0020all\u0020of\u0020its\u0020files\u0020or\u0020none,\u0020so\u0020a\u0020failed\u0020download\u0020never\u0020leaves\u0020half\u0020a\u0020snapshot,\u0020and
+\u0020\u0020\u0020\u0020never\u0020holds\u0020up\u0020another\u0020feed.\u0020Running\u0020a\u0020day\u0020again\u0020replaces\u0020its\u0020files\u0020and\u0020manifest\u0020rows.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020with\u0020staging_folder(feeds.sparkSession,\u0020"downloads")\u0020as\u0020staging:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020runs,\u0020files\u0020=\u0020fetch_directories(feeds,\u0020run_dates,\u0020web,\u0020options,\u0020staging)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landed\u0020=\u0020land(files,\u0020lake,\u0020PRODUCER)
+\u0020\u0020\u0020\u0020totals\u0020=\u0020landed.groupBy(*_RUN).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_files"),\u0020F.sum("n_bytes").alias("n_bytes")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020keys\u0020=\u0020F.transform("names",\u0020lambda\u0020name:\u0020landing_key("feed",\u0020"run_date",\u0020name))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020runs.join(totals,\u0020_RUN,\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.fillna({"n_files":\u00200,\u0020"n_bytes":\u00200})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*_RUN,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("ok"),\u0020"ok").otherwise("failed").alias("status"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(lake.env).alias("env"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"n_files",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"n_bytes",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("ok"),\u0020F.array_join(keys,\u0020",")).otherwise("").alias("uploaded_keys"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)

@@ -1,22 +1,22 @@
-"""Tell operators about the feeds that a job had to skip."""
+"""Tell\u0020operators\u0020about\u0020the\u0020feeds\u0020that\u0020a\u0020job\u0020had\u0020to\u0020skip."""
 
-import logging
+import\u0020logging
 
-from pyspark.sql import DataFrame
+from\u0020pyspark.sql\u0020import\u0020DataFrame
 
-from series_lake.plans.lake import Lake
-from series_lake.sources.tables import write_table
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.sources.tables\u0020import\u0020write_table
 
-logger = logging.getLogger(__name__)
+logger\u0020=\u0020logging.getLogger(__name__)
 
-_LOGGED_EXAMPLES = 10
+_LOGGED_EXAMPLES\u0020=\u002010
 
 
-def report_problems(problems: DataFrame, lake: Lake, topic: str) -> DataFrame:
-    """Store all ``feed, problem`` rows as ``problems/<topic>``, and log a warning if there are any."""
-    path = lake.table(f"problems/{topic}")
-    stored = write_table(problems.select("feed", "problem"), path)
-    examples = ", ".join(f"{feed} ({problem})" for feed, problem in stored.take(_LOGGED_EXAMPLES))
-    if examples:
-        logger.warning("Skipped feeds are listed in %s, among them: %s", path, examples)
-    return stored
+def\u0020report_problems(problems:\u0020DataFrame,\u0020lake:\u0020Lake,\u0020topic:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020all\u0020``feed,\u0020problem``\u0020rows\u0020as\u0020``problems/<topic>``,\u0020and\u0020log\u0020a\u0020warning\u0020if\u0020there\u0020are\u0020any."""
+\u0020\u0020\u0020\u0020path\u0020=\u0020lake.table(f"problems/{topic}")
+\u0020\u0020\u0020\u0020stored\u0020=\u0020write_table(problems.select("feed",\u0020"problem"),\u0020path)
+\u0020\u0020\u0020\u0020examples\u0020=\u0020",\u0020".join(f"{feed}\u0020({problem})"\u0020for\u0020feed,\u0020problem\u0020in\u0020stored.take(_LOGGED_EXAMPLES))
+\u0020\u0020\u0020\u0020if\u0020examples:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020logger.warning("Skipped\u0020feeds\u0020are\u0020listed\u0020in\u0020%s,\u0020among\u0020them:\u0020%s",\u0020path,\u0020examples)
+\u0020\u0020\u0020\u0020return\u0020stored

@@ -1,60 +1,60 @@
-"""The analytics job: rebuild both processed tables and publish both reports."""
-
-from datetime import date
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from series_lake.execution import as_lookup, run_together
-from series_lake.operators.best_year import best_year
-from series_lake.operators.enrichment import enrich_by_year
-from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
-from series_lake.plans.load import load_observations, load_population
-from series_lake.sources.objects import list_objects
-from series_lake.sources.reports import BEST_YEAR, JOINED, Report, write_report
-
-
-class Published(NamedTuple):
-    """The rows of both published reports, and the feeds that gave them nothing."""
-
-    best_year: DataFrame
-    joined: DataFrame
-    skipped: DataFrame
-
-
-def refresh_reports(
-    spark: SparkSession,
-    lake: Lake,
-    run_date: date,
-    population_feed: str = NATIONAL_POPULATION_FEED,
-    single_file: bool = False,
-    allow_empty: bool = False,
-) -> Published:
-    """Publish the best-year and joined reports of ``run_date`` from the newest snapshots.
-
-    The landed text is parsed once; both reports read the Parquet tables. Every write replaces its
-    target, so after a stop the job is simply run again. Other days' reports are never touched.
-
-    A landing root without any object is most likely a wrong path. Unless ``allow_empty`` is set,
-    that is an error, raised before the tables are replaced.
-    """
-    inventory = list_objects(spark, lake.landing)
-    if not allow_empty and inventory.isEmpty():
-        raise FileNotFoundError(f"Nothing has landed in {lake.landing}")
-    series, population = run_together(
-        spark,
-        lambda: load_observations(inventory, lake),
-        lambda: load_population(inventory, lake, expected_feeds=[population_feed]),
-    )
-    figures = population.rows.where(F.col("feed") == population_feed)
-
-    def publish(report: Report, rows: DataFrame) -> DataFrame:
-        return write_report(rows, lake.reports, report, run_date, single_file)
-
-    reports = run_together(
-        spark,
-        lambda: publish(BEST_YEAR, best_year(series.rows)),
-        lambda: publish(JOINED, enrich_by_year(series.rows, as_lookup(figures))),
-    )
-    return Published(*reports, skipped=series.skipped.unionByName(population.skipped).distinct())
+"""The\u0020analytics\u0020job:\u0020rebuild\u0020both\u0020processed\u0020tables\u0020and\u0020publish\u0020both\u0020reports."""
+
+from\u0020datetime\u0020import\u0020date
+from\u0020typing\u0020import\u0020NamedTuple
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020run_together
+from\u0020series_lake.operators.best_year\u0020import\u0020best_year
+from\u0020series_lake.operators.enrichment\u0020import\u0020enrich_by_year
+from\u0020series_lake.plans.lake\u0020import\u0020NATIONAL_POPULATION_FEED,\u0020Lake
+from\u0020series_lake.plans.load\u0020import\u0020load_observations,\u0020load_population
+from\u0020series_lake.sources.objects\u0020import\u0020list_objects
+from\u0020series_lake.sources.reports\u0020import\u0020BEST_YEAR,\u0020JOINED,\u0020Report,\u0020write_report
+
+
+class\u0020Published(NamedTuple):
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020of\u0020both\u0020published\u0020reports,\u0020and\u0020the\u0020feeds\u0020that\u0020gave\u0020them\u0020nothing."""
+
+\u0020\u0020\u0020\u0020best_year:\u0020DataFrame
+\u0020\u0020\u0020\u0020joined:\u0020DataFrame
+\u0020\u0020\u0020\u0020skipped:\u0020DataFrame
+
+
+def\u0020refresh_reports(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
+\u0020\u0020\u0020\u0020lake:\u0020Lake,
+\u0020\u0020\u0020\u0020run_date:\u0020date,
+\u0020\u0020\u0020\u0020population_feed:\u0020str\u0020=\u0020NATIONAL_POPULATION_FEED,
+\u0020\u0020\u0020\u0020single_file:\u0020bool\u0020=\u0020False,
+\u0020\u0020\u0020\u0020allow_empty:\u0020bool\u0020=\u0020False,
+)\u0020->\u0020Published:
+\u0020\u0020\u0020\u0020"""Publish\u0020the\u0020best-year\u0020and\u0020joined\u0020reports\u0020of\u0020``run_date``\u0020from\u0020the\u0020newest\u0020snapshots.
+
+\u0020\u0020\u0020\u0020The\u0020landed\u0020text\u0020is\u0020parsed\u0020once;\u0020both\u0020reports\u0020read\u0020the\u0020Parquet\u0020tables.\u0020Every\u0020write\u0020replaces\u0020its
+\u0020\u0020\u0020\u0020target,\u0020so\u0020after\u0020a\u0020stop\u0020the\u0020job\u0020is\u0020simply\u0020run\u0020again.\u0020Other\u0020days'\u0020reports\u0020are\u0020never\u0020touched.
+
+\u0020\u0020\u0020\u0020A\u0020landing\u0020root\u0020without\u0020any\u0020object\u0020is\u0020most\u0020likely\u0020a\u0020wrong\u0020path.\u0020Unless\u0020``allow_empty``\u0020is\u0020set,
+\u0020\u0020\u0020\u0020that\u0020is\u0020an\u0020error,\u0020raised\u0020before\u0020the\u0020tables\u0020are\u0020replaced.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020inventory\u0020=\u0020list_objects(spark,\u0020lake.landing)
+\u0020\u0020\u0020\u0020if\u0020not\u0020allow_empty\u0020and\u0020inventory.isEmpty():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileNotFoundError(f"Nothing\u0020has\u0020landed\u0020in\u0020{lake.landing}")
+\u0020\u0020\u0020\u0020series,\u0020population\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020load_observations(inventory,\u0020lake),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020load_population(inventory,\u0020lake,\u0020expected_feeds=[population_feed]),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020figures\u0020=\u0020population.rows.where(F.col("feed")\u0020==\u0020population_feed)
+
+\u0020\u0020\u0020\u0020def\u0020publish(report:\u0020Report,\u0020rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020write_report(rows,\u0020lake.reports,\u0020report,\u0020run_date,\u0020single_file)
+
+\u0020\u0020\u0020\u0020reports\u0020=\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020publish(BEST_YEAR,\u0020best_year(series.rows)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020publish(JOINED,\u0020enrich_by_year(series.rows,\u0020as_lookup(figures))),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020Published(*reports,\u0020skipped=series.skipped.unionByName(population.skipped).distinct())

@@ -1,86 +1,86 @@
-"""Mirror web directories incrementally, storing only what is new or has changed."""
+"""Mirror\u0020web\u0020directories\u0020incrementally,\u0020storing\u0020only\u0020what\u0020is\u0020new\u0020or\u0020has\u0020changed."""
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import materialize, sized_for_join, staging_folder
-from series_lake.plans.ingest import land
-from series_lake.plans.lake import Lake
-from series_lake.plans.mirror import MirrorOptions, fetch_directories
-from series_lake.sources.bodies import body_sha256
-from series_lake.sources.folders import Folder
-from series_lake.sources.tables import empty_table, read_table, write_table
-from series_lake.sources.web import Web
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020sized_for_join,\u0020staging_folder
+from\u0020series_lake.plans.ingest\u0020import\u0020land
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.plans.mirror\u0020import\u0020MirrorOptions,\u0020fetch_directories
+from\u0020series_lake.sources.bodies\u0020import\u0020body_sha256
+from\u0020series_lake.sources.folders\u0020import\u0020Folder
+from\u0020series_lake.sources.tables\u0020import\u0020empty_table,\u0020read_table,\u0020write_table
+from\u0020series_lake.sources.web\u0020import\u0020Web
 
-PRODUCER = "directory_sync"
-_STORED_CHANGES = ["added", "changed"]
-_FILE_LIST = "feed string, name string, sha256 string, stored_key string"
+PRODUCER\u0020=\u0020"directory_sync"
+_STORED_CHANGES\u0020=\u0020["added",\u0020"changed"]
+_FILE_LIST\u0020=\u0020"feed\u0020string,\u0020name\u0020string,\u0020sha256\u0020string,\u0020stored_key\u0020string"
 
 
-def sync_directories(
-    feeds: DataFrame,
-    run_date: date,
-    lake: Lake,
-    web: Web,
-    options: MirrorOptions = MirrorOptions(),
-) -> DataFrame:
-    """Compare each fully fetched directory with its last known files, and land the difference.
+def\u0020sync_directories(
+\u0020\u0020\u0020\u0020feeds:\u0020DataFrame,
+\u0020\u0020\u0020\u0020run_date:\u0020date,
+\u0020\u0020\u0020\u0020lake:\u0020Lake,
+\u0020\u0020\u0020\u0020web:\u0020Web,
+\u0020\u0020\u0020\u0020options:\u0020MirrorOptions\u0020=\u0020MirrorOptions(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Compare\u0020each\u0020fully\u0020fetched\u0020directory\u0020with\u0020its\u0020last\u0020known\u0020files,\u0020and\u0020land\u0020the\u0020difference.
 
-    Returns each file's ``change`` and the ``stored_key`` of its current bytes. A feed that could
-    not be fetched keeps its list. The new list is committed last, so a rerun compares with the
-    same earlier day and finds the files it has already stored.
+\u0020\u0020\u0020\u0020Returns\u0020each\u0020file's\u0020``change``\u0020and\u0020the\u0020``stored_key``\u0020of\u0020its\u0020current\u0020bytes.\u0020A\u0020feed\u0020that\u0020could
+\u0020\u0020\u0020\u0020not\u0020be\u0020fetched\u0020keeps\u0020its\u0020list.\u0020The\u0020new\u0020list\u0020is\u0020committed\u0020last,\u0020so\u0020a\u0020rerun\u0020compares\u0020with\u0020the
+\u0020\u0020\u0020\u0020same\u0020earlier\u0020day\u0020and\u0020finds\u0020the\u0020files\u0020it\u0020has\u0020already\u0020stored.
 
-    The dated folders of a synced lake hold changes only; :func:`file_list` says where files lie.
-    """
-    spark = feeds.sparkSession
-    with staging_folder(spark, "downloads") as staging:
-        runs, files = fetch_directories(feeds, run_date, web, options, staging)
-        compared = materialize(_compare(file_list(spark, lake, before=run_date), files, runs))
-        fresh = compared.where(F.col("change").isin(_STORED_CHANGES)).select("object_key")
-        to_store = files.join(sized_for_join(fresh), "object_key", "left_semi")
-        land(to_store, lake, PRODUCER, keep_identical=True)
+\u0020\u0020\u0020\u0020The\u0020dated\u0020folders\u0020of\u0020a\u0020synced\u0020lake\u0020hold\u0020changes\u0020only;\u0020:func:`file_list`\u0020says\u0020where\u0020files\u0020lie.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020spark\u0020=\u0020feeds.sparkSession
+\u0020\u0020\u0020\u0020with\u0020staging_folder(spark,\u0020"downloads")\u0020as\u0020staging:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020runs,\u0020files\u0020=\u0020fetch_directories(feeds,\u0020run_date,\u0020web,\u0020options,\u0020staging)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020compared\u0020=\u0020materialize(_compare(file_list(spark,\u0020lake,\u0020before=run_date),\u0020files,\u0020runs))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fresh\u0020=\u0020compared.where(F.col("change").isin(_STORED_CHANGES)).select("object_key")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020to_store\u0020=\u0020files.join(sized_for_join(fresh),\u0020"object_key",\u0020"left_semi")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020land(to_store,\u0020lake,\u0020PRODUCER,\u0020keep_identical=True)
 
-    folder = _lists(spark, lake) / f"run_date={run_date}"
-    current = compared.where(F.col("stored_key").isNotNull())
-    write_table(current.select("feed", "name", "sha256", "stored_key"), folder.path)
-    folder.mark_complete()
-    return compared.where("ok").select("feed", "run_date", "name", "change", "stored_key")
+\u0020\u0020\u0020\u0020folder\u0020=\u0020_lists(spark,\u0020lake)\u0020/\u0020f"run_date={run_date}"
+\u0020\u0020\u0020\u0020current\u0020=\u0020compared.where(F.col("stored_key").isNotNull())
+\u0020\u0020\u0020\u0020write_table(current.select("feed",\u0020"name",\u0020"sha256",\u0020"stored_key"),\u0020folder.path)
+\u0020\u0020\u0020\u0020folder.mark_complete()
+\u0020\u0020\u0020\u0020return\u0020compared.where("ok").select("feed",\u0020"run_date",\u0020"name",\u0020"change",\u0020"stored_key")
 
 
-def file_list(spark: SparkSession, lake: Lake, before: date = date.max) -> DataFrame:
-    """``feed, name, sha256, stored_key`` as the last finished sync before a day left them."""
-    lists = _lists(spark, lake)
-    for day in reversed(lists.partition_values("run_date")):
-        folder = lists / f"run_date={day}"
-        if day < before.isoformat() and folder.is_complete():
-            return read_table(spark, folder.path, _FILE_LIST)
-    return empty_table(spark, _FILE_LIST)
+def\u0020file_list(spark:\u0020SparkSession,\u0020lake:\u0020Lake,\u0020before:\u0020date\u0020=\u0020date.max)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``feed,\u0020name,\u0020sha256,\u0020stored_key``\u0020as\u0020the\u0020last\u0020finished\u0020sync\u0020before\u0020a\u0020day\u0020left\u0020them."""
+\u0020\u0020\u0020\u0020lists\u0020=\u0020_lists(spark,\u0020lake)
+\u0020\u0020\u0020\u0020for\u0020day\u0020in\u0020reversed(lists.partition_values("run_date")):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020lists\u0020/\u0020f"run_date={day}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020day\u0020<\u0020before.isoformat()\u0020and\u0020folder.is_complete():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020folder.path,\u0020_FILE_LIST)
+\u0020\u0020\u0020\u0020return\u0020empty_table(spark,\u0020_FILE_LIST)
 
 
-def _compare(known: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
-    """The new file list with each file's ``change``, which is null for feeds that were not fetched."""
-    old, new = F.col("sha256"), F.col("new_sha256")
-    change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(old == new, "unchanged")
-        .otherwise("changed")
-    )
-    stored_key = (
-        F.when(F.col("change").isin(_STORED_CHANGES), F.col("object_key"))
-        .when(F.col("change") == "removed", None)
-        .otherwise(F.col("stored_key"))
-    )
-    fetched = files.select("feed", "name", body_sha256().alias("new_sha256"), "object_key")
-    return (
-        known.join(fetched, ["feed", "name"], "full")
-        .join(runs.select("feed", "run_date", "ok"), "feed", "left")
-        .withColumn("change", F.when(F.col("ok"), change))
-        .withColumns({"sha256": F.coalesce(new, old), "stored_key": stored_key})
-    )
+def\u0020_compare(known:\u0020DataFrame,\u0020files:\u0020DataFrame,\u0020runs:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020new\u0020file\u0020list\u0020with\u0020each\u0020file's\u0020``change``,\u0020which\u0020is\u0020null\u0020for\u0020feeds\u0020that\u0020were\u0020not\u0020fetched."""
+\u0020\u0020\u0020\u0020old,\u0020new\u0020=\u0020F.col("sha256"),\u0020F.col("new_sha256")
+\u0020\u0020\u0020\u0020change\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(old.isNull(),\u0020"added")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(new.isNull(),\u0020"removed")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(old\u0020==\u0020new,\u0020"unchanged")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("changed")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020stored_key\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.col("change").isin(_STORED_CHANGES),\u0020F.col("object_key"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(F.col("change")\u0020==\u0020"removed",\u0020None)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(F.col("stored_key"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020fetched\u0020=\u0020files.select("feed",\u0020"name",\u0020body_sha256().alias("new_sha256"),\u0020"object_key")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020known.join(fetched,\u0020["feed",\u0020"name"],\u0020"full")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(runs.select("feed",\u0020"run_date",\u0020"ok"),\u0020"feed",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("change",\u0020F.when(F.col("ok"),\u0020change))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumns({"sha256":\u0020F.coalesce(new,\u0020old),\u0020"stored_key":\u0020stored_key})
+\u0020\u0020\u0020\u0020)
 
 
-def _lists(spark: SparkSession, lake: Lake) -> Folder:
-    return Folder(spark, lake.table("file_lists"))
+def\u0020_lists(spark:\u0020SparkSession,\u0020lake:\u0020Lake)\u0020->\u0020Folder:
+\u0020\u0020\u0020\u0020return\u0020Folder(spark,\u0020lake.table("file_lists"))

@@ -1,5 +1,5 @@
-"""Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made\u0020queries\u0020over\u0020a\u0020data\u0020folder.\u0020Each\u0020takes\u0020``(spark,\u0020data_dir)``\u0020and\u0020returns\u0020a\u0020DataFrame.
 
-The folder holds the Parquet tables named in :data:`series_lake.schemas.DATASETS`, and is only read.
-A query that runs a job does so in a new lake inside the cluster's shared folder.
+The\u0020folder\u0020holds\u0020the\u0020Parquet\u0020tables\u0020named\u0020in\u0020:data:`series_lake.schemas.DATASETS`,\u0020and\u0020is\u0020only\u0020read.
+A\u0020query\u0020that\u0020runs\u0020a\u0020job\u0020does\u0020so\u0020in\u0020a\u0020new\u0020lake\u0020inside\u0020the\u0020cluster's\u0020shared\u0020folder.
 """

@@ -1,40 +1,40 @@
-"""DuckDB statements that compute what the queries should return, as an independent check.
+"""DuckDB\u0020statements\u0020that\u0020compute\u0020what\u0020the\u0020queries\u0020should\u0020return,\u0020as\u0020an\u0020independent\u0020check.
 
-Each lies in ``sql/<query name>.sql`` and runs over views named after the tables. A first line
-``-- uses: a, b`` brings in the common table expressions of those names from ``sql/shared``.
+Each\u0020lies\u0020in\u0020``sql/<query\u0020name>.sql``\u0020and\u0020runs\u0020over\u0020views\u0020named\u0020after\u0020the\u0020tables.\u0020A\u0020first\u0020line
+``--\u0020uses:\u0020a,\u0020b``\u0020brings\u0020in\u0020the\u0020common\u0020table\u0020expressions\u0020of\u0020those\u0020names\u0020from\u0020``sql/shared``.
 """
 
-from importlib.resources import files
+from\u0020importlib.resources\u0020import\u0020files
 
-_USES = "-- uses:"
+_USES\u0020=\u0020"--\u0020uses:"
 
 
-def expected_sql(name: str) -> str:
-    """The complete statement for one query."""
-    statement = _read(name)
-    shared = _definitions(statement)
-    if not shared:
-        return statement
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in shared.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})"
+def\u0020expected_sql(name:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020complete\u0020statement\u0020for\u0020one\u0020query."""
+\u0020\u0020\u0020\u0020statement\u0020=\u0020_read(name)
+\u0020\u0020\u0020\u0020shared\u0020=\u0020_definitions(statement)
+\u0020\u0020\u0020\u0020if\u0020not\u0020shared:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020statement
+\u0020\u0020\u0020\u0020tables\u0020=\u0020",\n".join(f"{table}\u0020AS\u0020MATERIALIZED\u0020(\n{text})"\u0020for\u0020table,\u0020text\u0020in\u0020shared.items())
+\u0020\u0020\u0020\u0020return\u0020f"WITH\u0020{tables}\nSELECT\u0020*\u0020FROM\u0020(\n{statement})"
 
 
-def queries_with_sql() -> list[str]:
-    """The names of the queries that have a statement."""
-    entries = (files(__package__) / "sql").iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.is_file())
+def\u0020queries_with_sql()\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020"""The\u0020names\u0020of\u0020the\u0020queries\u0020that\u0020have\u0020a\u0020statement."""
+\u0020\u0020\u0020\u0020entries\u0020=\u0020(files(__package__)\u0020/\u0020"sql").iterdir()
+\u0020\u0020\u0020\u0020return\u0020sorted(entry.name.removesuffix(".sql")\u0020for\u0020entry\u0020in\u0020entries\u0020if\u0020entry.is_file())
 
 
-def _definitions(statement: str) -> dict[str, str]:
-    """The shared expressions that a statement needs, each after those that it needs itself."""
-    first_line = statement.partition("\n")[0]
-    found = {}
-    if first_line.startswith(_USES):
-        for table in first_line.removeprefix(_USES).replace(",", " ").split():
-            text = _read(f"shared/{table}")
-            found |= _definitions(text) | {table: text}
-    return found
+def\u0020_definitions(statement:\u0020str)\u0020->\u0020dict[str,\u0020str]:
+\u0020\u0020\u0020\u0020"""The\u0020shared\u0020expressions\u0020that\u0020a\u0020statement\u0020needs,\u0020each\u0020after\u0020those\u0020that\u0020it\u0020needs\u0020itself."""
+\u0020\u0020\u0020\u0020first_line\u0020=\u0020statement.partition("\n")[0]
+\u0020\u0020\u0020\u0020found\u0020=\u0020{}
+\u0020\u0020\u0020\u0020if\u0020first_line.startswith(_USES):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020table\u0020in\u0020first_line.removeprefix(_USES).replace(",",\u0020"\u0020").split():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020text\u0020=\u0020_read(f"shared/{table}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found\u0020|=\u0020_definitions(text)\u0020|\u0020{table:\u0020text}
+\u0020\u0020\u0020\u0020return\u0020found
 
 
-def _read(name: str) -> str:
-    return (files(__package__) / f"sql/{name}.sql").read_text(encoding="utf-8")
+def\u0020_read(name:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020(files(__package__)\u0020/\u0020f"sql/{name}.sql").read_text(encoding="utf-8")

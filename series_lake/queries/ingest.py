@@ -1,107 +1,107 @@
-"""The ingest jobs, replayed against the recorded responses of a data folder."""
+"""The\u0020ingest\u0020jobs,\u0020replayed\u0020against\u0020the\u0020recorded\u0020responses\u0020of\u0020a\u0020data\u0020folder."""
 
-import logging
-from datetime import datetime, time
-from functools import reduce
+import\u0020logging
+from\u0020datetime\u0020import\u0020datetime,\u0020time
+from\u0020functools\u0020import\u0020reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import scratch_folder
-from series_lake.operators import fetch_log
-from series_lake.operators.listings import plan_downloads
-from series_lake.plans.api_snapshot import snapshot_apis
-from series_lake.plans.daily import PopulationIngestFailed, run_day
-from series_lake.plans.housekeeping import archive_series_files, take_inventory
-from series_lake.plans.ingest import describe_downloads, download
-from series_lake.plans.lake import Lake
-from series_lake.plans.mirror import fetch_listings, mirror_directories
-from series_lake.plans.sync import sync_directories
-from series_lake.sources.datasets import read_dataset
-from series_lake.sources.reports import BEST_YEAR
-from series_lake.sources.tables import empty_table
-from series_lake.sources.web import FetchPolicy, RecordedWeb
+from\u0020series_lake.execution\u0020import\u0020scratch_folder
+from\u0020series_lake.operators\u0020import\u0020fetch_log
+from\u0020series_lake.operators.listings\u0020import\u0020plan_downloads
+from\u0020series_lake.plans.api_snapshot\u0020import\u0020snapshot_apis
+from\u0020series_lake.plans.daily\u0020import\u0020PopulationIngestFailed,\u0020run_day
+from\u0020series_lake.plans.housekeeping\u0020import\u0020archive_series_files,\u0020take_inventory
+from\u0020series_lake.plans.ingest\u0020import\u0020describe_downloads,\u0020download
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.plans.mirror\u0020import\u0020fetch_listings,\u0020mirror_directories
+from\u0020series_lake.plans.sync\u0020import\u0020sync_directories
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
+from\u0020series_lake.sources.reports\u0020import\u0020BEST_YEAR
+from\u0020series_lake.sources.tables\u0020import\u0020empty_table
+from\u0020series_lake.sources.web\u0020import\u0020FetchPolicy,\u0020RecordedWeb
 
-logger = logging.getLogger(__name__)
+logger\u0020=\u0020logging.getLogger(__name__)
 
-_START_OF_RUN = time(6)
-_SYNC_CHANGES = "feed string, run_date date, name string, change string, stored_key string"
+_START_OF_RUN\u0020=\u0020time(6)
+_SYNC_CHANGES\u0020=\u0020"feed\u0020string,\u0020run_date\u0020date,\u0020name\u0020string,\u0020change\u0020string,\u0020stored_key\u0020string"
 
 
-def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch and store every logged URL on each of its days; failures come back as rows."""
-    _, web = _sources(spark, data_dir)
-    policy = FetchPolicy()
-    requests = web.responses.select("url", "run_date").distinct()
-    downloads = download(requests, web, policy, scratch_folder(spark, "downloads"))
-    return describe_downloads(downloads, policy)
+def\u0020fetch_urls(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Fetch\u0020and\u0020store\u0020every\u0020logged\u0020URL\u0020on\u0020each\u0020of\u0020its\u0020days;\u0020failures\u0020come\u0020back\u0020as\u0020rows."""
+\u0020\u0020\u0020\u0020_,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020policy\u0020=\u0020FetchPolicy()
+\u0020\u0020\u0020\u0020requests\u0020=\u0020web.responses.select("url",\u0020"run_date").distinct()
+\u0020\u0020\u0020\u0020downloads\u0020=\u0020download(requests,\u0020web,\u0020policy,\u0020scratch_folder(spark,\u0020"downloads"))
+\u0020\u0020\u0020\u0020return\u0020describe_downloads(downloads,\u0020policy)
 
 
-def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the mirror runs: every listed file with its URL and landing key."""
-    feeds, web = _sources(spark, data_dir)
-    return plan_downloads(fetch_listings(feeds, web.run_dates(), web))
+def\u0020discover_files(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Plan\u0020the\u0020mirror\u0020runs:\u0020every\u0020listed\u0020file\u0020with\u0020its\u0020URL\u0020and\u0020landing\u0020key."""
+\u0020\u0020\u0020\u0020feeds,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020plan_downloads(fetch_listings(feeds,\u0020web.run_dates(),\u0020web))
 
 
-def mirror_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror every directory on every day, record its files, and return the receipts."""
-    feeds, web = _sources(spark, data_dir)
-    return mirror_directories(feeds, web.run_dates(), Lake.scratch(spark), web)
+def\u0020mirror_directory(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Mirror\u0020every\u0020directory\u0020on\u0020every\u0020day,\u0020record\u0020its\u0020files,\u0020and\u0020return\u0020the\u0020receipts."""
+\u0020\u0020\u0020\u0020feeds,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020mirror_directories(feeds,\u0020web.run_dates(),\u0020Lake.scratch(spark),\u0020web)
 
 
-def snapshot_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every API's valid answer on every day, record it, and return the receipts."""
-    feeds, web = _sources(spark, data_dir)
-    return snapshot_apis(feeds, web.run_dates(), Lake.scratch(spark), web)
+def\u0020snapshot_api(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Land\u0020every\u0020API's\u0020valid\u0020answer\u0020on\u0020every\u0020day,\u0020record\u0020it,\u0020and\u0020return\u0020the\u0020receipts."""
+\u0020\u0020\u0020\u0020feeds,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020snapshot_apis(feeds,\u0020web.run_dates(),\u0020Lake.scratch(spark),\u0020web)
 
 
-def list_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror every directory, then list the stored objects with their sizes and checksums."""
-    inventory = take_inventory(spark, _mirrored_lake(spark, data_dir), checksums=True)
-    return inventory.selectExpr("object_key", "size_bytes AS n_bytes", "etag AS sha256")
+def\u0020list_landing(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Mirror\u0020every\u0020directory,\u0020then\u0020list\u0020the\u0020stored\u0020objects\u0020with\u0020their\u0020sizes\u0020and\u0020checksums."""
+\u0020\u0020\u0020\u0020inventory\u0020=\u0020take_inventory(spark,\u0020_mirrored_lake(spark,\u0020data_dir),\u0020checksums=True)
+\u0020\u0020\u0020\u0020return\u0020inventory.selectExpr("object_key",\u0020"size_bytes\u0020AS\u0020n_bytes",\u0020"etag\u0020AS\u0020sha256")
 
 
-def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror every directory, then turn the landed data files into a table of numbered lines."""
-    return archive_series_files(spark, _mirrored_lake(spark, data_dir))
+def\u0020archive_landing(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Mirror\u0020every\u0020directory,\u0020then\u0020turn\u0020the\u0020landed\u0020data\u0020files\u0020into\u0020a\u0020table\u0020of\u0020numbered\u0020lines."""
+\u0020\u0020\u0020\u0020return\u0020archive_series_files(spark,\u0020_mirrored_lake(spark,\u0020data_dir))
 
 
-def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync every directory day after day, storing only new and changed files."""
-    feeds, web = _sources(spark, data_dir)
-    lake = Lake.scratch(spark)
-    days = [sync_directories(feeds, day, lake, web.on(day)) for day in web.run_dates()]
-    return reduce(DataFrame.unionByName, days, empty_table(spark, _SYNC_CHANGES))
+def\u0020sync_changed_files(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Sync\u0020every\u0020directory\u0020day\u0020after\u0020day,\u0020storing\u0020only\u0020new\u0020and\u0020changed\u0020files."""
+\u0020\u0020\u0020\u0020feeds,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020days\u0020=\u0020[sync_directories(feeds,\u0020day,\u0020lake,\u0020web.on(day))\u0020for\u0020day\u0020in\u0020web.run_dates()]
+\u0020\u0020\u0020\u0020return\u0020reduce(DataFrame.unionByName,\u0020days,\u0020empty_table(spark,\u0020_SYNC_CHANGES))
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily job day after day, and return each published best-year report."""
-    feeds, web = _sources(spark, data_dir)
-    lake = Lake.scratch(spark)
-    published = empty_table(spark, f"run_date date, {BEST_YEAR.schema}")
-    for day in web.run_dates():
-        try:
-            reports = run_day(feeds, lake, web.on(day), datetime.combine(day, _START_OF_RUN)).reports
-        except PopulationIngestFailed as failure:
-            logger.warning("No reports: %s", failure)
-        else:
-            run_date = F.lit(day.isoformat()).cast("date")
-            published = published.unionByName(reports.best_year.withColumn("run_date", run_date))
-    return published
+def\u0020daily_run(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Run\u0020the\u0020whole\u0020daily\u0020job\u0020day\u0020after\u0020day,\u0020and\u0020return\u0020each\u0020published\u0020best-year\u0020report."""
+\u0020\u0020\u0020\u0020feeds,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020published\u0020=\u0020empty_table(spark,\u0020f"run_date\u0020date,\u0020{BEST_YEAR.schema}")
+\u0020\u0020\u0020\u0020for\u0020day\u0020in\u0020web.run_dates():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reports\u0020=\u0020run_day(feeds,\u0020lake,\u0020web.on(day),\u0020datetime.combine(day,\u0020_START_OF_RUN)).reports
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020except\u0020PopulationIngestFailed\u0020as\u0020failure:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020logger.warning("No\u0020reports:\u0020%s",\u0020failure)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_date\u0020=\u0020F.lit(day.isoformat()).cast("date")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020published\u0020=\u0020published.unionByName(reports.best_year.withColumn("run_date",\u0020run_date))
+\u0020\u0020\u0020\u0020return\u0020published
 
 
-def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures, retries and response times per source host and day."""
-    return fetch_log.fetch_reliability(read_dataset(spark, data_dir, "http_responses"))
+def\u0020fetch_reliability(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Failures,\u0020retries\u0020and\u0020response\u0020times\u0020per\u0020source\u0020host\u0020and\u0020day."""
+\u0020\u0020\u0020\u0020return\u0020fetch_log.fetch_reliability(read_dataset(spark,\u0020data_dir,\u0020"http_responses"))
 
 
-def _mirrored_lake(spark: SparkSession, data_dir: str) -> Lake:
-    feeds, web = _sources(spark, data_dir)
-    lake = Lake.scratch(spark)
-    mirror_directories(feeds, web.run_dates(), lake, web)
-    return lake
+def\u0020_mirrored_lake(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020Lake:
+\u0020\u0020\u0020\u0020feeds,\u0020web\u0020=\u0020_sources(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020mirror_directories(feeds,\u0020web.run_dates(),\u0020lake,\u0020web)
+\u0020\u0020\u0020\u0020return\u0020lake
 
 
-def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedWeb]:
-    responses = read_dataset(spark, data_dir, "http_responses")
-    return read_dataset(spark, data_dir, "feeds"), RecordedWeb(responses)
+def\u0020_sources(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020tuple[DataFrame,\u0020RecordedWeb]:
+\u0020\u0020\u0020\u0020responses\u0020=\u0020read_dataset(spark,\u0020data_dir,\u0020"http_responses")
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"feeds"),\u0020RecordedWeb(responses)

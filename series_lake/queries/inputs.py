@@ -1,11 +1,11 @@
-"""Inputs that several groups of queries start from."""
+"""Inputs\u0020that\u0020several\u0020groups\u0020of\u0020queries\u0020start\u0020from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.operators.quarterly import quarterly_points
-from series_lake.sources.datasets import read_dataset
+from\u0020series_lake.operators.quarterly\u0020import\u0020quarterly_points
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
 
 
-def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly points of the folder's observations."""
-    return quarterly_points(read_dataset(spark, data_dir, "observations"))
+def\u0020read_points(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020quarterly\u0020points\u0020of\u0020the\u0020folder's\u0020observations."""
+\u0020\u0020\u0020\u0020return\u0020quarterly_points(read_dataset(spark,\u0020data_dir,\u0020"observations"))

@@ -1,64 +1,64 @@
-"""Queries on the inventory of the landing store and on its manifest."""
+"""Queries\u0020on\u0020the\u0020inventory\u0020of\u0020the\u0020landing\u0020store\u0020and\u0020on\u0020its\u0020manifest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.operators import landing_health, manifest, snapshots
-from series_lake.plans import housekeeping
-from series_lake.plans.lake import Lake, store_address
-from series_lake.sources.datasets import read_dataset
+from\u0020series_lake.operators\u0020import\u0020landing_health,\u0020manifest,\u0020snapshots
+from\u0020series_lake.plans\u0020import\u0020housekeeping
+from\u0020series_lake.plans.lake\u0020import\u0020Lake,\u0020store_address
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
 
 
-def parse_ingest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed and ingest date of every key, and whether it lies in its proper folder."""
-    return snapshots.parse_ingest_dates(_objects(spark, data_dir).select("object_key"))
+def\u0020parse_ingest_dates(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020feed\u0020and\u0020ingest\u0020date\u0020of\u0020every\u0020key,\u0020and\u0020whether\u0020it\u0020lies\u0020in\u0020its\u0020proper\u0020folder."""
+\u0020\u0020\u0020\u0020return\u0020snapshots.parse_ingest_dates(_objects(spark,\u0020data_dir).select("object_key"))
 
 
-def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot of every feed."""
-    return housekeeping.find_latest_snapshots(_objects(spark, data_dir), Lake.scratch(spark))
+def\u0020latest_snapshots(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020newest\u0020snapshot\u0020of\u0020every\u0020feed."""
+\u0020\u0020\u0020\u0020return\u0020housekeeping.find_latest_snapshots(_objects(spark,\u0020data_dir),\u0020Lake.scratch(spark))
 
 
-def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots that an aborted run left without some of their feed's usual files."""
-    return landing_health.incomplete_snapshots(_objects(spark, data_dir))
+def\u0020incomplete_snapshots(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Snapshots\u0020that\u0020an\u0020aborted\u0020run\u0020left\u0020without\u0020some\u0020of\u0020their\u0020feed's\u0020usual\u0020files."""
+\u0020\u0020\u0020\u0020return\u0020landing_health.incomplete_snapshots(_objects(spark,\u0020data_dir))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How stale each configured feed is and how many daily runs it missed."""
-    feeds = read_dataset(spark, data_dir, "feeds")
-    return landing_health.feed_freshness(feeds, _objects(spark, data_dir))
+def\u0020feed_freshness(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020stale\u0020each\u0020configured\u0020feed\u0020is\u0020and\u0020how\u0020many\u0020daily\u0020runs\u0020it\u0020missed."""
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020read_dataset(spark,\u0020data_dir,\u0020"feeds")
+\u0020\u0020\u0020\u0020return\u0020landing_health.feed_freshness(feeds,\u0020_objects(spark,\u0020data_dir))
 
 
-def landing_storage_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each mirrored file changes and how many bytes only repeat the previous copy."""
-    return landing_health.storage_use(_objects(spark, data_dir))
+def\u0020landing_storage_use(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020often\u0020each\u0020mirrored\u0020file\u0020changes\u0020and\u0020how\u0020many\u0020bytes\u0020only\u0020repeat\u0020the\u0020previous\u0020copy."""
+\u0020\u0020\u0020\u0020return\u0020landing_health.storage_use(_objects(spark,\u0020data_dir))
 
 
-def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which snapshots to keep and how much space the others free; also lists the keys to expire."""
-    return housekeeping.plan_expiry(_objects(spark, data_dir), Lake.scratch(spark))
+def\u0020expire_snapshots(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Which\u0020snapshots\u0020to\u0020keep\u0020and\u0020how\u0020much\u0020space\u0020the\u0020others\u0020free;\u0020also\u0020lists\u0020the\u0020keys\u0020to\u0020expire."""
+\u0020\u0020\u0020\u0020return\u0020housekeeping.plan_expiry(_objects(spark,\u0020data_dir),\u0020Lake.scratch(spark))
 
 
-def upsert_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the logged writes into a stored manifest, batch by batch, the last write winning."""
-    return housekeeping.replay_manifest_log(_writes(spark, data_dir), Lake.scratch(spark))
+def\u0020upsert_manifest(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Merge\u0020the\u0020logged\u0020writes\u0020into\u0020a\u0020stored\u0020manifest,\u0020batch\u0020by\u0020batch,\u0020the\u0020last\u0020write\u0020winning."""
+\u0020\u0020\u0020\u0020return\u0020housekeeping.replay_manifest_log(_writes(spark,\u0020data_dir),\u0020Lake.scratch(spark))
 
 
-def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects that the manifest misses or has out of date, and entries whose object is gone."""
-    return manifest.reconcile(_objects(spark, data_dir), _writes(spark, data_dir), store_address())
+def\u0020reconcile_manifest(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Objects\u0020that\u0020the\u0020manifest\u0020misses\u0020or\u0020has\u0020out\u0020of\u0020date,\u0020and\u0020entries\u0020whose\u0020object\u0020is\u0020gone."""
+\u0020\u0020\u0020\u0020return\u0020manifest.reconcile(_objects(spark,\u0020data_dir),\u0020_writes(spark,\u0020data_dir),\u0020store_address())
 
 
-def repair_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the manifest, and add the rows that failed writes left out."""
-    lake = Lake.scratch(spark)
-    lake.manifest_table(spark).upsert(_writes(spark, data_dir))
-    return housekeeping.repair_manifest(_objects(spark, data_dir), lake)
+def\u0020repair_manifest(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020the\u0020manifest,\u0020and\u0020add\u0020the\u0020rows\u0020that\u0020failed\u0020writes\u0020left\u0020out."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020lake.manifest_table(spark).upsert(_writes(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020return\u0020housekeeping.repair_manifest(_objects(spark,\u0020data_dir),\u0020lake)
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "landing_objects")
+def\u0020_objects(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"landing_objects")
 
 
-def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "manifest_log")
+def\u0020_writes(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"manifest_log")

@@ -1,75 +1,75 @@
-"""The jobs that read folders, run on the files whose content a data folder archives."""
+"""The\u0020jobs\u0020that\u0020read\u0020folders,\u0020run\u0020on\u0020the\u0020files\u0020whose\u0020content\u0020a\u0020data\u0020folder\u0020archives."""
 
-from dataclasses import replace
-from datetime import date
+from\u0020dataclasses\u0020import\u0020replace
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import run_together, scratch_folder
-from series_lake.functions.keys import RECENT_FILE
-from series_lake.operators.series_files import newest_release
-from series_lake.plans import load, refresh
-from series_lake.plans.lake import REPORTS_PREFIX, Lake
-from series_lake.plans.merge import merge_release
-from series_lake.sources import reports
-from series_lake.sources.archive import restore_documents, restore_lines
-from series_lake.sources.datasets import read_dataset
-from series_lake.sources.objects import list_objects
-from series_lake.sources.tables import write_yearly_table
+from\u0020series_lake.execution\u0020import\u0020run_together,\u0020scratch_folder
+from\u0020series_lake.functions.keys\u0020import\u0020RECENT_FILE
+from\u0020series_lake.operators.series_files\u0020import\u0020newest_release
+from\u0020series_lake.plans\u0020import\u0020load,\u0020refresh
+from\u0020series_lake.plans.lake\u0020import\u0020REPORTS_PREFIX,\u0020Lake
+from\u0020series_lake.plans.merge\u0020import\u0020merge_release
+from\u0020series_lake.sources\u0020import\u0020reports
+from\u0020series_lake.sources.archive\u0020import\u0020restore_documents,\u0020restore_lines
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
+from\u0020series_lake.sources.objects\u0020import\u0020list_objects
+from\u0020series_lake.sources.tables\u0020import\u0020write_yearly_table
 
-REPORT_DATE = date(2026, 1, 3)
+REPORT_DATE\u0020=\u0020date(2026,\u00201,\u00203)
 
 
-def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each feed's newest series file into the year-partitioned observation table."""
-    lake = Lake.scratch(spark)
-    restore_lines(read_dataset(spark, data_dir, "series_lines"), lake.landing)
-    return load.load_observations(list_objects(spark, lake.landing), lake).rows
+def\u0020load_observations(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Parse\u0020each\u0020feed's\u0020newest\u0020series\u0020file\u0020into\u0020the\u0020year-partitioned\u0020observation\u0020table."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020restore_lines(read_dataset(spark,\u0020data_dir,\u0020"series_lines"),\u0020lake.landing)
+\u0020\u0020\u0020\u0020return\u0020load.load_observations(list_objects(spark,\u0020lake.landing),\u0020lake).rows
 
 
-def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each feed's newest JSON document into the year-partitioned population table."""
-    lake = Lake.scratch(spark)
-    restore_documents(read_dataset(spark, data_dir, "population_docs"), lake.landing)
-    return load.load_population(list_objects(spark, lake.landing), lake).rows
+def\u0020load_population(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Parse\u0020each\u0020feed's\u0020newest\u0020JSON\u0020document\u0020into\u0020the\u0020year-partitioned\u0020population\u0020table."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020restore_documents(read_dataset(spark,\u0020data_dir,\u0020"population_docs"),\u0020lake.landing)
+\u0020\u0020\u0020\u0020return\u0020load.load_population(list_objects(spark,\u0020lake.landing),\u0020lake).rows
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
-    """Rebuild both tables, publish both reports, and return the published rows stacked."""
-    lake = Lake.scratch(spark)
-    run_together(
-        spark,
-        lambda: restore_lines(read_dataset(spark, data_dir, "series_lines"), lake.landing),
-        lambda: restore_documents(read_dataset(spark, data_dir, "population_docs"), lake.landing),
-    )
-    published = refresh.refresh_reports(spark, lake, run_date, allow_empty=True)
-    best_year = published.best_year.toDF("series_id", "year", "value")
-    return published.joined.select(F.lit("joined").alias("report"), "*").unionByName(
-        best_year.withColumn("report", F.lit("best_year")), allowMissingColumns=True
-    )
+def\u0020refresh_reports(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020run_date:\u0020date\u0020=\u0020REPORT_DATE)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Rebuild\u0020both\u0020tables,\u0020publish\u0020both\u0020reports,\u0020and\u0020return\u0020the\u0020published\u0020rows\u0020stacked."""
+\u0020\u0020\u0020\u0020lake\u0020=\u0020Lake.scratch(spark)
+\u0020\u0020\u0020\u0020run_together(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020restore_lines(read_dataset(spark,\u0020data_dir,\u0020"series_lines"),\u0020lake.landing),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda:\u0020restore_documents(read_dataset(spark,\u0020data_dir,\u0020"population_docs"),\u0020lake.landing),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020published\u0020=\u0020refresh.refresh_reports(spark,\u0020lake,\u0020run_date,\u0020allow_empty=True)
+\u0020\u0020\u0020\u0020best_year\u0020=\u0020published.best_year.toDF("series_id",\u0020"year",\u0020"value")
+\u0020\u0020\u0020\u0020return\u0020published.joined.select(F.lit("joined").alias("report"),\u0020"*").unionByName(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_year.withColumn("report",\u0020F.lit("best_year")),\u0020allowMissingColumns=True
+\u0020\u0020\u0020\u0020)
 
 
-def merge_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the observation table, and update it from each feed's newest recent-years file."""
-    path = Lake.scratch(spark).table(load.OBSERVATIONS_TABLE)
-    write_yearly_table(read_dataset(spark, data_dir, "observations"), path)
-    release = newest_release(read_dataset(spark, data_dir, "series_lines"), RECENT_FILE)
-    return merge_release(release, path)
+def\u0020merge_current_files(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020the\u0020observation\u0020table,\u0020and\u0020update\u0020it\u0020from\u0020each\u0020feed's\u0020newest\u0020recent-years\u0020file."""
+\u0020\u0020\u0020\u0020path\u0020=\u0020Lake.scratch(spark).table(load.OBSERVATIONS_TABLE)
+\u0020\u0020\u0020\u0020write_yearly_table(read_dataset(spark,\u0020data_dir,\u0020"observations"),\u0020path)
+\u0020\u0020\u0020\u0020release\u0020=\u0020newest_release(read_dataset(spark,\u0020data_dir,\u0020"series_lines"),\u0020RECENT_FILE)
+\u0020\u0020\u0020\u0020return\u0020merge_release(release,\u0020path)
 
 
-def read_best_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the latest published best-year report back into a typed table."""
-    return reports.read_report(spark, _report_root(spark, data_dir), reports.BEST_YEAR)
+def\u0020read_best_year_report(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020the\u0020latest\u0020published\u0020best-year\u0020report\u0020back\u0020into\u0020a\u0020typed\u0020table."""
+\u0020\u0020\u0020\u0020return\u0020reports.read_report(spark,\u0020_report_root(spark,\u0020data_dir),\u0020reports.BEST_YEAR)
 
 
-def union_joined_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all published joined reports by column name, with ``env`` where a file has it."""
-    with_env = replace(reports.JOINED, schema=f"{reports.JOINED.schema}, env string")
-    return reports.read_all_reports(spark, _report_root(spark, data_dir), with_env)
+def\u0020union_joined_reports(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Combine\u0020all\u0020published\u0020joined\u0020reports\u0020by\u0020column\u0020name,\u0020with\u0020``env``\u0020where\u0020a\u0020file\u0020has\u0020it."""
+\u0020\u0020\u0020\u0020with_env\u0020=\u0020replace(reports.JOINED,\u0020schema=f"{reports.JOINED.schema},\u0020env\u0020string")
+\u0020\u0020\u0020\u0020return\u0020reports.read_all_reports(spark,\u0020_report_root(spark,\u0020data_dir),\u0020with_env)
 
 
-def _report_root(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "reports")
-    restore_documents(read_dataset(spark, data_dir, "report_files"), folder)
-    return f"{folder}/{REPORTS_PREFIX}"
+def\u0020_report_root(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020folder\u0020=\u0020scratch_folder(spark,\u0020"reports")
+\u0020\u0020\u0020\u0020restore_documents(read_dataset(spark,\u0020data_dir,\u0020"report_files"),\u0020folder)
+\u0020\u0020\u0020\u0020return\u0020f"{folder}/{REPORTS_PREFIX}"

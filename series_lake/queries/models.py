@@ -1,49 +1,49 @@
-"""Queries that fit statistical models."""
+"""Queries\u0020that\u0020fit\u0020statistical\u0020models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.models import breaks, forecast, neighbors, revision_risk, shapes, trends, year_index
-from series_lake.operators.revisions import published_cells
-from series_lake.queries.inputs import read_points
-from series_lake.sources.datasets import read_dataset
+from\u0020series_lake.models\u0020import\u0020breaks,\u0020forecast,\u0020neighbors,\u0020revision_risk,\u0020shapes,\u0020trends,\u0020year_index
+from\u0020series_lake.operators.revisions\u0020import\u0020published_cells
+from\u0020series_lake.queries.inputs\u0020import\u0020read_points
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
 
 
-def fit_series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight-line trend for every quarterly series."""
-    return trends.linear_trends(read_points(spark, data_dir))
+def\u0020fit_series_trends(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020straight-line\u0020trend\u0020for\u0020every\u0020quarterly\u0020series."""
+\u0020\u0020\u0020\u0020return\u0020trends.linear_trends(read_points(spark,\u0020data_dir))
 
 
-def trend_cycle_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' smooth long-run trend, leaving out the business cycle."""
-    return trends.smooth_trends(read_points(spark, data_dir))
+def\u0020trend_cycle_filter(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020smooth\u0020long-run\u0020trend,\u0020leaving\u0020out\u0020the\u0020business\u0020cycle."""
+\u0020\u0020\u0020\u0020return\u0020trends.smooth_trends(read_points(spark,\u0020data_dir))
 
 
-def common_year_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How good each year was across all series, unbiased by which series existed in it."""
-    return year_index.common_year_index(read_dataset(spark, data_dir, "observations"))
+def\u0020common_year_index(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020good\u0020each\u0020year\u0020was\u0020across\u0020all\u0020series,\u0020unbiased\u0020by\u0020which\u0020series\u0020existed\u0020in\u0020it."""
+\u0020\u0020\u0020\u0020return\u0020year_index.common_year_index(read_dataset(spark,\u0020data_dir,\u0020"observations"))
 
 
-def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each series, the five others that moved most like it in recent years."""
-    return neighbors.nearest_neighbors(shapes.recent_shapes(read_points(spark, data_dir)))
+def\u0020similar_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""For\u0020each\u0020series,\u0020the\u0020five\u0020others\u0020that\u0020moved\u0020most\u0020like\u0020it\u0020in\u0020recent\u0020years."""
+\u0020\u0020\u0020\u0020return\u0020neighbors.nearest_neighbors(shapes.recent_shapes(read_points(spark,\u0020data_dir)))
 
 
-def cluster_series_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six families of series by the shape of their recent history."""
-    return shapes.cluster_shapes(shapes.recent_shapes(read_points(spark, data_dir)))
+def\u0020cluster_series_shapes(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Six\u0020families\u0020of\u0020series\u0020by\u0020the\u0020shape\u0020of\u0020their\u0020recent\u0020history."""
+\u0020\u0020\u0020\u0020return\u0020shapes.cluster_shapes(shapes.recent_shapes(read_points(spark,\u0020data_dir)))
 
 
-def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of a held-out year, beside last year's values and what really happened."""
-    return forecast.forecast_year(read_points(spark, data_dir))
+def\u0020forecast_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Forecasts\u0020of\u0020a\u0020held-out\u0020year,\u0020beside\u0020last\u0020year's\u0020values\u0020and\u0020what\u0020really\u0020happened."""
+\u0020\u0020\u0020\u0020return\u0020forecast.forecast_year(read_points(spark,\u0020data_dir))
 
 
-def predict_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each value is revised in its feed's last snapshot, and whether it was."""
-    cells = published_cells(read_dataset(spark, data_dir, "series_lines"))
-    return revision_risk.predict_revisions(cells)
+def\u0020predict_revisions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020chance\u0020that\u0020each\u0020value\u0020is\u0020revised\u0020in\u0020its\u0020feed's\u0020last\u0020snapshot,\u0020and\u0020whether\u0020it\u0020was."""
+\u0020\u0020\u0020\u0020cells\u0020=\u0020published_cells(read_dataset(spark,\u0020data_dir,\u0020"series_lines"))
+\u0020\u0020\u0020\u0020return\u0020revision_risk.predict_revisions(cells)
 
 
-def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters at which a series shifts level or trend, which makes its best year misleading."""
-    return breaks.detect_breaks(read_points(spark, data_dir))
+def\u0020detect_series_breaks(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020quarters\u0020at\u0020which\u0020a\u0020series\u0020shifts\u0020level\u0020or\u0020trend,\u0020which\u0020makes\u0020its\u0020best\u0020year\u0020misleading."""
+\u0020\u0020\u0020\u0020return\u0020breaks.detect_breaks(read_points(spark,\u0020data_dir))

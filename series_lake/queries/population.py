@@ -1,45 +1,45 @@
-"""Queries on the landed population documents of all areas."""
+"""Queries\u0020on\u0020the\u0020landed\u0020population\u0020documents\u0020of\u0020all\u0020areas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.operators import enrichment, population
-from series_lake.operators.population_documents import (
-    newest_population,
-    population_history,
-    profile_fields,
+from\u0020series_lake.operators\u0020import\u0020enrichment,\u0020population
+from\u0020series_lake.operators.population_documents\u0020import\u0020(
+\u0020\u0020\u0020\u0020newest_population,
+\u0020\u0020\u0020\u0020population_history,
+\u0020\u0020\u0020\u0020profile_fields,
 )
-from series_lake.operators.series_files import newest_release
-from series_lake.sources.datasets import read_dataset
+from\u0020series_lake.operators.series_files\u0020import\u0020newest_release
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
 
 
-def profile_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field names and types of each feed's records, and when each was seen."""
-    return profile_fields(_documents(spark, data_dir))
+def\u0020profile_json_fields(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020field\u0020names\u0020and\u0020types\u0020of\u0020each\u0020feed's\u0020records,\u0020and\u0020when\u0020each\u0020was\u0020seen."""
+\u0020\u0020\u0020\u0020return\u0020profile_fields(_documents(spark,\u0020data_dir))
 
 
-def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision of a population figure across the landed snapshots."""
-    return population.population_revisions(population_history(_documents(spark, data_dir)))
+def\u0020population_revisions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020revision\u0020of\u0020a\u0020population\u0020figure\u0020across\u0020the\u0020landed\u0020snapshots."""
+\u0020\u0020\u0020\u0020return\u0020population.population_revisions(population_history(_documents(spark,\u0020data_dir)))
 
 
-def population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Span, mean, spread and yearly growth of each area's population."""
-    return population.population_summary(newest_population(_documents(spark, data_dir)))
+def\u0020population_summary(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Span,\u0020mean,\u0020spread\u0020and\u0020yearly\u0020growth\u0020of\u0020each\u0020area's\u0020population."""
+\u0020\u0020\u0020\u0020return\u0020population.population_summary(newest_population(_documents(spark,\u0020data_dir)))
 
 
-def project_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's population three years ahead, since series are published before those figures."""
-    return population.project_population(newest_population(_documents(spark, data_dir)))
+def\u0020project_population(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020area's\u0020population\u0020three\u0020years\u0020ahead,\u0020since\u0020series\u0020are\u0020published\u0020before\u0020those\u0020figures."""
+\u0020\u0020\u0020\u0020return\u0020population.project_population(newest_population(_documents(spark,\u0020data_dir)))
 
 
-def enrich_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined report for all offices at once, each with its own area's population."""
-    return enrichment.enrich_by_area(
-        newest_release(read_dataset(spark, data_dir, "series_lines")),
-        read_dataset(spark, data_dir, "feeds"),
-        newest_population(_documents(spark, data_dir)),
-    )
+def\u0020enrich_by_area(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020joined\u0020report\u0020for\u0020all\u0020offices\u0020at\u0020once,\u0020each\u0020with\u0020its\u0020own\u0020area's\u0020population."""
+\u0020\u0020\u0020\u0020return\u0020enrichment.enrich_by_area(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020newest_release(read_dataset(spark,\u0020data_dir,\u0020"series_lines")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_dataset(spark,\u0020data_dir,\u0020"feeds"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020newest_population(_documents(spark,\u0020data_dir)),
+\u0020\u0020\u0020\u0020)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "population_docs")
+def\u0020_documents(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"population_docs")

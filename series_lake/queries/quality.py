@@ -1,53 +1,53 @@
-"""Data-quality queries on landed lines and on the observation table."""
+"""Data-quality\u0020queries\u0020on\u0020landed\u0020lines\u0020and\u0020on\u0020the\u0020observation\u0020table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.operators import quality
-from series_lake.operators.series_files import all_releases
-from series_lake.operators.summaries import landed_cardinality
-from series_lake.plans.curation import dedupe_table, quarantine_lines
-from series_lake.plans.lake import Lake
-from series_lake.sources.datasets import read_dataset
+from\u0020series_lake.operators\u0020import\u0020quality
+from\u0020series_lake.operators.series_files\u0020import\u0020all_releases
+from\u0020series_lake.operators.summaries\u0020import\u0020landed_cardinality
+from\u0020series_lake.plans.curation\u0020import\u0020dedupe_table,\u0020quarantine_lines
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
 
 
-def quarantine_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside, with a reason, every line that the lenient parser would drop or misread."""
-    lines = read_dataset(spark, data_dir, "series_lines")
-    return quarantine_lines(lines, Lake.scratch(spark)).set_aside
+def\u0020quarantine_series_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Set\u0020aside,\u0020with\u0020a\u0020reason,\u0020every\u0020line\u0020that\u0020the\u0020lenient\u0020parser\u0020would\u0020drop\u0020or\u0020misread."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020read_dataset(spark,\u0020data_dir,\u0020"series_lines")
+\u0020\u0020\u0020\u0020return\u0020quarantine_lines(lines,\u0020Lake.scratch(spark)).set_aside
 
 
-def audit_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every landed history file, flagging those that shrank sharply."""
-    return quality.audit_series_files(read_dataset(spark, data_dir, "series_lines"))
+def\u0020audit_series_files(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020profile\u0020of\u0020every\u0020landed\u0020history\u0020file,\u0020flagging\u0020those\u0020that\u0020shrank\u0020sharply."""
+\u0020\u0020\u0020\u0020return\u0020quality.audit_series_files(read_dataset(spark,\u0020data_dir,\u0020"series_lines"))
 
 
-def check_recent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells on which a snapshot's recent-years file and its history file disagree."""
-    return quality.check_recent_files(read_dataset(spark, data_dir, "series_lines"))
+def\u0020check_recent_files(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Cells\u0020on\u0020which\u0020a\u0020snapshot's\u0020recent-years\u0020file\u0020and\u0020its\u0020history\u0020file\u0020disagree."""
+\u0020\u0020\u0020\u0020return\u0020quality.check_recent_files(read_dataset(spark,\u0020data_dir,\u0020"series_lines"))
 
 
-def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series that the catalog calls live, but whose figures stopped years before their feed's."""
-    catalog = read_dataset(spark, data_dir, "series_catalog")
-    return quality.stale_series(read_dataset(spark, data_dir, "observations"), catalog)
+def\u0020stale_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Series\u0020that\u0020the\u0020catalog\u0020calls\u0020live,\u0020but\u0020whose\u0020figures\u0020stopped\u0020years\u0020before\u0020their\u0020feed's."""
+\u0020\u0020\u0020\u0020catalog\u0020=\u0020read_dataset(spark,\u0020data_dir,\u0020"series_catalog")
+\u0020\u0020\u0020\u0020return\u0020quality.stale_series(read_dataset(spark,\u0020data_dir,\u0020"observations"),\u0020catalog)
 
 
-def approx_landed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct series and cells the landing history holds, per day and overall."""
-    return landed_cardinality(all_releases(read_dataset(spark, data_dir, "series_lines")))
+def\u0020approx_landed_cardinality(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""About\u0020how\u0020many\u0020distinct\u0020series\u0020and\u0020cells\u0020the\u0020landing\u0020history\u0020holds,\u0020per\u0020day\u0020and\u0020overall."""
+\u0020\u0020\u0020\u0020return\u0020landed_cardinality(all_releases(read_dataset(spark,\u0020data_dir,\u0020"series_lines")))
 
 
-def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series that have data but no catalog entry, and live entries without data."""
-    catalog = read_dataset(spark, data_dir, "series_catalog")
-    return quality.catalog_coverage(read_dataset(spark, data_dir, "observations"), catalog)
+def\u0020catalog_coverage(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Series\u0020that\u0020have\u0020data\u0020but\u0020no\u0020catalog\u0020entry,\u0020and\u0020live\u0020entries\u0020without\u0020data."""
+\u0020\u0020\u0020\u0020catalog\u0020=\u0020read_dataset(spark,\u0020data_dir,\u0020"series_catalog")
+\u0020\u0020\u0020\u0020return\u0020quality.catalog_coverage(read_dataset(spark,\u0020data_dir,\u0020"observations"),\u0020catalog)
 
 
-def check_annual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual figures that disagree with the mean of their four quarters."""
-    return quality.check_annual_rows(read_dataset(spark, data_dir, "observations"))
+def\u0020check_annual_rows(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Annual\u0020figures\u0020that\u0020disagree\u0020with\u0020the\u0020mean\u0020of\u0020their\u0020four\u0020quarters."""
+\u0020\u0020\u0020\u0020return\u0020quality.check_annual_rows(read_dataset(spark,\u0020data_dir,\u0020"observations"))
 
 
-def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per series, year and period, marking conflicts; rows without a key are set aside."""
-    return dedupe_table(read_dataset(spark, data_dir, "observations"), Lake.scratch(spark)).clean
+def\u0020dedupe_observations(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020series,\u0020year\u0020and\u0020period,\u0020marking\u0020conflicts;\u0020rows\u0020without\u0020a\u0020key\u0020are\u0020set\u0020aside."""
+\u0020\u0020\u0020\u0020return\u0020dedupe_table(read_dataset(spark,\u0020data_dir,\u0020"observations"),\u0020Lake.scratch(spark)).clean

@@ -1,113 +1,113 @@
-"""Reports and summaries of the processed observation table."""
+"""Reports\u0020and\u0020summaries\u0020of\u0020the\u0020processed\u0020observation\u0020table."""
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.functions.times import utc_clock
-from series_lake.operators import best_year as best
-from series_lake.operators import enrichment, ranking, sampling, summaries
-from series_lake.plans.curation import publish_labelled_best_year
-from series_lake.plans.lake import Lake
-from series_lake.plans.load import OBSERVATIONS_TABLE
-from series_lake.sources.datasets import read_dataset
-from series_lake.sources.tables import write_yearly_table
+from\u0020series_lake.functions.times\u0020import\u0020utc_clock
+from\u0020series_lake.operators\u0020import\u0020best_year\u0020as\u0020best
+from\u0020series_lake.operators\u0020import\u0020enrichment,\u0020ranking,\u0020sampling,\u0020summaries
+from\u0020series_lake.plans.curation\u0020import\u0020publish_labelled_best_year
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.plans.load\u0020import\u0020OBSERVATIONS_TABLE
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
+from\u0020series_lake.sources.tables\u0020import\u0020write_yearly_table
 
 
-def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of each series' values per year."""
-    return best.yearly_totals(_observations(spark, data_dir))
+def\u0020yearly_totals(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020sum\u0020of\u0020each\u0020series'\u0020values\u0020per\u0020year."""
+\u0020\u0020\u0020\u0020return\u0020best.yearly_totals(_observations(spark,\u0020data_dir))
 
 
-def best_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' year with the largest summed value."""
-    return best.best_year(_observations(spark, data_dir))
+def\u0020best_year(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020year\u0020with\u0020the\u0020largest\u0020summed\u0020value."""
+\u0020\u0020\u0020\u0020return\u0020best.best_year(_observations(spark,\u0020data_dir))
 
 
-def best_complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' three best years, without annual rows, double counting or incomplete years."""
-    return best.best_complete_years(_observations(spark, data_dir))
+def\u0020best_complete_years(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020three\u0020best\u0020years,\u0020without\u0020annual\u0020rows,\u0020double\u0020counting\u0020or\u0020incomplete\u0020years."""
+\u0020\u0020\u0020\u0020return\u0020best.best_complete_years(_observations(spark,\u0020data_dir))
 
 
-def labelled_best_year(
-    spark: SparkSession, data_dir: str, run_date: date | None = None
-) -> DataFrame:
-    """Publish the best-year report with titles, labels and population, by default under today."""
-    return publish_labelled_best_year(
-        _observations(spark, data_dir),
-        _catalog(spark, data_dir),
-        _population(spark, data_dir),
-        Lake.scratch(spark),
-        run_date or utc_clock().date(),
-    )
+def\u0020labelled_best_year(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020run_date:\u0020date\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020the\u0020best-year\u0020report\u0020with\u0020titles,\u0020labels\u0020and\u0020population,\u0020by\u0020default\u0020under\u0020today."""
+\u0020\u0020\u0020\u0020return\u0020publish_labelled_best_year(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_observations(spark,\u0020data_dir),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_catalog(spark,\u0020data_dir),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_population(spark,\u0020data_dir),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Lake.scratch(spark),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020run_date\u0020or\u0020utc_clock().date(),
+\u0020\u0020\u0020\u0020)
 
 
-def enrich_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation with the population of its year."""
-    return enrichment.enrich_by_year(_observations(spark, data_dir), _population(spark, data_dir))
+def\u0020enrich_by_year(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020observation\u0020with\u0020the\u0020population\u0020of\u0020its\u0020year."""
+\u0020\u0020\u0020\u0020return\u0020enrichment.enrich_by_year(_observations(spark,\u0020data_dir),\u0020_population(spark,\u0020data_dir))
 
 
-def enrich_as_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation with the latest population known in its year."""
-    population = _population(spark, data_dir)
-    return enrichment.enrich_as_of_year(_observations(spark, data_dir), population)
+def\u0020enrich_as_of_year(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020observation\u0020with\u0020the\u0020latest\u0020population\u0020known\u0020in\u0020its\u0020year."""
+\u0020\u0020\u0020\u0020population\u0020=\u0020_population(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020enrichment.enrich_as_of_year(_observations(spark,\u0020data_dir),\u0020population)
 
 
-def value_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' yearly total per million inhabitants."""
-    return enrichment.value_per_capita(_observations(spark, data_dir), _population(spark, data_dir))
+def\u0020value_per_capita(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020yearly\u0020total\u0020per\u0020million\u0020inhabitants."""
+\u0020\u0020\u0020\u0020return\u0020enrichment.value_per_capita(_observations(spark,\u0020data_dir),\u0020_population(spark,\u0020data_dir))
 
 
-def population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each series moves with the population over the years."""
-    population = _population(spark, data_dir)
-    return enrichment.population_correlation(_observations(spark, data_dir), population)
+def\u0020population_correlation(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020closely\u0020each\u0020series\u0020moves\u0020with\u0020the\u0020population\u0020over\u0020the\u0020years."""
+\u0020\u0020\u0020\u0020population\u0020=\u0020_population(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020enrichment.population_correlation(_observations(spark,\u0020data_dir),\u0020population)
 
 
-def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last year, number of observations and mean value of every series."""
-    return summaries.series_summary(_observations(spark, data_dir))
+def\u0020series_summary(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""First\u0020and\u0020last\u0020year,\u0020number\u0020of\u0020observations\u0020and\u0020mean\u0020value\u0020of\u0020every\u0020series."""
+\u0020\u0020\u0020\u0020return\u0020summaries.series_summary(_observations(spark,\u0020data_dir))
 
 
-def review_top_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table by year, read it back, and list the ten series with the most observations."""
-    path = Lake.scratch(spark).table(OBSERVATIONS_TABLE)
-    stored = write_yearly_table(_observations(spark, data_dir), path)
-    return summaries.top_series(summaries.series_summary(stored))
+def\u0020review_top_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020the\u0020table\u0020by\u0020year,\u0020read\u0020it\u0020back,\u0020and\u0020list\u0020the\u0020ten\u0020series\u0020with\u0020the\u0020most\u0020observations."""
+\u0020\u0020\u0020\u0020path\u0020=\u0020Lake.scratch(spark).table(OBSERVATIONS_TABLE)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020write_yearly_table(_observations(spark,\u0020data_dir),\u0020path)
+\u0020\u0020\u0020\u0020return\u0020summaries.top_series(summaries.series_summary(stored))
 
 
-def preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable first five rows of the table."""
-    return summaries.preview(_observations(spark, data_dir))
+def\u0020preview_observations(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020repeatable\u0020first\u0020five\u0020rows\u0020of\u0020the\u0020table."""
+\u0020\u0020\u0020\u0020return\u0020summaries.preview(_observations(spark,\u0020data_dir))
 
 
-def sector_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure by sector and year, with subtotals."""
-    return summaries.sector_year_rollup(_observations(spark, data_dir), _catalog(spark, data_dir))
+def\u0020sector_year_rollup(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020measure\u0020by\u0020sector\u0020and\u0020year,\u0020with\u0020subtotals."""
+\u0020\u0020\u0020\u0020return\u0020summaries.sector_year_rollup(_observations(spark,\u0020data_dir),\u0020_catalog(spark,\u0020data_dir))
 
 
-def rank_series_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank of every yearly total among the series of the same measure and year."""
-    return ranking.rank_series_in_year(_observations(spark, data_dir), _catalog(spark, data_dir))
+def\u0020rank_series_in_year(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rank\u0020of\u0020every\u0020yearly\u0020total\u0020among\u0020the\u0020series\u0020of\u0020the\u0020same\u0020measure\u0020and\u0020year."""
+\u0020\u0020\u0020\u0020return\u0020ranking.rank_series_in_year(_observations(spark,\u0020data_dir),\u0020_catalog(spark,\u0020data_dir))
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distribution of values per year and period."""
-    return summaries.value_quantiles(_observations(spark, data_dir))
+def\u0020approx_value_quantiles(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020estimated\u0020distribution\u0020of\u0020values\u0020per\u0020year\u0020and\u0020period."""
+\u0020\u0020\u0020\u0020return\u0020summaries.value_quantiles(_observations(spark,\u0020data_dir))
 
 
-def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable tenth of the series, whole and from every sector."""
-    return sampling.sample_series(_observations(spark, data_dir), _catalog(spark, data_dir))
+def\u0020sample_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020repeatable\u0020tenth\u0020of\u0020the\u0020series,\u0020whole\u0020and\u0020from\u0020every\u0020sector."""
+\u0020\u0020\u0020\u0020return\u0020sampling.sample_series(_observations(spark,\u0020data_dir),\u0020_catalog(spark,\u0020data_dir))
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "observations")
+def\u0020_observations(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"observations")
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "series_catalog")
+def\u0020_catalog(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"series_catalog")
 
 
-def _population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "yearly_population")
+def\u0020_population(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"yearly_population")

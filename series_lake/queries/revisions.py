@@ -1,41 +1,41 @@
-"""Queries on how figures and reports changed over time."""
+"""Queries\u0020on\u0020how\u0020figures\u0020and\u0020reports\u0020changed\u0020over\u0020time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.operators import revisions
-from series_lake.plans import curation
-from series_lake.plans.lake import REPORTS_PREFIX, Lake
-from series_lake.sources.datasets import read_dataset
-from series_lake.sources.report_files import below, parse_report_contents, with_run_date
-from series_lake.sources.reports import BEST_YEAR
+from\u0020series_lake.operators\u0020import\u0020revisions
+from\u0020series_lake.plans\u0020import\u0020curation
+from\u0020series_lake.plans.lake\u0020import\u0020REPORTS_PREFIX,\u0020Lake
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
+from\u0020series_lake.sources.report_files\u0020import\u0020below,\u0020parse_report_contents,\u0020with_run_date
+from\u0020series_lake.sources.reports\u0020import\u0020BEST_YEAR
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations added, removed or revised between each feed's two latest snapshots."""
-    return revisions.snapshot_diff(_lines(spark, data_dir))
+def\u0020snapshot_diff(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020observations\u0020added,\u0020removed\u0020or\u0020revised\u0020between\u0020each\u0020feed's\u0020two\u0020latest\u0020snapshots."""
+\u0020\u0020\u0020\u0020return\u0020revisions.snapshot_diff(_lines(spark,\u0020data_dir))
 
 
-def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table that says which value each observation had on each date."""
-    return curation.build_revision_history(_lines(spark, data_dir), Lake.scratch(spark))
+def\u0020revision_history(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020table\u0020that\u0020says\u0020which\u0020value\u0020each\u0020observation\u0020had\u0020on\u0020each\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020curation.build_revision_history(_lines(spark,\u0020data_dir),\u0020Lake.scratch(spark))
 
 
-def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each office's first and preliminary figures tend to be revised up or down."""
-    return revisions.revision_bias(_lines(spark, data_dir))
+def\u0020revision_bias(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Whether\u0020each\u0020office's\u0020first\u0020and\u0020preliminary\u0020figures\u0020tend\u0020to\u0020be\u0020revised\u0020up\u0020or\u0020down."""
+\u0020\u0020\u0020\u0020return\u0020revisions.revision_bias(_lines(spark,\u0020data_dir))
 
 
-def backfill_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the best-year report of every past snapshot of every feed."""
-    return curation.backfill_best_year(_lines(spark, data_dir), Lake.scratch(spark))
+def\u0020backfill_best_year(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020the\u0020best-year\u0020report\u0020of\u0020every\u0020past\u0020snapshot\u0020of\u0020every\u0020feed."""
+\u0020\u0020\u0020\u0020return\u0020curation.backfill_best_year(_lines(spark,\u0020data_dir),\u0020Lake.scratch(spark))
 
 
-def best_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series that appeared, vanished or got another best year between published reports."""
-    files = below(read_dataset(spark, data_dir, "report_files"), REPORTS_PREFIX)
-    rows = parse_report_contents(files, BEST_YEAR.name, BEST_YEAR.schema)
-    return revisions.best_year_changes(rows, with_run_date(files, BEST_YEAR.name))
+def\u0020best_year_changes(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020series\u0020that\u0020appeared,\u0020vanished\u0020or\u0020got\u0020another\u0020best\u0020year\u0020between\u0020published\u0020reports."""
+\u0020\u0020\u0020\u0020files\u0020=\u0020below(read_dataset(spark,\u0020data_dir,\u0020"report_files"),\u0020REPORTS_PREFIX)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020parse_report_contents(files,\u0020BEST_YEAR.name,\u0020BEST_YEAR.schema)
+\u0020\u0020\u0020\u0020return\u0020revisions.best_year_changes(rows,\u0020with_run_date(files,\u0020BEST_YEAR.name))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "series_lines")
+def\u0020_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_dataset(spark,\u0020data_dir,\u0020"series_lines")

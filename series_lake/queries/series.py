@@ -1,63 +1,63 @@
-"""Queries that reshape, compare and repair quarterly series."""
+"""Queries\u0020that\u0020reshape,\u0020compare\u0020and\u0020repair\u0020quarterly\u0020series."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.operators import quarterly
-from series_lake.operators.replacements import resolve_replacements, splice_series
-from series_lake.queries.inputs import read_points
-from series_lake.sources.datasets import read_dataset
+from\u0020series_lake.operators\u0020import\u0020quarterly
+from\u0020series_lake.operators.replacements\u0020import\u0020resolve_replacements,\u0020splice_series
+from\u0020series_lake.queries.inputs\u0020import\u0020read_points
+from\u0020series_lake.sources.datasets\u0020import\u0020read_dataset
 
 
-def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per quarterly series and year."""
-    return quarterly.quarter_pivot(read_dataset(spark, data_dir, "observations"))
+def\u0020quarter_pivot(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020wide\u0020row\u0020per\u0020quarterly\u0020series\u0020and\u0020year."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.quarter_pivot(read_dataset(spark,\u0020data_dir,\u0020"observations"))
 
 
-def resample_to_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly and quarterly series on one quarterly calendar."""
-    return quarterly.resample_to_quarters(read_dataset(spark, data_dir, "observations"))
+def\u0020resample_to_quarters(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Monthly\u0020and\u0020quarterly\u0020series\u0020on\u0020one\u0020quarterly\u0020calendar."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.resample_to_quarters(read_dataset(spark,\u0020data_dir,\u0020"observations"))
 
 
-def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter-on-quarter and year-on-year change of every point."""
-    return quarterly.growth(read_points(spark, data_dir))
+def\u0020series_growth(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Quarter-on-quarter\u0020and\u0020year-on-year\u0020change\u0020of\u0020every\u0020point."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.growth(read_points(spark,\u0020data_dir))
 
 
-def rolling_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing four-quarter mean of every point."""
-    return quarterly.rolling_mean(read_points(spark, data_dir))
+def\u0020rolling_year_mean(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020trailing\u0020four-quarter\u0020mean\u0020of\u0020every\u0020point."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.rolling_mean(read_points(spark,\u0020data_dir))
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of missing quarters inside each series."""
-    return quarterly.gaps(read_points(spark, data_dir))
+def\u0020series_gaps(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020runs\u0020of\u0020missing\u0020quarters\u0020inside\u0020each\u0020series."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.gaps(read_points(spark,\u0020data_dir))
 
 
-def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All points, with short gaps filled by straight-line interpolation."""
-    return quarterly.fill_gaps(read_points(spark, data_dir))
+def\u0020fill_series_gaps(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020points,\u0020with\u0020short\u0020gaps\u0020filled\u0020by\u0020straight-line\u0020interpolation."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.fill_gaps(read_points(spark,\u0020data_dir))
 
 
-def rebase_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series on the base 2017 = 100, so that they can be compared."""
-    return quarterly.rebase(read_points(spark, data_dir))
+def\u0020rebase_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020series\u0020on\u0020the\u0020base\u00202017\u0020=\u0020100,\u0020so\u0020that\u0020they\u0020can\u0020be\u0020compared."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.rebase(read_points(spark,\u0020data_dir))
 
 
-def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points so far from their series' usual level that they could decide its best year."""
-    return quarterly.outliers(read_points(spark, data_dir))
+def\u0020series_outliers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Points\u0020so\u0020far\u0020from\u0020their\u0020series'\u0020usual\u0020level\u0020that\u0020they\u0020could\u0020decide\u0020its\u0020best\u0020year."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.outliers(read_points(spark,\u0020data_dir))
 
 
-def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' seasonal pattern, and the series without it."""
-    return quarterly.seasonal_adjustment(read_points(spark, data_dir))
+def\u0020seasonal_adjustment(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series'\u0020seasonal\u0020pattern,\u0020and\u0020the\u0020series\u0020without\u0020it."""
+\u0020\u0020\u0020\u0020return\u0020quarterly.seasonal_adjustment(read_points(spark,\u0020data_dir))
 
 
-def resolve_replaced_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series id followed through all its replacements to the id in use today."""
-    return resolve_replacements(read_dataset(spark, data_dir, "series_catalog"))
+def\u0020resolve_replaced_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020series\u0020id\u0020followed\u0020through\u0020all\u0020its\u0020replacements\u0020to\u0020the\u0020id\u0020in\u0020use\u0020today."""
+\u0020\u0020\u0020\u0020return\u0020resolve_replacements(read_dataset(spark,\u0020data_dir,\u0020"series_catalog"))
 
 
-def splice_replaced_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One long history per current series, from all the retired ids that lead to it."""
-    return splice_series(read_points(spark, data_dir), resolve_replaced_series(spark, data_dir))
+def\u0020splice_replaced_series(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020long\u0020history\u0020per\u0020current\u0020series,\u0020from\u0020all\u0020the\u0020retired\u0020ids\u0020that\u0020lead\u0020to\u0020it."""
+\u0020\u0020\u0020\u0020return\u0020splice_series(read_points(spark,\u0020data_dir),\u0020resolve_replaced_series(spark,\u0020data_dir))

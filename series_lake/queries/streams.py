@@ -1,65 +1,65 @@
-"""The streaming jobs, run over the tables of a data folder until they have caught up."""
+"""The\u0020streaming\u0020jobs,\u0020run\u0020over\u0020the\u0020tables\u0020of\u0020a\u0020data\u0020folder\u0020until\u0020they\u0020have\u0020caught\u0020up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.execution import scratch_folder
-from series_lake.operators.series_files import stretch_of_file
-from series_lake.plans.lake import store_address
-from series_lake.sources.datasets import stream_dataset
-from series_lake.streaming.best_year import LiveBestYear
-from series_lake.streaming.fetch_alerts import FetchAlerts
-from series_lake.streaming.ingest_runs import IngestRuns
-from series_lake.streaming.landing import ReadySnapshots, UnrecordedObjects
-from series_lake.streaming.manifest import LiveManifest
-from series_lake.streaming.releases import LatestValues, ReleaseLog
+from\u0020series_lake.execution\u0020import\u0020scratch_folder
+from\u0020series_lake.operators.series_files\u0020import\u0020stretch_of_file
+from\u0020series_lake.plans.lake\u0020import\u0020store_address
+from\u0020series_lake.sources.datasets\u0020import\u0020stream_dataset
+from\u0020series_lake.streaming.best_year\u0020import\u0020LiveBestYear
+from\u0020series_lake.streaming.fetch_alerts\u0020import\u0020FetchAlerts
+from\u0020series_lake.streaming.ingest_runs\u0020import\u0020IngestRuns
+from\u0020series_lake.streaming.landing\u0020import\u0020ReadySnapshots,\u0020UnrecordedObjects
+from\u0020series_lake.streaming.manifest\u0020import\u0020LiveManifest
+from\u0020series_lake.streaming.releases\u0020import\u0020LatestValues,\u0020ReleaseLog
 
 
-def stream_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse series files as they land and append them to a table of all releases."""
-    job = ReleaseLog(spark, scratch_folder(spark, "releases"))
-    return job.catch_up(stream_dataset(spark, data_dir, "series_lines", spread_by=stretch_of_file()))
+def\u0020stream_series_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Parse\u0020series\u0020files\u0020as\u0020they\u0020land\u0020and\u0020append\u0020them\u0020to\u0020a\u0020table\u0020of\u0020all\u0020releases."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020ReleaseLog(spark,\u0020scratch_folder(spark,\u0020"releases"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"series_lines",\u0020spread_by=stretch_of_file()))
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest published value of every observation as snapshots arrive in any order."""
-    job = LatestValues(spark, scratch_folder(spark, "latest-values"))
-    return job.catch_up(stream_dataset(spark, data_dir, "series_lines"))
+def\u0020stream_latest_values(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keep\u0020the\u0020latest\u0020published\u0020value\u0020of\u0020every\u0020observation\u0020as\u0020snapshots\u0020arrive\u0020in\u0020any\u0020order."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020LatestValues(spark,\u0020scratch_folder(spark,\u0020"latest-values"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"series_lines"))
 
 
-def stream_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the current manifest up to date from late and redelivered writes."""
-    job = LiveManifest(spark, scratch_folder(spark, "manifest"))
-    return job.catch_up(stream_dataset(spark, data_dir, "manifest_log"))
+def\u0020stream_manifest(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keep\u0020the\u0020current\u0020manifest\u0020up\u0020to\u0020date\u0020from\u0020late\u0020and\u0020redelivered\u0020writes."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020LiveManifest(spark,\u0020scratch_folder(spark,\u0020"manifest"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"manifest_log"))
 
 
-def stream_ready_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each snapshot once all its required files have landed."""
-    job = ReadySnapshots(spark, scratch_folder(spark, "ready-snapshots"))
-    return job.catch_up(stream_dataset(spark, data_dir, "landing_objects"))
+def\u0020stream_ready_snapshots(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Announce\u0020each\u0020snapshot\u0020once\u0020all\u0020its\u0020required\u0020files\u0020have\u0020landed."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020ReadySnapshots(spark,\u0020scratch_folder(spark,\u0020"ready-snapshots"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"landing_objects"))
 
 
-def stream_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the best-year report current as observations arrive."""
-    job = LiveBestYear(spark, scratch_folder(spark, "best-year"))
-    return job.catch_up(stream_dataset(spark, data_dir, "observations"))
+def\u0020stream_best_year(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keep\u0020the\u0020best-year\u0020report\u0020current\u0020as\u0020observations\u0020arrive."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020LiveBestYear(spark,\u0020scratch_folder(spark,\u0020"best-year"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"observations"))
 
 
-def stream_fetch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a source host fails often within ten minutes."""
-    job = FetchAlerts(spark, scratch_folder(spark, "fetch-alerts"))
-    return job.catch_up(stream_dataset(spark, data_dir, "http_responses"))
+def\u0020stream_fetch_alerts(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Raise\u0020an\u0020alert\u0020when\u0020a\u0020source\u0020host\u0020fails\u0020often\u0020within\u0020ten\u0020minutes."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020FetchAlerts(spark,\u0020scratch_folder(spark,\u0020"fetch-alerts"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"http_responses"))
 
 
-def stream_unrecorded_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the landed objects that the manifest did not record within five minutes."""
-    job = UnrecordedObjects(spark, scratch_folder(spark, "unrecorded"), store_address())
-    return job.catch_up(
-        stream_dataset(spark, data_dir, "landing_objects"),
-        stream_dataset(spark, data_dir, "manifest_log"),
-    )
+def\u0020stream_unrecorded_objects(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Report\u0020the\u0020landed\u0020objects\u0020that\u0020the\u0020manifest\u0020did\u0020not\u0020record\u0020within\u0020five\u0020minutes."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020UnrecordedObjects(spark,\u0020scratch_folder(spark,\u0020"unrecorded"),\u0020store_address())
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream_dataset(spark,\u0020data_dir,\u0020"landing_objects"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream_dataset(spark,\u0020data_dir,\u0020"manifest_log"),
+\u0020\u0020\u0020\u0020)
 
 
-def stream_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group manifest writes into ingest runs per feed, showing their length and reruns."""
-    job = IngestRuns(spark, scratch_folder(spark, "ingest-runs"))
-    return job.catch_up(stream_dataset(spark, data_dir, "manifest_log"))
+def\u0020stream_ingest_runs(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Group\u0020manifest\u0020writes\u0020into\u0020ingest\u0020runs\u0020per\u0020feed,\u0020showing\u0020their\u0020length\u0020and\u0020reruns."""
+\u0020\u0020\u0020\u0020job\u0020=\u0020IngestRuns(spark,\u0020scratch_folder(spark,\u0020"ingest-runs"))
+\u0020\u0020\u0020\u0020return\u0020job.catch_up(stream_dataset(spark,\u0020data_dir,\u0020"manifest_log"))

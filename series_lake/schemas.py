@@ -1,36 +1,36 @@
-"""Schemas of the stored tables, as DDL text."""
+"""Schemas\u0020of\u0020the\u0020stored\u0020tables,\u0020as\u0020DDL\u0020text."""
 
-FEEDS = "feed string, kind string, url string, population_feed string"
-HTTP_RESPONSES = (
-    "url string, run_date date, attempt int, requested_at timestamp_ntz, elapsed_ms int, "
-    "status int, error_text string, body binary"
+FEEDS\u0020=\u0020"feed\u0020string,\u0020kind\u0020string,\u0020url\u0020string,\u0020population_feed\u0020string"
+HTTP_RESPONSES\u0020=\u0020(
+\u0020\u0020\u0020\u0020"url\u0020string,\u0020run_date\u0020date,\u0020attempt\u0020int,\u0020requested_at\u0020timestamp_ntz,\u0020elapsed_ms\u0020int,\u0020"
+\u0020\u0020\u0020\u0020"status\u0020int,\u0020error_text\u0020string,\u0020body\u0020binary"
 )
-LANDING_OBJECTS = "object_key string, size_bytes bigint, etag string, last_modified timestamp_ntz"
-FILE_LINES = "object_key string, line_no bigint, line string"
-FILE_CONTENTS = "object_key string, content string"
-MANIFEST_LOG = (
-    "seq bigint, source_path string, status string, notes string, env string, updated_at string"
+LANDING_OBJECTS\u0020=\u0020"object_key\u0020string,\u0020size_bytes\u0020bigint,\u0020etag\u0020string,\u0020last_modified\u0020timestamp_ntz"
+FILE_LINES\u0020=\u0020"object_key\u0020string,\u0020line_no\u0020bigint,\u0020line\u0020string"
+FILE_CONTENTS\u0020=\u0020"object_key\u0020string,\u0020content\u0020string"
+MANIFEST_LOG\u0020=\u0020(
+\u0020\u0020\u0020\u0020"seq\u0020bigint,\u0020source_path\u0020string,\u0020status\u0020string,\u0020notes\u0020string,\u0020env\u0020string,\u0020updated_at\u0020string"
 )
-OBSERVATIONS = "series_id string, period string, year int, value double"
-YEARLY_POPULATION = "year int, population bigint"
-SERIES_CATALOG = (
-    "series_id string, feed string, sector string, measure string, title string, "
-    "replaced_by string"
+OBSERVATIONS\u0020=\u0020"series_id\u0020string,\u0020period\u0020string,\u0020year\u0020int,\u0020value\u0020double"
+YEARLY_POPULATION\u0020=\u0020"year\u0020int,\u0020population\u0020bigint"
+SERIES_CATALOG\u0020=\u0020(
+\u0020\u0020\u0020\u0020"series_id\u0020string,\u0020feed\u0020string,\u0020sector\u0020string,\u0020measure\u0020string,\u0020title\u0020string,\u0020"
+\u0020\u0020\u0020\u0020"replaced_by\u0020string"
 )
 
-FEED_OBSERVATIONS = f"feed string, {OBSERVATIONS}"
-FEED_POPULATION = f"feed string, {YEARLY_POPULATION}"
+FEED_OBSERVATIONS\u0020=\u0020f"feed\u0020string,\u0020{OBSERVATIONS}"
+FEED_POPULATION\u0020=\u0020f"feed\u0020string,\u0020{YEARLY_POPULATION}"
 
-# The tables of a data folder, each stored as <name>.parquet.
-DATASETS = {
-    "feeds": FEEDS,
-    "http_responses": HTTP_RESPONSES,
-    "landing_objects": LANDING_OBJECTS,
-    "series_lines": FILE_LINES,
-    "population_docs": FILE_CONTENTS,
-    "manifest_log": MANIFEST_LOG,
-    "observations": OBSERVATIONS,
-    "yearly_population": YEARLY_POPULATION,
-    "series_catalog": SERIES_CATALOG,
-    "report_files": FILE_CONTENTS,
+#\u0020The\u0020tables\u0020of\u0020a\u0020data\u0020folder,\u0020each\u0020stored\u0020as\u0020<name>.parquet.
+DATASETS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"feeds":\u0020FEEDS,
+\u0020\u0020\u0020\u0020"http_responses":\u0020HTTP_RESPONSES,
+\u0020\u0020\u0020\u0020"landing_objects":\u0020LANDING_OBJECTS,
+\u0020\u0020\u0020\u0020"series_lines":\u0020FILE_LINES,
+\u0020\u0020\u0020\u0020"population_docs":\u0020FILE_CONTENTS,
+\u0020\u0020\u0020\u0020"manifest_log":\u0020MANIFEST_LOG,
+\u0020\u0020\u0020\u0020"observations":\u0020OBSERVATIONS,
+\u0020\u0020\u0020\u0020"yearly_population":\u0020YEARLY_POPULATION,
+\u0020\u0020\u0020\u0020"series_catalog":\u0020SERIES_CATALOG,
+\u0020\u0020\u0020\u0020"report_files":\u0020FILE_CONTENTS,
 }

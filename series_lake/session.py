@@ -1,48 +1,48 @@
-"""A Spark session set up for the jobs of this package."""
+"""A\u0020Spark\u0020session\u0020set\u0020up\u0020for\u0020the\u0020jobs\u0020of\u0020this\u0020package."""
 
-from collections.abc import Mapping
+from\u0020collections.abc\u0020import\u0020Mapping
 
-from pyspark.sql import SparkSession
+from\u0020pyspark.sql\u0020import\u0020SparkSession
 
-# Results do not depend on these settings; any session will do.
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # The jobs consist of many short queries; these three cut the fixed cost of each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
+#\u0020Results\u0020do\u0020not\u0020depend\u0020on\u0020these\u0020settings;\u0020any\u0020session\u0020will\u0020do.
+_SETTINGS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"spark.sql.session.timeZone":\u0020"UTC",
+\u0020\u0020\u0020\u0020"spark.sql.adaptive.enabled":\u0020"true",
+\u0020\u0020\u0020\u0020"spark.sql.adaptive.skewJoin.enabled":\u0020"true",
+\u0020\u0020\u0020\u0020"spark.sql.adaptive.forceOptimizeSkewedJoin":\u0020"true",
+\u0020\u0020\u0020\u0020"spark.sql.adaptive.coalescePartitions.minPartitionSize":\u0020"128k",
+\u0020\u0020\u0020\u0020"spark.checkpoint.compress":\u0020"true",
+\u0020\u0020\u0020\u0020"spark.cleaner.referenceTracking.cleanCheckpoints":\u0020"true",
+\u0020\u0020\u0020\u0020"spark.ui.enabled":\u0020"false",
+\u0020\u0020\u0020\u0020"spark.ui.showConsoleProgress":\u0020"false",
+\u0020\u0020\u0020\u0020#\u0020The\u0020jobs\u0020consist\u0020of\u0020many\u0020short\u0020queries;\u0020these\u0020three\u0020cut\u0020the\u0020fixed\u0020cost\u0020of\u0020each.
+\u0020\u0020\u0020\u0020"spark.python.sql.dataFrameDebugging.enabled":\u0020"false",
+\u0020\u0020\u0020\u0020"spark.sql.artifact.isolation.enabled":\u0020"false",
+\u0020\u0020\u0020\u0020"spark.sql.codegen.cache.maxEntries":\u0020"1000",
 }
-# These default to hundreds of tasks; on one machine, a task per core is quicker.
-_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-# Stream state is never dropped, so on a cluster it must not live on the heap.
-ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+#\u0020These\u0020default\u0020to\u0020hundreds\u0020of\u0020tasks;\u0020on\u0020one\u0020machine,\u0020a\u0020task\u0020per\u0020core\u0020is\u0020quicker.
+_TASK_COUNTS\u0020=\u0020("spark.sql.shuffle.partitions",\u0020"spark.sql.sources.parallelPartitionDiscovery.parallelism")
+#\u0020Stream\u0020state\u0020is\u0020never\u0020dropped,\u0020so\u0020on\u0020a\u0020cluster\u0020it\u0020must\u0020not\u0020live\u0020on\u0020the\u0020heap.
+ON_DISK_STATE\u0020=\u0020{
+\u0020\u0020\u0020\u0020"spark.sql.streaming.stateStore.providerClass":\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled":\u0020"true",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Create a session. Leave ``master`` out to take the one given to ``spark-submit``."""
-    builder = SparkSession.builder.appName("series-lake")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    context = spark.sparkContext
-    on_one_machine = context.master.startswith("local")
-    defaults = dict.fromkeys(_TASK_COUNTS, context.defaultParallelism) if on_one_machine else ON_DISK_STATE
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+def\u0020build_session(
+\u0020\u0020\u0020\u0020master:\u0020str\u0020|\u0020None\u0020=\u0020None,\u0020settings:\u0020Mapping[str,\u0020str]\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020SparkSession:
+\u0020\u0020\u0020\u0020"""Create\u0020a\u0020session.\u0020Leave\u0020``master``\u0020out\u0020to\u0020take\u0020the\u0020one\u0020given\u0020to\u0020``spark-submit``."""
+\u0020\u0020\u0020\u0020builder\u0020=\u0020SparkSession.builder.appName("series-lake")
+\u0020\u0020\u0020\u0020if\u0020master:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020builder\u0020=\u0020builder.master(master)
+\u0020\u0020\u0020\u0020spark\u0020=\u0020builder.config(map={**_SETTINGS,\u0020**(settings\u0020or\u0020{})}).getOrCreate()
+\u0020\u0020\u0020\u0020context\u0020=\u0020spark.sparkContext
+\u0020\u0020\u0020\u0020on_one_machine\u0020=\u0020context.master.startswith("local")
+\u0020\u0020\u0020\u0020defaults\u0020=\u0020dict.fromkeys(_TASK_COUNTS,\u0020context.defaultParallelism)\u0020if\u0020on_one_machine\u0020else\u0020ON_DISK_STATE
+\u0020\u0020\u0020\u0020for\u0020name,\u0020value\u0020in\u0020defaults.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020spark.conf.get(name,\u0020None)\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)
+\u0020\u0020\u0020\u0020return\u0020spark

@@ -1 +1 @@
-"""Readers and writers: the web, the landing store, Parquet tables and CSV reports."""
+"""Readers\u0020and\u0020writers:\u0020the\u0020web,\u0020the\u0020landing\u0020store,\u0020Parquet\u0020tables\u0020and\u0020CSV\u0020reports."""

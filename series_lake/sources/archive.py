@@ -1,49 +1,49 @@
-"""Files archived as table rows, and their way back to files.
+"""Files\u0020archived\u0020as\u0020table\u0020rows,\u0020and\u0020their\u0020way\u0020back\u0020to\u0020files.
 
-A table of lines is compact and quick to scan, so the jobs on the whole history read that. The jobs
-that read folders can be rerun on restored files.
+A\u0020table\u0020of\u0020lines\u0020is\u0020compact\u0020and\u0020quick\u0020to\u0020scan,\u0020so\u0020the\u0020jobs\u0020on\u0020the\u0020whole\u0020history\u0020read\u0020that.\u0020The\u0020jobs
+that\u0020read\u0020folders\u0020can\u0020be\u0020rerun\u0020on\u0020restored\u0020files.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.execution import as_lookup, materialize, spread
-from series_lake.sources.objects import store_objects
-from series_lake.sources.text_files import scan_lines
+from\u0020series_lake.execution\u0020import\u0020as_lookup,\u0020materialize,\u0020spread
+from\u0020series_lake.sources.objects\u0020import\u0020store_objects
+from\u0020series_lake.sources.text_files\u0020import\u0020scan_lines
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE\u0020=\u0020500_000
 
 
-def numbered_lines(listing: DataFrame, root: str) -> DataFrame:
-    """``object_key, line_no, line`` for the listed text files, with lines numbered from 1.
+def\u0020numbered_lines(listing:\u0020DataFrame,\u0020root:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``object_key,\u0020line_no,\u0020line``\u0020for\u0020the\u0020listed\u0020text\u0020files,\u0020with\u0020lines\u0020numbered\u0020from\u00201.
 
-    Each split numbers its own lines, and a table with a row per split says how many come before.
-    """
-    # Row ids depend on how the scan was planned, so they are fixed before they are used twice.
-    lines = materialize(scan_lines(listing, root))
-    splits = lines.groupBy("object_key", "split").agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_id")
-    )
-    last_line = F.sum("n_lines").over(Window.partitionBy("object_key").orderBy("split"))
-    shifts = splits.select("object_key", "split", (last_line - F.col("last_id")).alias("shift"))
-    return lines.join(as_lookup(shifts), ["object_key", "split"]).select(
-        "object_key", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
-    )
+\u0020\u0020\u0020\u0020Each\u0020split\u0020numbers\u0020its\u0020own\u0020lines,\u0020and\u0020a\u0020table\u0020with\u0020a\u0020row\u0020per\u0020split\u0020says\u0020how\u0020many\u0020come\u0020before.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020#\u0020Row\u0020ids\u0020depend\u0020on\u0020how\u0020the\u0020scan\u0020was\u0020planned,\u0020so\u0020they\u0020are\u0020fixed\u0020before\u0020they\u0020are\u0020used\u0020twice.
+\u0020\u0020\u0020\u0020lines\u0020=\u0020materialize(scan_lines(listing,\u0020root))
+\u0020\u0020\u0020\u0020splits\u0020=\u0020lines.groupBy("object_key",\u0020"split").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_lines"),\u0020F.max("row_id").alias("last_id")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020last_line\u0020=\u0020F.sum("n_lines").over(Window.partitionBy("object_key").orderBy("split"))
+\u0020\u0020\u0020\u0020shifts\u0020=\u0020splits.select("object_key",\u0020"split",\u0020(last_line\u0020-\u0020F.col("last_id")).alias("shift"))
+\u0020\u0020\u0020\u0020return\u0020lines.join(as_lookup(shifts),\u0020["object_key",\u0020"split"]).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key",\u0020(F.col("row_id")\u0020+\u0020F.col("shift")).alias("line_no"),\u0020"line"
+\u0020\u0020\u0020\u0020)
 
 
-def restore_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write ``object_key, line_no, line`` rows out as text files under their keys.
+def\u0020restore_lines(lines:\u0020DataFrame,\u0020root:\u0020str,\u0020lines_per_piece:\u0020int\u0020=\u0020LINES_PER_PIECE)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Write\u0020``object_key,\u0020line_no,\u0020line``\u0020rows\u0020out\u0020as\u0020text\u0020files\u0020under\u0020their\u0020keys.
 
-    A long file is written in pieces by many tasks, so that none has to hold all of it.
-    """
-    pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    body = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    keys = ["object_key", "piece"]
-    store_objects(spread(pieces, *keys).groupBy(*keys).agg(body.alias("body")), root)
+\u0020\u0020\u0020\u0020A\u0020long\u0020file\u0020is\u0020written\u0020in\u0020pieces\u0020by\u0020many\u0020tasks,\u0020so\u0020that\u0020none\u0020has\u0020to\u0020hold\u0020all\u0020of\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020pieces\u0020=\u0020lines.withColumn("piece",\u0020F.floor(F.col("line_no")\u0020/\u0020lines_per_piece))
+\u0020\u0020\u0020\u0020in_order\u0020=\u0020F.sort_array(F.collect_list(F.struct("line_no",\u0020"line")))["line"]
+\u0020\u0020\u0020\u0020body\u0020=\u0020F.concat(F.array_join(in_order,\u0020"\n"),\u0020F.lit("\n")).cast("binary")
+\u0020\u0020\u0020\u0020keys\u0020=\u0020["object_key",\u0020"piece"]
+\u0020\u0020\u0020\u0020store_objects(spread(pieces,\u0020*keys).groupBy(*keys).agg(body.alias("body")),\u0020root)
 
 
-def restore_documents(documents: DataFrame, root: str) -> None:
-    """Write ``object_key, content`` rows out as files under their keys."""
-    body = F.col("content").cast("binary")
-    store_objects(spread(documents, "object_key").select("object_key", body.alias("body")), root)
+def\u0020restore_documents(documents:\u0020DataFrame,\u0020root:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Write\u0020``object_key,\u0020content``\u0020rows\u0020out\u0020as\u0020files\u0020under\u0020their\u0020keys."""
+\u0020\u0020\u0020\u0020body\u0020=\u0020F.col("content").cast("binary")
+\u0020\u0020\u0020\u0020store_objects(spread(documents,\u0020"object_key").select("object_key",\u0020body.alias("body")),\u0020root)

@@ -1,58 +1,58 @@
-"""Fetched bodies of any size.
+"""Fetched\u0020bodies\u0020of\u0020any\u0020size.
 
-A small body travels in its row, as ``body``. A large one is streamed to a file in a shared folder,
-and its row has only ``spool``, which says where the file is and what it holds.
+A\u0020small\u0020body\u0020travels\u0020in\u0020its\u0020row,\u0020as\u0020``body``.\u0020A\u0020large\u0020one\u0020is\u0020streamed\u0020to\u0020a\u0020file\u0020in\u0020a\u0020shared\u0020folder,
+and\u0020its\u0020row\u0020has\u0020only\u0020``spool``,\u0020which\u0020says\u0020where\u0020the\u0020file\u0020is\u0020and\u0020what\u0020it\u0020holds.
 """
 
-import hashlib
-import posixpath
-import uuid
-from collections.abc import Iterable
-from itertools import chain
+import\u0020hashlib
+import\u0020posixpath
+import\u0020uuid
+from\u0020collections.abc\u0020import\u0020Iterable
+from\u0020itertools\u0020import\u0020chain
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.sources.object_paths import open_root
+from\u0020series_lake.sources.object_paths\u0020import\u0020open_root
 
-SPOOL_TYPE = "struct<uri: string, n_bytes: bigint, sha256: string>"
+SPOOL_TYPE\u0020=\u0020"struct<uri:\u0020string,\u0020n_bytes:\u0020bigint,\u0020sha256:\u0020string>"
 
 
-def body_size() -> Column:
-    """The number of bytes of a row's body, wherever it is."""
-    return F.coalesce("spool.n_bytes", F.octet_length("body"))
+def\u0020body_size()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020bytes\u0020of\u0020a\u0020row's\u0020body,\u0020wherever\u0020it\u0020is."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce("spool.n_bytes",\u0020F.octet_length("body"))
 
 
-def body_sha256() -> Column:
-    """The checksum of a row's body, wherever it is."""
-    return F.coalesce("spool.sha256", F.sha2("body", 256))
+def\u0020body_sha256()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020checksum\u0020of\u0020a\u0020row's\u0020body,\u0020wherever\u0020it\u0020is."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce("spool.sha256",\u0020F.sha2("body",\u0020256))
 
 
-def receive_body(chunks: Iterable[bytes], spool_uri: str | None, max_row_bytes: int) -> dict:
-    """In a task: the ``body`` field of a row, or its ``spool`` field once the chunks grow too large."""
-    chunks, held = iter(chunks), bytearray()
-    for chunk in chunks:
-        held += chunk
-        if spool_uri and len(held) > max_row_bytes:
-            return {"spool": _spool(chain([held], chunks), f"{spool_uri}/{uuid.uuid4().hex}")}
-    return {"body": bytes(held)}
+def\u0020receive_body(chunks:\u0020Iterable[bytes],\u0020spool_uri:\u0020str\u0020|\u0020None,\u0020max_row_bytes:\u0020int)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020"""In\u0020a\u0020task:\u0020the\u0020``body``\u0020field\u0020of\u0020a\u0020row,\u0020or\u0020its\u0020``spool``\u0020field\u0020once\u0020the\u0020chunks\u0020grow\u0020too\u0020large."""
+\u0020\u0020\u0020\u0020chunks,\u0020held\u0020=\u0020iter(chunks),\u0020bytearray()
+\u0020\u0020\u0020\u0020for\u0020chunk\u0020in\u0020chunks:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020held\u0020+=\u0020chunk
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020spool_uri\u0020and\u0020len(held)\u0020>\u0020max_row_bytes:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{"spool":\u0020_spool(chain([held],\u0020chunks),\u0020f"{spool_uri}/{uuid.uuid4().hex}")}
+\u0020\u0020\u0020\u0020return\u0020{"body":\u0020bytes(held)}
 
 
-def open_body(body: pa.BinaryScalar, spool: dict | None) -> pa.NativeFile:
-    """In a task: a row's body as a file."""
-    if spool is None:
-        return pa.BufferReader(body.as_buffer())
-    files, path = open_root(spool["uri"])
-    return files.open_input_file(path)
+def\u0020open_body(body:\u0020pa.BinaryScalar,\u0020spool:\u0020dict\u0020|\u0020None)\u0020->\u0020pa.NativeFile:
+\u0020\u0020\u0020\u0020"""In\u0020a\u0020task:\u0020a\u0020row's\u0020body\u0020as\u0020a\u0020file."""
+\u0020\u0020\u0020\u0020if\u0020spool\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020pa.BufferReader(body.as_buffer())
+\u0020\u0020\u0020\u0020files,\u0020path\u0020=\u0020open_root(spool["uri"])
+\u0020\u0020\u0020\u0020return\u0020files.open_input_file(path)
 
 
-def _spool(chunks: Iterable[bytes], uri: str) -> dict:
-    files, path = open_root(uri)
-    files.create_dir(posixpath.dirname(path))
-    digest = hashlib.sha256()
-    with files.open_output_stream(path, compression=None) as stream:
-        for chunk in chunks:
-            digest.update(chunk)
-            stream.write(chunk)
-        return {"uri": uri, "n_bytes": stream.tell(), "sha256": digest.hexdigest()}
+def\u0020_spool(chunks:\u0020Iterable[bytes],\u0020uri:\u0020str)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020files,\u0020path\u0020=\u0020open_root(uri)
+\u0020\u0020\u0020\u0020files.create_dir(posixpath.dirname(path))
+\u0020\u0020\u0020\u0020digest\u0020=\u0020hashlib.sha256()
+\u0020\u0020\u0020\u0020with\u0020files.open_output_stream(path,\u0020compression=None)\u0020as\u0020stream:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020chunk\u0020in\u0020chunks:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020digest.update(chunk)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.write(chunk)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{"uri":\u0020uri,\u0020"n_bytes":\u0020stream.tell(),\u0020"sha256":\u0020digest.hexdigest()}

@@ -1,33 +1,33 @@
-"""The named tables of a data folder, read with their declared schemas."""
+"""The\u0020named\u0020tables\u0020of\u0020a\u0020data\u0020folder,\u0020read\u0020with\u0020their\u0020declared\u0020schemas."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
 
-from series_lake import schemas
-from series_lake.execution import is_small
-from series_lake.sources.folders import Folder
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.execution\u0020import\u0020is_small
+from\u0020series_lake.sources.folders\u0020import\u0020Folder
 
-_BATCH_BYTES_PER_CORE = 512 << 20
+_BATCH_BYTES_PER_CORE\u0020=\u0020512\u0020<<\u002020
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of them."""
-    return spark.read.schema(schemas.DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+def\u0020read_dataset(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020``<data_dir>/<name>.parquet``,\u0020which\u0020is\u0020one\u0020file\u0020or\u0020a\u0020folder\u0020of\u0020them."""
+\u0020\u0020\u0020\u0020return\u0020spark.read.schema(schemas.DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Column | None = None
-) -> DataFrame:
-    """Read the same table as a stream of its files, in batches sized for the cluster.
+def\u0020stream_dataset(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020name:\u0020str,\u0020spread_by:\u0020Column\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020the\u0020same\u0020table\u0020as\u0020a\u0020stream\u0020of\u0020its\u0020files,\u0020in\u0020batches\u0020sized\u0020for\u0020the\u0020cluster.
 
-    A table too small to give every core a split is dealt out by the key ``spread_by``.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    if Folder(spark, path).is_file():
-        # A file stream accepts a folder or a glob pattern, but no plain file name.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    cores = spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schemas.DATASETS[name])
-    stream = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE).parquet(path)
-    if spread_by is not None and is_small(read_dataset(spark, data_dir, name)):
-        return stream.repartition(cores, spread_by)
-    return stream
+\u0020\u0020\u0020\u0020A\u0020table\u0020too\u0020small\u0020to\u0020give\u0020every\u0020core\u0020a\u0020split\u0020is\u0020dealt\u0020out\u0020by\u0020the\u0020key\u0020``spread_by``.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020path\u0020=\u0020f"{data_dir}/{name}.parquet"
+\u0020\u0020\u0020\u0020if\u0020Folder(spark,\u0020path).is_file():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020A\u0020file\u0020stream\u0020accepts\u0020a\u0020folder\u0020or\u0020a\u0020glob\u0020pattern,\u0020but\u0020no\u0020plain\u0020file\u0020name.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020f"{data_dir}/{{{name}.parquet}}"
+\u0020\u0020\u0020\u0020cores\u0020=\u0020spark.sparkContext.defaultParallelism
+\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.readStream.schema(schemas.DATASETS[name])
+\u0020\u0020\u0020\u0020stream\u0020=\u0020reader.option("maxBytesPerTrigger",\u0020cores\u0020*\u0020_BATCH_BYTES_PER_CORE).parquet(path)
+\u0020\u0020\u0020\u0020if\u0020spread_by\u0020is\u0020not\u0020None\u0020and\u0020is_small(read_dataset(spark,\u0020data_dir,\u0020name)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020stream.repartition(cores,\u0020spread_by)
+\u0020\u0020\u0020\u0020return\u0020stream

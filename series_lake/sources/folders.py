@@ -1,51 +1,51 @@
-"""Questions about single folders, put to the same file system that Spark reads and writes."""
+"""Questions\u0020about\u0020single\u0020folders,\u0020put\u0020to\u0020the\u0020same\u0020file\u0020system\u0020that\u0020Spark\u0020reads\u0020and\u0020writes."""
 
-from pyspark.sql import SparkSession
+from\u0020pyspark.sql\u0020import\u0020SparkSession
 
-_OPEN_COST_BYTES = 128 << 10
+_OPEN_COST_BYTES\u0020=\u0020128\u0020<<\u002010
 
 
-class Folder:
-    """A path on any file system that the session is configured for."""
+class\u0020Folder:
+\u0020\u0020\u0020\u0020"""A\u0020path\u0020on\u0020any\u0020file\u0020system\u0020that\u0020the\u0020session\u0020is\u0020configured\u0020for."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._spark\u0020=\u0020spark
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.path\u0020=\u0020path.rstrip("/")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._location\u0020=\u0020spark._jvm.org.apache.hadoop.fs.Path(path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._files\u0020=\u0020self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+\u0020\u0020\u0020\u0020def\u0020__truediv__(self,\u0020name:\u0020str)\u0020->\u0020"Folder":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Folder(self._spark,\u0020f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded URI, which means the same on every machine."""
-        return self._files.makeQualified(self._location).toUri().toString().rstrip("/")
+\u0020\u0020\u0020\u0020def\u0020uri(self)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020absolute,\u0020percent-encoded\u0020URI,\u0020which\u0020means\u0020the\u0020same\u0020on\u0020every\u0020machine."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._files.makeQualified(self._location).toUri().toString().rstrip("/")
 
-    def exists(self) -> bool:
-        """Whether anything lies at this path."""
-        return self._files.exists(self._location)
+\u0020\u0020\u0020\u0020def\u0020exists(self)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Whether\u0020anything\u0020lies\u0020at\u0020this\u0020path."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._files.exists(self._location)
 
-    def is_file(self) -> bool:
-        """Whether the path names a single file."""
-        return self._files.isFile(self._location)
+\u0020\u0020\u0020\u0020def\u0020is_file(self)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Whether\u0020the\u0020path\u0020names\u0020a\u0020single\u0020file."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._files.isFile(self._location)
 
-    def is_complete(self) -> bool:
-        """Whether :meth:`mark_complete` was called, so that a write here is known to be whole."""
-        return (self / "_COMPLETE").exists()
+\u0020\u0020\u0020\u0020def\u0020is_complete(self)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Whether\u0020:meth:`mark_complete`\u0020was\u0020called,\u0020so\u0020that\u0020a\u0020write\u0020here\u0020is\u0020known\u0020to\u0020be\u0020whole."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(self\u0020/\u0020"_COMPLETE").exists()
 
-    def mark_complete(self) -> None:
-        """Record that everything has been written. Table readers ignore the marker."""
-        self._files.create((self / "_COMPLETE")._location).close()
+\u0020\u0020\u0020\u0020def\u0020mark_complete(self)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Record\u0020that\u0020everything\u0020has\u0020been\u0020written.\u0020Table\u0020readers\u0020ignore\u0020the\u0020marker."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._files.create((self\u0020/\u0020"_COMPLETE")._location).close()
 
-    def read_cost(self) -> int:
-        """The bytes below this path, plus an allowance for opening each file."""
-        if not self.exists():
-            return 0
-        summary = self._files.getContentSummary(self._location)
-        return summary.getLength() + summary.getFileCount() * _OPEN_COST_BYTES
+\u0020\u0020\u0020\u0020def\u0020read_cost(self)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020bytes\u0020below\u0020this\u0020path,\u0020plus\u0020an\u0020allowance\u0020for\u0020opening\u0020each\u0020file."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020self.exists():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summary\u0020=\u0020self._files.getContentSummary(self._location)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020summary.getLength()\u0020+\u0020summary.getFileCount()\u0020*\u0020_OPEN_COST_BYTES
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the ``<column>=<value>`` subfolders, sorted as text."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(value for name, _, value in names if name == column)
+\u0020\u0020\u0020\u0020def\u0020partition_values(self,\u0020column:\u0020str)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020values\u0020of\u0020the\u0020``<column>=<value>``\u0020subfolders,\u0020sorted\u0020as\u0020text."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020entries\u0020=\u0020self._files.listStatus(self._location)\u0020if\u0020self.exists()\u0020else\u0020[]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020names\u0020=\u0020(entry.getPath().getName().partition("=")\u0020for\u0020entry\u0020in\u0020entries)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sorted(value\u0020for\u0020name,\u0020_,\u0020value\u0020in\u0020names\u0020if\u0020name\u0020==\u0020column)

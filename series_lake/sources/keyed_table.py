@@ -1,69 +1,69 @@
-"""Upserts on plain Parquet: changes are appended, and merged when the table is read."""
+"""Upserts\u0020on\u0020plain\u0020Parquet:\u0020changes\u0020are\u0020appended,\u0020and\u0020merged\u0020when\u0020the\u0020table\u0020is\u0020read."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from\u0020collections.abc\u0020import\u0020Callable
+from\u0020dataclasses\u0020import\u0020dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from series_lake.sources.folders import Folder
-from series_lake.sources.tables import empty_table
+from\u0020series_lake.sources.folders\u0020import\u0020Folder
+from\u0020series_lake.sources.tables\u0020import\u0020empty_table
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A stored table with one current row per key, for one writer at a time.
+class\u0020KeyedTable:
+\u0020\u0020\u0020\u0020"""A\u0020stored\u0020table\u0020with\u0020one\u0020current\u0020row\u0020per\u0020key,\u0020for\u0020one\u0020writer\u0020at\u0020a\u0020time.
 
-    ``merge`` reduces rows to one per key. It must not care about their order, about repeats, or
-    whether some were merged before. Then a batch can arrive late, or again after a stop, and an
-    upsert costs only as much as its batch.
+\u0020\u0020\u0020\u0020``merge``\u0020reduces\u0020rows\u0020to\u0020one\u0020per\u0020key.\u0020It\u0020must\u0020not\u0020care\u0020about\u0020their\u0020order,\u0020about\u0020repeats,\u0020or
+\u0020\u0020\u0020\u0020whether\u0020some\u0020were\u0020merged\u0020before.\u0020Then\u0020a\u0020batch\u0020can\u0020arrive\u0020late,\u0020or\u0020again\u0020after\u0020a\u0020stop,\u0020and\u0020an
+\u0020\u0020\u0020\u0020upsert\u0020costs\u0020only\u0020as\u0020much\u0020as\u0020its\u0020batch.
 
-    Once the changes outweigh the merged base, both are folded into the base of a new generation.
-    Earlier generations stay in place for running readers; the store's retention rule clears them.
-    """
+\u0020\u0020\u0020\u0020Once\u0020the\u0020changes\u0020outweigh\u0020the\u0020merged\u0020base,\u0020both\u0020are\u0020folded\u0020into\u0020the\u0020base\u0020of\u0020a\u0020new\u0020generation.
+\u0020\u0020\u0020\u0020Earlier\u0020generations\u0020stay\u0020in\u0020place\u0020for\u0020running\u0020readers;\u0020the\u0020store's\u0020retention\u0020rule\u0020clears\u0020them.
+\u0020\u0020\u0020\u0020"""
 
-    spark: SparkSession
-    path: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame]
-    min_compaction_bytes: int = 64 << 20
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession
+\u0020\u0020\u0020\u0020path:\u0020str
+\u0020\u0020\u0020\u0020schema:\u0020str
+\u0020\u0020\u0020\u0020merge:\u0020Callable[[DataFrame],\u0020DataFrame]
+\u0020\u0020\u0020\u0020min_compaction_bytes:\u0020int\u0020=\u002064\u0020<<\u002020
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch into the table. One with many rows per key is best merged beforehand.
+\u0020\u0020\u0020\u0020def\u0020upsert(self,\u0020rows:\u0020DataFrame,\u0020batch_id:\u0020int\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Merge\u0020a\u0020batch\u0020into\u0020the\u0020table.\u0020One\u0020with\u0020many\u0020rows\u0020per\u0020key\u0020is\u0020best\u0020merged\u0020beforehand.
 
-        A stream passes its ``batch_id``, so that a batch it runs again replaces its own files.
-        """
-        generation = self._generation(self._current())
-        changes = generation / "changes"
-        if batch_id is None:
-            rows.write.mode("append").parquet(changes.path)
-        else:
-            rows.write.mode("overwrite").parquet(f"{changes.path}/batch={batch_id}")
-        if changes.read_cost() > max((generation / "base").read_cost(), self.min_compaction_bytes):
-            self.compact()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020A\u0020stream\u0020passes\u0020its\u0020``batch_id``,\u0020so\u0020that\u0020a\u0020batch\u0020it\u0020runs\u0020again\u0020replaces\u0020its\u0020own\u0020files.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020generation\u0020=\u0020self._generation(self._current())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020changes\u0020=\u0020generation\u0020/\u0020"changes"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020batch_id\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.write.mode("append").parquet(changes.path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.write.mode("overwrite").parquet(f"{changes.path}/batch={batch_id}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020changes.read_cost()\u0020>\u0020max((generation\u0020/\u0020"base").read_cost(),\u0020self.min_compaction_bytes):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.compact()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a table of some of the key columns."""
-        generation = self._generation(self._current())
-        if generation.exists():
-            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-            rows = reader.parquet(generation.path)
-        else:
-            rows = empty_table(self.spark, self.schema)
-        if matching is not None:
-            same_key = [rows[key].eqNullSafe(matching[key]) for key in matching.columns]
-            rows = rows.join(matching, same_key, "left_semi")
-        return self.merge(rows)
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020matching:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020current\u0020rows,\u0020or\u0020only\u0020those\u0020that\u0020match\u0020a\u0020table\u0020of\u0020some\u0020of\u0020the\u0020key\u0020columns."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020generation\u0020=\u0020self._generation(self._current())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020generation.exists():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reader\u0020=\u0020self.spark.read.schema(self.schema).option("recursiveFileLookup",\u0020True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020reader.parquet(generation.path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020empty_table(self.spark,\u0020self.schema)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020matching\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020same_key\u0020=\u0020[rows[key].eqNullSafe(matching[key])\u0020for\u0020key\u0020in\u0020matching.columns]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.join(matching,\u0020same_key,\u0020"left_semi")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.merge(rows)
 
-    def compact(self) -> None:
-        """Start a new generation from the current rows. Readers switch once it is complete."""
-        following = self._generation(self._current() + 1)
-        self.read().write.mode("overwrite").parquet((following / "base").path)
-        following.mark_complete()
+\u0020\u0020\u0020\u0020def\u0020compact(self)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Start\u0020a\u0020new\u0020generation\u0020from\u0020the\u0020current\u0020rows.\u0020Readers\u0020switch\u0020once\u0020it\u0020is\u0020complete."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020following\u0020=\u0020self._generation(self._current()\u0020+\u00201)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.read().write.mode("overwrite").parquet((following\u0020/\u0020"base").path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020following.mark_complete()
 
-    def _current(self) -> int:
-        numbers = map(int, Folder(self.spark, self.path).partition_values("generation"))
-        complete = (n for n in sorted(numbers, reverse=True) if self._generation(n).is_complete())
-        return next(complete, 0)
+\u0020\u0020\u0020\u0020def\u0020_current(self)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020numbers\u0020=\u0020map(int,\u0020Folder(self.spark,\u0020self.path).partition_values("generation"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020complete\u0020=\u0020(n\u0020for\u0020n\u0020in\u0020sorted(numbers,\u0020reverse=True)\u0020if\u0020self._generation(n).is_complete())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020next(complete,\u00200)
 
-    def _generation(self, number: int) -> Folder:
-        return Folder(self.spark, f"{self.path}/generation={number}")
+\u0020\u0020\u0020\u0020def\u0020_generation(self,\u0020number:\u0020int)\u0020->\u0020Folder:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Folder(self.spark,\u0020f"{self.path}/generation={number}")

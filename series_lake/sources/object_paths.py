@@ -1,58 +1,58 @@
-"""How object keys map to file paths and back.
+"""How\u0020object\u0020keys\u0020map\u0020to\u0020file\u0020paths\u0020and\u0020back.
 
-Ordinary keys are their own paths. Keys come from web pages and feed lists, so whatever could leave
-the root or act as a glob pattern is percent-encoded. A large text object may be stored as several
-pieces of whole lines: piece 0 lies at the key's path and the others beside it, with a suffix.
+Ordinary\u0020keys\u0020are\u0020their\u0020own\u0020paths.\u0020Keys\u0020come\u0020from\u0020web\u0020pages\u0020and\u0020feed\u0020lists,\u0020so\u0020whatever\u0020could\u0020leave
+the\u0020root\u0020or\u0020act\u0020as\u0020a\u0020glob\u0020pattern\u0020is\u0020percent-encoded.\u0020A\u0020large\u0020text\u0020object\u0020may\u0020be\u0020stored\u0020as\u0020several
+pieces\u0020of\u0020whole\u0020lines:\u0020piece\u00200\u0020lies\u0020at\u0020the\u0020key's\u0020path\u0020and\u0020the\u0020others\u0020beside\u0020it,\u0020with\u0020a\u0020suffix.
 """
 
-import re
-from urllib.parse import quote, unquote, urlsplit
+import\u0020re
+from\u0020urllib.parse\u0020import\u0020quote,\u0020unquote,\u0020urlsplit
 
-from pyarrow import fs
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyarrow\u0020import\u0020fs
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.text import after_first
+from\u0020series_lake.functions.text\u0020import\u0020after_first
 
-_PIECE = ";piece="
-_EMPTY_OR_DOT_SEGMENT = re.compile(r"(?<![^/])(?:/|\.(?=\.?(?:/|$)))|/$")
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_PIECE\u0020=\u0020";piece="
+_EMPTY_OR_DOT_SEGMENT\u0020=\u0020re.compile(r"(?<![^/])(?:/|\.(?=\.?(?:/|$)))|/$")
+_ARROW_SCHEMES\u0020=\u0020{"s3a":\u0020"s3",\u0020"s3n":\u0020"s3"}
 
 
-def path_of(key: str, piece: int = 0) -> str:
-    """The path of an object, relative to the root."""
-    path = _EMPTY_OR_DOT_SEGMENT.sub(lambda found: f"%{ord(found[0]):02X}", quote(key, safe="/="))
-    return f"{path}{_PIECE}{piece}" if piece else path
+def\u0020path_of(key:\u0020str,\u0020piece:\u0020int\u0020=\u00200)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020path\u0020of\u0020an\u0020object,\u0020relative\u0020to\u0020the\u0020root."""
+\u0020\u0020\u0020\u0020path\u0020=\u0020_EMPTY_OR_DOT_SEGMENT.sub(lambda\u0020found:\u0020f"%{ord(found[0]):02X}",\u0020quote(key,\u0020safe="/="))
+\u0020\u0020\u0020\u0020return\u0020f"{path}{_PIECE}{piece}"\u0020if\u0020piece\u0020else\u0020path
 
 
-def key_of(path: str) -> str:
-    """The key of the object that a relative path belongs to."""
-    return unquote(path.partition(_PIECE)[0])
+def\u0020key_of(path:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020key\u0020of\u0020the\u0020object\u0020that\u0020a\u0020relative\u0020path\u0020belongs\u0020to."""
+\u0020\u0020\u0020\u0020return\u0020unquote(path.partition(_PIECE)[0])
 
 
-def scanned_key(root_uri: str) -> Column:
-    """In a Spark file scan below ``root_uri``, the key of the object that a row came from."""
-    root = urlsplit(root_uri)
-    uri = F.col("_metadata.file_path")
-    path = F.substring_index(after_first(uri, f"{root.netloc}{root.path}/"), _PIECE, 1)
-    # The scan percent-encodes the path once more.
-    return F.when(uri.contains("%"), _unquote(_unquote(path))).otherwise(path)
+def\u0020scanned_key(root_uri:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""In\u0020a\u0020Spark\u0020file\u0020scan\u0020below\u0020``root_uri``,\u0020the\u0020key\u0020of\u0020the\u0020object\u0020that\u0020a\u0020row\u0020came\u0020from."""
+\u0020\u0020\u0020\u0020root\u0020=\u0020urlsplit(root_uri)
+\u0020\u0020\u0020\u0020uri\u0020=\u0020F.col("_metadata.file_path")
+\u0020\u0020\u0020\u0020path\u0020=\u0020F.substring_index(after_first(uri,\u0020f"{root.netloc}{root.path}/"),\u0020_PIECE,\u00201)
+\u0020\u0020\u0020\u0020#\u0020The\u0020scan\u0020percent-encodes\u0020the\u0020path\u0020once\u0020more.
+\u0020\u0020\u0020\u0020return\u0020F.when(uri.contains("%"),\u0020_unquote(_unquote(path))).otherwise(path)
 
 
-def piece_of(path: Column | str) -> Column:
-    """The number of the piece that lies at a path."""
-    suffix = F.regexp_extract(path, rf"{_PIECE}(-?\d+)$", 1)
-    return F.coalesce(suffix.try_cast("bigint"), F.lit(0))
+def\u0020piece_of(path:\u0020Column\u0020|\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020the\u0020piece\u0020that\u0020lies\u0020at\u0020a\u0020path."""
+\u0020\u0020\u0020\u0020suffix\u0020=\u0020F.regexp_extract(path,\u0020rf"{_PIECE}(-?\d+)$",\u00201)
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(suffix.try_cast("bigint"),\u0020F.lit(0))
 
 
-def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and base path through which a task reaches the root."""
-    root = urlsplit(root_uri)
-    if root.scheme == "file":
-        return fs.LocalFileSystem(), unquote(root.path)
-    scheme = _ARROW_SCHEMES.get(root.scheme, root.scheme)
-    return fs.FileSystem.from_uri(root._replace(scheme=scheme).geturl())
+def\u0020open_root(root_uri:\u0020str)\u0020->\u0020tuple[fs.FileSystem,\u0020str]:
+\u0020\u0020\u0020\u0020"""The\u0020file\u0020system\u0020and\u0020base\u0020path\u0020through\u0020which\u0020a\u0020task\u0020reaches\u0020the\u0020root."""
+\u0020\u0020\u0020\u0020root\u0020=\u0020urlsplit(root_uri)
+\u0020\u0020\u0020\u0020if\u0020root.scheme\u0020==\u0020"file":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020fs.LocalFileSystem(),\u0020unquote(root.path)
+\u0020\u0020\u0020\u0020scheme\u0020=\u0020_ARROW_SCHEMES.get(root.scheme,\u0020root.scheme)
+\u0020\u0020\u0020\u0020return\u0020fs.FileSystem.from_uri(root._replace(scheme=scheme).geturl())
 
 
-def _unquote(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def\u0020_unquote(text:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(F.try_url_decode(F.replace(text,\u0020F.lit("+"),\u0020F.lit("%2B"))),\u0020text)

@@ -1,160 +1,160 @@
-"""A folder tree used as an object store, written and listed by the executors.
+"""A\u0020folder\u0020tree\u0020used\u0020as\u0020an\u0020object\u0020store,\u0020written\u0020and\u0020listed\u0020by\u0020the\u0020executors.
 
-Spark has no sink for files with given names, and its ``binaryFile`` source overlooks empty files,
-so tasks do both through Arrow's file systems.
+Spark\u0020has\u0020no\u0020sink\u0020for\u0020files\u0020with\u0020given\u0020names,\u0020and\u0020its\u0020``binaryFile``\u0020source\u0020overlooks\u0020empty\u0020files,
+so\u0020tasks\u0020do\u0020both\u0020through\u0020Arrow's\u0020file\u0020systems.
 """
 
-import hashlib
-import posixpath
-import shutil
-import uuid
-from collections import deque
-from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
-from functools import partial
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from series_lake.execution import materialize, scratch_table
-from series_lake.sources.bodies import open_body
-from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import key_of, open_root, path_of
-
-_UNFINISHED = ".unfinished-"
-_LISTING_FAN_OUT = 32
-_LISTING_PASSES = 4
-_FILES_PER_BATCH = 16
-_ENTRY_DDL = "path string, object_key string, size_bytes bigint, last_modified timestamp_ntz"
-_ENTRY = pa.schema(
-    {
-        "path": pa.string(),
-        "object_key": pa.string(),
-        "size_bytes": pa.int64(),
-        "last_modified": pa.timestamp("us"),
-    }
+import\u0020hashlib
+import\u0020posixpath
+import\u0020shutil
+import\u0020uuid
+from\u0020collections\u0020import\u0020deque
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterator
+from\u0020datetime\u0020import\u0020UTC,\u0020datetime
+from\u0020functools\u0020import\u0020partial
+
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyarrow\u0020import\u0020fs
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StructType
+
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020scratch_table
+from\u0020series_lake.sources.bodies\u0020import\u0020open_body
+from\u0020series_lake.sources.folders\u0020import\u0020Folder
+from\u0020series_lake.sources.object_paths\u0020import\u0020key_of,\u0020open_root,\u0020path_of
+
+_UNFINISHED\u0020=\u0020".unfinished-"
+_LISTING_FAN_OUT\u0020=\u002032
+_LISTING_PASSES\u0020=\u00204
+_FILES_PER_BATCH\u0020=\u002016
+_ENTRY_DDL\u0020=\u0020"path\u0020string,\u0020object_key\u0020string,\u0020size_bytes\u0020bigint,\u0020last_modified\u0020timestamp_ntz"
+_ENTRY\u0020=\u0020pa.schema(
+\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"path":\u0020pa.string(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key":\u0020pa.string(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"size_bytes":\u0020pa.int64(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"last_modified":\u0020pa.timestamp("us"),
+\u0020\u0020\u0020\u0020}
 )
 
-Batches = Iterator[pa.RecordBatch]
+Batches\u0020=\u0020Iterator[pa.RecordBatch]
 
-
-def store_objects(objects: DataFrame, root: str, keep_identical: bool = False) -> DataFrame:
-    """Store each ``body`` or ``spool`` byte for byte under its ``object_key`` (and ``piece``, if given).
-
-    A file appears under its key only when it is whole, so retried tasks do no harm. An earlier
-    object is replaced, unless it has the same bytes and ``keep_identical`` is set. Returns the
-    rows with ``n_bytes`` and ``stored_at`` in place of ``body``, once all are stored.
-    """
-    receipt = StructType.fromDDL("n_bytes bigint, stored_at timestamp_ntz")
-    schema = StructType([*objects.drop("body").schema, *receipt])
-    root_uri = Folder(objects.sparkSession, root).uri()
-    return materialize(objects.mapInArrow(partial(_store, root_uri, keep_identical), schema))
-
-
-def list_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """One row per stored file: ``path``, ``object_key``, ``size_bytes`` and ``last_modified``.
-
-    Paths and keys are relative to ``root``, also when only one ``folder`` of it is listed.
-
-    A task walks down until the tree branches widely, then hands the branches to the next pass.
-    So the walk spreads over the cluster wherever the files are, even if one feed has most of them.
-    The listing is taken once, so all steps that use it see the same files.
-    """
-    root_uri = Folder(spark, root).uri()
-    cores = spark.sparkContext.defaultParallelism
-    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": folder}], _ENTRY), _ENTRY_DDL)
-    for _ in range(_LISTING_PASSES - 1):
-        entries = entries.mapInArrow(partial(_walk, root_uri, _LISTING_FAN_OUT), _ENTRY_DDL)
-        entries = entries.repartition(cores, "path")
-    entries = entries.mapInArrow(partial(_walk, root_uri, float("inf")), _ENTRY_DDL)
-    return scratch_table(entries, "listing")
-
-
-def with_checksums(listing: DataFrame, root: str) -> DataFrame:
-    """Add the ``sha256`` of each listed file, which is read in small blocks."""
-    digests = _read_each(listing, root, _sha256)
-    return digests.withColumn("sha256", F.lower(F.hex("bytes"))).drop("bytes")
-
-
-def with_bodies(listing: DataFrame, root: str) -> DataFrame:
-    """Add the ``body`` of each listed file, for documents that only make sense whole."""
-    return _read_each(listing, root, lambda file: file.read()).withColumnRenamed("bytes", "body")
-
-
-def _read_each(listing: DataFrame, root: str, read: Callable[[pa.NativeFile], bytes]) -> DataFrame:
-    def read_files(batches: Batches) -> Batches:
-        files, base = open_root(root_uri)
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                rows, results = batch.slice(start, _FILES_PER_BATCH), []
-                for path in rows["path"].to_pylist():
-                    with files.open_input_stream(f"{base}/{path}", compression=None) as file:
-                        results.append(read(file))
-                yield rows.append_column("bytes", pa.array(results, pa.binary()))
-
-    spark = listing.sparkSession
-    root_uri = Folder(spark, root).uri()
-    # A listing is tiny next to its files, so its own partitions say nothing about the work.
-    dealt = listing.repartition(spark.sparkContext.defaultParallelism, "path")
-    return dealt.mapInArrow(read_files, StructType(list(listing.schema)).add("bytes", "binary"))
-
-
-def _store(root_uri: str, keep_identical: bool, batches: Batches) -> Batches:
-    files, base = open_root(root_uri)
-    for batch in batches:
-        described = batch.drop_columns("body")
-        sizes, times = [], []
-        for row, cell in zip(described.to_pylist(), batch["body"]):
-            path = f"{base}/{path_of(row['object_key'], row.get('piece', 0))}"
-            with open_body(cell, row.get("spool")) as body:
-                if not (keep_identical and _holds(files, path, body)):
-                    _put(files, path, body)
-                sizes.append(body.size())
-            times.append(datetime.now(UTC))
-        described = described.append_column("n_bytes", pa.array(sizes, pa.int64()))
-        yield described.append_column("stored_at", pa.array(times, pa.timestamp("us")))
-
-
-def _put(files: fs.FileSystem, path: str, body: pa.NativeFile) -> None:
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    body.seek(0)
-    with files.open_output_stream(unfinished, compression=None) as stream:
-        shutil.copyfileobj(body, stream)
-    files.move(unfinished, path)
-
-
-def _holds(files: fs.FileSystem, path: str, body: pa.NativeFile) -> bool:
-    if files.get_file_info(path).size != body.size():
-        return False
-    with files.open_input_file(path) as stored:
-        return _sha256(stored) == _sha256(body)
-
-
-def _sha256(file: pa.NativeFile) -> bytes:
-    return hashlib.file_digest(file, "sha256").digest()
-
-
-def _walk(root_uri: str, fan_out: float, batches: Batches) -> Batches:
-    """Pass files through and descend into folders, which are the entries without a key."""
-    files, base = open_root(root_uri)
-    for batch in batches:
-        yield batch.filter(batch["object_key"].is_valid()).cast(_ENTRY)
-        for start in batch.filter(batch["object_key"].is_null())["path"].to_pylist():
-            pending = deque([start])
-            while 0 < len(pending) <= fan_out:
-                selector = fs.FileSelector(f"{base}/{pending.popleft()}", allow_not_found=True)
-                found = []
-                for info in files.get_file_info(selector):
-                    path = info.path[len(base):].lstrip("/")
-                    if info.type == fs.FileType.Directory:
-                        pending.append(path)
-                    elif info.is_file and not info.base_name.startswith(_UNFINISHED):
-                        found.append((path, key_of(path), info.size, info.mtime))
-                if found:
-                    yield pa.record_batch(list(zip(*found)), schema=_ENTRY)
-            yield pa.RecordBatch.from_pylist([{"path": path} for path in pending], _ENTRY)
+
+def\u0020store_objects(objects:\u0020DataFrame,\u0020root:\u0020str,\u0020keep_identical:\u0020bool\u0020=\u0020False)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020each\u0020``body``\u0020or\u0020``spool``\u0020byte\u0020for\u0020byte\u0020under\u0020its\u0020``object_key``\u0020(and\u0020``piece``,\u0020if\u0020given).
+
+\u0020\u0020\u0020\u0020A\u0020file\u0020appears\u0020under\u0020its\u0020key\u0020only\u0020when\u0020it\u0020is\u0020whole,\u0020so\u0020retried\u0020tasks\u0020do\u0020no\u0020harm.\u0020An\u0020earlier
+\u0020\u0020\u0020\u0020object\u0020is\u0020replaced,\u0020unless\u0020it\u0020has\u0020the\u0020same\u0020bytes\u0020and\u0020``keep_identical``\u0020is\u0020set.\u0020Returns\u0020the
+\u0020\u0020\u0020\u0020rows\u0020with\u0020``n_bytes``\u0020and\u0020``stored_at``\u0020in\u0020place\u0020of\u0020``body``,\u0020once\u0020all\u0020are\u0020stored.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020receipt\u0020=\u0020StructType.fromDDL("n_bytes\u0020bigint,\u0020stored_at\u0020timestamp_ntz")
+\u0020\u0020\u0020\u0020schema\u0020=\u0020StructType([*objects.drop("body").schema,\u0020*receipt])
+\u0020\u0020\u0020\u0020root_uri\u0020=\u0020Folder(objects.sparkSession,\u0020root).uri()
+\u0020\u0020\u0020\u0020return\u0020materialize(objects.mapInArrow(partial(_store,\u0020root_uri,\u0020keep_identical),\u0020schema))
+
+
+def\u0020list_objects(spark:\u0020SparkSession,\u0020root:\u0020str,\u0020folder:\u0020str\u0020=\u0020"")\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020stored\u0020file:\u0020``path``,\u0020``object_key``,\u0020``size_bytes``\u0020and\u0020``last_modified``.
+
+\u0020\u0020\u0020\u0020Paths\u0020and\u0020keys\u0020are\u0020relative\u0020to\u0020``root``,\u0020also\u0020when\u0020only\u0020one\u0020``folder``\u0020of\u0020it\u0020is\u0020listed.
+
+\u0020\u0020\u0020\u0020A\u0020task\u0020walks\u0020down\u0020until\u0020the\u0020tree\u0020branches\u0020widely,\u0020then\u0020hands\u0020the\u0020branches\u0020to\u0020the\u0020next\u0020pass.
+\u0020\u0020\u0020\u0020So\u0020the\u0020walk\u0020spreads\u0020over\u0020the\u0020cluster\u0020wherever\u0020the\u0020files\u0020are,\u0020even\u0020if\u0020one\u0020feed\u0020has\u0020most\u0020of\u0020them.
+\u0020\u0020\u0020\u0020The\u0020listing\u0020is\u0020taken\u0020once,\u0020so\u0020all\u0020steps\u0020that\u0020use\u0020it\u0020see\u0020the\u0020same\u0020files.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020root_uri\u0020=\u0020Folder(spark,\u0020root).uri()
+\u0020\u0020\u0020\u0020cores\u0020=\u0020spark.sparkContext.defaultParallelism
+\u0020\u0020\u0020\u0020entries\u0020=\u0020spark.createDataFrame(pa.Table.from_pylist([{"path":\u0020folder}],\u0020_ENTRY),\u0020_ENTRY_DDL)
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(_LISTING_PASSES\u0020-\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020entries\u0020=\u0020entries.mapInArrow(partial(_walk,\u0020root_uri,\u0020_LISTING_FAN_OUT),\u0020_ENTRY_DDL)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020entries\u0020=\u0020entries.repartition(cores,\u0020"path")
+\u0020\u0020\u0020\u0020entries\u0020=\u0020entries.mapInArrow(partial(_walk,\u0020root_uri,\u0020float("inf")),\u0020_ENTRY_DDL)
+\u0020\u0020\u0020\u0020return\u0020scratch_table(entries,\u0020"listing")
+
+
+def\u0020with_checksums(listing:\u0020DataFrame,\u0020root:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020``sha256``\u0020of\u0020each\u0020listed\u0020file,\u0020which\u0020is\u0020read\u0020in\u0020small\u0020blocks."""
+\u0020\u0020\u0020\u0020digests\u0020=\u0020_read_each(listing,\u0020root,\u0020_sha256)
+\u0020\u0020\u0020\u0020return\u0020digests.withColumn("sha256",\u0020F.col("bytes").cast("string")).drop("bytes")
+
+
+def\u0020with_bodies(listing:\u0020DataFrame,\u0020root:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020``body``\u0020of\u0020each\u0020listed\u0020file,\u0020for\u0020documents\u0020that\u0020only\u0020make\u0020sense\u0020whole."""
+\u0020\u0020\u0020\u0020return\u0020_read_each(listing,\u0020root,\u0020lambda\u0020file:\u0020file.read()).withColumnRenamed("bytes",\u0020"body")
+
+
+def\u0020_read_each(listing:\u0020DataFrame,\u0020root:\u0020str,\u0020read:\u0020Callable[[pa.NativeFile],\u0020bytes])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020def\u0020read_files(batches:\u0020Batches)\u0020->\u0020Batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files,\u0020base\u0020=\u0020open_root(root_uri)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020start\u0020in\u0020range(0,\u0020len(batch),\u0020_FILES_PER_BATCH):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows,\u0020results\u0020=\u0020batch.slice(start,\u0020_FILES_PER_BATCH),\u0020[]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020path\u0020in\u0020rows["path"].to_pylist():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020files.open_input_stream(f"{base}/{path}",\u0020compression=None)\u0020as\u0020file:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020results.append(read(file))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020rows.append_column("bytes",\u0020pa.array(results,\u0020pa.binary()))
+
+\u0020\u0020\u0020\u0020spark\u0020=\u0020listing.sparkSession
+\u0020\u0020\u0020\u0020root_uri\u0020=\u0020Folder(spark,\u0020root).uri()
+\u0020\u0020\u0020\u0020#\u0020A\u0020listing\u0020is\u0020tiny\u0020next\u0020to\u0020its\u0020files,\u0020so\u0020its\u0020own\u0020partitions\u0020say\u0020nothing\u0020about\u0020the\u0020work.
+\u0020\u0020\u0020\u0020dealt\u0020=\u0020listing.repartition(spark.sparkContext.defaultParallelism,\u0020"path")
+\u0020\u0020\u0020\u0020return\u0020dealt.mapInArrow(read_files,\u0020StructType(list(listing.schema)).add("bytes",\u0020"binary"))
+
+
+def\u0020_store(root_uri:\u0020str,\u0020keep_identical:\u0020bool,\u0020batches:\u0020Batches)\u0020->\u0020Batches:
+\u0020\u0020\u0020\u0020files,\u0020base\u0020=\u0020open_root(root_uri)
+\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020described\u0020=\u0020batch.drop_columns("body")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sizes,\u0020times\u0020=\u0020[],\u0020[]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020row,\u0020cell\u0020in\u0020zip(described.to_pylist(),\u0020batch["body"]):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020f"{base}/{path_of(row['object_key'],\u0020row.get('piece',\u00200))}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020open_body(cell,\u0020row.get("spool"))\u0020as\u0020body:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020(keep_identical\u0020and\u0020_holds(files,\u0020path,\u0020body)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_put(files,\u0020path,\u0020body)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sizes.append(body.size())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020times.append(datetime.now(UTC))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020described\u0020=\u0020described.append_column("n_bytes",\u0020pa.array(sizes,\u0020pa.int64()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020described.append_column("stored_at",\u0020pa.array(times,\u0020pa.timestamp("us")))
+
+
+def\u0020_put(files:\u0020fs.FileSystem,\u0020path:\u0020str,\u0020body:\u0020pa.NativeFile)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020folder\u0020=\u0020posixpath.dirname(path)
+\u0020\u0020\u0020\u0020unfinished\u0020=\u0020f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
+\u0020\u0020\u0020\u0020files.create_dir(folder)
+\u0020\u0020\u0020\u0020body.seek(0)
+\u0020\u0020\u0020\u0020with\u0020files.open_output_stream(unfinished,\u0020compression=None)\u0020as\u0020stream:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shutil.copyfileobj(body,\u0020stream)
+\u0020\u0020\u0020\u0020files.move(unfinished,\u0020path)
+
+
+def\u0020_holds(files:\u0020fs.FileSystem,\u0020path:\u0020str,\u0020body:\u0020pa.NativeFile)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020if\u0020files.get_file_info(path).size\u0020!=\u0020body.size():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020False
+\u0020\u0020\u0020\u0020with\u0020files.open_input_file(path)\u0020as\u0020stored:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020_sha256(stored)\u0020==\u0020_sha256(body)
+
+
+def\u0020_sha256(file:\u0020pa.NativeFile)\u0020->\u0020bytes:
+\u0020\u0020\u0020\u0020return\u0020hashlib.file_digest(file,\u0020"sha256").hexdigest().encode()
+
+
+def\u0020_walk(root_uri:\u0020str,\u0020fan_out:\u0020float,\u0020batches:\u0020Batches)\u0020->\u0020Batches:
+\u0020\u0020\u0020\u0020"""Pass\u0020files\u0020through\u0020and\u0020descend\u0020into\u0020folders,\u0020which\u0020are\u0020the\u0020entries\u0020without\u0020a\u0020key."""
+\u0020\u0020\u0020\u0020files,\u0020base\u0020=\u0020open_root(root_uri)
+\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020batch.filter(batch["object_key"].is_valid()).cast(_ENTRY)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020start\u0020in\u0020batch.filter(batch["object_key"].is_null())["path"].to_pylist():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pending\u0020=\u0020deque([start])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020while\u00200\u0020<\u0020len(pending)\u0020<=\u0020fan_out:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020selector\u0020=\u0020fs.FileSelector(f"{base}/{pending.popleft()}",\u0020allow_not_found=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found\u0020=\u0020[]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020info\u0020in\u0020files.get_file_info(selector):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020info.path[len(base):].lstrip("/")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020info.type\u0020==\u0020fs.FileType.Directory:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pending.append(path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020elif\u0020info.is_file\u0020and\u0020not\u0020info.base_name.startswith(_UNFINISHED):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found.append((path,\u0020key_of(path),\u0020info.size,\u0020info.mtime))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020found:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pa.record_batch(list(zip(*found)),\u0020schema=_ENTRY)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pa.RecordBatch.from_pylist([{"path":\u0020path}\u0020for\u0020path\u0020in\u0020pending],\u0020_ENTRY)

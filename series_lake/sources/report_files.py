@@ -1,81 +1,81 @@
-"""Report files whose columns differ from file to file.
+"""Report\u0020files\u0020whose\u0020columns\u0020differ\u0020from\u0020file\u0020to\u0020file.
 
-Spark's CSV reader applies one column order to all files. Here each line is read by the header of
-its own file, which amounts to a union by column name.
+Spark's\u0020CSV\u0020reader\u0020applies\u0020one\u0020column\u0020order\u0020to\u0020all\u0020files.\u0020Here\u0020each\u0020line\u0020is\u0020read\u0020by\u0020the\u0020header\u0020of
+its\u0020own\u0020file,\u0020which\u0020amounts\u0020to\u0020a\u0020union\u0020by\u0020column\u0020name.
 """
 
-import re
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from series_lake.execution import materialize, sized_for_join, with_costly_columns
-from series_lake.functions.numbers import cast_lenient
-from series_lake.functions.text import csv_fields, csv_value
-
-
-def below(files: DataFrame, prefix: str) -> DataFrame:
-    """The files below a report root, with keys relative to it, as the functions here expect."""
-    inside = files.where(F.col("object_key").startswith(f"{prefix}/"))
-    return inside.withColumn("object_key", F.substr("object_key", F.lit(len(prefix) + 2)))
-
-
-def with_run_date(files: DataFrame, report_name: str) -> DataFrame:
-    """Keep the files of one report, without markers, checksums and temporary files, and date them."""
-    folder = rf"^run_date=((?!0000)\d{{4}}-\d\d-\d\d)/{re.escape(report_name)}\.csv/"
-    run_date = F.regexp_extract("object_key", rf"{folder}[^_.]", 1).try_cast("date")
-    return files.withColumn("run_date", run_date).where(F.col("run_date").isNotNull())
-
-
-def parse_report_contents(files: DataFrame, report_name: str, schema: str) -> DataFrame:
-    """``run_date`` and the typed rows of a report, from ``object_key, content`` rows."""
-    lines = F.regexp_extract_all("content", F.lit(r"[^\r\n]+"), 0)
-    files = with_costly_columns(with_run_date(files, report_name), lines=lines)
-    rows = files.select(
-        "run_date",
-        _column_names(F.get("lines", 0)).alias("names"),
-        F.slice("lines", 2, F.size("lines")).alias("lines"),
-    )
-    return _typed_columns(rows.withColumn("line", F.explode("lines")), schema)
-
-
-def parse_report_lines(lines: DataFrame, report_name: str, schema: str) -> DataFrame:
-    """The same from ``object_key, position, line`` rows, for files too large to hold whole.
-
-    Only lines that mention a wanted column are told apart when headers are looked for, so the
-    search shuffles a row or two per file. Lines equal to the header are then filtered out, and all
-    but the first put back, because a header that recurs further down is a row.
-    """
-    wanted = "|".join(map(re.escape, StructType.fromDDL(schema).names))
-    line = F.col("line")
-    header_like = F.when(line.rlike(wanted), line).otherwise("")
-    lines = lines.where(line != "")
-    candidates = lines.groupBy("object_key", header_like.alias("header")).agg(
-        F.min("position").alias("position"), F.count("*").alias("copies")
-    )
-    first = candidates.groupBy("object_key").agg(
-        F.min_by("header", "position").alias("header"),
-        F.min_by("copies", "position").cast("int").alias("copies"),
-    )
-    headers = materialize(
-        with_run_date(first, report_name).withColumn("names", _column_names(F.col("header")))
-    )
-    rows = lines.join(sized_for_join(headers), "object_key").where(header_like != F.col("header"))
-    recurring = headers.withColumn("line", F.explode(F.array_repeat("header", F.col("copies") - 1)))
-    return _typed_columns(rows.drop("position").unionByName(recurring), schema)
-
-
-def _column_names(header: Column) -> Column:
-    return F.transform(csv_fields(F.regexp_replace(header, r"^\ufeff", "")), csv_value)
-
-
-def _typed_columns(rows: DataFrame, schema: str) -> DataFrame:
-    columns = StructType.fromDDL(schema)
-    texts = {
-        name: csv_value(F.get("fields", F.array_position("names", name).cast("int") - 1))
-        for name in columns.names
-    }
-    rows = rows.select("run_date", "names", csv_fields("line").alias("fields"))
-    typed = (cast_lenient(F.col(c.name), c.dataType.simpleString()).alias(c.name) for c in columns)
-    return with_costly_columns(rows, **texts).select("run_date", *typed)
+import\u0020re
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StructType
+
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020sized_for_join,\u0020with_costly_columns
+from\u0020series_lake.functions.numbers\u0020import\u0020cast_lenient
+from\u0020series_lake.functions.text\u0020import\u0020csv_fields,\u0020csv_value
+
+
+def\u0020below(files:\u0020DataFrame,\u0020prefix:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020files\u0020below\u0020a\u0020report\u0020root,\u0020with\u0020keys\u0020relative\u0020to\u0020it,\u0020as\u0020the\u0020functions\u0020here\u0020expect."""
+\u0020\u0020\u0020\u0020inside\u0020=\u0020files.where(F.col("object_key").startswith(f"{prefix}/"))
+\u0020\u0020\u0020\u0020return\u0020inside.withColumn("object_key",\u0020F.substr("object_key",\u0020F.lit(len(prefix)\u0020+\u00202)))
+
+
+def\u0020with_run_date(files:\u0020DataFrame,\u0020report_name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Keep\u0020the\u0020files\u0020of\u0020one\u0020report,\u0020without\u0020markers,\u0020checksums\u0020and\u0020temporary\u0020files,\u0020and\u0020date\u0020them."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020rf"^run_date=((?!0000)\d{{4}}-\d\d-\d\d)/{re.escape(report_name)}\.csv/"
+\u0020\u0020\u0020\u0020run_date\u0020=\u0020F.regexp_extract("object_key",\u0020rf"{folder}[^_.]",\u00201).try_cast("date")
+\u0020\u0020\u0020\u0020return\u0020files.withColumn("run_date",\u0020run_date).where(F.col("run_date").isNotNull())
+
+
+def\u0020parse_report_contents(files:\u0020DataFrame,\u0020report_name:\u0020str,\u0020schema:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``run_date``\u0020and\u0020the\u0020typed\u0020rows\u0020of\u0020a\u0020report,\u0020from\u0020``object_key,\u0020content``\u0020rows."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020F.regexp_extract_all("content",\u0020F.lit(r"[^\r\n]+"),\u00200)
+\u0020\u0020\u0020\u0020files\u0020=\u0020with_costly_columns(with_run_date(files,\u0020report_name),\u0020lines=lines)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020files.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_column_names(F.get("lines",\u00200)).alias("names"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.slice("lines",\u00202,\u0020F.size("lines")).alias("lines"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020_typed_columns(rows.withColumn("line",\u0020F.explode("lines")),\u0020schema)
+
+
+def\u0020parse_report_lines(lines:\u0020DataFrame,\u0020report_name:\u0020str,\u0020schema:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020same\u0020from\u0020``object_key,\u0020position,\u0020line``\u0020rows,\u0020for\u0020files\u0020too\u0020large\u0020to\u0020hold\u0020whole.
+
+\u0020\u0020\u0020\u0020Only\u0020lines\u0020that\u0020mention\u0020a\u0020wanted\u0020column\u0020are\u0020told\u0020apart\u0020when\u0020headers\u0020are\u0020looked\u0020for,\u0020so\u0020the
+\u0020\u0020\u0020\u0020search\u0020shuffles\u0020a\u0020row\u0020or\u0020two\u0020per\u0020file.\u0020Lines\u0020equal\u0020to\u0020the\u0020header\u0020are\u0020then\u0020filtered\u0020out,\u0020and\u0020all
+\u0020\u0020\u0020\u0020but\u0020the\u0020first\u0020put\u0020back,\u0020because\u0020a\u0020header\u0020that\u0020recurs\u0020further\u0020down\u0020is\u0020a\u0020row.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020wanted\u0020=\u0020"|".join(map(re.escape,\u0020StructType.fromDDL(schema).names))
+\u0020\u0020\u0020\u0020line\u0020=\u0020F.col("line")
+\u0020\u0020\u0020\u0020header_like\u0020=\u0020F.when(line.rlike(wanted),\u0020line).otherwise("")
+\u0020\u0020\u0020\u0020lines\u0020=\u0020lines.where(line\u0020!=\u0020"")
+\u0020\u0020\u0020\u0020candidates\u0020=\u0020lines.groupBy("object_key",\u0020header_like.alias("header")).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("position").alias("position"),\u0020F.count("*").alias("copies")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020first\u0020=\u0020candidates.groupBy("object_key").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min_by("header",\u0020"position").alias("header"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min_by("copies",\u0020"position").cast("int").alias("copies"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020headers\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_run_date(first,\u0020report_name).withColumn("names",\u0020_column_names(F.col("header")))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020lines.join(sized_for_join(headers),\u0020"object_key").where(header_like\u0020!=\u0020F.col("header"))
+\u0020\u0020\u0020\u0020recurring\u0020=\u0020headers.withColumn("line",\u0020F.explode(F.array_repeat("header",\u0020F.col("copies")\u0020-\u00201)))
+\u0020\u0020\u0020\u0020return\u0020_typed_columns(rows.drop("position").unionByName(recurring),\u0020schema)
+
+
+def\u0020_column_names(header:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.transform(csv_fields(F.regexp_replace(header,\u0020r"^\ufeff",\u0020"")),\u0020csv_value)
+
+
+def\u0020_typed_columns(rows:\u0020DataFrame,\u0020schema:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020columns\u0020=\u0020StructType.fromDDL(schema)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name:\u0020csv_value(F.get("fields",\u0020F.array_position("names",\u0020name).cast("int")\u0020-\u00201))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020columns.names
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.select("run_date",\u0020"names",\u0020csv_fields("line").alias("fields"))
+\u0020\u0020\u0020\u0020typed\u0020=\u0020(cast_lenient(F.col(c.name),\u0020c.dataType.simpleString()).alias(c.name)\u0020for\u0020c\u0020in\u0020columns)
+\u0020\u0020\u0020\u0020return\u0020with_costly_columns(rows,\u0020**texts).select("run_date",\u0020*typed)

@@ -1,111 +1,111 @@
-"""CSV reports, published as ``<root>/run_date=YYYY-MM-DD/<name>.csv/<part files>``."""
-
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from series_lake import schemas
-from series_lake.sources.objects import list_objects
-from series_lake.sources.report_files import parse_report_lines, with_run_date
-from series_lake.sources.text_files import scan_lines
-
-# Standard CSV that keeps text as it is: quotes are doubled and spaces are not trimmed.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+"""CSV\u0020reports,\u0020published\u0020as\u0020``<root>/run_date=YYYY-MM-DD/<name>.csv/<part\u0020files>``."""
+
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020datetime\u0020import\u0020date
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.types\u0020import\u0020StructType
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.sources.objects\u0020import\u0020list_objects
+from\u0020series_lake.sources.report_files\u0020import\u0020parse_report_lines,\u0020with_run_date
+from\u0020series_lake.sources.text_files\u0020import\u0020scan_lines
+
+#\u0020Standard\u0020CSV\u0020that\u0020keeps\u0020text\u0020as\u0020it\u0020is:\u0020quotes\u0020are\u0020doubled\u0020and\u0020spaces\u0020are\u0020not\u0020trimmed.
+_DIALECT\u0020=\u0020{
+\u0020\u0020\u0020\u0020"header":\u0020True,
+\u0020\u0020\u0020\u0020"escape":\u0020'"',
+\u0020\u0020\u0020\u0020"lineSep":\u0020"\n",
+\u0020\u0020\u0020\u0020"ignoreLeadingWhiteSpace":\u0020False,
+\u0020\u0020\u0020\u0020"ignoreTrailingWhiteSpace":\u0020False,
 }
-# With a null marker that no report holds, a quoted empty field reads back as empty text.
-_READ_DIALECT = {**_DIALECT, "nullValue": "\0\0"}
+#\u0020With\u0020a\u0020null\u0020marker\u0020that\u0020no\u0020report\u0020holds,\u0020a\u0020quoted\u0020empty\u0020field\u0020reads\u0020back\u0020as\u0020empty\u0020text.
+_READ_DIALECT\u0020=\u0020{**_DIALECT,\u0020"nullValue":\u0020"\0\0"}
 
 
 @dataclass(frozen=True)
-class Report:
-    """A report's name and columns. ``multiline`` says that its text may hold line breaks."""
+class\u0020Report:
+\u0020\u0020\u0020\u0020"""A\u0020report's\u0020name\u0020and\u0020columns.\u0020``multiline``\u0020says\u0020that\u0020its\u0020text\u0020may\u0020hold\u0020line\u0020breaks."""
 
-    name: str
-    schema: str
-    multiline: bool = False
+\u0020\u0020\u0020\u0020name:\u0020str
+\u0020\u0020\u0020\u0020schema:\u0020str
+\u0020\u0020\u0020\u0020multiline:\u0020bool\u0020=\u0020False
 
 
-BEST_YEAR = Report(
-    "report_best_year", "series_id string, best_year int, summed_value_for_best_year double"
+BEST_YEAR\u0020=\u0020Report(
+\u0020\u0020\u0020\u0020"report_best_year",\u0020"series_id\u0020string,\u0020best_year\u0020int,\u0020summed_value_for_best_year\u0020double"
 )
-JOINED = Report("report_joined", f"{schemas.OBSERVATIONS}, population bigint")
-LABELLED_BEST_YEAR = Report(
-    "report_labelled_best_year",
-    "series_id string, title string, sector string, measure string, best_year int, "
-    "summed_value_for_best_year double, population bigint",
-    multiline=True,
+JOINED\u0020=\u0020Report("report_joined",\u0020f"{schemas.OBSERVATIONS},\u0020population\u0020bigint")
+LABELLED_BEST_YEAR\u0020=\u0020Report(
+\u0020\u0020\u0020\u0020"report_labelled_best_year",
+\u0020\u0020\u0020\u0020"series_id\u0020string,\u0020title\u0020string,\u0020sector\u0020string,\u0020measure\u0020string,\u0020best_year\u0020int,\u0020"
+\u0020\u0020\u0020\u0020"summed_value_for_best_year\u0020double,\u0020population\u0020bigint",
+\u0020\u0020\u0020\u0020multiline=True,
 )
 
 
-def report_folder(root: str, report: Report, run_date: date | str) -> str:
-    """The folder that holds the files of one run's report."""
-    return f"{root}/run_date={run_date}/{report.name}.csv"
+def\u0020report_folder(root:\u0020str,\u0020report:\u0020Report,\u0020run_date:\u0020date\u0020|\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020folder\u0020that\u0020holds\u0020the\u0020files\u0020of\u0020one\u0020run's\u0020report."""
+\u0020\u0020\u0020\u0020return\u0020f"{root}/run_date={run_date}/{report.name}.csv"
 
 
-def write_report(
-    rows: DataFrame, root: str, report: Report, run_date: date, single_file: bool = False
-) -> DataFrame:
-    """Publish a report, replacing that day's and no other, and return the published rows.
+def\u0020write_report(
+\u0020\u0020\u0020\u0020rows:\u0020DataFrame,\u0020root:\u0020str,\u0020report:\u0020Report,\u0020run_date:\u0020date,\u0020single_file:\u0020bool\u0020=\u0020False
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020a\u0020report,\u0020replacing\u0020that\u0020day's\u0020and\u0020no\u0020other,\u0020and\u0020return\u0020the\u0020published\u0020rows.
 
-    ``single_file`` is for readers that want one file. The report is still computed in parallel,
-    but one task writes it.
-    """
-    folder = report_folder(root, report, run_date)
-    rows = rows.select(*StructType.fromDDL(report.schema).names)
-    if single_file:
-        rows = rows.repartition(1)
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
-    return read_published(rows.sparkSession, root, report, run_date)
+\u0020\u0020\u0020\u0020``single_file``\u0020is\u0020for\u0020readers\u0020that\u0020want\u0020one\u0020file.\u0020The\u0020report\u0020is\u0020still\u0020computed\u0020in\u0020parallel,
+\u0020\u0020\u0020\u0020but\u0020one\u0020task\u0020writes\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020report_folder(root,\u0020report,\u0020run_date)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.select(*StructType.fromDDL(report.schema).names)
+\u0020\u0020\u0020\u0020if\u0020single_file:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.repartition(1)
+\u0020\u0020\u0020\u0020rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+\u0020\u0020\u0020\u0020return\u0020read_published(rows.sparkSession,\u0020root,\u0020report,\u0020run_date)
 
 
-def write_report_history(rows: DataFrame, folder: str, date_column: str) -> DataFrame:
-    """Publish each date's rows under ``<folder>/run_date=<date>/`` in a single pass.
+def\u0020write_report_history(rows:\u0020DataFrame,\u0020folder:\u0020str,\u0020date_column:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Publish\u0020each\u0020date's\u0020rows\u0020under\u0020``<folder>/run_date=<date>/``\u0020in\u0020a\u0020single\u0020pass.
 
-    Dates without rows keep what they had. Returns the published rows of all dates.
-    """
-    dated = rows.withColumn("run_date", F.col(date_column))
-    writer = dated.hint("rebalance", "run_date").write.partitionBy("run_date").mode("overwrite")
-    writer.options(**_DIALECT, partitionOverwriteMode="dynamic").csv(folder)
-    reader = rows.sparkSession.read.options(**_READ_DIALECT)
-    return reader.csv(folder, schema=dated.schema).drop("run_date")
+\u0020\u0020\u0020\u0020Dates\u0020without\u0020rows\u0020keep\u0020what\u0020they\u0020had.\u0020Returns\u0020the\u0020published\u0020rows\u0020of\u0020all\u0020dates.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020dated\u0020=\u0020rows.withColumn("run_date",\u0020F.col(date_column))
+\u0020\u0020\u0020\u0020writer\u0020=\u0020dated.hint("rebalance",\u0020"run_date").write.partitionBy("run_date").mode("overwrite")
+\u0020\u0020\u0020\u0020writer.options(**_DIALECT,\u0020partitionOverwriteMode="dynamic").csv(folder)
+\u0020\u0020\u0020\u0020reader\u0020=\u0020rows.sparkSession.read.options(**_READ_DIALECT)
+\u0020\u0020\u0020\u0020return\u0020reader.csv(folder,\u0020schema=dated.schema).drop("run_date")
 
 
-def read_published(spark: SparkSession, root: str, report: Report, run_date: date) -> DataFrame:
-    """Read a report just as :func:`write_report` left it. A file with other columns is an error."""
-    reader = spark.read.options(**_READ_DIALECT, multiLine=report.multiline, enforceSchema=False)
-    return reader.csv(report_folder(root, report, run_date), schema=report.schema)
+def\u0020read_published(spark:\u0020SparkSession,\u0020root:\u0020str,\u0020report:\u0020Report,\u0020run_date:\u0020date)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020a\u0020report\u0020just\u0020as\u0020:func:`write_report`\u0020left\u0020it.\u0020A\u0020file\u0020with\u0020other\u0020columns\u0020is\u0020an\u0020error."""
+\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.read.options(**_READ_DIALECT,\u0020multiLine=report.multiline,\u0020enforceSchema=False)
+\u0020\u0020\u0020\u0020return\u0020reader.csv(report_folder(root,\u0020report,\u0020run_date),\u0020schema=report.schema)
 
 
-def read_report(
-    spark: SparkSession, root: str, report: Report, run_date: date | None = None
-) -> DataFrame:
-    """Read one run's report, matching columns by each file's own header.
+def\u0020read_report(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020root:\u0020str,\u0020report:\u0020Report,\u0020run_date:\u0020date\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020one\u0020run's\u0020report,\u0020matching\u0020columns\u0020by\u0020each\u0020file's\u0020own\u0020header.
 
-    By default that is the last run with a file of the report, even an empty one.
-    """
-    listing = list_objects(spark, root, f"run_date={run_date}" if run_date else "")
-    files = with_run_date(listing, report.name)
-    run_date = run_date or files.agg(F.max("run_date")).first()[0]
-    return _read_files(files.where(F.col("run_date") == F.lit(run_date)), root, report)
+\u0020\u0020\u0020\u0020By\u0020default\u0020that\u0020is\u0020the\u0020last\u0020run\u0020with\u0020a\u0020file\u0020of\u0020the\u0020report,\u0020even\u0020an\u0020empty\u0020one.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020listing\u0020=\u0020list_objects(spark,\u0020root,\u0020f"run_date={run_date}"\u0020if\u0020run_date\u0020else\u0020"")
+\u0020\u0020\u0020\u0020files\u0020=\u0020with_run_date(listing,\u0020report.name)
+\u0020\u0020\u0020\u0020run_date\u0020=\u0020run_date\u0020or\u0020files.agg(F.max("run_date")).first()[0]
+\u0020\u0020\u0020\u0020return\u0020_read_files(files.where(F.col("run_date")\u0020==\u0020F.lit(run_date)),\u0020root,\u0020report)
 
 
-def read_all_reports(spark: SparkSession, root: str, report: Report) -> DataFrame:
-    """Combine the files of all runs of a report by column name, keeping repeated rows."""
-    return _read_files(with_run_date(list_objects(spark, root), report.name), root, report)
+def\u0020read_all_reports(spark:\u0020SparkSession,\u0020root:\u0020str,\u0020report:\u0020Report)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Combine\u0020the\u0020files\u0020of\u0020all\u0020runs\u0020of\u0020a\u0020report\u0020by\u0020column\u0020name,\u0020keeping\u0020repeated\u0020rows."""
+\u0020\u0020\u0020\u0020return\u0020_read_files(with_run_date(list_objects(spark,\u0020root),\u0020report.name),\u0020root,\u0020report)
 
 
-def _read_files(files: DataFrame, root: str, report: Report) -> DataFrame:
-    if report.multiline:
-        raise ValueError(f"{report.name} may hold line breaks; use read_published")
-    lines = scan_lines(files, root).select(
-        "object_key", F.struct("split", "row_id").alias("position"), "line"
-    )
-    return parse_report_lines(lines, report.name, report.schema)
+def\u0020_read_files(files:\u0020DataFrame,\u0020root:\u0020str,\u0020report:\u0020Report)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020if\u0020report.multiline:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(f"{report.name}\u0020may\u0020hold\u0020line\u0020breaks;\u0020use\u0020read_published")
+\u0020\u0020\u0020\u0020lines\u0020=\u0020scan_lines(files,\u0020root).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key",\u0020F.struct("split",\u0020"row_id").alias("position"),\u0020"line"
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020parse_report_lines(lines,\u0020report.name,\u0020report.schema)

@@ -1,39 +1,39 @@
-"""Parquet tables, whole or partitioned by year."""
+"""Parquet\u0020tables,\u0020whole\u0020or\u0020partitioned\u0020by\u0020year."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.types\u0020import\u0020StructType
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table and return its stored rows."""
-    rows.write.mode("overwrite").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+def\u0020write_table(rows:\u0020DataFrame,\u0020path:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020an\u0020unpartitioned\u0020table\u0020and\u0020return\u0020its\u0020stored\u0020rows."""
+\u0020\u0020\u0020\u0020rows.write.mode("overwrite").parquet(path)
+\u0020\u0020\u0020\u0020return\u0020read_table(rows.sparkSession,\u0020path,\u0020rows.schema)
 
 
-def write_yearly_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a whole year-partitioned table, so that vanished years go, and return its rows."""
-    _write_years(rows, path, "static")
-    return read_table(rows.sparkSession, path, rows.schema)
+def\u0020write_yearly_table(rows:\u0020DataFrame,\u0020path:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020a\u0020whole\u0020year-partitioned\u0020table,\u0020so\u0020that\u0020vanished\u0020years\u0020go,\u0020and\u0020return\u0020its\u0020rows."""
+\u0020\u0020\u0020\u0020_write_years(rows,\u0020path,\u0020"static")
+\u0020\u0020\u0020\u0020return\u0020read_table(rows.sparkSession,\u0020path,\u0020rows.schema)
 
 
-def replace_years(rows: DataFrame, path: str) -> None:
-    """Replace the years that occur in ``rows``, leaving the files of other years untouched."""
-    _write_years(rows, path, "dynamic")
+def\u0020replace_years(rows:\u0020DataFrame,\u0020path:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Replace\u0020the\u0020years\u0020that\u0020occur\u0020in\u0020``rows``,\u0020leaving\u0020the\u0020files\u0020of\u0020other\u0020years\u0020untouched."""
+\u0020\u0020\u0020\u0020_write_years(rows,\u0020path,\u0020"dynamic")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read a table in schema order. Partition columns get their type back, also when empty."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def\u0020read_table(spark:\u0020SparkSession,\u0020path:\u0020str,\u0020schema:\u0020str\u0020|\u0020StructType)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020a\u0020table\u0020in\u0020schema\u0020order.\u0020Partition\u0020columns\u0020get\u0020their\u0020type\u0020back,\u0020also\u0020when\u0020empty."""
+\u0020\u0020\u0020\u0020if\u0020isinstance(schema,\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020schema\u0020=\u0020StructType.fromDDL(schema)
+\u0020\u0020\u0020\u0020return\u0020spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def\u0020empty_table(spark:\u0020SparkSession,\u0020schema:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020table\u0020without\u0020rows,\u0020which\u0020the\u0020optimiser\u0020knows\u0020to\u0020be\u0020empty."""
+\u0020\u0020\u0020\u0020return\u0020spark.createDataFrame([],\u0020schema).limit(0)
 
 
-def _write_years(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-    # Rebalancing packs small years into one task and splits a large year over many.
-    writer = rows.hint("rebalance", "year").write.partitionBy("year")
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
+def\u0020_write_years(rows:\u0020DataFrame,\u0020path:\u0020str,\u0020overwrite_mode:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020#\u0020Rebalancing\u0020packs\u0020small\u0020years\u0020into\u0020one\u0020task\u0020and\u0020splits\u0020a\u0020large\u0020year\u0020over\u0020many.
+\u0020\u0020\u0020\u0020writer\u0020=\u0020rows.hint("rebalance",\u0020"year").write.partitionBy("year")
+\u0020\u0020\u0020\u0020writer.mode("overwrite").option("partitionOverwriteMode",\u0020overwrite_mode).parquet(path)

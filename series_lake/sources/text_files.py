@@ -1,53 +1,53 @@
-"""Read listed text files line by line."""
+"""Read\u0020listed\u0020text\u0020files\u0020line\u0020by\u0020line."""
 
-from urllib.parse import unquote
+from\u0020urllib.parse\u0020import\u0020unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from series_lake.functions.text import decode_utf8, split_lines
-from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import piece_of, scanned_key
-from series_lake.sources.objects import with_bodies
+from\u0020series_lake.functions.text\u0020import\u0020decode_utf8,\u0020split_lines
+from\u0020series_lake.sources.folders\u0020import\u0020Folder
+from\u0020series_lake.sources.object_paths\u0020import\u0020piece_of,\u0020scanned_key
+from\u0020series_lake.sources.objects\u0020import\u0020with_bodies
 
-# Spark would not split a smaller file anyway.
-LARGE_FILE_BYTES = 4 << 20
+#\u0020Spark\u0020would\u0020not\u0020split\u0020a\u0020smaller\u0020file\u0020anyway.
+LARGE_FILE_BYTES\u0020=\u00204\u0020<<\u002020
 
 
-def scan_lines(listing: DataFrame, root: str) -> DataFrame:
-    """``object_key, split, row_id, line`` for every line. Lines end at LF, CRLF or CR.
+def\u0020scan_lines(listing:\u0020DataFrame,\u0020root:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``object_key,\u0020split,\u0020row_id,\u0020line``\u0020for\u0020every\u0020line.\u0020Lines\u0020end\u0020at\u0020LF,\u0020CRLF\u0020or\u0020CR.
 
-    ``split`` orders the stretches of a file, and ``row_id`` counts up by one within each.
+\u0020\u0020\u0020\u0020``split``\u0020orders\u0020the\u0020stretches\u0020of\u0020a\u0020file,\u0020and\u0020``row_id``\u0020counts\u0020up\u0020by\u0020one\u0020within\u0020each.
 
-    Large files go to Spark's text reader, which cuts them into splits (and drops a byte order mark
-    at their start). That reader looks up every path before it begins, which for many small files
-    takes longer than reading them. So tasks read those straight from the listing.
-    """
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    lines = _read_whole(listing.where(~is_large), root)
-    large = [path for (path,) in listing.where(is_large).select("path").collect()]
-    return lines.union(_read_splits(listing.sparkSession, root, large)) if large else lines
+\u0020\u0020\u0020\u0020Large\u0020files\u0020go\u0020to\u0020Spark's\u0020text\u0020reader,\u0020which\u0020cuts\u0020them\u0020into\u0020splits\u0020(and\u0020drops\u0020a\u0020byte\u0020order\u0020mark
+\u0020\u0020\u0020\u0020at\u0020their\u0020start).\u0020That\u0020reader\u0020looks\u0020up\u0020every\u0020path\u0020before\u0020it\u0020begins,\u0020which\u0020for\u0020many\u0020small\u0020files
+\u0020\u0020\u0020\u0020takes\u0020longer\u0020than\u0020reading\u0020them.\u0020So\u0020tasks\u0020read\u0020those\u0020straight\u0020from\u0020the\u0020listing.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020is_large\u0020=\u0020F.col("size_bytes")\u0020>\u0020LARGE_FILE_BYTES
+\u0020\u0020\u0020\u0020lines\u0020=\u0020_read_whole(listing.where(~is_large),\u0020root)
+\u0020\u0020\u0020\u0020large\u0020=\u0020[path\u0020for\u0020(path,)\u0020in\u0020listing.where(is_large).select("path").collect()]
+\u0020\u0020\u0020\u0020return\u0020lines.union(_read_splits(listing.sparkSession,\u0020root,\u0020large))\u0020if\u0020large\u0020else\u0020lines
 
 
-def _read_whole(listing: DataFrame, root: str) -> DataFrame:
-    files = with_bodies(listing.select("object_key", "path"), root).select(
-        "object_key",
-        _split("path", F.lit(0).cast("bigint")),
-        split_lines(decode_utf8(F.col("body"))).alias("lines"),
-    )
-    lines = files.select("object_key", "split", F.posexplode_outer("lines").alias("row_id", "line"))
-    return lines.where(F.col("line").isNotNull())
+def\u0020_read_whole(listing:\u0020DataFrame,\u0020root:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020files\u0020=\u0020with_bodies(listing.select("object_key",\u0020"path"),\u0020root).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_split("path",\u0020F.lit(0).cast("bigint")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020split_lines(decode_utf8(F.col("body"))).alias("lines"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020lines\u0020=\u0020files.select("object_key",\u0020"split",\u0020F.posexplode_outer("lines").alias("row_id",\u0020"line"))
+\u0020\u0020\u0020\u0020return\u0020lines.where(F.col("line").isNotNull())
 
 
-def _read_splits(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    root_uri = Folder(spark, root).uri()
-    return spark.read.text([f"{unquote(root_uri)}/{path}" for path in paths]).select(
-        scanned_key(root_uri),
-        _split("_metadata.file_name", F.col("_metadata.file_block_start")),
-        F.monotonically_increasing_id(),
-        F.make_valid_utf8("value"),
-    )
+def\u0020_read_splits(spark:\u0020SparkSession,\u0020root:\u0020str,\u0020paths:\u0020list[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020root_uri\u0020=\u0020Folder(spark,\u0020root).uri()
+\u0020\u0020\u0020\u0020return\u0020spark.read.text([f"{unquote(root_uri)}/{path}"\u0020for\u0020path\u0020in\u0020paths]).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scanned_key(root_uri),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_split("_metadata.file_name",\u0020F.col("_metadata.file_block_start")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.monotonically_increasing_id(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.make_valid_utf8("value"),
+\u0020\u0020\u0020\u0020)
 
 
-def _split(path: str, start: Column) -> Column:
-    return F.struct(piece_of(path).alias("piece"), start.alias("start")).alias("split")
+def\u0020_split(path:\u0020str,\u0020start:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.struct(piece_of(path).alias("piece"),\u0020start.alias("start")).alias("split")

@@ -1,150 +1,150 @@
-"""Fetch a table of URLs, from the live web or from a log of recorded responses."""
+"""Fetch\u0020a\u0020table\u0020of\u0020URLs,\u0020from\u0020the\u0020live\u0020web\u0020or\u0020from\u0020a\u0020log\u0020of\u0020recorded\u0020responses."""
 
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
-from datetime import date
-from http.client import HTTPException, HTTPResponse
-from typing import Protocol
+import\u0020time
+import\u0020urllib.error
+import\u0020urllib.request
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterable,\u0020Iterator,\u0020Mapping
+from\u0020dataclasses\u0020import\u0020dataclass,\u0020field
+from\u0020datetime\u0020import\u0020date
+from\u0020http.client\u0020import\u0020HTTPException,\u0020HTTPResponse
+from\u0020typing\u0020import\u0020Protocol
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.pandas.types\u0020import\u0020to_arrow_schema
+from\u0020pyspark.sql.types\u0020import\u0020StructType
 
-from series_lake.sources.bodies import SPOOL_TYPE, receive_body
+from\u0020series_lake.sources.bodies\u0020import\u0020SPOOL_TYPE,\u0020receive_body
 
-HTTP_OK = 200
+HTTP_OK\u0020=\u0020200
 
-_CHUNK_BYTES = 1 << 20
-_OUTCOME = f"ok boolean, attempts int, status int, error_text string, body binary, spool {SPOOL_TYPE}"
+_CHUNK_BYTES\u0020=\u00201\u0020<<\u002020
+_OUTCOME\u0020=\u0020f"ok\u0020boolean,\u0020attempts\u0020int,\u0020status\u0020int,\u0020error_text\u0020string,\u0020body\u0020binary,\u0020spool\u0020{SPOOL_TYPE}"
 
 
 @dataclass(frozen=True)
-class FetchPolicy:
-    """How a URL is asked for. The wait before a retry starts at ``first_wait_s`` and doubles."""
+class\u0020FetchPolicy:
+\u0020\u0020\u0020\u0020"""How\u0020a\u0020URL\u0020is\u0020asked\u0020for.\u0020The\u0020wait\u0020before\u0020a\u0020retry\u0020starts\u0020at\u0020``first_wait_s``\u0020and\u0020doubles."""
 
-    headers: Mapping[str, str] = field(default_factory=dict)
-    timeout_s: float = 30
-    retries: int = 3
-    first_wait_s: int = 10
+\u0020\u0020\u0020\u0020headers:\u0020Mapping[str,\u0020str]\u0020=\u0020field(default_factory=dict)
+\u0020\u0020\u0020\u0020timeout_s:\u0020float\u0020=\u002030
+\u0020\u0020\u0020\u0020retries:\u0020int\u0020=\u00203
+\u0020\u0020\u0020\u0020first_wait_s:\u0020int\u0020=\u002010
 
 
-class Web(Protocol):
-    """Something that answers requests."""
+class\u0020Web(Protocol):
+\u0020\u0020\u0020\u0020"""Something\u0020that\u0020answers\u0020requests."""
 
-    def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
-        """Add ``ok, attempts, status, error_text, body, spool`` to rows with ``url`` and ``run_date``.
+\u0020\u0020\u0020\u0020def\u0020fetch(self,\u0020requests:\u0020DataFrame,\u0020policy:\u0020FetchPolicy,\u0020spool_uri:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Add\u0020``ok,\u0020attempts,\u0020status,\u0020error_text,\u0020body,\u0020spool``\u0020to\u0020rows\u0020with\u0020``url``\u0020and\u0020``run_date``.
 
-        Only status 200 is a success. A failure is a row too: it describes the last attempt and
-        has no body. Given a shared folder ``spool_uri``, large bodies may be spooled there.
-        """
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Only\u0020status\u0020200\u0020is\u0020a\u0020success.\u0020A\u0020failure\u0020is\u0020a\u0020row\u0020too:\u0020it\u0020describes\u0020the\u0020last\u0020attempt\u0020and
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020has\u0020no\u0020body.\u0020Given\u0020a\u0020shared\u0020folder\u0020``spool_uri``,\u0020large\u0020bodies\u0020may\u0020be\u0020spooled\u0020there.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout_s: float) -> tuple[int, Iterable[bytes]]:
-    """Status and body chunks of one GET request. A readable ``file:`` URL counts as status 200."""
-    request = urllib.request.Request(url, headers=dict(headers))
-    try:
-        response = urllib.request.urlopen(request, timeout=timeout_s)
-    except urllib.error.HTTPError as refusal:
-        with refusal:
-            return refusal.code, []
-    return response.status or HTTP_OK, _chunks(response)
+def\u0020http_get(url:\u0020str,\u0020headers:\u0020Mapping[str,\u0020str],\u0020timeout_s:\u0020float)\u0020->\u0020tuple[int,\u0020Iterable[bytes]]:
+\u0020\u0020\u0020\u0020"""Status\u0020and\u0020body\u0020chunks\u0020of\u0020one\u0020GET\u0020request.\u0020A\u0020readable\u0020``file:``\u0020URL\u0020counts\u0020as\u0020status\u0020200."""
+\u0020\u0020\u0020\u0020request\u0020=\u0020urllib.request.Request(url,\u0020headers=dict(headers))
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response\u0020=\u0020urllib.request.urlopen(request,\u0020timeout=timeout_s)
+\u0020\u0020\u0020\u0020except\u0020urllib.error.HTTPError\u0020as\u0020refusal:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020refusal:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020refusal.code,\u0020[]
+\u0020\u0020\u0020\u0020return\u0020response.status\u0020or\u0020HTTP_OK,\u0020_chunks(response)
 
 
-def _chunks(response: HTTPResponse) -> Iterator[bytes]:
-    with response:
-        while chunk := response.read(_CHUNK_BYTES):
-            yield chunk
-        # Reading in chunks ends quietly when the connection drops.
-        if missing := getattr(response, "length", None):
-            raise HTTPException(f"body ended {missing} bytes early")
+def\u0020_chunks(response:\u0020HTTPResponse)\u0020->\u0020Iterator[bytes]:
+\u0020\u0020\u0020\u0020with\u0020response:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020while\u0020chunk\u0020:=\u0020response.read(_CHUNK_BYTES):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020chunk
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020Reading\u0020in\u0020chunks\u0020ends\u0020quietly\u0020when\u0020the\u0020connection\u0020drops.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020missing\u0020:=\u0020getattr(response,\u0020"length",\u0020None):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020HTTPException(f"body\u0020ended\u0020{missing}\u0020bytes\u0020early")
 
 
 @dataclass(frozen=True)
-class LiveWeb:
-    """Sends the requests from the executors, over at most ``connections`` at a time."""
-
-    connections: int | None = None
-    get: Callable[[str, Mapping[str, str], float], tuple[int, Iterable[bytes]]] = http_get
-    sleep: Callable[[float], None] = time.sleep
-    max_row_bytes: int = 64 << 20
-
-    def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
-        """See :meth:`Web.fetch`. Every action on the result sends the requests again."""
-        columns = StructType([*requests.schema, *StructType.fromDDL(_OUTCOME)])
-        arrow_schema = to_arrow_schema(columns)
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # One row per batch, so that a task holds a single body at a time.
-            for batch in batches:
-                for request in batch.to_pylist():
-                    row = request | self._outcome(request["url"], policy, spool_uri)
-                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
-
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks).mapInArrow(answer, columns)
-
-    def _outcome(self, url: str, policy: FetchPolicy, spool_uri: str | None) -> dict:
-        for retry in range(policy.retries + 1):
-            if retry:
-                self.sleep(policy.first_wait_s * 2 ** (retry - 1))
-            try:
-                status, chunks = self.get(url, policy.headers, policy.timeout_s)
-                if status == HTTP_OK:
-                    body = receive_body(chunks, spool_uri, self.max_row_bytes)
-                    return {"ok": True, "attempts": retry + 1, "status": status, **body}
-                failure = {"status": status}
-            except (OSError, HTTPException, ValueError) as error:
-                failure = {"error_text": str(error)}
-        return {"ok": False, "attempts": retry + 1, **failure}
+class\u0020LiveWeb:
+\u0020\u0020\u0020\u0020"""Sends\u0020the\u0020requests\u0020from\u0020the\u0020executors,\u0020over\u0020at\u0020most\u0020``connections``\u0020at\u0020a\u0020time."""
+
+\u0020\u0020\u0020\u0020connections:\u0020int\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020get:\u0020Callable[[str,\u0020Mapping[str,\u0020str],\u0020float],\u0020tuple[int,\u0020Iterable[bytes]]]\u0020=\u0020http_get
+\u0020\u0020\u0020\u0020sleep:\u0020Callable[[float],\u0020None]\u0020=\u0020time.sleep
+\u0020\u0020\u0020\u0020max_row_bytes:\u0020int\u0020=\u002064\u0020<<\u002020
+
+\u0020\u0020\u0020\u0020def\u0020fetch(self,\u0020requests:\u0020DataFrame,\u0020policy:\u0020FetchPolicy,\u0020spool_uri:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""See\u0020:meth:`Web.fetch`.\u0020Every\u0020action\u0020on\u0020the\u0020result\u0020sends\u0020the\u0020requests\u0020again."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020columns\u0020=\u0020StructType([*requests.schema,\u0020*StructType.fromDDL(_OUTCOME)])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020arrow_schema\u0020=\u0020to_arrow_schema(columns)
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020def\u0020answer(batches:\u0020Iterator[pa.RecordBatch])\u0020->\u0020Iterator[pa.RecordBatch]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020One\u0020row\u0020per\u0020batch,\u0020so\u0020that\u0020a\u0020task\u0020holds\u0020a\u0020single\u0020body\u0020at\u0020a\u0020time.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020request\u0020in\u0020batch.to_pylist():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020row\u0020=\u0020request\u0020|\u0020self._outcome(request["url"],\u0020policy,\u0020spool_uri)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pa.RecordBatch.from_pylist([row],\u0020arrow_schema)
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tasks\u0020=\u0020self.connections\u0020or\u0020requests.sparkSession.sparkContext.defaultParallelism
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020requests.repartition(tasks).mapInArrow(answer,\u0020columns)
+
+\u0020\u0020\u0020\u0020def\u0020_outcome(self,\u0020url:\u0020str,\u0020policy:\u0020FetchPolicy,\u0020spool_uri:\u0020str\u0020|\u0020None)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020retry\u0020in\u0020range(policy.retries\u0020+\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020retry:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.sleep(policy.first_wait_s\u0020*\u00202\u0020**\u0020(retry\u0020-\u00201))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020status,\u0020chunks\u0020=\u0020self.get(url,\u0020policy.headers,\u0020policy.timeout_s)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020status\u0020==\u0020HTTP_OK:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020body\u0020=\u0020receive_body(chunks,\u0020spool_uri,\u0020self.max_row_bytes)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{"ok":\u0020True,\u0020"attempts":\u0020retry\u0020+\u00201,\u0020"status":\u0020status,\u0020**body}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020failure\u0020=\u0020{"status":\u0020status}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020except\u0020(OSError,\u0020HTTPException,\u0020ValueError)\u0020as\u0020error:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020failure\u0020=\u0020{"error_text":\u0020str(error)}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{"ok":\u0020False,\u0020"attempts":\u0020retry\u0020+\u00201,\u0020**failure}
 
 
 @dataclass(frozen=True)
-class RecordedWeb:
-    """Answers from a log with one row per URL, run date and attempt, to replay past runs.
-
-    The log already shows what headers and time limits led to, and no wait is slept. An attempt
-    that is not in the log has failed.
-    """
-
-    responses: DataFrame
-
-    def run_dates(self) -> list[date]:
-        """The days that the log covers, in order."""
-        return sorted(row.run_date for row in self.responses.select("run_date").distinct().collect())
-
-    def on(self, run_date: date) -> "RecordedWeb":
-        """The log of one day, so that replaying it does not read the others."""
-        return RecordedWeb(self.responses.where(F.col("run_date") == F.lit(run_date)))
-
-    def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
-        """See :meth:`Web.fetch`. Logged bodies fit in a row, so none is spooled."""
-        keys = ["url", "run_date"]
-        last_attempt = policy.retries + 1
-        attempt = F.col("attempt")
-        ok = F.col("status").eqNullSafe(HTTP_OK)
-        body = F.when(ok, F.coalesce("body", F.lit(b"")))
-        answer = F.struct("attempt", "status", "error_text", body.alias("body"))
-        # Copies collapse before the shuffle. If the requests are few enough to broadcast, Catalyst
-        # moves the semi-join below the aggregate, and bodies that nobody asked for stay behind too.
-        deciding = (
-            self.responses.where(attempt.between(1, last_attempt) & (ok | (attempt == last_attempt)))
-            .groupBy(*keys)
-            .agg(F.min_by(answer, attempt).alias("answer"))
-            .join(requests.select(*keys), keys, "left_semi")
-            .select(*keys, "answer.*")
-        )
-        # Bodies compress so well that their size on disk would invite a broadcast.
-        return requests.join(deciding.hint("merge"), keys, "left").select(
-            *requests.columns,
-            ok.alias("ok"),
-            F.coalesce(attempt, F.lit(last_attempt)).alias("attempts"),
-            "status",
-            "error_text",
-            "body",
-            F.lit(None).cast(SPOOL_TYPE).alias("spool"),
-        )
+class\u0020RecordedWeb:
+\u0020\u0020\u0020\u0020"""Answers\u0020from\u0020a\u0020log\u0020with\u0020one\u0020row\u0020per\u0020URL,\u0020run\u0020date\u0020and\u0020attempt,\u0020to\u0020replay\u0020past\u0020runs.
+
+\u0020\u0020\u0020\u0020The\u0020log\u0020already\u0020shows\u0020what\u0020headers\u0020and\u0020time\u0020limits\u0020led\u0020to,\u0020and\u0020no\u0020wait\u0020is\u0020slept.\u0020An\u0020attempt
+\u0020\u0020\u0020\u0020that\u0020is\u0020not\u0020in\u0020the\u0020log\u0020has\u0020failed.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020responses:\u0020DataFrame
+
+\u0020\u0020\u0020\u0020def\u0020run_dates(self)\u0020->\u0020list[date]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020days\u0020that\u0020the\u0020log\u0020covers,\u0020in\u0020order."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sorted(row.run_date\u0020for\u0020row\u0020in\u0020self.responses.select("run_date").distinct().collect())
+
+\u0020\u0020\u0020\u0020def\u0020on(self,\u0020run_date:\u0020date)\u0020->\u0020"RecordedWeb":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020log\u0020of\u0020one\u0020day,\u0020so\u0020that\u0020replaying\u0020it\u0020does\u0020not\u0020read\u0020the\u0020others."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020RecordedWeb(self.responses.where(F.col("run_date")\u0020==\u0020F.lit(run_date)))
+
+\u0020\u0020\u0020\u0020def\u0020fetch(self,\u0020requests:\u0020DataFrame,\u0020policy:\u0020FetchPolicy,\u0020spool_uri:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""See\u0020:meth:`Web.fetch`.\u0020Logged\u0020bodies\u0020fit\u0020in\u0020a\u0020row,\u0020so\u0020none\u0020is\u0020spooled."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keys\u0020=\u0020["url",\u0020"run_date"]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020last_attempt\u0020=\u0020policy.retries\u0020+\u00201
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020attempt\u0020=\u0020F.col("attempt")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ok\u0020=\u0020F.col("status").eqNullSafe(HTTP_OK)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020body\u0020=\u0020F.when(ok,\u0020F.coalesce("body",\u0020F.lit(b"")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020answer\u0020=\u0020F.struct("attempt",\u0020"status",\u0020"error_text",\u0020body.alias("body"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020Copies\u0020collapse\u0020before\u0020the\u0020shuffle.\u0020If\u0020the\u0020requests\u0020are\u0020few\u0020enough\u0020to\u0020broadcast,\u0020Catalyst
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020moves\u0020the\u0020semi-join\u0020below\u0020the\u0020aggregate,\u0020and\u0020bodies\u0020that\u0020nobody\u0020asked\u0020for\u0020stay\u0020behind\u0020too.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020deciding\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.responses.where(attempt.between(1,\u0020last_attempt)\u0020&\u0020(ok\u0020|\u0020(attempt\u0020==\u0020last_attempt)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.min_by(answer,\u0020attempt).alias("answer"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(requests.select(*keys),\u0020keys,\u0020"left_semi")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*keys,\u0020"answer.*")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020Bodies\u0020compress\u0020so\u0020well\u0020that\u0020their\u0020size\u0020on\u0020disk\u0020would\u0020invite\u0020a\u0020broadcast.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020requests.join(deciding.hint("merge"),\u0020keys,\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*requests.columns,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ok.alias("ok"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(attempt,\u0020F.lit(last_attempt)).alias("attempts"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"status",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"error_text",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"body",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(None).cast(SPOOL_TYPE).alias("spool"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)

@@ -1,8 +1,8 @@
-"""Structured Streaming jobs.
+"""Structured\u0020Streaming\u0020jobs.
 
-Each job keeps its checkpoint and its tables in one folder. ``writer`` returns the configured
-writer, to be started with any trigger, and ``read`` returns the stored result at any time.
+Each\u0020job\u0020keeps\u0020its\u0020checkpoint\u0020and\u0020its\u0020tables\u0020in\u0020one\u0020folder.\u0020``writer``\u0020returns\u0020the\u0020configured
+writer,\u0020to\u0020be\u0020started\u0020with\u0020any\u0020trigger,\u0020and\u0020``read``\u0020returns\u0020the\u0020stored\u0020result\u0020at\u0020any\u0020time.
 
-No job sets a watermark, because writes arrive days late and must still count. State therefore
-grows with the number of keys; on a cluster, use the RocksDB state store.
+No\u0020job\u0020sets\u0020a\u0020watermark,\u0020because\u0020writes\u0020arrive\u0020days\u0020late\u0020and\u0020must\u0020still\u0020count.\u0020State\u0020therefore
+grows\u0020with\u0020the\u0020number\u0020of\u0020keys;\u0020on\u0020a\u0020cluster,\u0020use\u0020the\u0020RocksDB\u0020state\u0020store.
 """

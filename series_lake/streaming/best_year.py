@@ -1,34 +1,34 @@
-"""The best-year report, kept current as observations arrive."""
+"""The\u0020best-year\u0020report,\u0020kept\u0020current\u0020as\u0020observations\u0020arrive."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
 
-from series_lake.execution import materialize
-from series_lake.operators.best_year import pick_best_year, yearly_totals
-from series_lake.sources.reports import BEST_YEAR
-from series_lake.streaming.job import StreamJob, UpdatedRows
+from\u0020series_lake.execution\u0020import\u0020materialize
+from\u0020series_lake.operators.best_year\u0020import\u0020pick_best_year,\u0020yearly_totals
+from\u0020series_lake.sources.reports\u0020import\u0020BEST_YEAR
+from\u0020series_lake.streaming.job\u0020import\u0020StreamJob,\u0020UpdatedRows
 
-_TOTALS = "series_id string, year int, year_sum double"
+_TOTALS\u0020=\u0020"series_id\u0020string,\u0020year\u0020int,\u0020year_sum\u0020double"
 
 
-class LiveBestYear(StreamJob):
-    """Sums each series' years in stream state, and ranks again the series that a batch touched.
+class\u0020LiveBestYear(StreamJob):
+\u0020\u0020\u0020\u0020"""Sums\u0020each\u0020series'\u0020years\u0020in\u0020stream\u0020state,\u0020and\u0020ranks\u0020again\u0020the\u0020series\u0020that\u0020a\u0020batch\u0020touched.
 
-    All yearly totals are kept, since a negative value can hand the lead back to any other year.
-    """
+\u0020\u0020\u0020\u0020All\u0020yearly\u0020totals\u0020are\u0020kept,\u0020since\u0020a\u0020negative\u0020value\u0020can\u0020hand\u0020the\u0020lead\u0020back\u0020to\u0020any\u0020other\u0020year.
+\u0020\u0020\u0020\u0020"""
 
-    def writer(self, observations: DataFrame) -> DataStreamWriter:
-        return self._on_update(yearly_totals(observations), self._rank_touched_series)
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020observations:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(yearly_totals(observations),\u0020self._rank_touched_series)
 
-    def read(self) -> DataFrame:
-        return self._report().read()
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._report().read()
 
-    def _rank_touched_series(self, changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        totals = UpdatedRows(self.spark, f"{self.folder}/totals", _TOTALS, "series_id", "year")
-        totals.upsert(changed, batch_id)
-        touched = changed.select("series_id").distinct()
-        self._report().upsert(pick_best_year(totals.read(touched)), batch_id)
+\u0020\u0020\u0020\u0020def\u0020_rank_touched_series(self,\u0020changed:\u0020DataFrame,\u0020batch_id:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020changed\u0020=\u0020materialize(changed)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals\u0020=\u0020UpdatedRows(self.spark,\u0020f"{self.folder}/totals",\u0020_TOTALS,\u0020"series_id",\u0020"year")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals.upsert(changed,\u0020batch_id)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020touched\u0020=\u0020changed.select("series_id").distinct()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._report().upsert(pick_best_year(totals.read(touched)),\u0020batch_id)
 
-    def _report(self) -> UpdatedRows:
-        return UpdatedRows(self.spark, f"{self.folder}/report", BEST_YEAR.schema, "series_id")
+\u0020\u0020\u0020\u0020def\u0020_report(self)\u0020->\u0020UpdatedRows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020UpdatedRows(self.spark,\u0020f"{self.folder}/report",\u0020BEST_YEAR.schema,\u0020"series_id")

@@ -1,24 +1,24 @@
-"""Alerts on source hosts that fail often, from the stream of fetch attempts."""
+"""Alerts\u0020on\u0020source\u0020hosts\u0020that\u0020fail\u0020often,\u0020from\u0020the\u0020stream\u0020of\u0020fetch\u0020attempts."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
 
-from series_lake.operators.fetch_log import failure_windows
-from series_lake.streaming.job import StreamJob, UpdatedRows
+from\u0020series_lake.operators.fetch_log\u0020import\u0020failure_windows
+from\u0020series_lake.streaming.job\u0020import\u0020StreamJob,\u0020UpdatedRows
 
-_WINDOWS = (
-    "host string, window_start timestamp_ntz, n_requests bigint, n_failed bigint, alert boolean"
+_WINDOWS\u0020=\u0020(
+\u0020\u0020\u0020\u0020"host\u0020string,\u0020window_start\u0020timestamp_ntz,\u0020n_requests\u0020bigint,\u0020n_failed\u0020bigint,\u0020alert\u0020boolean"
 )
 
 
-class FetchAlerts(StreamJob):
-    """Counts requests and failures per host and ten minutes. A redelivered attempt counts once."""
+class\u0020FetchAlerts(StreamJob):
+\u0020\u0020\u0020\u0020"""Counts\u0020requests\u0020and\u0020failures\u0020per\u0020host\u0020and\u0020ten\u0020minutes.\u0020A\u0020redelivered\u0020attempt\u0020counts\u0020once."""
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._on_update(failure_windows(responses), self._windows().upsert)
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020responses:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(failure_windows(responses),\u0020self._windows().upsert)
 
-    def read(self) -> DataFrame:
-        return self._windows().read()
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._windows().read()
 
-    def _windows(self) -> UpdatedRows:
-        return UpdatedRows(self.spark, f"{self.folder}/windows", _WINDOWS, "host", "window_start")
+\u0020\u0020\u0020\u0020def\u0020_windows(self)\u0020->\u0020UpdatedRows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020UpdatedRows(self.spark,\u0020f"{self.folder}/windows",\u0020_WINDOWS,\u0020"host",\u0020"window_start")

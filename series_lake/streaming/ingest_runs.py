@@ -1,106 +1,106 @@
-"""Group the stream of manifest writes into the ingest runs of each feed."""
+"""Group\u0020the\u0020stream\u0020of\u0020manifest\u0020writes\u0020into\u0020the\u0020ingest\u0020runs\u0020of\u0020each\u0020feed."""
 
-from dataclasses import dataclass
-from datetime import timedelta
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020datetime\u0020import\u0020timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
 
-from series_lake.execution import materialize, sized_for_join
-from series_lake.functions.keys import feed_of
-from series_lake.functions.times import read_time, slot_of
-from series_lake.sources.keyed_table import KeyedTable
-from series_lake.streaming.job import StreamJob
+from\u0020series_lake.execution\u0020import\u0020materialize,\u0020sized_for_join
+from\u0020series_lake.functions.keys\u0020import\u0020feed_of
+from\u0020series_lake.functions.times\u0020import\u0020read_time,\u0020slot_of
+from\u0020series_lake.sources.keyed_table\u0020import\u0020KeyedTable
+from\u0020series_lake.streaming.job\u0020import\u0020StreamJob
 
-_WRITES = "feed_path string, slot bigint, seq bigint, source_path string"
-_RUNS = (
-    "feed_path string, started_at timestamp_ntz, ended_at timestamp_ntz, n_writes bigint, "
-    "n_paths bigint"
+_WRITES\u0020=\u0020"feed_path\u0020string,\u0020slot\u0020bigint,\u0020seq\u0020bigint,\u0020source_path\u0020string"
+_RUNS\u0020=\u0020(
+\u0020\u0020\u0020\u0020"feed_path\u0020string,\u0020started_at\u0020timestamp_ntz,\u0020ended_at\u0020timestamp_ntz,\u0020n_writes\u0020bigint,\u0020"
+\u0020\u0020\u0020\u0020"n_paths\u0020bigint"
 )
-_SPAN = ["feed_path", "started_at", "ended_at"]
+_SPAN\u0020=\u0020["feed_path",\u0020"started_at",\u0020"ended_at"]
 
 
 @dataclass(frozen=True)
-class IngestRuns(StreamJob):
-    """Keeps one row per run: a feed's writes that follow each other within ``max_gap``.
-
-    Session windows cannot do this on a stream without dropping late writes, nor count distinct
-    paths. Instead time is cut into slots as long as the gap. All writes of a slot belong to one
-    run, so only slots are chained, however many writes a feed has. A batch extends or joins stored
-    runs, and only the runs it changed are counted again.
-    """
-
-    max_gap: timedelta = timedelta(minutes=5)
-
-    def writer(self, writes: DataFrame) -> DataStreamWriter:
-        timed = writes.select(
-            feed_of(F.col("source_path")).alias("feed_path"),
-            read_time(F.col("updated_at")).alias("written_at"),
-            "seq",
-            "source_path",
-        ).dropna()
-        slotted = timed.withColumn("slot", slot_of(F.col("written_at"), self.max_gap))
-        return self._on_update(slotted, self._update_runs)
-
-    def read(self) -> DataFrame:
-        return self._runs().read()
-
-    def _update_runs(self, batch: DataFrame, batch_id: int) -> None:
-        writes = KeyedTable(self.spark, f"{self.folder}/writes", _WRITES, DataFrame.distinct)
-        batch = materialize(batch)
-        writes.upsert(batch.drop("written_at"), batch_id)
-
-        new_spans = batch.groupBy("feed_path", "slot").agg(
-            F.min("written_at").alias("started_at"), F.max("written_at").alias("ended_at")
-        )
-        old_spans = self._runs().read(batch.select("feed_path").distinct())
-        spans = old_spans.select(*_SPAN, F.lit(False).alias("is_new")).union(
-            new_spans.select(*_SPAN, F.lit(True))
-        )
-        first, last = (slot_of(F.col(end), self.max_gap) for end in ("started_at", "ended_at"))
-        changed = materialize(
-            _chain(spans, self.max_gap)
-            .where("is_new")
-            .select(*_SPAN, F.explode(F.sequence(first, last)).alias("slot"))
-        )
-
-        # The range lets the scan skip the files of earlier batches.
-        in_range = F.col("slot").between(*changed.agg(F.min("slot"), F.max("slot")).first())
-        counted = (
-            writes.read()
-            .where(in_range)
-            .join(sized_for_join(changed), ["feed_path", "slot"])
-            .groupBy(*_SPAN)
-            .agg(F.count("*").alias("n_writes"), F.count_distinct("source_path").alias("n_paths"))
-        )
-        self._runs().upsert(counted, batch_id)
-
-    def _runs(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/runs", _RUNS, _without_outgrown)
-
-
-def _chain(spans: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Merge the spans of a feed that overlap or lie within ``max_gap`` of each other."""
-    in_order = Window.partitionBy("feed_path").orderBy("started_at", "is_new")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", F.col("started_at") > reach + F.lit(max_gap))
-        .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("feed_path", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.bool_or("is_new").alias("is_new"),
-        )
-    )
-
-
-def _without_outgrown(runs: DataFrame) -> DataFrame:
-    """Runs only grow, so a stored run is out of date exactly if another one covers it."""
-    widest_first = Window.partitionBy("feed_path").orderBy(
-        "started_at", F.desc("ended_at"), F.desc("n_writes")
-    )
-    reach = F.max("ended_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    covered = (reach >= F.col("ended_at")).eqNullSafe(True)
-    return runs.withColumn("covered", covered).where(~F.col("covered")).drop("covered")
+class\u0020IngestRuns(StreamJob):
+\u0020\u0020\u0020\u0020"""Keeps\u0020one\u0020row\u0020per\u0020run:\u0020a\u0020feed's\u0020writes\u0020that\u0020follow\u0020each\u0020other\u0020within\u0020``max_gap``.
+
+\u0020\u0020\u0020\u0020Session\u0020windows\u0020cannot\u0020do\u0020this\u0020on\u0020a\u0020stream\u0020without\u0020dropping\u0020late\u0020writes,\u0020nor\u0020count\u0020distinct
+\u0020\u0020\u0020\u0020paths.\u0020Instead\u0020time\u0020is\u0020cut\u0020into\u0020slots\u0020as\u0020long\u0020as\u0020the\u0020gap.\u0020All\u0020writes\u0020of\u0020a\u0020slot\u0020belong\u0020to\u0020one
+\u0020\u0020\u0020\u0020run,\u0020so\u0020only\u0020slots\u0020are\u0020chained,\u0020however\u0020many\u0020writes\u0020a\u0020feed\u0020has.\u0020A\u0020batch\u0020extends\u0020or\u0020joins\u0020stored
+\u0020\u0020\u0020\u0020runs,\u0020and\u0020only\u0020the\u0020runs\u0020it\u0020changed\u0020are\u0020counted\u0020again.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020max_gap:\u0020timedelta\u0020=\u0020timedelta(minutes=5)
+
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020writes:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020timed\u0020=\u0020writes.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020feed_of(F.col("source_path")).alias("feed_path"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_time(F.col("updated_at")).alias("written_at"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"seq",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"source_path",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020).dropna()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020slotted\u0020=\u0020timed.withColumn("slot",\u0020slot_of(F.col("written_at"),\u0020self.max_gap))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(slotted,\u0020self._update_runs)
+
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._runs().read()
+
+\u0020\u0020\u0020\u0020def\u0020_update_runs(self,\u0020batch:\u0020DataFrame,\u0020batch_id:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes\u0020=\u0020KeyedTable(self.spark,\u0020f"{self.folder}/writes",\u0020_WRITES,\u0020DataFrame.distinct)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020batch\u0020=\u0020materialize(batch)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes.upsert(batch.drop("written_at"),\u0020batch_id)
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020new_spans\u0020=\u0020batch.groupBy("feed_path",\u0020"slot").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("written_at").alias("started_at"),\u0020F.max("written_at").alias("ended_at")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020old_spans\u0020=\u0020self._runs().read(batch.select("feed_path").distinct())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spans\u0020=\u0020old_spans.select(*_SPAN,\u0020F.lit(False).alias("is_new")).union(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020new_spans.select(*_SPAN,\u0020F.lit(True))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020first,\u0020last\u0020=\u0020(slot_of(F.col(end),\u0020self.max_gap)\u0020for\u0020end\u0020in\u0020("started_at",\u0020"ended_at"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020changed\u0020=\u0020materialize(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_chain(spans,\u0020self.max_gap)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where("is_new")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*_SPAN,\u0020F.explode(F.sequence(first,\u0020last)).alias("slot"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020The\u0020range\u0020lets\u0020the\u0020scan\u0020skip\u0020the\u0020files\u0020of\u0020earlier\u0020batches.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020in_range\u0020=\u0020F.col("slot").between(*changed.agg(F.min("slot"),\u0020F.max("slot")).first())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counted\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes.read()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(in_range)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(sized_for_join(changed),\u0020["feed_path",\u0020"slot"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*_SPAN)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("n_writes"),\u0020F.count_distinct("source_path").alias("n_paths"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._runs().upsert(counted,\u0020batch_id)
+
+\u0020\u0020\u0020\u0020def\u0020_runs(self)\u0020->\u0020KeyedTable:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020KeyedTable(self.spark,\u0020f"{self.folder}/runs",\u0020_RUNS,\u0020_without_outgrown)
+
+
+def\u0020_chain(spans:\u0020DataFrame,\u0020max_gap:\u0020timedelta)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Merge\u0020the\u0020spans\u0020of\u0020a\u0020feed\u0020that\u0020overlap\u0020or\u0020lie\u0020within\u0020``max_gap``\u0020of\u0020each\u0020other."""
+\u0020\u0020\u0020\u0020in_order\u0020=\u0020Window.partitionBy("feed_path").orderBy("started_at",\u0020"is_new")
+\u0020\u0020\u0020\u0020reach\u0020=\u0020F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding,\u0020-1))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spans.withColumn("after_gap",\u0020F.col("started_at")\u0020>\u0020reach\u0020+\u0020F.lit(max_gap))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("run",\u0020F.count_if("after_gap").over(in_order))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed_path",\u0020"run")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("started_at").alias("started_at"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("ended_at").alias("ended_at"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.bool_or("is_new").alias("is_new"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_without_outgrown(runs:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Runs\u0020only\u0020grow,\u0020so\u0020a\u0020stored\u0020run\u0020is\u0020out\u0020of\u0020date\u0020exactly\u0020if\u0020another\u0020one\u0020covers\u0020it."""
+\u0020\u0020\u0020\u0020widest_first\u0020=\u0020Window.partitionBy("feed_path").orderBy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"started_at",\u0020F.desc("ended_at"),\u0020F.desc("n_writes")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020reach\u0020=\u0020F.max("ended_at").over(widest_first.rowsBetween(Window.unboundedPreceding,\u0020-1))
+\u0020\u0020\u0020\u0020covered\u0020=\u0020(reach\u0020>=\u0020F.col("ended_at")).eqNullSafe(True)
+\u0020\u0020\u0020\u0020return\u0020runs.withColumn("covered",\u0020covered).where(~F.col("covered")).drop("covered")

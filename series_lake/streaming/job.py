@@ -1,63 +1,63 @@
-"""What all streaming jobs share: a home folder, an upserting sink, and a way to catch up."""
+"""What\u0020all\u0020streaming\u0020jobs\u0020share:\u0020a\u0020home\u0020folder,\u0020an\u0020upserting\u0020sink,\u0020and\u0020a\u0020way\u0020to\u0020catch\u0020up."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from\u0020abc\u0020import\u0020ABC,\u0020abstractmethod
+from\u0020collections.abc\u0020import\u0020Callable
+from\u0020dataclasses\u0020import\u0020dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
 
-from series_lake.sources.keyed_table import KeyedTable
+from\u0020series_lake.sources.keyed_table\u0020import\u0020KeyedTable
 
 
 @dataclass(frozen=True)
-class StreamJob(ABC):
-    """A streaming job that lives in ``folder``. Started there again, it resumes where it stopped."""
+class\u0020StreamJob(ABC):
+\u0020\u0020\u0020\u0020"""A\u0020streaming\u0020job\u0020that\u0020lives\u0020in\u0020``folder``.\u0020Started\u0020there\u0020again,\u0020it\u0020resumes\u0020where\u0020it\u0020stopped."""
 
-    spark: SparkSession
-    folder: str
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession
+\u0020\u0020\u0020\u0020folder:\u0020str
 
-    @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's query over its input streams, ready to be started."""
+\u0020\u0020\u0020\u0020@abstractmethod
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020*streams:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020job's\u0020query\u0020over\u0020its\u0020input\u0020streams,\u0020ready\u0020to\u0020be\u0020started."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The stored result of all batches so far."""
+\u0020\u0020\u0020\u0020@abstractmethod
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020stored\u0020result\u0020of\u0020all\u0020batches\u0020so\u0020far."""
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all input that has arrived, stop, and return the stored result."""
-        self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
-        return self.read()
+\u0020\u0020\u0020\u0020def\u0020catch_up(self,\u0020*streams:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Process\u0020all\u0020input\u0020that\u0020has\u0020arrived,\u0020stop,\u0020and\u0020return\u0020the\u0020stored\u0020result."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.read()
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+\u0020\u0020\u0020\u0020def\u0020_checkpointed(self,\u0020stream:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020stream.writeStream.option("checkpointLocation",\u0020f"{self.folder}/checkpoint")
 
-    def _on_update(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        return self._checkpointed(stream).outputMode("update").foreachBatch(handle)
+\u0020\u0020\u0020\u0020def\u0020_on_update(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,\u0020stream:\u0020DataFrame,\u0020handle:\u0020Callable[[DataFrame,\u0020int],\u0020None]
+\u0020\u0020\u0020\u0020)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._checkpointed(stream).outputMode("update").foreachBatch(handle)
 
 
-class UpdatedRows:
-    """A stored table of a stream's updates, in which the row of the latest batch wins per key.
+class\u0020UpdatedRows:
+\u0020\u0020\u0020\u0020"""A\u0020stored\u0020table\u0020of\u0020a\u0020stream's\u0020updates,\u0020in\u0020which\u0020the\u0020row\u0020of\u0020the\u0020latest\u0020batch\u0020wins\u0020per\u0020key.
 
-    A batch that runs again after a stop writes the same rows under the same number, so it changes
-    nothing.
-    """
+\u0020\u0020\u0020\u0020A\u0020batch\u0020that\u0020runs\u0020again\u0020after\u0020a\u0020stop\u0020writes\u0020the\u0020same\u0020rows\u0020under\u0020the\u0020same\u0020number,\u0020so\u0020it\u0020changes
+\u0020\u0020\u0020\u0020nothing.
+\u0020\u0020\u0020\u0020"""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *keys: str):
-        def latest(rows: DataFrame) -> DataFrame:
-            place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-            return rows.withColumn("place", place).where("place = 1").drop("place")
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark:\u0020SparkSession,\u0020path:\u0020str,\u0020schema:\u0020str,\u0020*keys:\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020def\u0020latest(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020place\u0020=\u0020F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.withColumn("place",\u0020place).where("place\u0020=\u00201").drop("place")
 
-        self._table = KeyedTable(spark, path, f"{schema}, batch_id bigint", latest)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._table\u0020=\u0020KeyedTable(spark,\u0020path,\u0020f"{schema},\u0020batch_id\u0020bigint",\u0020latest)
 
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Store the rows that one batch changed, of which there is one per key."""
-        self._table.upsert(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+\u0020\u0020\u0020\u0020def\u0020upsert(self,\u0020updates:\u0020DataFrame,\u0020batch_id:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Store\u0020the\u0020rows\u0020that\u0020one\u0020batch\u0020changed,\u0020of\u0020which\u0020there\u0020is\u0020one\u0020per\u0020key."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._table.upsert(updates.withColumn("batch_id",\u0020F.lit(batch_id).cast("bigint")),\u0020batch_id)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a table of some of the key columns."""
-        return self._table.read(matching).drop("batch_id")
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020matching:\u0020DataFrame\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020current\u0020rows,\u0020or\u0020only\u0020those\u0020that\u0020match\u0020a\u0020table\u0020of\u0020some\u0020of\u0020the\u0020key\u0020columns."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._table.read(matching).drop("batch_id")

@@ -1,110 +1,110 @@
-"""Streams over the objects that arrive in the landing store."""
+"""Streams\u0020over\u0020the\u0020objects\u0020that\u0020arrive\u0020in\u0020the\u0020landing\u0020store."""
 
-from dataclasses import dataclass
-from datetime import timedelta
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020datetime\u0020import\u0020timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
 
-from series_lake.functions.keys import HISTORY_FILE, POPULATION_FILE, RECENT_FILE
-from series_lake.functions.times import slot_of
-from series_lake.operators.manifest import writes_to_store
-from series_lake.operators.snapshots import regular_objects
-from series_lake.streaming.job import StreamJob, UpdatedRows
+from\u0020series_lake.functions.keys\u0020import\u0020HISTORY_FILE,\u0020POPULATION_FILE,\u0020RECENT_FILE
+from\u0020series_lake.functions.times\u0020import\u0020slot_of
+from\u0020series_lake.operators.manifest\u0020import\u0020writes_to_store
+from\u0020series_lake.operators.snapshots\u0020import\u0020regular_objects
+from\u0020series_lake.streaming.job\u0020import\u0020StreamJob,\u0020UpdatedRows
 
-# The files that a snapshot of each kind needs before reports can be built from it.
-REQUIRED_FILES = {
-    "directory": ("pr.class", RECENT_FILE, HISTORY_FILE, "pr.series"),
-    "api": (POPULATION_FILE,),
+#\u0020The\u0020files\u0020that\u0020a\u0020snapshot\u0020of\u0020each\u0020kind\u0020needs\u0020before\u0020reports\u0020can\u0020be\u0020built\u0020from\u0020it.
+REQUIRED_FILES\u0020=\u0020{
+\u0020\u0020\u0020\u0020"directory":\u0020("pr.class",\u0020RECENT_FILE,\u0020HISTORY_FILE,\u0020"pr.series"),
+\u0020\u0020\u0020\u0020"api":\u0020(POPULATION_FILE,),
 }
 
-_ANNOUNCEMENTS = "feed string, ingest_date date, kind string, ready_at timestamp_ntz, n_bytes bigint"
-_VERDICTS = "object_key string, last_modified timestamp_ntz, size_bytes bigint, recorded boolean"
-
-
-class ReadySnapshots(StreamJob):
-    """Announces a snapshot in the batch that brings its last required, non-empty file.
-
-    Redelivered objects are dropped first, so a complete snapshot is never updated again and is
-    announced once.
-    """
-
-    def writer(self, objects: DataFrame) -> DataStreamWriter:
-        kind = F.coalesce(
-            *(F.when(F.col("name").isin(*names), kind) for kind, names in REQUIRED_FILES.items())
-        )
-        n_required = F.coalesce(
-            *(F.when(F.col("kind") == kind, len(names)) for kind, names in REQUIRED_FILES.items())
-        )
-        ready = (
-            regular_objects(objects.where(F.col("size_bytes") > 0))
-            .withColumn("kind", kind)
-            .where(F.col("kind").isNotNull())
-            .dropDuplicates(["object_key"])
-            .groupBy("feed", "ingest_date", "kind")
-            .agg(
-                F.max("last_modified").alias("ready_at"),
-                F.sum("size_bytes").alias("n_bytes"),
-                F.count("*").alias("n_files"),
-            )
-            .where(F.col("n_files") == n_required)
-            .drop("n_files")
-        )
-        return self._on_update(ready, self._announcements().upsert)
-
-    def read(self) -> DataFrame:
-        return self._announcements().read()
-
-    def _announcements(self) -> UpdatedRows:
-        path = f"{self.folder}/announcements"
-        return UpdatedRows(self.spark, path, _ANNOUNCEMENTS, "feed", "ingest_date", "kind")
+_ANNOUNCEMENTS\u0020=\u0020"feed\u0020string,\u0020ingest_date\u0020date,\u0020kind\u0020string,\u0020ready_at\u0020timestamp_ntz,\u0020n_bytes\u0020bigint"
+_VERDICTS\u0020=\u0020"object_key\u0020string,\u0020last_modified\u0020timestamp_ntz,\u0020size_bytes\u0020bigint,\u0020recorded\u0020boolean"
+
+
+class\u0020ReadySnapshots(StreamJob):
+\u0020\u0020\u0020\u0020"""Announces\u0020a\u0020snapshot\u0020in\u0020the\u0020batch\u0020that\u0020brings\u0020its\u0020last\u0020required,\u0020non-empty\u0020file.
+
+\u0020\u0020\u0020\u0020Redelivered\u0020objects\u0020are\u0020dropped\u0020first,\u0020so\u0020a\u0020complete\u0020snapshot\u0020is\u0020never\u0020updated\u0020again\u0020and\u0020is
+\u0020\u0020\u0020\u0020announced\u0020once.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020objects:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020kind\u0020=\u0020F.coalesce(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(F.when(F.col("name").isin(*names),\u0020kind)\u0020for\u0020kind,\u0020names\u0020in\u0020REQUIRED_FILES.items())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020n_required\u0020=\u0020F.coalesce(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(F.when(F.col("kind")\u0020==\u0020kind,\u0020len(names))\u0020for\u0020kind,\u0020names\u0020in\u0020REQUIRED_FILES.items())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ready\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regular_objects(objects.where(F.col("size_bytes")\u0020>\u00200))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("kind",\u0020kind)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("kind").isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.dropDuplicates(["object_key"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("feed",\u0020"ingest_date",\u0020"kind")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("last_modified").alias("ready_at"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("size_bytes").alias("n_bytes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("n_files"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("n_files")\u0020==\u0020n_required)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.drop("n_files")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(ready,\u0020self._announcements().upsert)
+
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._announcements().read()
+
+\u0020\u0020\u0020\u0020def\u0020_announcements(self)\u0020->\u0020UpdatedRows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020f"{self.folder}/announcements"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020UpdatedRows(self.spark,\u0020path,\u0020_ANNOUNCEMENTS,\u0020"feed",\u0020"ingest_date",\u0020"kind")
 
 
 @dataclass(frozen=True)
-class UnrecordedObjects(StreamJob):
-    """Finds the objects of the store at ``address`` that no write records within ``grace``.
-
-    An outer join of the streams would need a watermark and so lose late writes. Instead time is
-    cut into slots as long as the grace period. A timely write lies in the object's own slot or in
-    the next, so it is enough to keep the last write of the one and the first of the other. That is
-    constant state however often a path is written, and a late write can still clear an object.
-    """
-
-    address: str
-    grace: timedelta = timedelta(minutes=5)
-
-    def writer(self, objects: DataFrame, writes: DataFrame) -> DataStreamWriter:
-        landed_at, written_at = F.col("last_modified"), F.col("written_at")
-        landings = objects.select(
-            "object_key", slot_of(landed_at, self.grace).alias("slot"), landed_at, "size_bytes"
-        )
-        records = (
-            writes_to_store(writes, self.address)
-            .where(written_at.isNotNull())
-            .withColumn("slots_back", F.explode(F.lit([0, 1])))
-            .withColumn("slot", slot_of(written_at, self.grace) - F.col("slots_back"))
-        )
-        recorded = (F.col("last_in_slot") >= landed_at) | (
-            F.col("first_in_next") <= landed_at + F.lit(self.grace)
-        )
-        verdicts = (
-            landings.unionByName(records, allowMissingColumns=True)
-            .groupBy("object_key", "slot")
-            .agg(
-                F.max(landed_at).alias("last_modified"),
-                F.max_by("size_bytes", landed_at).alias("size_bytes"),
-                F.max(F.when(F.col("slots_back") == 0, written_at)).alias("last_in_slot"),
-                F.min(F.when(F.col("slots_back") == 1, written_at)).alias("first_in_next"),
-            )
-            .where(landed_at.isNotNull())
-            .select("object_key", landed_at, "size_bytes", recorded.eqNullSafe(True).alias("recorded"))
-        )
-        return self._on_update(verdicts, self._verdicts().upsert)
-
-    def read(self) -> DataFrame:
-        return self._verdicts().read().where(~F.col("recorded")).drop("recorded")
-
-    def _verdicts(self) -> UpdatedRows:
-        path = f"{self.folder}/verdicts"
-        return UpdatedRows(self.spark, path, _VERDICTS, "object_key", "last_modified")
+class\u0020UnrecordedObjects(StreamJob):
+\u0020\u0020\u0020\u0020"""Finds\u0020the\u0020objects\u0020of\u0020the\u0020store\u0020at\u0020``address``\u0020that\u0020no\u0020write\u0020records\u0020within\u0020``grace``.
+
+\u0020\u0020\u0020\u0020An\u0020outer\u0020join\u0020of\u0020the\u0020streams\u0020would\u0020need\u0020a\u0020watermark\u0020and\u0020so\u0020lose\u0020late\u0020writes.\u0020Instead\u0020time\u0020is
+\u0020\u0020\u0020\u0020cut\u0020into\u0020slots\u0020as\u0020long\u0020as\u0020the\u0020grace\u0020period.\u0020A\u0020timely\u0020write\u0020lies\u0020in\u0020the\u0020object's\u0020own\u0020slot\u0020or\u0020in
+\u0020\u0020\u0020\u0020the\u0020next,\u0020so\u0020it\u0020is\u0020enough\u0020to\u0020keep\u0020the\u0020last\u0020write\u0020of\u0020the\u0020one\u0020and\u0020the\u0020first\u0020of\u0020the\u0020other.\u0020That\u0020is
+\u0020\u0020\u0020\u0020constant\u0020state\u0020however\u0020often\u0020a\u0020path\u0020is\u0020written,\u0020and\u0020a\u0020late\u0020write\u0020can\u0020still\u0020clear\u0020an\u0020object.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020address:\u0020str
+\u0020\u0020\u0020\u0020grace:\u0020timedelta\u0020=\u0020timedelta(minutes=5)
+
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020objects:\u0020DataFrame,\u0020writes:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landed_at,\u0020written_at\u0020=\u0020F.col("last_modified"),\u0020F.col("written_at")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landings\u0020=\u0020objects.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"object_key",\u0020slot_of(landed_at,\u0020self.grace).alias("slot"),\u0020landed_at,\u0020"size_bytes"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020records\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes_to_store(writes,\u0020self.address)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(written_at.isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("slots_back",\u0020F.explode(F.lit([0,\u00201])))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("slot",\u0020slot_of(written_at,\u0020self.grace)\u0020-\u0020F.col("slots_back"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020recorded\u0020=\u0020(F.col("last_in_slot")\u0020>=\u0020landed_at)\u0020|\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("first_in_next")\u0020<=\u0020landed_at\u0020+\u0020F.lit(self.grace)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020verdicts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landings.unionByName(records,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("object_key",\u0020"slot")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(landed_at).alias("last_modified"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max_by("size_bytes",\u0020landed_at).alias("size_bytes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.when(F.col("slots_back")\u0020==\u00200,\u0020written_at)).alias("last_in_slot"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min(F.when(F.col("slots_back")\u0020==\u00201,\u0020written_at)).alias("first_in_next"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(landed_at.isNotNull())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("object_key",\u0020landed_at,\u0020"size_bytes",\u0020recorded.eqNullSafe(True).alias("recorded"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(verdicts,\u0020self._verdicts().upsert)
+
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._verdicts().read().where(~F.col("recorded")).drop("recorded")
+
+\u0020\u0020\u0020\u0020def\u0020_verdicts(self)\u0020->\u0020UpdatedRows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020f"{self.folder}/verdicts"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020UpdatedRows(self.spark,\u0020path,\u0020_VERDICTS,\u0020"object_key",\u0020"last_modified")

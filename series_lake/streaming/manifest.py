@@ -1,33 +1,33 @@
-"""The current manifest, kept up to date from a stream of late and redelivered writes."""
+"""The\u0020current\u0020manifest,\u0020kept\u0020up\u0020to\u0020date\u0020from\u0020a\u0020stream\u0020of\u0020late\u0020and\u0020redelivered\u0020writes."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
 
-from series_lake.operators.manifest import ENTRY_COLUMNS, last_write
-from series_lake.streaming.job import StreamJob, UpdatedRows
+from\u0020series_lake.operators.manifest\u0020import\u0020ENTRY_COLUMNS,\u0020last_write
+from\u0020series_lake.streaming.job\u0020import\u0020StreamJob,\u0020UpdatedRows
 
-_ENTRIES = (
-    "source_path string, status string, notes string, env string, updated_at string, "
-    "n_writes bigint"
+_ENTRIES\u0020=\u0020(
+\u0020\u0020\u0020\u0020"source_path\u0020string,\u0020status\u0020string,\u0020notes\u0020string,\u0020env\u0020string,\u0020updated_at\u0020string,\u0020"
+\u0020\u0020\u0020\u0020"n_writes\u0020bigint"
 )
 
 
-class LiveManifest(StreamJob):
-    """Keeps each path's winning write and the number of its distinct writes."""
+class\u0020LiveManifest(StreamJob):
+\u0020\u0020\u0020\u0020"""Keeps\u0020each\u0020path's\u0020winning\u0020write\u0020and\u0020the\u0020number\u0020of\u0020its\u0020distinct\u0020writes."""
 
-    def writer(self, writes: DataFrame) -> DataStreamWriter:
-        entries = (
-            writes.dropDuplicates(["seq"])
-            .groupBy("source_path")
-            .agg(last_write().alias("write"), F.count("*").alias("n_writes"))
-            .select("source_path", "write.*", "n_writes")
-            .select(*ENTRY_COLUMNS, "n_writes")
-        )
-        return self._on_update(entries, self._entries().upsert)
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020writes:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020entries\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writes.dropDuplicates(["seq"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("source_path")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(last_write().alias("write"),\u0020F.count("*").alias("n_writes"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("source_path",\u0020"write.*",\u0020"n_writes")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*ENTRY_COLUMNS,\u0020"n_writes")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(entries,\u0020self._entries().upsert)
 
-    def read(self) -> DataFrame:
-        return self._entries().read()
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._entries().read()
 
-    def _entries(self) -> UpdatedRows:
-        return UpdatedRows(self.spark, f"{self.folder}/entries", _ENTRIES, "source_path")
+\u0020\u0020\u0020\u0020def\u0020_entries(self)\u0020->\u0020UpdatedRows:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020UpdatedRows(self.spark,\u0020f"{self.folder}/entries",\u0020_ENTRIES,\u0020"source_path")

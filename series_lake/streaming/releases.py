@@ -1,60 +1,60 @@
-"""Streams over the lines of series files as they land."""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from series_lake import schemas
-from series_lake.operators.revisions import FEED_CELL
-from series_lake.operators.series_files import all_releases, with_period
-from series_lake.sources.keyed_table import KeyedTable
-from series_lake.sources.tables import read_table
-from series_lake.streaming.job import StreamJob
-
-_RELEASES = f"feed string, ingest_date date, line_no bigint, {schemas.OBSERVATIONS}, footnote string"
-_LATEST = (
-    "feed string, series_id string, year int, period string, value double, ingest_date date, "
-    "line_no bigint, first_seen date"
+"""Streams\u0020over\u0020the\u0020lines\u0020of\u0020series\u0020files\u0020as\u0020they\u0020land."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020DataStreamWriter
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.operators.revisions\u0020import\u0020FEED_CELL
+from\u0020series_lake.operators.series_files\u0020import\u0020all_releases,\u0020with_period
+from\u0020series_lake.sources.keyed_table\u0020import\u0020KeyedTable
+from\u0020series_lake.sources.tables\u0020import\u0020read_table
+from\u0020series_lake.streaming.job\u0020import\u0020StreamJob
+
+_RELEASES\u0020=\u0020f"feed\u0020string,\u0020ingest_date\u0020date,\u0020line_no\u0020bigint,\u0020{schemas.OBSERVATIONS},\u0020footnote\u0020string"
+_LATEST\u0020=\u0020(
+\u0020\u0020\u0020\u0020"feed\u0020string,\u0020series_id\u0020string,\u0020year\u0020int,\u0020period\u0020string,\u0020value\u0020double,\u0020ingest_date\u0020date,\u0020"
+\u0020\u0020\u0020\u0020"line_no\u0020bigint,\u0020first_seen\u0020date"
 )
 
 
-class ReleaseLog(StreamJob):
-    """Appends the observations of every snapshot to one table, partitioned by ingest date.
+class\u0020ReleaseLog(StreamJob):
+\u0020\u0020\u0020\u0020"""Appends\u0020the\u0020observations\u0020of\u0020every\u0020snapshot\u0020to\u0020one\u0020table,\u0020partitioned\u0020by\u0020ingest\u0020date.
 
-    The file sink logs the files of each batch, so rows are neither lost nor doubled by a stop.
-    """
+\u0020\u0020\u0020\u0020The\u0020file\u0020sink\u0020logs\u0020the\u0020files\u0020of\u0020each\u0020batch,\u0020so\u0020rows\u0020are\u0020neither\u0020lost\u0020nor\u0020doubled\u0020by\u0020a\u0020stop.
+\u0020\u0020\u0020\u0020"""
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        writer = self._checkpointed(all_releases(lines)).format("parquet")
-        return writer.partitionBy("ingest_date").option("path", f"{self.folder}/releases")
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020lines:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writer\u0020=\u0020self._checkpointed(all_releases(lines)).format("parquet")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020writer.partitionBy("ingest_date").option("path",\u0020f"{self.folder}/releases")
 
-    def read(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/releases", _RELEASES)
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020read_table(self.spark,\u0020f"{self.folder}/releases",\u0020_RELEASES)
 
 
-class LatestValues(StreamJob):
-    """Keeps each cell's latest published value, in whatever order snapshots arrive.
+class\u0020LatestValues(StreamJob):
+\u0020\u0020\u0020\u0020"""Keeps\u0020each\u0020cell's\u0020latest\u0020published\u0020value,\u0020in\u0020whatever\u0020order\u0020snapshots\u0020arrive.
 
-    There are as many cells as observations, so they live in the table and not in stream state.
-    """
+\u0020\u0020\u0020\u0020There\u0020are\u0020as\u0020many\u0020cells\u0020as\u0020observations,\u0020so\u0020they\u0020live\u0020in\u0020the\u0020table\u0020and\u0020not\u0020in\u0020stream\u0020state.
+\u0020\u0020\u0020\u0020"""
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return self._on_update(lines, self._upsert)
+\u0020\u0020\u0020\u0020def\u0020writer(self,\u0020lines:\u0020DataFrame)\u0020->\u0020DataStreamWriter:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._on_update(lines,\u0020self._upsert)
 
-    def read(self) -> DataFrame:
-        return self._values().read().drop("line_no")
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._values().read().drop("line_no")
 
-    def _upsert(self, lines: DataFrame, batch_id: int) -> None:
-        cells = with_period(all_releases(lines)).withColumn("first_seen", F.col("ingest_date"))
-        self._values().upsert(_latest_per_cell(cells), batch_id)
+\u0020\u0020\u0020\u0020def\u0020_upsert(self,\u0020lines:\u0020DataFrame,\u0020batch_id:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cells\u0020=\u0020with_period(all_releases(lines)).withColumn("first_seen",\u0020F.col("ingest_date"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._values().upsert(_latest_per_cell(cells),\u0020batch_id)
 
-    def _values(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/values", _LATEST, _latest_per_cell)
+\u0020\u0020\u0020\u0020def\u0020_values(self)\u0020->\u0020KeyedTable:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020KeyedTable(self.spark,\u0020f"{self.folder}/values",\u0020_LATEST,\u0020_latest_per_cell)
 
 
-def _latest_per_cell(rows: DataFrame) -> DataFrame:
-    cells = rows.groupBy(*FEED_CELL).agg(
-        F.max(F.struct("ingest_date", "line_no", "value")).alias("latest"),
-        F.min("first_seen").alias("first_seen"),
-    )
-    return cells.select(*FEED_CELL, "latest.value", "latest.ingest_date", "latest.line_no", "first_seen")
+def\u0020_latest_per_cell(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020cells\u0020=\u0020rows.groupBy(*FEED_CELL).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max(F.struct("ingest_date",\u0020"line_no",\u0020"value")).alias("latest"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("first_seen").alias("first_seen"),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020cells.select(*FEED_CELL,\u0020"latest.value",\u0020"latest.ingest_date",\u0020"latest.line_no",\u0020"first_seen")

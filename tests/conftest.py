@@ -1,58 +1,58 @@
-import os
-from collections.abc import Callable, Iterator
-from pathlib import Path
+import\u0020os
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterator
+from\u0020pathlib\u0020import\u0020Path
 
-import pytest
-from pyspark.sql import SparkSession
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020SparkSession
 
-from series_lake.plans.lake import Lake
-from series_lake.session import build_session
-from series_lake.sources import text_files
+from\u0020series_lake.plans.lake\u0020import\u0020Lake
+from\u0020series_lake.session\u0020import\u0020build_session
+from\u0020series_lake.sources\u0020import\u0020text_files
 
-# The tables are tiny, so the time goes into starting tasks. Three are enough to cross partitions.
-_SETTINGS = {"spark.default.parallelism": "3", "spark.driver.memory": "4g"}
+#\u0020The\u0020tables\u0020are\u0020tiny,\u0020so\u0020the\u0020time\u0020goes\u0020into\u0020starting\u0020tasks.\u0020Three\u0020are\u0020enough\u0020to\u0020cross\u0020partitions.
+_SETTINGS\u0020=\u0020{"spark.default.parallelism":\u0020"3",\u0020"spark.driver.memory":\u0020"4g"}
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    """A local session that, like a cluster, tries a failed task again."""
-    session = build_session("local[*, 2]", _SETTINGS)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+def\u0020spark()\u0020->\u0020Iterator[SparkSession]:
+\u0020\u0020\u0020\u0020"""A\u0020local\u0020session\u0020that,\u0020like\u0020a\u0020cluster,\u0020tries\u0020a\u0020failed\u0020task\u0020again."""
+\u0020\u0020\u0020\u0020session\u0020=\u0020build_session("local[*,\u00202]",\u0020_SETTINGS)
+\u0020\u0020\u0020\u0020session.sparkContext.setLogLevel("ERROR")
+\u0020\u0020\u0020\u0020yield\u0020session
+\u0020\u0020\u0020\u0020session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data folders of each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def\u0020data_root()\u0020->\u0020Path:
+\u0020\u0020\u0020\u0020"""The\u0020folder\u0020that\u0020holds\u0020the\u0020sample\u0020data\u0020folders\u0020of\u0020each\u0020size."""
+\u0020\u0020\u0020\u0020return\u0020Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
-def lake(tmp_path: Path) -> Lake:
-    return Lake.under(str(tmp_path / "lake"))
+def\u0020lake(tmp_path:\u0020Path)\u0020->\u0020Lake:
+\u0020\u0020\u0020\u0020return\u0020Lake.under(str(tmp_path\u0020/\u0020"lake"))
 
 
-@pytest.fixture(params=["whole", "in splits"])
-def either_text_reader(request, monkeypatch, set_conf) -> None:
-    """Run a test twice: once as it is, and once with all but the tiniest files counting as large."""
-    if request.param == "in splits":
-        monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 3)
-        set_conf("spark.sql.files.maxPartitionBytes", "50")
+@pytest.fixture(params=["whole",\u0020"in\u0020splits"])
+def\u0020either_text_reader(request,\u0020monkeypatch,\u0020set_conf)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Run\u0020a\u0020test\u0020twice:\u0020once\u0020as\u0020it\u0020is,\u0020and\u0020once\u0020with\u0020all\u0020but\u0020the\u0020tiniest\u0020files\u0020counting\u0020as\u0020large."""
+\u0020\u0020\u0020\u0020if\u0020request.param\u0020==\u0020"in\u0020splits":
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020monkeypatch.setattr(text_files,\u0020"LARGE_FILE_BYTES",\u00203)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020set_conf("spark.sql.files.maxPartitionBytes",\u0020"50")
 
 
 @pytest.fixture
-def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def\u0020set_conf(spark:\u0020SparkSession)\u0020->\u0020Iterator[Callable[[str,\u0020str],\u0020None]]:
+\u0020\u0020\u0020\u0020"""Change\u0020session\u0020settings\u0020for\u0020one\u0020test."""
+\u0020\u0020\u0020\u0020before\u0020=\u0020{}
+
+\u0020\u0020\u0020\u0020def\u0020change(name:\u0020str,\u0020value:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020before.setdefault(name,\u0020spark.conf.get(name,\u0020None))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)
+
+\u0020\u0020\u0020\u0020yield\u0020change
+\u0020\u0020\u0020\u0020for\u0020name,\u0020value\u0020in\u0020reversed(before.items()):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020value\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.unset(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)

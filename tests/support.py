@@ -1,143 +1,143 @@
-"""Helpers shared by the tests."""
-
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
-from pathlib import Path
-
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-
-from series_lake import schemas
-from series_lake.operators.quarterly import quarterly_points
-
-NAN = float("nan")
-INF = float("inf")
-
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "binary": pa.binary(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "array<double>": pa.list_(pa.float64()),
+"""Helpers\u0020shared\u0020by\u0020the\u0020tests."""
+
+import\u0020math
+from\u0020collections.abc\u0020import\u0020Iterable,\u0020Mapping,\u0020Sequence
+from\u0020datetime\u0020import\u0020date
+from\u0020pathlib\u0020import\u0020Path
+
+import\u0020duckdb
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pyarrow.parquet\u0020as\u0020pq
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.operators.quarterly\u0020import\u0020quarterly_points
+
+NAN\u0020=\u0020float("nan")
+INF\u0020=\u0020float("inf")
+
+_ARROW_TYPES\u0020=\u0020{
+\u0020\u0020\u0020\u0020"string":\u0020pa.string(),
+\u0020\u0020\u0020\u0020"int":\u0020pa.int32(),
+\u0020\u0020\u0020\u0020"bigint":\u0020pa.int64(),
+\u0020\u0020\u0020\u0020"double":\u0020pa.float64(),
+\u0020\u0020\u0020\u0020"boolean":\u0020pa.bool_(),
+\u0020\u0020\u0020\u0020"binary":\u0020pa.binary(),
+\u0020\u0020\u0020\u0020"date":\u0020pa.date32(),
+\u0020\u0020\u0020\u0020"timestamp_ntz":\u0020pa.timestamp("us"),
+\u0020\u0020\u0020\u0020"array<double>":\u0020pa.list_(pa.float64()),
 }
 
 
-def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
-    fields = [column.split() for column in schema.split(",")]
-    arrow_schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in fields])
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, arrow_schema)
+def\u0020arrow_table(rows:\u0020Iterable[Sequence],\u0020schema:\u0020str)\u0020->\u0020pa.Table:
+\u0020\u0020\u0020\u0020fields\u0020=\u0020[column.split()\u0020for\u0020column\u0020in\u0020schema.split(",")]
+\u0020\u0020\u0020\u0020arrow_schema\u0020=\u0020pa.schema([(name,\u0020_ARROW_TYPES[data_type])\u0020for\u0020name,\u0020data_type\u0020in\u0020fields])
+\u0020\u0020\u0020\u0020records\u0020=\u0020[dict(zip(arrow_schema.names,\u0020row,\u0020strict=True))\u0020for\u0020row\u0020in\u0020rows]
+\u0020\u0020\u0020\u0020return\u0020pa.Table.from_pylist(records,\u0020arrow_schema)
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
+def\u0020frame(spark:\u0020SparkSession,\u0020rows:\u0020Iterable[Sequence],\u0020schema:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020spark.createDataFrame(arrow_table(rows,\u0020schema),\u0020schema)
 
 
-def observations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """A table of ``(series_id, period, year, value)`` rows."""
-    return frame(spark, rows, schemas.OBSERVATIONS)
+def\u0020observations(spark:\u0020SparkSession,\u0020rows:\u0020Iterable[Sequence])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020table\u0020of\u0020``(series_id,\u0020period,\u0020year,\u0020value)``\u0020rows."""
+\u0020\u0020\u0020\u0020return\u0020frame(spark,\u0020rows,\u0020schemas.OBSERVATIONS)
 
 
-def points(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """The quarterly points of such rows."""
-    return quarterly_points(observations(spark, rows))
+def\u0020points(spark:\u0020SparkSession,\u0020rows:\u0020Iterable[Sequence])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020quarterly\u0020points\u0020of\u0020such\u0020rows."""
+\u0020\u0020\u0020\u0020return\u0020quarterly_points(observations(spark,\u0020rows))
 
 
-def quarterly_rows(series_id: str, first_year: int, values: Iterable[float | None]) -> list[tuple]:
-    """Observations of successive quarters. A value of None leaves its quarter out."""
-    return [
-        (series_id, f"Q0{index % 4 + 1}", first_year + index // 4, float(value))
-        for index, value in enumerate(values)
-        if value is not None
-    ]
+def\u0020quarterly_rows(series_id:\u0020str,\u0020first_year:\u0020int,\u0020values:\u0020Iterable[float\u0020|\u0020None])\u0020->\u0020list[tuple]:
+\u0020\u0020\u0020\u0020"""Observations\u0020of\u0020successive\u0020quarters.\u0020A\u0020value\u0020of\u0020None\u0020leaves\u0020its\u0020quarter\u0020out."""
+\u0020\u0020\u0020\u0020return\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(series_id,\u0020f"Q0{index\u0020%\u00204\u0020+\u00201}",\u0020first_year\u0020+\u0020index\u0020//\u00204,\u0020float(value))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020index,\u0020value\u0020in\u0020enumerate(values)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020value\u0020is\u0020not\u0020None
+\u0020\u0020\u0020\u0020]
 
 
-def key(feed: str, day: int, name: str = "pr.data.1.AllData") -> str:
-    """The key of a file that landed on a day of January 2026."""
-    return f"{feed}/ingest_dt=2026/01/{day:02d}/{name}"
+def\u0020key(feed:\u0020str,\u0020day:\u0020int,\u0020name:\u0020str\u0020=\u0020"pr.data.1.AllData")\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020key\u0020of\u0020a\u0020file\u0020that\u0020landed\u0020on\u0020a\u0020day\u0020of\u0020January\u00202026."""
+\u0020\u0020\u0020\u0020return\u0020f"{feed}/ingest_dt=2026/01/{day:02d}/{name}"
 
 
-def january(day: int) -> date:
-    return date(2026, 1, day)
+def\u0020january(day:\u0020int)\u0020->\u0020date:
+\u0020\u0020\u0020\u0020return\u0020date(2026,\u00201,\u0020day)
 
 
-def line_rows(files: Mapping[str, Sequence[str]]) -> list[tuple]:
-    """``(object_key, line_no, line)`` rows for the lines of each file."""
-    return [
-        (object_key, line_no, line)
-        for object_key, lines in files.items()
-        for line_no, line in enumerate(lines, start=1)
-    ]
+def\u0020line_rows(files:\u0020Mapping[str,\u0020Sequence[str]])\u0020->\u0020list[tuple]:
+\u0020\u0020\u0020\u0020"""``(object_key,\u0020line_no,\u0020line)``\u0020rows\u0020for\u0020the\u0020lines\u0020of\u0020each\u0020file."""
+\u0020\u0020\u0020\u0020return\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(object_key,\u0020line_no,\u0020line)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020object_key,\u0020lines\u0020in\u0020files.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020line_no,\u0020line\u0020in\u0020enumerate(lines,\u0020start=1)
+\u0020\u0020\u0020\u0020]
 
 
-def write_files(root: str | Path, files: Mapping[str, str | bytes]) -> None:
-    for name, content in files.items():
-        path = Path(root, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+def\u0020write_files(root:\u0020str\u0020|\u0020Path,\u0020files:\u0020Mapping[str,\u0020str\u0020|\u0020bytes])\u0020->\u0020None:
+\u0020\u0020\u0020\u0020for\u0020name,\u0020content\u0020in\u0020files.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020Path(root,\u0020name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path.parent.mkdir(parents=True,\u0020exist_ok=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path.write_bytes(content\u0020if\u0020isinstance(content,\u0020bytes)\u0020else\u0020content.encode())
 
 
-def read_files(root: str | Path) -> dict[str, bytes]:
-    """The content of every file below ``root``, by relative path."""
-    paths = (path for path in Path(root).rglob("*") if path.is_file())
-    return {str(path.relative_to(root)): path.read_bytes() for path in paths}
+def\u0020read_files(root:\u0020str\u0020|\u0020Path)\u0020->\u0020dict[str,\u0020bytes]:
+\u0020\u0020\u0020\u0020"""The\u0020content\u0020of\u0020every\u0020file\u0020below\u0020``root``,\u0020by\u0020relative\u0020path."""
+\u0020\u0020\u0020\u0020paths\u0020=\u0020(path\u0020for\u0020path\u0020in\u0020Path(root).rglob("*")\u0020if\u0020path.is_file())
+\u0020\u0020\u0020\u0020return\u0020{str(path.relative_to(root)):\u0020path.read_bytes()\u0020for\u0020path\u0020in\u0020paths}
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it was carried out."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def\u0020final_plan(rows:\u0020DataFrame)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020physical\u0020plan\u0020as\u0020it\u0020was\u0020carried\u0020out."""
+\u0020\u0020\u0020\u0020rows.collect()
+\u0020\u0020\u0020\u0020return\u0020rows._jdf.queryExecution().executedPlan().toString().split("==\u0020Initial\u0020Plan\u0020==")[0]
 
 
-def write_data_dir(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write a data folder with the given rows. The tables that are not named are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in schemas.DATASETS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
-    return str(folder)
+def\u0020write_data_dir(folder:\u0020Path,\u0020**tables:\u0020Iterable[Sequence])\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""Write\u0020a\u0020data\u0020folder\u0020with\u0020the\u0020given\u0020rows.\u0020The\u0020tables\u0020that\u0020are\u0020not\u0020named\u0020are\u0020empty."""
+\u0020\u0020\u0020\u0020folder.mkdir(parents=True,\u0020exist_ok=True)
+\u0020\u0020\u0020\u0020for\u0020name,\u0020schema\u0020in\u0020schemas.DATASETS.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pq.write_table(arrow_table(tables.get(name,\u0020[]),\u0020schema),\u0020folder\u0020/\u0020f"{name}.parquet")
+\u0020\u0020\u0020\u0020return\u0020str(folder)
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB statement over a data folder."""
-    with duckdb.connect() as connection:
-        for name in schemas.DATASETS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
-        result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+def\u0020run_sql(data_dir:\u0020str,\u0020statement:\u0020str)\u0020->\u0020tuple[list[str],\u0020list[tuple]]:
+\u0020\u0020\u0020\u0020"""Column\u0020names\u0020and\u0020rows\u0020of\u0020a\u0020DuckDB\u0020statement\u0020over\u0020a\u0020data\u0020folder."""
+\u0020\u0020\u0020\u0020with\u0020duckdb.connect()\u0020as\u0020connection:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020schemas.DATASETS:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path\u0020=\u0020Path(data_dir,\u0020f"{name}.parquet")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020connection.read_parquet(str(path\u0020/\u0020"*.parquet"\u0020if\u0020path.is_dir()\u0020else\u0020path)).to_view(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020result\u0020=\u0020connection.execute(statement)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[column[0]\u0020for\u0020column\u0020in\u0020result.description],\u0020result.fetchall()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Compare as bags of rows. NaN equals NaN, and doubles may differ by rounding error."""
-    if isinstance(actual, DataFrame):
-        actual = actual.collect()
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for row, other in zip(found, wanted):
-        assert row == other or _close(row, other), f"got {row}, expected {other}"
-    assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
+def\u0020assert_same_rows(actual:\u0020DataFrame\u0020|\u0020Iterable[Sequence],\u0020expected:\u0020Iterable[Sequence])\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Compare\u0020as\u0020bags\u0020of\u0020rows.\u0020NaN\u0020equals\u0020NaN,\u0020and\u0020doubles\u0020may\u0020differ\u0020by\u0020rounding\u0020error."""
+\u0020\u0020\u0020\u0020if\u0020isinstance(actual,\u0020DataFrame):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020actual\u0020=\u0020actual.collect()
+\u0020\u0020\u0020\u0020found,\u0020wanted\u0020=\u0020(sorted(map(tuple,\u0020rows),\u0020key=_sort_key)\u0020for\u0020rows\u0020in\u0020(actual,\u0020expected))
+\u0020\u0020\u0020\u0020for\u0020row,\u0020other\u0020in\u0020zip(found,\u0020wanted):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row\u0020==\u0020other\u0020or\u0020_close(row,\u0020other),\u0020f"got\u0020{row},\u0020expected\u0020{other}"
+\u0020\u0020\u0020\u0020assert\u0020len(found)\u0020==\u0020len(wanted),\u0020f"got\u0020{len(found)}\u0020rows,\u0020expected\u0020{len(wanted)}"
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(cell) for cell in row if not isinstance(cell, float)]
-    doubles = [
-        (index, math.isnan(cell), 0 if math.isnan(cell) else cell)
-        for index, cell in enumerate(row)
-        if isinstance(cell, float)
-    ]
-    return exact, doubles
+def\u0020_sort_key(row:\u0020tuple)\u0020->\u0020tuple:
+\u0020\u0020\u0020\u0020exact\u0020=\u0020[repr(cell)\u0020for\u0020cell\u0020in\u0020row\u0020if\u0020not\u0020isinstance(cell,\u0020float)]
+\u0020\u0020\u0020\u0020doubles\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(index,\u0020math.isnan(cell),\u00200\u0020if\u0020math.isnan(cell)\u0020else\u0020cell)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020index,\u0020cell\u0020in\u0020enumerate(row)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020isinstance(cell,\u0020float)
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020return\u0020exact,\u0020doubles
 
 
-def _close(row: tuple, other: tuple) -> bool:
-    def same(a: object, b: object) -> bool:
-        if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
-        return a == b
+def\u0020_close(row:\u0020tuple,\u0020other:\u0020tuple)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020def\u0020same(a:\u0020object,\u0020b:\u0020object)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020isinstance(a,\u0020float)\u0020and\u0020isinstance(b,\u0020float):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020math.isclose(a,\u0020b,\u0020rel_tol=1e-9,\u0020abs_tol=1e-9)\u0020or\u0020(math.isnan(a)\u0020and\u0020math.isnan(b))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020a\u0020==\u0020b
 
-    return len(row) == len(other) and all(map(same, row, other))
+\u0020\u0020\u0020\u0020return\u0020len(row)\u0020==\u0020len(other)\u0020and\u0020all(map(same,\u0020row,\u0020other))

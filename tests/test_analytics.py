@@ -1,197 +1,197 @@
-"""Best years, summaries, joins and ranks, on rows with every kind of gap."""
-
-import random
-from collections import Counter
-
-import numpy as np
-import pytest
-from pyspark.sql import functions as F
-
-from series_lake import schemas
-from series_lake.operators import best_year, enrichment, population, ranking, sampling, summaries
-from tests.support import INF, NAN, assert_same_rows, frame, january, observations, quarterly_rows
-
-POPULATION = [(2018, 10), (2018, 20), (2020, None), (2021, 0), (None, 5)]
-
-
-def catalog(spark, entries):
-    """A catalog of ``(series_id, sector, measure)`` entries."""
-    rows = [(series_id, "f/", sector, measure, "", None) for series_id, sector, measure in entries]
-    return frame(spark, rows, schemas.SERIES_CATALOG)
-
-
-def test_best_year_ranks_nan_first_null_last_and_later_years_on_ties(spark):
-    series = {
-        "tie": ([(2018, 1.5), (2018, 2.5), (2019, 4.0), (None, 4.0)], 2019, 4.0),
-        "negative": ([(2018, -1.0), (2019, None)], 2018, -1.0),
-        "blank": ([(2018, None), (2019, None), (None, None)], 2019, None),
-        "nan": ([(2018, NAN), (2018, 1.0), (2019, INF)], 2018, NAN),
-        "undated": ([(None, 2.0), (2019, 1.0)], None, 2.0),
-        None: ([(2018, 1.0), (2018, 1.0), (2019, 1.5)], 2018, 2.0),
-    }
-    rows = [(name, "Q05", *row) for name, (values, *_) in series.items() for row in values]
-    expected = [(name, year, total) for name, (_, year, total) in series.items()]
-    assert_same_rows(best_year.best_year(observations(spark, rows)), expected)
-
-
-def test_complete_years_ignore_annual_rows_repeats_and_short_years(spark):
-    rows = quarterly_rows("A", 2016, [1] * 4 + [2] * 8 + [3] * 4 + [9, 9, 9, NAN])
-    rows += [("A", "Q05", 2016, 100.0), *[("A", "Q01", 2016, 1.0)] * 9]
-    assert_same_rows(
-        best_year.best_complete_years(observations(spark, rows)),
-        [("A", 1, 2019, 12.0, 4), ("A", 2, 2018, 8.0, 4), ("A", 3, 2017, 8.0, 4)],
-    )
-
-
-def test_summary_counts_years_and_averages_what_is_not_nan(spark):
-    rows = [
-        ("b", "Q01", 2018, NAN),
-        ("b", "Q01", 2020, None),
-        ("b", "Q01", None, 3.0),
-        *[("B", "Q01", 2019, 1.0)] * 2,
-        ("C", None, None, None),
-        (None, "Q01", 2019, 1.0),
-    ]
-    summary = summaries.series_summary(observations(spark, rows))
-    expected = [("B", 2019, 2019, 2, 1.0), ("b", 2018, 2020, 2, 3.0), ("C", None, None, 0, None)]
-    assert_same_rows(summary, expected)
-    assert_same_rows(summaries.top_series(summary, 2), [(1, *expected[0]), (2, *expected[1])])
-
-
-def test_preview_sorts_by_code_point_with_nan_and_nulls_last(spark):
-    rows = [("\uffff", "Q02", 1, value) for value in (INF, NAN, None)]
-    rows += [("\uffff", "Q01", None, 0.0), ("\U00010000", "Q01", 1, 0.0), (None, "Q01", 1, 0.0)]
-    found = summaries.preview(observations(spark, rows[::-1]))
-    assert_same_rows(found, [(position, *row) for position, row in enumerate(rows[:5], start=1)])
-
-
-def test_positions_count_up_when_a_table_has_fewer_rows_than_asked_for(spark, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = ranking.first_rows(spark.range(0, 3, 1, 3), 10, F.desc("id"))
-    assert_same_rows(found, [(1, 2), (2, 1), (3, 0)])
-
-
-def test_population_joins_treat_repeated_and_missing_years_differently(spark):
-    years = [2017, 2018, 2020, 2021, None]
-    table = observations(spark, [("A", "Q01", year, 2.0) for year in years])
-    figures = frame(spark, POPULATION, schemas.YEARLY_POPULATION)
-    assert_same_rows(
-        enrichment.enrich_by_year(table, figures).select("year", "population"),
-        [(2017, None), (2018, 10), (2018, 20), (2020, None), (2021, 0), (None, None)],
-    )
-    assert_same_rows(
-        enrichment.enrich_as_of_year(table, figures).select("year", "population_year", "population"),
-        [(2017, None, None), (2018, 2018, 20), (2020, 2018, 20), (2021, 2021, 0), (None, None, None)],
-    )
-    assert_same_rows(
-        enrichment.value_per_capita(table, figures).select("year", "per_million"),
-        [(2017, None), (2018, 100_000.0), (2020, None), (2021, None)],
-    )
-
-
-def test_correlation_is_null_for_a_constant_series(spark):
-    years = range(1990, 2020)
-    draw = random.Random(2)
-    levels = [draw.gauss(1e6, 1) for _ in years]
-    rows = [("noisy", "Q01", year, level) for year, level in zip(years, levels)]
-    rows += [("flat", "Q01", year, 0.1) for year in years for _ in range(year % 7 + 1)]
-    rows += [("short", "Q01", year, float(year)) for year in (1989, 1990, 1991)]
-    figures = frame(spark, [(year, year**2) for year in years], schemas.YEARLY_POPULATION)
-    exact = np.corrcoef(levels, [year**2 for year in years])[0, 1]
-    assert_same_rows(
-        enrichment.population_correlation(observations(spark, rows).repartition(5), figures),
-        [("noisy", 30, exact), ("flat", 30, None)],
-    )
-
-
-def test_rollup_tells_a_null_sector_from_a_subtotal(spark):
-    rows = [("A", "Q01", 2020, 1.0), ("A", "Q02", 2020, 2.0), ("B", None, 2020, 6.0)]
-    entries = catalog(spark, [("A", "retail", "pay"), ("B", None, "pay")])
-    assert_same_rows(
-        summaries.sector_year_rollup(observations(spark, rows), entries).drop("measure"),
-        [
-            ("sector_year", "retail", 2020, 1, 2, 1.5),
-            ("sector_year", None, 2020, 1, 1, 6.0),
-            ("sector", "retail", None, 1, 2, 1.5),
-            ("sector", None, None, 1, 1, 6.0),
-            ("year", None, 2020, 2, 3, 3.0),
-            ("all", None, None, 2, 3, 3.0),
-        ],
-    )
-
-
-@pytest.mark.parametrize("n_slices", [1, 23])
-def test_sliced_ranks_equal_brute_force_with_ties_across_slices(spark, n_slices):
-    draw = random.Random(3)
-    rows = [
-        (draw.choice("aaaabc"), draw.choice([0.0, -0.0, 5.0, float(draw.randint(-40, 40))]), number)
-        for number in range(900)
-    ]
-    table = frame(spark, rows, "peers string, value double, number int")
-    expected = [
-        (
-            peers,
-            value,
-            number,
-            1 + sum(other == peers and rival > value for other, rival, _ in rows),
-            sum(other == peers for other, _, _ in rows),
-        )
-        for peers, value, number in rows
-    ]
-    assert_same_rows(ranking.rank_descending(table, ["peers"], "value", "number", n_slices), expected)
-
-
-def test_estimated_quantiles_are_within_one_percent_in_rank(spark):
-    draw = np.random.default_rng(4)
-    groups = {size: draw.lognormal(size=size) for size in (1, 2, 10, 21, 101, 30_000)}
-    rows = [(None, None, size, value) for size, values in groups.items() for value in [*values, NAN]]
-    found = summaries.value_quantiles(observations(spark, rows).repartition(4)).collect()
-    assert {row.year: row.n_values for row in found} == {size: size for size in groups}
-    for row in found:
-        values = groups[row.year]
-        for share, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
-            assert estimate in values
-            assert np.mean(values < estimate) - 0.01 <= share <= np.mean(values <= estimate) + 0.01
-
-
-def test_estimated_cardinality_counts_recurring_cells_once(spark):
-    rows = [
-        (january(day), f"S{number}", year, None)
-        for day in (1, 2)
-        for number in range(5_000 * day, 5_000 * day + 10_000)
-        for year in (2020, None)
-    ]
-    table = frame(spark, rows, "ingest_date date, series_id string, year int, period string")
-    found = {row.ingest_date: row[1:] for row in summaries.landed_cardinality(table).collect()}
-    assert found.keys() == {january(1), january(2), None}
-    assert found[january(1)] == (20_000, pytest.approx(10_000, 0.03), pytest.approx(20_000, 0.03))
-    assert found[None] == (40_000, pytest.approx(15_000, 0.03), pytest.approx(30_000, 0.03))
-
-
-def test_sample_is_whole_repeatable_and_covers_every_sector(spark):
-    sizes = {"large": 2000, "small": 3, "single": 1, None: 2}
-    entries = [(f"{sector}{n}", sector, None) for sector, size in sizes.items() for n in range(size)]
-    rows = [(series_id, "Q01", 2020, 1.0) for series_id, _, _ in entries] * 2
-    first, second = (
-        sampling.sample_series(observations(spark, order), catalog(spark, entries[:-1])).collect()
-        for order in (rows, rows[::-1])
-    )
-    assert_same_rows(first, second)
-    assert set(Counter(first).values()) == {2}
-    picked = Counter(row.sector for row in set(first))
-    assert picked.keys() == sizes.keys() and 160 < picked["large"] < 240
-
-
-def test_population_summary_and_projection_of_steady_growth(spark):
-    rows = [("a", 2000 + step, 1000 * 2**step) for step in (0, 1, 3)]
-    rows += [("a", 2003, 1), ("a", 2004, 0), ("a", None, 5), ("b", 2000, 7)]
-    records = frame(spark, rows, schemas.FEED_POPULATION)
-    spread = float(np.std([1000, 2000, 8000], ddof=1))
-    assert_same_rows(
-        population.population_summary(records),
-        [("a", 3, 2000, 2003, 11000 / 3, spread, 2.0), ("b", 1, 2000, 2000, 7.0, None, None)],
-    )
-    assert_same_rows(
-        population.project_population(records),
-        [("a", 2004, 16000.0), ("a", 2005, 32000.0), ("a", 2006, 64000.0)],
-    )
+"""Best\u0020years,\u0020summaries,\u0020joins\u0020and\u0020ranks,\u0020on\u0020rows\u0020with\u0020every\u0020kind\u0020of\u0020gap."""
+
+import\u0020random
+from\u0020collections\u0020import\u0020Counter
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.operators\u0020import\u0020best_year,\u0020enrichment,\u0020population,\u0020ranking,\u0020sampling,\u0020summaries
+from\u0020tests.support\u0020import\u0020INF,\u0020NAN,\u0020assert_same_rows,\u0020frame,\u0020january,\u0020observations,\u0020quarterly_rows
+
+POPULATION\u0020=\u0020[(2018,\u002010),\u0020(2018,\u002020),\u0020(2020,\u0020None),\u0020(2021,\u00200),\u0020(None,\u00205)]
+
+
+def\u0020catalog(spark,\u0020entries):
+\u0020\u0020\u0020\u0020"""A\u0020catalog\u0020of\u0020``(series_id,\u0020sector,\u0020measure)``\u0020entries."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(series_id,\u0020"f/",\u0020sector,\u0020measure,\u0020"",\u0020None)\u0020for\u0020series_id,\u0020sector,\u0020measure\u0020in\u0020entries]
+\u0020\u0020\u0020\u0020return\u0020frame(spark,\u0020rows,\u0020schemas.SERIES_CATALOG)
+
+
+def\u0020test_best_year_ranks_nan_first_null_last_and_later_years_on_ties(spark):
+\u0020\u0020\u0020\u0020series\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"tie":\u0020([(2018,\u00201.5),\u0020(2018,\u00202.5),\u0020(2019,\u00204.0),\u0020(None,\u00204.0)],\u00202019,\u00204.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"negative":\u0020([(2018,\u0020-1.0),\u0020(2019,\u0020None)],\u00202018,\u0020-1.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"blank":\u0020([(2018,\u0020None),\u0020(2019,\u0020None),\u0020(None,\u0020None)],\u00202019,\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"nan":\u0020([(2018,\u0020NAN),\u0020(2018,\u00201.0),\u0020(2019,\u0020INF)],\u00202018,\u0020NAN),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"undated":\u0020([(None,\u00202.0),\u0020(2019,\u00201.0)],\u0020None,\u00202.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020None:\u0020([(2018,\u00201.0),\u0020(2018,\u00201.0),\u0020(2019,\u00201.5)],\u00202018,\u00202.0),
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(name,\u0020"Q05",\u0020*row)\u0020for\u0020name,\u0020(values,\u0020*_)\u0020in\u0020series.items()\u0020for\u0020row\u0020in\u0020values]
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[(name,\u0020year,\u0020total)\u0020for\u0020name,\u0020(_,\u0020year,\u0020total)\u0020in\u0020series.items()]
+\u0020\u0020\u0020\u0020assert_same_rows(best_year.best_year(observations(spark,\u0020rows)),\u0020expected)
+
+
+def\u0020test_complete_years_ignore_annual_rows_repeats_and_short_years(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020quarterly_rows("A",\u00202016,\u0020[1]\u0020*\u00204\u0020+\u0020[2]\u0020*\u00208\u0020+\u0020[3]\u0020*\u00204\u0020+\u0020[9,\u00209,\u00209,\u0020NAN])
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("A",\u0020"Q05",\u00202016,\u0020100.0),\u0020*[("A",\u0020"Q01",\u00202016,\u00201.0)]\u0020*\u00209]
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_year.best_complete_years(observations(spark,\u0020rows)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("A",\u00201,\u00202019,\u002012.0,\u00204),\u0020("A",\u00202,\u00202018,\u00208.0,\u00204),\u0020("A",\u00203,\u00202017,\u00208.0,\u00204)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_summary_counts_years_and_averages_what_is_not_nan(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("b",\u0020"Q01",\u00202018,\u0020NAN),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("b",\u0020"Q01",\u00202020,\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("b",\u0020"Q01",\u0020None,\u00203.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[("B",\u0020"Q01",\u00202019,\u00201.0)]\u0020*\u00202,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("C",\u0020None,\u0020None,\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u0020"Q01",\u00202019,\u00201.0),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020summary\u0020=\u0020summaries.series_summary(observations(spark,\u0020rows))
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[("B",\u00202019,\u00202019,\u00202,\u00201.0),\u0020("b",\u00202018,\u00202020,\u00202,\u00203.0),\u0020("C",\u0020None,\u0020None,\u00200,\u0020None)]
+\u0020\u0020\u0020\u0020assert_same_rows(summary,\u0020expected)
+\u0020\u0020\u0020\u0020assert_same_rows(summaries.top_series(summary,\u00202),\u0020[(1,\u0020*expected[0]),\u0020(2,\u0020*expected[1])])
+
+
+def\u0020test_preview_sorts_by_code_point_with_nan_and_nulls_last(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("\uffff",\u0020"Q02",\u00201,\u0020value)\u0020for\u0020value\u0020in\u0020(INF,\u0020NAN,\u0020None)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("\uffff",\u0020"Q01",\u0020None,\u00200.0),\u0020("\U00010000",\u0020"Q01",\u00201,\u00200.0),\u0020(None,\u0020"Q01",\u00201,\u00200.0)]
+\u0020\u0020\u0020\u0020found\u0020=\u0020summaries.preview(observations(spark,\u0020rows[::-1]))
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[(position,\u0020*row)\u0020for\u0020position,\u0020row\u0020in\u0020enumerate(rows[:5],\u0020start=1)])
+
+
+def\u0020test_positions_count_up_when_a_table_has_fewer_rows_than_asked_for(spark,\u0020set_conf):
+\u0020\u0020\u0020\u0020set_conf("spark.sql.adaptive.coalescePartitions.enabled",\u0020"false")
+\u0020\u0020\u0020\u0020found\u0020=\u0020ranking.first_rows(spark.range(0,\u00203,\u00201,\u00203),\u002010,\u0020F.desc("id"))
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[(1,\u00202),\u0020(2,\u00201),\u0020(3,\u00200)])
+
+
+def\u0020test_population_joins_treat_repeated_and_missing_years_differently(spark):
+\u0020\u0020\u0020\u0020years\u0020=\u0020[2017,\u00202018,\u00202020,\u00202021,\u0020None]
+\u0020\u0020\u0020\u0020table\u0020=\u0020observations(spark,\u0020[("A",\u0020"Q01",\u0020year,\u00202.0)\u0020for\u0020year\u0020in\u0020years])
+\u0020\u0020\u0020\u0020figures\u0020=\u0020frame(spark,\u0020POPULATION,\u0020schemas.YEARLY_POPULATION)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020enrichment.enrich_by_year(table,\u0020figures).select("year",\u0020"population"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(2017,\u0020None),\u0020(2018,\u002010),\u0020(2018,\u002020),\u0020(2020,\u0020None),\u0020(2021,\u00200),\u0020(None,\u0020None)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020enrichment.enrich_as_of_year(table,\u0020figures).select("year",\u0020"population_year",\u0020"population"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(2017,\u0020None,\u0020None),\u0020(2018,\u00202018,\u002020),\u0020(2020,\u00202018,\u002020),\u0020(2021,\u00202021,\u00200),\u0020(None,\u0020None,\u0020None)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020enrichment.value_per_capita(table,\u0020figures).select("year",\u0020"per_million"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(2017,\u0020None),\u0020(2018,\u0020100_000.0),\u0020(2020,\u0020None),\u0020(2021,\u0020None)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_correlation_is_null_for_a_constant_series(spark):
+\u0020\u0020\u0020\u0020years\u0020=\u0020range(1990,\u00202020)
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(2)
+\u0020\u0020\u0020\u0020levels\u0020=\u0020[draw.gauss(1e6,\u00201)\u0020for\u0020_\u0020in\u0020years]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("noisy",\u0020"Q01",\u0020year,\u0020level)\u0020for\u0020year,\u0020level\u0020in\u0020zip(years,\u0020levels)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("flat",\u0020"Q01",\u0020year,\u00200.1)\u0020for\u0020year\u0020in\u0020years\u0020for\u0020_\u0020in\u0020range(year\u0020%\u00207\u0020+\u00201)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("short",\u0020"Q01",\u0020year,\u0020float(year))\u0020for\u0020year\u0020in\u0020(1989,\u00201990,\u00201991)]
+\u0020\u0020\u0020\u0020figures\u0020=\u0020frame(spark,\u0020[(year,\u0020year**2)\u0020for\u0020year\u0020in\u0020years],\u0020schemas.YEARLY_POPULATION)
+\u0020\u0020\u0020\u0020exact\u0020=\u0020np.corrcoef(levels,\u0020[year**2\u0020for\u0020year\u0020in\u0020years])[0,\u00201]
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020enrichment.population_correlation(observations(spark,\u0020rows).repartition(5),\u0020figures),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("noisy",\u002030,\u0020exact),\u0020("flat",\u002030,\u0020None)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_rollup_tells_a_null_sector_from_a_subtotal(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("A",\u0020"Q01",\u00202020,\u00201.0),\u0020("A",\u0020"Q02",\u00202020,\u00202.0),\u0020("B",\u0020None,\u00202020,\u00206.0)]
+\u0020\u0020\u0020\u0020entries\u0020=\u0020catalog(spark,\u0020[("A",\u0020"retail",\u0020"pay"),\u0020("B",\u0020None,\u0020"pay")])
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summaries.sector_year_rollup(observations(spark,\u0020rows),\u0020entries).drop("measure"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("sector_year",\u0020"retail",\u00202020,\u00201,\u00202,\u00201.5),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("sector_year",\u0020None,\u00202020,\u00201,\u00201,\u00206.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("sector",\u0020"retail",\u0020None,\u00201,\u00202,\u00201.5),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("sector",\u0020None,\u0020None,\u00201,\u00201,\u00206.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("year",\u0020None,\u00202020,\u00202,\u00203,\u00203.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("all",\u0020None,\u0020None,\u00202,\u00203,\u00203.0),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020)
+
+
+@pytest.mark.parametrize("n_slices",\u0020[1,\u002023])
+def\u0020test_sliced_ranks_equal_brute_force_with_ties_across_slices(spark,\u0020n_slices):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(3)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(draw.choice("aaaabc"),\u0020draw.choice([0.0,\u0020-0.0,\u00205.0,\u0020float(draw.randint(-40,\u002040))]),\u0020number)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number\u0020in\u0020range(900)
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020table\u0020=\u0020frame(spark,\u0020rows,\u0020"peers\u0020string,\u0020value\u0020double,\u0020number\u0020int")
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020peers,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u00201\u0020+\u0020sum(other\u0020==\u0020peers\u0020and\u0020rival\u0020>\u0020value\u0020for\u0020other,\u0020rival,\u0020_\u0020in\u0020rows),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sum(other\u0020==\u0020peers\u0020for\u0020other,\u0020_,\u0020_\u0020in\u0020rows),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020peers,\u0020value,\u0020number\u0020in\u0020rows
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020assert_same_rows(ranking.rank_descending(table,\u0020["peers"],\u0020"value",\u0020"number",\u0020n_slices),\u0020expected)
+
+
+def\u0020test_estimated_quantiles_are_within_one_percent_in_rank(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(4)
+\u0020\u0020\u0020\u0020groups\u0020=\u0020{size:\u0020draw.lognormal(size=size)\u0020for\u0020size\u0020in\u0020(1,\u00202,\u002010,\u002021,\u0020101,\u002030_000)}
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(None,\u0020None,\u0020size,\u0020value)\u0020for\u0020size,\u0020values\u0020in\u0020groups.items()\u0020for\u0020value\u0020in\u0020[*values,\u0020NAN]]
+\u0020\u0020\u0020\u0020found\u0020=\u0020summaries.value_quantiles(observations(spark,\u0020rows).repartition(4)).collect()
+\u0020\u0020\u0020\u0020assert\u0020{row.year:\u0020row.n_values\u0020for\u0020row\u0020in\u0020found}\u0020==\u0020{size:\u0020size\u0020for\u0020size\u0020in\u0020groups}
+\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020found:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020values\u0020=\u0020groups[row.year]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020share,\u0020estimate\u0020in\u0020((0.05,\u0020row.p05),\u0020(0.5,\u0020row.p50),\u0020(0.95,\u0020row.p95)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020estimate\u0020in\u0020values
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020np.mean(values\u0020<\u0020estimate)\u0020-\u00200.01\u0020<=\u0020share\u0020<=\u0020np.mean(values\u0020<=\u0020estimate)\u0020+\u00200.01
+
+
+def\u0020test_estimated_cardinality_counts_recurring_cells_once(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(day),\u0020f"S{number}",\u0020year,\u0020None)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020day\u0020in\u0020(1,\u00202)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number\u0020in\u0020range(5_000\u0020*\u0020day,\u00205_000\u0020*\u0020day\u0020+\u002010_000)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020year\u0020in\u0020(2020,\u0020None)
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020table\u0020=\u0020frame(spark,\u0020rows,\u0020"ingest_date\u0020date,\u0020series_id\u0020string,\u0020year\u0020int,\u0020period\u0020string")
+\u0020\u0020\u0020\u0020found\u0020=\u0020{row.ingest_date:\u0020row[1:]\u0020for\u0020row\u0020in\u0020summaries.landed_cardinality(table).collect()}
+\u0020\u0020\u0020\u0020assert\u0020found.keys()\u0020==\u0020{january(1),\u0020january(2),\u0020None}
+\u0020\u0020\u0020\u0020assert\u0020found[january(1)]\u0020==\u0020(20_000,\u0020pytest.approx(10_000,\u00200.03),\u0020pytest.approx(20_000,\u00200.03))
+\u0020\u0020\u0020\u0020assert\u0020found[None]\u0020==\u0020(40_000,\u0020pytest.approx(15_000,\u00200.03),\u0020pytest.approx(30_000,\u00200.03))
+
+
+def\u0020test_sample_is_whole_repeatable_and_covers_every_sector(spark):
+\u0020\u0020\u0020\u0020sizes\u0020=\u0020{"large":\u00202000,\u0020"small":\u00203,\u0020"single":\u00201,\u0020None:\u00202}
+\u0020\u0020\u0020\u0020entries\u0020=\u0020[(f"{sector}{n}",\u0020sector,\u0020None)\u0020for\u0020sector,\u0020size\u0020in\u0020sizes.items()\u0020for\u0020n\u0020in\u0020range(size)]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(series_id,\u0020"Q01",\u00202020,\u00201.0)\u0020for\u0020series_id,\u0020_,\u0020_\u0020in\u0020entries]\u0020*\u00202
+\u0020\u0020\u0020\u0020first,\u0020second\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sampling.sample_series(observations(spark,\u0020order),\u0020catalog(spark,\u0020entries[:-1])).collect()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020order\u0020in\u0020(rows,\u0020rows[::-1])
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert_same_rows(first,\u0020second)
+\u0020\u0020\u0020\u0020assert\u0020set(Counter(first).values())\u0020==\u0020{2}
+\u0020\u0020\u0020\u0020picked\u0020=\u0020Counter(row.sector\u0020for\u0020row\u0020in\u0020set(first))
+\u0020\u0020\u0020\u0020assert\u0020picked.keys()\u0020==\u0020sizes.keys()\u0020and\u0020160\u0020<\u0020picked["large"]\u0020<\u0020240
+
+
+def\u0020test_population_summary_and_projection_of_steady_growth(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("a",\u00202000\u0020+\u0020step,\u00201000\u0020*\u00202**step)\u0020for\u0020step\u0020in\u0020(0,\u00201,\u00203)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("a",\u00202003,\u00201),\u0020("a",\u00202004,\u00200),\u0020("a",\u0020None,\u00205),\u0020("b",\u00202000,\u00207)]
+\u0020\u0020\u0020\u0020records\u0020=\u0020frame(spark,\u0020rows,\u0020schemas.FEED_POPULATION)
+\u0020\u0020\u0020\u0020spread\u0020=\u0020float(np.std([1000,\u00202000,\u00208000],\u0020ddof=1))
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020population.population_summary(records),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("a",\u00203,\u00202000,\u00202003,\u002011000\u0020/\u00203,\u0020spread,\u00202.0),\u0020("b",\u00201,\u00202000,\u00202000,\u00207.0,\u0020None,\u0020None)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020population.project_population(records),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("a",\u00202004,\u002016000.0),\u0020("a",\u00202005,\u002032000.0),\u0020("a",\u00202006,\u002064000.0)],
+\u0020\u0020\u0020\u0020)

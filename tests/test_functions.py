@@ -1,168 +1,168 @@
-"""Column expressions. All malformed text here is made up for the tests."""
-
-import csv
-import json
-import random
-from datetime import date, datetime, timedelta
-from decimal import Decimal
-
-import pytest
-from pyspark.sql import functions as F
-
-from series_lake.functions import json_text, keys, numbers, quarters, text, times, urls
-from tests.support import INF, NAN, assert_same_rows, frame
-
-TEXT = "text string"
-
-
-def check(spark, expression, cases):
-    """Apply an expression of one text column to each key, and expect that key's value."""
-    rows = frame(spark, [(case,) for case in cases], TEXT)
-    assert_same_rows(rows.select("text", expression(F.col("text"))), cases.items())
-
-
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_integers_are_cut_toward_zero_and_never_wrap(spark, set_conf, ansi):
-    set_conf("spark.sql.ansi.enabled", ansi)
-    cases = {
-        "2019": 2019,
-        " +2019\t": 2019,
-        "2019.7": 2019,
-        "2019.99999999999999999999": 2019,
-        "-2.9": -2,
-        "-.5": 0,
-        "5.": 5,
-        "2.019E3": 2019,
-        "20195e-1": 2019,
-        "0e999999999999": 0,
-        "1e-999999999999": 0,
-        "0000000000000000000000007": 7,
-        "2147483647.9": 2147483647,
-        "-2147483648": -2147483648,
-    }
-    unreadable = ["2147483648", "1e99999999999", "", ".", "-", "1,5", "1e", "NaN", "٢٠١٩", None]
-    check(spark, numbers.to_integer, cases | dict.fromkeys(unreadable))
-
-
-def test_big_integers_agree_with_exact_arithmetic(spark):
-    draw = random.Random(1)
-    texts = {
-        f"{draw.randint(-10**19, 10**19)}.{draw.randint(0, 10**22)}e{draw.randint(-22, 2)}"
-        for _ in range(500)
-    }
-    exact = {number: int(Decimal(number)) for number in texts}
-    cases = {number: n if -(2**63) <= n < 2**63 else None for number, n in exact.items()}
-    check(spark, lambda column: numbers.to_integer(column, "bigint"), cases)
-
-
-def test_doubles_accept_only_plain_spellings(spark):
-    cases = {"1.5E7": 1.5e7, " -.5 ": -0.5, "+88.5": 88.5, "nAn": NAN, "-INF": -INF, "Infinity": INF}
-    unreadable = ["1d", "2f", "0x1p3", "-NaN", "1_000", "1,5", "-", "...", "1-2", "3.1(p)", "1\u2028", None]
-    check(spark, numbers.to_double, cases | dict.fromkeys(unreadable))
-
-
-def test_mean_of_copies_is_exact(spark):
-    copies = frame(spark, [(0.1,)] * 3, "value double")
-    assert copies.agg(numbers.steady_mean("value"), numbers.varies("value")).first() == (0.1, False)
-
-
-def test_ingest_dates_default_short_parts_and_skip_impossible_ones(spark):
-    cases = {
-        "a/ingest_dt=2025/11/20/f": date(2025, 11, 20),
-        "a/ingest_dt=2025/11/f": date(2025, 11, 1),
-        "a/ingest_dt=2025-11-20/f": date(2025, 1, 1),
-        "a/ingest_dt=20251204/f": date(2025, 1, 1),
-        "a/ingest_dt=2026/1/2/f": date(2026, 1, 1),
-        "a/ingest_dt=2024/02/29": date(2024, 2, 29),
-        "a/ingest_dt=2025/02/29/f": None,
-        "a/ingest_dt=2025/13/01/f": None,
-        "a/ingest_dt=0000/01/01/f": None,
-        "a/ingest_dt=latest/ingest_dt=2025/01/01/f": None,
-        "a/INGEST_DT=2025/01/01/f": None,
-    }
-    check(spark, keys.ingest_date_of, cases)
-
-
-def test_feed_and_name_of_a_key(spark):
-    cases = {
-        "größe/ingest_dt=2025/11/20/old/ü": ("größe/", "old/ü"),
-        "ingest_dt=2025/11/20/x/ingest_dt=2026/01/01/y": ("", "x/ingest_dt=2026/01/01/y"),
-        "a/ingest_dt=2025/11/20/": ("a/", None),
-        "a/ingest_dt=2025/11/f": ("a/", None),
-        "a/manual/f": (None, None),
-    }
-    rows = frame(spark, [(case,) for case in cases], TEXT)
-    found = rows.select("text", keys.feed_of(F.col("text")), keys.name_of(F.col("text")))
-    assert_same_rows(found, [(case, *parts) for case, parts in cases.items()])
-
-
-def test_hosts_and_sibling_urls(spark):
-    hosts = {"HTTPS://A.Example:81/x": "a.example:81", "x://h?u=y://z": "h", "x://": "", "a/b": None}
-    check(spark, urls.host_of, hosts)
-    pages = ["https://a.example/p/", "https://a.example/p/list?dir=/q/r#s", "https://a.example/p/#a/b"]
-    siblings = dict.fromkeys(pages, "https://a.example/p/pr.x")
-    check(spark, lambda page: urls.sibling_url(page, F.lit("pr.x")), siblings)
-
-
-def test_only_real_iso_times_are_readable(spark):
-    cases = {
-        "2026-01-02T03:04:05": datetime(2026, 1, 2, 3, 4, 5),
-        "2026-01-02T03:04:05.5": datetime(2026, 1, 2, 3, 4, 5, 500_000),
-    }
-    unreadable = [
-        "2026-01-02 03:04:05",
-        "2026-01-02T03:04:05Z",
-        "2026-01-02T03:04:05.1234567",
-        "2026-01-02T03:04:05\n",
-        "2026-02-30T00:00:00",
-        "2026-01-02T24:00:00",
-        "2026-01-02T23:59:60",
-        None,
-    ]
-    check(spark, times.read_time, cases | dict.fromkeys(unreadable))
-
-
-def test_times_ignore_the_sessions_daylight_saving(spark, set_conf):
-    set_conf("spark.sql.session.timeZone", "America/New_York")
-    skipped_hour = times.read_time(F.lit("2026-03-08T02:30:00.9"))
-    next_hour = times.read_time(F.lit("2026-03-08T03:30:00"))
-    width = timedelta(minutes=5)
-    slots_apart = times.slot_of(next_hour, width) - times.slot_of(skipped_hour, width)
-    found = spark.range(1).select(times.time_text(skipped_hour), slots_apart).first()
-    assert found == ("2026-03-08T02:30:00.9", 12)
-
-
-def test_ticks_convert_back_for_any_year(spark):
-    pairs = [(year, quarter) for year in (-(2**31), -1, 0, 2024, 2**31 - 1) for quarter in (1, 4)]
-    tick = quarters.tick_of(F.col("year"), F.col("quarter"))
-    rows = frame(spark, pairs, "year int, quarter int")
-    assert_same_rows(rows.select(quarters.year_of(tick), quarters.quarter_of(tick)), pairs)
-
-
-def test_bad_bytes_are_replaced_as_python_does(spark):
-    bodies = [b"caf\xc3\xa9", b"a\xffb", b"cut \xe2\x80", b"\xf0\x9f\x98 \xc0\xaf", b""]
-    rows = frame(spark, [(body,) for body in bodies], "body binary")
-    expected = [(body.decode("utf-8", "replace"),) for body in bodies]
-    assert_same_rows(rows.select(text.decode_utf8(F.col("body"))), expected)
-
-
-def test_csv_fields_agree_with_the_csv_module(spark):
-    lines = ["a,b", ",,", '"a,b",c', '"say ""hi""",""', ' a , b"c', '"""",x,', "back\\slash,#1"]
-    cases = {line: [field or None for field in next(csv.reader([line]))] for line in lines}
-    check(spark, lambda line: F.transform(text.csv_fields(line), text.csv_value), cases)
-
-
-def test_valid_json_is_exactly_one_standard_value(spark):
-    valid = ["{}", " null\n", '"x"', "-0.0e1", '{"a":1,"a":2}', '[1e400, {"b": [true]}]']
-    invalid = [
-        *("", " ", None, "{'a':1}", "NaN", "[Infinity]", "[1,]", "01", "1.", '"a\tb"', '"\\x"'),
-        *("{} x", "{}{}", "1,2", "1] x", '1,"x"]', '{"a":', "\ufeff{}", "// c\n1", "{a:1}", "[1"),
-    ]
-    check(spark, json_text.is_valid_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
-
-
-def test_one_line_keeps_the_value_and_every_digit(spark):
-    document = '{\r\n  "a b": "x\\n  y\u2028",\n\t"n": [1.10,\r 123456789012345678901234567890]\n}\n'
-    (line,) = spark.range(1).select(json_text.on_one_line(F.lit(document))).first()
-    assert len(line.splitlines()) == 1
-    assert json.loads(line, parse_float=str) == json.loads(document, parse_float=str)
+"""Column\u0020expressions.\u0020All\u0020malformed\u0020text\u0020here\u0020is\u0020made\u0020up\u0020for\u0020the\u0020tests."""
+
+import\u0020csv
+import\u0020json
+import\u0020random
+from\u0020datetime\u0020import\u0020date,\u0020datetime,\u0020timedelta
+from\u0020decimal\u0020import\u0020Decimal
+
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake.functions\u0020import\u0020json_text,\u0020keys,\u0020numbers,\u0020quarters,\u0020text,\u0020times,\u0020urls
+from\u0020tests.support\u0020import\u0020INF,\u0020NAN,\u0020assert_same_rows,\u0020frame
+
+TEXT\u0020=\u0020"text\u0020string"
+
+
+def\u0020check(spark,\u0020expression,\u0020cases):
+\u0020\u0020\u0020\u0020"""Apply\u0020an\u0020expression\u0020of\u0020one\u0020text\u0020column\u0020to\u0020each\u0020key,\u0020and\u0020expect\u0020that\u0020key's\u0020value."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020frame(spark,\u0020[(case,)\u0020for\u0020case\u0020in\u0020cases],\u0020TEXT)
+\u0020\u0020\u0020\u0020assert_same_rows(rows.select("text",\u0020expression(F.col("text"))),\u0020cases.items())
+
+
+@pytest.mark.parametrize("ansi",\u0020["true",\u0020"false"])
+def\u0020test_integers_are_cut_toward_zero_and_never_wrap(spark,\u0020set_conf,\u0020ansi):
+\u0020\u0020\u0020\u0020set_conf("spark.sql.ansi.enabled",\u0020ansi)
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2019":\u00202019,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"\u0020+2019\t":\u00202019,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2019.7":\u00202019,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2019.99999999999999999999":\u00202019,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"-2.9":\u0020-2,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"-.5":\u00200,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"5.":\u00205,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2.019E3":\u00202019,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"20195e-1":\u00202019,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"0e999999999999":\u00200,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"1e-999999999999":\u00200,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"0000000000000000000000007":\u00207,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2147483647.9":\u00202147483647,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"-2147483648":\u0020-2147483648,
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020unreadable\u0020=\u0020["2147483648",\u0020"1e99999999999",\u0020"",\u0020".",\u0020"-",\u0020"1,5",\u0020"1e",\u0020"NaN",\u0020"٢٠١٩",\u0020None]
+\u0020\u0020\u0020\u0020check(spark,\u0020numbers.to_integer,\u0020cases\u0020|\u0020dict.fromkeys(unreadable))
+
+
+def\u0020test_big_integers_agree_with_exact_arithmetic(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(1)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{draw.randint(-10**19,\u002010**19)}.{draw.randint(0,\u002010**22)}e{draw.randint(-22,\u00202)}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(500)
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020exact\u0020=\u0020{number:\u0020int(Decimal(number))\u0020for\u0020number\u0020in\u0020texts}
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{number:\u0020n\u0020if\u0020-(2**63)\u0020<=\u0020n\u0020<\u00202**63\u0020else\u0020None\u0020for\u0020number,\u0020n\u0020in\u0020exact.items()}
+\u0020\u0020\u0020\u0020check(spark,\u0020lambda\u0020column:\u0020numbers.to_integer(column,\u0020"bigint"),\u0020cases)
+
+
+def\u0020test_doubles_accept_only_plain_spellings(spark):
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{"1.5E7":\u00201.5e7,\u0020"\u0020-.5\u0020":\u0020-0.5,\u0020"+88.5":\u002088.5,\u0020"nAn":\u0020NAN,\u0020"-INF":\u0020-INF,\u0020"Infinity":\u0020INF}
+\u0020\u0020\u0020\u0020unreadable\u0020=\u0020["1d",\u0020"2f",\u0020"0x1p3",\u0020"-NaN",\u0020"1_000",\u0020"1,5",\u0020"-",\u0020"...",\u0020"1-2",\u0020"3.1(p)",\u0020"1\u2028",\u0020None]
+\u0020\u0020\u0020\u0020check(spark,\u0020numbers.to_double,\u0020cases\u0020|\u0020dict.fromkeys(unreadable))
+
+
+def\u0020test_mean_of_copies_is_exact(spark):
+\u0020\u0020\u0020\u0020copies\u0020=\u0020frame(spark,\u0020[(0.1,)]\u0020*\u00203,\u0020"value\u0020double")
+\u0020\u0020\u0020\u0020assert\u0020copies.agg(numbers.steady_mean("value"),\u0020numbers.varies("value")).first()\u0020==\u0020(0.1,\u0020False)
+
+
+def\u0020test_ingest_dates_default_short_parts_and_skip_impossible_ones(spark):
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025/11/20/f":\u0020date(2025,\u002011,\u002020),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025/11/f":\u0020date(2025,\u002011,\u00201),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025-11-20/f":\u0020date(2025,\u00201,\u00201),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=20251204/f":\u0020date(2025,\u00201,\u00201),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2026/1/2/f":\u0020date(2026,\u00201,\u00201),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2024/02/29":\u0020date(2024,\u00202,\u002029),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025/02/29/f":\u0020None,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025/13/01/f":\u0020None,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=0000/01/01/f":\u0020None,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=latest/ingest_dt=2025/01/01/f":\u0020None,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/INGEST_DT=2025/01/01/f":\u0020None,
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020check(spark,\u0020keys.ingest_date_of,\u0020cases)
+
+
+def\u0020test_feed_and_name_of_a_key(spark):
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"größe/ingest_dt=2025/11/20/old/ü":\u0020("größe/",\u0020"old/ü"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"ingest_dt=2025/11/20/x/ingest_dt=2026/01/01/y":\u0020("",\u0020"x/ingest_dt=2026/01/01/y"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025/11/20/":\u0020("a/",\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/ingest_dt=2025/11/f":\u0020("a/",\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"a/manual/f":\u0020(None,\u0020None),
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020rows\u0020=\u0020frame(spark,\u0020[(case,)\u0020for\u0020case\u0020in\u0020cases],\u0020TEXT)
+\u0020\u0020\u0020\u0020found\u0020=\u0020rows.select("text",\u0020keys.feed_of(F.col("text")),\u0020keys.name_of(F.col("text")))
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[(case,\u0020*parts)\u0020for\u0020case,\u0020parts\u0020in\u0020cases.items()])
+
+
+def\u0020test_hosts_and_sibling_urls(spark):
+\u0020\u0020\u0020\u0020hosts\u0020=\u0020{"HTTPS://A.Example:81/x":\u0020"a.example:81",\u0020"x://h?u=y://z":\u0020"h",\u0020"x://":\u0020"",\u0020"a/b":\u0020None}
+\u0020\u0020\u0020\u0020check(spark,\u0020urls.host_of,\u0020hosts)
+\u0020\u0020\u0020\u0020pages\u0020=\u0020["https://a.example/p/",\u0020"https://a.example/p/list?dir=/q/r#s",\u0020"https://a.example/p/#a/b"]
+\u0020\u0020\u0020\u0020siblings\u0020=\u0020dict.fromkeys(pages,\u0020"https://a.example/p/pr.x")
+\u0020\u0020\u0020\u0020check(spark,\u0020lambda\u0020page:\u0020urls.sibling_url(page,\u0020F.lit("pr.x")),\u0020siblings)
+
+
+def\u0020test_only_real_iso_times_are_readable(spark):
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T03:04:05":\u0020datetime(2026,\u00201,\u00202,\u00203,\u00204,\u00205),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T03:04:05.5":\u0020datetime(2026,\u00201,\u00202,\u00203,\u00204,\u00205,\u0020500_000),
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020unreadable\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02\u002003:04:05",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T03:04:05Z",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T03:04:05.1234567",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T03:04:05\n",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-02-30T00:00:00",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T24:00:00",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"2026-01-02T23:59:60",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020None,
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020check(spark,\u0020times.read_time,\u0020cases\u0020|\u0020dict.fromkeys(unreadable))
+
+
+def\u0020test_times_ignore_the_sessions_daylight_saving(spark,\u0020set_conf):
+\u0020\u0020\u0020\u0020set_conf("spark.sql.session.timeZone",\u0020"America/New_York")
+\u0020\u0020\u0020\u0020skipped_hour\u0020=\u0020times.read_time(F.lit("2026-03-08T02:30:00.9"))
+\u0020\u0020\u0020\u0020next_hour\u0020=\u0020times.read_time(F.lit("2026-03-08T03:30:00"))
+\u0020\u0020\u0020\u0020width\u0020=\u0020timedelta(minutes=5)
+\u0020\u0020\u0020\u0020slots_apart\u0020=\u0020times.slot_of(next_hour,\u0020width)\u0020-\u0020times.slot_of(skipped_hour,\u0020width)
+\u0020\u0020\u0020\u0020found\u0020=\u0020spark.range(1).select(times.time_text(skipped_hour),\u0020slots_apart).first()
+\u0020\u0020\u0020\u0020assert\u0020found\u0020==\u0020("2026-03-08T02:30:00.9",\u002012)
+
+
+def\u0020test_ticks_convert_back_for_any_year(spark):
+\u0020\u0020\u0020\u0020pairs\u0020=\u0020[(year,\u0020quarter)\u0020for\u0020year\u0020in\u0020(-(2**31),\u0020-1,\u00200,\u00202024,\u00202**31\u0020-\u00201)\u0020for\u0020quarter\u0020in\u0020(1,\u00204)]
+\u0020\u0020\u0020\u0020tick\u0020=\u0020quarters.tick_of(F.col("year"),\u0020F.col("quarter"))
+\u0020\u0020\u0020\u0020rows\u0020=\u0020frame(spark,\u0020pairs,\u0020"year\u0020int,\u0020quarter\u0020int")
+\u0020\u0020\u0020\u0020assert_same_rows(rows.select(quarters.year_of(tick),\u0020quarters.quarter_of(tick)),\u0020pairs)
+
+
+def\u0020test_bad_bytes_are_replaced_as_python_does(spark):
+\u0020\u0020\u0020\u0020bodies\u0020=\u0020[b"caf\xc3\xa9",\u0020b"a\xffb",\u0020b"cut\u0020\xe2\x80",\u0020b"\xf0\x9f\x98\u0020\xc0\xaf",\u0020b""]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020frame(spark,\u0020[(body,)\u0020for\u0020body\u0020in\u0020bodies],\u0020"body\u0020binary")
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[(body.decode("utf-8",\u0020"replace"),)\u0020for\u0020body\u0020in\u0020bodies]
+\u0020\u0020\u0020\u0020assert_same_rows(rows.select(text.decode_utf8(F.col("body"))),\u0020expected)
+
+
+def\u0020test_csv_fields_agree_with_the_csv_module(spark):
+\u0020\u0020\u0020\u0020lines\u0020=\u0020["a,b",\u0020",,",\u0020'"a,b",c',\u0020'"say\u0020""hi""",""',\u0020'\u0020a\u0020,\u0020b"c',\u0020'"""",x,',\u0020"back\\slash,#1"]
+\u0020\u0020\u0020\u0020cases\u0020=\u0020{line:\u0020[field\u0020or\u0020None\u0020for\u0020field\u0020in\u0020next(csv.reader([line]))]\u0020for\u0020line\u0020in\u0020lines}
+\u0020\u0020\u0020\u0020check(spark,\u0020lambda\u0020line:\u0020F.transform(text.csv_fields(line),\u0020text.csv_value),\u0020cases)
+
+
+def\u0020test_valid_json_is_exactly_one_standard_value(spark):
+\u0020\u0020\u0020\u0020valid\u0020=\u0020["{}",\u0020"\u0020null\n",\u0020'"x"',\u0020"-0.0e1",\u0020'{"a":1,"a":2}',\u0020'[1e400,\u0020{"b":\u0020[true]}]']
+\u0020\u0020\u0020\u0020invalid\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*("",\u0020"\u0020",\u0020None,\u0020"{'a':1}",\u0020"NaN",\u0020"[Infinity]",\u0020"[1,]",\u0020"01",\u0020"1.",\u0020'"a\tb"',\u0020'"\\x"'),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*("{}\u0020x",\u0020"{}{}",\u0020"1,2",\u0020"1]\u0020x",\u0020'1,"x"]',\u0020'{"a":',\u0020"\ufeff{}",\u0020"//\u0020c\n1",\u0020"{a:1}",\u0020"[1"),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020check(spark,\u0020json_text.is_valid_json,\u0020dict.fromkeys(valid,\u0020True)\u0020|\u0020dict.fromkeys(invalid,\u0020False))
+
+
+def\u0020test_one_line_keeps_the_value_and_every_digit(spark):
+\u0020\u0020\u0020\u0020document\u0020=\u0020'{\r\n\u0020\u0020"a\u0020b":\u0020"x\\n\u0020\u0020y\u2028",\n\t"n":\u0020[1.10,\r\u0020123456789012345678901234567890]\n}\n'
+\u0020\u0020\u0020\u0020(line,)\u0020=\u0020spark.range(1).select(json_text.on_one_line(F.lit(document))).first()
+\u0020\u0020\u0020\u0020assert\u0020len(line.splitlines())\u0020==\u00201
+\u0020\u0020\u0020\u0020assert\u0020json.loads(line,\u0020parse_float=str)\u0020==\u0020json.loads(document,\u0020parse_float=str)

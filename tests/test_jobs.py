@@ -1,285 +1,285 @@
-"""The ingest, load and daily jobs, end to end, on a made-up office served from local files."""
+"""The\u0020ingest,\u0020load\u0020and\u0020daily\u0020jobs,\u0020end\u0020to\u0020end,\u0020on\u0020a\u0020made-up\u0020office\u0020served\u0020from\u0020local\u0020files."""
 
-import json
-import os
-from dataclasses import replace
-from datetime import datetime, timedelta, timezone
-from pathlib import Path
+import\u0020json
+import\u0020os
+from\u0020dataclasses\u0020import\u0020replace
+from\u0020datetime\u0020import\u0020datetime,\u0020timedelta,\u0020timezone
+from\u0020pathlib\u0020import\u0020Path
 
-import pytest
+import\u0020pytest
 
-from series_lake import cli, schemas
-from series_lake.functions.times import utc_clock
-from series_lake.plans import daily, load, refresh
-from series_lake.plans.api_snapshot import snapshot_apis
-from series_lake.plans.housekeeping import archive_series_files, take_inventory
-from series_lake.plans.mirror import MirrorOptions, mirror_directories
-from series_lake.plans.sync import file_list, sync_directories
-from series_lake.sources.objects import list_objects
-from series_lake.sources.web import LiveWeb, http_get
-from tests.support import assert_same_rows, frame, january, key, read_files, write_files
+from\u0020series_lake\u0020import\u0020cli,\u0020schemas
+from\u0020series_lake.functions.times\u0020import\u0020utc_clock
+from\u0020series_lake.plans\u0020import\u0020daily,\u0020load,\u0020refresh
+from\u0020series_lake.plans.api_snapshot\u0020import\u0020snapshot_apis
+from\u0020series_lake.plans.housekeeping\u0020import\u0020archive_series_files,\u0020take_inventory
+from\u0020series_lake.plans.mirror\u0020import\u0020MirrorOptions,\u0020mirror_directories
+from\u0020series_lake.plans.sync\u0020import\u0020file_list,\u0020sync_directories
+from\u0020series_lake.sources.objects\u0020import\u0020list_objects
+from\u0020series_lake.sources.web\u0020import\u0020LiveWeb,\u0020http_get
+from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020frame,\u0020january,\u0020key,\u0020read_files,\u0020write_files
 
-HISTORY = "series_id year period value\r\nA 2019 Q01 1\rA 2020 Q01 2\nB 2019 Q01 -"
-POPULATION = '{"data": [\n  {"Year": 2019, "Population": 1000}\n]}'
-# No wait is slept, and bodies of more than two bytes take the way of large files.
-WEB = LiveWeb(connections=2, sleep=lambda seconds: None, max_row_bytes=2)
+HISTORY\u0020=\u0020"series_id\u0020year\u0020period\u0020value\r\nA\u00202019\u0020Q01\u00201\rA\u00202020\u0020Q01\u00202\nB\u00202019\u0020Q01\u0020-"
+POPULATION\u0020=\u0020'{"data":\u0020[\n\u0020\u0020{"Year":\u00202019,\u0020"Population":\u00201000}\n]}'
+#\u0020No\u0020wait\u0020is\u0020slept,\u0020and\u0020bodies\u0020of\u0020more\u0020than\u0020two\u0020bytes\u0020take\u0020the\u0020way\u0020of\u0020large\u0020files.
+WEB\u0020=\u0020LiveWeb(connections=2,\u0020sleep=lambda\u0020seconds:\u0020None,\u0020max_row_bytes=2)
 
 
-class Office:
-    """Directories and API documents in a local folder."""
+class\u0020Office:
+\u0020\u0020\u0020\u0020"""Directories\u0020and\u0020API\u0020documents\u0020in\u0020a\u0020local\u0020folder."""
 
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.rows = spark, folder, {}
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark,\u0020folder):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.spark,\u0020self.folder,\u0020self.rows\u0020=\u0020spark,\u0020folder,\u0020{}
 
-    def publish(self, feed, files, also_listed=""):
-        write_files(self.folder / feed, {"index.html": " ".join([*files, also_listed]), **files})
-        self.rows[feed] = (f"{feed}/", "directory", (self.folder / feed / "index.html").as_uri(), None)
+\u0020\u0020\u0020\u0020def\u0020publish(self,\u0020feed,\u0020files,\u0020also_listed=""):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_files(self.folder\u0020/\u0020feed,\u0020{"index.html":\u0020"\u0020".join([*files,\u0020also_listed]),\u0020**files})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.rows[feed]\u0020=\u0020(f"{feed}/",\u0020"directory",\u0020(self.folder\u0020/\u0020feed\u0020/\u0020"index.html").as_uri(),\u0020None)
 
-    def answer(self, feed, document):
-        if document is not None:
-            write_files(self.folder, {feed: document})
-        self.rows[feed] = (f"{feed}/", "api", (self.folder / feed).as_uri(), None)
+\u0020\u0020\u0020\u0020def\u0020answer(self,\u0020feed,\u0020document):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020document\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_files(self.folder,\u0020{feed:\u0020document})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.rows[feed]\u0020=\u0020(f"{feed}/",\u0020"api",\u0020(self.folder\u0020/\u0020feed).as_uri(),\u0020None)
 
-    @property
-    def feeds(self):
-        return frame(self.spark, self.rows.values(), schemas.FEEDS)
+\u0020\u0020\u0020\u0020@property
+\u0020\u0020\u0020\u0020def\u0020feeds(self):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020frame(self.spark,\u0020self.rows.values(),\u0020schemas.FEEDS)
 
 
 @pytest.fixture
-def office(spark, tmp_path):
-    return Office(spark, tmp_path / "web")
-
-
-def morning(day):
-    return datetime(2026, 1, day, 6)
-
-
-def manifest_paths(spark, lake):
-    return sorted(row.source_path for row in lake.manifest_table(spark).read().collect())
-
-
-def test_mirror_lands_whole_feeds_only_and_a_rerun_replaces_them(spark, office, lake):
-    lake = replace(lake, env="test")
-    office.publish("good", {"pr.b": b"\xff\r\n", "pr.a": b""})
-    office.publish("broken", {"pr.a": b"fetched"}, also_listed="pr.absent")
-    office.publish("empty", {})
-    receipts = mirror_directories(office.feeds, january(4), lake, WEB)
-
-    keys = [key("good", 4, "pr.a"), key("good", 4, "pr.b")]
-    assert_same_rows(
-        receipts,
-        [
-            ("good/", january(4), "ok", "test", 2, 3, ",".join(keys)),
-            ("broken/", january(4), "failed", "test", 0, 0, ""),
-            ("empty/", january(4), "ok", "test", 0, 0, ""),
-        ],
-    )
-    assert read_files(lake.landing) == {keys[0]: b"", keys[1]: b"\xff\r\n"}
-
-    office.publish("good", {"pr.b": b"new", "pr.a": b""})
-    rerun_at = utc_clock()
-    mirror_directories(office.feeds, january(4), lake, WEB)
-    assert read_files(lake.landing) == {keys[0]: b"", keys[1]: b"new"}
-    entries = lake.manifest_table(spark).read().drop("seq").collect()
-    assert_same_rows(
-        [entry[:-1] for entry in entries],
-        [(f"lake://landing-test/{name}", "SUCCESS", "directory_mirror", "test") for name in keys],
-    )
-    assert all(rerun_at < datetime.fromisoformat(entry.updated_at) < utc_clock() for entry in entries)
-
-
-def test_mirror_sends_the_callers_headers_with_each_time_limit(spark, lake):
-    def get(url, headers, timeout_s):
-        sent = f"{headers['User-Agent']}_{timeout_s}"
-        return 200, [(f"pr.{sent}" if url.endswith("/") else sent).encode()]
-
-    feeds = frame(spark, [("f/", "directory", "https://a.example/", None)], schemas.FEEDS)
-    options = MirrorOptions(headers={"User-Agent": "tester"})
-    mirror_directories(feeds, january(4), replace(lake, manifest=None), LiveWeb(1, get), options)
-    assert read_files(lake.landing) == {key("f", 4, "pr.tester_30"): b"tester_60"}
-
-
-def test_mirror_survives_a_worker_that_dies_during_the_downloads(office, lake, tmp_path):
-    def dies_once(url, headers, timeout_s):
-        if url.endswith("pr.5") and not (tmp_path / "died").exists():
-            (tmp_path / "died").touch()
-            os._exit(1)
-        return http_get(url, headers, timeout_s)
-
-    files = {f"pr.{number}": bytes([number]) for number in range(9)}
-    office.publish("f", files)
-    receipts = mirror_directories(office.feeds, january(4), lake, LiveWeb(2, dies_once))
-    assert (tmp_path / "died").exists()
-    assert_same_rows(receipts.select("status", "n_files"), [("ok", 9)])
-    assert read_files(lake.landing) == {key("f", 4, name): body for name, body in files.items()}
-
-
-def test_only_valid_json_lands_even_if_the_manifest_cannot_be_written(office, lake, caplog):
-    write_files(Path(lake.manifest).parent, {"manifest": "a file in place of the folder"})
-    office.answer("good", b'{\n "name": "caf\xe9"\n}')
-    office.answer("cut", POPULATION[:-1])
-    office.answer("gone", None)
-    receipts = snapshot_apis(office.feeds, january(4), lake, WEB)
-
-    landed = key("good", 4, "population.json")
-    assert_same_rows(
-        receipts.select("feed", "status", "object_key"),
-        [("good/", "ok", landed), ("cut/", "invalid_json", None), ("gone/", "fetch_failed", None)],
-    )
-    ((name, content),) = read_files(lake.landing).items()
-    assert name == landed and b"\n" not in content
-    assert json.loads(content) == {"name": "caf\ufffd"}
-    assert "could not record" in caplog.text
-
-
-def test_sync_stores_each_version_once_and_skips_bad_days(spark, office, lake):
-    def sync(day):
-        changes = sync_directories(office.feeds, january(day), lake, WEB)
-        return changes.select("name", "change", "stored_key")
-
-    office.publish("f", {"pr.same": "1", "pr.edit": "1", "pr.gone": "1"})
-    sync(4)
-    office.publish("f", {"pr.same": "2"}, also_listed="pr.absent")
-    assert sync(5).isEmpty()
-
-    office.publish("f", {"pr.same": "1", "pr.edit": "large", "pr.new": ""})
-    expected = [
-        ("pr.same", "unchanged", key("f", 4, "pr.same")),
-        ("pr.edit", "changed", key("f", 6, "pr.edit")),
-        ("pr.new", "added", key("f", 6, "pr.new")),
-        ("pr.gone", "removed", None),
-    ]
-    assert_same_rows(sync(6), expected)
-    inodes = {name: Path(lake.landing, name).stat().st_ino for name in read_files(lake.landing)}
-    assert len(inodes) == 5
-
-    assert_same_rows(sync(6), expected)
-    assert {name: Path(lake.landing, name).stat().st_ino for name in inodes} == inodes
-    current = file_list(spark, lake).select("stored_key")
-    assert_same_rows(current, [(stored_key,) for _, _, stored_key in expected if stored_key])
-
-
-def test_inventory_leaves_out_marker_and_checksum_files(spark, lake):
-    write_files(lake.landing, dict.fromkeys(["a/x", "a/_SUCCESS", "a/.x.crc", "a/_temporary/0/y"], ""))
-    assert_same_rows(take_inventory(spark, lake).drop("last_modified"), [("a/x", 0, None)])
-
-
-def test_archive_replaces_only_the_days_asked_for(spark, lake):
-    write_files(lake.landing, {key("f", 1): "first", key("f", 2): "first\ntry"})
-    archive_series_files(spark, lake)
-    write_files(lake.landing, {key("f", day): "second" for day in (1, 2, 3)})
-    assert_same_rows(
-        archive_series_files(spark, lake, since=january(2)),
-        [(key("f", 1), 1, "first"), (key("f", 2), 1, "second"), (key("f", 3), 1, "second")],
-    )
-
-
-def test_load_reports_the_feeds_it_skips(spark, lake, caplog):
-    files = {
-        key("good", 2): HISTORY,
-        key("aborted", 1): HISTORY,
-        key("aborted", 2, "pr.class"): "",
-        "undated/ingest_dt=latest/pr.data.1.AllData": HISTORY,
-        key("api", 2, "population.json"): POPULATION,
-        key("cut", 1, "population.json"): POPULATION,
-        key("cut", 2, "population.json"): "",
-    }
-    write_files(lake.landing, files)
-    inventory = list_objects(spark, lake.landing)
-
-    series = load.load_observations(inventory, lake)
-    assert_same_rows(series.rows.select("feed", "year"), [("good/", y) for y in (2019, 2020, 2019)])
-    assert_same_rows(series.skipped, [("aborted/", "missing_file"), ("undated/", "no_dated_folder")])
-    population = load.load_population(inventory, lake)
-    assert_same_rows(population.rows, [("api/", 2019, 1000)])
-    assert_same_rows(population.skipped, [("cut/", "invalid_document")])
-    assert "aborted/ (missing_file)" in caplog.text
-
-
-def test_refresh_refuses_an_empty_landing_root_and_reports_absent_population(spark, lake):
-    with pytest.raises(FileNotFoundError):
-        refresh.refresh_reports(spark, lake, january(3))
-    assert not Path(lake.processed).exists()
-
-    write_files(lake.landing, {key("stats", 2): "A 2019 Q01 1"})
-    published = refresh.refresh_reports(spark, lake, january(3))
-    assert_same_rows(published.joined, [("A", "Q01", 2019, 1.0, None)])
-    assert_same_rows(published.skipped, [("landing/population/", "no_dated_folder")])
-
-
-def test_daily_job_over_three_days_with_a_restart(spark, office, lake, monkeypatch):
-    office.publish("stats", {"pr.data.1.AllData": HISTORY})
-    office.publish("flaky", {"pr.data.1.AllData": "C 2019 Q01 3"})
-    office.answer("landing/population", POPULATION)
-
-    def stop(*arguments):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "write_report", stop)
-        daily.run_day(office.feeds, lake, WEB, morning(4))
-    before = read_files(lake.landing), manifest_paths(spark, lake)
-    late_evening = datetime(2026, 1, 3, 23, tzinfo=timezone(timedelta(hours=-8)))
-    first = daily.run_day(office.feeds, lake, WEB, late_evening, single_file=True).reports
-    assert (read_files(lake.landing), manifest_paths(spark, lake)) == before
-    assert len(before[1]) == 3
-    assert_same_rows(first.best_year, [("A", 2020, 2.0), ("B", 2019, None), ("C", 2019, 3.0)])
-    assert_same_rows(first.joined.select("year", "population"), [(2019, 1000)] * 3 + [(2020, None)])
-    assert first.joined.count() == 4
-    first_reports = read_files(Path(lake.reports, "run_date=2026-01-04"))
-    assert len([name for name in first_reports if name.endswith(".csv")]) == 2
-
-    office.publish("stats", {"pr.data.1.AllData": "A 2019 Q01 1"})
-    office.publish("flaky", {}, also_listed="pr.absent")
-    second = daily.run_day(office.feeds, lake, WEB, morning(5))
-    assert_same_rows(second.failed, [("flaky/", "failed")])
-    assert_same_rows(second.reports.best_year, [("A", 2019, 1.0), ("C", 2019, 3.0)])
-    assert not Path(lake.table("observations"), "year=2020").exists()
-    assert read_files(Path(lake.reports, "run_date=2026-01-04")) == first_reports
-
-    office.answer("landing/population", "<html>down</html>")
-    with pytest.raises(daily.PopulationIngestFailed):
-        daily.run_day(office.feeds, lake, WEB, morning(6))
-    assert key("stats", 6) in read_files(lake.landing)
-    assert not Path(lake.reports, "run_date=2026-01-06").exists()
-
-
-def test_command_line_runs_a_day_and_shows_its_results(office, tmp_path, capsys):
-    office.publish("stats", {"pr.data.1.AllData": "SERIES7 2019 Q01 41.5"})
-    office.answer("landing/population", POPULATION)
-    rows = ["feed,kind,url,population_feed", *(",".join(row[:3]) + "," for row in office.rows.values())]
-    write_files(tmp_path, {"feeds.csv": "\n".join(rows)})
-    roots = ["--root", str(tmp_path / "lake"), "--reports", str(tmp_path / "public")]
-    feeds = ["--feeds", f"{tmp_path}/feeds.csv"]
-
-    assert cli.main(["daily", *roots, *feeds, "--now", "2026-01-04"]) == 0
-    assert (tmp_path / "public" / "run_date=2026-01-04" / "report_joined.csv").is_dir()
-    for command in (["review", *roots], ["report", "report_joined", *roots]):
-        capsys.readouterr()
-        assert cli.main(command) == 0
-        shown = capsys.readouterr().out
-        assert "SERIES7" in shown and "41.5" in shown and "1000" in shown
-
-    write_files(tmp_path / "lake" / "raw", {key("stats", 4, "by hand"): ""})
-    os.utime(tmp_path / "lake" / "raw" / key("stats", 4, "by hand"), (0, 1_767_500_000))
-    for command, unrecorded in ((["health"], True), (["repair"], False), (["health"], False)):
-        assert cli.main([*command, *roots, *(feeds if command == ["health"] else [])]) == 0
-        shown = capsys.readouterr().out
-        assert ("unrecorded" in shown) == unrecorded and "outdated" not in shown
-
-
-def test_command_line_replays_single_steps_and_runs_queries(spark, data_root, tmp_path, capsys):
-    data_dir = data_root / "sf0.001"
-    root = ["--root", str(tmp_path / "lake"), "--now", "2026-01-04"]
-    web = ["--feeds", f"{data_dir}/feeds.parquet", "--replay", f"{data_dir}/http_responses.parquet"]
-    steps = {"sync": "added", "mirror": "n_files", "snapshot": "population.json"}
-    for command, word in steps.items():
-        assert cli.main([command, *root, *web]) == 0
-        assert word in capsys.readouterr().out
-    assert cli.main(["refresh", *root, "--single-file"]) == 0
-    assert len(list(tmp_path.glob("lake/analytics/reports/run_date=2026-01-04/*/*.csv"))) == 2
-    assert cli.main(["daily", *root, *web, "--now", "2030-01-01"]) == 1
-
-    output = str(tmp_path / "preview")
-    assert cli.main(["query", "preview_observations", "--data-dir", str(data_dir), "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 5
+def\u0020office(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020return\u0020Office(spark,\u0020tmp_path\u0020/\u0020"web")
+
+
+def\u0020morning(day):
+\u0020\u0020\u0020\u0020return\u0020datetime(2026,\u00201,\u0020day,\u00206)
+
+
+def\u0020manifest_paths(spark,\u0020lake):
+\u0020\u0020\u0020\u0020return\u0020sorted(row.source_path\u0020for\u0020row\u0020in\u0020lake.manifest_table(spark).read().collect())
+
+
+def\u0020test_mirror_lands_whole_feeds_only_and_a_rerun_replaces_them(spark,\u0020office,\u0020lake):
+\u0020\u0020\u0020\u0020lake\u0020=\u0020replace(lake,\u0020env="test")
+\u0020\u0020\u0020\u0020office.publish("good",\u0020{"pr.b":\u0020b"\xff\r\n",\u0020"pr.a":\u0020b""})
+\u0020\u0020\u0020\u0020office.publish("broken",\u0020{"pr.a":\u0020b"fetched"},\u0020also_listed="pr.absent")
+\u0020\u0020\u0020\u0020office.publish("empty",\u0020{})
+\u0020\u0020\u0020\u0020receipts\u0020=\u0020mirror_directories(office.feeds,\u0020january(4),\u0020lake,\u0020WEB)
+
+\u0020\u0020\u0020\u0020keys\u0020=\u0020[key("good",\u00204,\u0020"pr.a"),\u0020key("good",\u00204,\u0020"pr.b")]
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020receipts,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("good/",\u0020january(4),\u0020"ok",\u0020"test",\u00202,\u00203,\u0020",".join(keys)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("broken/",\u0020january(4),\u0020"failed",\u0020"test",\u00200,\u00200,\u0020""),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("empty/",\u0020january(4),\u0020"ok",\u0020"test",\u00200,\u00200,\u0020""),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert\u0020read_files(lake.landing)\u0020==\u0020{keys[0]:\u0020b"",\u0020keys[1]:\u0020b"\xff\r\n"}
+
+\u0020\u0020\u0020\u0020office.publish("good",\u0020{"pr.b":\u0020b"new",\u0020"pr.a":\u0020b""})
+\u0020\u0020\u0020\u0020rerun_at\u0020=\u0020utc_clock()
+\u0020\u0020\u0020\u0020mirror_directories(office.feeds,\u0020january(4),\u0020lake,\u0020WEB)
+\u0020\u0020\u0020\u0020assert\u0020read_files(lake.landing)\u0020==\u0020{keys[0]:\u0020b"",\u0020keys[1]:\u0020b"new"}
+\u0020\u0020\u0020\u0020entries\u0020=\u0020lake.manifest_table(spark).read().drop("seq").collect()
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[entry[:-1]\u0020for\u0020entry\u0020in\u0020entries],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(f"lake://landing-test/{name}",\u0020"SUCCESS",\u0020"directory_mirror",\u0020"test")\u0020for\u0020name\u0020in\u0020keys],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert\u0020all(rerun_at\u0020<\u0020datetime.fromisoformat(entry.updated_at)\u0020<\u0020utc_clock()\u0020for\u0020entry\u0020in\u0020entries)
+
+
+def\u0020test_mirror_sends_the_callers_headers_with_each_time_limit(spark,\u0020lake):
+\u0020\u0020\u0020\u0020def\u0020get(url,\u0020headers,\u0020timeout_s):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sent\u0020=\u0020f"{headers['User-Agent']}_{timeout_s}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020200,\u0020[(f"pr.{sent}"\u0020if\u0020url.endswith("/")\u0020else\u0020sent).encode()]
+
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020frame(spark,\u0020[("f/",\u0020"directory",\u0020"https://a.example/",\u0020None)],\u0020schemas.FEEDS)
+\u0020\u0020\u0020\u0020options\u0020=\u0020MirrorOptions(headers={"User-Agent":\u0020"tester"})
+\u0020\u0020\u0020\u0020mirror_directories(feeds,\u0020january(4),\u0020replace(lake,\u0020manifest=None),\u0020LiveWeb(1,\u0020get),\u0020options)
+\u0020\u0020\u0020\u0020assert\u0020read_files(lake.landing)\u0020==\u0020{key("f",\u00204,\u0020"pr.tester_30"):\u0020b"tester_60"}
+
+
+def\u0020test_mirror_survives_a_worker_that_dies_during_the_downloads(office,\u0020lake,\u0020tmp_path):
+\u0020\u0020\u0020\u0020def\u0020dies_once(url,\u0020headers,\u0020timeout_s):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020url.endswith("pr.5")\u0020and\u0020not\u0020(tmp_path\u0020/\u0020"died").exists():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"died").touch()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020os._exit(1)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020http_get(url,\u0020headers,\u0020timeout_s)
+
+\u0020\u0020\u0020\u0020files\u0020=\u0020{f"pr.{number}":\u0020bytes([number])\u0020for\u0020number\u0020in\u0020range(9)}
+\u0020\u0020\u0020\u0020office.publish("f",\u0020files)
+\u0020\u0020\u0020\u0020receipts\u0020=\u0020mirror_directories(office.feeds,\u0020january(4),\u0020lake,\u0020LiveWeb(2,\u0020dies_once))
+\u0020\u0020\u0020\u0020assert\u0020(tmp_path\u0020/\u0020"died").exists()
+\u0020\u0020\u0020\u0020assert_same_rows(receipts.select("status",\u0020"n_files"),\u0020[("ok",\u00209)])
+\u0020\u0020\u0020\u0020assert\u0020read_files(lake.landing)\u0020==\u0020{key("f",\u00204,\u0020name):\u0020body\u0020for\u0020name,\u0020body\u0020in\u0020files.items()}
+
+
+def\u0020test_only_valid_json_lands_even_if_the_manifest_cannot_be_written(office,\u0020lake,\u0020caplog):
+\u0020\u0020\u0020\u0020write_files(Path(lake.manifest).parent,\u0020{"manifest":\u0020"a\u0020file\u0020in\u0020place\u0020of\u0020the\u0020folder"})
+\u0020\u0020\u0020\u0020office.answer("good",\u0020b'{\n\u0020"name":\u0020"caf\xe9"\n}')
+\u0020\u0020\u0020\u0020office.answer("cut",\u0020POPULATION[:-1])
+\u0020\u0020\u0020\u0020office.answer("gone",\u0020None)
+\u0020\u0020\u0020\u0020receipts\u0020=\u0020snapshot_apis(office.feeds,\u0020january(4),\u0020lake,\u0020WEB)
+
+\u0020\u0020\u0020\u0020landed\u0020=\u0020key("good",\u00204,\u0020"population.json")
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020receipts.select("feed",\u0020"status",\u0020"object_key"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("good/",\u0020"ok",\u0020landed),\u0020("cut/",\u0020"invalid_json",\u0020None),\u0020("gone/",\u0020"fetch_failed",\u0020None)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020((name,\u0020content),)\u0020=\u0020read_files(lake.landing).items()
+\u0020\u0020\u0020\u0020assert\u0020name\u0020==\u0020landed\u0020and\u0020b"\n"\u0020not\u0020in\u0020content
+\u0020\u0020\u0020\u0020assert\u0020json.loads(content)\u0020==\u0020{"name":\u0020"caf\ufffd"}
+\u0020\u0020\u0020\u0020assert\u0020"could\u0020not\u0020record"\u0020in\u0020caplog.text
+
+
+def\u0020test_sync_stores_each_version_once_and_skips_bad_days(spark,\u0020office,\u0020lake):
+\u0020\u0020\u0020\u0020def\u0020sync(day):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020changes\u0020=\u0020sync_directories(office.feeds,\u0020january(day),\u0020lake,\u0020WEB)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020changes.select("name",\u0020"change",\u0020"stored_key")
+
+\u0020\u0020\u0020\u0020office.publish("f",\u0020{"pr.same":\u0020"1",\u0020"pr.edit":\u0020"1",\u0020"pr.gone":\u0020"1"})
+\u0020\u0020\u0020\u0020sync(4)
+\u0020\u0020\u0020\u0020office.publish("f",\u0020{"pr.same":\u0020"2"},\u0020also_listed="pr.absent")
+\u0020\u0020\u0020\u0020assert\u0020sync(5).isEmpty()
+
+\u0020\u0020\u0020\u0020office.publish("f",\u0020{"pr.same":\u0020"1",\u0020"pr.edit":\u0020"large",\u0020"pr.new":\u0020""})
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("pr.same",\u0020"unchanged",\u0020key("f",\u00204,\u0020"pr.same")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("pr.edit",\u0020"changed",\u0020key("f",\u00206,\u0020"pr.edit")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("pr.new",\u0020"added",\u0020key("f",\u00206,\u0020"pr.new")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("pr.gone",\u0020"removed",\u0020None),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020assert_same_rows(sync(6),\u0020expected)
+\u0020\u0020\u0020\u0020inodes\u0020=\u0020{name:\u0020Path(lake.landing,\u0020name).stat().st_ino\u0020for\u0020name\u0020in\u0020read_files(lake.landing)}
+\u0020\u0020\u0020\u0020assert\u0020len(inodes)\u0020==\u00205
+
+\u0020\u0020\u0020\u0020assert_same_rows(sync(6),\u0020expected)
+\u0020\u0020\u0020\u0020assert\u0020{name:\u0020Path(lake.landing,\u0020name).stat().st_ino\u0020for\u0020name\u0020in\u0020inodes}\u0020==\u0020inodes
+\u0020\u0020\u0020\u0020current\u0020=\u0020file_list(spark,\u0020lake).select("stored_key")
+\u0020\u0020\u0020\u0020assert_same_rows(current,\u0020[(stored_key,)\u0020for\u0020_,\u0020_,\u0020stored_key\u0020in\u0020expected\u0020if\u0020stored_key])
+
+
+def\u0020test_inventory_leaves_out_marker_and_checksum_files(spark,\u0020lake):
+\u0020\u0020\u0020\u0020write_files(lake.landing,\u0020dict.fromkeys(["a/x",\u0020"a/_SUCCESS",\u0020"a/.x.crc",\u0020"a/_temporary/0/y"],\u0020""))
+\u0020\u0020\u0020\u0020assert_same_rows(take_inventory(spark,\u0020lake).drop("last_modified"),\u0020[("a/x",\u00200,\u0020None)])
+
+
+def\u0020test_archive_replaces_only_the_days_asked_for(spark,\u0020lake):
+\u0020\u0020\u0020\u0020write_files(lake.landing,\u0020{key("f",\u00201):\u0020"first",\u0020key("f",\u00202):\u0020"first\ntry"})
+\u0020\u0020\u0020\u0020archive_series_files(spark,\u0020lake)
+\u0020\u0020\u0020\u0020write_files(lake.landing,\u0020{key("f",\u0020day):\u0020"second"\u0020for\u0020day\u0020in\u0020(1,\u00202,\u00203)})
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020archive_series_files(spark,\u0020lake,\u0020since=january(2)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(key("f",\u00201),\u00201,\u0020"first"),\u0020(key("f",\u00202),\u00201,\u0020"second"),\u0020(key("f",\u00203),\u00201,\u0020"second")],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_load_reports_the_feeds_it_skips(spark,\u0020lake,\u0020caplog):
+\u0020\u0020\u0020\u0020files\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("good",\u00202):\u0020HISTORY,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("aborted",\u00201):\u0020HISTORY,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("aborted",\u00202,\u0020"pr.class"):\u0020"",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"undated/ingest_dt=latest/pr.data.1.AllData":\u0020HISTORY,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("api",\u00202,\u0020"population.json"):\u0020POPULATION,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("cut",\u00201,\u0020"population.json"):\u0020POPULATION,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("cut",\u00202,\u0020"population.json"):\u0020"",
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020write_files(lake.landing,\u0020files)
+\u0020\u0020\u0020\u0020inventory\u0020=\u0020list_objects(spark,\u0020lake.landing)
+
+\u0020\u0020\u0020\u0020series\u0020=\u0020load.load_observations(inventory,\u0020lake)
+\u0020\u0020\u0020\u0020assert_same_rows(series.rows.select("feed",\u0020"year"),\u0020[("good/",\u0020y)\u0020for\u0020y\u0020in\u0020(2019,\u00202020,\u00202019)])
+\u0020\u0020\u0020\u0020assert_same_rows(series.skipped,\u0020[("aborted/",\u0020"missing_file"),\u0020("undated/",\u0020"no_dated_folder")])
+\u0020\u0020\u0020\u0020population\u0020=\u0020load.load_population(inventory,\u0020lake)
+\u0020\u0020\u0020\u0020assert_same_rows(population.rows,\u0020[("api/",\u00202019,\u00201000)])
+\u0020\u0020\u0020\u0020assert_same_rows(population.skipped,\u0020[("cut/",\u0020"invalid_document")])
+\u0020\u0020\u0020\u0020assert\u0020"aborted/\u0020(missing_file)"\u0020in\u0020caplog.text
+
+
+def\u0020test_refresh_refuses_an_empty_landing_root_and_reports_absent_population(spark,\u0020lake):
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(FileNotFoundError):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020refresh.refresh_reports(spark,\u0020lake,\u0020january(3))
+\u0020\u0020\u0020\u0020assert\u0020not\u0020Path(lake.processed).exists()
+
+\u0020\u0020\u0020\u0020write_files(lake.landing,\u0020{key("stats",\u00202):\u0020"A\u00202019\u0020Q01\u00201"})
+\u0020\u0020\u0020\u0020published\u0020=\u0020refresh.refresh_reports(spark,\u0020lake,\u0020january(3))
+\u0020\u0020\u0020\u0020assert_same_rows(published.joined,\u0020[("A",\u0020"Q01",\u00202019,\u00201.0,\u0020None)])
+\u0020\u0020\u0020\u0020assert_same_rows(published.skipped,\u0020[("landing/population/",\u0020"no_dated_folder")])
+
+
+def\u0020test_daily_job_over_three_days_with_a_restart(spark,\u0020office,\u0020lake,\u0020monkeypatch):
+\u0020\u0020\u0020\u0020office.publish("stats",\u0020{"pr.data.1.AllData":\u0020HISTORY})
+\u0020\u0020\u0020\u0020office.publish("flaky",\u0020{"pr.data.1.AllData":\u0020"C\u00202019\u0020Q01\u00203"})
+\u0020\u0020\u0020\u0020office.answer("landing/population",\u0020POPULATION)
+
+\u0020\u0020\u0020\u0020def\u0020stop(*arguments):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020InterruptedError
+
+\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch,\u0020pytest.raises(InterruptedError):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(refresh,\u0020"write_report",\u0020stop)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020daily.run_day(office.feeds,\u0020lake,\u0020WEB,\u0020morning(4))
+\u0020\u0020\u0020\u0020before\u0020=\u0020read_files(lake.landing),\u0020manifest_paths(spark,\u0020lake)
+\u0020\u0020\u0020\u0020late_evening\u0020=\u0020datetime(2026,\u00201,\u00203,\u002023,\u0020tzinfo=timezone(timedelta(hours=-8)))
+\u0020\u0020\u0020\u0020first\u0020=\u0020daily.run_day(office.feeds,\u0020lake,\u0020WEB,\u0020late_evening,\u0020single_file=True).reports
+\u0020\u0020\u0020\u0020assert\u0020(read_files(lake.landing),\u0020manifest_paths(spark,\u0020lake))\u0020==\u0020before
+\u0020\u0020\u0020\u0020assert\u0020len(before[1])\u0020==\u00203
+\u0020\u0020\u0020\u0020assert_same_rows(first.best_year,\u0020[("A",\u00202020,\u00202.0),\u0020("B",\u00202019,\u0020None),\u0020("C",\u00202019,\u00203.0)])
+\u0020\u0020\u0020\u0020assert_same_rows(first.joined.select("year",\u0020"population"),\u0020[(2019,\u00201000)]\u0020*\u00203\u0020+\u0020[(2020,\u0020None)])
+\u0020\u0020\u0020\u0020assert\u0020first.joined.count()\u0020==\u00204
+\u0020\u0020\u0020\u0020first_reports\u0020=\u0020read_files(Path(lake.reports,\u0020"run_date=2026-01-04"))
+\u0020\u0020\u0020\u0020assert\u0020len([name\u0020for\u0020name\u0020in\u0020first_reports\u0020if\u0020name.endswith(".csv")])\u0020==\u00202
+
+\u0020\u0020\u0020\u0020office.publish("stats",\u0020{"pr.data.1.AllData":\u0020"A\u00202019\u0020Q01\u00201"})
+\u0020\u0020\u0020\u0020office.publish("flaky",\u0020{},\u0020also_listed="pr.absent")
+\u0020\u0020\u0020\u0020second\u0020=\u0020daily.run_day(office.feeds,\u0020lake,\u0020WEB,\u0020morning(5))
+\u0020\u0020\u0020\u0020assert_same_rows(second.failed,\u0020[("flaky/",\u0020"failed")])
+\u0020\u0020\u0020\u0020assert_same_rows(second.reports.best_year,\u0020[("A",\u00202019,\u00201.0),\u0020("C",\u00202019,\u00203.0)])
+\u0020\u0020\u0020\u0020assert\u0020not\u0020Path(lake.table("observations"),\u0020"year=2020").exists()
+\u0020\u0020\u0020\u0020assert\u0020read_files(Path(lake.reports,\u0020"run_date=2026-01-04"))\u0020==\u0020first_reports
+
+\u0020\u0020\u0020\u0020office.answer("landing/population",\u0020"<html>down</html>")
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(daily.PopulationIngestFailed):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020daily.run_day(office.feeds,\u0020lake,\u0020WEB,\u0020morning(6))
+\u0020\u0020\u0020\u0020assert\u0020key("stats",\u00206)\u0020in\u0020read_files(lake.landing)
+\u0020\u0020\u0020\u0020assert\u0020not\u0020Path(lake.reports,\u0020"run_date=2026-01-06").exists()
+
+
+def\u0020test_command_line_runs_a_day_and_shows_its_results(office,\u0020tmp_path,\u0020capsys):
+\u0020\u0020\u0020\u0020office.publish("stats",\u0020{"pr.data.1.AllData":\u0020"SERIES7\u00202019\u0020Q01\u002041.5"})
+\u0020\u0020\u0020\u0020office.answer("landing/population",\u0020POPULATION)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020["feed,kind,url,population_feed",\u0020*(",".join(row[:3])\u0020+\u0020","\u0020for\u0020row\u0020in\u0020office.rows.values())]
+\u0020\u0020\u0020\u0020write_files(tmp_path,\u0020{"feeds.csv":\u0020"\n".join(rows)})
+\u0020\u0020\u0020\u0020roots\u0020=\u0020["--root",\u0020str(tmp_path\u0020/\u0020"lake"),\u0020"--reports",\u0020str(tmp_path\u0020/\u0020"public")]
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020["--feeds",\u0020f"{tmp_path}/feeds.csv"]
+
+\u0020\u0020\u0020\u0020assert\u0020cli.main(["daily",\u0020*roots,\u0020*feeds,\u0020"--now",\u0020"2026-01-04"])\u0020==\u00200
+\u0020\u0020\u0020\u0020assert\u0020(tmp_path\u0020/\u0020"public"\u0020/\u0020"run_date=2026-01-04"\u0020/\u0020"report_joined.csv").is_dir()
+\u0020\u0020\u0020\u0020for\u0020command\u0020in\u0020(["review",\u0020*roots],\u0020["report",\u0020"report_joined",\u0020*roots]):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020capsys.readouterr()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020cli.main(command)\u0020==\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shown\u0020=\u0020capsys.readouterr().out
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020"SERIES7"\u0020in\u0020shown\u0020and\u0020"41.5"\u0020in\u0020shown\u0020and\u0020"1000"\u0020in\u0020shown
+
+\u0020\u0020\u0020\u0020write_files(tmp_path\u0020/\u0020"lake"\u0020/\u0020"raw",\u0020{key("stats",\u00204,\u0020"by\u0020hand"):\u0020""})
+\u0020\u0020\u0020\u0020os.utime(tmp_path\u0020/\u0020"lake"\u0020/\u0020"raw"\u0020/\u0020key("stats",\u00204,\u0020"by\u0020hand"),\u0020(0,\u00201_767_500_000))
+\u0020\u0020\u0020\u0020for\u0020command,\u0020unrecorded\u0020in\u0020((["health"],\u0020True),\u0020(["repair"],\u0020False),\u0020(["health"],\u0020False)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020cli.main([*command,\u0020*roots,\u0020*(feeds\u0020if\u0020command\u0020==\u0020["health"]\u0020else\u0020[])])\u0020==\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shown\u0020=\u0020capsys.readouterr().out
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020("unrecorded"\u0020in\u0020shown)\u0020==\u0020unrecorded\u0020and\u0020"outdated"\u0020not\u0020in\u0020shown
+
+
+def\u0020test_command_line_replays_single_steps_and_runs_queries(spark,\u0020data_root,\u0020tmp_path,\u0020capsys):
+\u0020\u0020\u0020\u0020data_dir\u0020=\u0020data_root\u0020/\u0020"sf0.001"
+\u0020\u0020\u0020\u0020root\u0020=\u0020["--root",\u0020str(tmp_path\u0020/\u0020"lake"),\u0020"--now",\u0020"2026-01-04"]
+\u0020\u0020\u0020\u0020web\u0020=\u0020["--feeds",\u0020f"{data_dir}/feeds.parquet",\u0020"--replay",\u0020f"{data_dir}/http_responses.parquet"]
+\u0020\u0020\u0020\u0020steps\u0020=\u0020{"sync":\u0020"added",\u0020"mirror":\u0020"n_files",\u0020"snapshot":\u0020"population.json"}
+\u0020\u0020\u0020\u0020for\u0020command,\u0020word\u0020in\u0020steps.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020cli.main([command,\u0020*root,\u0020*web])\u0020==\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020word\u0020in\u0020capsys.readouterr().out
+\u0020\u0020\u0020\u0020assert\u0020cli.main(["refresh",\u0020*root,\u0020"--single-file"])\u0020==\u00200
+\u0020\u0020\u0020\u0020assert\u0020len(list(tmp_path.glob("lake/analytics/reports/run_date=2026-01-04/*/*.csv")))\u0020==\u00202
+\u0020\u0020\u0020\u0020assert\u0020cli.main(["daily",\u0020*root,\u0020*web,\u0020"--now",\u0020"2030-01-01"])\u0020==\u00201
+
+\u0020\u0020\u0020\u0020output\u0020=\u0020str(tmp_path\u0020/\u0020"preview")
+\u0020\u0020\u0020\u0020assert\u0020cli.main(["query",\u0020"preview_observations",\u0020"--data-dir",\u0020str(data_dir),\u0020"--output",\u0020output])\u0020==\u00200
+\u0020\u0020\u0020\u0020assert\u0020spark.read.parquet(output).count()\u0020==\u00205

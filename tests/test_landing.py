@@ -1,136 +1,136 @@
-"""Health of the landing store, the manifest and the fetch log. All entries are made up."""
-
-from datetime import datetime
-
-from series_lake import schemas
-from series_lake.operators import fetch_log, landing_health, manifest
-from series_lake.plans import housekeeping
-from tests.support import assert_same_rows, frame, january, key
-
-ADDRESS = "lake://landing-dev/"
-LANDED_AT = datetime(2026, 1, 2, 6, 0, 0, 900_000)
-
-
-def inventory(spark, keys):
-    return frame(spark, [(name, 10, None, LANDED_AT) for name in keys], schemas.LANDING_OBJECTS)
-
-
-def log(spark, writes):
-    """A manifest log of ``(seq, source_path, updated_at)`` writes, each noting its own number."""
-    rows = [(seq, path, None, f"write {seq}", None, time) for seq, path, time in writes]
-    return frame(spark, rows, schemas.MANIFEST_LOG)
-
-
-def test_latest_snapshots_count_short_dates_and_report_undated_feeds(spark, lake):
-    keys = [
-        *(key("a", 1), key("a", 2), key("a", 2, "nested/x"), "a/ingest_dt=2026/01/02x"),
-        *(key("short", 1), "short/ingest_dt=2026/02/x", "undated/ingest_dt=2026/13/01/x", "manual/x"),
-    ]
-    found = housekeeping.find_latest_snapshots(inventory(spark, keys), lake)
-    assert_same_rows(
-        found.select("prefix", "n_objects", "n_bytes"),
-        [("a/ingest_dt=2026/01/02/", 2, 20), ("short/ingest_dt=2026/02/01/", 0, 0)],
-    )
-    reported = spark.read.parquet(lake.table("problems/snapshots"))
-    assert_same_rows(reported, [("undated/", "no_dated_folder")])
-
-
-def test_a_usual_file_is_in_more_than_half_of_the_snapshots(spark):
-    days = {"b": [1, 2, 3], "B": [1, 2, 3], "half": [1, 2], "late": [2, 3, 4]}
-    keys = [key("f", day, name) for name, present in days.items() for day in present]
-    assert_same_rows(
-        landing_health.incomplete_snapshots(inventory(spark, keys)),
-        [("f/", january(1), 3, 1, "late", False), ("f/", january(4), 1, 2, "B,b", True)],
-    )
-
-
-def test_freshness_is_measured_against_the_newest_snapshot_of_any_feed(spark):
-    keys = [*(key("f", day) for day in (1, 5, 8)), key("dropped", 10), "never/ingest_dt=2027/x"]
-    feeds = frame(spark, [("f/",), ("never/",)], "feed string")
-    assert_same_rows(
-        landing_health.feed_freshness(feeds, inventory(spark, keys)),
-        [("f/", 3, january(1), january(8), 2, 7, 3), ("never/", 0, None, None, None, None, None)],
-    )
-
-
-def test_a_copy_without_a_tag_is_neither_changed_nor_repeated(spark):
-    copies = {1: (5, "a"), 3: (5, "a"), 4: (5, None), 5: (6, None), 6: (6, "b"), 7: (6, "c")}
-    rows = [(key("f", day, "x"), size, tag, LANDED_AT) for day, (size, tag) in copies.items()]
-    found = landing_health.storage_use(frame(spark, rows, schemas.LANDING_OBJECTS))
-    assert_same_rows(found, [("f/", "x", 6, 33, 2, january(7), 5)])
-
-
-def test_retention_keeps_recent_and_weekly_snapshots_and_lists_the_rest(spark, lake):
-    # 4 and 11 January 2026 are Sundays.
-    actions = {2: "expire", 4: "keep_weekly", 5: "expire", 11: "keep_recent", 20: "keep_recent"}
-    objects = inventory(spark, [*(key("f", day) for day in actions), "f/ingest_dt=2026/01/02x"])
-    plan = housekeeping.plan_expiry(objects, lake, keep_recent=2)
-    assert {row.ingest_date.day: row.action for row in plan.collect()} == actions
-    expired = spark.read.parquet(lake.table(housekeeping.EXPIRED_KEYS_TABLE))
-    assert_same_rows(expired, [(key("f", 2),), (key("f", 5),)])
-
-
-def test_last_write_wins_however_the_log_is_batched_or_repeated(spark, lake):
-    writes = [
-        (1, "late", "2026-01-02T06:00:00.5"),
-        (8, "late", "2026-01-02T06:00:00.25"),
-        (9, "late", "9999 unreadable"),
-        (2, "tie", "2026-01-02T06:00:00.0"),
-        (7, "tie", "2026-01-02T06:00:00"),
-        (3, "timeless", "unknown"),
-        (4, "timeless", None),
-    ]
-    for n_batches in (3, 1):
-        current = housekeeping.replay_manifest_log(log(spark, writes * 2), lake, n_batches)
-        assert_same_rows(
-            current.select("source_path", "notes"),
-            [("late", "write 1"), ("tie", "write 7"), ("timeless", "write 4")],
-        )
-
-
-def test_reconcile_names_each_kind_of_disagreement(spark):
-    writes = [
-        (1, f"{ADDRESS}fine", "2026-01-02T06:00:00.9"),
-        (2, f"{ADDRESS}early", "2026-01-02T06:00:00"),
-        (3, f"{ADDRESS}timeless", None),
-        (4, f"{ADDRESS}gone", None),
-        (5, "lake://landing-test/elsewhere", "2026-01-03T00:00:00"),
-    ]
-    objects = inventory(spark, ["fine", "early", "timeless", "elsewhere"])
-    assert_same_rows(
-        manifest.reconcile(objects, log(spark, writes), ADDRESS).select("object_key", "problem"),
-        [
-            ("early", "outdated"),
-            ("timeless", "outdated"),
-            ("gone", "missing_object"),
-            ("elsewhere", "unrecorded"),
-        ],
-    )
-
-
-def test_second_repair_adds_nothing(spark, lake):
-    known, missed = key("f", 2, "known"), key("f", 2, "missed")
-    lake.manifest_table(spark).upsert(log(spark, [(1, ADDRESS + known, None)]))
-    objects = inventory(spark, [known, missed, "f/ingest_dt=latest/x"])
-    for added in (True, False):
-        assert_same_rows(
-            housekeeping.repair_manifest(objects, lake),
-            [
-                (ADDRESS + known, None, "write 1", None, None, False),
-                (ADDRESS + missed, "SUCCESS", "repair", "dev", "2026-01-02T06:00:00", added),
-            ],
-        )
-
-
-def test_reliability_counts_copies_once_and_takes_the_exact_percentile(spark):
-    attempts = [(f"x://A.example/{n}", 1, n, 200) for n in range(1, 19)]
-    attempts += [("x://a.example/second", 1, 19, None), ("x://a.example/second", 2, None, 200)]
-    attempts += [("x://a.example/fifth", 5, 20, 200), ("no host", 1, None, 304)]
-    rows = [
-        (url, january(4), attempt, LANDED_AT, elapsed_ms, status, None, None)
-        for url, attempt, elapsed_ms, status in attempts * 2
-    ]
-    assert_same_rows(
-        fetch_log.fetch_reliability(frame(spark, rows, schemas.HTTP_RESPONSES)).drop("run_date"),
-        [("a.example", 21, 1, 20, 1, 1, 19), (None, 1, 1, 1, 1, 0, None)],
-    )
+"""Health\u0020of\u0020the\u0020landing\u0020store,\u0020the\u0020manifest\u0020and\u0020the\u0020fetch\u0020log.\u0020All\u0020entries\u0020are\u0020made\u0020up."""
+
+from\u0020datetime\u0020import\u0020datetime
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.operators\u0020import\u0020fetch_log,\u0020landing_health,\u0020manifest
+from\u0020series_lake.plans\u0020import\u0020housekeeping
+from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020frame,\u0020january,\u0020key
+
+ADDRESS\u0020=\u0020"lake://landing-dev/"
+LANDED_AT\u0020=\u0020datetime(2026,\u00201,\u00202,\u00206,\u00200,\u00200,\u0020900_000)
+
+
+def\u0020inventory(spark,\u0020keys):
+\u0020\u0020\u0020\u0020return\u0020frame(spark,\u0020[(name,\u002010,\u0020None,\u0020LANDED_AT)\u0020for\u0020name\u0020in\u0020keys],\u0020schemas.LANDING_OBJECTS)
+
+
+def\u0020log(spark,\u0020writes):
+\u0020\u0020\u0020\u0020"""A\u0020manifest\u0020log\u0020of\u0020``(seq,\u0020source_path,\u0020updated_at)``\u0020writes,\u0020each\u0020noting\u0020its\u0020own\u0020number."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(seq,\u0020path,\u0020None,\u0020f"write\u0020{seq}",\u0020None,\u0020time)\u0020for\u0020seq,\u0020path,\u0020time\u0020in\u0020writes]
+\u0020\u0020\u0020\u0020return\u0020frame(spark,\u0020rows,\u0020schemas.MANIFEST_LOG)
+
+
+def\u0020test_latest_snapshots_count_short_dates_and_report_undated_feeds(spark,\u0020lake):
+\u0020\u0020\u0020\u0020keys\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(key("a",\u00201),\u0020key("a",\u00202),\u0020key("a",\u00202,\u0020"nested/x"),\u0020"a/ingest_dt=2026/01/02x"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(key("short",\u00201),\u0020"short/ingest_dt=2026/02/x",\u0020"undated/ingest_dt=2026/13/01/x",\u0020"manual/x"),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020found\u0020=\u0020housekeeping.find_latest_snapshots(inventory(spark,\u0020keys),\u0020lake)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found.select("prefix",\u0020"n_objects",\u0020"n_bytes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("a/ingest_dt=2026/01/02/",\u00202,\u002020),\u0020("short/ingest_dt=2026/02/01/",\u00200,\u00200)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020reported\u0020=\u0020spark.read.parquet(lake.table("problems/snapshots"))
+\u0020\u0020\u0020\u0020assert_same_rows(reported,\u0020[("undated/",\u0020"no_dated_folder")])
+
+
+def\u0020test_a_usual_file_is_in_more_than_half_of_the_snapshots(spark):
+\u0020\u0020\u0020\u0020days\u0020=\u0020{"b":\u0020[1,\u00202,\u00203],\u0020"B":\u0020[1,\u00202,\u00203],\u0020"half":\u0020[1,\u00202],\u0020"late":\u0020[2,\u00203,\u00204]}
+\u0020\u0020\u0020\u0020keys\u0020=\u0020[key("f",\u0020day,\u0020name)\u0020for\u0020name,\u0020present\u0020in\u0020days.items()\u0020for\u0020day\u0020in\u0020present]
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing_health.incomplete_snapshots(inventory(spark,\u0020keys)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("f/",\u0020january(1),\u00203,\u00201,\u0020"late",\u0020False),\u0020("f/",\u0020january(4),\u00201,\u00202,\u0020"B,b",\u0020True)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_freshness_is_measured_against_the_newest_snapshot_of_any_feed(spark):
+\u0020\u0020\u0020\u0020keys\u0020=\u0020[*(key("f",\u0020day)\u0020for\u0020day\u0020in\u0020(1,\u00205,\u00208)),\u0020key("dropped",\u002010),\u0020"never/ingest_dt=2027/x"]
+\u0020\u0020\u0020\u0020feeds\u0020=\u0020frame(spark,\u0020[("f/",),\u0020("never/",)],\u0020"feed\u0020string")
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020landing_health.feed_freshness(feeds,\u0020inventory(spark,\u0020keys)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("f/",\u00203,\u0020january(1),\u0020january(8),\u00202,\u00207,\u00203),\u0020("never/",\u00200,\u0020None,\u0020None,\u0020None,\u0020None,\u0020None)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_a_copy_without_a_tag_is_neither_changed_nor_repeated(spark):
+\u0020\u0020\u0020\u0020copies\u0020=\u0020{1:\u0020(5,\u0020"a"),\u00203:\u0020(5,\u0020"a"),\u00204:\u0020(5,\u0020None),\u00205:\u0020(6,\u0020None),\u00206:\u0020(6,\u0020"b"),\u00207:\u0020(6,\u0020"c")}
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(key("f",\u0020day,\u0020"x"),\u0020size,\u0020tag,\u0020LANDED_AT)\u0020for\u0020day,\u0020(size,\u0020tag)\u0020in\u0020copies.items()]
+\u0020\u0020\u0020\u0020found\u0020=\u0020landing_health.storage_use(frame(spark,\u0020rows,\u0020schemas.LANDING_OBJECTS))
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[("f/",\u0020"x",\u00206,\u002033,\u00202,\u0020january(7),\u00205)])
+
+
+def\u0020test_retention_keeps_recent_and_weekly_snapshots_and_lists_the_rest(spark,\u0020lake):
+\u0020\u0020\u0020\u0020#\u00204\u0020and\u002011\u0020January\u00202026\u0020are\u0020Sundays.
+\u0020\u0020\u0020\u0020actions\u0020=\u0020{2:\u0020"expire",\u00204:\u0020"keep_weekly",\u00205:\u0020"expire",\u002011:\u0020"keep_recent",\u002020:\u0020"keep_recent"}
+\u0020\u0020\u0020\u0020objects\u0020=\u0020inventory(spark,\u0020[*(key("f",\u0020day)\u0020for\u0020day\u0020in\u0020actions),\u0020"f/ingest_dt=2026/01/02x"])
+\u0020\u0020\u0020\u0020plan\u0020=\u0020housekeeping.plan_expiry(objects,\u0020lake,\u0020keep_recent=2)
+\u0020\u0020\u0020\u0020assert\u0020{row.ingest_date.day:\u0020row.action\u0020for\u0020row\u0020in\u0020plan.collect()}\u0020==\u0020actions
+\u0020\u0020\u0020\u0020expired\u0020=\u0020spark.read.parquet(lake.table(housekeeping.EXPIRED_KEYS_TABLE))
+\u0020\u0020\u0020\u0020assert_same_rows(expired,\u0020[(key("f",\u00202),),\u0020(key("f",\u00205),)])
+
+
+def\u0020test_last_write_wins_however_the_log_is_batched_or_repeated(spark,\u0020lake):
+\u0020\u0020\u0020\u0020writes\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u0020"late",\u0020"2026-01-02T06:00:00.5"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(8,\u0020"late",\u0020"2026-01-02T06:00:00.25"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(9,\u0020"late",\u0020"9999\u0020unreadable"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2,\u0020"tie",\u0020"2026-01-02T06:00:00.0"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(7,\u0020"tie",\u0020"2026-01-02T06:00:00"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(3,\u0020"timeless",\u0020"unknown"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(4,\u0020"timeless",\u0020None),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020for\u0020n_batches\u0020in\u0020(3,\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020current\u0020=\u0020housekeeping.replay_manifest_log(log(spark,\u0020writes\u0020*\u00202),\u0020lake,\u0020n_batches)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020current.select("source_path",\u0020"notes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("late",\u0020"write\u00201"),\u0020("tie",\u0020"write\u00207"),\u0020("timeless",\u0020"write\u00204")],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_reconcile_names_each_kind_of_disagreement(spark):
+\u0020\u0020\u0020\u0020writes\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u0020f"{ADDRESS}fine",\u0020"2026-01-02T06:00:00.9"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2,\u0020f"{ADDRESS}early",\u0020"2026-01-02T06:00:00"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(3,\u0020f"{ADDRESS}timeless",\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(4,\u0020f"{ADDRESS}gone",\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(5,\u0020"lake://landing-test/elsewhere",\u0020"2026-01-03T00:00:00"),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020objects\u0020=\u0020inventory(spark,\u0020["fine",\u0020"early",\u0020"timeless",\u0020"elsewhere"])
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020manifest.reconcile(objects,\u0020log(spark,\u0020writes),\u0020ADDRESS).select("object_key",\u0020"problem"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("early",\u0020"outdated"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("timeless",\u0020"outdated"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("gone",\u0020"missing_object"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("elsewhere",\u0020"unrecorded"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_second_repair_adds_nothing(spark,\u0020lake):
+\u0020\u0020\u0020\u0020known,\u0020missed\u0020=\u0020key("f",\u00202,\u0020"known"),\u0020key("f",\u00202,\u0020"missed")
+\u0020\u0020\u0020\u0020lake.manifest_table(spark).upsert(log(spark,\u0020[(1,\u0020ADDRESS\u0020+\u0020known,\u0020None)]))
+\u0020\u0020\u0020\u0020objects\u0020=\u0020inventory(spark,\u0020[known,\u0020missed,\u0020"f/ingest_dt=latest/x"])
+\u0020\u0020\u0020\u0020for\u0020added\u0020in\u0020(True,\u0020False):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020housekeeping.repair_manifest(objects,\u0020lake),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(ADDRESS\u0020+\u0020known,\u0020None,\u0020"write\u00201",\u0020None,\u0020None,\u0020False),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(ADDRESS\u0020+\u0020missed,\u0020"SUCCESS",\u0020"repair",\u0020"dev",\u0020"2026-01-02T06:00:00",\u0020added),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_reliability_counts_copies_once_and_takes_the_exact_percentile(spark):
+\u0020\u0020\u0020\u0020attempts\u0020=\u0020[(f"x://A.example/{n}",\u00201,\u0020n,\u0020200)\u0020for\u0020n\u0020in\u0020range(1,\u002019)]
+\u0020\u0020\u0020\u0020attempts\u0020+=\u0020[("x://a.example/second",\u00201,\u002019,\u0020None),\u0020("x://a.example/second",\u00202,\u0020None,\u0020200)]
+\u0020\u0020\u0020\u0020attempts\u0020+=\u0020[("x://a.example/fifth",\u00205,\u002020,\u0020200),\u0020("no\u0020host",\u00201,\u0020None,\u0020304)]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(url,\u0020january(4),\u0020attempt,\u0020LANDED_AT,\u0020elapsed_ms,\u0020status,\u0020None,\u0020None)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020url,\u0020attempt,\u0020elapsed_ms,\u0020status\u0020in\u0020attempts\u0020*\u00202
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fetch_log.fetch_reliability(frame(spark,\u0020rows,\u0020schemas.HTTP_RESPONSES)).drop("run_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("a.example",\u002021,\u00201,\u002020,\u00201,\u00201,\u002019),\u0020(None,\u00201,\u00201,\u00201,\u00201,\u00200,\u0020None)],
+\u0020\u0020\u0020\u0020)

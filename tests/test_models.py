@@ -1,187 +1,187 @@
-"""Models, against brute force in numpy, planted structure and held-out data."""
-
-import numpy as np
-import pytest
-from pyspark.sql import functions as F
-
-from series_lake import schemas
-from series_lake.models import breaks, forecast, neighbors, revision_risk, shapes, trends, year_index
-from series_lake.operators.revisions import published_cells
-from series_lake.queries import models
-from series_lake.queries.inputs import read_points
-from tests.support import (
-    NAN,
-    assert_same_rows,
-    frame,
-    key,
-    line_rows,
-    observations,
-    points,
-    quarterly_rows,
+"""Models,\u0020against\u0020brute\u0020force\u0020in\u0020numpy,\u0020planted\u0020structure\u0020and\u0020held-out\u0020data."""
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.models\u0020import\u0020breaks,\u0020forecast,\u0020neighbors,\u0020revision_risk,\u0020shapes,\u0020trends,\u0020year_index
+from\u0020series_lake.operators.revisions\u0020import\u0020published_cells
+from\u0020series_lake.queries\u0020import\u0020models
+from\u0020series_lake.queries.inputs\u0020import\u0020read_points
+from\u0020tests.support\u0020import\u0020(
+\u0020\u0020\u0020\u0020NAN,
+\u0020\u0020\u0020\u0020assert_same_rows,
+\u0020\u0020\u0020\u0020frame,
+\u0020\u0020\u0020\u0020key,
+\u0020\u0020\u0020\u0020line_rows,
+\u0020\u0020\u0020\u0020observations,
+\u0020\u0020\u0020\u0020points,
+\u0020\u0020\u0020\u0020quarterly_rows,
 )
 
 
-def series_points(spark, histories, first_year):
-    rows = [row for name, values in histories.items() for row in quarterly_rows(name, first_year, values)]
-    return points(spark, rows)
-
-
-def test_linear_trends_of_a_line_a_constant_and_a_short_series(spark):
-    histories = {"line": [1, 2, None, *range(4, 11)], "flat": [126.1] * 107, "short": range(7)}
-    found = trends.linear_trends(series_points(spark, histories, 1990).repartition(7))
-    assert_same_rows(found, [("line", 9, 4.0, 10.0, 1.0), ("flat", 107, 0.0, 126.1, None)])
-
-
-def test_smooth_trends_solve_each_unbroken_run(spark):
-    draw = np.random.default_rng(7)
-    runs = [1e6 + draw.normal(size=length).cumsum() for length in (8, 7, 9, 15, 300)]
-    history = [value for run in runs for value in (*run, NAN)]
-    expected = []
-    for run in runs:
-        if len(run) >= 8:
-            second = np.diff(np.eye(len(run)), 2, axis=0)
-            expected += zip(run, np.linalg.solve(np.eye(len(run)) + 1600 * second.T @ second, run))
-    found = trends.smooth_trends(series_points(spark, {"A": history}, 1900))
-    assert_same_rows(found.select("value", "trend"), expected)
-    assert found.where("year = 1900 AND quarter = 2").first().value == runs[0][1]
-
-
-def test_year_index_equals_least_squares_on_dummies(spark):
-    draw = np.random.default_rng(8)
-    cells = [(s, y) for s in range(30) for y in range(s // 4, s // 4 + 4) if draw.random() < 0.9]
-    levels = draw.normal(size=len(cells))
-    design = np.zeros((len(cells), 30 + 11))
-    for row, (series, year) in enumerate(cells):
-        design[row, [series, 30 + year]] = 1
-    effects = np.linalg.lstsq(design, levels)[0][30:]
-
-    rows = [(f"S{s}", "Q01", 2012 + y, float(np.exp(level))) for (s, y), level in zip(cells, levels)]
-    rows += [("island", "Q01", year, 1.0) for year in (201, 9999)]
-    rows += [("S0", "Q02", 2012, value) for value in (0.0, -1.0, NAN)]
-    table = observations(spark, rows)
-    counts = design[:, 30:].sum(axis=0)
-    assert_same_rows(
-        year_index.common_year_index(table),
-        [(2012 + y, int(counts[y]), 100 * np.exp(effects[y] - effects[5])) for y in range(11)],
-    )
-    assert year_index.common_year_index(table, base_year=1900).isEmpty()
-
-
-def recall(standardised, found):
-    """The share of the true five best correlations that was found, checking each one's value."""
-    by_id = {row.series_id: np.array(row.shape) for row in standardised.collect()}
-    place = {series_id: index for index, series_id in enumerate(by_id)}
-    exact = np.corrcoef(list(by_id.values()))
-    np.fill_diagonal(exact, -np.inf)
-    fifth_best = np.sort(exact, axis=1)[:, -5]
-    pairs = found.toPandas()
-    assert not pairs.duplicated(["series_id", "neighbor_id"]).any()
-    assert pairs.series_id.value_counts().max() <= 5
-    rows, columns = pairs.series_id.map(place), pairs.neighbor_id.map(place)
-    np.testing.assert_allclose(pairs.correlation, exact[rows, columns], rtol=0, atol=1e-9)
-    return np.sum(exact[rows, columns] >= fifth_best[rows] - 1e-9) / (5 * len(by_id))
-
-
-def test_neighbours_of_pure_noise_and_a_crowd_of_copies(spark):
-    draw = np.random.default_rng(9)
-    histories = {f"noise{n}": draw.normal(size=24) for n in range(1200)}
-    histories |= {f"copy{n}": (n + 1) * histories["noise0"] + n for n in range(600)}
-    histories |= {"flat": [0.1] * 24, "gap": [None, *range(23)]}
-    standardised = shapes.recent_shapes(series_points(spark, histories, 2019))
-    assert standardised.count() == 1800
-    assert recall(standardised, neighbors.nearest_neighbors(standardised, block_rows=40)) > 0.93
-
-
-def test_neighbours_of_the_sample_series(spark, data_root):
-    standardised = shapes.recent_shapes(read_points(spark, str(data_root / "sf0.01")))
-    assert recall(standardised, models.similar_series(spark, str(data_root / "sf0.01"))) > 0.95
-
-
-@pytest.mark.parametrize("n_series", [1, 3])
-def test_a_handful_of_series_are_all_neighbours_and_their_own_clusters(spark, n_series):
-    histories = {f"S{n}": np.arange(24) ** (n + 1) for n in range(n_series)}
-    standardised = shapes.recent_shapes(series_points(spark, histories, 2019))
-    assert neighbors.nearest_neighbors(standardised).count() == n_series * (n_series - 1)
-    assert_same_rows(shapes.cluster_shapes(standardised).select("distance"), [(0.0,)] * n_series)
-
-
-def test_clusters_of_the_sample_series_are_tight_and_stable(spark, data_root):
-    standardised = shapes.recent_shapes(read_points(spark, str(data_root / "sf0.01")))
-    found = shapes.cluster_shapes(standardised).join(standardised, "series_id").toPandas()
-    matrix = np.stack(found["shape"])
-    means = np.stack([matrix[found.cluster == cluster].mean(axis=0) for cluster in range(6)])
-    distances = np.linalg.norm(matrix[:, None] - means, axis=2)
-    np.testing.assert_allclose(found.distance, distances[found.index, found.cluster], atol=1e-9)
-    assert np.mean(distances.argmin(axis=1) == found.cluster) > 0.97
-    assert np.sum(found.distance**2) < 0.6 * np.sum((matrix - matrix.mean(axis=0)) ** 2)
-
-
-def test_forecasts_beat_last_years_values_on_held_out_data(spark, data_root):
-    scored = models.forecast_series(spark, str(data_root / "sf0.01")).dropna().toPandas()
-    errors = scored[["forecast", "baseline"]].sub(scored.actual, axis=0).abs()
-    totals = errors.groupby(scored.series_id).sum()
-    assert len(totals) > 50
-    assert np.mean(totals.forecast < totals.baseline) > 0.65
-
-
-def test_forecasts_do_not_see_the_held_out_year(spark):
-    history = [step + 5 * (step % 4 == 0) for step in range(40)]
-    odd = {"flat": [7] * 40, "gap": [*range(38), None, 1], "huge": [1e308, -1e308] * 20}
-
-    def forecasts(held_out):
-        histories = {"A": history + held_out, **odd}
-        return forecast.forecast_year(series_points(spark, histories, 2014)).collect()
-
-    blind, informed = forecasts([]), forecasts([1e9] * 8)
-    assert_same_rows([row[:-1] for row in blind], [row[:-1] for row in informed])
-    by_series = {name: sorted(row for row in informed if row.series_id == name) for name in ("A", *odd)}
-    assert [row.forecast for row in by_series["A"]] == pytest.approx([45, 41, 42, 43], abs=0.5)
-    assert [row.baseline for row in by_series["A"]] == history[-4:]
-    assert [row[2:] for row in by_series["flat"]] == [(7, 7, None)] * 4
-    assert [row.forecast for row in by_series["huge"]] == [-1e308] * 4
-    assert not by_series["gap"]
-
-
-def test_revision_scores_rank_and_are_calibrated_on_the_last_snapshots(spark, data_root):
-    found = models.predict_revisions(spark, str(data_root / "sf0.01")).toPandas()
-    n_revised = found.revised.sum()
-    pairs_in_order = found.score.rank()[found.revised].sum() - n_revised * (n_revised + 1) / 2
-    assert pairs_in_order / (n_revised * (len(found) - n_revised)) > 0.85
-    assert found.score.between(0, 1).all()
-    assert found.score.mean() == pytest.approx(found.revised.mean(), rel=0.5)
-
-
-def test_the_last_snapshot_does_not_affect_revision_scores(spark):
-    def scores(last):
-        files = {key("f", day): [f"NEW 2025 Q01 {day} P", "OLD 1990 Q01 1"] for day in (1, 2, 3)}
-        lines = frame(spark, line_rows(files | {key("f", 4): last}), schemas.FILE_LINES)
-        found = revision_risk.predict_revisions(published_cells(lines)).collect()
-        return {row.series_id: (row.score, row.revised) for row in found}
-
-    calm, wild = scores(["NEW 2025 Q01 3", "OLD 1990 Q01 1"]), scores(["OLD 1990 Q01 9 R"])
-    assert calm["NEW"][0] > calm["OLD"][0]
-    assert wild == {"OLD": (calm["OLD"][0], True)}
-
-
-def test_breaks_are_found_where_planted_and_not_at_spikes_or_cycles(spark):
-    draw = np.random.default_rng(10)
-    step = np.arange(120)
-
-    def noise():
-        return draw.normal(0, 0.3, 120) + np.tile([3, -1, 2, -4], 30)
-
-    histories = {
-        "rebased": (100 + step + noise()) * np.where(step < 61, 1, 0.5) + 900 * (step == 9),
-        "turns": np.where(step < 40, step, 80 - step) + noise(),
-        "spike": 100 + noise() + 500 * np.isin(step, [20, 50, 51]),
-        "cycle": 100 + step + 8 * np.sin(step / 2.3) + noise(),
-        "steady": 0.1 * step - 3,
-        "flat": np.ones(120),
-    }
-    found = breaks.detect_breaks(series_points(spark, histories, 1990)).orderBy(F.col("kind")).collect()
-    level, trend = found
-    assert level[:4] == ("rebased", 2005, 2, "level")
-    assert level.after / level.before == pytest.approx(0.5, abs=0.03)
-    assert (trend.series_id, trend.kind) == ("turns", "trend")
-    assert trend.year + (trend.quarter - 1) / 4 == pytest.approx(2000.25, abs=0.5)
-    assert (trend.before, trend.after) == pytest.approx((4, -4), abs=0.7)
+def\u0020series_points(spark,\u0020histories,\u0020first_year):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[row\u0020for\u0020name,\u0020values\u0020in\u0020histories.items()\u0020for\u0020row\u0020in\u0020quarterly_rows(name,\u0020first_year,\u0020values)]
+\u0020\u0020\u0020\u0020return\u0020points(spark,\u0020rows)
+
+
+def\u0020test_linear_trends_of_a_line_a_constant_and_a_short_series(spark):
+\u0020\u0020\u0020\u0020histories\u0020=\u0020{"line":\u0020[1,\u00202,\u0020None,\u0020*range(4,\u002011)],\u0020"flat":\u0020[126.1]\u0020*\u0020107,\u0020"short":\u0020range(7)}
+\u0020\u0020\u0020\u0020found\u0020=\u0020trends.linear_trends(series_points(spark,\u0020histories,\u00201990).repartition(7))
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[("line",\u00209,\u00204.0,\u002010.0,\u00201.0),\u0020("flat",\u0020107,\u00200.0,\u0020126.1,\u0020None)])
+
+
+def\u0020test_smooth_trends_solve_each_unbroken_run(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(7)
+\u0020\u0020\u0020\u0020runs\u0020=\u0020[1e6\u0020+\u0020draw.normal(size=length).cumsum()\u0020for\u0020length\u0020in\u0020(8,\u00207,\u00209,\u002015,\u0020300)]
+\u0020\u0020\u0020\u0020history\u0020=\u0020[value\u0020for\u0020run\u0020in\u0020runs\u0020for\u0020value\u0020in\u0020(*run,\u0020NAN)]
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020run\u0020in\u0020runs:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020len(run)\u0020>=\u00208:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020second\u0020=\u0020np.diff(np.eye(len(run)),\u00202,\u0020axis=0)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected\u0020+=\u0020zip(run,\u0020np.linalg.solve(np.eye(len(run))\u0020+\u00201600\u0020*\u0020second.T\u0020@\u0020second,\u0020run))
+\u0020\u0020\u0020\u0020found\u0020=\u0020trends.smooth_trends(series_points(spark,\u0020{"A":\u0020history},\u00201900))
+\u0020\u0020\u0020\u0020assert_same_rows(found.select("value",\u0020"trend"),\u0020expected)
+\u0020\u0020\u0020\u0020assert\u0020found.where("year\u0020=\u00201900\u0020AND\u0020quarter\u0020=\u00202").first().value\u0020==\u0020runs[0][1]
+
+
+def\u0020test_year_index_equals_least_squares_on_dummies(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(8)
+\u0020\u0020\u0020\u0020cells\u0020=\u0020[(s,\u0020y)\u0020for\u0020s\u0020in\u0020range(30)\u0020for\u0020y\u0020in\u0020range(s\u0020//\u00204,\u0020s\u0020//\u00204\u0020+\u00204)\u0020if\u0020draw.random()\u0020<\u00200.9]
+\u0020\u0020\u0020\u0020levels\u0020=\u0020draw.normal(size=len(cells))
+\u0020\u0020\u0020\u0020design\u0020=\u0020np.zeros((len(cells),\u002030\u0020+\u002011))
+\u0020\u0020\u0020\u0020for\u0020row,\u0020(series,\u0020year)\u0020in\u0020enumerate(cells):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020design[row,\u0020[series,\u002030\u0020+\u0020year]]\u0020=\u00201
+\u0020\u0020\u0020\u0020effects\u0020=\u0020np.linalg.lstsq(design,\u0020levels)[0][30:]
+
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(f"S{s}",\u0020"Q01",\u00202012\u0020+\u0020y,\u0020float(np.exp(level)))\u0020for\u0020(s,\u0020y),\u0020level\u0020in\u0020zip(cells,\u0020levels)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("island",\u0020"Q01",\u0020year,\u00201.0)\u0020for\u0020year\u0020in\u0020(201,\u00209999)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("S0",\u0020"Q02",\u00202012,\u0020value)\u0020for\u0020value\u0020in\u0020(0.0,\u0020-1.0,\u0020NAN)]
+\u0020\u0020\u0020\u0020table\u0020=\u0020observations(spark,\u0020rows)
+\u0020\u0020\u0020\u0020counts\u0020=\u0020design[:,\u002030:].sum(axis=0)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020year_index.common_year_index(table),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(2012\u0020+\u0020y,\u0020int(counts[y]),\u0020100\u0020*\u0020np.exp(effects[y]\u0020-\u0020effects[5]))\u0020for\u0020y\u0020in\u0020range(11)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert\u0020year_index.common_year_index(table,\u0020base_year=1900).isEmpty()
+
+
+def\u0020recall(standardised,\u0020found):
+\u0020\u0020\u0020\u0020"""The\u0020share\u0020of\u0020the\u0020true\u0020five\u0020best\u0020correlations\u0020that\u0020was\u0020found,\u0020checking\u0020each\u0020one's\u0020value."""
+\u0020\u0020\u0020\u0020by_id\u0020=\u0020{row.series_id:\u0020np.array(row.shape)\u0020for\u0020row\u0020in\u0020standardised.collect()}
+\u0020\u0020\u0020\u0020place\u0020=\u0020{series_id:\u0020index\u0020for\u0020index,\u0020series_id\u0020in\u0020enumerate(by_id)}
+\u0020\u0020\u0020\u0020exact\u0020=\u0020np.corrcoef(list(by_id.values()))
+\u0020\u0020\u0020\u0020np.fill_diagonal(exact,\u0020-np.inf)
+\u0020\u0020\u0020\u0020fifth_best\u0020=\u0020np.sort(exact,\u0020axis=1)[:,\u0020-5]
+\u0020\u0020\u0020\u0020pairs\u0020=\u0020found.toPandas()
+\u0020\u0020\u0020\u0020assert\u0020not\u0020pairs.duplicated(["series_id",\u0020"neighbor_id"]).any()
+\u0020\u0020\u0020\u0020assert\u0020pairs.series_id.value_counts().max()\u0020<=\u00205
+\u0020\u0020\u0020\u0020rows,\u0020columns\u0020=\u0020pairs.series_id.map(place),\u0020pairs.neighbor_id.map(place)
+\u0020\u0020\u0020\u0020np.testing.assert_allclose(pairs.correlation,\u0020exact[rows,\u0020columns],\u0020rtol=0,\u0020atol=1e-9)
+\u0020\u0020\u0020\u0020return\u0020np.sum(exact[rows,\u0020columns]\u0020>=\u0020fifth_best[rows]\u0020-\u00201e-9)\u0020/\u0020(5\u0020*\u0020len(by_id))
+
+
+def\u0020test_neighbours_of_pure_noise_and_a_crowd_of_copies(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(9)
+\u0020\u0020\u0020\u0020histories\u0020=\u0020{f"noise{n}":\u0020draw.normal(size=24)\u0020for\u0020n\u0020in\u0020range(1200)}
+\u0020\u0020\u0020\u0020histories\u0020|=\u0020{f"copy{n}":\u0020(n\u0020+\u00201)\u0020*\u0020histories["noise0"]\u0020+\u0020n\u0020for\u0020n\u0020in\u0020range(600)}
+\u0020\u0020\u0020\u0020histories\u0020|=\u0020{"flat":\u0020[0.1]\u0020*\u002024,\u0020"gap":\u0020[None,\u0020*range(23)]}
+\u0020\u0020\u0020\u0020standardised\u0020=\u0020shapes.recent_shapes(series_points(spark,\u0020histories,\u00202019))
+\u0020\u0020\u0020\u0020assert\u0020standardised.count()\u0020==\u00201800
+\u0020\u0020\u0020\u0020assert\u0020recall(standardised,\u0020neighbors.nearest_neighbors(standardised,\u0020block_rows=40))\u0020>\u00200.93
+
+
+def\u0020test_neighbours_of_the_sample_series(spark,\u0020data_root):
+\u0020\u0020\u0020\u0020standardised\u0020=\u0020shapes.recent_shapes(read_points(spark,\u0020str(data_root\u0020/\u0020"sf0.01")))
+\u0020\u0020\u0020\u0020assert\u0020recall(standardised,\u0020models.similar_series(spark,\u0020str(data_root\u0020/\u0020"sf0.01")))\u0020>\u00200.95
+
+
+@pytest.mark.parametrize("n_series",\u0020[1,\u00203])
+def\u0020test_a_handful_of_series_are_all_neighbours_and_their_own_clusters(spark,\u0020n_series):
+\u0020\u0020\u0020\u0020histories\u0020=\u0020{f"S{n}":\u0020np.arange(24)\u0020**\u0020(n\u0020+\u00201)\u0020for\u0020n\u0020in\u0020range(n_series)}
+\u0020\u0020\u0020\u0020standardised\u0020=\u0020shapes.recent_shapes(series_points(spark,\u0020histories,\u00202019))
+\u0020\u0020\u0020\u0020assert\u0020neighbors.nearest_neighbors(standardised).count()\u0020==\u0020n_series\u0020*\u0020(n_series\u0020-\u00201)
+\u0020\u0020\u0020\u0020assert_same_rows(shapes.cluster_shapes(standardised).select("distance"),\u0020[(0.0,)]\u0020*\u0020n_series)
+
+
+def\u0020test_clusters_of_the_sample_series_are_tight_and_stable(spark,\u0020data_root):
+\u0020\u0020\u0020\u0020standardised\u0020=\u0020shapes.recent_shapes(read_points(spark,\u0020str(data_root\u0020/\u0020"sf0.01")))
+\u0020\u0020\u0020\u0020found\u0020=\u0020shapes.cluster_shapes(standardised).join(standardised,\u0020"series_id").toPandas()
+\u0020\u0020\u0020\u0020matrix\u0020=\u0020np.stack(found["shape"])
+\u0020\u0020\u0020\u0020means\u0020=\u0020np.stack([matrix[found.cluster\u0020==\u0020cluster].mean(axis=0)\u0020for\u0020cluster\u0020in\u0020range(6)])
+\u0020\u0020\u0020\u0020distances\u0020=\u0020np.linalg.norm(matrix[:,\u0020None]\u0020-\u0020means,\u0020axis=2)
+\u0020\u0020\u0020\u0020np.testing.assert_allclose(found.distance,\u0020distances[found.index,\u0020found.cluster],\u0020atol=1e-9)
+\u0020\u0020\u0020\u0020assert\u0020np.mean(distances.argmin(axis=1)\u0020==\u0020found.cluster)\u0020>\u00200.97
+\u0020\u0020\u0020\u0020assert\u0020np.sum(found.distance**2)\u0020<\u00200.6\u0020*\u0020np.sum((matrix\u0020-\u0020matrix.mean(axis=0))\u0020**\u00202)
+
+
+def\u0020test_forecasts_beat_last_years_values_on_held_out_data(spark,\u0020data_root):
+\u0020\u0020\u0020\u0020scored\u0020=\u0020models.forecast_series(spark,\u0020str(data_root\u0020/\u0020"sf0.01")).dropna().toPandas()
+\u0020\u0020\u0020\u0020errors\u0020=\u0020scored[["forecast",\u0020"baseline"]].sub(scored.actual,\u0020axis=0).abs()
+\u0020\u0020\u0020\u0020totals\u0020=\u0020errors.groupby(scored.series_id).sum()
+\u0020\u0020\u0020\u0020assert\u0020len(totals)\u0020>\u002050
+\u0020\u0020\u0020\u0020assert\u0020np.mean(totals.forecast\u0020<\u0020totals.baseline)\u0020>\u00200.65
+
+
+def\u0020test_forecasts_do_not_see_the_held_out_year(spark):
+\u0020\u0020\u0020\u0020history\u0020=\u0020[step\u0020+\u00205\u0020*\u0020(step\u0020%\u00204\u0020==\u00200)\u0020for\u0020step\u0020in\u0020range(40)]
+\u0020\u0020\u0020\u0020odd\u0020=\u0020{"flat":\u0020[7]\u0020*\u002040,\u0020"gap":\u0020[*range(38),\u0020None,\u00201],\u0020"huge":\u0020[1e308,\u0020-1e308]\u0020*\u002020}
+
+\u0020\u0020\u0020\u0020def\u0020forecasts(held_out):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020histories\u0020=\u0020{"A":\u0020history\u0020+\u0020held_out,\u0020**odd}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020forecast.forecast_year(series_points(spark,\u0020histories,\u00202014)).collect()
+
+\u0020\u0020\u0020\u0020blind,\u0020informed\u0020=\u0020forecasts([]),\u0020forecasts([1e9]\u0020*\u00208)
+\u0020\u0020\u0020\u0020assert_same_rows([row[:-1]\u0020for\u0020row\u0020in\u0020blind],\u0020[row[:-1]\u0020for\u0020row\u0020in\u0020informed])
+\u0020\u0020\u0020\u0020by_series\u0020=\u0020{name:\u0020sorted(row\u0020for\u0020row\u0020in\u0020informed\u0020if\u0020row.series_id\u0020==\u0020name)\u0020for\u0020name\u0020in\u0020("A",\u0020*odd)}
+\u0020\u0020\u0020\u0020assert\u0020[row.forecast\u0020for\u0020row\u0020in\u0020by_series["A"]]\u0020==\u0020pytest.approx([45,\u002041,\u002042,\u002043],\u0020abs=0.5)
+\u0020\u0020\u0020\u0020assert\u0020[row.baseline\u0020for\u0020row\u0020in\u0020by_series["A"]]\u0020==\u0020history[-4:]
+\u0020\u0020\u0020\u0020assert\u0020[row[2:]\u0020for\u0020row\u0020in\u0020by_series["flat"]]\u0020==\u0020[(7,\u00207,\u0020None)]\u0020*\u00204
+\u0020\u0020\u0020\u0020assert\u0020[row.forecast\u0020for\u0020row\u0020in\u0020by_series["huge"]]\u0020==\u0020[-1e308]\u0020*\u00204
+\u0020\u0020\u0020\u0020assert\u0020not\u0020by_series["gap"]
+
+
+def\u0020test_revision_scores_rank_and_are_calibrated_on_the_last_snapshots(spark,\u0020data_root):
+\u0020\u0020\u0020\u0020found\u0020=\u0020models.predict_revisions(spark,\u0020str(data_root\u0020/\u0020"sf0.01")).toPandas()
+\u0020\u0020\u0020\u0020n_revised\u0020=\u0020found.revised.sum()
+\u0020\u0020\u0020\u0020pairs_in_order\u0020=\u0020found.score.rank()[found.revised].sum()\u0020-\u0020n_revised\u0020*\u0020(n_revised\u0020+\u00201)\u0020/\u00202
+\u0020\u0020\u0020\u0020assert\u0020pairs_in_order\u0020/\u0020(n_revised\u0020*\u0020(len(found)\u0020-\u0020n_revised))\u0020>\u00200.85
+\u0020\u0020\u0020\u0020assert\u0020found.score.between(0,\u00201).all()
+\u0020\u0020\u0020\u0020assert\u0020found.score.mean()\u0020==\u0020pytest.approx(found.revised.mean(),\u0020rel=0.5)
+
+
+def\u0020test_the_last_snapshot_does_not_affect_revision_scores(spark):
+\u0020\u0020\u0020\u0020def\u0020scores(last):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files\u0020=\u0020{key("f",\u0020day):\u0020[f"NEW\u00202025\u0020Q01\u0020{day}\u0020P",\u0020"OLD\u00201990\u0020Q01\u00201"]\u0020for\u0020day\u0020in\u0020(1,\u00202,\u00203)}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines\u0020=\u0020frame(spark,\u0020line_rows(files\u0020|\u0020{key("f",\u00204):\u0020last}),\u0020schemas.FILE_LINES)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found\u0020=\u0020revision_risk.predict_revisions(published_cells(lines)).collect()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{row.series_id:\u0020(row.score,\u0020row.revised)\u0020for\u0020row\u0020in\u0020found}
+
+\u0020\u0020\u0020\u0020calm,\u0020wild\u0020=\u0020scores(["NEW\u00202025\u0020Q01\u00203",\u0020"OLD\u00201990\u0020Q01\u00201"]),\u0020scores(["OLD\u00201990\u0020Q01\u00209\u0020R"])
+\u0020\u0020\u0020\u0020assert\u0020calm["NEW"][0]\u0020>\u0020calm["OLD"][0]
+\u0020\u0020\u0020\u0020assert\u0020wild\u0020==\u0020{"OLD":\u0020(calm["OLD"][0],\u0020True)}
+
+
+def\u0020test_breaks_are_found_where_planted_and_not_at_spikes_or_cycles(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(10)
+\u0020\u0020\u0020\u0020step\u0020=\u0020np.arange(120)
+
+\u0020\u0020\u0020\u0020def\u0020noise():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020draw.normal(0,\u00200.3,\u0020120)\u0020+\u0020np.tile([3,\u0020-1,\u00202,\u0020-4],\u002030)
+
+\u0020\u0020\u0020\u0020histories\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rebased":\u0020(100\u0020+\u0020step\u0020+\u0020noise())\u0020*\u0020np.where(step\u0020<\u002061,\u00201,\u00200.5)\u0020+\u0020900\u0020*\u0020(step\u0020==\u00209),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"turns":\u0020np.where(step\u0020<\u002040,\u0020step,\u002080\u0020-\u0020step)\u0020+\u0020noise(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spike":\u0020100\u0020+\u0020noise()\u0020+\u0020500\u0020*\u0020np.isin(step,\u0020[20,\u002050,\u002051]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"cycle":\u0020100\u0020+\u0020step\u0020+\u00208\u0020*\u0020np.sin(step\u0020/\u00202.3)\u0020+\u0020noise(),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"steady":\u00200.1\u0020*\u0020step\u0020-\u00203,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"flat":\u0020np.ones(120),
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020found\u0020=\u0020breaks.detect_breaks(series_points(spark,\u0020histories,\u00201990)).orderBy(F.col("kind")).collect()
+\u0020\u0020\u0020\u0020level,\u0020trend\u0020=\u0020found
+\u0020\u0020\u0020\u0020assert\u0020level[:4]\u0020==\u0020("rebased",\u00202005,\u00202,\u0020"level")
+\u0020\u0020\u0020\u0020assert\u0020level.after\u0020/\u0020level.before\u0020==\u0020pytest.approx(0.5,\u0020abs=0.03)
+\u0020\u0020\u0020\u0020assert\u0020(trend.series_id,\u0020trend.kind)\u0020==\u0020("turns",\u0020"trend")
+\u0020\u0020\u0020\u0020assert\u0020trend.year\u0020+\u0020(trend.quarter\u0020-\u00201)\u0020/\u00204\u0020==\u0020pytest.approx(2000.25,\u0020abs=0.5)
+\u0020\u0020\u0020\u0020assert\u0020(trend.before,\u0020trend.after)\u0020==\u0020pytest.approx((4,\u0020-4),\u0020abs=0.7)

@@ -1,113 +1,113 @@
-"""Calendar arithmetic on quarterly series, and chains of replaced series."""
-
-import random
-
-from series_lake import schemas
-from series_lake.operators import quarterly
-from series_lake.operators.replacements import resolve_replacements, splice_series
-from tests.support import INF, NAN, assert_same_rows, frame, observations, points, quarterly_rows
-
-
-def replacements(spark, successors):
-    rows = [(series_id, None, None, None, None, heir) for series_id, heir in successors.items()]
-    return frame(spark, rows, schemas.SERIES_CATALOG)
-
-
-def test_points_average_repeats_and_skip_everything_doubtful(spark):
-    rows = [("A", "Q01", 2020, value) for value in (1.0, 1.0, 4.0, NAN, INF, None)]
-    rows += [("A", period, 2020, 9.0) for period in ("Q05", "q02", "Q2", "M01", None)]
-    rows += [(None, "Q01", 2020, 9.0), ("A", "Q01", None, 9.0)]
-    assert_same_rows(points(spark, rows).drop("tick"), [("A", 2020, 1, 2.0)])
-
-
-def test_resampling_prefers_the_quarter_and_needs_all_three_months(spark):
-    rows = [("A", f"M{month:02d}", 2020, float(month)) for month in (1, 2, 3, 4, 5, 10, 11, 12, 12)]
-    found = quarterly.resample_to_quarters(observations(spark, [*rows, ("A", "Q01", 2020, 7.0)]))
-    assert_same_rows(found, [("A", 2020, 1, 7.0, "quarter"), ("A", 2020, 4, 11.0, "months")])
-
-
-def test_growth_and_rolling_mean_never_bridge_a_gap(spark):
-    series = points(spark, quarterly_rows("A", 2020, [-4, 0, None, 2, 3, 5]))
-    assert_same_rows(
-        quarterly.growth(series).select("value", "qoq_pct", "yoy_pct"),
-        [(-4.0, None, None), (0.0, 100.0, None), (2.0, None, None), (3.0, 50.0, 175.0)]
-        + [(5.0, 200 / 3, None)],
-    )
-    assert_same_rows(
-        quarterly.rolling_mean(series).select("value", "n_points", "rolling_mean"),
-        [(-4.0, 1, -4.0), (0.0, 2, -2.0), (2.0, 3, -2 / 3), (3.0, 3, 5 / 3), (5.0, 3, 10 / 3)],
-    )
-
-
-def test_all_gaps_are_found_but_only_short_ones_filled(spark):
-    last_year = 2**31 - 1
-    rows = quarterly_rows("A", 2020, [0, *[None] * 4, 10, *[None] * 5, 1])
-    series = points(spark, [*rows, ("A", "Q01", last_year, 1.0)])
-    assert_same_rows(
-        quarterly.gaps(series).drop("series_id"),
-        [(2020, 2, 2021, 1, 4), (2021, 3, 2022, 3, 5)]
-        + [(2023, 1, last_year - 1, 4, (last_year - 2023) * 4)],
-    )
-    assert_same_rows(
-        quarterly.fill_gaps(series).where("filled").select("year", "quarter", "value"),
-        [(2020, 2, 2.0), (2020, 3, 4.0), (2020, 4, 6.0), (2021, 1, 8.0)],
-    )
-
-
-def test_rebasing_needs_four_positive_base_points(spark):
-    rows = quarterly_rows("good", 2017, [1, 2, 2, 3, -8])
-    rows += quarterly_rows("zero", 2017, [1, 0, 1, 1]) + quarterly_rows("gap", 2017, [1, None, 1, 1])
-    found = quarterly.rebase(points(spark, rows)).select("series_id", "index_value")
-    assert_same_rows(found, [("good", value) for value in (50.0, 100.0, 100.0, 150.0, -400.0)])
-
-
-def test_outliers_need_enough_points_and_some_spread(spark):
-    rows = quarterly_rows("A", 2020, [1, 2, 3, 4, 5, 6, 7, 100])
-    rows += quarterly_rows("short", 2020, [1, 2, 3, 100]) + quarterly_rows("flat", 2020, [1] * 8 + [9])
-    assert_same_rows(
-        quarterly.outliers(points(spark, rows)), [("A", 2021, 4, 100.0, 4.5, 2.0, 0.6745 * 95.5 / 2)]
-    )
-
-
-def test_seasonal_adjustment_recovers_a_straight_line(spark):
-    pattern = [3.0, -1.0, 2.0, -4.0]
-    values = [None if step == 13 else 2 * step + pattern[step % 4] for step in range(16)]
-    rows = quarterly_rows("A", 2020, values) + quarterly_rows("short", 2020, values[:7])
-    assert_same_rows(
-        quarterly.seasonal_adjustment(points(spark, rows)).select("series_id", "adjusted", "seasonal"),
-        [("A", 2.0 * step, pattern[step % 4]) for step in range(16) if step != 13],
-    )
-
-
-def follow(successors, series_id):
-    seen = [series_id]
-    while (heir := successors.get(seen[-1])) is not None:
-        if heir in seen:
-            return "loop", None, None
-        seen.append(heir)
-    return "current" if seen[-1] in successors else "unknown", seen[-1], len(seen) - 1
-
-
-def test_replacements_equal_a_step_by_step_walk(spark):
-    draw = random.Random(5)
-    successors = {f"chain{n}": f"chain{n + 1}" for n in range(150)}
-    successors |= {f"ring{n}": f"ring{(n + 1) % 7}" for n in range(7)}
-    successors |= {"self": "self", "tail": "ring3", "live": None, "blank": ""}
-    heirs = [None, "LIVE", *successors, *(f"r{n}" for n in range(300))]
-    successors |= {f"r{n}": draw.choice(heirs) for n in range(300)}
-    assert_same_rows(
-        resolve_replacements(replacements(spark, successors)),
-        [(series_id, *follow(successors, series_id)) for series_id in successors],
-    )
-
-
-def test_splice_takes_each_quarter_from_the_closest_id(spark):
-    successors = {"new": None, "mid2": "new", "mid1": "new", "a_old": "mid1", "loop": "loop"}
-    lengths = {"new": 1, "mid1": 2, "mid2": 3, "a_old": 4, "loop": 1, "unlisted": 1}
-    rows = [row for name, n in lengths.items() for row in quarterly_rows(name, 2020, [n] * n)]
-    spliced = splice_series(points(spark, rows), resolve_replacements(replacements(spark, successors)))
-    assert_same_rows(
-        spliced.select("current_id", "quarter", "source_id"),
-        [("new", 1, "new"), ("new", 2, "mid1"), ("new", 3, "mid2"), ("new", 4, "a_old")]
-        + [("loop", 1, "loop"), ("unlisted", 1, "unlisted")],
-    )
+"""Calendar\u0020arithmetic\u0020on\u0020quarterly\u0020series,\u0020and\u0020chains\u0020of\u0020replaced\u0020series."""
+
+import\u0020random
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.operators\u0020import\u0020quarterly
+from\u0020series_lake.operators.replacements\u0020import\u0020resolve_replacements,\u0020splice_series
+from\u0020tests.support\u0020import\u0020INF,\u0020NAN,\u0020assert_same_rows,\u0020frame,\u0020observations,\u0020points,\u0020quarterly_rows
+
+
+def\u0020replacements(spark,\u0020successors):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(series_id,\u0020None,\u0020None,\u0020None,\u0020None,\u0020heir)\u0020for\u0020series_id,\u0020heir\u0020in\u0020successors.items()]
+\u0020\u0020\u0020\u0020return\u0020frame(spark,\u0020rows,\u0020schemas.SERIES_CATALOG)
+
+
+def\u0020test_points_average_repeats_and_skip_everything_doubtful(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("A",\u0020"Q01",\u00202020,\u0020value)\u0020for\u0020value\u0020in\u0020(1.0,\u00201.0,\u00204.0,\u0020NAN,\u0020INF,\u0020None)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("A",\u0020period,\u00202020,\u00209.0)\u0020for\u0020period\u0020in\u0020("Q05",\u0020"q02",\u0020"Q2",\u0020"M01",\u0020None)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[(None,\u0020"Q01",\u00202020,\u00209.0),\u0020("A",\u0020"Q01",\u0020None,\u00209.0)]
+\u0020\u0020\u0020\u0020assert_same_rows(points(spark,\u0020rows).drop("tick"),\u0020[("A",\u00202020,\u00201,\u00202.0)])
+
+
+def\u0020test_resampling_prefers_the_quarter_and_needs_all_three_months(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("A",\u0020f"M{month:02d}",\u00202020,\u0020float(month))\u0020for\u0020month\u0020in\u0020(1,\u00202,\u00203,\u00204,\u00205,\u002010,\u002011,\u002012,\u002012)]
+\u0020\u0020\u0020\u0020found\u0020=\u0020quarterly.resample_to_quarters(observations(spark,\u0020[*rows,\u0020("A",\u0020"Q01",\u00202020,\u00207.0)]))
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[("A",\u00202020,\u00201,\u00207.0,\u0020"quarter"),\u0020("A",\u00202020,\u00204,\u002011.0,\u0020"months")])
+
+
+def\u0020test_growth_and_rolling_mean_never_bridge_a_gap(spark):
+\u0020\u0020\u0020\u0020series\u0020=\u0020points(spark,\u0020quarterly_rows("A",\u00202020,\u0020[-4,\u00200,\u0020None,\u00202,\u00203,\u00205]))
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarterly.growth(series).select("value",\u0020"qoq_pct",\u0020"yoy_pct"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(-4.0,\u0020None,\u0020None),\u0020(0.0,\u0020100.0,\u0020None),\u0020(2.0,\u0020None,\u0020None),\u0020(3.0,\u002050.0,\u0020175.0)]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020[(5.0,\u0020200\u0020/\u00203,\u0020None)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarterly.rolling_mean(series).select("value",\u0020"n_points",\u0020"rolling_mean"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(-4.0,\u00201,\u0020-4.0),\u0020(0.0,\u00202,\u0020-2.0),\u0020(2.0,\u00203,\u0020-2\u0020/\u00203),\u0020(3.0,\u00203,\u00205\u0020/\u00203),\u0020(5.0,\u00203,\u002010\u0020/\u00203)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_all_gaps_are_found_but_only_short_ones_filled(spark):
+\u0020\u0020\u0020\u0020last_year\u0020=\u00202**31\u0020-\u00201
+\u0020\u0020\u0020\u0020rows\u0020=\u0020quarterly_rows("A",\u00202020,\u0020[0,\u0020*[None]\u0020*\u00204,\u002010,\u0020*[None]\u0020*\u00205,\u00201])
+\u0020\u0020\u0020\u0020series\u0020=\u0020points(spark,\u0020[*rows,\u0020("A",\u0020"Q01",\u0020last_year,\u00201.0)])
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarterly.gaps(series).drop("series_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(2020,\u00202,\u00202021,\u00201,\u00204),\u0020(2021,\u00203,\u00202022,\u00203,\u00205)]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020[(2023,\u00201,\u0020last_year\u0020-\u00201,\u00204,\u0020(last_year\u0020-\u00202023)\u0020*\u00204)],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarterly.fill_gaps(series).where("filled").select("year",\u0020"quarter",\u0020"value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(2020,\u00202,\u00202.0),\u0020(2020,\u00203,\u00204.0),\u0020(2020,\u00204,\u00206.0),\u0020(2021,\u00201,\u00208.0)],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_rebasing_needs_four_positive_base_points(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020quarterly_rows("good",\u00202017,\u0020[1,\u00202,\u00202,\u00203,\u0020-8])
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020quarterly_rows("zero",\u00202017,\u0020[1,\u00200,\u00201,\u00201])\u0020+\u0020quarterly_rows("gap",\u00202017,\u0020[1,\u0020None,\u00201,\u00201])
+\u0020\u0020\u0020\u0020found\u0020=\u0020quarterly.rebase(points(spark,\u0020rows)).select("series_id",\u0020"index_value")
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020[("good",\u0020value)\u0020for\u0020value\u0020in\u0020(50.0,\u0020100.0,\u0020100.0,\u0020150.0,\u0020-400.0)])
+
+
+def\u0020test_outliers_need_enough_points_and_some_spread(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020quarterly_rows("A",\u00202020,\u0020[1,\u00202,\u00203,\u00204,\u00205,\u00206,\u00207,\u0020100])
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020quarterly_rows("short",\u00202020,\u0020[1,\u00202,\u00203,\u0020100])\u0020+\u0020quarterly_rows("flat",\u00202020,\u0020[1]\u0020*\u00208\u0020+\u0020[9])
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarterly.outliers(points(spark,\u0020rows)),\u0020[("A",\u00202021,\u00204,\u0020100.0,\u00204.5,\u00202.0,\u00200.6745\u0020*\u002095.5\u0020/\u00202)]
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_seasonal_adjustment_recovers_a_straight_line(spark):
+\u0020\u0020\u0020\u0020pattern\u0020=\u0020[3.0,\u0020-1.0,\u00202.0,\u0020-4.0]
+\u0020\u0020\u0020\u0020values\u0020=\u0020[None\u0020if\u0020step\u0020==\u002013\u0020else\u00202\u0020*\u0020step\u0020+\u0020pattern[step\u0020%\u00204]\u0020for\u0020step\u0020in\u0020range(16)]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020quarterly_rows("A",\u00202020,\u0020values)\u0020+\u0020quarterly_rows("short",\u00202020,\u0020values[:7])
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quarterly.seasonal_adjustment(points(spark,\u0020rows)).select("series_id",\u0020"adjusted",\u0020"seasonal"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("A",\u00202.0\u0020*\u0020step,\u0020pattern[step\u0020%\u00204])\u0020for\u0020step\u0020in\u0020range(16)\u0020if\u0020step\u0020!=\u002013],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020follow(successors,\u0020series_id):
+\u0020\u0020\u0020\u0020seen\u0020=\u0020[series_id]
+\u0020\u0020\u0020\u0020while\u0020(heir\u0020:=\u0020successors.get(seen[-1]))\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020heir\u0020in\u0020seen:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020"loop",\u0020None,\u0020None
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020seen.append(heir)
+\u0020\u0020\u0020\u0020return\u0020"current"\u0020if\u0020seen[-1]\u0020in\u0020successors\u0020else\u0020"unknown",\u0020seen[-1],\u0020len(seen)\u0020-\u00201
+
+
+def\u0020test_replacements_equal_a_step_by_step_walk(spark):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(5)
+\u0020\u0020\u0020\u0020successors\u0020=\u0020{f"chain{n}":\u0020f"chain{n\u0020+\u00201}"\u0020for\u0020n\u0020in\u0020range(150)}
+\u0020\u0020\u0020\u0020successors\u0020|=\u0020{f"ring{n}":\u0020f"ring{(n\u0020+\u00201)\u0020%\u00207}"\u0020for\u0020n\u0020in\u0020range(7)}
+\u0020\u0020\u0020\u0020successors\u0020|=\u0020{"self":\u0020"self",\u0020"tail":\u0020"ring3",\u0020"live":\u0020None,\u0020"blank":\u0020""}
+\u0020\u0020\u0020\u0020heirs\u0020=\u0020[None,\u0020"LIVE",\u0020*successors,\u0020*(f"r{n}"\u0020for\u0020n\u0020in\u0020range(300))]
+\u0020\u0020\u0020\u0020successors\u0020|=\u0020{f"r{n}":\u0020draw.choice(heirs)\u0020for\u0020n\u0020in\u0020range(300)}
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020resolve_replacements(replacements(spark,\u0020successors)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(series_id,\u0020*follow(successors,\u0020series_id))\u0020for\u0020series_id\u0020in\u0020successors],
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020test_splice_takes_each_quarter_from_the_closest_id(spark):
+\u0020\u0020\u0020\u0020successors\u0020=\u0020{"new":\u0020None,\u0020"mid2":\u0020"new",\u0020"mid1":\u0020"new",\u0020"a_old":\u0020"mid1",\u0020"loop":\u0020"loop"}
+\u0020\u0020\u0020\u0020lengths\u0020=\u0020{"new":\u00201,\u0020"mid1":\u00202,\u0020"mid2":\u00203,\u0020"a_old":\u00204,\u0020"loop":\u00201,\u0020"unlisted":\u00201}
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[row\u0020for\u0020name,\u0020n\u0020in\u0020lengths.items()\u0020for\u0020row\u0020in\u0020quarterly_rows(name,\u00202020,\u0020[n]\u0020*\u0020n)]
+\u0020\u0020\u0020\u0020spliced\u0020=\u0020splice_series(points(spark,\u0020rows),\u0020resolve_replacements(replacements(spark,\u0020successors)))
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spliced.select("current_id",\u0020"quarter",\u0020"source_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("new",\u00201,\u0020"new"),\u0020("new",\u00202,\u0020"mid1"),\u0020("new",\u00203,\u0020"mid2"),\u0020("new",\u00204,\u0020"a_old")]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020[("loop",\u00201,\u0020"loop"),\u0020("unlisted",\u00201,\u0020"unlisted")],
+\u0020\u0020\u0020\u0020)

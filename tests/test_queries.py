@@ -1,52 +1,52 @@
-"""Every query whose result SQL can state, against DuckDB on the smallest sample tables."""
-
-import json
-
-import pyarrow.parquet as pq
-import pytest
-
-from series_lake.queries import ingest
-from series_lake.queries.expected import expected_sql, queries_with_sql
-from series_lake.queries.registry import all_queries
-from tests.support import assert_same_rows, run_sql
-
-
-@pytest.mark.parametrize("name", queries_with_sql())
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    columns, expected = run_sql(data_dir, expected_sql(name))
-    found = all_queries()[name](spark, data_dir)
-    assert found.columns == columns
-    assert_same_rows(found, expected)
-
-
-def api_answers(data_dir):
-    """The body that each API feed's fetch gives on each day, or None."""
-    feeds, log = (pq.read_table(data_dir / f"{n}.parquet").to_pylist() for n in ("feeds", "http_responses"))
-    bodies = {
-        (row["url"], row["run_date"]): row["body"] or b""
-        for row in sorted(log, key=lambda row: -row["attempt"])
-        if row["status"] == 200 and 1 <= row["attempt"] <= 4
-    }
-    days = {row["run_date"] for row in log}
-    apis = [feed for feed in feeds if feed["kind"] == "api"]
-    return [(api["feed"], day, bodies.get((api["url"], day))) for api in apis for day in days]
-
-
-def test_api_snapshots_agree_with_the_json_module(spark, data_root):
-    data_dir = data_root / "sf0.1"
-    receipts = {(r.feed, r.run_date): r for r in ingest.snapshot_api(spark, str(data_dir)).collect()}
-    answers = api_answers(data_dir)
-    assert len(receipts) == len(answers)
-    for feed, day, body in answers:
-        receipt = receipts[feed, day]
-        try:
-            value = json.loads((body or b"").decode("utf-8", "replace"), parse_constant=int)
-        except ValueError:
-            assert receipt.status == ("fetch_failed" if body is None else "invalid_json")
-            assert receipt.object_key is receipt.document is None
-        else:
-            assert receipt.status == "ok"
-            assert receipt.object_key == f"{feed}ingest_dt={day:%Y/%m/%d}/population.json"
-            assert json.loads(receipt.document) == value
-            assert len(receipt.document.splitlines()) == 1
+"""Every\u0020query\u0020whose\u0020result\u0020SQL\u0020can\u0020state,\u0020against\u0020DuckDB\u0020on\u0020the\u0020smallest\u0020sample\u0020tables."""
+
+import\u0020json
+
+import\u0020pyarrow.parquet\u0020as\u0020pq
+import\u0020pytest
+
+from\u0020series_lake.queries\u0020import\u0020ingest
+from\u0020series_lake.queries.expected\u0020import\u0020expected_sql,\u0020queries_with_sql
+from\u0020series_lake.queries.registry\u0020import\u0020all_queries
+from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020run_sql
+
+
+@pytest.mark.parametrize("name",\u0020queries_with_sql())
+def\u0020test_query_matches_its_sql(spark,\u0020data_root,\u0020name):
+\u0020\u0020\u0020\u0020data_dir\u0020=\u0020str(data_root\u0020/\u0020"sf0.001")
+\u0020\u0020\u0020\u0020columns,\u0020expected\u0020=\u0020run_sql(data_dir,\u0020expected_sql(name))
+\u0020\u0020\u0020\u0020found\u0020=\u0020all_queries()[name](spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020assert\u0020found.columns\u0020==\u0020columns
+\u0020\u0020\u0020\u0020assert_same_rows(found,\u0020expected)
+
+
+def\u0020api_answers(data_dir):
+\u0020\u0020\u0020\u0020"""The\u0020body\u0020that\u0020each\u0020API\u0020feed's\u0020fetch\u0020gives\u0020on\u0020each\u0020day,\u0020or\u0020None."""
+\u0020\u0020\u0020\u0020feeds,\u0020log\u0020=\u0020(pq.read_table(data_dir\u0020/\u0020f"{n}.parquet").to_pylist()\u0020for\u0020n\u0020in\u0020("feeds",\u0020"http_responses"))
+\u0020\u0020\u0020\u0020bodies\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(row["url"],\u0020row["run_date"]):\u0020row["body"]\u0020or\u0020b""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020sorted(log,\u0020key=lambda\u0020row:\u0020-row["attempt"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020row["status"]\u0020==\u0020200\u0020and\u00201\u0020<=\u0020row["attempt"]\u0020<=\u00204
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020days\u0020=\u0020{row["run_date"]\u0020for\u0020row\u0020in\u0020log}
+\u0020\u0020\u0020\u0020apis\u0020=\u0020[feed\u0020for\u0020feed\u0020in\u0020feeds\u0020if\u0020feed["kind"]\u0020==\u0020"api"]
+\u0020\u0020\u0020\u0020return\u0020[(api["feed"],\u0020day,\u0020bodies.get((api["url"],\u0020day)))\u0020for\u0020api\u0020in\u0020apis\u0020for\u0020day\u0020in\u0020days]
+
+
+def\u0020test_api_snapshots_agree_with_the_json_module(spark,\u0020data_root):
+\u0020\u0020\u0020\u0020data_dir\u0020=\u0020data_root\u0020/\u0020"sf0.1"
+\u0020\u0020\u0020\u0020receipts\u0020=\u0020{(r.feed,\u0020r.run_date):\u0020r\u0020for\u0020r\u0020in\u0020ingest.snapshot_api(spark,\u0020str(data_dir)).collect()}
+\u0020\u0020\u0020\u0020answers\u0020=\u0020api_answers(data_dir)
+\u0020\u0020\u0020\u0020assert\u0020len(receipts)\u0020==\u0020len(answers)
+\u0020\u0020\u0020\u0020for\u0020feed,\u0020day,\u0020body\u0020in\u0020answers:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020receipt\u0020=\u0020receipts[feed,\u0020day]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value\u0020=\u0020json.loads((body\u0020or\u0020b"").decode("utf-8",\u0020"replace"),\u0020parse_constant=int)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020except\u0020ValueError:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020receipt.status\u0020==\u0020("fetch_failed"\u0020if\u0020body\u0020is\u0020None\u0020else\u0020"invalid_json")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020receipt.object_key\u0020is\u0020receipt.document\u0020is\u0020None
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020receipt.status\u0020==\u0020"ok"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020receipt.object_key\u0020==\u0020f"{feed}ingest_dt={day:%Y/%m/%d}/population.json"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020json.loads(receipt.document)\u0020==\u0020value
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020len(receipt.document.splitlines())\u0020==\u00201

@@ -1,109 +1,109 @@
-"""Publishing CSV reports and reading them back. The damaged files are made up."""
-
-import csv
-from pathlib import Path
-
-from series_lake import schemas
-from series_lake.operators.revisions import best_year_changes
-from series_lake.plans.curation import BACKFILL_FOLDER, backfill_best_year
-from series_lake.sources import reports
-from series_lake.sources.report_files import parse_report_contents, with_run_date
-from series_lake.sources.reports import BEST_YEAR, LABELLED_BEST_YEAR
-from tests.support import INF, NAN, assert_same_rows, frame, january, key, line_rows, write_files
-
-HEADER = "series_id,best_year,summed_value_for_best_year"
-
-
-def part(day, name):
-    return f"run_date=2026-01-{day:02d}/report_best_year.csv/{name}"
-
-
-FILES = {
-    part(1, "part-0.csv"): f"{HEADER}\nOLD,2000,1\n",
-    part(2, "part-0.csv"): f'{HEADER}\r\n"A,""1""",2019.7,1.5E7\r\n\r\nB,n/a,NaN\r\n{HEADER}\r\n',
-    part(2, "part-1.csv"): '\nextra,"best_year",series_id\nx,2020,C\nx,2020,C\n,,\ny\n',
-    part(2, "part-2.csv"): "",
-    part(2, "part-3.csv"): f"{HEADER}\n",
-    part(2, "part-4.csv"): "other,columns\n1,2\n3,4",
-    part(2, "_SUCCESS"): "",
-    part(2, ".part-0.csv.crc"): "crc",
-    part(2, "_temporary/0/part-9.csv"): f"{HEADER}\nTEMPORARY,1,1\n",
-    part(3, "_SUCCESS"): "",
-    part(32, "part-0.csv"): f"{HEADER}\nIMPOSSIBLE,1,1\n",
-    "run_date=2026-01-04/report_joined.csv/part-0.csv": "series_id\nOTHER\n",
+"""Publishing\u0020CSV\u0020reports\u0020and\u0020reading\u0020them\u0020back.\u0020The\u0020damaged\u0020files\u0020are\u0020made\u0020up."""
+
+import\u0020csv
+from\u0020pathlib\u0020import\u0020Path
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.operators.revisions\u0020import\u0020best_year_changes
+from\u0020series_lake.plans.curation\u0020import\u0020BACKFILL_FOLDER,\u0020backfill_best_year
+from\u0020series_lake.sources\u0020import\u0020reports
+from\u0020series_lake.sources.report_files\u0020import\u0020parse_report_contents,\u0020with_run_date
+from\u0020series_lake.sources.reports\u0020import\u0020BEST_YEAR,\u0020LABELLED_BEST_YEAR
+from\u0020tests.support\u0020import\u0020INF,\u0020NAN,\u0020assert_same_rows,\u0020frame,\u0020january,\u0020key,\u0020line_rows,\u0020write_files
+
+HEADER\u0020=\u0020"series_id,best_year,summed_value_for_best_year"
+
+
+def\u0020part(day,\u0020name):
+\u0020\u0020\u0020\u0020return\u0020f"run_date=2026-01-{day:02d}/report_best_year.csv/{name}"
+
+
+FILES\u0020=\u0020{
+\u0020\u0020\u0020\u0020part(1,\u0020"part-0.csv"):\u0020f"{HEADER}\nOLD,2000,1\n",
+\u0020\u0020\u0020\u0020part(2,\u0020"part-0.csv"):\u0020f'{HEADER}\r\n"A,""1""",2019.7,1.5E7\r\n\r\nB,n/a,NaN\r\n{HEADER}\r\n',
+\u0020\u0020\u0020\u0020part(2,\u0020"part-1.csv"):\u0020'\nextra,"best_year",series_id\nx,2020,C\nx,2020,C\n,,\ny\n',
+\u0020\u0020\u0020\u0020part(2,\u0020"part-2.csv"):\u0020"",
+\u0020\u0020\u0020\u0020part(2,\u0020"part-3.csv"):\u0020f"{HEADER}\n",
+\u0020\u0020\u0020\u0020part(2,\u0020"part-4.csv"):\u0020"other,columns\n1,2\n3,4",
+\u0020\u0020\u0020\u0020part(2,\u0020"_SUCCESS"):\u0020"",
+\u0020\u0020\u0020\u0020part(2,\u0020".part-0.csv.crc"):\u0020"crc",
+\u0020\u0020\u0020\u0020part(2,\u0020"_temporary/0/part-9.csv"):\u0020f"{HEADER}\nTEMPORARY,1,1\n",
+\u0020\u0020\u0020\u0020part(3,\u0020"_SUCCESS"):\u0020"",
+\u0020\u0020\u0020\u0020part(32,\u0020"part-0.csv"):\u0020f"{HEADER}\nIMPOSSIBLE,1,1\n",
+\u0020\u0020\u0020\u0020"run_date=2026-01-04/report_joined.csv/part-0.csv":\u0020"series_id\nOTHER\n",
 }
-LATEST = [
-    (january(2), 'A,"1"', 2019, 1.5e7),
-    (january(2), "B", None, NAN),
-    (january(2), "series_id", None, None),
-    *[(january(2), "C", 2020, None)] * 2,
-    *[(january(2), None, None, None)] * 4,
+LATEST\u0020=\u0020[
+\u0020\u0020\u0020\u0020(january(2),\u0020'A,"1"',\u00202019,\u00201.5e7),
+\u0020\u0020\u0020\u0020(january(2),\u0020"B",\u0020None,\u0020NAN),
+\u0020\u0020\u0020\u0020(january(2),\u0020"series_id",\u0020None,\u0020None),
+\u0020\u0020\u0020\u0020*[(january(2),\u0020"C",\u00202020,\u0020None)]\u0020*\u00202,
+\u0020\u0020\u0020\u0020*[(january(2),\u0020None,\u0020None,\u0020None)]\u0020*\u00204,
 ]
-EARLIER = [(january(1), "OLD", 2000, 1.0)]
-
-
-def test_files_are_read_by_their_own_header(spark, tmp_path, either_text_reader):
-    write_files(tmp_path, FILES)
-    root = str(tmp_path)
-    assert_same_rows(reports.read_report(spark, root, BEST_YEAR), LATEST)
-    assert_same_rows(reports.read_report(spark, root, BEST_YEAR, january(1)), EARLIER)
-    assert_same_rows(reports.read_all_reports(spark, root, BEST_YEAR), EARLIER + LATEST)
-
-
-def test_archived_files_give_the_same_rows(spark):
-    files = frame(spark, FILES.items(), schemas.FILE_CONTENTS)
-    assert_same_rows(parse_report_contents(files, BEST_YEAR.name, BEST_YEAR.schema), EARLIER + LATEST)
-
-
-def test_a_root_without_reports_gives_an_empty_typed_table(spark, tmp_path):
-    found = reports.read_report(spark, str(tmp_path), BEST_YEAR)
-    assert found.isEmpty() and found.columns == ["run_date", *HEADER.split(",")]
-
-
-def test_awkward_text_reads_back_unchanged_here_and_in_other_tools(spark, tmp_path):
-    titles = [' "a", b ', "one\ntwo", "one\r\ntwo", "one\rtwo", "\\", '\\"', "#1", "\t", "é州", "null"]
-    rows = [(title, title, None, " ", 2020, 0.1 + 0.2, 2**62) for title in titles]
-    rows += [("", None, None, None, None, value, None) for value in (NAN, -INF, None)]
-    table = frame(spark, rows, LABELLED_BEST_YEAR.schema)
-    published = reports.write_report(table, str(tmp_path), LABELLED_BEST_YEAR, january(3), True)
-    assert_same_rows(published, rows)
-    assert_same_rows(published.select("population"), [row[-1:] for row in rows])
-    assert published.count() == len(rows)
-
-    (file,) = tmp_path.glob("run_date=2026-01-03/*.csv/*.csv")
-    with file.open(newline="", encoding="utf-8") as text:
-        assert sorted(row["title"] for row in csv.DictReader(text)) == sorted(titles + [""] * 3)
-
-
-def test_backfill_replaces_only_the_dates_it_computes(spark, lake):
-    def backfill(files):
-        return backfill_best_year(frame(spark, line_rows(files), schemas.FILE_LINES), lake)
-
-    backfill({key("a", 1): ["S 2019 Q01 1"], key("a", 2): ["S 2020 Q01 2", "T 2020 Q01 2"]})
-    published = backfill({key("a", 2): ["S 2021 Q01 3"]})
-    assert_same_rows(
-        published, [("a/", january(1), "S", 2019, 1.0), ("a/", january(2), "S", 2021, 3.0)]
-    )
-    (file,) = Path(lake.reports, BACKFILL_FOLDER).glob("run_date=2026-01-02/*.csv")
-    assert file.read_text() == f"feed,ingest_date,{HEADER}\na/,2026-01-02,S,2021,3.0\n"
-
-
-def test_changes_between_runs_count_a_run_without_rows(spark):
-    contents = {
-        part(1, "p"): f"{HEADER}\nSAME,1,1\nMOVES,1,1\nBLANKED,1,1\nGOES,,1\n,1,1\n",
-        part(3, "p"): f"{HEADER}\nSAME,1,2\nSAME,0,2\nMOVES,2,1\nBLANKED,,1\nCOMES,,1\n",
-        part(7, "p"): "",
-    }
-    files = frame(spark, contents.items(), schemas.FILE_CONTENTS)
-    rows = parse_report_contents(files, BEST_YEAR.name, BEST_YEAR.schema)
-    last_years = {"SAME": 1, "MOVES": 2, "BLANKED": None, "COMES": None}
-    assert_same_rows(
-        best_year_changes(rows, with_run_date(files, BEST_YEAR.name)),
-        [
-            (january(3), "MOVES", "moved", 1, 2),
-            (january(3), "BLANKED", "moved", 1, None),
-            (january(3), "GOES", "dropped", None, None),
-            (january(3), "COMES", "added", None, None),
-            *[(january(7), name, "dropped", year, None) for name, year in last_years.items()],
-        ],
-    )
+EARLIER\u0020=\u0020[(january(1),\u0020"OLD",\u00202000,\u00201.0)]
+
+
+def\u0020test_files_are_read_by_their_own_header(spark,\u0020tmp_path,\u0020either_text_reader):
+\u0020\u0020\u0020\u0020write_files(tmp_path,\u0020FILES)
+\u0020\u0020\u0020\u0020root\u0020=\u0020str(tmp_path)
+\u0020\u0020\u0020\u0020assert_same_rows(reports.read_report(spark,\u0020root,\u0020BEST_YEAR),\u0020LATEST)
+\u0020\u0020\u0020\u0020assert_same_rows(reports.read_report(spark,\u0020root,\u0020BEST_YEAR,\u0020january(1)),\u0020EARLIER)
+\u0020\u0020\u0020\u0020assert_same_rows(reports.read_all_reports(spark,\u0020root,\u0020BEST_YEAR),\u0020EARLIER\u0020+\u0020LATEST)
+
+
+def\u0020test_archived_files_give_the_same_rows(spark):
+\u0020\u0020\u0020\u0020files\u0020=\u0020frame(spark,\u0020FILES.items(),\u0020schemas.FILE_CONTENTS)
+\u0020\u0020\u0020\u0020assert_same_rows(parse_report_contents(files,\u0020BEST_YEAR.name,\u0020BEST_YEAR.schema),\u0020EARLIER\u0020+\u0020LATEST)
+
+
+def\u0020test_a_root_without_reports_gives_an_empty_typed_table(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020found\u0020=\u0020reports.read_report(spark,\u0020str(tmp_path),\u0020BEST_YEAR)
+\u0020\u0020\u0020\u0020assert\u0020found.isEmpty()\u0020and\u0020found.columns\u0020==\u0020["run_date",\u0020*HEADER.split(",")]
+
+
+def\u0020test_awkward_text_reads_back_unchanged_here_and_in_other_tools(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020titles\u0020=\u0020['\u0020"a",\u0020b\u0020',\u0020"one\ntwo",\u0020"one\r\ntwo",\u0020"one\rtwo",\u0020"\\",\u0020'\\"',\u0020"#1",\u0020"\t",\u0020"é州",\u0020"null"]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(title,\u0020title,\u0020None,\u0020"\u0020",\u00202020,\u00200.1\u0020+\u00200.2,\u00202**62)\u0020for\u0020title\u0020in\u0020titles]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("",\u0020None,\u0020None,\u0020None,\u0020None,\u0020value,\u0020None)\u0020for\u0020value\u0020in\u0020(NAN,\u0020-INF,\u0020None)]
+\u0020\u0020\u0020\u0020table\u0020=\u0020frame(spark,\u0020rows,\u0020LABELLED_BEST_YEAR.schema)
+\u0020\u0020\u0020\u0020published\u0020=\u0020reports.write_report(table,\u0020str(tmp_path),\u0020LABELLED_BEST_YEAR,\u0020january(3),\u0020True)
+\u0020\u0020\u0020\u0020assert_same_rows(published,\u0020rows)
+\u0020\u0020\u0020\u0020assert_same_rows(published.select("population"),\u0020[row[-1:]\u0020for\u0020row\u0020in\u0020rows])
+\u0020\u0020\u0020\u0020assert\u0020published.count()\u0020==\u0020len(rows)
+
+\u0020\u0020\u0020\u0020(file,)\u0020=\u0020tmp_path.glob("run_date=2026-01-03/*.csv/*.csv")
+\u0020\u0020\u0020\u0020with\u0020file.open(newline="",\u0020encoding="utf-8")\u0020as\u0020text:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020sorted(row["title"]\u0020for\u0020row\u0020in\u0020csv.DictReader(text))\u0020==\u0020sorted(titles\u0020+\u0020[""]\u0020*\u00203)
+
+
+def\u0020test_backfill_replaces_only_the_dates_it_computes(spark,\u0020lake):
+\u0020\u0020\u0020\u0020def\u0020backfill(files):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020backfill_best_year(frame(spark,\u0020line_rows(files),\u0020schemas.FILE_LINES),\u0020lake)
+
+\u0020\u0020\u0020\u0020backfill({key("a",\u00201):\u0020["S\u00202019\u0020Q01\u00201"],\u0020key("a",\u00202):\u0020["S\u00202020\u0020Q01\u00202",\u0020"T\u00202020\u0020Q01\u00202"]})
+\u0020\u0020\u0020\u0020published\u0020=\u0020backfill({key("a",\u00202):\u0020["S\u00202021\u0020Q01\u00203"]})
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020published,\u0020[("a/",\u0020january(1),\u0020"S",\u00202019,\u00201.0),\u0020("a/",\u0020january(2),\u0020"S",\u00202021,\u00203.0)]
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020(file,)\u0020=\u0020Path(lake.reports,\u0020BACKFILL_FOLDER).glob("run_date=2026-01-02/*.csv")
+\u0020\u0020\u0020\u0020assert\u0020file.read_text()\u0020==\u0020f"feed,ingest_date,{HEADER}\na/,2026-01-02,S,2021,3.0\n"
+
+
+def\u0020test_changes_between_runs_count_a_run_without_rows(spark):
+\u0020\u0020\u0020\u0020contents\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020part(1,\u0020"p"):\u0020f"{HEADER}\nSAME,1,1\nMOVES,1,1\nBLANKED,1,1\nGOES,,1\n,1,1\n",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020part(3,\u0020"p"):\u0020f"{HEADER}\nSAME,1,2\nSAME,0,2\nMOVES,2,1\nBLANKED,,1\nCOMES,,1\n",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020part(7,\u0020"p"):\u0020"",
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020files\u0020=\u0020frame(spark,\u0020contents.items(),\u0020schemas.FILE_CONTENTS)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020parse_report_contents(files,\u0020BEST_YEAR.name,\u0020BEST_YEAR.schema)
+\u0020\u0020\u0020\u0020last_years\u0020=\u0020{"SAME":\u00201,\u0020"MOVES":\u00202,\u0020"BLANKED":\u0020None,\u0020"COMES":\u0020None}
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_year_changes(rows,\u0020with_run_date(files,\u0020BEST_YEAR.name)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(3),\u0020"MOVES",\u0020"moved",\u00201,\u00202),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(3),\u0020"BLANKED",\u0020"moved",\u00201,\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(3),\u0020"GOES",\u0020"dropped",\u0020None,\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(3),\u0020"COMES",\u0020"added",\u0020None,\u0020None),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[(january(7),\u0020name,\u0020"dropped",\u0020year,\u0020None)\u0020for\u0020name,\u0020year\u0020in\u0020last_years.items()],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020)

@@ -1,133 +1,133 @@
-"""Streaming jobs: any arrival order, any batching and any stop give the same result."""
-
-import random
-from datetime import datetime, timedelta
-
-import pyarrow.parquet as pq
-import pytest
-
-from series_lake import schemas
-from series_lake.queries.expected import expected_sql
-from series_lake.session import ON_DISK_STATE
-from series_lake.streaming.best_year import LiveBestYear
-from series_lake.streaming.fetch_alerts import FetchAlerts
-from series_lake.streaming.ingest_runs import IngestRuns
-from series_lake.streaming.landing import REQUIRED_FILES, ReadySnapshots, UnrecordedObjects
-from series_lake.streaming.manifest import LiveManifest
-from series_lake.streaming.releases import LatestValues, ReleaseLog
-from tests.support import arrow_table, assert_same_rows, january, key, run_sql
-
-ADDRESS = "lake://landing-dev/"
-START = datetime(2026, 1, 1, 23, 53)
-TICK = timedelta(microseconds=1)
-
-JOBS = {
-    "stream_series_lines": (ReleaseLog, [], ["series_lines"]),
-    "stream_latest_values": (LatestValues, [], ["series_lines"]),
-    "stream_manifest": (LiveManifest, [], ["manifest_log"]),
-    "stream_ready_snapshots": (ReadySnapshots, [], ["landing_objects"]),
-    "stream_best_year": (LiveBestYear, [], ["observations"]),
-    "stream_fetch_alerts": (FetchAlerts, [], ["http_responses"]),
-    "stream_unrecorded_objects": (UnrecordedObjects, [ADDRESS], ["landing_objects", "manifest_log"]),
-    "stream_ingest_runs": (IngestRuns, [], ["manifest_log"]),
+"""Streaming\u0020jobs:\u0020any\u0020arrival\u0020order,\u0020any\u0020batching\u0020and\u0020any\u0020stop\u0020give\u0020the\u0020same\u0020result."""
+
+import\u0020random
+from\u0020datetime\u0020import\u0020datetime,\u0020timedelta
+
+import\u0020pyarrow.parquet\u0020as\u0020pq
+import\u0020pytest
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.queries.expected\u0020import\u0020expected_sql
+from\u0020series_lake.session\u0020import\u0020ON_DISK_STATE
+from\u0020series_lake.streaming.best_year\u0020import\u0020LiveBestYear
+from\u0020series_lake.streaming.fetch_alerts\u0020import\u0020FetchAlerts
+from\u0020series_lake.streaming.ingest_runs\u0020import\u0020IngestRuns
+from\u0020series_lake.streaming.landing\u0020import\u0020REQUIRED_FILES,\u0020ReadySnapshots,\u0020UnrecordedObjects
+from\u0020series_lake.streaming.manifest\u0020import\u0020LiveManifest
+from\u0020series_lake.streaming.releases\u0020import\u0020LatestValues,\u0020ReleaseLog
+from\u0020tests.support\u0020import\u0020arrow_table,\u0020assert_same_rows,\u0020january,\u0020key,\u0020run_sql
+
+ADDRESS\u0020=\u0020"lake://landing-dev/"
+START\u0020=\u0020datetime(2026,\u00201,\u00201,\u002023,\u002053)
+TICK\u0020=\u0020timedelta(microseconds=1)
+
+JOBS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"stream_series_lines":\u0020(ReleaseLog,\u0020[],\u0020["series_lines"]),
+\u0020\u0020\u0020\u0020"stream_latest_values":\u0020(LatestValues,\u0020[],\u0020["series_lines"]),
+\u0020\u0020\u0020\u0020"stream_manifest":\u0020(LiveManifest,\u0020[],\u0020["manifest_log"]),
+\u0020\u0020\u0020\u0020"stream_ready_snapshots":\u0020(ReadySnapshots,\u0020[],\u0020["landing_objects"]),
+\u0020\u0020\u0020\u0020"stream_best_year":\u0020(LiveBestYear,\u0020[],\u0020["observations"]),
+\u0020\u0020\u0020\u0020"stream_fetch_alerts":\u0020(FetchAlerts,\u0020[],\u0020["http_responses"]),
+\u0020\u0020\u0020\u0020"stream_unrecorded_objects":\u0020(UnrecordedObjects,\u0020[ADDRESS],\u0020["landing_objects",\u0020"manifest_log"]),
+\u0020\u0020\u0020\u0020"stream_ingest_runs":\u0020(IngestRuns,\u0020[],\u0020["manifest_log"]),
 }
 
 
-class Inbox:
-    """A folder into which the files of one table arrive."""
-
-    def __init__(self, spark, parent, table):
-        self.folder, self.schema = parent / table, schemas.DATASETS[table]
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(self.schema).parquet(str(self.folder))
-
-    def deliver(self, rows):
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{number}.parquet")
-
-
-def minutes(n):
-    return START + timedelta(minutes=n)
-
-
-def write(seq, object_key, time):
-    return seq, ADDRESS + object_key, "SUCCESS", None, "dev", time.isoformat()
-
-
-def lose_commit(folder, batch_id):
-    """Leave the checkpoint as a crash would: the batch's output is written, but not its commit."""
-    for name in (f"{batch_id}", f".{batch_id}.crc"):
-        (folder / "checkpoint" / "commits" / name).unlink()
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_root, tmp_path, name):
-    job_type, arguments, tables = JOBS[name]
-    job = job_type(spark, str(tmp_path / "job"), *arguments)
-    data_dir = str(data_root / "sf0.001")
-    inboxes = {Inbox(spark, tmp_path, table): run_sql(data_dir, f"FROM {table}")[1] for table in tables}
-    streams = [inbox.stream for inbox in inboxes]
-
-    for inbox, rows in inboxes.items():
-        random.Random(6).shuffle(rows)
-        inbox.deliver(rows[::2])
-    assert not job.catch_up(*streams).isEmpty()
-    lose_commit(tmp_path / "job", 0)
-    for inbox, rows in inboxes.items():
-        inbox.deliver(rows[1::2])
-    assert_same_rows(job.catch_up(*streams), run_sql(data_dir, expected_sql(name))[1])
-
-
-def test_a_negative_value_hands_the_lead_back_with_state_on_disk(spark, tmp_path, set_conf):
-    for setting in ON_DISK_STATE.items():
-        set_conf(*setting)
-    job, inbox = LiveBestYear(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "observations")
-    inbox.deliver([(None, "Q01", 2019, 2.0), (None, "Q01", 2020, 3.0), ("B", "Q01", None, None)])
-    assert_same_rows(job.catch_up(inbox.stream), [(None, 2020, 3.0), ("B", None, None)])
-    inbox.deliver([(None, "Q02", 2020, -2.0)])
-    assert_same_rows(job.catch_up(inbox.stream), [(None, 2019, 2.0), ("B", None, None)])
-
-
-def test_a_snapshot_is_announced_once_when_its_last_file_arrives(spark, tmp_path):
-    job, inbox = ReadySnapshots(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "landing_objects")
-    names = REQUIRED_FILES["directory"]
-    first, *others = [(key("f", 1, name), 5, None, minutes(-n)) for n, name in enumerate(names)]
-    inbox.deliver([*others, others[0], (key("f", 1, "population.json"), 0, None, START)])
-    assert job.catch_up(inbox.stream).isEmpty()
-
-    for _ in range(2):
-        inbox.deliver([first])
-        assert_same_rows(job.catch_up(inbox.stream), [("f/", january(1), "directory", START, 20)])
-        lose_commit(tmp_path / "job", 1)
-    assert pq.read_table(tmp_path / "job" / "announcements").num_rows == 1
-
-
-def test_a_write_clears_an_object_by_its_time_and_not_its_arrival(spark, tmp_path):
-    job = UnrecordedObjects(spark, str(tmp_path / "job"), ADDRESS)
-    objects, writes = (Inbox(spark, tmp_path, table) for table in ("landing_objects", "manifest_log"))
-    times = {
-        "at once": [START - TICK, START],
-        "just in time": [minutes(5), minutes(6)],
-        "around the window": [START - TICK, minutes(5) + TICK],
-        "never": [],
-    }
-    objects.deliver([(name, 1, None, START) for name in times])
-    assert job.catch_up(objects.stream, writes.stream).count() == len(times)
-
-    writes.deliver([write(0, name, time) for name in times for time in times[name]])
-    unrecorded = job.catch_up(objects.stream, writes.stream)
-    assert_same_rows(unrecorded, [("around the window", START, 1), ("never", START, 1)])
-
-
-def test_a_late_write_joins_two_runs_across_midnight(spark, tmp_path):
-    job, inbox = IngestRuns(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "manifest_log")
-    ends = [minutes(0), minutes(10), minutes(15) + TICK]
-    writes = [write(seq, key("f", 1), time) for seq, time in enumerate(ends)]
-    inbox.deliver(writes)
-    assert job.catch_up(inbox.stream).count() == 3
-
-    inbox.deliver([writes[0], write(3, key("f", 2), minutes(5))])
-    assert_same_rows(
-        job.catch_up(inbox.stream).drop("feed_path"),
-        [(ends[0], ends[1], 3, 2), (ends[2], ends[2], 1, 1)],
-    )
+class\u0020Inbox:
+\u0020\u0020\u0020\u0020"""A\u0020folder\u0020into\u0020which\u0020the\u0020files\u0020of\u0020one\u0020table\u0020arrive."""
+
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020spark,\u0020parent,\u0020table):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.folder,\u0020self.schema\u0020=\u0020parent\u0020/\u0020table,\u0020schemas.DATASETS[table]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.folder.mkdir()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.stream\u0020=\u0020spark.readStream.schema(self.schema).parquet(str(self.folder))
+
+\u0020\u0020\u0020\u0020def\u0020deliver(self,\u0020rows):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number\u0020=\u0020len(list(self.folder.iterdir()))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pq.write_table(arrow_table(rows,\u0020self.schema),\u0020self.folder\u0020/\u0020f"{number}.parquet")
+
+
+def\u0020minutes(n):
+\u0020\u0020\u0020\u0020return\u0020START\u0020+\u0020timedelta(minutes=n)
+
+
+def\u0020write(seq,\u0020object_key,\u0020time):
+\u0020\u0020\u0020\u0020return\u0020seq,\u0020ADDRESS\u0020+\u0020object_key,\u0020"SUCCESS",\u0020None,\u0020"dev",\u0020time.isoformat()
+
+
+def\u0020lose_commit(folder,\u0020batch_id):
+\u0020\u0020\u0020\u0020"""Leave\u0020the\u0020checkpoint\u0020as\u0020a\u0020crash\u0020would:\u0020the\u0020batch's\u0020output\u0020is\u0020written,\u0020but\u0020not\u0020its\u0020commit."""
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020(f"{batch_id}",\u0020f".{batch_id}.crc"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(folder\u0020/\u0020"checkpoint"\u0020/\u0020"commits"\u0020/\u0020name).unlink()
+
+
+@pytest.mark.parametrize("name",\u0020JOBS)
+def\u0020test_shuffled_batches_and_a_crash_give_the_batch_result(spark,\u0020data_root,\u0020tmp_path,\u0020name):
+\u0020\u0020\u0020\u0020job_type,\u0020arguments,\u0020tables\u0020=\u0020JOBS[name]
+\u0020\u0020\u0020\u0020job\u0020=\u0020job_type(spark,\u0020str(tmp_path\u0020/\u0020"job"),\u0020*arguments)
+\u0020\u0020\u0020\u0020data_dir\u0020=\u0020str(data_root\u0020/\u0020"sf0.001")
+\u0020\u0020\u0020\u0020inboxes\u0020=\u0020{Inbox(spark,\u0020tmp_path,\u0020table):\u0020run_sql(data_dir,\u0020f"FROM\u0020{table}")[1]\u0020for\u0020table\u0020in\u0020tables}
+\u0020\u0020\u0020\u0020streams\u0020=\u0020[inbox.stream\u0020for\u0020inbox\u0020in\u0020inboxes]
+
+\u0020\u0020\u0020\u0020for\u0020inbox,\u0020rows\u0020in\u0020inboxes.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020random.Random(6).shuffle(rows)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inbox.deliver(rows[::2])
+\u0020\u0020\u0020\u0020assert\u0020not\u0020job.catch_up(*streams).isEmpty()
+\u0020\u0020\u0020\u0020lose_commit(tmp_path\u0020/\u0020"job",\u00200)
+\u0020\u0020\u0020\u0020for\u0020inbox,\u0020rows\u0020in\u0020inboxes.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inbox.deliver(rows[1::2])
+\u0020\u0020\u0020\u0020assert_same_rows(job.catch_up(*streams),\u0020run_sql(data_dir,\u0020expected_sql(name))[1])
+
+
+def\u0020test_a_negative_value_hands_the_lead_back_with_state_on_disk(spark,\u0020tmp_path,\u0020set_conf):
+\u0020\u0020\u0020\u0020for\u0020setting\u0020in\u0020ON_DISK_STATE.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020set_conf(*setting)
+\u0020\u0020\u0020\u0020job,\u0020inbox\u0020=\u0020LiveBestYear(spark,\u0020str(tmp_path\u0020/\u0020"job")),\u0020Inbox(spark,\u0020tmp_path,\u0020"observations")
+\u0020\u0020\u0020\u0020inbox.deliver([(None,\u0020"Q01",\u00202019,\u00202.0),\u0020(None,\u0020"Q01",\u00202020,\u00203.0),\u0020("B",\u0020"Q01",\u0020None,\u0020None)])
+\u0020\u0020\u0020\u0020assert_same_rows(job.catch_up(inbox.stream),\u0020[(None,\u00202020,\u00203.0),\u0020("B",\u0020None,\u0020None)])
+\u0020\u0020\u0020\u0020inbox.deliver([(None,\u0020"Q02",\u00202020,\u0020-2.0)])
+\u0020\u0020\u0020\u0020assert_same_rows(job.catch_up(inbox.stream),\u0020[(None,\u00202019,\u00202.0),\u0020("B",\u0020None,\u0020None)])
+
+
+def\u0020test_a_snapshot_is_announced_once_when_its_last_file_arrives(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020job,\u0020inbox\u0020=\u0020ReadySnapshots(spark,\u0020str(tmp_path\u0020/\u0020"job")),\u0020Inbox(spark,\u0020tmp_path,\u0020"landing_objects")
+\u0020\u0020\u0020\u0020names\u0020=\u0020REQUIRED_FILES["directory"]
+\u0020\u0020\u0020\u0020first,\u0020*others\u0020=\u0020[(key("f",\u00201,\u0020name),\u00205,\u0020None,\u0020minutes(-n))\u0020for\u0020n,\u0020name\u0020in\u0020enumerate(names)]
+\u0020\u0020\u0020\u0020inbox.deliver([*others,\u0020others[0],\u0020(key("f",\u00201,\u0020"population.json"),\u00200,\u0020None,\u0020START)])
+\u0020\u0020\u0020\u0020assert\u0020job.catch_up(inbox.stream).isEmpty()
+
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(2):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inbox.deliver([first])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(job.catch_up(inbox.stream),\u0020[("f/",\u0020january(1),\u0020"directory",\u0020START,\u002020)])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lose_commit(tmp_path\u0020/\u0020"job",\u00201)
+\u0020\u0020\u0020\u0020assert\u0020pq.read_table(tmp_path\u0020/\u0020"job"\u0020/\u0020"announcements").num_rows\u0020==\u00201
+
+
+def\u0020test_a_write_clears_an_object_by_its_time_and_not_its_arrival(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020job\u0020=\u0020UnrecordedObjects(spark,\u0020str(tmp_path\u0020/\u0020"job"),\u0020ADDRESS)
+\u0020\u0020\u0020\u0020objects,\u0020writes\u0020=\u0020(Inbox(spark,\u0020tmp_path,\u0020table)\u0020for\u0020table\u0020in\u0020("landing_objects",\u0020"manifest_log"))
+\u0020\u0020\u0020\u0020times\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"at\u0020once":\u0020[START\u0020-\u0020TICK,\u0020START],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"just\u0020in\u0020time":\u0020[minutes(5),\u0020minutes(6)],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"around\u0020the\u0020window":\u0020[START\u0020-\u0020TICK,\u0020minutes(5)\u0020+\u0020TICK],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"never":\u0020[],
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020objects.deliver([(name,\u00201,\u0020None,\u0020START)\u0020for\u0020name\u0020in\u0020times])
+\u0020\u0020\u0020\u0020assert\u0020job.catch_up(objects.stream,\u0020writes.stream).count()\u0020==\u0020len(times)
+
+\u0020\u0020\u0020\u0020writes.deliver([write(0,\u0020name,\u0020time)\u0020for\u0020name\u0020in\u0020times\u0020for\u0020time\u0020in\u0020times[name]])
+\u0020\u0020\u0020\u0020unrecorded\u0020=\u0020job.catch_up(objects.stream,\u0020writes.stream)
+\u0020\u0020\u0020\u0020assert_same_rows(unrecorded,\u0020[("around\u0020the\u0020window",\u0020START,\u00201),\u0020("never",\u0020START,\u00201)])
+
+
+def\u0020test_a_late_write_joins_two_runs_across_midnight(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020job,\u0020inbox\u0020=\u0020IngestRuns(spark,\u0020str(tmp_path\u0020/\u0020"job")),\u0020Inbox(spark,\u0020tmp_path,\u0020"manifest_log")
+\u0020\u0020\u0020\u0020ends\u0020=\u0020[minutes(0),\u0020minutes(10),\u0020minutes(15)\u0020+\u0020TICK]
+\u0020\u0020\u0020\u0020writes\u0020=\u0020[write(seq,\u0020key("f",\u00201),\u0020time)\u0020for\u0020seq,\u0020time\u0020in\u0020enumerate(ends)]
+\u0020\u0020\u0020\u0020inbox.deliver(writes)
+\u0020\u0020\u0020\u0020assert\u0020job.catch_up(inbox.stream).count()\u0020==\u00203
+
+\u0020\u0020\u0020\u0020inbox.deliver([writes[0],\u0020write(3,\u0020key("f",\u00202),\u0020minutes(5))])
+\u0020\u0020\u0020\u0020assert_same_rows(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020job.catch_up(inbox.stream).drop("feed_path"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(ends[0],\u0020ends[1],\u00203,\u00202),\u0020(ends[2],\u0020ends[2],\u00201,\u00201)],
+\u0020\u0020\u0020\u0020)

@@ -1,122 +1,122 @@
-"""Year-partitioned and keyed tables, and the merge of recent releases."""
-
-import shutil
-from pathlib import Path
-
-import pytest
-from pyspark.sql import functions as F
-
-from series_lake import schemas
-from series_lake.plans import merge
-from series_lake.sources.keyed_table import KeyedTable
-from series_lake.sources.tables import read_table, write_yearly_table
-from tests.support import NAN, assert_same_rows, final_plan, frame, january, observations, read_files
-
-RELEASE = f"feed string, ingest_date date, line_no bigint, {schemas.OBSERVATIONS}"
-STORED = [
-    ("A", "Q01", 2020, 1.0),
-    ("A", "Q01", 2024, 2.0),
-    ("A", "Q01", 2024, 3.0),
-    ("A", "Q02", 2024, NAN),
-    (None, None, 2024, 4.0),
-    ("A", "Q01", None, 5.0),
+"""Year-partitioned\u0020and\u0020keyed\u0020tables,\u0020and\u0020the\u0020merge\u0020of\u0020recent\u0020releases."""
+
+import\u0020shutil
+from\u0020pathlib\u0020import\u0020Path
+
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020series_lake\u0020import\u0020schemas
+from\u0020series_lake.plans\u0020import\u0020merge
+from\u0020series_lake.sources.keyed_table\u0020import\u0020KeyedTable
+from\u0020series_lake.sources.tables\u0020import\u0020read_table,\u0020write_yearly_table
+from\u0020tests.support\u0020import\u0020NAN,\u0020assert_same_rows,\u0020final_plan,\u0020frame,\u0020january,\u0020observations,\u0020read_files
+
+RELEASE\u0020=\u0020f"feed\u0020string,\u0020ingest_date\u0020date,\u0020line_no\u0020bigint,\u0020{schemas.OBSERVATIONS}"
+STORED\u0020=\u0020[
+\u0020\u0020\u0020\u0020("A",\u0020"Q01",\u00202020,\u00201.0),
+\u0020\u0020\u0020\u0020("A",\u0020"Q01",\u00202024,\u00202.0),
+\u0020\u0020\u0020\u0020("A",\u0020"Q01",\u00202024,\u00203.0),
+\u0020\u0020\u0020\u0020("A",\u0020"Q02",\u00202024,\u0020NAN),
+\u0020\u0020\u0020\u0020(None,\u0020None,\u00202024,\u00204.0),
+\u0020\u0020\u0020\u0020("A",\u0020"Q01",\u0020None,\u00205.0),
 ]
-CHANGES = [
-    ("z/", january(1), 9, "A", "Q01", 2024, 6.0),
-    ("a/", january(2), 9, "A", "Q01", 2024, 7.0),
-    ("b/", january(2), 1, "A", "Q01", 2024, 8.0),
-    ("b/", january(2), 2, "A", "Q01", 2024, None),
-    ("b/", january(2), 3, "B", "Q01", 2025, 9.0),
-    ("b/", january(2), 4, "A", "Q01", None, 0.0),
+CHANGES\u0020=\u0020[
+\u0020\u0020\u0020\u0020("z/",\u0020january(1),\u00209,\u0020"A",\u0020"Q01",\u00202024,\u00206.0),
+\u0020\u0020\u0020\u0020("a/",\u0020january(2),\u00209,\u0020"A",\u0020"Q01",\u00202024,\u00207.0),
+\u0020\u0020\u0020\u0020("b/",\u0020january(2),\u00201,\u0020"A",\u0020"Q01",\u00202024,\u00208.0),
+\u0020\u0020\u0020\u0020("b/",\u0020january(2),\u00202,\u0020"A",\u0020"Q01",\u00202024,\u0020None),
+\u0020\u0020\u0020\u0020("b/",\u0020january(2),\u00203,\u0020"B",\u0020"Q01",\u00202025,\u00209.0),
+\u0020\u0020\u0020\u0020("b/",\u0020january(2),\u00204,\u0020"A",\u0020"Q01",\u0020None,\u00200.0),
 ]
-MERGED = [STORED[0], *STORED[3:], ("A", "Q01", 2024, None), ("B", "Q01", 2025, 9.0)]
+MERGED\u0020=\u0020[STORED[0],\u0020*STORED[3:],\u0020("A",\u0020"Q01",\u00202024,\u0020None),\u0020("B",\u0020"Q01",\u00202025,\u00209.0)]
 
 
-def test_replacing_a_table_drops_vanished_years_and_keeps_types(spark, tmp_path, set_conf):
-    set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    path = str(tmp_path / "table")
-    for rows in (STORED, STORED[1:], []):
-        stored = write_yearly_table(observations(spark, rows), path)
-        assert_same_rows(stored, rows)
-        assert stored.dtypes == observations(spark, []).dtypes
+def\u0020test_replacing_a_table_drops_vanished_years_and_keeps_types(spark,\u0020tmp_path,\u0020set_conf):
+\u0020\u0020\u0020\u0020set_conf("spark.sql.sources.partitionOverwriteMode",\u0020"dynamic")
+\u0020\u0020\u0020\u0020path\u0020=\u0020str(tmp_path\u0020/\u0020"table")
+\u0020\u0020\u0020\u0020for\u0020rows\u0020in\u0020(STORED,\u0020STORED[1:],\u0020[]):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020write_yearly_table(observations(spark,\u0020rows),\u0020path)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(stored,\u0020rows)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020stored.dtypes\u0020==\u0020observations(spark,\u0020[]).dtypes
 
 
-def test_a_filter_on_year_reads_only_that_partition(spark, tmp_path):
-    stored = write_yearly_table(observations(spark, STORED), str(tmp_path / "table"))
-    assert "PartitionFilters: [isnotnull(year" in final_plan(stored.where("year = 2020"))
+def\u0020test_a_filter_on_year_reads_only_that_partition(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020stored\u0020=\u0020write_yearly_table(observations(spark,\u0020STORED),\u0020str(tmp_path\u0020/\u0020"table"))
+\u0020\u0020\u0020\u0020assert\u0020"PartitionFilters:\u0020[isnotnull(year"\u0020in\u0020final_plan(stored.where("year\u0020=\u00202020"))
 
 
-def test_merge_rewrites_only_changed_years_and_can_be_repeated(spark, tmp_path):
-    path = str(tmp_path / "table")
-    write_yearly_table(observations(spark, STORED), path)
-    untouched = read_files(Path(path, "year=2020"))
+def\u0020test_merge_rewrites_only_changed_years_and_can_be_repeated(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020path\u0020=\u0020str(tmp_path\u0020/\u0020"table")
+\u0020\u0020\u0020\u0020write_yearly_table(observations(spark,\u0020STORED),\u0020path)
+\u0020\u0020\u0020\u0020untouched\u0020=\u0020read_files(Path(path,\u0020"year=2020"))
 
-    merged = merge.merge_release(frame(spark, CHANGES, RELEASE), path)
-    origins = ["kept"] * 4 + ["updated", "inserted"]
-    assert_same_rows(merged, [(*row, origin) for row, origin in zip(MERGED, origins)])
-    assert_same_rows(read_table(spark, path, schemas.OBSERVATIONS), MERGED)
+\u0020\u0020\u0020\u0020merged\u0020=\u0020merge.merge_release(frame(spark,\u0020CHANGES,\u0020RELEASE),\u0020path)
+\u0020\u0020\u0020\u0020origins\u0020=\u0020["kept"]\u0020*\u00204\u0020+\u0020["updated",\u0020"inserted"]
+\u0020\u0020\u0020\u0020assert_same_rows(merged,\u0020[(*row,\u0020origin)\u0020for\u0020row,\u0020origin\u0020in\u0020zip(MERGED,\u0020origins)])
+\u0020\u0020\u0020\u0020assert_same_rows(read_table(spark,\u0020path,\u0020schemas.OBSERVATIONS),\u0020MERGED)
 
-    merge.merge_release(frame(spark, CHANGES, RELEASE), path)
-    assert_same_rows(read_table(spark, path, schemas.OBSERVATIONS), MERGED)
-    assert read_files(Path(path, "year=2020")) == untouched
+\u0020\u0020\u0020\u0020merge.merge_release(frame(spark,\u0020CHANGES,\u0020RELEASE),\u0020path)
+\u0020\u0020\u0020\u0020assert_same_rows(read_table(spark,\u0020path,\u0020schemas.OBSERVATIONS),\u0020MERGED)
+\u0020\u0020\u0020\u0020assert\u0020read_files(Path(path,\u0020"year=2020"))\u0020==\u0020untouched
 
 
-def test_merge_that_stopped_with_a_year_missing_loses_nothing(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "table")
-    write_yearly_table(observations(spark, STORED), path)
+def\u0020test_merge_that_stopped_with_a_year_missing_loses_nothing(spark,\u0020tmp_path,\u0020monkeypatch):
+\u0020\u0020\u0020\u0020path\u0020=\u0020str(tmp_path\u0020/\u0020"table")
+\u0020\u0020\u0020\u0020write_yearly_table(observations(spark,\u0020STORED),\u0020path)
 
-    def stop_halfway(rows, table):
-        shutil.rmtree(tmp_path / "table" / "year=2024")
-        raise InterruptedError
+\u0020\u0020\u0020\u0020def\u0020stop_halfway(rows,\u0020table):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shutil.rmtree(tmp_path\u0020/\u0020"table"\u0020/\u0020"year=2024")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "replace_years", stop_halfway)
-        merge.merge_release(frame(spark, CHANGES, RELEASE), path)
-    merge.merge_release(frame(spark, CHANGES, RELEASE), path)
-    assert_same_rows(read_table(spark, path, schemas.OBSERVATIONS), MERGED)
+\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch,\u0020pytest.raises(InterruptedError):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(merge,\u0020"replace_years",\u0020stop_halfway)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020merge.merge_release(frame(spark,\u0020CHANGES,\u0020RELEASE),\u0020path)
+\u0020\u0020\u0020\u0020merge.merge_release(frame(spark,\u0020CHANGES,\u0020RELEASE),\u0020path)
+\u0020\u0020\u0020\u0020assert_same_rows(read_table(spark,\u0020path,\u0020schemas.OBSERVATIONS),\u0020MERGED)
 
 
-def test_stopped_merge_is_forgotten_when_the_table_is_rebuilt(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "table")
-    write_yearly_table(observations(spark, STORED), path)
+def\u0020test_stopped_merge_is_forgotten_when_the_table_is_rebuilt(spark,\u0020tmp_path,\u0020monkeypatch):
+\u0020\u0020\u0020\u0020path\u0020=\u0020str(tmp_path\u0020/\u0020"table")
+\u0020\u0020\u0020\u0020write_yearly_table(observations(spark,\u0020STORED),\u0020path)
 
-    def stop(rows, table):
-        raise InterruptedError
+\u0020\u0020\u0020\u0020def\u0020stop(rows,\u0020table):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "replace_years", stop)
-        merge.merge_release(frame(spark, CHANGES, RELEASE), path)
-    rebuilt = [("C", "Q01", 2024, 1.0)]
-    write_yearly_table(observations(spark, rebuilt), path)
-    merge.merge_release(frame(spark, [], RELEASE), path)
-    assert_same_rows(read_table(spark, path, schemas.OBSERVATIONS), rebuilt)
+\u0020\u0020\u0020\u0020with\u0020monkeypatch.context()\u0020as\u0020patch,\u0020pytest.raises(InterruptedError):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020patch.setattr(merge,\u0020"replace_years",\u0020stop)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020merge.merge_release(frame(spark,\u0020CHANGES,\u0020RELEASE),\u0020path)
+\u0020\u0020\u0020\u0020rebuilt\u0020=\u0020[("C",\u0020"Q01",\u00202024,\u00201.0)]
+\u0020\u0020\u0020\u0020write_yearly_table(observations(spark,\u0020rebuilt),\u0020path)
+\u0020\u0020\u0020\u0020merge.merge_release(frame(spark,\u0020[],\u0020RELEASE),\u0020path)
+\u0020\u0020\u0020\u0020assert_same_rows(read_table(spark,\u0020path,\u0020schemas.OBSERVATIONS),\u0020rebuilt)
 
 
-def highest(rows):
-    return rows.groupBy("id").agg(F.max("n").alias("n"))
+def\u0020highest(rows):
+\u0020\u0020\u0020\u0020return\u0020rows.groupBy("id").agg(F.max("n").alias("n"))
 
 
-def test_keyed_table_is_the_same_after_repeats_and_compaction(spark, tmp_path):
-    schema = "id string, n int"
-    table = KeyedTable(spark, str(tmp_path / "table"), schema, highest, min_compaction_bytes=0)
-    assert table.read().isEmpty()
-    batches = [[("a", 2), (None, 1)], [("a", 1), ("b", 5), (None, 3)]]
-    for batch in batches * 2:
-        table.upsert(frame(spark, batch, schema))
+def\u0020test_keyed_table_is_the_same_after_repeats_and_compaction(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020schema\u0020=\u0020"id\u0020string,\u0020n\u0020int"
+\u0020\u0020\u0020\u0020table\u0020=\u0020KeyedTable(spark,\u0020str(tmp_path\u0020/\u0020"table"),\u0020schema,\u0020highest,\u0020min_compaction_bytes=0)
+\u0020\u0020\u0020\u0020assert\u0020table.read().isEmpty()
+\u0020\u0020\u0020\u0020batches\u0020=\u0020[[("a",\u00202),\u0020(None,\u00201)],\u0020[("a",\u00201),\u0020("b",\u00205),\u0020(None,\u00203)]]
+\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020batches\u0020*\u00202:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table.upsert(frame(spark,\u0020batch,\u0020schema))
 
-    assert (tmp_path / "table" / "generation=1" / "_COMPLETE").exists()
-    assert_same_rows(table.read(), [("a", 2), ("b", 5), (None, 3)])
-    wanted = frame(spark, [("b",), (None,)], "id string")
-    assert_same_rows(table.read(wanted), [("b", 5), (None, 3)])
+\u0020\u0020\u0020\u0020assert\u0020(tmp_path\u0020/\u0020"table"\u0020/\u0020"generation=1"\u0020/\u0020"_COMPLETE").exists()
+\u0020\u0020\u0020\u0020assert_same_rows(table.read(),\u0020[("a",\u00202),\u0020("b",\u00205),\u0020(None,\u00203)])
+\u0020\u0020\u0020\u0020wanted\u0020=\u0020frame(spark,\u0020[("b",),\u0020(None,)],\u0020"id\u0020string")
+\u0020\u0020\u0020\u0020assert_same_rows(table.read(wanted),\u0020[("b",\u00205),\u0020(None,\u00203)])
 
 
-def test_keyed_table_ignores_an_unfinished_compaction(spark, tmp_path):
-    schema = "id string, n int"
-    table = KeyedTable(spark, str(tmp_path), schema, highest)
-    table.upsert(frame(spark, [("a", 1), ("b", 2)], schema))
-    frame(spark, [("a", 1)], schema).write.parquet(str(tmp_path / "generation=1" / "base"))
+def\u0020test_keyed_table_ignores_an_unfinished_compaction(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020schema\u0020=\u0020"id\u0020string,\u0020n\u0020int"
+\u0020\u0020\u0020\u0020table\u0020=\u0020KeyedTable(spark,\u0020str(tmp_path),\u0020schema,\u0020highest)
+\u0020\u0020\u0020\u0020table.upsert(frame(spark,\u0020[("a",\u00201),\u0020("b",\u00202)],\u0020schema))
+\u0020\u0020\u0020\u0020frame(spark,\u0020[("a",\u00201)],\u0020schema).write.parquet(str(tmp_path\u0020/\u0020"generation=1"\u0020/\u0020"base"))
 
-    table.upsert(frame(spark, [("c", 3)], schema))
-    assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
-    table.compact()
-    assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
+\u0020\u0020\u0020\u0020table.upsert(frame(spark,\u0020[("c",\u00203)],\u0020schema))
+\u0020\u0020\u0020\u0020assert_same_rows(table.read(),\u0020[("a",\u00201),\u0020("b",\u00202),\u0020("c",\u00203)])
+\u0020\u0020\u0020\u0020table.compact()
+\u0020\u0020\u0020\u0020assert_same_rows(table.read(),\u0020[("a",\u00201),\u0020("b",\u00202),\u0020("c",\u00203)])
