@@ -1,73 +1,73 @@
-"""JSON\u0020whose\u0020shape\u0020is\u0020not\u0020known\u0020in\u0020advance,\u0020read\u0020with\u0020``from_json``\u0020one\u0020level\u0020at\u0020a\u0020time.
+"""JSON whose shape is not known in advance, read with ``from_json`` one level at a time.
 
-The\u0020variant\u0020type\u0020does\u0020not\u0020serve\u0020here:\u0020it\u0020accepts\u0020trailing\u0020text,\u0020rejects\u0020repeated\u0020names\u0020and\u0020forgets
-the\u0020order\u0020of\u0020fields.\u0020Reading\u0020a\u0020level\u0020as\u0020``array<string>``\u0020or\u0020``map<string,string>``\u0020has\u0020none\u0020of
-these\u0020faults,\u0020but\u0020gives\u0020the\u0020same\u0020text\u0020for\u0020``1``\u0020and\u0020``"1"``.\u0020So\u0020documents\u0020are\u0020first\u0020*marked*:\u0020every
-string,\u0020names\u0020included,\u0020gets\u0020a\u0020quote\u0020as\u0020its\u0020first\u0020character.\u0020The\u0020first\u0020character\u0020of\u0020a\u0020marked\u0020value
-then\u0020tells\u0020its\u0020type,\u0020as\u0020it\u0020does\u0020in\u0020JSON\u0020itself.
+The variant type does not serve here: it accepts trailing text, rejects repeated names and forgets
+the order of fields. Reading a level as ``array<string>`` or ``map<string,string>`` has none of
+these faults, but gives the same text for ``1`` and ``"1"``. So documents are first *marked*: every
+string, names included, gets a quote as its first character. The first character of a marked value
+then tells its type, as it does in JSON itself.
 """
 
-from\u0020pyspark.sql\u0020import\u0020Column
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STANDARD\u0020=\u0020{"allowSingleQuotes":\u0020"false",\u0020"allowNonNumericNumbers":\u0020"false",\u0020"maxStringLen":\u0020str(2**31\u0020-\u00201)}
-_STRING\u0020=\u0020r'"((?:[^"\\]++|\\.)*+)"'
-_UNICODE_LINE_BREAKS\u0020=\u0020"\u0085\u2028\u2029"
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
 
-def\u0020is_valid_json(text:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Whether\u0020the\u0020text\u0020is\u0020exactly\u0020one\u0020standard\u0020JSON\u0020value;\u0020never\u0020null.
+def is_valid_json(text: Column) -> Column:
+    """Whether the text is exactly one standard JSON value; never null.
 
-\u0020\u0020\u0020\u0020The\u0020parser\u0020stops\u0020at\u0020the\u0020end\u0020of\u0020the\u0020first\u0020value.\u0020To\u0020notice\u0020trailing\u0020text,\u0020the\u0020document\u0020is\u0020put
-\u0020\u0020\u0020\u0020in\u0020an\u0020array\u0020before\u0020its\u0020own\u0020digest,\u0020which\u0020it\u0020cannot\u0020contain.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020digest\u0020=\u0020F.md5(text)
-\u0020\u0020\u0020\u0020wrapped\u0020=\u0020F.concat(F.lit("["),\u0020text,\u0020F.lit(',"'),\u0020digest,\u0020F.lit('"]'))
-\u0020\u0020\u0020\u0020position\u0020=\u0020F.array_position(F.from_json(wrapped,\u0020"array<string>",\u0020_STANDARD),\u0020digest)
-\u0020\u0020\u0020\u0020return\u0020position.eqNullSafe(2)
+    The parser stops at the end of the first value. To notice trailing text, the document is put
+    in an array before its own digest, which it cannot contain.
+    """
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    position = F.array_position(F.from_json(wrapped, "array<string>", _STANDARD), digest)
+    return position.eqNullSafe(2)
 
 
-def\u0020on_one_line(document:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""A\u0020valid\u0020document\u0020without\u0020line\u0020breaks.\u0020Every\u0020number\u0020keeps\u0020its\u0020digits."""
-\u0020\u0020\u0020\u0020text\u0020=\u0020F.regexp_replace(document,\u0020r"[\r\n][\u0020\t\r\n]*",\u0020"")
-\u0020\u0020\u0020\u0020for\u0020character\u0020in\u0020_UNICODE_LINE_BREAKS:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020text\u0020=\u0020F.replace(text,\u0020F.lit(character),\u0020F.lit(f"\\u{ord(character):04x}"))
-\u0020\u0020\u0020\u0020return\u0020text
+def on_one_line(document: Column) -> Column:
+    """A valid document without line breaks. Every number keeps its digits."""
+    text = F.regexp_replace(document, r"[\r\n][ \t\r\n]*", "")
+    for character in _UNICODE_LINE_BREAKS:
+        text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+    return text
 
 
-def\u0020mark_strings(document:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Prepare\u0020a\u0020valid\u0020document\u0020for\u0020the\u0020functions\u0020below."""
-\u0020\u0020\u0020\u0020return\u0020F.regexp_replace(F.btrim(document,\u0020F.lit("\u0020\t\r\n")),\u0020_STRING,\u0020r'"\\"$1"')
+def mark_strings(document: Column) -> Column:
+    """Prepare a valid document for the functions below."""
+    return F.regexp_replace(F.btrim(document, F.lit(" \t\r\n")), _STRING, r'"\\"$1"')
 
 
-def\u0020unmark(value:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020text\u0020of\u0020a\u0020marked\u0020name\u0020or\u0020scalar."""
-\u0020\u0020\u0020\u0020return\u0020F.when(value.startswith('"'),\u0020F.substr(value,\u0020F.lit(2))).otherwise(value)
+def unmark(value: Column) -> Column:
+    """The text of a marked name or scalar."""
+    return F.when(value.startswith('"'), F.substr(value, F.lit(2))).otherwise(value)
 
 
-def\u0020elements(value:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020marked\u0020elements\u0020of\u0020an\u0020array;\u0020null\u0020for\u0020any\u0020other\u0020value."""
-\u0020\u0020\u0020\u0020return\u0020F.from_json(F.when(value.startswith("["),\u0020value),\u0020"array<string>",\u0020_STANDARD)
+def elements(value: Column) -> Column:
+    """The marked elements of an array; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>", _STANDARD)
 
 
-def\u0020members(value:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020marked\u0020``key``\u0020and\u0020``value``\u0020pairs\u0020of\u0020an\u0020object,\u0020in\u0020order;\u0020null\u0020for\u0020any\u0020other\u0020value."""
-\u0020\u0020\u0020\u0020return\u0020F.map_entries(F.from_json(F.when(value.startswith("{"),\u0020value),\u0020"map<string,string>",\u0020_STANDARD))
+def members(value: Column) -> Column:
+    """The marked ``key`` and ``value`` pairs of an object, in order; null for any other value."""
+    return F.map_entries(F.from_json(F.when(value.startswith("{"), value), "map<string,string>", _STANDARD))
 
 
-def\u0020first_member(pairs:\u0020Column\u0020|\u0020str,\u0020name:\u0020str,\u0020ignore_case:\u0020bool\u0020=\u0020False)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020first\u0020pair\u0020with\u0020this\u0020name\u0020among\u0020:func:`members`;\u0020null\u0020if\u0020there\u0020is\u0020none."""
-\u0020\u0020\u0020\u0020flags\u0020=\u0020"(?i)"\u0020if\u0020ignore_case\u0020else\u0020""
-\u0020\u0020\u0020\u0020return\u0020F.get(F.filter(pairs,\u0020lambda\u0020pair:\u0020pair["key"].rlike(rf'{flags}^"\Q{name}\E\z')),\u00200)
+def first_member(pairs: Column | str, name: str, ignore_case: bool = False) -> Column:
+    """The first pair with this name among :func:`members`; null if there is none."""
+    flags = "(?i)" if ignore_case else ""
+    return F.get(F.filter(pairs, lambda pair: pair["key"].rlike(rf'{flags}^"\Q{name}\E\z')), 0)
 
 
-def\u0020json_type(value:\u0020Column)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020JSON\u0020type\u0020of\u0020a\u0020marked\u0020value."""
-\u0020\u0020\u0020\u0020return\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(value.isNull(),\u0020"null")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(value.startswith('"'),\u0020"string")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(value.startswith("{"),\u0020"object")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(value.startswith("["),\u0020"array")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(value.isin("true",\u0020"false"),\u0020"boolean")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise("number")
-\u0020\u0020\u0020\u0020)
+def json_type(value: Column) -> Column:
+    """The JSON type of a marked value."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith('"'), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )

@@ -1,44 +1,44 @@
-"""Land\u0020the\u0020day's\u0020answer\u0020of\u0020each\u0020population\u0020API."""
+"""Land the day's answer of each population API."""
 
-from\u0020pyspark.sql\u0020import\u0020DataFrame
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from\u0020series_lake.execution\u0020import\u0020materialize
-from\u0020series_lake.functions.keys\u0020import\u0020POPULATION_FILE,\u0020landing_key
-from\u0020series_lake.operators.population_documents\u0020import\u0020normalize_json
-from\u0020series_lake.plans.ingest\u0020import\u0020RunDates,\u0020feed_runs,\u0020land
-from\u0020series_lake.plans.lake\u0020import\u0020Lake
-from\u0020series_lake.sources.web\u0020import\u0020FetchPolicy,\u0020Web
+from series_lake.execution import materialize
+from series_lake.functions.keys import POPULATION_FILE, landing_key
+from series_lake.operators.population_documents import normalize_json
+from series_lake.plans.ingest import RunDates, feed_runs, land
+from series_lake.plans.lake import Lake
+from series_lake.sources.web import FetchPolicy, Web
 
-PRODUCER\u0020=\u0020"api_snapshot"
+PRODUCER = "api_snapshot"
 
 
-def\u0020snapshot_apis(
-\u0020\u0020\u0020\u0020feeds:\u0020DataFrame,
-\u0020\u0020\u0020\u0020run_dates:\u0020RunDates,
-\u0020\u0020\u0020\u0020lake:\u0020Lake,
-\u0020\u0020\u0020\u0020web:\u0020Web,
-\u0020\u0020\u0020\u0020policy:\u0020FetchPolicy\u0020=\u0020FetchPolicy(timeout_s=30,\u0020retries=3),
-)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Fetch,\u0020validate,\u0020land\u0020and\u0020record\u0020every\u0020API\u0020feed;\u0020return\u0020one\u0020receipt\u0020per\u0020feed\u0020and\u0020day.
+def snapshot_apis(
+    feeds: DataFrame,
+    run_dates: RunDates,
+    lake: Lake,
+    web: Web,
+    policy: FetchPolicy = FetchPolicy(timeout_s=30, retries=3),
+) -> DataFrame:
+    """Fetch, validate, land and record every API feed; return one receipt per feed and day.
 
-\u0020\u0020\u0020\u0020Only\u0020valid\u0020JSON\u0020lands,\u0020on\u0020one\u0020line,\u0020so\u0020an\u0020error\u0020page\u0020never\u0020becomes\u0020a\u0020feed's\u0020newest\u0020snapshot.
-\u0020\u0020\u0020\u0020Running\u0020a\u0020day\u0020again\u0020replaces\u0020its\u0020documents\u0020and\u0020manifest\u0020rows.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020answers\u0020=\u0020normalize_json(web.fetch(feed_runs(feeds,\u0020"api",\u0020run_dates),\u0020policy))
-\u0020\u0020\u0020\u0020valid\u0020=\u0020F.col("document").isNotNull()
-\u0020\u0020\u0020\u0020status\u0020=\u0020F.when(valid,\u0020"ok").when(F.col("ok"),\u0020"invalid_json").otherwise("fetch_failed")
-\u0020\u0020\u0020\u0020key\u0020=\u0020landing_key("feed",\u0020"run_date",\u0020F.lit(POPULATION_FILE))
-\u0020\u0020\u0020\u0020receipts\u0020=\u0020materialize(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020answers.select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_date",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020status.alias("status"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(lake.env).alias("env"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(valid,\u0020key).alias("object_key"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"document",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020body\u0020=\u0020F.col("document").cast("binary").alias("body")
-\u0020\u0020\u0020\u0020land(receipts.where(valid).select("object_key",\u0020body),\u0020lake,\u0020PRODUCER)
-\u0020\u0020\u0020\u0020return\u0020receipts
+    Only valid JSON lands, on one line, so an error page never becomes a feed's newest snapshot.
+    Running a day again replaces its documents and manifest rows.
+    """
+    answers = normalize_json(web.fetch(feed_runs(feeds, "api", run_dates), policy))
+    valid = F.col("document").isNotNull()
+    status = F.when(valid, "ok").when(F.col("ok"), "invalid_json").otherwise("fetch_failed")
+    key = landing_key("feed", "run_date", F.lit(POPULATION_FILE))
+    receipts = materialize(
+        answers.select(
+            "feed",
+            "run_date",
+            status.alias("status"),
+            F.lit(lake.env).alias("env"),
+            F.when(valid, key).alias("object_key"),
+            "document",
+        )
+    )
+    body = F.col("document").cast("binary").alias("body")
+    land(receipts.where(valid).select("object_key", body), lake, PRODUCER)
+    return receipts

@@ -1,34 +1,34 @@
-"""Find\u0020the\u0020ready-made\u0020queries\u0020by\u0020name."""
+"""Find the ready-made queries by name."""
 
-import\u0020inspect
-from\u0020collections.abc\u0020import\u0020Callable
-from\u0020importlib\u0020import\u0020import_module
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-Query\u0020=\u0020Callable[[SparkSession,\u0020str],\u0020DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
-GROUPS\u0020=\u0020(
-\u0020\u0020\u0020\u0020"ingest",
-\u0020\u0020\u0020\u0020"loading",
-\u0020\u0020\u0020\u0020"reports",
-\u0020\u0020\u0020\u0020"landing",
-\u0020\u0020\u0020\u0020"population",
-\u0020\u0020\u0020\u0020"quality",
-\u0020\u0020\u0020\u0020"revisions",
-\u0020\u0020\u0020\u0020"series",
-\u0020\u0020\u0020\u0020"models",
-\u0020\u0020\u0020\u0020"streams",
+GROUPS = (
+    "ingest",
+    "loading",
+    "reports",
+    "landing",
+    "population",
+    "quality",
+    "revisions",
+    "series",
+    "models",
+    "streams",
 )
 
 
-def\u0020all_queries()\u0020->\u0020dict[str,\u0020Query]:
-\u0020\u0020\u0020\u0020"""Every\u0020public\u0020function\u0020of\u0020the\u0020query\u0020modules,\u0020under\u0020its\u0020own\u0020name."""
-\u0020\u0020\u0020\u0020modules\u0020=\u0020(import_module(f"{__package__}.{group}")\u0020for\u0020group\u0020in\u0020GROUPS)
-\u0020\u0020\u0020\u0020return\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name:\u0020member
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020module\u0020in\u0020modules
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020member\u0020in\u0020vars(module).items()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020inspect.isfunction(member)\u0020and\u0020member.__module__\u0020==\u0020module.__name__
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020name.startswith("_")
-\u0020\u0020\u0020\u0020}
+def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules, under its own name."""
+    modules = (import_module(f"{__package__}.{group}") for group in GROUPS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }

@@ -1,136 +1,136 @@
-"""Series\u0020lines,\u0020population\u0020documents\u0020and\u0020listing\u0020pages.\u0020The\u0020damaged\u0020inputs\u0020are\u0020made\u0020up."""
-
-import\u0020json
-
-from\u0020series_lake\u0020import\u0020schemas
-from\u0020series_lake.operators\u0020import\u0020listings,\u0020population_documents,\u0020snapshots
-from\u0020series_lake.operators.series_files\u0020import\u0020newest_release,\u0020parse_lines
-from\u0020tests.support\u0020import\u0020NAN,\u0020assert_same_rows,\u0020frame,\u0020january,\u0020key,\u0020line_rows
-
-SERIES_FILE\u0020=\u0020{
-\u0020\u0020\u0020\u0020"series_id\u0020\u0020\u0020\tyear\tperiod\t\u0020\u0020\u0020value\tfootnote_codes":\u0020None,
-\u0020\u0020\u0020\u0020"\ufeffseries_id\tyear\tperiod\tvalue":\u0020None,
-\u0020\u0020\u0020\u0020"AAA001\u0020\u0020\u0020\u0020\u0020\u0020\t2018\tQ01\t\u0020\u0020\u0020\u0020\u00201.5\t":\u0020("AAA001",\u0020"Q01",\u00202018,\u00201.5,\u0020None),
-\u0020\u0020\u0020\u0020"aaa001\u00202019.7\u0020\u0020Q02\u0020NaN\u0020R\u0020further\u0020words":\u0020("aaa001",\u0020"Q02",\u00202019,\u0020NAN,\u0020"R"),
-\u0020\u0020\u0020\u0020"BBB002\t201701010000\tQ01\t1,5":\u0020("BBB002",\u0020"Q01",\u0020None,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020"CCC003\t2019\t":\u0020("CCC003",\u0020None,\u00202019,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020"DDD004\t2020\tQ01\t\tR":\u0020("DDD004",\u0020"Q01",\u00202020,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020"E\u00a0É\x0b2020\x0cM13\u0020-4":\u0020("E\u00a0É",\u0020"M13",\u00202020,\u0020-4.0,\u0020None),
-\u0020\u0020\u0020\u0020"series_id2\u00202020\u0020A01\u00201":\u0020("series_id2",\u0020"A01",\u00202020,\u00201.0,\u0020None),
-\u0020\u0020\u0020\u0020"\u0020FFF006\t2018\tQ01\t7.0":\u0020None,
-\u0020\u0020\u0020\u0020"Éa\u00202018\u0020Q01\u00201":\u0020None,
-\u0020\u0020\u0020\u0020"#\u0020note":\u0020None,
-\u0020\u0020\u0020\u0020"":\u0020None,
+"""Series lines, population documents and listing pages. The damaged inputs are made up."""
+
+import json
+
+from series_lake import schemas
+from series_lake.operators import listings, population_documents, snapshots
+from series_lake.operators.series_files import newest_release, parse_lines
+from tests.support import NAN, assert_same_rows, frame, january, key, line_rows
+
+SERIES_FILE = {
+    "series_id   \tyear\tperiod\t   value\tfootnote_codes": None,
+    "\ufeffseries_id\tyear\tperiod\tvalue": None,
+    "AAA001      \t2018\tQ01\t     1.5\t": ("AAA001", "Q01", 2018, 1.5, None),
+    "aaa001 2019.7  Q02 NaN R further words": ("aaa001", "Q02", 2019, NAN, "R"),
+    "BBB002\t201701010000\tQ01\t1,5": ("BBB002", "Q01", None, None, None),
+    "CCC003\t2019\t": ("CCC003", None, 2019, None, None),
+    "DDD004\t2020\tQ01\t\tR": ("DDD004", "Q01", 2020, None, None),
+    "E\u00a0É\x0b2020\x0cM13 -4": ("E\u00a0É", "M13", 2020, -4.0, None),
+    "series_id2 2020 A01 1": ("series_id2", "A01", 2020, 1.0, None),
+    " FFF006\t2018\tQ01\t7.0": None,
+    "Éa 2018 Q01 1": None,
+    "# note": None,
+    "": None,
 }
 
 
-def\u0020test_lines_are_parsed_leniently(spark):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020frame(spark,\u0020[(line,)\u0020for\u0020line\u0020in\u0020SERIES_FILE]\u0020*\u00202,\u0020"line\u0020string")
-\u0020\u0020\u0020\u0020assert_same_rows(parse_lines(lines),\u0020[row\u0020for\u0020row\u0020in\u0020SERIES_FILE.values()\u0020if\u0020row]\u0020*\u00202)
-
-
-def\u0020test_header_can_be_kept_as_a_row(spark):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020frame(spark,\u0020[("series_id\u0020year\u0020period\u0020value",)],\u0020"line\u0020string")
-\u0020\u0020\u0020\u0020assert_same_rows(parse_lines(lines,\u0020keep_header=True),\u0020[("series_id",\u0020"period",\u0020None,\u0020None,\u0020None)])
-
-
-def\u0020test_newest_release_never_falls_back_to_an_older_file(spark):
-\u0020\u0020\u0020\u0020files\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("fresh",\u00201):\u0020["OLD\u00202020\u0020Q01\u00201"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("fresh",\u00202):\u0020["NEW\u00202020\u0020Q01\u00202"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("fresh",\u00202,\u0020"backup/pr.data.1.AllData"):\u0020["COPY\u00202020\u0020Q01\u00203"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"fresh/ingest_dt=2026/13/01/pr.data.1.AllData":\u0020["IMPOSSIBLE\u00202020\u0020Q01\u00204"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("aborted",\u00201):\u0020["STALE\u00202020\u0020Q01\u00205"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("aborted",\u00202,\u0020"pr.class"):\u0020["code\u0020label"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("short",\u00201):\u0020["STALE\u00202020\u0020Q01\u00206"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"short/ingest_dt=2026/02/pr.data.1.AllData":\u0020["MISPLACED\u00202020\u0020Q01\u00207"],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020release\u0020=\u0020newest_release(frame(spark,\u0020line_rows(files),\u0020schemas.FILE_LINES))
-\u0020\u0020\u0020\u0020assert_same_rows(release.select("feed",\u0020"series_id"),\u0020[("fresh/",\u0020"NEW")])
-
-
-def\u0020test_choice_of_snapshot_names_each_feeds_problem(spark):
-\u0020\u0020\u0020\u0020objects\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("good",\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("aborted",\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("aborted",\u00202,\u0020"pr.class"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"undated/ingest_dt=latest/pr.data.1.AllData",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("api",\u00202,\u0020"population.json"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"no/marker",
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020frame(spark,\u0020[(name,)\u0020for\u0020name\u0020in\u0020objects],\u0020"object_key\u0020string")
-\u0020\u0020\u0020\u0020chosen\u0020=\u0020snapshots.choose_newest(rows,\u0020"pr.data.1.AllData",\u0020other_kind="population.json")
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020chosen,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("good/",\u0020january(2),\u0020key("good",\u00202),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("aborted/",\u0020january(2),\u0020None,\u0020"missing_file"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("undated/",\u0020None,\u0020None,\u0020"no_dated_folder"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_population_records_of_every_shape(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"data":[{"Year":2018,"Population":1},{"Year":2018,"Population":1}]}':\u0020[(2018,\u00201)]\u0020*\u00202,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'\u0020[{"YEAR":"\u00202018\u0020","population":"3.2E8"},{"year":"n/a","Population":10.9}]':\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2018,\u0020320_000_000),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u002010),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"Year":2019,"Population":9007199254740993}':\u0020[(2019,\u00209_007_199_254_740_993)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"year":null,"Year":2019,"population":1,"Population":2}':\u0020[(None,\u00201)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"Year":1,"Year":2,"Population":1e30}':\u0020[(1,\u0020None)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"Y\\u0065ar":7,"note":"a\u0020\\"Year\\":\u00208\\\\","Population":true}':\u0020[(7,\u0020None)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"data":[null,5,[{"Year":1}],"{\\"Year\\":1}",{"Year":[1]}]}':\u0020[(None,\u0020None)]\u0020*\u00205,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'{"Data":[{"Year":2019}]}':\u0020[(None,\u0020None)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"{}":\u0020[(None,\u0020None)],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020empty\u0020=\u0020['{"data":[]}',\u0020'{"data":null}',\u0020'{"data":{"Year":1}}',\u0020'{"data":"[1]"}',\u0020'"[1]"',\u0020"5"]
-\u0020\u0020\u0020\u0020invalid\u0020=\u0020['{"Year":2019',\u0020'{"Year":2019}\u0020ok',\u0020"{'Year':2019}",\u0020""]
-\u0020\u0020\u0020\u0020documents\u0020=\u0020[(content,\u0020content)\u0020for\u0020content\u0020in\u0020(*cases,\u0020*empty,\u0020*invalid)]
-\u0020\u0020\u0020\u0020parsed\u0020=\u0020population_documents.parse_documents(frame(spark,\u0020documents,\u0020"id\u0020string,\u0020content\u0020string"))
-\u0020\u0020\u0020\u0020assert_same_rows(parsed,\u0020[(case,\u0020*row)\u0020for\u0020case,\u0020rows\u0020in\u0020cases.items()\u0020for\u0020row\u0020in\u0020rows])
-
-
-def\u0020test_very_long_strings_do_not_invalidate_a_document(spark):
-\u0020\u0020\u0020\u0020content\u0020=\u0020json.dumps({"plain":\u0020"x"\u0020*\u002021_000_000,\u0020"escaped":\u0020'"\\é'\u0020*\u0020100_000,\u0020"Year":\u00202019})
-\u0020\u0020\u0020\u0020parsed\u0020=\u0020population_documents.parse_documents(frame(spark,\u0020[(content,)],\u0020"content\u0020string"))
-\u0020\u0020\u0020\u0020assert_same_rows(parsed,\u0020[(2019,\u0020None)])
-
-
-def\u0020test_field_profile_shows_drift(spark):
-\u0020\u0020\u0020\u0020documents\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(key("a",\u00201,\u0020"population.json"),\u0020'[{"Year":1,"x\u0020y":null},{"Year":2,"Year":"2"},7]'),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(key("a",\u00202,\u0020"population.json"),\u0020'{"Year":"3","x\u0020y":[],"year":{},"ok":false,"":"true"}'),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(key("a",\u00203,\u0020"population.json"),\u0020'{"data":[{"Year":4.5}]}'),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(key("a",\u00204,\u0020"other.json"),\u0020'{"ignored":1}'),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020population_documents.profile_fields(frame(spark,\u0020documents,\u0020schemas.FILE_CONTENTS)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"Year",\u0020"number",\u00203,\u0020january(1),\u0020january(3)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"Year",\u0020"string",\u00201,\u0020january(2),\u0020january(2)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"x\u0020y",\u0020"null",\u00201,\u0020january(1),\u0020january(1)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"x\u0020y",\u0020"array",\u00201,\u0020january(2),\u0020january(2)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"year",\u0020"object",\u00201,\u0020january(2),\u0020january(2)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"ok",\u0020"boolean",\u00201,\u0020january(2),\u0020january(2)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a/",\u0020"",\u0020"string",\u00201,\u0020january(2),\u0020january(2)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_listed_names_are_distinct_unanchored_and_sorted(spark):
-\u0020\u0020\u0020\u0020page\u0020=\u0020b'<a\u0020href="/x/pr.series">pr.series</a>\u0020\xff\u0020pr.Z\u0020see\u0020pr.txt.\u0020expr.js\u0020PR.x\u0020pr.a-b'
-\u0020\u0020\u0020\u0020pages\u0020=\u0020frame(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("f/",\u0020january(4),\u0020"https://a.example/d/index.html?x=/y",\u0020page),\u0020("g/",\u0020january(4),\u0020"u",\u0020None)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feed\u0020string,\u0020run_date\u0020date,\u0020url\u0020string,\u0020body\u0020binary",
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020names\u0020=\u0020["pr.Z",\u0020"pr.a",\u0020"pr.js",\u0020"pr.series",\u0020"pr.txt."]
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020listings.plan_downloads(listings.with_listed_names(pages)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("f/",\u0020january(4),\u0020name,\u0020position,\u0020f"https://a.example/d/{name}",\u0020key("f",\u00204,\u0020name))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020position,\u0020name\u0020in\u0020enumerate(names,\u0020start=1)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
+def test_lines_are_parsed_leniently(spark):
+    lines = frame(spark, [(line,) for line in SERIES_FILE] * 2, "line string")
+    assert_same_rows(parse_lines(lines), [row for row in SERIES_FILE.values() if row] * 2)
+
+
+def test_header_can_be_kept_as_a_row(spark):
+    lines = frame(spark, [("series_id year period value",)], "line string")
+    assert_same_rows(parse_lines(lines, keep_header=True), [("series_id", "period", None, None, None)])
+
+
+def test_newest_release_never_falls_back_to_an_older_file(spark):
+    files = {
+        key("fresh", 1): ["OLD 2020 Q01 1"],
+        key("fresh", 2): ["NEW 2020 Q01 2"],
+        key("fresh", 2, "backup/pr.data.1.AllData"): ["COPY 2020 Q01 3"],
+        "fresh/ingest_dt=2026/13/01/pr.data.1.AllData": ["IMPOSSIBLE 2020 Q01 4"],
+        key("aborted", 1): ["STALE 2020 Q01 5"],
+        key("aborted", 2, "pr.class"): ["code label"],
+        key("short", 1): ["STALE 2020 Q01 6"],
+        "short/ingest_dt=2026/02/pr.data.1.AllData": ["MISPLACED 2020 Q01 7"],
+    }
+    release = newest_release(frame(spark, line_rows(files), schemas.FILE_LINES))
+    assert_same_rows(release.select("feed", "series_id"), [("fresh/", "NEW")])
+
+
+def test_choice_of_snapshot_names_each_feeds_problem(spark):
+    objects = [
+        key("good", 2),
+        key("aborted", 1),
+        key("aborted", 2, "pr.class"),
+        "undated/ingest_dt=latest/pr.data.1.AllData",
+        key("api", 2, "population.json"),
+        "no/marker",
+    ]
+    rows = frame(spark, [(name,) for name in objects], "object_key string")
+    chosen = snapshots.choose_newest(rows, "pr.data.1.AllData", other_kind="population.json")
+    assert_same_rows(
+        chosen,
+        [
+            ("good/", january(2), key("good", 2), None),
+            ("aborted/", january(2), None, "missing_file"),
+            ("undated/", None, None, "no_dated_folder"),
+        ],
+    )
+
+
+def test_population_records_of_every_shape(spark):
+    cases = {
+        '{"data":[{"Year":2018,"Population":1},{"Year":2018,"Population":1}]}': [(2018, 1)] * 2,
+        ' [{"YEAR":" 2018 ","population":"3.2E8"},{"year":"n/a","Population":10.9}]': [
+            (2018, 320_000_000),
+            (None, 10),
+        ],
+        '{"Year":2019,"Population":9007199254740993}': [(2019, 9_007_199_254_740_993)],
+        '{"year":null,"Year":2019,"population":1,"Population":2}': [(None, 1)],
+        '{"Year":1,"Year":2,"Population":1e30}': [(1, None)],
+        '{"Y\\u0065ar":7,"note":"a \\"Year\\": 8\\\\","Population":true}': [(7, None)],
+        '{"data":[null,5,[{"Year":1}],"{\\"Year\\":1}",{"Year":[1]}]}': [(None, None)] * 5,
+        '{"Data":[{"Year":2019}]}': [(None, None)],
+        "{}": [(None, None)],
+    }
+    empty = ['{"data":[]}', '{"data":null}', '{"data":{"Year":1}}', '{"data":"[1]"}', '"[1]"', "5"]
+    invalid = ['{"Year":2019', '{"Year":2019} ok', "{'Year':2019}", ""]
+    documents = [(content, content) for content in (*cases, *empty, *invalid)]
+    parsed = population_documents.parse_documents(frame(spark, documents, "id string, content string"))
+    assert_same_rows(parsed, [(case, *row) for case, rows in cases.items() for row in rows])
+
+
+def test_very_long_strings_do_not_invalidate_a_document(spark):
+    content = json.dumps({"plain": "x" * 21_000_000, "escaped": '"\\é' * 100_000, "Year": 2019})
+    parsed = population_documents.parse_documents(frame(spark, [(content,)], "content string"))
+    assert_same_rows(parsed, [(2019, None)])
+
+
+def test_field_profile_shows_drift(spark):
+    documents = [
+        (key("a", 1, "population.json"), '[{"Year":1,"x y":null},{"Year":2,"Year":"2"},7]'),
+        (key("a", 2, "population.json"), '{"Year":"3","x y":[],"year":{},"ok":false,"":"true"}'),
+        (key("a", 3, "population.json"), '{"data":[{"Year":4.5}]}'),
+        (key("a", 4, "other.json"), '{"ignored":1}'),
+    ]
+    assert_same_rows(
+        population_documents.profile_fields(frame(spark, documents, schemas.FILE_CONTENTS)),
+        [
+            ("a/", "Year", "number", 3, january(1), january(3)),
+            ("a/", "Year", "string", 1, january(2), january(2)),
+            ("a/", "x y", "null", 1, january(1), january(1)),
+            ("a/", "x y", "array", 1, january(2), january(2)),
+            ("a/", "year", "object", 1, january(2), january(2)),
+            ("a/", "ok", "boolean", 1, january(2), january(2)),
+            ("a/", "", "string", 1, january(2), january(2)),
+        ],
+    )
+
+
+def test_listed_names_are_distinct_unanchored_and_sorted(spark):
+    page = b'<a href="/x/pr.series">pr.series</a> \xff pr.Z see pr.txt. expr.js PR.x pr.a-b'
+    pages = frame(
+        spark,
+        [("f/", january(4), "https://a.example/d/index.html?x=/y", page), ("g/", january(4), "u", None)],
+        "feed string, run_date date, url string, body binary",
+    )
+    names = ["pr.Z", "pr.a", "pr.js", "pr.series", "pr.txt."]
+    assert_same_rows(
+        listings.plan_downloads(listings.with_listed_names(pages)),
+        [
+            ("f/", january(4), name, position, f"https://a.example/d/{name}", key("f", 4, name))
+            for position, name in enumerate(names, start=1)
+        ],
+    )

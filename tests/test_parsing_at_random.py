@@ -1,89 +1,89 @@
-"""The\u0020parsers\u0020against\u0020plain\u0020Python,\u0020on\u0020thousands\u0020of\u0020made-up\u0020inputs\u0020that\u0020are\u0020damaged\u0020at\u0020random."""
-
-import\u0020json
-import\u0020random
-import\u0020re
-from\u0020decimal\u0020import\u0020Decimal
-
-from\u0020series_lake.operators.population_documents\u0020import\u0020normalize_json,\u0020parse_documents
-from\u0020series_lake.operators.series_files\u0020import\u0020parse_lines
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020frame
-
-DECIMAL\u0020=\u0020r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"
-LINES\u0020=\u0020["AB1\u0020\u0020\u0020\t2019\tQ01\t\u0020\u0020-12.5\tP",\u0020"series_id\u0020year\u0020period",\u0020"a\u00202.019e3\u0020M13\u0020+Inf\u0020x\u0020y",\u0020"7\u00201\u0020A\u0020NaN"]
-DOCUMENTS\u0020=\u0020[
-\u0020\u0020\u0020\u0020'{"data":\u0020[{"Year":\u00202019,\u0020"Population":\u00201.5e3},\u0020null,\u0020{"year":\u0020"20",\u0020"YEAR":\u00203}],\u0020"n":\u0020"a\\"]"}',
-\u0020\u0020\u0020\u0020'[{"Population":\u0020"-7.9",\u0020"Year":\u0020[1]},\u0020"{\\"Year\\":\u00201}",\u0020true]',
-\u0020\u0020\u0020\u0020'{"Year":\n-0.5,"population":10,"\\u00e9\\\\":{"data":[]}}',
+"""The parsers against plain Python, on thousands of made-up inputs that are damaged at random."""
+
+import json
+import random
+import re
+from decimal import Decimal
+
+from series_lake.operators.population_documents import normalize_json, parse_documents
+from series_lake.operators.series_files import parse_lines
+from tests.support import assert_same_rows, frame
+
+DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"
+LINES = ["AB1   \t2019\tQ01\t  -12.5\tP", "series_id year period", "a 2.019e3 M13 +Inf x y", "7 1 A NaN"]
+DOCUMENTS = [
+    '{"data": [{"Year": 2019, "Population": 1.5e3}, null, {"year": "20", "YEAR": 3}], "n": "a\\"]"}',
+    '[{"Population": "-7.9", "Year": [1]}, "{\\"Year\\": 1}", true]',
+    '{"Year":\n-0.5,"population":10,"\\u00e9\\\\":{"data":[]}}',
 ]
 
 
-class\u0020Members(list):
-\u0020\u0020\u0020\u0020"""The\u0020name\u0020and\u0020value\u0020pairs\u0020of\u0020a\u0020JSON\u0020object."""
+class Members(list):
+    """The name and value pairs of a JSON object."""
 
 
-def\u0020damaged(originals,\u0020alphabet,\u0020count):
-\u0020\u0020\u0020\u0020draw,\u0020found\u0020=\u0020random.Random(11),\u0020set()
-\u0020\u0020\u0020\u0020while\u0020len(found)\u0020<\u0020count:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020text\u0020=\u0020draw.choice(originals)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(draw.randint(1,\u00203)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020at\u0020=\u0020draw.randrange(len(text)\u0020+\u00201)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020text\u0020=\u0020text[:at]\u0020+\u0020draw.choice(["",\u0020*alphabet])\u0020+\u0020text[at\u0020+\u0020draw.choice([0,\u00201,\u00201,\u00203])\u0020:]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found.add(text)
-\u0020\u0020\u0020\u0020return\u0020sorted(found)
+def damaged(originals, alphabet, count):
+    draw, found = random.Random(11), set()
+    while len(found) < count:
+        text = draw.choice(originals)
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(["", *alphabet]) + text[at + draw.choice([0, 1, 1, 3]) :]
+        found.add(text)
+    return sorted(found)
 
 
-def\u0020matches(pattern,\u0020text):
-\u0020\u0020\u0020\u0020return\u0020isinstance(text,\u0020str)\u0020and\u0020re.fullmatch(rf"\s*({pattern})\s*",\u0020text,\u0020re.ASCII\u0020|\u0020re.IGNORECASE)
+def matches(pattern, text):
+    return isinstance(text, str) and re.fullmatch(rf"\s*({pattern})\s*", text, re.ASCII | re.IGNORECASE)
 
 
-def\u0020integer(text,\u0020bits):
-\u0020\u0020\u0020\u0020fits\u0020=\u0020matches(DECIMAL,\u0020text)\u0020and\u0020-(2\u0020**\u0020(bits\u0020-\u00201))\u0020-\u00201\u0020<\u0020Decimal(text)\u0020<\u00202\u0020**\u0020(bits\u0020-\u00201)
-\u0020\u0020\u0020\u0020return\u0020int(Decimal(text))\u0020if\u0020fits\u0020else\u0020None
+def integer(text, bits):
+    fits = matches(DECIMAL, text) and -(2 ** (bits - 1)) - 1 < Decimal(text) < 2 ** (bits - 1)
+    return int(Decimal(text)) if fits else None
 
 
-def\u0020load(text):
-\u0020\u0020\u0020\u0020"""The\u0020value\u0020with\u0020its\u0020numbers\u0020as\u0020text,\u0020or\u0020``ValueError``\u0020if\u0020it\u0020is\u0020not\u0020standard\u0020JSON."""
-\u0020\u0020\u0020\u0020try:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020json.loads(text,\u0020object_pairs_hook=Members,\u0020parse_int=str,\u0020parse_float=str,\u0020parse_constant=int)
-\u0020\u0020\u0020\u0020except\u0020ValueError:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020ValueError
+def load(text):
+    """The value with its numbers as text, or ``ValueError`` if it is not standard JSON."""
+    try:
+        return json.loads(text, object_pairs_hook=Members, parse_int=str, parse_float=str, parse_constant=int)
+    except ValueError:
+        return ValueError
 
 
-def\u0020records(value):
-\u0020\u0020\u0020\u0020if\u0020isinstance(value,\u0020Members):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value\u0020=\u0020next((member\u0020for\u0020name,\u0020member\u0020in\u0020value\u0020if\u0020name\u0020==\u0020"data"),\u0020[value])
-\u0020\u0020\u0020\u0020return\u0020value\u0020if\u0020type(value)\u0020is\u0020list\u0020else\u0020[]
+def records(value):
+    if isinstance(value, Members):
+        value = next((member for name, member in value if name == "data"), [value])
+    return value if type(value) is list else []
 
 
-def\u0020field(record,\u0020wanted):
-\u0020\u0020\u0020\u0020members\u0020=\u0020record\u0020if\u0020isinstance(record,\u0020Members)\u0020else\u0020[]
-\u0020\u0020\u0020\u0020return\u0020next((value\u0020for\u0020name,\u0020value\u0020in\u0020members\u0020if\u0020name.lower()\u0020==\u0020wanted),\u0020None)
+def field(record, wanted):
+    members = record if isinstance(record, Members) else []
+    return next((value for name, value in members if name.lower() == wanted), None)
 
 
-def\u0020test_damaged_lines(spark):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020damaged(LINES,\u0020"\u0020\t\x0b\x0c\x1c\x00\u00a0\u0085.,+-eEdfx019٣é",\u00208000)
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[]
-\u0020\u0020\u0020\u0020for\u0020line\u0020in\u0020lines:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020series_id,\u0020year,\u0020period,\u0020value,\u0020footnote\u0020=\u0020(re.findall(r"\S+",\u0020line,\u0020re.ASCII)\u0020+\u0020[None]\u0020*\u00205)[:5]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020re.match("[A-Za-z0-9]",\u0020line)\u0020and\u0020series_id\u0020!=\u0020"series_id":
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number\u0020=\u0020float(value)\u0020if\u0020matches(f"{DECIMAL}|nan|[+-]?inf(inity)?",\u0020value)\u0020else\u0020None
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected.append((line,\u0020series_id,\u0020period,\u0020integer(year,\u002032),\u0020number,\u0020footnote))
-\u0020\u0020\u0020\u0020assert_same_rows(parse_lines(frame(spark,\u0020zip(lines,\u0020lines),\u0020"id\u0020string,\u0020line\u0020string")),\u0020expected)
+def test_damaged_lines(spark):
+    lines = damaged(LINES, " \t\x0b\x0c\x1c\x00\u00a0\u0085.,+-eEdfx019٣é", 8000)
+    expected = []
+    for line in lines:
+        series_id, year, period, value, footnote = (re.findall(r"\S+", line, re.ASCII) + [None] * 5)[:5]
+        if re.match("[A-Za-z0-9]", line) and series_id != "series_id":
+            number = float(value) if matches(f"{DECIMAL}|nan|[+-]?inf(inity)?", value) else None
+            expected.append((line, series_id, period, integer(year, 32), number, footnote))
+    assert_same_rows(parse_lines(frame(spark, zip(lines, lines), "id string, line string")), expected)
 
 
-def\u0020test_damaged_documents(spark):
-\u0020\u0020\u0020\u0020documents\u0020=\u0020damaged(DOCUMENTS,\u0020"\u0020\n\t\x0c\"'\\/[]{},:.+-eEu019aé",\u00208000)
-\u0020\u0020\u0020\u0020values\u0020=\u0020{document:\u0020load(document)\u0020for\u0020document\u0020in\u0020documents}
-\u0020\u0020\u0020\u0020assert\u0020500\u0020<\u0020sum(value\u0020is\u0020not\u0020ValueError\u0020for\u0020value\u0020in\u0020values.values())\u0020<\u00207500
+def test_damaged_documents(spark):
+    documents = damaged(DOCUMENTS, " \n\t\x0c\"'\\/[]{},:.+-eEu019aé", 8000)
+    values = {document: load(document) for document in documents}
+    assert 500 < sum(value is not ValueError for value in values.values()) < 7500
 
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(document,\u0020integer(field(record,\u0020"year"),\u002032),\u0020integer(field(record,\u0020"population"),\u002064))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020document,\u0020value\u0020in\u0020values.items()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020record\u0020in\u0020records(value)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020contents\u0020=\u0020frame(spark,\u0020zip(documents,\u0020documents),\u0020"id\u0020string,\u0020content\u0020string")
-\u0020\u0020\u0020\u0020assert_same_rows(parse_documents(contents),\u0020expected)
+    expected = [
+        (document, integer(field(record, "year"), 32), integer(field(record, "population"), 64))
+        for document, value in values.items()
+        for record in records(value)
+    ]
+    contents = frame(spark, zip(documents, documents), "id string, content string")
+    assert_same_rows(parse_documents(contents), expected)
 
-\u0020\u0020\u0020\u0020landed\u0020=\u0020normalize_json(contents.selectExpr("id",\u0020"binary(content)\u0020AS\u0020body")).collect()
-\u0020\u0020\u0020\u0020assert\u0020{row.id:\u0020load(row.document\u0020or\u0020"")\u0020for\u0020row\u0020in\u0020landed}\u0020==\u0020values
+    landed = normalize_json(contents.selectExpr("id", "binary(content) AS body")).collect()
+    assert {row.id: load(row.document or "") for row in landed} == values

@@ -1,150 +1,150 @@
-"""Quality\u0020checks\u0020and\u0020revision\u0020tracking.\u0020The\u0020damaged\u0020lines\u0020are\u0020made\u0020up."""
-
-from\u0020series_lake\u0020import\u0020schemas
-from\u0020series_lake.operators\u0020import\u0020quality,\u0020revisions
-from\u0020series_lake.plans\u0020import\u0020curation
-from\u0020tests.support\u0020import\u0020(
-\u0020\u0020\u0020\u0020INF,
-\u0020\u0020\u0020\u0020NAN,
-\u0020\u0020\u0020\u0020assert_same_rows,
-\u0020\u0020\u0020\u0020frame,
-\u0020\u0020\u0020\u0020january,
-\u0020\u0020\u0020\u0020key,
-\u0020\u0020\u0020\u0020line_rows,
-\u0020\u0020\u0020\u0020observations,
-\u0020\u0020\u0020\u0020quarterly_rows,
+"""Quality checks and revision tracking. The damaged lines are made up."""
+
+from series_lake import schemas
+from series_lake.operators import quality, revisions
+from series_lake.plans import curation
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    frame,
+    january,
+    key,
+    line_rows,
+    observations,
+    quarterly_rows,
 )
 
-RECENT\u0020=\u0020"pr.data.0.Current"
-RELEASES\u0020=\u0020{
-\u0020\u0020\u0020\u0020key("f",\u00201):\u0020["BACK\u00202020\u0020Q01\u00201",\u0020"EDIT\u00202020\u0020Q01\u002010\u0020P",\u0020"BLANK\u00202020\u0020Q01\u0020-",\u0020"NAN\u00202020\u0020Q01\u0020NaN"],
-\u0020\u0020\u0020\u0020key("f",\u00202,\u0020"pr.class"):\u0020["no\u0020history\u0020file\u0020on\u0020this\u0020day"],
-\u0020\u0020\u0020\u0020key("f",\u00203):\u0020["EDIT\u00202020\u0020Q01\u002010",\u0020"BLANK\u00202020\u0020Q01",\u0020"NAN\u00202020\u0020Q01\u0020nan",\u0020"GONE\u00202020\u0020Q01\u0020-"],
-\u0020\u0020\u0020\u0020key("f",\u00205):\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"BACK\u00202020\u0020Q01\u00201",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"EDIT\u00202020\u0020Q01\u002010",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"EDIT\u00202020\u0020Q01\u002012\u0020R",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"BLANK\u00202020\u0020Q01\u0020...",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"NAN\u00202020\u0020Q01\u0020NaN",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"UNDATED\u0020n/a\u0020Q01\u00201",
-\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020key("lone",\u00205):\u0020["ONLY\u00202020\u0020Q01\u00201"],
+RECENT = "pr.data.0.Current"
+RELEASES = {
+    key("f", 1): ["BACK 2020 Q01 1", "EDIT 2020 Q01 10 P", "BLANK 2020 Q01 -", "NAN 2020 Q01 NaN"],
+    key("f", 2, "pr.class"): ["no history file on this day"],
+    key("f", 3): ["EDIT 2020 Q01 10", "BLANK 2020 Q01", "NAN 2020 Q01 nan", "GONE 2020 Q01 -"],
+    key("f", 5): [
+        "BACK 2020 Q01 1",
+        "EDIT 2020 Q01 10",
+        "EDIT 2020 Q01 12 R",
+        "BLANK 2020 Q01 ...",
+        "NAN 2020 Q01 NaN",
+        "UNDATED n/a Q01 1",
+    ],
+    key("lone", 5): ["ONLY 2020 Q01 1"],
 }
 
 
-def\u0020lines(spark,\u0020files):
-\u0020\u0020\u0020\u0020return\u0020frame(spark,\u0020line_rows(files),\u0020schemas.FILE_LINES)
-
-
-def\u0020test_each_line_is_clean_or_quarantined_with_its_first_fault(spark,\u0020lake):
-\u0020\u0020\u0020\u0020reasons\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"\u0020series_id\u0020year":\u0020"not_data",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"\ufeffseries_id\u0020year":\u0020"not_data",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"\u00a0":\u0020"not_data",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"A\u0020n/a\u0020Q01\u0020":\u0020"short",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"A\u0020n/a\u0020Q9\u0020-":\u0020"bad_year",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"A\u00202020\u0020M14\u0020-":\u0020"bad_period",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"A\u00202020\u0020A01\u0020-Inf":\u0020"bad_value",
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020files\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00201,\u0020RECENT):\u0020["A\u00202020.5\u0020M13\u00201\u0020P",\u0020"series_id\u0020year",\u0020"",\u0020"\u0020\t",\u0020*reasons],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00201,\u0020"pr.txt"):\u0020["#\u0020prose\u0020is\u0020not\u0020checked"],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020clean,\u0020set_aside\u0020=\u0020curation.quarantine_lines(lines(spark,\u0020files),\u0020lake)
-\u0020\u0020\u0020\u0020assert_same_rows(set_aside.select("line",\u0020"reason"),\u0020reasons.items())
-\u0020\u0020\u0020\u0020assert_same_rows(clean,\u0020[(key("f",\u00201,\u0020RECENT),\u00201,\u0020"A",\u0020"M13",\u00202020,\u00201.0,\u0020"P")])
-
-
-def\u0020test_audit_flags_a_file_that_lost_over_a_tenth_of_its_rows(spark):
-\u0020\u0020\u0020\u0020odd\u0020=\u0020["#\u0020note",\u0020"A",\u0020"A",\u0020"B\u00202020\u0020Q01\u0020NaN"]
-\u0020\u0020\u0020\u0020files\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00201):\u0020odd\u0020+\u0020[f"C\u0020{year}\u0020Q01\u00201"\u0020for\u0020year\u0020in\u0020range(7)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00202):\u0020["C\u00202020\u0020Q01\u00201"]\u0020*\u00209,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00204):\u0020["series_id\u0020year\u0020period\u0020value"],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quality.audit_series_files(lines(spark,\u0020files)).drop("feed"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(1),\u002011,\u002010,\u00203,\u00202,\u00202,\u00201,\u0020None,\u0020False),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(2),\u00209,\u00209,\u00201,\u00200,\u00200,\u00208,\u002010,\u0020False),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(january(4),\u00201,\u00200,\u00200,\u00200,\u00200,\u00200,\u00209,\u0020True),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_recent_file_is_checked_against_its_own_snapshot(spark):
-\u0020\u0020\u0020\u0020files\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00201):\u0020["OLD\u00201990\u0020Q01\u00201",\u0020"SAME\u00202025\u0020Q01\u00201.0",\u0020"EDIT\u00202025\u0020Q01\u00201"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00201,\u0020RECENT):\u0020["SAME\u00202025\u0020Q01\u00209",\u0020"SAME\u00202025\u0020Q01\u00201",\u0020"EDIT\u00202025\u0020Q01\u0020-",\u0020"NEW\u00202025\u0020Q01\u00202"],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key("f",\u00202,\u0020RECENT):\u0020["ALONE\u00202025\u0020Q01\u00201"],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020found\u0020=\u0020quality.check_recent_files(lines(spark,\u0020files))
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found.select("series_id",\u0020"recent_value",\u0020"history_value",\u0020"problem"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("EDIT",\u0020None,\u00201.0,\u0020"differs"),\u0020("NEW",\u00202.0,\u0020None,\u0020"not_in_history")],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_dedupe_marks_conflicts_and_sets_keyless_rows_aside(spark,\u0020lake):
-\u0020\u0020\u0020\u0020keyless\u0020=\u0020[(None,\u0020"Q01",\u00202020,\u00201.0),\u0020("A",\u0020None,\u00202020,\u00201.0),\u0020("A",\u0020"Q01",\u0020None,\u00201.0)]
-\u0020\u0020\u0020\u0020values\u0020=\u0020{"Q01":\u0020[1.0,\u00201.0,\u00204.0],\u0020"Q02":\u0020[0.0,\u0020-0.0,\u0020INF],\u0020"Q03":\u0020[NAN,\u0020None]}
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[("A",\u0020period,\u00202020,\u0020value)\u0020for\u0020period,\u0020repeats\u0020in\u0020values.items()\u0020for\u0020value\u0020in\u0020repeats]
-\u0020\u0020\u0020\u0020clean,\u0020set_aside\u0020=\u0020curation.dedupe_table(observations(spark,\u0020rows\u0020+\u0020keyless),\u0020lake)
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020clean.drop("series_id",\u0020"year"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("Q01",\u00202.0,\u00203,\u0020True),\u0020("Q02",\u00200.0,\u00203,\u0020False),\u0020("Q03",\u0020None,\u00202,\u0020False)],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert_same_rows(set_aside,\u0020keyless)
-
-
-def\u0020test_annual_rows_are_checked_only_against_four_quarters(spark):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020quarterly_rows("A",\u00202020,\u0020[1,\u00202,\u00203,\u00204]\u0020*\u00202\u0020+\u0020[1,\u00202,\u00203])
-\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("A",\u0020"Q05",\u00202020,\u00202.55),\u0020("A",\u0020"Q05",\u00202021,\u00202.0),\u0020("A",\u0020"Q05",\u00202022,\u00209.0)]
-\u0020\u0020\u0020\u0020assert_same_rows(quality.check_annual_rows(observations(spark,\u0020rows)),\u0020[("A",\u00202021,\u00202.0,\u00202.5,\u0020-0.5)])
-
-
-def\u0020test_catalog_checks_spare_retired_series(spark):
-\u0020\u0020\u0020\u0020last_years\u0020=\u0020{"a":\u00202024,\u0020"b":\u00202024,\u0020"c":\u00202023,\u0020"typo":\u00209999,\u0020"stopped":\u00202019,\u0020"retired":\u00202000}
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(name,\u0020"Q01",\u0020year,\u00201.0)\u0020for\u0020name,\u0020year\u0020in\u0020last_years.items()]
-\u0020\u0020\u0020\u0020rows\u0020+=\u0020[("stopped",\u0020"Q01",\u00202024,\u0020None),\u0020("blank",\u0020"Q01",\u00202024,\u0020NAN),\u0020("A",\u0020None,\u0020None,\u00201.0)]
-\u0020\u0020\u0020\u0020entries\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(name,\u0020"f/",\u0020None,\u0020None,\u0020None,\u0020"a"\u0020if\u0020name.startswith("retired")\u0020else\u0020None)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020(*last_years,\u0020"blank",\u0020"unused",\u0020"retired\u0020unused")
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020table,\u0020catalog\u0020=\u0020observations(spark,\u0020rows),\u0020frame(spark,\u0020entries,\u0020schemas.SERIES_CATALOG)
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quality.catalog_coverage(table,\u0020catalog),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("A",\u0020"uncatalogued",\u00201,\u00201),\u0020("blank",\u0020"no_values",\u00201,\u00200),\u0020("unused",\u0020"no_values",\u00200,\u00200)],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020assert_same_rows(quality.stale_series(table,\u0020catalog),\u0020[("stopped",\u0020"f/",\u00202019,\u00202024,\u00205)])
-
-
-def\u0020test_diff_compares_values_as_numbers_and_absence_apart_from_null(spark):
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020revisions.snapshot_diff(lines(spark,\u0020RELEASES)).drop("feed",\u0020"year",\u0020"period"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("BACK",\u0020"added",\u0020None,\u00201.0),\u0020("EDIT",\u0020"revised",\u002010.0,\u002012.0),\u0020("GONE",\u0020"removed",\u0020None,\u0020None)],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_history_starts_a_new_version_after_a_change_or_an_absence(spark,\u0020lake):
-\u0020\u0020\u0020\u0020history\u0020=\u0020curation.build_revision_history(lines(spark,\u0020RELEASES),\u0020lake)
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020history.drop("feed",\u0020"year",\u0020"period"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("BACK",\u00201,\u00201.0,\u0020january(1),\u0020january(3)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("BACK",\u00202,\u00201.0,\u0020january(5),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("EDIT",\u00201,\u002010.0,\u0020january(1),\u0020january(5)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("EDIT",\u00202,\u002012.0,\u0020january(5),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("BLANK",\u00201,\u0020None,\u0020january(1),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("NAN",\u00201,\u0020NAN,\u0020january(1),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("GONE",\u00201,\u0020None,\u0020january(3),\u0020january(5)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("ONLY",\u00201,\u00201.0,\u0020january(5),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_revision_bias_keeps_preliminary_figures_apart(spark):
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020revisions.revision_bias(lines(spark,\u0020RELEASES)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("f/",\u0020True,\u00201,\u00201,\u00200,\u002020.0,\u002020.0),\u0020("f/",\u0020False,\u00201,\u00200,\u00200,\u00200.0,\u00200.0)],
-\u0020\u0020\u0020\u0020)
+def lines(spark, files):
+    return frame(spark, line_rows(files), schemas.FILE_LINES)
+
+
+def test_each_line_is_clean_or_quarantined_with_its_first_fault(spark, lake):
+    reasons = {
+        " series_id year": "not_data",
+        "\ufeffseries_id year": "not_data",
+        "\u00a0": "not_data",
+        "A n/a Q01 ": "short",
+        "A n/a Q9 -": "bad_year",
+        "A 2020 M14 -": "bad_period",
+        "A 2020 A01 -Inf": "bad_value",
+    }
+    files = {
+        key("f", 1, RECENT): ["A 2020.5 M13 1 P", "series_id year", "", " \t", *reasons],
+        key("f", 1, "pr.txt"): ["# prose is not checked"],
+    }
+    clean, set_aside = curation.quarantine_lines(lines(spark, files), lake)
+    assert_same_rows(set_aside.select("line", "reason"), reasons.items())
+    assert_same_rows(clean, [(key("f", 1, RECENT), 1, "A", "M13", 2020, 1.0, "P")])
+
+
+def test_audit_flags_a_file_that_lost_over_a_tenth_of_its_rows(spark):
+    odd = ["# note", "A", "A", "B 2020 Q01 NaN"]
+    files = {
+        key("f", 1): odd + [f"C {year} Q01 1" for year in range(7)],
+        key("f", 2): ["C 2020 Q01 1"] * 9,
+        key("f", 4): ["series_id year period value"],
+    }
+    assert_same_rows(
+        quality.audit_series_files(lines(spark, files)).drop("feed"),
+        [
+            (january(1), 11, 10, 3, 2, 2, 1, None, False),
+            (january(2), 9, 9, 1, 0, 0, 8, 10, False),
+            (january(4), 1, 0, 0, 0, 0, 0, 9, True),
+        ],
+    )
+
+
+def test_recent_file_is_checked_against_its_own_snapshot(spark):
+    files = {
+        key("f", 1): ["OLD 1990 Q01 1", "SAME 2025 Q01 1.0", "EDIT 2025 Q01 1"],
+        key("f", 1, RECENT): ["SAME 2025 Q01 9", "SAME 2025 Q01 1", "EDIT 2025 Q01 -", "NEW 2025 Q01 2"],
+        key("f", 2, RECENT): ["ALONE 2025 Q01 1"],
+    }
+    found = quality.check_recent_files(lines(spark, files))
+    assert_same_rows(
+        found.select("series_id", "recent_value", "history_value", "problem"),
+        [("EDIT", None, 1.0, "differs"), ("NEW", 2.0, None, "not_in_history")],
+    )
+
+
+def test_dedupe_marks_conflicts_and_sets_keyless_rows_aside(spark, lake):
+    keyless = [(None, "Q01", 2020, 1.0), ("A", None, 2020, 1.0), ("A", "Q01", None, 1.0)]
+    values = {"Q01": [1.0, 1.0, 4.0], "Q02": [0.0, -0.0, INF], "Q03": [NAN, None]}
+    rows = [("A", period, 2020, value) for period, repeats in values.items() for value in repeats]
+    clean, set_aside = curation.dedupe_table(observations(spark, rows + keyless), lake)
+    assert_same_rows(
+        clean.drop("series_id", "year"),
+        [("Q01", 2.0, 3, True), ("Q02", 0.0, 3, False), ("Q03", None, 2, False)],
+    )
+    assert_same_rows(set_aside, keyless)
+
+
+def test_annual_rows_are_checked_only_against_four_quarters(spark):
+    rows = quarterly_rows("A", 2020, [1, 2, 3, 4] * 2 + [1, 2, 3])
+    rows += [("A", "Q05", 2020, 2.55), ("A", "Q05", 2021, 2.0), ("A", "Q05", 2022, 9.0)]
+    assert_same_rows(quality.check_annual_rows(observations(spark, rows)), [("A", 2021, 2.0, 2.5, -0.5)])
+
+
+def test_catalog_checks_spare_retired_series(spark):
+    last_years = {"a": 2024, "b": 2024, "c": 2023, "typo": 9999, "stopped": 2019, "retired": 2000}
+    rows = [(name, "Q01", year, 1.0) for name, year in last_years.items()]
+    rows += [("stopped", "Q01", 2024, None), ("blank", "Q01", 2024, NAN), ("A", None, None, 1.0)]
+    entries = [
+        (name, "f/", None, None, None, "a" if name.startswith("retired") else None)
+        for name in (*last_years, "blank", "unused", "retired unused")
+    ]
+    table, catalog = observations(spark, rows), frame(spark, entries, schemas.SERIES_CATALOG)
+    assert_same_rows(
+        quality.catalog_coverage(table, catalog),
+        [("A", "uncatalogued", 1, 1), ("blank", "no_values", 1, 0), ("unused", "no_values", 0, 0)],
+    )
+    assert_same_rows(quality.stale_series(table, catalog), [("stopped", "f/", 2019, 2024, 5)])
+
+
+def test_diff_compares_values_as_numbers_and_absence_apart_from_null(spark):
+    assert_same_rows(
+        revisions.snapshot_diff(lines(spark, RELEASES)).drop("feed", "year", "period"),
+        [("BACK", "added", None, 1.0), ("EDIT", "revised", 10.0, 12.0), ("GONE", "removed", None, None)],
+    )
+
+
+def test_history_starts_a_new_version_after_a_change_or_an_absence(spark, lake):
+    history = curation.build_revision_history(lines(spark, RELEASES), lake)
+    assert_same_rows(
+        history.drop("feed", "year", "period"),
+        [
+            ("BACK", 1, 1.0, january(1), january(3)),
+            ("BACK", 2, 1.0, january(5), None),
+            ("EDIT", 1, 10.0, january(1), january(5)),
+            ("EDIT", 2, 12.0, january(5), None),
+            ("BLANK", 1, None, january(1), None),
+            ("NAN", 1, NAN, january(1), None),
+            ("GONE", 1, None, january(3), january(5)),
+            ("ONLY", 1, 1.0, january(5), None),
+        ],
+    )
+
+
+def test_revision_bias_keeps_preliminary_figures_apart(spark):
+    assert_same_rows(
+        revisions.revision_bias(lines(spark, RELEASES)),
+        [("f/", True, 1, 1, 0, 20.0, 20.0), ("f/", False, 1, 0, 0, 0.0, 0.0)],
+    )

@@ -1,122 +1,122 @@
-"""Fetching,\u0020without\u0020a\u0020network.\u0020Hosts,\u0020headers\u0020and\u0020responses\u0020are\u0020made\u0020up."""
-
-import\u0020hashlib
-import\u0020io
-from\u0020datetime\u0020import\u0020datetime
-from\u0020http.client\u0020import\u0020HTTPException,\u0020HTTPResponse
-from\u0020types\u0020import\u0020SimpleNamespace
-from\u0020urllib.error\u0020import\u0020HTTPError
-
-import\u0020pytest
-
-from\u0020series_lake\u0020import\u0020schemas
-from\u0020series_lake.plans.ingest\u0020import\u0020describe_downloads,\u0020download
-from\u0020series_lake.sources.web\u0020import\u0020FetchPolicy,\u0020LiveWeb,\u0020RecordedWeb,\u0020http_get
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020frame,\u0020january,\u0020read_files
-
-REQUESTS\u0020=\u0020"url\u0020string,\u0020run_date\u0020date"
-OUTCOME\u0020=\u0020["url",\u0020"ok",\u0020"attempts",\u0020"status",\u0020"error_text",\u0020"body"]
-
-
-def\u0020response(url,\u0020attempt,\u0020status,\u0020body=None,\u0020error_text=None,\u0020day=4):
-\u0020\u0020\u0020\u0020return\u0020url,\u0020january(day),\u0020attempt,\u0020datetime(2026,\u00201,\u0020day),\u00201,\u0020status,\u0020error_text,\u0020body
-
-
-def\u0020test_live_fetch_reads_file_urls_and_returns_failures_as_rows(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"there").write_bytes(b"\x00\xff\r\n")
-\u0020\u0020\u0020\u0020urls\u0020=\u0020[(tmp_path\u0020/\u0020"there").as_uri(),\u0020(tmp_path\u0020/\u0020"absent").as_uri(),\u0020"not\u0020a\u0020url"]
-\u0020\u0020\u0020\u0020requests\u0020=\u0020frame(spark,\u0020[(url,\u0020january(4))\u0020for\u0020url\u0020in\u0020urls],\u0020REQUESTS)
-\u0020\u0020\u0020\u0020found\u0020=\u0020{row.url:\u0020row\u0020for\u0020row\u0020in\u0020LiveWeb(2).fetch(requests,\u0020FetchPolicy(retries=0)).collect()}
-\u0020\u0020\u0020\u0020assert\u0020(found[urls[0]].status,\u0020found[urls[0]].body)\u0020==\u0020(200,\u0020b"\x00\xff\r\n")
-\u0020\u0020\u0020\u0020for\u0020url\u0020in\u0020urls[1:]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020not\u0020found[url].ok\u0020and\u0020found[url].body\u0020is\u0020None\u0020and\u0020found[url].error_text
-
-
-def\u0020test_live_fetch_passes_settings_on_backs_off_and_asks_only_once(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020def\u0020note(name,\u0020entry):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020open(tmp_path\u0020/\u0020name,\u0020"a+")\u0020as\u0020log:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020print(entry,\u0020file=log)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020log.seek(0)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020len(log.readlines())
-
-\u0020\u0020\u0020\u0020def\u0020get(url,\u0020headers,\u0020timeout_s):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020attempt\u0020=\u0020note(url,\u0020f"{headers['User-Agent']}\u0020{timeout_s}")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020url\u0020==\u0020"flaky"\u0020and\u0020attempt\u0020==\u00201:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020TimeoutError("timed\u0020out")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(200,\u0020[b"do",\u0020b"ne"])\u0020if\u0020url\u0020==\u0020"flaky"\u0020and\u0020attempt\u0020==\u00203\u0020else\u0020(206,\u0020[b"part"])
-
-\u0020\u0020\u0020\u0020web\u0020=\u0020LiveWeb(connections=1,\u0020get=get,\u0020sleep=lambda\u0020seconds:\u0020note("waits",\u0020seconds))
-\u0020\u0020\u0020\u0020policy\u0020=\u0020FetchPolicy({"User-Agent":\u0020"tester"},\u0020timeout_s=7)
-\u0020\u0020\u0020\u0020requests\u0020=\u0020frame(spark,\u0020[("flaky",\u0020january(4)),\u0020("broken",\u0020january(4))],\u0020REQUESTS)
-\u0020\u0020\u0020\u0020downloads\u0020=\u0020download(requests,\u0020web,\u0020policy,\u0020str(tmp_path\u0020/\u0020"bodies"))
-
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020downloads.select(OUTCOME),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[("flaky",\u0020True,\u00203,\u0020200,\u0020None,\u0020b"done"),\u0020("broken",\u0020False,\u00204,\u0020206,\u0020None,\u0020None)],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020described\u0020=\u0020describe_downloads(downloads,\u0020policy).select("url",\u0020"backoff_s",\u0020"n_bytes")
-\u0020\u0020\u0020\u0020assert_same_rows(described,\u0020[("flaky",\u002030,\u00204),\u0020("broken",\u002070,\u0020None)])
-\u0020\u0020\u0020\u0020assert\u0020(tmp_path\u0020/\u0020"flaky").read_text()\u0020==\u0020"tester\u00207\n"\u0020*\u00203
-\u0020\u0020\u0020\u0020assert\u0020sorted((tmp_path\u0020/\u0020"waits").read_text().split())\u0020==\u0020["10",\u0020"10",\u0020"20",\u0020"20",\u0020"40"]
-
-
-def\u0020test_large_bodies_are_spooled_and_described_like_small_ones(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020web\u0020=\u0020LiveWeb(1,\u0020lambda\u0020url,\u0020headers,\u0020timeout_s:\u0020(200,\u0020[b"abc"]\u0020*\u0020int(url)),\u0020max_row_bytes=5)
-\u0020\u0020\u0020\u0020requests\u0020=\u0020frame(spark,\u0020[("1",\u0020january(4)),\u0020("9",\u0020january(4))],\u0020REQUESTS)
-\u0020\u0020\u0020\u0020downloads\u0020=\u0020download(requests,\u0020web,\u0020FetchPolicy(),\u0020str(tmp_path))
-
-\u0020\u0020\u0020\u0020assert_same_rows(downloads.select("url",\u0020"body"),\u0020[("1",\u0020b"abc"),\u0020("9",\u0020None)])
-\u0020\u0020\u0020\u0020assert\u0020list(read_files(tmp_path\u0020/\u0020"spool").values())\u0020==\u0020[b"abc"\u0020*\u00209]
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020describe_downloads(downloads,\u0020FetchPolicy()).select("n_bytes",\u0020"sha256"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(3\u0020*\u0020n,\u0020hashlib.sha256(b"abc"\u0020*\u0020n).hexdigest())\u0020for\u0020n\u0020in\u0020(1,\u00209)],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_a_refusal_is_a_status_and_the_request_carries_the_settings(monkeypatch):
-\u0020\u0020\u0020\u0020def\u0020refuse(request,\u0020timeout):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020(request.get_header("User-agent"),\u0020timeout)\u0020==\u0020("tester",\u00207)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020HTTPError(request.full_url,\u0020403,\u0020"Forbidden",\u0020None,\u0020None)
-
-\u0020\u0020\u0020\u0020monkeypatch.setattr("urllib.request.urlopen",\u0020refuse)
-\u0020\u0020\u0020\u0020assert\u0020http_get("https://a.example/file",\u0020{"User-Agent":\u0020"tester"},\u00207)\u0020==\u0020(403,\u0020[])
-
-
-def\u0020test_a_body_that_breaks_off_is_an_error(monkeypatch):
-\u0020\u0020\u0020\u0020wire\u0020=\u0020io.BytesIO(b"HTTP/1.1\u0020200\u0020OK\r\nContent-Length:\u002010\r\n\r\nhalf")
-\u0020\u0020\u0020\u0020answer\u0020=\u0020HTTPResponse(SimpleNamespace(makefile=lambda\u0020mode:\u0020wire))
-\u0020\u0020\u0020\u0020answer.begin()
-\u0020\u0020\u0020\u0020monkeypatch.setattr("urllib.request.urlopen",\u0020lambda\u0020request,\u0020timeout:\u0020answer)
-\u0020\u0020\u0020\u0020_,\u0020chunks\u0020=\u0020http_get("https://a.example/file",\u0020{},\u00201)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(HTTPException,\u0020match="6\u0020bytes\u0020early"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020list(chunks)
-
-
-def\u0020test_recorded_fetch_takes_the_first_success_within_the_retries(spark):
-\u0020\u0020\u0020\u0020log\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("second",\u00201,\u0020503,\u0020b"busy"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*[response("second",\u00202,\u0020200,\u0020b"right")]\u0020*\u00202,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("second",\u00203,\u0020200,\u0020b"after\u0020a\u0020success"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("second",\u00201,\u0020200,\u0020b"another\u0020day",\u0020day=5),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("empty",\u00201,\u0020200),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("too\u0020late",\u00204,\u0020None,\u0020error_text="timed\u0020out"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("too\u0020late",\u00205,\u0020200,\u0020b"late"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020response("log\u0020ends",\u00201,\u0020204,\u0020error_text="no\u0020content"),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020web\u0020=\u0020RecordedWeb(frame(spark,\u0020log,\u0020schemas.HTTP_RESPONSES))
-\u0020\u0020\u0020\u0020urls\u0020=\u0020["second",\u0020"empty",\u0020"too\u0020late",\u0020"log\u0020ends",\u0020"never\u0020asked"]
-\u0020\u0020\u0020\u0020requests\u0020=\u0020frame(spark,\u0020[(url,\u0020january(4))\u0020for\u0020url\u0020in\u0020urls],\u0020REQUESTS)
-
-\u0020\u0020\u0020\u0020assert\u0020web.run_dates()\u0020==\u0020[january(4),\u0020january(5)]
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020web.fetch(requests,\u0020FetchPolicy()).select(OUTCOME),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("second",\u0020True,\u00202,\u0020200,\u0020None,\u0020b"right"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("empty",\u0020True,\u00201,\u0020200,\u0020None,\u0020b""),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("too\u0020late",\u0020False,\u00204,\u0020None,\u0020"timed\u0020out",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("log\u0020ends",\u0020False,\u00204,\u0020None,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("never\u0020asked",\u0020False,\u00204,\u0020None,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020patient\u0020=\u0020web.fetch(requests,\u0020FetchPolicy(retries=4)).where("url\u0020=\u0020'too\u0020late'")
-\u0020\u0020\u0020\u0020assert_same_rows(patient.select("attempts",\u0020"body"),\u0020[(5,\u0020b"late")])
+"""Fetching, without a network. Hosts, headers and responses are made up."""
+
+import hashlib
+import io
+from datetime import datetime
+from http.client import HTTPException, HTTPResponse
+from types import SimpleNamespace
+from urllib.error import HTTPError
+
+import pytest
+
+from series_lake import schemas
+from series_lake.plans.ingest import describe_downloads, download
+from series_lake.sources.web import FetchPolicy, LiveWeb, RecordedWeb, http_get
+from tests.support import assert_same_rows, frame, january, read_files
+
+REQUESTS = "url string, run_date date"
+OUTCOME = ["url", "ok", "attempts", "status", "error_text", "body"]
+
+
+def response(url, attempt, status, body=None, error_text=None, day=4):
+    return url, january(day), attempt, datetime(2026, 1, day), 1, status, error_text, body
+
+
+def test_live_fetch_reads_file_urls_and_returns_failures_as_rows(spark, tmp_path):
+    (tmp_path / "there").write_bytes(b"\x00\xff\r\n")
+    urls = [(tmp_path / "there").as_uri(), (tmp_path / "absent").as_uri(), "not a url"]
+    requests = frame(spark, [(url, january(4)) for url in urls], REQUESTS)
+    found = {row.url: row for row in LiveWeb(2).fetch(requests, FetchPolicy(retries=0)).collect()}
+    assert (found[urls[0]].status, found[urls[0]].body) == (200, b"\x00\xff\r\n")
+    for url in urls[1:]:
+        assert not found[url].ok and found[url].body is None and found[url].error_text
+
+
+def test_live_fetch_passes_settings_on_backs_off_and_asks_only_once(spark, tmp_path):
+    def note(name, entry):
+        with open(tmp_path / name, "a+") as log:
+            print(entry, file=log)
+            log.seek(0)
+            return len(log.readlines())
+
+    def get(url, headers, timeout_s):
+        attempt = note(url, f"{headers['User-Agent']} {timeout_s}")
+        if url == "flaky" and attempt == 1:
+            raise TimeoutError("timed out")
+        return (200, [b"do", b"ne"]) if url == "flaky" and attempt == 3 else (206, [b"part"])
+
+    web = LiveWeb(connections=1, get=get, sleep=lambda seconds: note("waits", seconds))
+    policy = FetchPolicy({"User-Agent": "tester"}, timeout_s=7)
+    requests = frame(spark, [("flaky", january(4)), ("broken", january(4))], REQUESTS)
+    downloads = download(requests, web, policy, str(tmp_path / "bodies"))
+
+    assert_same_rows(
+        downloads.select(OUTCOME),
+        [("flaky", True, 3, 200, None, b"done"), ("broken", False, 4, 206, None, None)],
+    )
+    described = describe_downloads(downloads, policy).select("url", "backoff_s", "n_bytes")
+    assert_same_rows(described, [("flaky", 30, 4), ("broken", 70, None)])
+    assert (tmp_path / "flaky").read_text() == "tester 7\n" * 3
+    assert sorted((tmp_path / "waits").read_text().split()) == ["10", "10", "20", "20", "40"]
+
+
+def test_large_bodies_are_spooled_and_described_like_small_ones(spark, tmp_path):
+    web = LiveWeb(1, lambda url, headers, timeout_s: (200, [b"abc"] * int(url)), max_row_bytes=5)
+    requests = frame(spark, [("1", january(4)), ("9", january(4))], REQUESTS)
+    downloads = download(requests, web, FetchPolicy(), str(tmp_path))
+
+    assert_same_rows(downloads.select("url", "body"), [("1", b"abc"), ("9", None)])
+    assert list(read_files(tmp_path / "spool").values()) == [b"abc" * 9]
+    assert_same_rows(
+        describe_downloads(downloads, FetchPolicy()).select("n_bytes", "sha256"),
+        [(3 * n, hashlib.sha256(b"abc" * n).hexdigest()) for n in (1, 9)],
+    )
+
+
+def test_a_refusal_is_a_status_and_the_request_carries_the_settings(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.get_header("User-agent"), timeout) == ("tester", 7)
+        raise HTTPError(request.full_url, 403, "Forbidden", None, None)
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get("https://a.example/file", {"User-Agent": "tester"}, 7) == (403, [])
+
+
+def test_a_body_that_breaks_off_is_an_error(monkeypatch):
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 10\r\n\r\nhalf")
+    answer = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    answer.begin()
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: answer)
+    _, chunks = http_get("https://a.example/file", {}, 1)
+    with pytest.raises(HTTPException, match="6 bytes early"):
+        list(chunks)
+
+
+def test_recorded_fetch_takes_the_first_success_within_the_retries(spark):
+    log = [
+        response("second", 1, 503, b"busy"),
+        *[response("second", 2, 200, b"right")] * 2,
+        response("second", 3, 200, b"after a success"),
+        response("second", 1, 200, b"another day", day=5),
+        response("empty", 1, 200),
+        response("too late", 4, None, error_text="timed out"),
+        response("too late", 5, 200, b"late"),
+        response("log ends", 1, 204, error_text="no content"),
+    ]
+    web = RecordedWeb(frame(spark, log, schemas.HTTP_RESPONSES))
+    urls = ["second", "empty", "too late", "log ends", "never asked"]
+    requests = frame(spark, [(url, january(4)) for url in urls], REQUESTS)
+
+    assert web.run_dates() == [january(4), january(5)]
+    assert_same_rows(
+        web.fetch(requests, FetchPolicy()).select(OUTCOME),
+        [
+            ("second", True, 2, 200, None, b"right"),
+            ("empty", True, 1, 200, None, b""),
+            ("too late", False, 4, None, "timed out", None),
+            ("log ends", False, 4, None, None, None),
+            ("never asked", False, 4, None, None, None),
+        ],
+    )
+    patient = web.fetch(requests, FetchPolicy(retries=4)).where("url = 'too late'")
+    assert_same_rows(patient.select("attempts", "body"), [(5, b"late")])
