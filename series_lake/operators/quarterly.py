@@ -97,6 +97,40 @@ def growth(points: DataFrame) -> DataFrame:
     )
 
 
+def sector_growth_index(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A chained index per measure and sector, from the geometric mean of its series' changes.
+
+    A series counts in a quarter if it is positive then and in the quarter before, so neither its
+    unit nor its coming and going moves the index. After a quarter without any such series there is
+    nothing to chain to, and the index starts again from 100.
+    """
+    group = ["measure", "sector"]
+    labels = catalog.select("series_id", *group).dropna()
+    change = F.log("value") - F.log(quarters_earlier("value", 1))
+    quarters = (
+        points.withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .join(labels, "series_id")
+        .groupBy(*group, "year", "quarter", "tick")
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count_if(F.col("change") > 0).alias("n_rising"),
+            F.avg("change").alias("change"),
+        )
+    )
+    chain = F.col("tick") - F.row_number().over(Window.partitionBy(*group).orderBy("tick"))
+    so_far = F.sum("change").over(Window.partitionBy(*group, "chain").orderBy("tick"))
+    return quarters.withColumn("chain", chain).select(
+        *group,
+        "year",
+        "quarter",
+        "n_series",
+        "n_rising",
+        (100 * F.expm1("change")).alias("growth_pct"),
+        (100 * F.exp(so_far)).alias("index_value"),
+    )
+
+
 def rolling_mean(points: DataFrame, quarters: int = 4) -> DataFrame:
     """The mean over the trailing calendar quarters. Missing ones shrink ``n_points``."""
     trailing = in_time().rangeBetween(1 - quarters, 0)

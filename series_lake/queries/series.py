@@ -23,6 +23,12 @@ def series_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly.growth(read_points(spark, data_dir))
 
 
+def sector_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A chained quarterly index of each measure in each sector, unmoved by series that come and go."""
+    catalog = read_dataset(spark, data_dir, "series_catalog")
+    return quarterly.sector_growth_index(read_points(spark, data_dir), catalog)
+
+
 def rolling_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing four-quarter mean of every point."""
     return quarterly.rolling_mean(read_points(spark, data_dir))

@@ -39,6 +39,18 @@ def test_growth_and_rolling_mean_never_bridge_a_gap(spark):
     )
 
 
+def test_sector_index_ignores_units_and_newcomers_and_restarts_after_a_gap(spark):
+    rows = quarterly_rows("small", 2020, [1, 2, 8, None, 5, 10])
+    rows += quarterly_rows("newcomer", 2020, [None, 1e6, 1e6]) + quarterly_rows("rate", 2020, [-1, 0, 1])
+    rows += quarterly_rows("unlabelled", 2020, [1, 9])
+    entries = [(name, None, "retail", "pay", None, None) for name in ("small", "newcomer", "rate")]
+    found = quarterly.sector_growth_index(points(spark, rows), frame(spark, entries, schemas.SERIES_CATALOG))
+    assert_same_rows(
+        found.drop("measure", "sector"),
+        [(2020, 2, 1, 1, 100.0, 200.0), (2020, 3, 2, 1, 100.0, 400.0), (2021, 2, 1, 1, 100.0, 200.0)],
+    )
+
+
 def test_all_gaps_are_found_but_only_short_ones_filled(spark):
     last_year = 2**31 - 1
     rows = quarterly_rows("A", 2020, [0, *[None] * 4, 10, *[None] * 5, 1])
