@@ -4,14 +4,21 @@ A table of lines is compact and quick to scan, so the jobs on the whole history
 that read folders can be rerun on restored files.
 """
 
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lake.execution import as_lookup, materialize, spread
-from series_lake.sources.objects import store_objects
+from series_lake.sources.folders import Folder
+from series_lake.sources.object_paths import open_root, path_of
+from series_lake.sources.objects import Batches, replacing, store_objects
 from series_lake.sources.text_files import scan_lines
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 200_000
+_LINES_PER_CHUNK = 1000
 
 
 def numbered_lines(listing: DataFrame, root: str) -> DataFrame:
@@ -34,13 +41,29 @@ def numbered_lines(listing: DataFrame, root: str) -> DataFrame:
 def restore_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write ``object_key, line_no, line`` rows out as text files under their keys.
 
-    A long file is written in pieces by many tasks, so that none has to hold all of it.
+    A long file is written in pieces by many tasks. Lines are joined into short chunks, which stream
+    into their file in order, so no task holds even a piece in memory.
     """
-    pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+    place = ["object_key", "piece"]
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    body = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    keys = ["object_key", "piece"]
-    store_objects(spread(pieces, *keys).groupBy(*keys).agg(body.alias("body")), root)
+    chunks = (
+        lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+        .repartition(*place)
+        .groupBy(*place, F.floor(F.col("line_no") / _LINES_PER_CHUNK).alias("chunk"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("text"))
+        .sortWithinPartitions(*place, "chunk")
+    )
+    root_uri = Folder(lines.sparkSession, root).uri()
+
+    def write_pieces(batches: Batches) -> Batches:
+        files, base = open_root(root_uri)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (key, piece), parts in groupby(rows, itemgetter(*place)):
+            with replacing(files, f"{base}/{path_of(key, piece)}") as stream:
+                stream.writelines(part["text"] for part in parts)
+            yield pa.record_batch({"object_key": [key]})
+
+    chunks.mapInArrow(write_pieces, "object_key string").write.format("noop").mode("append").save()
 
 
 def restore_documents(documents: DataFrame, root: str) -> None:

@@ -10,6 +10,7 @@ import shutil
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -84,6 +85,17 @@ def with_bodies(listing: DataFrame, root: str) -> DataFrame:
     return _read_each(listing, root, lambda file: file.read()).withColumnRenamed("bytes", "body")
 
 
+@contextmanager
+def replacing(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """In a task: a stream whose bytes take the place of the file at ``path`` once all are written."""
+    folder = posixpath.dirname(path)
+    unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
+    files.create_dir(folder)
+    with files.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    files.move(unfinished, path)
+
+
 def _read_each(listing: DataFrame, root: str, read: Callable[[pa.NativeFile], bytes]) -> DataFrame:
     def read_files(batches: Batches) -> Batches:
         files, base = open_root(root_uri)
@@ -111,23 +123,15 @@ def _store(root_uri: str, keep_identical: bool, batches: Batches) -> Batches:
             path = f"{base}/{path_of(row['object_key'], row.get('piece', 0))}"
             with open_body(cell, row.get("spool")) as body:
                 if not (keep_identical and _holds(files, path, body)):
-                    _put(files, path, body)
+                    body.seek(0)
+                    with replacing(files, path) as stream:
+                        shutil.copyfileobj(body, stream)
                 sizes.append(body.size())
             times.append(datetime.now(UTC))
         described = described.append_column("n_bytes", pa.array(sizes, pa.int64()))
         yield described.append_column("stored_at", pa.array(times, pa.timestamp("us")))
 
 
-def _put(files: fs.FileSystem, path: str, body: pa.NativeFile) -> None:
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    body.seek(0)
-    with files.open_output_stream(unfinished, compression=None) as stream:
-        shutil.copyfileobj(body, stream)
-    files.move(unfinished, path)
-
-
 def _holds(files: fs.FileSystem, path: str, body: pa.NativeFile) -> bool:
     if files.get_file_info(path).size != body.size():
         return False

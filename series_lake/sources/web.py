@@ -71,7 +71,7 @@ class LiveWeb:
     connections: int | None = None
     get: Callable[[str, Mapping[str, str], float], tuple[int, Iterable[bytes]]] = http_get
     sleep: Callable[[float], None] = time.sleep
-    max_row_bytes: int = 64 << 20
+    max_row_bytes: int = 8 << 20
 
     def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
         """See :meth:`Web.fetch`. Every action on the result sends the requests again."""

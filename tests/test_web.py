@@ -2,11 +2,13 @@
 
 import hashlib
 import io
+import random
 from datetime import datetime
 from http.client import HTTPException, HTTPResponse
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
+import pyarrow.parquet as pq
 import pytest
 
 from series_lake import schemas
@@ -73,6 +75,14 @@ def test_large_bodies_are_spooled_and_described_like_small_ones(spark, tmp_path)
     )
 
 
+def test_stored_bodies_lie_in_small_row_groups(spark, tmp_path):
+    web = LiveWeb(1, lambda url, headers, timeout_s: (200, [random.Random(url).randbytes(300_000)]))
+    requests = frame(spark, [(str(n), january(4)) for n in range(60)], REQUESTS)
+    download(requests, web, FetchPolicy(), str(tmp_path))
+    (file,) = tmp_path.glob("outcomes/*.parquet")
+    assert pq.read_metadata(file).num_row_groups >= 10
+
+
 def test_a_refusal_is_a_status_and_the_request_carries_the_settings(monkeypatch):
     def refuse(request, timeout):
         assert (request.get_header("User-agent"), timeout) == ("tester", 7)
