@@ -1,0 +1,26 @@
+"""Consecutive numbers for rows, without bringing a group's rows together."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from series_lake.execution import scratch_table
+
+# monotonically_increasing_id() holds the partition above this many bits of row count.
+_ROW_BITS = 33
+
+
+def number_rows(rows: DataFrame, group: Column, *order: Column) -> DataFrame:
+    """Store ``rows`` and return each as the struct ``row`` with its ``number`` in its group, from 0.
+
+    Numbers follow the present partitions, and ``order`` within each, so range-partitioned rows get
+    their rank. Each task counts its own rows; only one count per group and task is summed up. As
+    the counts are stored with the rows, a task that runs again cannot hand out a number twice.
+    """
+    counted = rows.sortWithinPartitions(group, *order).select(
+        F.struct("*").alias("row"), group.alias("group"), F.monotonically_increasing_id().alias("serial")
+    )
+    stored = scratch_table(counted, "numbered").withColumn("task", F.shiftright("serial", _ROW_BITS))
+    runs = stored.groupBy("group", "task").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("group").orderBy("task")) - F.col("size")
+    shifts = scratch_table(runs.select("group", "task", (before - F.col("first")).alias("shift")), "shifts")
+    return stored.join(shifts, ["group", "task"]).select("row", (F.col("serial") + F.col("shift")).alias("number"))
