@@ -4,20 +4,33 @@ Each applies one operator with its production parameters and reports one compact
 page or piece, with digests in place of long values so that runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from series_lake.llm.expressions import single_spaced
+from series_lake.llm.html_extraction import extract_main_text
 from series_lake.llm.line_dedup import remove_repeated_lines
 from series_lake.llm.mixing import Mixture, plan_mix
+from series_lake.llm.packing import cut_pieces, pack_pieces
+from series_lake.llm.personal_data import SEED_RULES, find_personal_data
+from series_lake.llm.quality import QualityRules, assess_quality
+from series_lake.llm.secret_scan import BASE_RULES, scan_secrets
 from series_lake.llm.simhash import SimHash, group_near_copies
+from series_lake.llm.spans import Rule
 from series_lake.llm.substring_dedup import remove_repeated_substrings
+from series_lake.llm.tokens import vocabulary_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=3)
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
+QUALITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+TRAINING_VOCABULARY = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS = 1024
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +38,44 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def quality_rules(tokenizer_dir: str | None = None) -> QualityRules:
+    """The production quality rules, with the vocabularies in ``tokenizer_dir``."""
+    return QualityRules([vocabulary_path(name, tokenizer_dir) for name in QUALITY_VOCABULARIES])
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids that each fit a training sequence."""
+    return cut_pieces(docs, vocabulary_path(TRAINING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that came earlier in the corpus."""
     shortened = remove_repeated_lines(read_documents(spark, data_dir), window=3)
     return shortened.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and the path of the container that held it."""
+    pages = extract_main_text(spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, without the credentials themselves."""
+    return scan_secrets(read_documents(spark, data_dir)).select("doc_id", *_span_report("secrets", BASE_RULES))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, without the data themselves."""
+    return find_personal_data(read_documents(spark, data_dir)).select("doc_id", *_span_report("spans", SEED_RULES))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in 1,024-token sequences, with a checksum of its ids."""
+    pieces = training_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word passages, and a digest of the rest."""
     shortened = remove_repeated_substrings(read_documents(spark, data_dir), window=35)
@@ -38,6 +83,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and token measures, and whether the quality rules keep it."""
+    verdicts = assess_quality(read_documents(spark, data_dir), quality_rules())
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    measures = ("script", "chars_per_token", "byte_fallback_share", "token_entropy")
+    reasons = F.array_join("out_of_band", ",").alias("out_of_band")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", *measures, reasons)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest id among its near copies."""
     groups = group_near_copies(read_documents(spark, data_dir), NEAR_COPIES)
@@ -48,3 +102,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mixture takes from each document."""
     plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIXTURE)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _span_report(column: str, rules: Sequence[Rule]) -> list[Column]:
+    """A count per rule, a digest of the rules' spans, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(column, lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    counts = [F.size(of_kinds(rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in rules]
+    digest = F.sha2(listed(of_kinds(*(rule.kind for rule in rules))), 256)
+    return [*counts, digest.alias("base_sha256"), listed(column).alias("spans")]
