@@ -1,30 +1,36 @@
 """JSON whose shape is not known in advance, read with ``from_json`` one level at a time.
 
 The variant type does not serve here: it accepts trailing text, rejects repeated names and forgets
-the order of fields. Reading a level as ``array<string>`` or ``map<string,string>`` has none of
-these faults, but gives the same text for ``1`` and ``"1"``. So documents are first *marked*: every
-string, names included, gets a quote as its first character. The first character of a marked value
-then tells its type, as it does in JSON itself.
+the order of fields. Reading a level as strings has none of these faults, but gives the same text
+for ``1`` and ``"1"``, rounds numbers and refuses very long names. So documents are first *marked*:
+every string gets a quote as its first character, every number becomes a string of its digits, and
+every name becomes a value. The first character of a marked value then tells its type, as it does
+in JSON itself.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+from series_lake.functions.arrays import in_pairs, let
+
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
+# Spark can check a value of any depth, but cannot return one that is nested over 1,000 deep.
+_READABLE_DEPTH = 500
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = rf'"{_CONTENT}"'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})'
 _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
 
 def is_valid_json(text: Column) -> Column:
-    """Whether the text is exactly one standard JSON value; never null.
+    """Whether the text is exactly one standard JSON value, of any size and depth; never null.
 
-    The parser stops at the end of the first value. To notice trailing text, the document is put
-    in an array before its own digest, which it cannot contain.
+    A list of values would pass inside an array, and a value with further members inside an object.
+    Only a single value passes in both.
     """
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    position = F.array_position(F.from_json(wrapped, "array<string>", _STANDARD), digest)
-    return position.eqNullSafe(2)
+    text = _without_long_strings(text)
+    return _can_be_skipped(text) & _can_be_skipped(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def on_one_line(document: Column) -> Column:
@@ -35,9 +41,13 @@ def on_one_line(document: Column) -> Column:
     return text
 
 
-def mark_strings(document: Column) -> Column:
-    """Prepare a valid document for the functions below."""
-    return F.regexp_replace(F.btrim(document, F.lit(" \t\r\n")), _STRING, r'"\\"$1"')
+def mark(document: Column) -> Column:
+    """Prepare a valid document, or null, for the functions below."""
+    readable = _can_be_skipped(_without_long_strings(document), maxNestingDepth=str(_READABLE_DEPTH))
+    shallow = F.when(readable, document).otherwise(_empty_deep_values(document))
+    text = F.regexp_replace(F.btrim(shallow, F.lit(" \t\r\n")), rf'"({_CONTENT})"', r'"\\"$1"')
+    text = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([-+.\deE]++)', '$1"$2"')
+    return F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})', '$1"":$2,""')
 
 
 def unmark(value: Column) -> Column:
@@ -52,7 +62,8 @@ def elements(value: Column) -> Column:
 
 def members(value: Column) -> Column:
     """The marked ``key`` and ``value`` pairs of an object, in order; null for any other value."""
-    return F.map_entries(F.from_json(F.when(value.startswith("{"), value), "map<string,string>", _STANDARD))
+    parsed = F.from_json(F.when(value.startswith("{"), value), "map<string,string>", _STANDARD)
+    return in_pairs(F.map_values(parsed), lambda name, content: F.struct(name.alias("key"), content.alias("value")))
 
 
 def first_member(pairs: Column | str, name: str, ignore_case: bool = False) -> Column:
@@ -71,3 +82,33 @@ def json_type(value: Column) -> Column:
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _without_long_strings(text: Column) -> Column:
+    """Empty the very long strings that are valid, since the parser's limit on names cannot be raised."""
+    return F.regexp_replace(text, rf'"(?:{_VALID_CHARACTER}{{10000,}}+(?=")|({_CONTENT}))("?)', '"$1$2')
+
+
+def _can_be_skipped(text: Column, **limits: str) -> Column:
+    """Whether the parser gets past the text to a digest of it, which the text itself cannot contain."""
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(',"digest":"'), digest, F.lit('"}'))
+    return F.from_json(wrapped, "digest string", _STANDARD | limits)["digest"].eqNullSafe(F.coalesce(digest, F.lit("")))
+
+
+def _empty_deep_values(document: Column) -> Column:
+    """A valid document with nothing inside the arrays and objects at the last readable level."""
+
+    def walk(state: Column, token: Column) -> Column:
+        opens, closes = (token.isin(*brackets).cast("int") for brackets in ("[{", "]}"))
+        depth = state["depth"] + opens
+        is_cut = (depth == _READABLE_DEPTH) & (opens + closes > 0)
+        cuts = F.when(is_cut, F.array_append(state["cuts"], state["at"] + opens)).otherwise(state["cuts"])
+        return F.struct((depth - closes).alias("depth"), (state["at"] + 1).alias("at"), cuts.alias("cuts"))
+
+    def shorten(tokens: Column) -> Column:
+        cuts = F.aggregate(tokens, F.expr("named_struct('depth', 0, 'at', 0, 'cuts', array(0))"), walk)["cuts"]
+        kept = in_pairs(F.array_append(cuts, F.size(tokens)), lambda start, end: F.slice(tokens, start + 1, end - start))
+        return F.array_join(F.flatten(kept), "")
+
+    return let(F.regexp_extract_all(document, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'), 0), shorten)

@@ -1,9 +1,9 @@
 """Parse population documents, whose shape and field types vary by feed and over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import spread, with_costly_columns
+from series_lake.execution import as_lookup, materialize, spread, with_costly_columns
 from series_lake.functions import json_text
 from series_lake.functions.keys import POPULATION_FILE, feed_of
 from series_lake.functions.numbers import to_integer
@@ -30,11 +30,8 @@ def explode_records(documents: DataFrame) -> DataFrame:
     The records are the elements of the envelope's array or of a top-level array. An object without
     an envelope is one record. Other and invalid documents have none.
     """
-    content, root, envelope = F.col("content"), F.col("root"), F.col("envelope")
-    marked = F.when(json_text.is_valid_json(content), json_text.mark_strings(content))
-    opened = with_costly_columns(documents, root=marked).withColumn(
-        "envelope", json_text.first_member(json_text.members(root), ENVELOPE_FIELD)
-    )
+    root, envelope = F.col("root"), F.col("envelope")
+    opened = _with_root(documents).withColumn("envelope", _envelope(json_text.members(root)))
     records = (
         F.when(envelope.isNotNull(), json_text.elements(envelope["value"]))
         .when(root.startswith("{"), F.array(root))
@@ -48,16 +45,26 @@ def explode_records(documents: DataFrame) -> DataFrame:
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace ``content`` by each record's ``year`` and ``population``, null where unreadable."""
-    year, population = (
-        json_text.unmark(json_text.first_member("fields", name, ignore_case=True)["value"])
-        for name in (YEAR_FIELD, POPULATION_FIELD)
-    )
-    texts = explode_records(documents).withColumns({"year_text": year, "size_text": population})
-    return with_costly_columns(
-        texts,
-        year=to_integer(F.col("year_text")),
-        population=to_integer(F.col("size_text"), "bigint"),
-    ).drop("fields", "year_text", "size_text")
+    return _with_figures(explode_records(documents))
+
+
+def parse_json_lines(lines: DataFrame) -> DataFrame:
+    """``object_key, line_no, year, population`` for the records of files with one value per line.
+
+    A line that is an array gives its elements as items, a blank line gives none, and any other is
+    one item, even if it is broken. If some item of a file has an envelope, the file's records are
+    the elements of its envelopes. Otherwise they are its items.
+    """
+    root, envelope = F.col("root"), F.col("envelope")
+    filled = lines.where(F.col("line").rlike(r"[^ \t]")).withColumnRenamed("line", "content")
+    item = F.explode(F.coalesce(json_text.elements(root), F.array(root))).alias("item")
+    items = _with_root(filled).select("object_key", "line_no", item)
+    items = materialize(items.withColumn("envelope", _envelope(json_text.members(F.col("item")))))
+
+    wrapped = items.where(envelope.isNotNull()).select("object_key", F.lit(True).alias("wrapped")).distinct()
+    records = F.when(F.col("wrapped"), json_text.elements(envelope["value"])).otherwise(F.array("item"))
+    rows = items.join(as_lookup(wrapped), "object_key", "left").withColumn("record", F.explode(records))
+    return _with_figures(rows.select("object_key", "line_no", json_text.members(F.col("record")).alias("fields")))
 
 
 def newest_population(documents: DataFrame) -> DataFrame:
@@ -90,5 +97,28 @@ def profile_fields(documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_root(documents: DataFrame) -> DataFrame:
+    """Add ``root``: the marked ``content``, or null if that is invalid."""
+    content = F.col("content")
+    checked = with_costly_columns(documents, valid=F.when(json_text.is_valid_json(content), content))
+    return with_costly_columns(checked, root=json_text.mark(F.col("valid"))).drop("valid")
+
+
+def _envelope(members: Column) -> Column:
+    return json_text.first_member(members, ENVELOPE_FIELD)
+
+
+def _with_figures(records: DataFrame) -> DataFrame:
+    year, population = (
+        json_text.unmark(json_text.first_member("fields", name, ignore_case=True)["value"])
+        for name in (YEAR_FIELD, POPULATION_FIELD)
+    )
+    return with_costly_columns(
+        records.withColumns({"year_text": year, "size_text": population}),
+        year=to_integer(F.col("year_text")),
+        population=to_integer(F.col("size_text"), "bigint"),
+    ).drop("fields", "year_text", "size_text")
+
+
 def _all_documents(documents: DataFrame) -> DataFrame:
     return snapshot_files(documents, POPULATION_FILE).select("feed", "ingest_date", "content")
