@@ -1,12 +1,15 @@
 """Fetch a table of URLs, from the live web or from a log of recorded responses."""
 
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import date
 from http.client import HTTPException, HTTPResponse
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -64,14 +67,29 @@ def _chunks(response: HTTPResponse) -> Iterator[bytes]:
             raise HTTPException(f"body ended {missing} bytes early")
 
 
+def _map_unordered(function: Callable, items: Iterator, at_once: int) -> Iterator:
+    """The results of ``function`` as they finish, with at most ``at_once`` begun and not yet handed on."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {pool.submit(function, item) for item in islice(items, at_once)}
+        while running:
+            finished, running = wait(running, return_when=FIRST_COMPLETED)
+            yield from (future.result() for future in finished)
+            running |= {pool.submit(function, item) for item in islice(items, len(finished))}
+
+
 @dataclass(frozen=True)
 class LiveWeb:
-    """Sends the requests from the executors, over at most ``connections`` at a time."""
+    """Sends the requests from the executors, over at most ``connections`` at a time.
+
+    Each connection serves up to ``open_requests`` URLs in turn, so it goes on with the others while
+    some wait to be tried again.
+    """
 
     connections: int | None = None
     get: Callable[[str, Mapping[str, str], float], tuple[int, Iterable[bytes]]] = http_get
     sleep: Callable[[float], None] = time.sleep
     max_row_bytes: int = 8 << 20
+    open_requests: int = 16
 
     def fetch(self, requests: DataFrame, policy: FetchPolicy, spool_uri: str | None = None) -> DataFrame:
         """See :meth:`Web.fetch`. Every action on the result sends the requests again."""
@@ -79,24 +97,28 @@ class LiveWeb:
         arrow_schema = to_arrow_schema(columns)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # One row per batch, so that a task holds a single body at a time.
-            for batch in batches:
-                for request in batch.to_pylist():
-                    row = request | self._outcome(request["url"], policy, spool_uri)
-                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
+            connection = threading.Lock()
+
+            def fetch_one(request: dict) -> pa.RecordBatch:
+                row = request | self._outcome(request["url"], policy, spool_uri, connection)
+                return pa.RecordBatch.from_pylist([row], arrow_schema)
+
+            waiting = (request for batch in batches for request in batch.to_pylist())
+            yield from _map_unordered(fetch_one, waiting, self.open_requests)
 
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         return requests.repartition(tasks).mapInArrow(answer, columns)
 
-    def _outcome(self, url: str, policy: FetchPolicy, spool_uri: str | None) -> dict:
+    def _outcome(self, url: str, policy: FetchPolicy, spool_uri: str | None, connection: threading.Lock) -> dict:
         for retry in range(policy.retries + 1):
             if retry:
                 self.sleep(policy.first_wait_s * 2 ** (retry - 1))
             try:
-                status, chunks = self.get(url, policy.headers, policy.timeout_s)
-                if status == HTTP_OK:
-                    body = receive_body(chunks, spool_uri, self.max_row_bytes)
-                    return {"ok": True, "attempts": retry + 1, "status": status, **body}
+                with connection:
+                    status, chunks = self.get(url, policy.headers, policy.timeout_s)
+                    if status == HTTP_OK:
+                        body = receive_body(chunks, spool_uri, self.max_row_bytes)
+                        return {"ok": True, "attempts": retry + 1, "status": status, **body}
                 failure = {"status": status}
             except (OSError, HTTPException, ValueError) as error:
                 failure = {"error_text": str(error)}
@@ -129,13 +151,12 @@ class RecordedWeb:
         ok = F.col("status").eqNullSafe(HTTP_OK)
         body = F.when(ok, F.coalesce("body", F.lit(b"")))
         answer = F.struct("attempt", "status", "error_text", body.alias("body"))
-        # Copies collapse before the shuffle. If the requests are few enough to broadcast, Catalyst
-        # moves the semi-join below the aggregate, and bodies that nobody asked for stay behind too.
+        # Bodies that nobody asked for are dropped before the rest are aggregated.
         deciding = (
             self.responses.where(attempt.between(1, last_attempt) & (ok | (attempt == last_attempt)))
+            .join(requests.select(*keys), keys, "left_semi")
             .groupBy(*keys)
             .agg(F.min_by(answer, attempt).alias("answer"))
-            .join(requests.select(*keys), keys, "left_semi")
             .select(*keys, "answer.*")
         )
         # Bodies compress so well that their size on disk would invite a broadcast.

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import random
+import time
 from datetime import datetime
 from http.client import HTTPException, HTTPResponse
 from types import SimpleNamespace
@@ -130,3 +131,21 @@ def test_recorded_fetch_takes_the_first_success_within_the_retries(spark):
     )
     patient = web.fetch(requests, FetchPolicy(retries=4)).where("url = 'too late'")
     assert_same_rows(patient.select("attempts", "body"), [(5, b"late")])
+
+
+def test_one_connection_serves_other_urls_while_one_waits_to_retry(spark, tmp_path):
+    def get(url, headers, timeout_s):
+        (tmp_path / url).touch()
+        return 200 if url.startswith("good") or (tmp_path / "waited").exists() else 503, []
+
+    def wait_for_the_others(seconds):
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.iterdir())) < len(urls) and time.monotonic() < deadline:
+            time.sleep(0.01)
+        if time.monotonic() < deadline:
+            (tmp_path / "waited").touch()
+
+    urls = ["busy1", "busy2", *(f"good{number}" for number in range(50))]
+    requests = frame(spark, [(url, january(4)) for url in urls], REQUESTS)
+    found = LiveWeb(1, get, wait_for_the_others).fetch(requests, FetchPolicy(retries=1))
+    assert_same_rows(found.select("url", "ok", "attempts"), [(url, True, 1 + url.startswith("busy")) for url in urls])
