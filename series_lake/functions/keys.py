@@ -7,6 +7,7 @@ from series_lake.functions.text import after_first
 
 # The marker that ends a key's feed, and the files that the jobs read.
 MARKER = "ingest_dt="
+DATA_FILE_PREFIX = "pr.data."
 HISTORY_FILE = "pr.data.1.AllData"
 RECENT_FILE = "pr.data.0.Current"
 POPULATION_FILE = "population.json"

@@ -1,5 +1,7 @@
 """The manifest, which holds one row per landed object, and its agreement with the store."""
 
+from time import time_ns
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,13 @@ ENTRY_COLUMNS = ["source_path", "status", "notes", "env", "updated_at"]
 
 
 def manifest_rows(objects: DataFrame, address: str, producer: str, env: str, updated_at: Column) -> DataFrame:
-    """One write per object of the store at ``address``. Their times alone put them in order."""
+    """One write per object of the store at ``address``.
+
+    Their ``seq`` is the moment of this call in nanoseconds, so of two writes with the same
+    ``updated_at`` the later one wins.
+    """
     return objects.select(
-        F.lit(0).cast("bigint").alias("seq"),
+        F.lit(time_ns()).cast("bigint").alias("seq"),
         F.concat(F.lit(address), "object_key").alias("source_path"),
         F.lit(SUCCESS).alias("status"),
         F.lit(producer).alias("notes"),

@@ -63,9 +63,9 @@ def lines_of(lines: DataFrame, files: DataFrame, *names: str) -> DataFrame:
 
 def snapshot_lines(lines: DataFrame, *names: str) -> DataFrame:
     """The lines of the named files in every snapshot, with feed, ingest date and name."""
-    if lines.isStreaming:
-        return snapshot_files(lines, *names)
-    return lines_of(lines, snapshot_files(file_keys(lines), *names), *names)
+    if not lines.isStreaming:
+        lines = spread(ending_in(lines, *names), stretch_of_file())
+    return snapshot_files(lines, *names)
 
 
 def newest_release(lines: DataFrame, name: str = HISTORY_FILE) -> DataFrame:

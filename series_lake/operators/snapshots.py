@@ -59,17 +59,23 @@ def latest_snapshots(objects: DataFrame) -> DataFrame:
 
 
 def choose_newest(
-    objects: DataFrame, name: str, other_kind: str | None = None, expected_feeds: Sequence[str] = ()
+    objects: DataFrame,
+    name: str,
+    other_kind: str | None = None,
+    expected_feeds: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per feed, the ``object_key`` of the file ``name`` in its newest folder, or else a ``problem``.
 
     An older copy is never chosen, as it would pass stale figures off as new. Feeds that hold a file
     called ``other_kind`` and have never held ``name`` are of another kind and are left out.
-    The ``expected_feeds`` get a row even if they have no key at all.
+    The ``expected_feeds`` get a row even if they have no key at all. The columns in ``keep`` are
+    those of the chosen file, and null where there is none.
     """
-    objects = objects.select("object_key")
+    objects = objects.select("object_key", *keep)
     for feed in expected_feeds:
-        objects = objects.union(objects.sparkSession.range(0, 1, 1, 1).select(F.lit(feed + keys.MARKER)))
+        stub = objects.sparkSession.range(0, 1, 1, 1).select(F.lit(feed + keys.MARKER).alias("object_key"))
+        objects = objects.unionByName(stub, allowMissingColumns=True)
     key = F.col("object_key")
     is_wanted = key == F.concat("prefix", F.lit(name))
     is_other = key.endswith(f"/{other_kind}") if other_kind else F.lit(False)
@@ -81,6 +87,7 @@ def choose_newest(
             F.max("ingest_date").alias("ingest_date"),
             F.max(F.when(is_wanted, F.col("ingest_date"))).alias("last_held"),
             F.bool_or(is_other).alias("holds_other"),
+            *(F.max_by(column, F.when(is_wanted, F.col("ingest_date"))).alias(column) for column in keep),
         )
     )
     problem = F.when(F.col("ingest_date").isNull(), "no_dated_folder").when(
@@ -93,6 +100,7 @@ def choose_newest(
             "object_key"
         ),
         problem.alias("problem"),
+        *(F.when(problem.isNull(), F.col(column)).alias(column) for column in keep),
     )
 
 

@@ -8,9 +8,11 @@ from series_lake.functions.keys import POPULATION_FILE, landing_key
 from series_lake.operators.population_documents import normalize_json
 from series_lake.plans.ingest import RunDates, feed_runs, land
 from series_lake.plans.lake import Lake
+from series_lake.sources.object_paths import is_storable
 from series_lake.sources.web import FetchPolicy, Web
 
 PRODUCER = "api_snapshot"
+JSON_CONTENT_TYPE = "application/json"
 
 
 def snapshot_apis(
@@ -23,22 +25,25 @@ def snapshot_apis(
     """Fetch, validate, land and record every API feed; return one receipt per feed and day.
 
     Only valid JSON lands, on one line, so an error page never becomes a feed's newest snapshot.
+    A feed whose key cannot be a path fails alone, as ``unstorable_key``.
     Running a day again replaces its documents and manifest rows.
     """
     answers = normalize_json(web.fetch(feed_runs(feeds, "api", run_dates), policy))
-    valid = F.col("document").isNotNull()
-    status = F.when(valid, "ok").when(F.col("ok"), "invalid_json").otherwise("fetch_failed")
     key = landing_key("feed", "run_date", F.lit(POPULATION_FILE))
+    valid = F.col("document").isNotNull()
+    lands = valid & is_storable(key)
+    status = F.when(lands, "ok").when(valid, "unstorable_key")
+    status = status.when(F.col("ok"), "invalid_json").otherwise("fetch_failed")
     receipts = materialize(
         answers.select(
             "feed",
             "run_date",
             status.alias("status"),
             F.lit(lake.env).alias("env"),
-            F.when(valid, key).alias("object_key"),
-            "document",
+            F.when(lands, key).alias("object_key"),
+            F.when(lands, F.col("document")).alias("document"),
         )
     )
     body = F.col("document").cast("binary").alias("body")
-    land(receipts.where(valid).select("object_key", body), lake, PRODUCER)
+    land(receipts.where(valid).select("object_key", body), lake, PRODUCER, content_type=JSON_CONTENT_TYPE)
     return receipts

@@ -14,7 +14,8 @@ from series_lake.operators.manifest import ENTRY_COLUMNS, current_entries, repai
 from series_lake.plans.lake import Lake, store_address
 from series_lake.plans.problems import report_problems
 from series_lake.sources.archive import numbered_lines
-from series_lake.sources.objects import list_objects, with_checksums
+from series_lake.sources.listing import list_objects
+from series_lake.sources.objects import with_checksums
 from series_lake.sources.tables import read_table, write_table
 
 EXPIRED_KEYS_TABLE = "expired_keys"

@@ -1,6 +1,6 @@
 """Rebuild the processed tables from the newest landed snapshot of every feed.
 
-Both jobs take the ``inventory`` that ``list_objects`` gives for the lake's landing root.
+The jobs take the ``inventory`` of the lake's landing root that ``list_newest`` or ``list_objects`` gives.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import materialize, run_together
 from series_lake.functions.json_text import is_valid_json
-from series_lake.functions.keys import HISTORY_FILE, POPULATION_FILE, feed_of
+from series_lake.functions.keys import DATA_FILE_PREFIX, HISTORY_FILE, POPULATION_FILE, feed_of
 from series_lake.functions.text import decode_utf8
+from series_lake.operators.code_files import parse_code_lines
 from series_lake.operators.observations import COLUMNS
-from series_lake.operators.population_documents import parse_documents
+from series_lake.operators.population_documents import parse_documents, parse_json_lines
 from series_lake.operators.series_files import parse_lines
-from series_lake.operators.snapshots import choose_newest
+from series_lake.operators.snapshots import choose_newest, latest_snapshots, regular_objects
 from series_lake.plans.lake import Lake
 from series_lake.plans.problems import report_problems
+from series_lake.sources.archive import number_lines, numbered_lines
 from series_lake.sources.objects import with_bodies
-from series_lake.sources.tables import write_yearly_table
-from series_lake.sources.text_files import scan_lines
+from series_lake.sources.tables import write_table, write_yearly_table
+from series_lake.sources.text_files import scan_lines, scan_ranges, split_ranges
 
 OBSERVATIONS_TABLE = "observations"
 POPULATION_TABLE = "population"
+CODES_TABLE = "codes"
+
+_FILE = ("path", "size_bytes")
 
 
 class Loaded(NamedTuple):
@@ -38,10 +43,9 @@ def load_observations(
     inventory: DataFrame, lake: Lake, file_name: str = HISTORY_FILE, keep_header: bool = False
 ) -> Loaded:
     """Replace the observation table by the data lines of each feed's newest series file."""
-    chosen = materialize(choose_newest(inventory, file_name, other_kind=POPULATION_FILE))
-    lines = scan_lines(inventory.join(chosen, "object_key", "left_semi"), lake.landing)
-    feed = feed_of(F.col("object_key")).alias("feed")
-    rows = parse_lines(lines.select(feed, "line"), keep_header).select("feed", *COLUMNS)
+    chosen = materialize(choose_newest(inventory, file_name, POPULATION_FILE, keep=_FILE))
+    lines = scan_lines(_files(chosen), lake.landing)
+    rows = parse_lines(lines.select("feed", "line"), keep_header).select("feed", *COLUMNS)
     return _replace_table(rows, chosen, lake, OBSERVATIONS_TABLE)
 
 
@@ -49,14 +53,46 @@ def load_population(
     inventory: DataFrame, lake: Lake, file_name: str = POPULATION_FILE, expected_feeds: Sequence[str] = ()
 ) -> Loaded:
     """Replace the population table by the records of each feed's newest document."""
-    chosen = materialize(choose_newest(inventory, file_name, HISTORY_FILE, expected_feeds))
-    files = with_bodies(inventory.join(chosen, "object_key").select("feed", "path"), lake.landing)
+    chosen = materialize(choose_newest(inventory, file_name, HISTORY_FILE, expected_feeds, _FILE))
+    files = with_bodies(_files(chosen), lake.landing)
     documents = materialize(files.select("feed", decode_utf8(F.col("body")).alias("content")))
     invalid = documents.where(~is_valid_json(F.col("content")))
     feeds = chosen.select("feed", "problem").union(invalid.select("feed", F.lit("invalid_document")))
     return _replace_table(parse_documents(documents), feeds, lake, POPULATION_TABLE)
 
 
+def load_population_lines(
+    inventory: DataFrame, lake: Lake, file_name: str = POPULATION_FILE, expected_feeds: Sequence[str] = ()
+) -> Loaded:
+    """The same for files with one JSON value per line, where a broken line spoils no other.
+
+    Each row also has the ``line_no`` of its record.
+    """
+    chosen = materialize(choose_newest(inventory, file_name, HISTORY_FILE, expected_feeds, _FILE))
+    records = parse_json_lines(numbered_lines(_files(chosen), lake.landing))
+    rows = records.select(feed_of(F.col("object_key")).alias("feed"), "line_no", "year", "population")
+    return _replace_table(rows, chosen, lake, POPULATION_TABLE)
+
+
+def load_code_files(inventory: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the lookup table by the registers and code lists in each feed's newest folder.
+
+    These are all its files but the data files. Each is read by its own header, into one row per
+    line and column; see :func:`~series_lake.operators.code_files.parse_code_lines`.
+    """
+    newest = regular_objects(inventory).join(latest_snapshots(inventory), ["feed", "ingest_date"], "left_semi")
+    files = newest.where(~F.col("name").startswith(DATA_FILE_PREFIX)).select("object_key", *_FILE)
+    ranges = scan_ranges(materialize(files), lake.landing).drop(*_FILE)
+    lines = split_ranges(ranges.withColumn("is_text", F.is_valid_utf8(F.col("bytes").cast("string"))))
+    cells = parse_code_lines(number_lines(lines))
+    file = "feed", F.col("ingest_date").alias("run_date"), "name"
+    return write_table(regular_objects(cells).select(*file, *cells.drop("object_key").columns), lake.table(CODES_TABLE))
+
+
+def _files(chosen: DataFrame) -> DataFrame:
+    return chosen.where(F.col("problem").isNull()).select("feed", "object_key", *_FILE)
+
+
 def _replace_table(rows: DataFrame, feeds: DataFrame, lake: Lake, table: str) -> Loaded:
     written, skipped = run_together(
         rows.sparkSession,

@@ -12,6 +12,7 @@ from series_lake.functions.keys import landing_key
 from series_lake.operators.listings import FILE_PATTERN, plan_downloads, with_listed_names
 from series_lake.plans.ingest import RunDates, download, feed_runs, land
 from series_lake.plans.lake import Lake
+from series_lake.sources.object_paths import is_storable
 from series_lake.sources.web import FetchPolicy, Web
 
 PRODUCER = "directory_mirror"
@@ -54,7 +55,8 @@ def fetch_directories(
     policy = FetchPolicy(options.headers, options.file_timeout_s, options.retries)
     files = download(requests, web, policy, staging)
 
-    failures = files.where(~F.col("ok")).groupBy(*_RUN).agg(F.count("*").alias("n_failed"))
+    failed = ~F.col("ok") | ~is_storable(F.col("object_key"))
+    failures = files.where(failed).groupBy(*_RUN).agg(F.count("*").alias("n_failed"))
     runs = materialize(
         listings.join(failures, _RUN, "left").select(
             *_RUN, "names", (F.col("ok") & F.col("n_failed").isNull()).alias("ok")
@@ -73,8 +75,12 @@ def mirror_directories(
 ) -> DataFrame:
     """Land a full snapshot of every directory feed, and return one receipt per feed and day.
 
-    A feed lands all of its files or none, so a failed download never leaves half a snapshot, and
-    never holds up another feed. Running a day again replaces its files and manifest rows.
+    A feed lands all of its files or none, so neither a failed download nor a key that cannot be a
+    path leaves half a snapshot or holds up another feed.
+
+    Running a day again replaces its files and manifest rows. A file that the office has withdrawn
+    in between stays in that day's folder and in the manifest, as a record of what was published;
+    the receipt counts only the files of its own run.
     """
     with staging_folder(feeds.sparkSession, "downloads") as staging:
         runs, files = fetch_directories(feeds, run_dates, web, options, staging)

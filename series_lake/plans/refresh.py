@@ -10,8 +10,8 @@ from series_lake.execution import as_lookup, run_together
 from series_lake.operators.best_year import best_year
 from series_lake.operators.enrichment import enrich_by_year
 from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
-from series_lake.plans.load import load_observations, load_population
-from series_lake.sources.objects import list_objects
+from series_lake.plans.load import load_observations, load_population, load_population_lines
+from series_lake.sources.listing import list_newest
 from series_lake.sources.reports import BEST_YEAR, JOINED, Report, write_report
 
 
@@ -30,6 +30,7 @@ def refresh_reports(
     population_feed: str = NATIONAL_POPULATION_FEED,
     single_file: bool = False,
     allow_empty: bool = False,
+    json_lines: bool = False,
 ) -> Published:
     """Publish the best-year and joined reports of ``run_date`` from the newest snapshots.
 
@@ -37,15 +38,17 @@ def refresh_reports(
     target, so after a stop the job is simply run again. Other days' reports are never touched.
 
     A landing root without any object is most likely a wrong path. Unless ``allow_empty`` is set,
-    that is an error, raised before the tables are replaced.
+    that is an error, raised before the tables are replaced. ``json_lines`` says that population
+    files hold one JSON value per line.
     """
-    inventory = list_objects(spark, lake.landing)
+    inventory = list_newest(spark, lake.landing)
     if not allow_empty and inventory.isEmpty():
         raise FileNotFoundError(f"Nothing has landed in {lake.landing}")
+    load_figures = load_population_lines if json_lines else load_population
     series, population = run_together(
         spark,
         lambda: load_observations(inventory, lake),
-        lambda: load_population(inventory, lake, expected_feeds=[population_feed]),
+        lambda: load_figures(inventory, lake, expected_feeds=[population_feed]),
     )
     figures = population.rows.where(F.col("feed") == population_feed)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from series_lake.execution import scratch_folder
 from series_lake.operators import fetch_log
 from series_lake.operators.listings import plan_downloads
+from series_lake.plans import load
 from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.daily import PopulationIngestFailed, run_day
 from series_lake.plans.housekeeping import archive_series_files, take_inventory
@@ -18,6 +19,7 @@ from series_lake.plans.lake import Lake
 from series_lake.plans.mirror import fetch_listings, mirror_directories
 from series_lake.plans.sync import sync_directories
 from series_lake.sources.datasets import read_dataset
+from series_lake.sources.listing import list_newest
 from series_lake.sources.reports import BEST_YEAR
 from series_lake.sources.tables import empty_table
 from series_lake.sources.web import FetchPolicy, RecordedWeb
@@ -66,6 +68,12 @@ def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_series_files(spark, _mirrored_lake(spark, data_dir))
 
 
+def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror every directory, then load the newest registers and code lists into one lookup table."""
+    lake = _mirrored_lake(spark, data_dir)
+    return load.load_code_files(list_newest(spark, lake.landing), lake)
+
+
 def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync every directory day after day, storing only new and changed files."""
     feeds, web = _sources(spark, data_dir)

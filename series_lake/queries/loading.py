@@ -15,7 +15,7 @@ from series_lake.plans.merge import merge_release
 from series_lake.sources import reports
 from series_lake.sources.archive import restore_documents, restore_lines
 from series_lake.sources.datasets import read_dataset
-from series_lake.sources.objects import list_objects
+from series_lake.sources.listing import list_newest
 from series_lake.sources.tables import write_yearly_table
 
 REPORT_DATE = date(2026, 1, 3)
@@ -25,14 +25,14 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each feed's newest series file into the year-partitioned observation table."""
     lake = Lake.scratch(spark)
     restore_lines(read_dataset(spark, data_dir, "series_lines"), lake.landing)
-    return load.load_observations(list_objects(spark, lake.landing), lake).rows
+    return load.load_observations(list_newest(spark, lake.landing), lake).rows
 
 
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each feed's newest JSON document into the year-partitioned population table."""
     lake = Lake.scratch(spark)
     restore_documents(read_dataset(spark, data_dir, "population_docs"), lake.landing)
-    return load.load_population(list_objects(spark, lake.landing), lake).rows
+    return load.load_population(list_newest(spark, lake.landing), lake).rows
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

@@ -4,8 +4,12 @@ A table of lines is compact and quick to scan, so the jobs on the whole history
 that read folders can be rerun on restored files.
 """
 
+import posixpath
+import uuid
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,60 +17,105 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import as_lookup, materialize, spread
 from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import open_root, path_of
+from series_lake.sources.object_paths import UNFINISHED, open_root, path_of
 from series_lake.sources.objects import Batches, replacing, store_objects
 from series_lake.sources.text_files import scan_lines
 
 LINES_PER_PIECE = 200_000
 _LINES_PER_CHUNK = 1000
+_PLACE = ["object_key", "piece"]
 
 
 def numbered_lines(listing: DataFrame, root: str) -> DataFrame:
-    """``object_key, line_no, line`` for the listed text files, with lines numbered from 1.
+    """``object_key, line_no, line`` for the listed text files, with lines numbered from 1."""
+    return number_lines(scan_lines(listing, root).select("object_key", "start", "row_id", "line"))
 
-    Each split numbers its own lines, and a table with a row per split says how many come before.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the ``start`` and ``row_id`` of scanned lines by their ``line_no``.
+
+    Each range numbers its own lines, and a table with a row per range says how many come before.
     """
-    # Row ids depend on how the scan was planned, so they are fixed before they are used twice.
-    lines = materialize(scan_lines(listing, root))
-    splits = lines.groupBy("object_key", "split").agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_id")
-    )
-    last_line = F.sum("n_lines").over(Window.partitionBy("object_key").orderBy("split"))
-    shifts = splits.select("object_key", "split", (last_line - F.col("last_id")).alias("shift"))
-    return lines.join(as_lookup(shifts), ["object_key", "split"]).select(
-        "object_key", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
-    )
+    lines = materialize(lines)
+    ranges = lines.groupBy("object_key", "start").count()
+    before = F.sum("count").over(Window.partitionBy("object_key").orderBy("start")) - F.col("count")
+    shifts = ranges.select("object_key", "start", (before + 1).alias("shift"))
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    others = lines.drop("object_key", "start", "row_id").columns
+    return lines.join(as_lookup(shifts), ["object_key", "start"]).select("object_key", line_no, *others)
 
 
-def restore_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write ``object_key, line_no, line`` rows out as text files under their keys.
+def restore_lines(
+    lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE, content_type: str | None = None
+) -> None:
+    """Write ``object_key, line_no, line`` rows out as text files, one file per key.
 
-    A long file is written in pieces by many tasks. Lines are joined into short chunks, which stream
-    into their file in order, so no task holds even a piece in memory.
+    On a mounted file system many tasks write a long file, each its piece at the right offset, and
+    the file takes its name when all are done. Arrow cannot write at an offset on other stores, so
+    there one task streams each file. Either way lines are joined into short chunks first, and no
+    task holds even a piece in memory.
     """
-    place = ["object_key", "piece"]
+    root_uri = Folder(lines.sparkSession, root).uri()
+    at_offsets = root_uri.startswith("file:")
+    lines = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece) if at_offsets else F.lit(0))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     chunks = (
-        lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-        .repartition(*place)
-        .groupBy(*place, F.floor(F.col("line_no") / _LINES_PER_CHUNK).alias("chunk"))
+        lines.repartition(*_PLACE)
+        .groupBy(*_PLACE, F.floor(F.col("line_no") / _LINES_PER_CHUNK).alias("chunk"))
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("text"))
-        .sortWithinPartitions(*place, "chunk")
+        .join(_piece_offsets(lines), _PLACE, "left")
+        .sortWithinPartitions(*_PLACE, "chunk")
     )
-    root_uri = Folder(lines.sparkSession, root).uri()
-
-    def write_pieces(batches: Batches) -> Batches:
-        files, base = open_root(root_uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (key, piece), parts in groupby(rows, itemgetter(*place)):
-            with replacing(files, f"{base}/{path_of(key, piece)}") as stream:
-                stream.writelines(part["text"] for part in parts)
-            yield pa.record_batch({"object_key": [key]})
-
-    chunks.mapInArrow(write_pieces, "object_key string").write.format("noop").mode("append").save()
+    run = uuid.uuid4()
+    in_pieces = chunks.mapInArrow(partial(_write_pieces, root_uri, run, content_type), "object_key string")
+    # The shuffle also makes the renaming wait for every piece.
+    finished = in_pieces.distinct().mapInArrow(partial(_finish_files, root_uri, run), "object_key string")
+    finished.write.format("noop").mode("append").save()
 
 
 def restore_documents(documents: DataFrame, root: str) -> None:
     """Write ``object_key, content`` rows out as files under their keys."""
     body = F.col("content").cast("binary")
     store_objects(spread(documents, "object_key").select("object_key", body.alias("body")), root)
+
+
+def _piece_offsets(lines: DataFrame) -> DataFrame:
+    """The byte ``offset`` of each piece of the files that have more than one."""
+    file = Window.partitionBy("object_key")
+    pieces = lines.groupBy(*_PLACE).agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    offset = F.sum("size").over(file.orderBy("piece")) - F.col("size")
+    counted = pieces.select(*_PLACE, offset.alias("offset"), F.count("*").over(file).alias("n_pieces"))
+    return counted.where("n_pieces > 1").drop("n_pieces")
+
+
+def _write_pieces(root_uri: str, run: uuid.UUID, content_type: str | None, batches: Batches) -> Batches:
+    files, base = open_root(root_uri)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (key, offset), chunks in groupby(rows, itemgetter("object_key", "offset")):
+        path, texts = f"{base}/{path_of(key)}", map(itemgetter("text"), chunks)
+        if offset is None:
+            with replacing(files, path, content_type) as stream:
+                stream.writelines(texts)
+            continue
+        shared = _shared_file(path, run)
+        shared.parent.mkdir(parents=True, exist_ok=True)
+        shared.touch()
+        with shared.open("r+b") as stream:
+            stream.seek(offset)
+            stream.writelines(texts)
+        yield pa.record_batch({"object_key": [key]})
+
+
+def _finish_files(root_uri: str, run: uuid.UUID, batches: Batches) -> Batches:
+    _, base = open_root(root_uri)
+    for batch in batches:
+        for key in batch["object_key"].to_pylist():
+            path = f"{base}/{path_of(key)}"
+            # An earlier attempt of this task may have renamed it already.
+            if (shared := _shared_file(path, run)).exists():
+                shared.replace(path)
+        yield batch
+
+
+def _shared_file(path: str, run: uuid.UUID) -> Path:
+    return Path(posixpath.dirname(path), f"{UNFINISHED}{uuid.uuid5(run, path).hex}")

@@ -1,8 +1,7 @@
 """How object keys map to file paths and back.
 
-Ordinary keys are their own paths. Keys come from web pages and feed lists, so whatever could leave
-the root or act as a glob pattern is percent-encoded. A large text object may be stored as several
-pieces of whole lines: piece 0 lies at the key's path and the others beside it, with a suffix.
+A key is its own path, spaces, percent signs and all scripts included. Keys come from web pages and
+feed lists, though, so a segment that could leave the root or cannot be a file name is escaped.
 """
 
 import re
@@ -12,37 +11,31 @@ from pyarrow import fs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from series_lake.functions.text import after_first
+UNFINISHED = ".unfinished-"
 
-_PIECE = ";piece="
-_EMPTY_OR_DOT_SEGMENT = re.compile(r"(?<![^/])(?:/|\.(?=\.?(?:/|$)))|/$")
+_MAX_NAME_BYTES = 255
+# Leaves room for the root within the 4,096 bytes that a path may have.
+_MAX_KEY_BYTES = 3072
+# An escaped segment is percent-encoded. Its last part follows "%=", and each earlier one "%+".
+_RESERVED_SEGMENT = re.compile(rf"\.{{0,2}}\Z|%[=+]|{re.escape(UNFINISHED)}|[^\0]*\0")
+_ESCAPED_SEGMENT = re.compile(r"(?<![^/])(?:%\+[^/]*/)*%=[^/]*")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def path_of(key: str, piece: int = 0) -> str:
+def path_of(key: str) -> str:
     """The path of an object, relative to the root."""
-    path = _EMPTY_OR_DOT_SEGMENT.sub(lambda found: f"%{ord(found[0]):02X}", quote(key, safe="/="))
-    return f"{path}{_PIECE}{piece}" if piece else path
+    return "/".join(map(_escape, key.split("/")))
 
 
 def key_of(path: str) -> str:
-    """The key of the object that a relative path belongs to."""
-    return unquote(path.partition(_PIECE)[0])
+    """The key of the object at a relative path."""
+    return _ESCAPED_SEGMENT.sub(lambda found: unquote("".join(part[2:] for part in found[0].split("/"))), path)
 
 
-def scanned_key(root_uri: str) -> Column:
-    """In a Spark file scan below ``root_uri``, the key of the object that a row came from."""
-    root = urlsplit(root_uri)
-    uri = F.col("_metadata.file_path")
-    path = F.substring_index(after_first(uri, f"{root.netloc}{root.path}/"), _PIECE, 1)
-    # The scan percent-encodes the path once more.
-    return F.when(uri.contains("%"), _unquote(_unquote(path))).otherwise(path)
-
-
-def piece_of(path: Column | str) -> Column:
-    """The number of the piece that lies at a path."""
-    suffix = F.regexp_extract(path, rf"{_PIECE}(-?\d+)$", 1)
-    return F.coalesce(suffix.try_cast("bigint"), F.lit(0))
+def is_storable(key: Column) -> Column:
+    """Whether file systems take the key as a path: it has no NUL and no overlong part."""
+    fits = F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= _MAX_NAME_BYTES)
+    return fits & (F.octet_length(key) <= _MAX_KEY_BYTES) & ~key.contains("\0")
 
 
 def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
@@ -54,5 +47,9 @@ def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root._replace(scheme=scheme).geturl())
 
 
-def _unquote(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _escape(segment: str) -> str:
+    if not _RESERVED_SEGMENT.match(segment) and len(segment.encode()) <= _MAX_NAME_BYTES:
+        return segment
+    encoded, width = quote(segment), _MAX_NAME_BYTES - 2
+    *earlier, last = (encoded[start : start + width] for start in range(0, len(encoded) + 1, width))
+    return "".join(f"%+{part}/" for part in earlier) + f"%={last}"

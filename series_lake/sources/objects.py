@@ -1,14 +1,12 @@
-"""A folder tree used as an object store, written and listed by the executors.
+"""A folder tree used as an object store, written and read by the executors.
 
-Spark has no sink for files with given names, and its ``binaryFile`` source overlooks empty files,
-so tasks do both through Arrow's file systems.
+Spark has no sink for files with given names, so tasks use Arrow's file systems.
 """
 
 import hashlib
 import posixpath
 import shutil
 import uuid
-from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -16,115 +14,104 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from series_lake.execution import materialize, scratch_table
+from series_lake.execution import materialize
 from series_lake.sources.bodies import open_body
 from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import key_of, open_root, path_of
-
-_UNFINISHED = ".unfinished-"
-_LISTING_FAN_OUT = 32
-_LISTING_PASSES = 4
-_FILES_PER_BATCH = 16
-_ENTRY_DDL = "path string, object_key string, size_bytes bigint, last_modified timestamp_ntz"
-_ENTRY = pa.schema(
-    {
-        "path": pa.string(),
-        "object_key": pa.string(),
-        "size_bytes": pa.int64(),
-        "last_modified": pa.timestamp("us"),
-    }
-)
+from series_lake.sources.object_paths import UNFINISHED, open_root, path_of
+
+_BYTES_PER_BATCH = 4 << 20
+_FEWEST_BYTES_PER_TASK = 1 << 20
+_MOST_BYTES_PER_TASK = 128 << 20
+_OPEN_COST_BYTES = 8 << 10
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def store_objects(objects: DataFrame, root: str, keep_identical: bool = False) -> DataFrame:
-    """Store each ``body`` or ``spool`` byte for byte under its ``object_key`` (and ``piece``, if given).
+def store_objects(
+    objects: DataFrame, root: str, keep_identical: bool = False, content_type: str | None = None
+) -> DataFrame:
+    """Store each ``body`` or ``spool`` byte for byte under its ``object_key``.
 
     A file appears under its key only when it is whole, so retried tasks do no harm. An earlier
-    object is replaced, unless it has the same bytes and ``keep_identical`` is set. Returns the
-    rows with ``n_bytes`` and ``stored_at`` in place of ``body``, once all are stored.
+    object is replaced, unless it has the same bytes and ``keep_identical`` is set. Stores that keep
+    a ``content_type`` are given it. Returns the rows with ``n_bytes`` and ``stored_at`` in place of
+    ``body``, once all are stored.
     """
     receipt = StructType.fromDDL("n_bytes bigint, stored_at timestamp_ntz")
     schema = StructType([*objects.drop("body").schema, *receipt])
     root_uri = Folder(objects.sparkSession, root).uri()
-    return materialize(objects.mapInArrow(partial(_store, root_uri, keep_identical), schema))
-
-
-def list_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """One row per stored file: ``path``, ``object_key``, ``size_bytes`` and ``last_modified``.
-
-    Paths and keys are relative to ``root``, also when only one ``folder`` of it is listed.
-
-    A task walks down until the tree branches widely, then hands the branches to the next pass.
-    So the walk spreads over the cluster wherever the files are, even if one feed has most of them.
-    The listing is taken once, so all steps that use it see the same files.
-    """
-    root_uri = Folder(spark, root).uri()
-    cores = spark.sparkContext.defaultParallelism
-    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": folder}], _ENTRY), _ENTRY_DDL)
-    for _ in range(_LISTING_PASSES - 1):
-        entries = entries.mapInArrow(partial(_walk, root_uri, _LISTING_FAN_OUT), _ENTRY_DDL)
-        entries = entries.repartition(cores, "path")
-    entries = entries.mapInArrow(partial(_walk, root_uri, float("inf")), _ENTRY_DDL)
-    return scratch_table(entries, "listing")
+    return materialize(objects.mapInArrow(partial(_store, root_uri, keep_identical, content_type), schema))
 
 
 def with_checksums(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``sha256`` of each listed file, which is read in small blocks."""
-    digests = _read_each(listing, root, _sha256)
+    digests = read_each(listing, root, lambda file, _: _sha256(file), F.col("size_bytes"))
     return digests.withColumn("sha256", F.col("bytes").cast("string")).drop("bytes")
 
 
 def with_bodies(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``body`` of each listed file, for documents that only make sense whole."""
-    return _read_each(listing, root, lambda file: file.read()).withColumnRenamed("bytes", "body")
+    bodies = read_each(listing, root, lambda file, _: file.read(), F.col("size_bytes"))
+    return bodies.withColumnRenamed("bytes", "body")
 
 
-@contextmanager
-def replacing(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """In a task: a stream whose bytes take the place of the file at ``path`` once all are written."""
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
-    files.move(unfinished, path)
+def read_each(
+    rows: DataFrame, root: str, read: Callable[[pa.NativeFile, dict], bytes], size: Column
+) -> DataFrame:
+    """Add the ``bytes`` that ``read`` takes from the file at each row's ``path``.
 
+    A listing is tiny next to its files, so its own partitions say nothing about the work. The number
+    of tasks follows the total of ``size``, the bytes to read per row.
+    """
 
-def _read_each(listing: DataFrame, root: str, read: Callable[[pa.NativeFile], bytes]) -> DataFrame:
     def read_files(batches: Batches) -> Batches:
         files, base = open_root(root_uri)
         for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                rows, results = batch.slice(start, _FILES_PER_BATCH), []
-                for path in rows["path"].to_pylist():
-                    with files.open_input_stream(f"{base}/{path}", compression=None) as file:
-                        results.append(read(file))
-                yield rows.append_column("bytes", pa.array(results, pa.binary()))
-
-    spark = listing.sparkSession
+            results, held = [], 0
+            for count, row in enumerate(batch.to_pylist(), start=1):
+                with files.open_input_file(f"{base}/{row['path']}") as file:
+                    results.append(read(file, row))
+                held += len(results[-1])
+                if held >= _BYTES_PER_BATCH or count == len(batch):
+                    done = batch[count - len(results) : count]
+                    yield done.append_column("bytes", pa.array(results, pa.binary()))
+                    results, held = [], 0
+
+    spark = rows.sparkSession
     root_uri = Folder(spark, root).uri()
-    # A listing is tiny next to its files, so its own partitions say nothing about the work.
-    dealt = listing.repartition(spark.sparkContext.defaultParallelism, "path")
-    return dealt.mapInArrow(read_files, StructType(list(listing.schema)).add("bytes", "binary"))
+    work = rows.select(F.sum(size + _OPEN_COST_BYTES)).first()[0] or 0
+    at_least = min(spark.sparkContext.defaultParallelism, work // _FEWEST_BYTES_PER_TASK + 1)
+    dealt = rows.repartition(max(at_least, work // _MOST_BYTES_PER_TASK + 1))
+    return dealt.mapInArrow(read_files, StructType(list(rows.schema)).add("bytes", "binary"))
 
 
-def _store(root_uri: str, keep_identical: bool, batches: Batches) -> Batches:
+@contextmanager
+def replacing(files: fs.FileSystem, path: str, content_type: str | None = None) -> Iterator[pa.NativeFile]:
+    """In a task: a stream whose bytes take the place of the file at ``path`` once all are written."""
+    folder = posixpath.dirname(path)
+    unfinished = f"{folder}/{UNFINISHED}{uuid.uuid4().hex}"
+    metadata = {"Content-Type": content_type} if content_type else None
+    files.create_dir(folder)
+    with files.open_output_stream(unfinished, compression=None, metadata=metadata) as stream:
+        yield stream
+    files.move(unfinished, path)
+
+
+def _store(root_uri: str, keep_identical: bool, content_type: str | None, batches: Batches) -> Batches:
     files, base = open_root(root_uri)
     for batch in batches:
         described = batch.drop_columns("body")
         sizes, times = [], []
         for row, cell in zip(described.to_pylist(), batch["body"]):
-            path = f"{base}/{path_of(row['object_key'], row.get('piece', 0))}"
+            path = f"{base}/{path_of(row['object_key'])}"
             with open_body(cell, row.get("spool")) as body:
                 if not (keep_identical and _holds(files, path, body)):
                     body.seek(0)
-                    with replacing(files, path) as stream:
+                    with replacing(files, path, content_type) as stream:
                         shutil.copyfileobj(body, stream)
                 sizes.append(body.size())
             times.append(datetime.now(UTC))
@@ -141,24 +128,3 @@ def _holds(files: fs.FileSystem, path: str, body: pa.NativeFile) -> bool:
 
 def _sha256(file: pa.NativeFile) -> bytes:
     return hashlib.file_digest(file, "sha256").hexdigest().encode()
-
-
-def _walk(root_uri: str, fan_out: float, batches: Batches) -> Batches:
-    """Pass files through and descend into folders, which are the entries without a key."""
-    files, base = open_root(root_uri)
-    for batch in batches:
-        yield batch.filter(batch["object_key"].is_valid()).cast(_ENTRY)
-        for start in batch.filter(batch["object_key"].is_null())["path"].to_pylist():
-            pending = deque([start])
-            while 0 < len(pending) <= fan_out:
-                selector = fs.FileSelector(f"{base}/{pending.popleft()}", allow_not_found=True)
-                found = []
-                for info in files.get_file_info(selector):
-                    path = info.path[len(base):].lstrip("/")
-                    if info.type == fs.FileType.Directory:
-                        pending.append(path)
-                    elif info.is_file and not info.base_name.startswith(_UNFINISHED):
-                        found.append((path, key_of(path), info.size, info.mtime))
-                if found:
-                    yield pa.record_batch(list(zip(*found)), schema=_ENTRY)
-            yield pa.RecordBatch.from_pylist([{"path": path} for path in pending], _ENTRY)

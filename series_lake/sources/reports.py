@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from series_lake import schemas
-from series_lake.sources.objects import list_objects
-from series_lake.sources.report_files import parse_report_lines, with_run_date
-from series_lake.sources.text_files import scan_lines
+from series_lake.functions.text import decode_utf8
+from series_lake.sources.listing import list_objects
+from series_lake.sources.report_files import parse_report_contents, with_run_date
+from series_lake.sources.text_files import scan_ranges
 
 # Standard CSV that keeps text as it is: quotes are doubled and spaces are not trimmed.
 _DIALECT = {
@@ -105,7 +106,6 @@ def read_all_reports(spark: SparkSession, root: str, report: Report) -> DataFram
 def _read_files(files: DataFrame, root: str, report: Report) -> DataFrame:
     if report.multiline:
         raise ValueError(f"{report.name} may hold line breaks; use read_published")
-    lines = scan_lines(files, root).select(
-        "object_key", F.struct("split", "row_id").alias("position"), "line"
-    )
-    return parse_report_lines(lines, report.name, report.schema)
+    ranges = scan_ranges(files.select("object_key", "path", "size_bytes"), root, repeat_header=True)
+    parts = ranges.select("object_key", decode_utf8(F.col("bytes")).alias("content"))
+    return parse_report_contents(parts, report.name, report.schema)

@@ -1,53 +1,67 @@
-"""Read listed text files line by line."""
+"""Read listed text files of any size, in byte ranges that are dealt out to tasks.
 
-from urllib.parse import unquote
+Lines end at LF, CRLF or CR, and a line belongs to the range in which it starts. Tasks only fetch
+the bytes; Spark decodes and splits them. A byte order mark is text like any other.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.functions.text import decode_utf8, split_lines
-from series_lake.sources.folders import Folder
-from series_lake.sources.object_paths import piece_of, scanned_key
-from series_lake.sources.objects import with_bodies
+from series_lake.sources.objects import read_each
 
-# Spark would not split a smaller file anyway.
-LARGE_FILE_BYTES = 4 << 20
+RANGE_BYTES = 4 << 20
 
+_SEARCH_BYTES = 16 << 10
+_LINE_END = re.compile(rb"\r\n?|\n")
+_TEXT = re.compile(rb"[^\r\n]")
 
-def scan_lines(listing: DataFrame, root: str) -> DataFrame:
-    """``object_key, split, row_id, line`` for every line. Lines end at LF, CRLF or CR.
 
-    ``split`` orders the stretches of a file, and ``row_id`` counts up by one within each.
+def scan_ranges(listing: DataFrame, root: str, repeat_header: bool = False) -> DataFrame:
+    """One row per range of each file, with its ``start`` and the ``bytes`` of its whole lines.
 
-    Large files go to Spark's text reader, which cuts them into splits (and drops a byte order mark
-    at their start). That reader looks up every path before it begins, which for many small files
-    takes longer than reading them. So tasks read those straight from the listing.
+    With ``repeat_header``, the file's first non-empty line also heads every later range, so each
+    range reads like a file of its own. An empty file has no range.
     """
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    lines = _read_whole(listing.where(~is_large), root)
-    large = [path for (path,) in listing.where(is_large).select("path").collect()]
-    return lines.union(_read_splits(listing.sparkSession, root, large)) if large else lines
-
-
-def _read_whole(listing: DataFrame, root: str) -> DataFrame:
-    files = with_bodies(listing.select("object_key", "path"), root).select(
-        "object_key",
-        _split("path", F.lit(0).cast("bigint")),
-        split_lines(decode_utf8(F.col("body"))).alias("lines"),
-    )
-    lines = files.select("object_key", "split", F.posexplode_outer("lines").alias("row_id", "line"))
+    size = F.col("size_bytes")
+    starts = F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(RANGE_BYTES))
+    ranges = listing.where(size > 0).withColumn("start", F.explode(starts))
+    read = partial(_read_range, RANGE_BYTES, repeat_header)
+    return read_each(ranges, root, read, F.least(size - F.col("start"), F.lit(RANGE_BYTES)))
+
+
+def split_ranges(ranges: DataFrame) -> DataFrame:
+    """Replace ``bytes`` by one row per ``line``, with its ``row_id`` within the range, from 0."""
+    split = ranges.withColumn("lines", split_lines(decode_utf8(F.col("bytes"))))
+    lines = split.select(*ranges.drop("bytes").columns, F.posexplode_outer("lines").alias("row_id", "line"))
     return lines.where(F.col("line").isNotNull())
 
 
-def _read_splits(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    root_uri = Folder(spark, root).uri()
-    return spark.read.text([f"{unquote(root_uri)}/{path}" for path in paths]).select(
-        scanned_key(root_uri),
-        _split("_metadata.file_name", F.col("_metadata.file_block_start")),
-        F.monotonically_increasing_id(),
-        F.make_valid_utf8("value"),
-    )
+def scan_lines(listing: DataFrame, root: str) -> DataFrame:
+    """The columns of the listing with ``start, row_id, line``, for every line of every file."""
+    return split_ranges(scan_ranges(listing, root))
+
+
+def _read_range(range_bytes: int, repeat_header: bool, file: pa.NativeFile, row: dict) -> bytes:
+    size = file.size()
+    end = min(row["start"] + range_bytes, size)
+    first = _after(_LINE_END, file, row["start"] - 1, end) if row["start"] else 0
+    if first >= end:
+        return b""
+    lines = file.read_at(_after(_LINE_END, file, end - 1, size) - first, first)
+    if repeat_header and (in_header := _after(_TEXT, file, 0, first)) < first:
+        return file.read_at(_after(_LINE_END, file, in_header, first) - in_header + 1, in_header - 1) + lines
+    return lines
 
 
-def _split(path: str, start: Column) -> Column:
-    return F.struct(piece_of(path).alias("piece"), start.alias("start")).alias("split")
+def _after(pattern: re.Pattern, file: pa.NativeFile, start: int, limit: int) -> int:
+    """Where the first match from ``start`` on ends, but ``limit`` at the latest."""
+    for offset in range(start, limit - 1, _SEARCH_BYTES):
+        found = pattern.search(file.read_at(_SEARCH_BYTES + 1, offset))
+        if found and found.start() < _SEARCH_BYTES:
+            return min(offset + found.end(), limit)
+    return limit

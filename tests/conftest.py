@@ -25,6 +25,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders of each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -33,12 +35,11 @@ def lake(tmp_path: Path) -> Lake:
     return Lake.under(str(tmp_path / "lake"))
 
 
-@pytest.fixture(params=["whole", "in splits"])
-def either_text_reader(request, monkeypatch, set_conf) -> None:
-    """Run a test twice: once as it is, and once with all but the tiniest files counting as large."""
-    if request.param == "in splits":
-        monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 3)
-        set_conf("spark.sql.files.maxPartitionBytes", "50")
+@pytest.fixture(params=["whole", "in ranges"])
+def either_range_size(request, monkeypatch) -> None:
+    """Run a test twice: once as it is, and once with files read in ranges of a few bytes."""
+    if request.param == "in ranges":
+        monkeypatch.setattr(text_files, "RANGE_BYTES", 3)
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.housekeeping import archive_series_files, take_inventory
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.sync import file_list, sync_directories
-from series_lake.sources.objects import list_objects
+from series_lake.sources.listing import list_objects
 from series_lake.sources.web import LiveWeb, http_get
 from tests.support import assert_same_rows, frame, january, key, read_files, write_files
 
@@ -88,6 +88,68 @@ def test_mirror_lands_whole_feeds_only_and_a_rerun_replaces_them(spark, office,
     assert all(rerun_at < datetime.fromisoformat(entry.updated_at) < utc_clock() for entry in entries)
 
 
+def test_keys_lie_under_their_own_text_and_an_unstorable_one_fails_only_its_feed(spark, lake):
+    def get(url, headers, timeout_s):
+        return 200, [b'"pr.a"']
+
+    good, bad = ["côte d", "漢" * 30], ["漢" * 90, "nul\0"]
+    rows = [(f"{feed}/", kind, "https://a.example/", None) for feed in good + bad for kind in ("directory", "api")]
+    feeds, web = frame(spark, rows, schemas.FEEDS), LiveWeb(1, get)
+    for job, failure in ((mirror_directories, "failed"), (snapshot_apis, "unstorable_key")):
+        expected = [(f"{feed}/", "ok" if feed in good else failure) for feed in good + bad]
+        assert_same_rows(job(feeds, january(4), lake, web).select("feed", "status"), expected)
+    assert set(read_files(lake.landing)) == {key(f, 4, name) for f in good for name in ("pr.a", "population.json")}
+
+
+def test_a_file_withdrawn_before_a_rerun_stays_landed_and_recorded(spark, office, lake):
+    office.publish("f", {"pr.a": "1", "pr.b": "1"})
+    mirror_directories(office.feeds, january(4), lake, WEB)
+    office.publish("f", {"pr.a": "2"})
+    assert mirror_directories(office.feeds, january(4), lake, WEB).first().n_files == 1
+    assert read_files(lake.landing) == {key("f", 4, "pr.a"): b"2", key("f", 4, "pr.b"): b"1"}
+    rewritten, withdrawn = lake.manifest_table(spark).read().orderBy("source_path").collect()
+    assert rewritten.seq > withdrawn.seq
+
+
+def test_valid_json_lands_and_loads_however_deep_or_long(spark, office, lake):
+    extras = {
+        "deep": '"x": ' + '[{"a":' * 3000 + '"]"' + "}]" * 3000,
+        "digits": '"x": ' + "7" * 1100,
+        "name": f'"{"n" * 60_000}": 1',
+    }
+    for feed, extra in extras.items():
+        office.answer(feed, f'{{{extra}, "Year": 2019.99999999999999999, "Population": 9007199254740993.0}}')
+    office.answer("broken", "[" * 3000 + "]" * 2999)
+    receipts = snapshot_apis(office.feeds, january(4), lake, WEB).where("status = 'ok'")
+    assert_same_rows(receipts.select("feed"), [(f"{feed}/",) for feed in extras])
+    loaded = load.load_population(list_objects(spark, lake.landing), lake)
+    assert_same_rows(loaded.rows, [(f"{feed}/", 2019, 9007199254740993) for feed in extras])
+
+
+def test_json_lines_load_record_by_record(spark, lake):
+    flat = '{"Year": 1, "population": "10"}\r\n \t\n{"Year": 2\r[{"Year": 3}, null, [4]]\n[]\n7'
+    wrapped = '{"Year": 1}\nbroken\n[{"data": [{"Year": 2, "Population": 20}, 5]}]\n{"data": null}'
+    write_files(lake.landing, {key("flat", 1, "population.json"): flat, key("wrapped", 1, "population.json"): wrapped})
+    expected = [("flat/", 1, 1, 10), ("flat/", 4, 3, None), *(("flat/", line, None, None) for line in (3, 4, 4, 6))]
+    expected += [("wrapped/", 3, 2, 20), ("wrapped/", 3, None, None)]
+    assert_same_rows(load.load_population_lines(list_objects(spark, lake.landing), lake).rows, expected)
+
+
+def test_code_files_are_read_by_their_own_headers_from_the_newest_snapshot(spark, lake, either_range_size):
+    files = {
+        key("f", 1, "pr.old"): "code\ttext\n1\told",
+        key("f", 2, "pr.class"): 'code\t text \t\r\n 3 \t"a"\tb\tignored\r \t\n\tonly\n4',
+        key("f", 2, "pr.data.0.Current"): "code\ttext\n1\tdata",
+        key("f", 2, "pr.txt"): "prose\n1\t2",
+        key("f", 2, "pr.latin"): b"code\ttext\n1\tfine\n2\tcaf\xe9",
+    }
+    write_files(lake.landing, files)
+    cells = [(2, 2, "3", "text", '"a"'), (2, 3, "3", None, "b"), (4, 2, None, "text", "only"), (4, 3, None, None, None)]
+    cells += [(5, 2, "4", "text", None), (5, 3, "4", None, None)]
+    found = load.load_code_files(list_objects(spark, lake.landing), lake)
+    assert_same_rows(found, [("f/", january(2), "pr.class", *cell) for cell in cells])
+
+
 def test_mirror_sends_the_callers_headers_with_each_time_limit(spark, lake):
     def get(url, headers, timeout_s):
         sent = f"{headers['User-Agent']}_{timeout_s}"

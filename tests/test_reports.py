@@ -42,7 +42,7 @@ LATEST = [
 EARLIER = [(january(1), "OLD", 2000, 1.0)]
 
 
-def test_files_are_read_by_their_own_header(spark, tmp_path, either_text_reader):
+def test_files_are_read_by_their_own_header(spark, tmp_path, either_range_size):
     write_files(tmp_path, FILES)
     root = str(tmp_path)
     assert_same_rows(reports.read_report(spark, root, BEST_YEAR), LATEST)
