@@ -72,7 +72,8 @@ def check_recent_files(lines: DataFrame) -> DataFrame:
     """Cells of a recent-years file that the same snapshot's history file lacks or contradicts.
 
     Merging the small file only gives the same table as a rebuild from the large one if they agree.
-    A repeated cell counts by its last line, and a snapshot without a history file is not checked.
+    A cell ``differs``, is ``not_in_history``, or lies in the recent years and is ``not_in_recent``.
+    A repeated cell counts by its last line, and a snapshot that lacks either file is not checked.
     """
     names = HISTORY_FILE, RECENT_FILE
     n_files = F.count("*").over(Window.partitionBy("feed", "ingest_date"))
@@ -85,11 +86,30 @@ def check_recent_files(lines: DataFrame) -> DataFrame:
         F.max_by("value", recent_line).alias("recent_value"),
         F.max_by("value", history_line).alias("history_value"),
     )
-    problem = F.when(F.col("n_history") == 0, "not_in_history").when(
-        ~F.col("recent_value").eqNullSafe(F.col("history_value")), "differs"
+    is_old = (F.col("year") <= F.col("last_old_year")).eqNullSafe(True)
+    problem = (
+        F.when(F.col("n_history") == 0, "not_in_history")
+        .when(F.col("n_recent") == 0, F.when(~is_old, "not_in_recent"))
+        .when(~F.col("recent_value").eqNullSafe(F.col("history_value")), "differs")
     )
-    checked = cells.where(F.col("n_recent") > 0).withColumn("problem", problem)
-    return checked.dropna(subset="problem").drop("n_history", "n_recent")
+    checked = cells.join(as_lookup(_last_old_years(rows)), ["feed", "ingest_date"]).withColumn("problem", problem)
+    return checked.dropna(subset="problem").drop("n_history", "n_recent", "last_old_year")
+
+
+def _last_old_years(rows: DataFrame) -> DataFrame:
+    """Per snapshot, the year after which its recent file should be complete; null if it covers all.
+
+    Going back from the recent file's fullest year, that is the first for which it has under half of
+    the history's lines. Its earliest year would not do, as one stray year would move that.
+    """
+    is_recent = F.col("name") == RECENT_FILE
+    years = rows.groupBy("feed", "ingest_date", "year").agg(
+        F.count_if(is_recent).alias("n_recent"), F.count_if(~is_recent).alias("n_history")
+    )
+    fullest = F.max(F.struct("n_recent", "year")).over(Window.partitionBy("feed", "ingest_date"))["year"]
+    is_old = (F.col("year") < fullest) & (2 * F.col("n_recent") < F.col("n_history"))
+    old_years = years.select("feed", "ingest_date", F.when(is_old, F.col("year")).alias("year"))
+    return old_years.groupBy("feed", "ingest_date").agg(F.max("year").alias("last_old_year"))
 
 
 def stale_series(observations: DataFrame, catalog: DataFrame, max_years_behind: int = 1) -> DataFrame:

@@ -97,37 +97,57 @@ def growth(points: DataFrame) -> DataFrame:
     )
 
 
-def sector_growth_index(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A chained index per measure and sector, from the geometric mean of its series' changes.
+def sector_growth_index(points: DataFrame, catalog: DataFrame, signed_share: float = 0.05) -> DataFrame:
+    """A chained index per measure and sector, from the mean change of its series in each quarter.
 
-    A series counts in a quarter if it is positive then and in the quarter before, so neither its
-    unit nor its coming and going moves the index. After a quarter without any such series there is
-    nothing to chain to, and the index starts again from 100.
+    A series is only compared with its own previous quarter, so its coming and going does not move
+    the index. Series without a label, or without a catalog entry, form groups with a null label.
+
+    On the ``basis`` of ratios, ``change`` is the geometric mean growth in percent of the series that
+    are positive in both quarters, and the index starts from 100. Ratios mean nothing for a measure
+    with over ``signed_share`` of its points at or below zero, such as a rate. There ``change`` is the
+    mean difference in the measure's own unit, and the index adds these up from 0.
+
+    After a quarter without any comparable series there is nothing to chain to, and the index starts
+    again. ``base_year`` and ``base_quarter`` say where its present chain started.
     """
     group = ["measure", "sector"]
-    labels = catalog.select("series_id", *group).dropna()
-    change = F.log("value") - F.log(quarters_earlier("value", 1))
+    value, previous, signed = F.col("value"), F.col("previous"), F.col("signed")
+
+    def summary(change: Column) -> Column:
+        counts = F.count(change).alias("n_series"), F.count_if(change > 0).alias("n_rising")
+        return F.struct(*counts, F.avg(change).alias("step"))
+
+    of_measure = Window.partitionBy("measure")
     quarters = (
-        points.withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .join(labels, "series_id")
+        points.withColumn("previous", quarters_earlier("value", 1))
+        .join(catalog.select("series_id", *group), "series_id", "left")
         .groupBy(*group, "year", "quarter", "tick")
         .agg(
-            F.count("*").alias("n_series"),
-            F.count_if(F.col("change") > 0).alias("n_rising"),
-            F.avg("change").alias("change"),
+            F.count("*").alias("n_points"),
+            F.count_if(value <= 0).alias("n_signed"),
+            summary(value - previous).alias("differences"),
+            summary(F.log(value) - F.log(previous)).alias("ratios"),
         )
+        .withColumn("signed", F.sum("n_signed").over(of_measure) / F.sum("n_points").over(of_measure) > signed_share)
+        .withColumn("chosen", F.when(signed, F.col("differences")).otherwise(F.col("ratios")))
+        .select(*group, "year", "quarter", "tick", "signed", "chosen.*")
+        .where(F.col("n_series") > 0)
     )
     chain = F.col("tick") - F.row_number().over(Window.partitionBy(*group).orderBy("tick"))
-    so_far = F.sum("change").over(Window.partitionBy(*group, "chain").orderBy("tick"))
+    so_far = Window.partitionBy(*group, "chain").orderBy("tick")
+    climb, base = F.sum("step").over(so_far), F.min("tick").over(so_far) - 1
     return quarters.withColumn("chain", chain).select(
         *group,
         "year",
         "quarter",
         "n_series",
         "n_rising",
-        (100 * F.expm1("change")).alias("growth_pct"),
-        (100 * F.exp(so_far)).alias("index_value"),
+        F.when(signed, "difference").otherwise("ratio").alias("basis"),
+        F.when(signed, F.col("step")).otherwise(100 * F.expm1("step")).alias("change"),
+        F.when(signed, climb).otherwise(100 * F.exp(climb)).alias("index_value"),
+        year_of(base).alias("base_year"),
+        quarter_of(base).alias("base_quarter"),
     )
 
 

@@ -77,8 +77,11 @@ def revision_bias(lines: DataFrame) -> DataFrame:
     """Per feed, how far and in which direction first published values were later revised.
 
     Each cell with a finite value in at least two snapshots compares its last with its first, and
-    those first marked ``preliminary`` are counted apart. A mean revision far from zero says that an
-    office's early figures lean one way. Percentages leave out first values of zero.
+    those first marked ``preliminary`` are counted apart. Percentages leave out first values of zero.
+
+    ``median_revision_pct`` is the figure to judge an office by: the (lower) median over the cells
+    that were revised, estimated from a sketch. The two means cover all cells, and one mistyped
+    figure can carry them anywhere.
     """
     cells = (
         published_cells(lines)
@@ -98,6 +101,7 @@ def revision_bias(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_cells"),
         F.count_if(revision > 0).alias("n_raised"),
         F.count_if(revision < 0).alias("n_lowered"),
+        F.percentile_approx(F.when(revision != 0, percent), 0.5, 100_000).alias("median_revision_pct"),
         F.avg(percent).alias("mean_revision_pct"),
         F.avg(F.abs(percent)).alias("mean_abs_revision_pct"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from series_lake.operators import quarterly
+from series_lake.operators.cycles import turning_points
 from series_lake.operators.replacements import resolve_replacements, splice_series
 from series_lake.queries.inputs import read_points
 from series_lake.sources.datasets import read_dataset
@@ -59,6 +60,11 @@ def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly.seasonal_adjustment(read_points(spark, data_dir))
 
 
+def date_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peaks and troughs of every series, with the length and size of each upswing and downturn."""
+    return turning_points(read_points(spark, data_dir))
+
+
 def resolve_replaced_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series id followed through all its replacements to the id in use today."""
     return resolve_replacements(read_dataset(spark, data_dir, "series_catalog"))

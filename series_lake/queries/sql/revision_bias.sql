@@ -9,7 +9,8 @@ WITH histories AS (
     HAVING count(*) > 1
 )
 SELECT feed, preliminary, count(*) AS n_cells, count(*) FILTER (revision > 0) AS n_raised,
-       count(*) FILTER (revision < 0) AS n_lowered, avg(pct) AS mean_revision_pct,
+       count(*) FILTER (revision < 0) AS n_lowered,
+       quantile_disc(pct, 0.5) FILTER (revision <> 0) AS median_revision_pct, avg(pct) AS mean_revision_pct,
        avg(abs(pct)) AS mean_abs_revision_pct
 FROM histories
 GROUP BY feed, preliminary

@@ -74,17 +74,24 @@ def test_audit_flags_a_file_that_lost_over_a_tenth_of_its_rows(spark):
 
 def test_recent_file_is_checked_against_its_own_snapshot(spark):
     files = {
-        key("f", 1): ["OLD 1990 Q01 1", "SAME 2025 Q01 1.0", "EDIT 2025 Q01 1"],
+        key("f", 1): ["OLD 1990 Q01 1", "SAME 2025 Q01 1.0", "EDIT 2025 Q01 1", "LOST 2025 Q01 3"],
         key("f", 1, RECENT): ["SAME 2025 Q01 9", "SAME 2025 Q01 1", "EDIT 2025 Q01 -", "NEW 2025 Q01 2"],
         key("f", 2, RECENT): ["ALONE 2025 Q01 1"],
     }
     found = quality.check_recent_files(lines(spark, files))
     assert_same_rows(
         found.select("series_id", "recent_value", "history_value", "problem"),
-        [("EDIT", None, 1.0, "differs"), ("NEW", 2.0, None, "not_in_history")],
+        [("EDIT", None, 1.0, "differs"), ("NEW", 2.0, None, "not_in_history"), ("LOST", None, 3.0, "not_in_recent")],
     )
 
 
+def test_a_stray_year_does_not_widen_the_recent_years_and_a_missing_last_year_is_seen(spark):
+    recent = ["A 201 Q01 1", "A 2024 Q01 1", "B 2024 Q01 1", "A 9999 Q01 1"]
+    files = {key("f", 1): [*recent, "A 1990 Q01 1", "A 2023 Q01 1", "A 2025 Q01 1"], key("f", 1, RECENT): recent}
+    found = quality.check_recent_files(lines(spark, files))
+    assert_same_rows(found.select("year", "problem"), [(2025, "not_in_recent")])
+
+
 def test_dedupe_marks_conflicts_and_sets_keyless_rows_aside(spark, lake):
     keyless = [(None, "Q01", 2020, 1.0), ("A", None, 2020, 1.0), ("A", "Q01", None, 1.0)]
     values = {"Q01": [1.0, 1.0, 4.0], "Q02": [0.0, -0.0, INF], "Q03": [NAN, None]}
@@ -146,5 +153,11 @@ def test_history_starts_a_new_version_after_a_change_or_an_absence(spark, lake):
 def test_revision_bias_keeps_preliminary_figures_apart(spark):
     assert_same_rows(
         revisions.revision_bias(lines(spark, RELEASES)),
-        [("f/", True, 1, 1, 0, 20.0, 20.0), ("f/", False, 1, 0, 0, 0.0, 0.0)],
+        [("f/", True, 1, 1, 0, 20.0, 20.0, 20.0), ("f/", False, 1, 0, 0, None, 0.0, 0.0)],
     )
+
+
+def test_one_spike_does_not_move_the_median_revision(spark):
+    values = {1: [100] * 6, 2: [98, 99, 1e9, 100, 100, 100]}
+    files = {key("f", day): [f"S{n} 2025 Q01 {value}" for n, value in enumerate(values[day])] for day in values}
+    assert revisions.revision_bias(lines(spark, files)).first().median_revision_pct == -1

@@ -4,6 +4,7 @@ import random
 
 from series_lake import schemas
 from series_lake.operators import quarterly
+from series_lake.operators.cycles import turning_points
 from series_lake.operators.replacements import resolve_replacements, splice_series
 from tests.support import INF, NAN, assert_same_rows, frame, observations, points, quarterly_rows
 
@@ -44,10 +45,34 @@ def test_sector_index_ignores_units_and_newcomers_and_restarts_after_a_gap(spark
     rows += quarterly_rows("newcomer", 2020, [None, 1e6, 1e6]) + quarterly_rows("rate", 2020, [-1, 0, 1])
     rows += quarterly_rows("unlabelled", 2020, [1, 9])
     entries = [(name, None, "retail", "pay", None, None) for name in ("small", "newcomer", "rate")]
-    found = quarterly.sector_growth_index(points(spark, rows), frame(spark, entries, schemas.SERIES_CATALOG))
+    catalog = frame(spark, entries, schemas.SERIES_CATALOG)
+    found = quarterly.sector_growth_index(points(spark, rows), catalog, signed_share=0.5)
     assert_same_rows(
-        found.drop("measure", "sector"),
-        [(2020, 2, 1, 1, 100.0, 200.0), (2020, 3, 2, 1, 100.0, 400.0), (2021, 2, 1, 1, 100.0, 200.0)],
+        found.where("sector = 'retail' AND basis = 'ratio'").drop("measure", "sector", "basis"),
+        [
+            (2020, 2, 1, 1, 100.0, 200.0, 2020, 1),
+            (2020, 3, 2, 1, 100.0, 400.0, 2020, 1),
+            (2021, 2, 1, 1, 100.0, 200.0, 2021, 1),
+        ],
+    )
+    assert_same_rows(found.where("sector IS NULL").select("measure", "index_value"), [(None, 900.0)])
+
+
+def test_a_signed_measure_is_chained_by_differences(spark):
+    rows = quarterly_rows("A", 2020, [0.1, -2, 3]) + quarterly_rows("B", 2020, [None, 0, 1])
+    catalog = frame(spark, [(name, None, "retail", "rate", None, None) for name in "AB"], schemas.SERIES_CATALOG)
+    found = quarterly.sector_growth_index(points(spark, rows), catalog)
+    assert_same_rows(
+        found.select("quarter", "n_series", "basis", "change", "index_value"),
+        [(2, 1, "difference", -2.1, -2.1), (3, 2, "difference", 3.0, 0.9)],
+    )
+
+
+def test_turning_points_alternate_and_never_span_a_gap(spark):
+    values = [1, 2, 9, 3, 3, 3, 9, 4, 0, 1, 2, None, 0, 0, 7, 1, 2, 8, 1]
+    assert_same_rows(
+        turning_points(points(spark, quarterly_rows("A", 2020, values))).drop("series_id"),
+        [(2020, 3, "peak", 9.0, None, None), (2022, 1, "trough", 0.0, 6, -9.0), (2023, 3, "peak", 7.0, None, None)],
     )
 
 
