@@ -12,15 +12,13 @@ from series_lake.operators.quarterly import in_time
 
 _LAGS = 8
 _HORIZON = 4
-# An outcome this many standard deviations from its history is a spike or break, not a lesson.
-_MAX_SURPRISE = 8.0
 _RIDGE = 1.0
 
 _PAST = [f"past_{lag}" for lag in range(_LAGS)]
 _FUTURE = [f"future_{step}" for step in range(1, _HORIZON + 1)]
 
 
-def forecast_year(points: DataFrame, year: int = 2024) -> DataFrame:
+def forecast_year(points: DataFrame, year: int = 2024, max_surprise: float = 8.0) -> DataFrame:
     """Forecast the quarters of ``year`` for each series that has the eight quarters before it.
 
     Only points before ``year`` reach the model. ``baseline`` is the same quarter a year earlier and
@@ -28,12 +26,14 @@ def forecast_year(points: DataFrame, year: int = 2024) -> DataFrame:
 
     Every unbroken stretch of twelve quarters is an example, standardised by its first eight so that
     series of all sizes count alike. The model predicts the change from the last known point.
+    An example whose outcome lies ``max_surprise`` standard deviations or more from that point shows
+    a spike or break and is not learnt from; infinity keeps them all. Its series is still forecast.
     """
     known = points.where(F.col("year") < year)
     windows = materialize(_windows(known))
     features = [f"coalesce(try_divide({name} - past_0, spread), 0)" for name in _PAST[1:]] + ["1"]
     targets = [f"try_divide({name} - past_0, spread)" for name in _FUTURE]
-    plausible = " AND ".join(f"abs({target}) < {_MAX_SURPRISE}" for target in targets)
+    plausible = F.forall(F.array(*map(F.expr, targets)), lambda target: F.abs(target) < max_surprise)
     weights = ridge_regression(windows.where("has_future").where(plausible), features, targets)
 
     last_known = windows.where((F.col("year") == year - 1) & (F.col("quarter") == 4))

@@ -1,12 +1,15 @@
 """Find the series that moved most alike, without comparing every series with every other.
 
-This is an inverted-file search. Sampled shapes serve as pivots, each shape is filed in the cell of
-its closest pivot, and a shape is only compared with those in its few closest cells. How many cells
-that takes depends on the data, so it is measured on a sample whose exact neighbours are found first.
+This is an inverted-file search on two levels. Sampled shapes serve as pivots, and each shape is filed
+in the *region* of its closest pivot. Spark sends a shape to its few closest regions. There a second
+set of pivots divides the region into *cells* of a fixed size, and the shape is only compared with
+the members of its closest cells. How many regions and cells that takes depends on the data, so it
+is measured on a sample whose exact neighbours are found first.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +20,28 @@ from pyspark.sql import functions as F
 from series_lake.execution import as_lookup, materialize
 from series_lake.sources.tables import empty_table
 
-MAX_PIVOTS = 32_768
-CALIBRATION_SHAPES = 500
+_SMALLEST_REGION_CELLS = 16
 _MATRIX_CELLS = 1 << 24
 _COPY_DECIMALS = 11
 _NEIGHBORS = "series_id string, neighbor_id string, correlation double"
 
+_Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
 
 def nearest_neighbors(
-    shapes: DataFrame, k: int = 5, recall: float = 0.97, block_rows: int = 4096
+    shapes: DataFrame,
+    k: int = 5,
+    recall: float = 0.97,
+    cell_rows: int = 64,
+    block_rows: int = 32_768,
+    calibration_shapes: int = 500,
 ) -> DataFrame:
     """Up to ``k`` neighbours per series with their exact correlation; about ``recall`` of the best.
 
     Copies of one shape are searched for once, and only ``k + 1`` of them are filed, as further ones
-    could not change anyone's correlations. Crowded cells are cut into blocks of ``block_rows``.
+    could not change anyone's correlations. A cell holds ``cell_rows`` shapes on average, however many
+    there are, and a task at most about ``block_rows``. ``calibration_shapes`` is the size of the
+    samples on which the depth of the search is measured; every shape is filed and searched for.
     """
     spark = shapes.sparkSession
     rounded = F.transform("shape", lambda x: F.rint(x * 10**_COPY_DECIMALS).cast("bigint"))
@@ -42,15 +53,18 @@ def nearest_neighbors(
         return empty_table(spark, _NEIGHBORS)
 
     # Shape ids are hashes, so both ends of their order are random samples of a fixed size.
-    n_pivots = min(math.isqrt(n_distinct), MAX_PIVOTS)
+    n_pivots = min(math.isqrt(n_distinct), n_distinct // (_SMALLEST_REGION_CELLS * cell_rows) + 1)
     pivots, trials = (
         spark.sparkContext.broadcast(_matrix(distinct.orderBy(order).limit(n).toArrow()["shape"]))
-        for order, n in ((F.asc("shape_id"), n_pivots), (F.desc("shape_id"), CALIBRATION_SHAPES))
+        for order, n in ((F.asc("shape_id"), n_pivots), (F.desc("shape_id"), calibration_shapes))
     )
-    n_probes = _probes_needed(filed, pivots, trials, k, recall)
-    routed = materialize(filed.withColumn("cells", _closest_cells(pivots, n_probes)))
+    # Neighbours can be missed in choosing regions, in stopping at a few, and in choosing cells.
+    step_recall = recall ** (1 / 3)
+    search = partial(_search_cells, cell_rows=cell_rows, recall=step_recall, n_trials=calibration_shapes)
+    n_probes = _probes_needed(filed, pivots, trials, k, step_recall)
+    routed = materialize(filed.withColumn("regions", _closest_regions(pivots, n_probes, search)))
 
-    found = _top(_search(routed, k + 1, block_rows), k + 1, "shape_id", F.desc("correlation"), "id")
+    found = _top(_search_regions(routed, k + 1, block_rows, search), k + 1, "shape_id", F.desc("correlation"), "id")
     closest = found.groupBy("shape_id").agg(
         F.sort_array(F.collect_list(F.struct("place", "id", "correlation"))).alias("closest")
     )
@@ -65,46 +79,47 @@ def nearest_neighbors(
 def _probes_needed(
     filed: DataFrame, pivots: Broadcast, trials: Broadcast, k: int, recall: float
 ) -> int:
-    """How many cells the trial shapes must look into to meet that share of their true neighbours."""
+    """How many regions the trial shapes must look into to meet that share of their true neighbours."""
 
     def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             candidates = _matrix(batch["shape"])
             rows, correlations = _most_correlated(trials.value, candidates, k + 1)
-            cells, _ = _most_correlated(candidates[rows.ravel()], pivots.value, 1)
+            regions, _ = _most_correlated(candidates[rows.ravel()], pivots.value, 1)
             trial = np.repeat(np.arange(len(rows)), rows.shape[1])
             yield pa.record_batch(
-                {"trial": trial, "cell": cells.ravel(), "correlation": correlations.ravel()}
+                {"trial": trial, "region": regions.ravel(), "correlation": correlations.ravel()}
             )
 
     matches = filed.select("shape").mapInArrow(
-        best_matches, "trial bigint, cell bigint, correlation double"
+        best_matches, "trial bigint, region bigint, correlation double"
     )
     # The best match of a trial shape is itself.
     truth = _top(matches, k + 1, "trial", F.desc("correlation")).where("place > 1").toArrow()
     if not truth.num_rows:
         return 1
     depth = np.argsort(np.argsort(-trials.value @ pivots.value.T, axis=1), axis=1) + 1
-    return int(np.quantile(depth[truth["trial"], truth["cell"]], recall, method="higher"))
+    return int(np.quantile(depth[truth["trial"], truth["region"]], recall, method="higher"))
 
 
-def _closest_cells(pivots: Broadcast, n_probes: int) -> Column:
+def _closest_regions(pivots: Broadcast, n_probes: int, search: _Search) -> Column:
     @F.arrow_udf("array<bigint>")
-    def closest_cells(shapes: pa.Array) -> pa.Array:
-        cells, _ = _most_correlated(_matrix(shapes), pivots.value, n_probes)
-        offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
+    def closest_regions(shapes: pa.Array) -> pa.Array:
+        regions, _ = search(_matrix(shapes), pivots.value, n_probes)
+        offsets = np.arange(0, regions.size + 1, regions.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, regions.ravel())
 
-    return closest_cells("shape")
+    return closest_regions("shape")
 
 
-def _search(routed: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Within each cell, let every block of seekers meet every block of members."""
+def _search_regions(routed: DataFrame, k: int, block_rows: int, search: _Search) -> DataFrame:
+    """Within each region, let every block of seekers meet every block of members."""
 
     def best_in_block(seekers: pa.Table, members: pa.Table) -> pa.Table:
         if not (seekers.num_rows and members.num_rows):
             return pa.table({})
-        rows, scores = _most_correlated(_matrix(seekers["shape"]), _matrix(members["shape"]), k)
+        seekers, members = seekers.sort_by("id"), members.sort_by("id")
+        rows, scores = search(_matrix(seekers["shape"]), _matrix(members["shape"]), k)
         return pa.table(
             {
                 "shape_id": seekers["id"].take(np.repeat(np.arange(len(rows)), rows.shape[1])),
@@ -113,23 +128,23 @@ def _search(routed: DataFrame, k: int, block_rows: int) -> DataFrame:
             }
         )
 
-    visits = routed.select("*", F.posexplode("cells").alias("probe", "cell"))
+    visits = routed.select("*", F.posexplode("regions").alias("probe", "region"))
     is_seeker, is_member = F.col("place") == 1, F.col("probe") == 0
-    n_blocks = visits.groupBy("cell").agg(
+    n_blocks = visits.groupBy("region").agg(
         (F.floor(F.count_if(is_seeker) / block_rows) + 1).alias("seeker_blocks"),
         (F.floor(F.count_if(is_member) / block_rows) + 1).alias("member_blocks"),
     )
-    visits = visits.join(as_lookup(n_blocks), "cell")
+    visits = visits.join(as_lookup(n_blocks), "region")
     seekers, members = (
         visits.where(role)
         .select(
             F.col(identity).alias("id"),
             F.col("shape").alias("shape"),
-            F.col("cell").alias("cell"),
+            F.col("region").alias("region"),
             F.pmod(F.xxhash64(identity), f"{own}_blocks").alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
-        .groupBy("cell", "seeker_block", "member_block")
+        .groupBy("region", "seeker_block", "member_block")
         for role, identity, own, other in (
             (is_seeker, "shape_id", "seeker", "member"),
             (is_member, "series_id", "member", "seeker"),
@@ -140,6 +155,37 @@ def _search(routed: DataFrame, k: int, block_rows: int) -> DataFrame:
     )
 
 
+def _search_cells(
+    seekers: np.ndarray, members: np.ndarray, k: int, cell_rows: int, recall: float, n_trials: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_most_correlated`, looking only into as many cells as ``recall`` needs."""
+    if len(seekers) <= n_trials or len(members) <= max(k, cell_rows):
+        return _most_correlated(seekers, members, k)
+    draw = np.random.default_rng(0)
+    pivots = draw.choice(members, len(members) // cell_rows, replace=False)
+    homes = _most_correlated(members, pivots, 1)[0][:, 0]
+    trials = draw.choice(seekers, n_trials, replace=False)
+    depth = np.argsort(np.argsort(-trials @ pivots.T, axis=1), axis=1) + 1
+    needed = np.take_along_axis(depth, homes[_most_correlated(trials, members, k)[0]], axis=1)
+    visits, _ = _most_correlated(seekers, pivots, int(np.quantile(needed, recall, method="higher")))
+
+    rows, scores = np.zeros((len(seekers), k), np.int64), np.full((len(seekers), k), -np.inf)
+    for inside, visit in zip(*(_places_by_cell(cells, len(pivots)) for cells in (homes, visits.ravel()))):
+        if len(inside) and len(visitors := visit // visits.shape[1]):
+            found, found_scores = _most_correlated(seekers[visitors], members[inside], k)
+            offered = np.hstack((scores[visitors], found_scores))
+            best = np.argsort(-offered, axis=1)[:, :k]
+            rows[visitors] = np.take_along_axis(np.hstack((rows[visitors], inside[found])), best, axis=1)
+            scores[visitors] = np.take_along_axis(offered, best, axis=1)
+    if (too_few := np.isinf(scores[:, -1])).any():
+        rows[too_few], scores[too_few] = _most_correlated(seekers[too_few], members, k)
+    return rows, scores
+
+
+def _places_by_cell(cells: np.ndarray, n_cells: int) -> list[np.ndarray]:
+    return np.split(np.argsort(cells, kind="stable"), np.cumsum(np.bincount(cells, minlength=n_cells))[:-1])
+
+
 def _top(rows: DataFrame, n: int, group: str, *order: Column | str) -> DataFrame:
     """The first rows of each group. Spark applies the limit in every task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))

@@ -1,6 +1,7 @@
 """An index of how good each year was, from a two-way fixed-effects model of all series."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from series_lake.sources.tables import empty_table
 
 _RESULT = "year int, n_series bigint, year_index double"
 _LINKS = "year int, other_year int, weight double"
+# The side of the largest dense matrix. A series with more years enters the equations unexpanded.
+_DENSE_YEARS = 256
+_RELATIVE_RESIDUAL = 1e-14
 
 
 def common_year_index(observations: DataFrame, base_year: int = 2017) -> DataFrame:
@@ -22,7 +26,7 @@ def common_year_index(observations: DataFrame, base_year: int = 2017) -> DataFra
     only compared with itself. Years that no chain of shared series links to the base are left out.
 
     The series effects are eliminated where the series lie. What remains is one linear equation per
-    year, so the exact solution needs no iteration and its size does not grow with the series.
+    linked year. The equations are kept sparse, so stray years cost no more than their own rows.
     """
     levels = (
         measured(observations)
@@ -32,63 +36,102 @@ def common_year_index(observations: DataFrame, base_year: int = 2017) -> DataFra
     )
     series = materialize(
         levels.groupBy("series_id").agg(
-            F.collect_list(F.struct("year", "level")).alias("levels"),
+            F.sort_array(F.collect_list(F.struct("year", "level"))).alias("levels"),
             F.avg("level").alias("mean_level"),
         )
     )
+    series = _linked_to(series, base_year)
+    # The rounding error of a mean counts once for each of the series' years, so it is taken out.
+    drift = F.aggregate("levels.level", F.lit(0.0), lambda total, level: total + (level - F.col("mean_level")))
     totals = (
-        series.select(F.inline("levels"), "mean_level")
+        series.withColumn("mean_level", F.col("mean_level") + drift / F.size("levels"))
+        .select(F.inline("levels"), "mean_level")
         .groupBy("year")
         .agg(F.count("*").alias("n_series"), F.sum(F.expr("level - mean_level")).alias("excess"))
         .toArrow()
         .sort_by("year")
     )
-    years = totals["year"].to_numpy()
-    if base_year not in years:
+    if not totals.num_rows:
         return empty_table(observations.sparkSession, _RESULT)
 
-    overlap = _overlap(series, years)
-    linked = _reachable(overlap > 0, years == base_year)
-    free = linked & (years != base_year)
-    equations = np.diag(totals["n_series"].to_numpy()) - overlap
-    effects = np.zeros(len(years))
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], totals["excess"].to_numpy()[free])
+    years, n_series, excess = (column.to_numpy() for column in totals.columns)
+    free, overlap = years != base_year, _overlap(series, years)
+    effects = _conjugate_gradients(lambda trial: free * (n_series * trial - overlap(trial)), free * excess, n_series)
     index = totals.drop_columns("excess").append_column("year_index", [100 * np.exp(effects)])
-    return observations.sparkSession.createDataFrame(index.filter(linked), _RESULT)
+    return observations.sparkSession.createDataFrame(index, _RESULT)
 
 
-def _overlap(series: DataFrame, years: np.ndarray) -> np.ndarray:
-    """For each two years, the sum of 1 / (number of years) over the series that have both."""
+def _linked_to(series: DataFrame, base_year: int) -> DataFrame:
+    """The series that a chain of shared years links to the base year."""
+    steps = F.arrays_zip(F.col("levels.year"), F.slice("levels.year", 2, F.size("levels")))
+    neighbours = defaultdict(list)
+    for year, following in series.select(F.inline(steps)).toDF("year", "following").dropna().distinct().collect():
+        neighbours[year].append(following)
+        neighbours[following].append(year)
+    reached, pending = set(), [base_year]
+    while pending:
+        reached.add(year := pending.pop())
+        pending += neighbours.pop(year, ())
+    linked = series.sparkSession.createDataFrame(pa.table({"linked": pa.array(sorted(reached), pa.int32())}))
+    return series.join(linked, F.col("levels")[0]["year"] == F.col("linked"), "left_semi")
+
+
+def _overlap(series: DataFrame, years: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from year effects to, per year, the summed mean effects of the series that have it."""
+    spans = series.select(F.col("levels.year").alias("years"))
+    is_wide = F.size("years") > _DENSE_YEARS
     links = (
-        series.select(F.col("levels.year").alias("years"))
+        spans.where(~is_wide)
         .mapInArrow(_batch_overlap, _LINKS)
         .groupBy("year", "other_year")
         .agg(F.sum("weight").alias("weight"))
         .toArrow()
     )
-    overlap = np.zeros((len(years), len(years)))
     rows, columns = (np.searchsorted(years, links[name]) for name in ("year", "other_year"))
-    overlap[rows, columns] = links["weight"]
-    return overlap
+    weights = links["weight"].to_numpy()
+    wide = spans.where(is_wide).groupBy("years").count().collect()
+    wide = [(np.searchsorted(years, own), count) for own, count in wide]
+
+    def apply(effects: np.ndarray) -> np.ndarray:
+        summed = np.bincount(rows, weights * effects[columns], len(years)).astype(float)
+        for own, count in wide:
+            summed[own] += count * effects[own].mean()
+        return summed
+
+    return apply
 
 
 def _batch_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum over a whole batch with one matrix product, instead of emitting each series' pairs."""
+    """Sum over many series with one matrix product, instead of emitting each series' pairs."""
     for batch in batches:
-        lengths = batch["years"].value_lengths().to_numpy()
-        years, columns = np.unique(batch["years"].flatten().to_numpy(), return_inverse=True)
-        present = np.zeros((len(lengths), len(years)))
-        present[np.repeat(np.arange(len(lengths)), lengths), columns] = 1
-        weights = present.T @ (present / lengths[:, None])
-        first, second = np.nonzero(weights)
-        yield pa.record_batch(
-            {"year": years[first], "other_year": years[second], "weight": weights[first, second]}
-        )
+        pending = [batch["years"]]
+        while pending:
+            spans = pending.pop()
+            years, columns = np.unique(spans.flatten().to_numpy(), return_inverse=True)
+            if len(years) > _DENSE_YEARS:
+                pending += spans[: len(spans) // 2], spans[len(spans) // 2 :]
+                continue
+            lengths = spans.value_lengths().to_numpy()
+            present = np.zeros((len(lengths), len(years)))
+            present[np.repeat(np.arange(len(lengths)), lengths), columns] = 1
+            weights = present.T @ (present / lengths[:, None])
+            first, second = np.nonzero(weights)
+            yield pa.record_batch(
+                {"year": years[first], "other_year": years[second], "weight": weights[first, second]}
+            )
 
 
-def _reachable(adjacent: np.ndarray, reached: np.ndarray) -> np.ndarray:
-    frontier = reached
-    while frontier.any():
-        frontier = adjacent[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    return reached
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """Solve a symmetric positive definite system, whose diagonal is about ``scale``, to rounding error."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / scale
+    error = first_error = residual @ direction
+    while error > first_error * _RELATIVE_RESIDUAL**2:
+        change = multiply(direction)
+        step = error / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        previous, error = error, residual @ (residual / scale)
+        direction = residual / scale + error / previous * direction
+    return solution

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from series_lake.models import breaks, forecast, neighbors, revision_risk, shapes, trends, year_index
+from series_lake.models.benchmarking import align_to_annual
 from series_lake.operators.revisions import published_cells
 from series_lake.queries.inputs import read_points
 from series_lake.sources.datasets import read_dataset
@@ -18,6 +19,11 @@ def trend_cycle_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.smooth_trends(read_points(spark, data_dir))
 
 
+def align_quarters_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly figures corrected, as smoothly as possible, to average the published annual ones."""
+    return align_to_annual(read_dataset(spark, data_dir, "observations"))
+
+
 def common_year_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each year was across all series, unbiased by which series existed in it."""
     return year_index.common_year_index(read_dataset(spark, data_dir, "observations"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from series_lake import schemas
 from series_lake.models import breaks, forecast, neighbors, revision_risk, shapes, trends, year_index
+from series_lake.models.benchmarking import align_to_annual
 from series_lake.operators.revisions import published_cells
 from series_lake.queries import models
 from series_lake.queries.inputs import read_points
@@ -67,6 +68,31 @@ def test_year_index_equals_least_squares_on_dummies(spark):
     assert year_index.common_year_index(table, base_year=1900).isEmpty()
 
 
+def test_stray_years_change_no_other_years_index(spark):
+    rows = [("A", "Q01", 2017, 2.0), ("A", "Q01", 2018, 3.0), ("wide", "Q01", 2017, 1.0)]
+    rows += [("wide", "Q01", year, 5.0) for year in range(10_000, 20_000)]
+    rows += [(f"S{year}", "Q01", own, value) for year in range(20_000, 21_000) for own, value in ((2018, 3.0), (year, 10.0))]
+    rows += [(f"island{year}", "Q01", year, 1.0) for year in range(30_000, 40_000)]
+    found = year_index.common_year_index(observations(spark, rows)).select("year", "year_index")
+    assert_same_rows(found, [(2017, 100.0), (2018, 150.0), *((year, 500.0) for year in range(10_000, 21_000))])
+
+
+def test_aligned_quarters_solve_the_constrained_least_squares_of_each_run(spark):
+    draw = np.random.default_rng(3)
+    rows, expected, first_year = [], [], 1900
+    for n_years in (1, 2, 3, 70):
+        figures = 100 + draw.normal(size=(n_years, 5))
+        rows += [("A", f"Q0{q + 1}", first_year + y, float(value)) for (y, q), value in np.ndenumerate(figures)]
+        rows += quarterly_rows("A", first_year + n_years, [1, 2, 3, 4])
+        steps, means = np.diff(np.eye(4 * n_years), axis=0), np.kron(np.eye(n_years), np.full(4, 0.25))
+        values = figures[:, :4].ravel()
+        system = np.block([[steps.T @ steps, means.T], [means, np.zeros((n_years, n_years))]])
+        aligned = values + np.linalg.solve(system, [*0 * values, *figures[:, 4] - means @ values])[: len(values)]
+        expected += [("A", first_year + at // 4, at % 4 + 1, *pair) for at, pair in enumerate(zip(values, aligned))]
+        first_year += n_years + 1
+    assert_same_rows(align_to_annual(observations(spark, rows)), expected)
+
+
 def recall(standardised, found):
     """The share of the true five best correlations that was found, checking each one's value."""
     by_id = {row.series_id: np.array(row.shape) for row in standardised.collect()}
@@ -92,6 +118,13 @@ def test_neighbours_of_pure_noise_and_a_crowd_of_copies(spark):
     assert recall(standardised, neighbors.nearest_neighbors(standardised, block_rows=40)) > 0.93
 
 
+def test_neighbours_through_many_regions_and_cells(spark):
+    histories = dict(enumerate(np.random.default_rng(4).normal(size=(4000, 24)).cumsum(axis=1)))
+    standardised = shapes.recent_shapes(series_points(spark, {f"S{n}": h for n, h in histories.items()}, 2019))
+    found = neighbors.nearest_neighbors(standardised, cell_rows=8, calibration_shapes=100)
+    assert recall(standardised, found) > 0.95
+
+
 def test_neighbours_of_the_sample_series(spark, data_root):
     standardised = shapes.recent_shapes(read_points(spark, str(data_root / "sf0.01")))
     assert recall(standardised, models.similar_series(spark, str(data_root / "sf0.01"))) > 0.95
