@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from series_lake.sources.folders import Folder
 from series_lake.sources.tables import empty_table
@@ -41,14 +41,19 @@ class KeyedTable:
         if changes.read_cost() > max((generation / "base").read_cost(), self.min_compaction_bytes):
             self.compact()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a table of some of the key columns."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only those that match a table of some of the key columns.
+
+        ``where`` reaches the scan. It must not keep an outdated row and drop the one that replaced it.
+        """
         generation = self._generation(self._current())
         if generation.exists():
             reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
             rows = reader.parquet(generation.path)
         else:
             rows = empty_table(self.spark, self.schema)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             same_key = [rows[key].eqNullSafe(matching[key]) for key in matching.columns]
             rows = rows.join(matching, same_key, "left_semi")

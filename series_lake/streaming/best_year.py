@@ -1,34 +1,68 @@
 """The best-year report, kept current as observations arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from series_lake.execution import materialize
-from series_lake.operators.best_year import pick_best_year, yearly_totals
+from series_lake.operators.best_year import pick_best_year
 from series_lake.sources.reports import BEST_YEAR
 from series_lake.streaming.job import StreamJob, UpdatedRows
 
-_TOTALS = "series_id string, year int, year_sum double"
+# pandas cannot tell null from NaN. So the null year is a number that no int reaches, and a count of
+# values says whether a sum is null.
+_NO_YEAR = 2**31
+_TOTALS = "years array<bigint>, sums array<double>, counts array<bigint>"
 
 
 class LiveBestYear(StreamJob):
-    """Sums each series' years in stream state, and ranks again the series that a batch touched.
+    """Keeps each series' yearly totals as one value of stream state, and ranks them when they change.
 
-    All yearly totals are kept, since a negative value can hand the lead back to any other year.
+    All totals are kept, since a negative value can hand the lead back to any other year. A batch
+    reads the state of its own series and nothing else.
     """
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        return self._on_update(yearly_totals(observations), self._rank_touched_series)
+        rows = observations.select("series_id", F.coalesce("year", F.lit(_NO_YEAR)).alias("year"), "value")
+        partial_sums = rows.mapInArrow(_sum_batches, "series_id string, year bigint, sum double, count bigint")
+        changed = partial_sums.groupBy("series_id").applyInPandasWithState(
+            _add_to_totals, f"series_id string, {_TOTALS}", _TOTALS, "update", GroupStateTimeout.NoTimeout
+        )
+        return self._on_update(changed, self._rank)
 
     def read(self) -> DataFrame:
         return self._report().read()
 
-    def _rank_touched_series(self, changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        totals = UpdatedRows(self.spark, f"{self.folder}/totals", _TOTALS, "series_id", "year")
-        totals.upsert(changed, batch_id)
-        touched = changed.select("series_id").distinct()
-        self._report().upsert(pick_best_year(totals.read(touched)), batch_id)
+    def _rank(self, changed: DataFrame, batch_id: int) -> None:
+        totals = changed.select("series_id", F.inline(F.arrays_zip("years", "sums", "counts"))).select(
+            "series_id",
+            F.col("years").try_cast("int").alias("year"),
+            F.when(F.col("counts") > 0, F.coalesce("sums", F.lit(float("nan")))).alias("year_sum"),
+        )
+        self._report().upsert(pick_best_year(totals), batch_id)
 
     def _report(self) -> UpdatedRows:
         return UpdatedRows(self.spark, f"{self.folder}/report", BEST_YEAR.schema, "series_id")
+
+
+def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The map-side combine that Spark does not give a stateful function; it defuses a hot series."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["series_id", "year"], use_threads=False)
+        sums = groups.aggregate([("value", "sum"), ("value", "count")])
+        yield from sums.rename_columns({"value_sum": "sum", "value_count": "count"}).to_batches()
+
+
+def _add_to_totals(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    totals = {year: rest for year, *rest in zip(*state.get)} if state.exists else {}
+    for part in parts:
+        for _, year, amount, count in part.to_numpy().tolist():
+            total, n_values = totals.get(year, (0.0, 0))
+            totals[year] = total + amount if count else total, n_values + count
+    columns = list(totals), *map(list, zip(*totals.values()))
+    state.update(columns)
+    yield pd.DataFrame([(*key, *columns)], columns=["series_id", "years", "sums", "counts"], dtype=object)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,7 +28,7 @@ class IngestRuns(StreamJob):
     Session windows cannot do this on a stream without dropping late writes, nor count distinct
     paths. Instead time is cut into slots as long as the gap. All writes of a slot belong to one
     run, so only slots are chained, however many writes a feed has. A batch extends or joins stored
-    runs, and only the runs it changed are counted again.
+    runs, and only the runs it changed are counted again, from the stored writes of their own days.
     """
 
     max_gap: timedelta = timedelta(minutes=5)
@@ -47,14 +47,19 @@ class IngestRuns(StreamJob):
         return self._runs().read()
 
     def _update_runs(self, batch: DataFrame, batch_id: int) -> None:
-        writes = KeyedTable(self.spark, f"{self.folder}/writes", _WRITES, DataFrame.distinct)
         batch = materialize(batch)
-        writes.upsert(batch.drop("written_at"), batch_id)
+        earliest, latest = batch.agg(F.min("written_at").cast("string"), F.max("written_at").cast("string")).first()
+        if earliest is None:
+            return
+        self._store_writes(batch, batch_id)
 
         new_spans = batch.groupBy("feed_path", "slot").agg(
             F.min("written_at").alias("started_at"), F.max("written_at").alias("ended_at")
         )
-        old_spans = self._runs().read(batch.select("feed_path").distinct())
+        earliest, latest = (F.lit(end).cast("timestamp_ntz") for end in (earliest, latest))
+        gap = F.lit(self.max_gap)
+        nearby = (F.col("ended_at") >= earliest - gap) & (F.col("started_at") <= latest + gap)
+        old_spans = self._runs().read(batch.select("feed_path").distinct(), nearby)
         spans = old_spans.select(*_SPAN, F.lit(False).alias("is_new")).union(
             new_spans.select(*_SPAN, F.lit(True))
         )
@@ -65,17 +70,31 @@ class IngestRuns(StreamJob):
             .select(*_SPAN, F.explode(F.sequence(first, last)).alias("slot"))
         )
 
-        # The range lets the scan skip the files of earlier batches.
-        in_range = F.col("slot").between(*changed.agg(F.min("slot"), F.max("slot")).first())
         counted = (
-            writes.read()
-            .where(in_range)
+            self._writes_around(changed)
             .join(sized_for_join(changed), ["feed_path", "slot"])
+            .distinct()
             .groupBy(*_SPAN)
             .agg(F.count("*").alias("n_writes"), F.count_distinct("source_path").alias("n_paths"))
         )
         self._runs().upsert(counted, batch_id)
 
+    def _day(self) -> Column:
+        return F.floor(F.col("slot") / max(timedelta(days=1) // self.max_gap, 1))
+
+    def _store_writes(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch that runs again replaces its own files."""
+        placed = batch.drop("written_at").withColumns({"day": self._day(), "batch": F.lit(batch_id)})
+        writer = placed.hint("rebalance", "day").write.partitionBy("day", "batch").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/writes")
+
+    def _writes_around(self, slots: DataFrame) -> DataFrame:
+        """The stored writes of the days of these slots. Other days are not even listed."""
+        days, first, last = slots.agg(F.collect_set(self._day()), F.min("slot"), F.max("slot")).first()
+        reader = self.spark.read.schema(_WRITES).option("recursiveFileLookup", True)
+        writes = reader.parquet(*(f"{self.folder}/writes/day={day}" for day in days))
+        return writes.where(F.col("slot").between(first, last))
+
     def _runs(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/runs", _RUNS, _without_outgrown)
 

@@ -9,6 +9,7 @@ import pytest
 from series_lake import schemas
 from series_lake.queries.expected import expected_sql
 from series_lake.session import ON_DISK_STATE
+from series_lake.sources import folders
 from series_lake.streaming.best_year import LiveBestYear
 from series_lake.streaming.fetch_alerts import FetchAlerts
 from series_lake.streaming.ingest_runs import IngestRuns
@@ -131,3 +132,33 @@ def test_a_late_write_joins_two_runs_across_midnight(spark, tmp_path):
         job.catch_up(inbox.stream).drop("feed_path"),
         [(ends[0], ends[1], 3, 2), (ends[2], ends[2], 1, 1)],
     )
+
+
+@pytest.mark.parametrize("name", ["stream_best_year", "stream_ingest_runs"])
+def test_many_batches_with_compactions_and_a_restart(spark, data_root, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(folders, "_OPEN_COST_BYTES", 16 << 20)
+    job_type, _, (table,) = JOBS[name]
+    job, inbox = job_type(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, table)
+    stream = spark.readStream.schema(inbox.schema).option("maxFilesPerTrigger", 1).parquet(str(inbox.folder))
+    data_dir = str(data_root / "sf0.001")
+    rows = run_sql(data_dir, f"FROM {table}")[1]
+    for part in range(5):
+        inbox.deliver(rows[part::5])
+        if part == 2:
+            job.catch_up(stream)
+            lose_commit(tmp_path / "job", part)
+    assert_same_rows(job.catch_up(stream), run_sql(data_dir, expected_sql(name))[1])
+    assert list(tmp_path.glob("job/*/generation=1"))
+
+
+def test_a_batch_of_writes_reads_only_the_days_that_it_changes(spark, tmp_path):
+    job, inbox = IngestRuns(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "manifest_log")
+    times = [START + timedelta(days=day) for day in range(3)]
+    inbox.deliver([write(seq, key("f", 1), time) for seq, time in enumerate(times)])
+    job.catch_up(inbox.stream)
+    _, of_middle_day, _ = sorted(tmp_path.glob("job/writes/*/*/*.parquet"))
+    # Damaged on purpose, so that reading it would fail.
+    of_middle_day.write_bytes(b"no parquet")
+
+    inbox.deliver([write(3, key("f", 1), times[0]), write(4, key("f", 1), times[2])])
+    assert_same_rows(job.catch_up(inbox.stream).select("started_at", "n_writes"), zip(times, (2, 1, 2)))
