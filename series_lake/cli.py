@@ -16,15 +16,17 @@ from series_lake.operators.listings import FILE_PATTERN
 from series_lake.operators.manifest import reconcile
 from series_lake.operators.summaries import preview, series_summary, top_series
 from series_lake.plans.api_snapshot import snapshot_apis
+from series_lake.plans.compaction import ROWS_PER_FILE, compact_table
 from series_lake.plans.daily import PopulationIngestFailed, run_day
 from series_lake.plans.housekeeping import repair_manifest, take_inventory
 from series_lake.plans.lake import DEFAULT_ENV, NATIONAL_POPULATION_FEED, Lake, store_address
-from series_lake.plans.load import OBSERVATIONS_TABLE, POPULATION_TABLE
+from series_lake.plans.load import OBSERVATIONS_TABLE, POPULATION_TABLE, load_code_files
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.refresh import refresh_reports
 from series_lake.plans.sync import sync_directories
 from series_lake.queries.registry import all_queries
 from series_lake.session import build_session
+from series_lake.sources.listing import list_newest
 from series_lake.sources.reports import BEST_YEAR, JOINED, read_report
 from series_lake.sources.tables import read_table
 from series_lake.sources.web import LiveWeb, RecordedWeb, Web
@@ -79,7 +81,9 @@ def snapshot(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the tables from the newest snapshots and publish the reports."""
     run_date = args.now.date()
-    reports = refresh_reports(spark, _lake(args), run_date, args.population_feed, args.single_file)
+    reports = refresh_reports(
+        spark, _lake(args), run_date, args.population_feed, args.single_file, json_lines=args.json_lines
+    )
     _show(reports.best_year)
 
 
@@ -108,6 +112,18 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     _show(repair_manifest(take_inventory(spark, lake), lake).where("added"))
 
 
+def codes(spark: SparkSession, args: Arguments) -> None:
+    """Load the newest registers and code lists into the lookup table."""
+    lake = _lake(args)
+    _show(load_code_files(list_newest(spark, lake.landing), lake))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the observation table into few files ordered by series."""
+    path = _lake(args).table(OBSERVATIONS_TABLE)
+    _show(compact_table(spark, path, args.rows_per_file, schemas.FEED_OBSERVATIONS).orderBy("year", "file_no"))
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
     """Show a published report."""
     _show(read_report(spark, _lake(args).reports, _REPORTS[args.name], args.run_date))
@@ -137,10 +153,14 @@ def _parser() -> argparse.ArgumentParser:
     add(mirror, _lake_options, _clock_option, _web_options, _mirror_options)
     add(sync, _lake_options, _clock_option, _web_options, _mirror_options)
     add(snapshot, _lake_options, _clock_option, _web_options)
-    add(refresh, _lake_options, _clock_option, _report_options)
+    add(refresh, _lake_options, _clock_option, _report_options).add_argument(
+        "--json-lines", action="store_true", help="population files hold one JSON value per line"
+    )
     add(review, _lake_options)
     add(health, _lake_options, _feeds_option)
     add(repair, _lake_options)
+    add(codes, _lake_options)
+    add(compact, _lake_options).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     reader = add(report, _lake_options)
     reader.add_argument("name", choices=_REPORTS)

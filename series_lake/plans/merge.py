@@ -7,10 +7,8 @@ from series_lake import schemas
 from series_lake.execution import materialize
 from series_lake.operators.observations import CELL, COLUMNS
 from series_lake.operators.series_files import with_period
-from series_lake.sources.folders import Folder
-from series_lake.sources.tables import read_table, replace_years, write_table
-
-_STAGED = f"{schemas.OBSERVATIONS}, origin string"
+from series_lake.sources.journal import begin_rewrite, finish_rewrite
+from series_lake.sources.tables import read_table
 
 
 def merge_release(release: DataFrame, path: str) -> DataFrame:
@@ -18,14 +16,10 @@ def merge_release(release: DataFrame, path: str) -> DataFrame:
 
     Each cell's latest line replaces all stored rows of that cell. ``origin`` says whether a row was
     ``updated``, ``inserted`` or ``kept``. Only years with a change are read or written.
-
-    Replacing a year's folder is not atomic, and its kept rows exist nowhere else. So the merged
-    years are first staged in a journal, and a merge that was stopped while replacing them is
-    completed from there before the next one starts. The journal lies inside the table, where
-    readers ignore it and a full rebuild replaces it along with the rows.
+    A merge that was stopped is completed by the next one.
     """
     spark = release.sparkSession
-    entry = _next_journal_entry(spark, path)
+    entry = begin_rewrite(spark, path)
 
     latest = F.max_by("value", F.struct("ingest_date", "feed", "line_no"))
     changes = materialize(with_period(release).groupBy(*CELL).agg(latest.alias("value")))
@@ -33,9 +27,7 @@ def merge_release(release: DataFrame, path: str) -> DataFrame:
     in_changed_year = F.col("year").isin(years)
 
     affected = read_table(spark, path, schemas.OBSERVATIONS).where(in_changed_year)
-    staged = write_table(_apply_changes(affected, changes), (entry / "years").path)
-    (entry / "years").mark_complete()
-    _publish(spark, entry, path)
+    staged = finish_rewrite(_apply_changes(affected, changes), entry, path)
 
     stored = read_table(spark, path, schemas.OBSERVATIONS)
     untouched = stored.where(F.col("year").isNull() | ~in_changed_year)
@@ -47,18 +39,3 @@ def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     known = stored.select(*CELL, F.lit("updated").alias("origin")).distinct()
     applied = changes.join(known, CELL, "left").fillna({"origin": "inserted"})
     return kept.unionByName(applied).select(*COLUMNS, "origin")
-
-
-def _next_journal_entry(spark: SparkSession, path: str) -> Folder:
-    """Complete the last merge if it was staged but not published, and name a folder for the next."""
-    journal = Folder(spark, path) / "_journal"
-    number = max(map(int, journal.partition_values("merge")), default=0)
-    last = journal / f"merge={number}"
-    if (last / "years").is_complete() and not last.is_complete():
-        _publish(spark, last, path)
-    return journal / f"merge={number + 1}"
-
-
-def _publish(spark: SparkSession, entry: Folder, path: str) -> None:
-    replace_years(read_table(spark, (entry / "years").path, _STAGED).drop("origin"), path)
-    entry.mark_complete()

@@ -1,6 +1,7 @@
 """Parquet tables, whole or partitioned by year."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -21,6 +22,17 @@ def replace_years(rows: DataFrame, path: str) -> None:
     _write_years(rows, path, "dynamic")
 
 
+def replace_year_files(rows: DataFrame, path: str, rows_per_file: int) -> None:
+    """The same with one file, ordered by series, for each year and ``file_no``.
+
+    All files of a year but its last must have ``rows_per_file`` rows, since that is where a task
+    with several of them starts the next.
+    """
+    files = rows.repartition("year", "file_no").sortWithinPartitions("year", "file_no", F.asc_nulls_last("series_id"))
+    writer = files.drop("file_no").write.partitionBy("year").mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a table in schema order. Partition columns get their type back, also when empty."""
     if isinstance(schema, str):

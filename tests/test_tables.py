@@ -1,13 +1,17 @@
 """Year-partitioned and keyed tables, and the merge of recent releases."""
 
+import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from series_lake import schemas
 from series_lake.plans import merge
+from series_lake.plans.compaction import compact_table
+from series_lake.sources import journal
 from series_lake.sources.keyed_table import KeyedTable
 from series_lake.sources.tables import read_table, write_yearly_table
 from tests.support import NAN, assert_same_rows, final_plan, frame, january, observations, read_files
@@ -70,7 +74,7 @@ def test_merge_that_stopped_with_a_year_missing_loses_nothing(spark, tmp_path, m
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "replace_years", stop_halfway)
+        patch.setattr(journal, "replace_years", stop_halfway)
         merge.merge_release(frame(spark, CHANGES, RELEASE), path)
     merge.merge_release(frame(spark, CHANGES, RELEASE), path)
     assert_same_rows(read_table(spark, path, schemas.OBSERVATIONS), MERGED)
@@ -84,7 +88,7 @@ def test_stopped_merge_is_forgotten_when_the_table_is_rebuilt(spark, tmp_path, m
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "replace_years", stop)
+        patch.setattr(journal, "replace_years", stop)
         merge.merge_release(frame(spark, CHANGES, RELEASE), path)
     rebuilt = [("C", "Q01", 2024, 1.0)]
     write_yearly_table(observations(spark, rebuilt), path)
@@ -120,3 +124,28 @@ def test_keyed_table_ignores_an_unfinished_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
     table.compact()
     assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_compaction_orders_full_files_by_series_and_survives_a_stop(spark, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng, table = random.Random(0), tmp_path / "table"
+    ids, years, values = [*"hhhhhhabZé😀", None, None], [2020, 2024, 2024, None], [NAN, None, *map(float, range(9))]
+    rows = [(rng.choice(ids), "Q01", rng.choice(years), rng.choice(values)) for _ in range(400)]
+    observations(spark, rows).repartition(8).write.partitionBy("year").parquet(str(table))
+
+    def stop_halfway(*arguments):
+        shutil.rmtree(table / "year=2024")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(journal, "replace_year_files", stop_halfway)
+        compact_table(spark, str(table), 25)
+    listed = compact_table(spark, str(table), 30).orderBy("file_no").collect()
+
+    assert_same_rows(read_table(spark, str(table), schemas.OBSERVATIONS), rows)
+    for year in set(years):
+        ordered = sorted((row[0] for row in rows if row[2] == year), key=lambda name: (name is None, name))
+        expected = [ordered[at : at + 30] for at in range(0, len(ordered), 30)]
+        files = table.glob(f"year={year or '__HIVE_DEFAULT_PARTITION__'}/*.parquet")
+        assert_same_rows([pq.ParquetFile(file).read()["series_id"].to_pylist() for file in files], expected)
+        assert [(f.n_rows, f.first_id) for f in listed if f.year == year] == [(len(part), part[0]) for part in expected]
