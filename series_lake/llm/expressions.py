@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from series_lake.functions.arrays import let
+
 
 def text_or_empty(column: Column | str) -> Column:
     """The text, with null read as empty."""
@@ -29,14 +31,6 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text_or_empty(text), r"\s{2,}|[\t-\r]", " "))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Spark computes an expression inside an array lambda again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def covered_intervals(starts: Column, width: int) -> Column:
     """Merge windows of ``width`` positions into maximal ``(start, end)`` intervals, end exclusive.
 

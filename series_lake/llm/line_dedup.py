@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.llm.expressions import covered_intervals, let, text_or_empty, total_length
+from series_lake.functions.arrays import let
+from series_lake.llm.expressions import covered_intervals, text_or_empty, total_length
 from series_lake.llm.rows import KeyedRows
 
 

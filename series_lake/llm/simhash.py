@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import scratch_table, spread
+from series_lake.functions.arrays import let
 from series_lake.llm.batches import batch_udf, bounded_slices, offsets_of, owners_of, run_offsets, task_text
 from series_lake.llm.components import connected_components, spanning_links
-from series_lake.llm.expressions import let
 from series_lake.llm.rows import KeyedRows
 
 _BYTES = 8
