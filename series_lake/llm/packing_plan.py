@@ -3,11 +3,14 @@
 The work and the size of the plan depend on the capacity of a sequence, not on the number of pieces.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+_MOST_CLASSES = 1024
 _PATTERNS_ADDED_AT_ONCE = 256
 # The fit stops when no pattern could gain this share of one repeat, which rounding would hide.
 _TOLERANCE = 0.25
@@ -28,19 +31,37 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     All patterns of up to three pieces that fill a sequence are enumerated, and their repeats are
     fitted to the histogram by non-negative least squares. The repeats are rounded, as far as pieces
     are there to fill them. The residual pieces are packed by best fit, longest first.
+
+    For a large capacity, neighbouring lengths are fitted as one class, which keeps the fit quick.
     """
     left = np.array(histogram, np.int64)
-    candidates = full_patterns(left)
-    repeats = fit_repeats(candidates, left)
+    capacity = len(left) - 1
+    width = math.ceil(capacity / _MOST_CLASSES)
+    classes = np.minimum(-(-np.arange(capacity + 1) // width), capacity // width)
+    per_class = np.bincount(classes, left)
+    candidates = full_patterns(per_class)
+    repeats = fit_repeats(candidates, per_class)
     patterns = []
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        lengths, counts = np.unique(candidates[index][candidates[index] > 0], return_counts=True)
-        if filled := min(int(repeats[index] + _ROUND_UP_WITHIN), int((left[lengths] // counts).min())):
-            left[lengths] -= filled * counts
-            patterns.append(Pattern(tuple(zip(lengths.tolist(), counts.tolist()))[::-1], filled))
+        choices = [np.flatnonzero(classes == member)[::-1].tolist() for member in candidates[index] if member]
+        patterns += _fill(choices, int(repeats[index] + _ROUND_UP_WITHIN), left)
     return patterns + best_fit(left)
 
 
+def _fill(choices: list[list[int]], repeats: int, left: np.ndarray) -> Iterator[Pattern]:
+    """Take pieces from ``left`` for up to ``repeats`` sequences with one length of each choice."""
+    while repeats:
+        parts = Counter()
+        for lengths in choices:
+            if not (available := [length for length in lengths if left[length] > parts[length]]):
+                return
+            parts[available[0]] += 1
+        filled = min(repeats, *(int(left[length]) // count for length, count in parts.items()))
+        left[list(parts)] -= filled * np.array(list(parts.values()))
+        repeats -= filled
+        yield Pattern(tuple(parts.items()), filled)
+
+
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
     """All descending triples of lengths that occur and add up to the capacity; 0 stands for no piece."""
     capacity = len(histogram) - 1

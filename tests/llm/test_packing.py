@@ -11,7 +11,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from series_lake.llm import queries, tokens
+from series_lake.llm import packing_plan, queries, tokens
 from series_lake.llm.packing import assemble_sequences, pack_pieces
 from series_lake.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_patterns
 from series_lake.llm.tokens import Vocabulary, vocabulary_path
@@ -101,6 +101,18 @@ def test_every_piece_gets_exactly_one_place(scale, lengths):
     assert not histogram.any()
 
 
+def test_a_large_capacity_is_fitted_in_classes(monkeypatch):
+    monkeypatch.setattr(packing_plan, "_MOST_CLASSES", 100)
+    histogram = np.concatenate(([0], np.random.default_rng(0).integers(1000, size=1003)))
+    fewest = histogram @ np.arange(1004) / 1003
+    patterns = plan_patterns(histogram)
+    for parts, repeats in patterns:
+        assert sum(length * count for length, count in parts) <= 1003
+        for length, count in parts:
+            histogram[length] -= repeats * count
+    assert not histogram.any() and sum(pattern.repeats for pattern in patterns) < 1.02 * fewest
+
+
 def test_query_has_the_tokenizers_ids_and_wastes_little(spark, data_root):
     placed = queries.packed_pieces(spark, str(data_root / "sf0.01")).collect()
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(sample_documents(data_root / "sf0.01"))]
