@@ -21,14 +21,11 @@ BASE_RULES = (_ASSIGN, _ACCESS, _HEX)
 _ENCODED_TRIGGER = r"[A-Za-z0-9+/_-]{22}"
 # Line breaks in an armoured block may be written as \n, as inside a JSON string.
 _ARMOUR_BREAK = re.compile(r"\\[nr]|[\r\n]")
-_CANDIDATE = re.compile(
-    r"""
-      -----BEGIN\ (?P<label>[A-Z0-9\ ]{1,60})----- (?P<armoured>(?:[^-]++|-(?!----))*+) -----END\ (?P=label)-----
-    | (?<![\w-]) (?P<token>e[wy][\w-]{8,}+ \.[\w-]*+ \.[\w-]{16,}+ (?:\.[\w-]++ \.[\w-]{22,}+)?)
-    | (?P<run>(?!-----)[\w+/-]{22,}+ ={0,2})
-    """,
-    re.ASCII | re.VERBOSE,
-)
+_ARMOURED = r"-----BEGIN ([A-Z0-9 ]{1,60})-----((?:[^-]++|-(?!----))*+)-----END \1-----"
+_TOKEN = r"(?<![\w-])e[wy][\w-]{8,}+\.[\w-]*+\.[\w-]{16,}+(?:\.[\w-]++\.[\w-]{22,}+)?"
+_RUN = r"[\w+/-]{22,}+={0,2}"
+_FULL_LINES = r"(?<![\w+/])[\w+/]{60,}+(?:\r?\n *[\w+/]{60,}+)*+"
+_LAST_LINE = r"(?:\r?\n *[\w+/]++)?={0,2}"
 _HEX_RUN = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -38,8 +35,8 @@ def scan_secrets(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
 
     The kinds ``assign`` (a value given to a name like password), ``access`` (an access key id) and
     ``hex`` go by their look, and come first, in that order, among spans with the same start. All
-    others are reported only if an armoured block, a base64 or hex run or a dotted token decodes to
-    the right structure:
+    others are reported only if an armoured block, a dotted token, or base64 or hex on one line or
+    several decodes to the right structure:
 
     - ``rsa_``, ``dsa_``, ``ec_``, ``pkcs8_``, ``encrypted_``, ``openssh_`` and ``pgp_private_key``:
       every nested length fits, and the fields are those of a private key;
@@ -56,17 +53,23 @@ def scan_secrets(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
 
 
 def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """The candidates in a text whose structure shows them to be secrets."""
-    for candidate in _CANDIDATE.finditer(text):
-        if candidate["token"]:
-            kind = token_kind(candidate["token"])
-        elif candidate["run"]:
-            digits = _HEX_RUN.fullmatch(candidate["run"])
-            kind = _decoded_kind(bytes.fromhex(digits[1]) if digits else from_base64(candidate["run"]))
-        else:
-            kind = _armoured_kind(candidate["label"], candidate["armoured"])
-        if kind:
-            yield kind, *candidate.span()
+    """The candidates in a text whose structure shows them to be secrets, unless inside another."""
+    checks = {
+        _ARMOURED: lambda block: _armoured_kind(*block.groups()),
+        _TOKEN: lambda token: token_kind(token[0]),
+        **dict.fromkeys((_RUN, _FULL_LINES, _FULL_LINES + _LAST_LINE), _encoded_kind),
+    }
+    confirmed = [
+        (kind, *candidate.span())
+        for pattern, check in checks.items()
+        for candidate in re.finditer(pattern, text, re.ASCII)
+        if (kind := check(candidate))
+    ]
+    reached = 0
+    for kind, start, end in sorted(confirmed, key=lambda span: (span[1], -span[2])):
+        if end > reached:
+            yield kind, start, end
+            reached = end
 
 
 def _scan(texts: pa.Array) -> pa.Array:
@@ -87,8 +90,11 @@ def _armoured_kind(label: str, body: str) -> str | None:
     return private_key_kind(data)
 
 
-def _decoded_kind(data: bytes) -> str | None:
+def _encoded_kind(run: re.Match) -> str | None:
     """Each layer of encoding is shorter than the one around it, so the search ends quickly."""
+    encoded = "".join(run[0].split())
+    digits = _HEX_RUN.fullmatch(encoded)
+    data = bytes.fromhex(digits[1]) if digits else from_base64(encoded)
     if kind := private_key_kind(data):
         return kind
     try:

@@ -30,7 +30,8 @@ def armour(label, data, headers=""):
 
 
 def dotted(header, *parts):
-    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (json.dumps(header).encode(), *parts))
+    encoded = map(base64.urlsafe_b64encode, (json.dumps(header).encode(), *parts))
+    return ".".join(part.decode().rstrip("=") for part in encoded)
 
 
 RSA_ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
@@ -60,7 +61,9 @@ def plain_spans(text):
 def test_keys_are_confirmed_in_every_encoding_but_not_when_damaged(kind):
     def encodings(data):
         block = armour("PRIVATE KEY", data)
-        return block, json.dumps(block)[1:-1], block.replace("\n", " "), base64.b64encode(data).decode(), data.hex().upper()
+        yield from (block, json.dumps(block)[1:-1], block.replace("\n", " "))
+        yield from (base64.b64encode(data).decode(), base64.encodebytes(data).decode().strip())
+        yield from (data.hex().upper(), data.hex("\n", -32))
 
     for encoded in encodings(KEYS[kind]):
         assert list(confirmed_spans(f"😀 key: {encoded} end")) == [(kind, 7, 7 + len(encoded))]
@@ -98,7 +101,8 @@ def test_lookalikes_are_not_confirmed():
 
 def test_rule_spans_of_random_texts_match_brute_force(spark):
     rng = random.Random(1)
-    parts = ["Token", "api_key", "APIKEY", "paſſwd", "toKen", "secret", *"==::  \"'\n😀.", "AKIA", "0123456789ab", "ZZ999999"]
+    parts = ["Token", "api_key", "APIKEY", "paſſwd", "toKen", "secret", *"==::  \"'\n😀."]
+    parts += ["AKIA", "0123456789ab", "ZZ999999"]
     rows = [(at, "".join(rng.choices(parts, k=60))) for at in range(1500)]
     found = scan_secrets(documents(spark, rows)).select("doc_id", "secrets").collect()
     assert {doc_id: list(map(tuple, spans)) for doc_id, spans in found} == {at: plain_spans(text) for at, text in rows}
