@@ -35,7 +35,7 @@ def fit_rarity(docs: DataFrame, window: int = 32, min_popularity: int = 8, *, te
     """Rank the levels of entropy by how seldom the windows of all texts have them.
 
     Equal counts go to the higher entropy, so an empty table ranks by entropy alone. Null texts have
-    no windows. Only the 1,001 summed counts reach the driver.
+    no windows. Only the 1,001 summed counts are collected.
     """
     if not 2 <= window <= 256 or not 1 <= min_popularity <= window:
         raise ValueError("A window has 2 to 256 bytes, and can gain from 1 to that many points")

@@ -29,7 +29,7 @@ def extract_main_text(
     elements are left out. Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by an empty line.
 
-    A null or empty page gives an empty text. A page whose URL is null or has no host is judged on
+    A null or empty page gives an empty text. A page whose URL is null or has no host decides on
     its own. Repeated rows each vote and each get a result. The two columns replace input columns of
     the same names; others pass through. An empty table gives an empty one.
     """

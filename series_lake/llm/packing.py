@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     Spark counts the lengths, :func:`~series_lake.llm.packing_plan.plan_patterns` turns those
     ``capacity`` counts into patterns, and the n-th piece of a length takes the n-th slot of that
-    length. So the packing is global, and only the histogram and the patterns pass the driver.
+    length. So the packing is global, and only the histogram is collected and the patterns broadcast.
 
     The two columns replace input columns of the same names; others pass through. Pieces of equal
     length are interchangeable and are placed in the order in which they lie. A length that is null

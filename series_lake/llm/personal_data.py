@@ -102,8 +102,8 @@ def find_personal_data(
     """
     mentions_of = batch_udf(lambda: _mentions, _MENTIONS)
     texts = spread(docs.select(F.col(id_column).alias("id"), task_text(text_column).alias("text")))
-    scanned = texts.select("id", mentions_of("text").alias("mentions")).withColumn("row", F.monotonically_increasing_id())
-    scanned = scratch_table(scanned, "mentions")
+    scanned = texts.select("id", mentions_of("text").alias("mentions"))
+    scanned = scratch_table(scanned.withColumn("row", F.monotonically_increasing_id()), "mentions")
     contexts = scanned.select("row", F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
 
     patterns = trusted_patterns(contexts.select("pattern", "instance", "kind"), bootstrap)
@@ -187,4 +187,5 @@ def _describe(text: str, start: int, end: int) -> tuple[int, list[str]]:
     after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
     slot = "<name>" if any(map(str.isalpha, value)) else "<number>"
     words = [*_CONTEXT_WORD.findall(before.lower())[-2:], slot, *_CONTEXT_WORD.findall(after.lower())[:2]]
-    return xxhash.xxh3_64_intdigest(value.encode()) - 2**63, [" ".join(words[at : at + 3]) for at in range(len(words) - 2)]
+    patterns = [" ".join(words[at : at + 3]) for at in range(len(words) - 2)]
+    return xxhash.xxh3_64_intdigest(value.encode()) - 2**63, patterns

@@ -73,7 +73,7 @@ def assess_quality(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """Measure every text and judge it against bands fitted to the whole corpus.
+    """Measure every text and hold it against bands fitted to the whole corpus.
 
     Returns, for every input row, the id; ``language`` and ``script``; the counts ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; the token measures
@@ -82,7 +82,7 @@ def assess_quality(
 
     A null or empty text has counts of 0 and null measures, and fails on its length. A null language
     is a language of its own, reported as empty. Ids may be null or repeated. Copies get the same
-    verdict but count once in the fit, so that no mass of them can move a band. A value on the edge
+    result but count once in the fit, so that no mass of them can move a band. A value on the edge
     of a band passes. Other columns are ignored. An empty table gives an empty one.
     """
     texts = docs.select(F.col(id_column).alias("key"), *_inputs(text_column, language_column).values())
@@ -99,8 +99,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`assess_quality` keeps."""
     keyed = KeyedRows(docs, id_column)
-    verdicts = _assess(keyed.select(**_inputs(text_column, language_column)), rules)
-    return keyed.without(scratch_table(verdicts.where("NOT kept").select("key").distinct(), "rejected"))
+    assessed = _assess(keyed.select(**_inputs(text_column, language_column)), rules)
+    return keyed.without(scratch_table(assessed.where("NOT kept").select("key").distinct(), "rejected"))
 
 
 def _inputs(text_column: str, language_column: str) -> dict[str, Column]:
@@ -121,9 +121,9 @@ def _assess(texts: DataFrame, rules: QualityRules) -> DataFrame:
     of_script = peers.where("language IS NULL").select("script", F.col("quartiles").alias("of_script"))
     compared = measured.join(of_language, ["script", "language"], "left").join(of_script, "script", "left")
     quartiles = F.coalesce("of_language", "of_script")
-    failing = (F.when(_is_outside(F.col(name), quartiles[name], band, rules), name) for name, band in rules.bands.items())
-    judged = compared.select(*measured.columns, F.array_compact(F.array(*failing)).alias("out_of_band"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0)).drop("signature")
+    failing = (F.when(_is_outside(name, quartiles[name], rules), name) for name in rules.bands)
+    marked = compared.select(*measured.columns, F.array_compact(F.array(*failing)).alias("out_of_band"))
+    return marked.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0)).drop("signature")
 
 
 def _measure(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.Array:
@@ -146,8 +146,8 @@ def _peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return fitted.where(F.col("n_peers") >= rules.min_peers).drop("n_peers")
 
 
-def _is_outside(value: Column, quartiles: Column, band: Band, rules: QualityRules) -> Column:
-    median = quartiles[1]
+def _is_outside(measure: str, quartiles: Column, rules: QualityRules) -> Column:
+    value, band, median = F.col(measure), rules.bands[measure], quartiles[1]
     usual = rules.deviations * (quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE
     low = F.least(median * band.below, median - usual)
     high = F.greatest(median * band.above + band.margin, median + usual)

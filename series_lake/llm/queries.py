@@ -85,11 +85,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and token measures, and whether the quality rules keep it."""
-    verdicts = assess_quality(read_documents(spark, data_dir), quality_rules())
+    assessed = assess_quality(read_documents(spark, data_dir), quality_rules())
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = ("script", "chars_per_token", "byte_fallback_share", "token_entropy")
     reasons = F.array_join("out_of_band", ",").alias("out_of_band")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", *measures, reasons)
+    return assessed.select("doc_id", *counts, "base_failed", "kept", *measures, reasons)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,8 +139,8 @@ def _shards(fingerprints: DataFrame, method: SimHash) -> DataFrame:
     settled = []
     while True:
         entries = scratch_table(entries, "shards")
-        sizes = entries.groupBy("mask", "bits").count()
-        crowded = scratch_table(sizes.where(F.col("count") > method.shard_size).select("mask", "bits", finer), "crowded")
+        crowded = entries.groupBy("mask", "bits").count().where(F.col("count") > method.shard_size)
+        crowded = scratch_table(crowded.select("mask", "bits", finer), "crowded")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, entries)
         settled.append(entries.join(crowded, ["mask", "bits"], "left_anti"))

@@ -124,7 +124,8 @@ def _ranked(path: str) -> Vocabulary:
 
 def _by_rank(tokens: Mapping[int, bytes]) -> Encode:
     ranks = {token: rank for rank, token in tokens.items()}
-    return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    engine = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return engine.encode_ordinary
 
 
 def _sentence_piece(path: str) -> Vocabulary:

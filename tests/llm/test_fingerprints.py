@@ -40,7 +40,8 @@ def test_entropy_matches_its_definition():
 def test_digests_match_brute_force_wherever_segments_end(monkeypatch, segment_bytes):
     monkeypatch.setattr(improbable_features, "_SEGMENT_BYTES", segment_bytes)
     precedence = np.random.default_rng(0).permutation(1001)
-    texts = [prose(size, 40)[:size] for size in range(0, 130, 3)] + ["", "x" * 500, "ab cd " * 90, prose(0, 2000), "y" * 32]
+    texts = [prose(size, 40)[:size] for size in range(0, 130, 3)]
+    texts += ["", "x" * 500, "ab cd " * 90, prose(0, 2000), "y" * 32]
     assert digests(pa.array(texts), 32, 8, precedence).to_pylist() == [plain_digest(text, precedence) for text in texts]
 
 

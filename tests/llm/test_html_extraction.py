@@ -23,7 +23,7 @@ LAYOUTS = {
     </section></main><aside>More</aside><footer>Legal</footer>""": "A & B\n\nOne bold line!\n\nTwo links\n\na\n\nb",
     "<form><div class=layout-sidebar><main><p>Wrapped</main></div></form>": "Wrapped",
     "<div class=ad>Unclosed advert<article><h1>Title</h1><p>Body": "Title\n\nBody",
-    "<div><h1>Title</h1></div><div class=story><p>The whole body of the story</div>": "Title\n\nThe whole body of the story",
+    "<div><h1>Title</h1></div><div class=story><p>The whole story</div>": "Title\n\nThe whole story",
     "<table><tr><td class=menu>Menu<td>Cell text<p>More</table>": "Cell text\n\nMore",
     "<article><p>1 &lt; 2 < 3<![if x]> &am</p><pre><span class=comment># kept</span></pre>": "1 < 2 < 3 &am\n\n# kept",
     "bare 😀 text": "bare 😀 text",
@@ -48,14 +48,16 @@ def test_the_host_outvotes_a_page_whose_chatter_is_longer_than_its_story(spark):
     outlier = forum_page(99, "Short story", prose(0, 200, 200))
     rows = [(at, f"https://user@News.example:80/{at}", forum_page(at, prose(at, 90), "hi")) for at in range(5)]
     rows += [(5, "news.example/a?b", outlier), (6, "http://other.example/", outlier)]
-    rows += [(7, "//news.example#x", forum_page(7, "", "chatter")), (8, "http://news.example/", "<section>Other layout")]
+    rows += [(7, "//news.example#x", forum_page(7, "", "chatter"))]
+    rows += [(8, "http://news.example/", "<section>Other layout")]
     texts = {row.page_id: row.text for row in extract_main_text(pages(spark, rows), min_share=0.3).collect()}
     assert [texts[at] for at in range(5, 9)] == ["Short story", prose(0, 200, 200), "", "Other layout"]
     assert dict(vote_on_paths(pages(spark, rows), 0.2).collect())["news.example"] == ["body>div.box.*", "body>div.talk"]
 
 
 def test_equal_votes_go_to_the_path_that_sorts_first(spark):
-    rows = [(1, "http://a.example", forum_page(1, "long " * 20, "x")), (2, "http://a.example", forum_page(2, "y", "long " * 20))]
+    rows = [(1, "http://a.example", forum_page(1, "long " * 20, "x"))]
+    rows += [(2, "http://a.example", forum_page(2, "y", "long " * 20))]
     assert extract_main_text(pages(spark, rows)).where("page_id = 2").first().text == "y"
 
 
@@ -72,8 +74,8 @@ def test_query_returns_the_articles(spark, data_root):
 def test_tag_soup_never_fails():
     rng = random.Random(0)
     tags = "p div article main h1 h2 a ul li td tr table nav form script svg b br".split()
-    parts = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), "<a href>", "<", "<!", "<![x", "<?", "&#", "&#x110000;", "text "]
-    parts.append(f"&#{'9' * 5000};")
+    parts = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), "<a href>"]
+    parts += ["<", "<!", "<![x", "<?", "&#", "&#x110000;", f"&#{'9' * 5000};", "text "]
     for _ in range(2000):
         outline = Outline.of("".join(rng.choices(parts, k=40)))
         for container in outline.containers:

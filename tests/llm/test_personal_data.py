@@ -26,8 +26,12 @@ def plain_spans(text):
         (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value)),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     )
-    found = ((kind, match, check) for kind, (rule, check) in zip(KINDS, rules) for match in re.finditer(rule, text or ""))
-    return [(kind, *match.span()) for kind, match, check in found if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, check) in zip(KINDS, rules)
+        for match in re.finditer(pattern, text or "")
+        if check(match[0])
+    ]
 
 
 def discoveries(spark, texts, bootstrap=Bootstrap()):

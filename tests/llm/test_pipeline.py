@@ -15,7 +15,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(at, prose(at, 120), "en", "ab"[at % 2]) for at in range(30)]
     rows += [(30, "too short"), (31, " | ".join(words_of(prose(31, 100))))]
     rows += [(32, f"{prose(32, 60)}\n{notice}"), (33, f"{notice}\n{prose(33, 60)}"), (34, rows[0][1])]
-    rows += [(35, one_line), (36, one_line.upper() + " more")]
+    rows += [(35, one_line), (36, f"{one_line} more")]
 
     docs, seen = documents(spark, rows), []
     for name, stage in corpus_pipeline.STAGES:

@@ -50,7 +50,8 @@ def test_token_measures_match_the_tokenizer():
     found = fertility(pa.array(["", text]), [Vocabulary.load(path)])
     assert found["chars_per_token"].to_pylist() == [None, len(text) / len(ids)]
     assert found["byte_fallback_share"][1].as_py() == sum(model.is_byte(ids)) / len(ids) > 0
-    assert found["token_entropy"][1].as_py() == pytest.approx(math.log2((len(ids) ** 2 - len(ids) + 1) / (equal_pairs + 1)))
+    all_pairs = len(ids) * (len(ids) - 1)
+    assert found["token_entropy"][1].as_py() == pytest.approx(math.log2((all_pairs + 1) / (equal_pairs + 1)))
 
 
 def test_main_scripts():
@@ -61,18 +62,20 @@ def test_main_scripts():
 def test_query_has_exact_counts_and_agrees_with_the_labels(spark, data_root):
     data_dir = data_root / "sf0.01"
     found = {row.doc_id: row for row in queries.quality_report(spark, str(data_dir)).collect()}
-    assert_same_rows([row[:7] for row in found.values()], [(r[0], *plain_counts(r[1])) for r in sample_documents(data_dir)])
-    labels = [label for label in pq.read_table(data_dir / "labels.parquet").to_pylist() if not found[label["doc_id"]].base_failed]
+    expected = [(doc_id, *plain_counts(text)) for doc_id, text, *_ in sample_documents(data_dir)]
+    assert_same_rows([row[:7] for row in found.values()], expected)
+    labels = pq.read_table(data_dir / "labels.parquet").to_pylist()
+    labels = [label for label in labels if not found[label["doc_id"]].base_failed]
     for quality in (0, 1):
-        verdicts = [found[label["doc_id"]].kept == quality for label in labels if label["quality"] == quality]
-        assert sum(verdicts) >= 0.98 * len(verdicts) > 0
+        agreed = [found[label["doc_id"]].kept == quality for label in labels if label["quality"] == quality]
+        assert sum(agreed) >= 0.98 * len(agreed) > 0
 
 
 def test_bands_follow_the_script_and_resist_a_mass_of_copies(spark):
     rng = random.Random(1)
 
-    def letters(first, last, shortest=2, longest=4):
-        words = ("".join(chr(rng.randint(first, last)) for _ in range(rng.randint(shortest, longest))) for _ in range(80))
+    def letters(first, last):
+        words = ("".join(chr(rng.randint(first, last)) for _ in range(rng.randint(2, 4))) for _ in range(80))
         return " ".join(words)
 
     # The junk is deliberately corrupted text, made up for the test.

@@ -85,7 +85,8 @@ def test_components_of_an_ordered_chain_a_star_and_a_loop(spark):
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in group_near_copies(docs).collect()]
-    assert_same_rows(found, [(row[0], plain_fingerprint(row[1]), row[0] if words_of(row[1]) else 1) for row in odd_rows()])
+    expected = [(doc_id, plain_fingerprint(text), doc_id if words_of(text) else 1) for doc_id, text, *_ in odd_rows()]
+    assert_same_rows(found, expected)
     kept = drop_near_copies(docs).collect()
     assert_same_rows([row[:2] for row in kept], {row[:2] for row in odd_rows() if words_of(row[1])} | {(1, None)})
     assert_clashing_columns_kept(kept)
