@@ -108,7 +108,8 @@ def _empty_deep_values(document: Column) -> Column:
 
     def shorten(tokens: Column) -> Column:
         cuts = F.aggregate(tokens, F.expr("named_struct('depth', 0, 'at', 0, 'cuts', array(0))"), walk)["cuts"]
-        kept = in_pairs(F.array_append(cuts, F.size(tokens)), lambda start, end: F.slice(tokens, start + 1, end - start))
+        bounds = F.array_append(cuts, F.size(tokens))
+        kept = in_pairs(bounds, lambda start, end: F.slice(tokens, start + 1, end - start))
         return F.array_join(F.flatten(kept), "")
 
     return let(F.regexp_extract_all(document, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'), 0), shorten)

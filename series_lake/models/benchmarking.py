@@ -41,7 +41,7 @@ def align_to_annual(observations: DataFrame) -> DataFrame:
     )
     rises = F.collect_list(F.when(F.col("rise").isNotNull(), F.struct("place", "rise")))
     nearby = rises.over(in_run.rowsBetween(-_YEARS_OF_INFLUENCE, _YEARS_OF_INFLUENCE))
-    step_out = F.aggregate("nearby", F.lit(0.0), lambda total, other: total + other["rise"] * _influence(other["place"]))
+    step_out = F.aggregate("nearby", F.lit(0.0), lambda step, year: step + year["rise"] * _influence(year["place"]))
     stepped = years.withColumn("nearby", nearby).withColumn("step_out", step_out).drop("nearby")
     stepped = stepped.withColumn("step_in", F.lag("step_out", default=0.0).over(in_run))
 

@@ -79,7 +79,7 @@ def revision_bias(lines: DataFrame) -> DataFrame:
     Each cell with a finite value in at least two snapshots compares its last with its first, and
     those first marked ``preliminary`` are counted apart. Percentages leave out first values of zero.
 
-    ``median_revision_pct`` is the figure to judge an office by: the (lower) median over the cells
+    ``median_revision_pct`` is the figure to compare offices by: the (lower) median over the cells
     that were revised, estimated from a sketch. The two means cover all cells, and one mistyped
     figure can carry them anywhere.
     """

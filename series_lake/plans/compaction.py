@@ -50,4 +50,5 @@ def describe_files(spark: SparkSession, path: str, schema: str = schemas.OBSERVA
     in_order = Window.partitionBy("year").orderBy(
         F.asc_nulls_last("first_id"), "last_id", "has_nulls", F.desc("n_rows"), "file"
     )
-    return files.select("year", F.row_number().over(in_order).alias("file_no"), "n_rows", "n_values", "first_id", "last_id")
+    file_no = F.row_number().over(in_order).alias("file_no")
+    return files.select("year", file_no, "n_rows", "n_values", "first_id", "last_id")

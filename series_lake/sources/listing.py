@@ -1,6 +1,6 @@
 """List a folder tree on the executors: all of it, or only each feed's newest snapshot.
 
-Spark's ``binaryFile`` source overlooks empty files and gathers all paths on the driver, so tasks
+Spark's ``binaryFile`` source overlooks empty files and gathers all paths in one process, so tasks
 walk the tree through Arrow's file systems.
 """
 

@@ -71,7 +71,8 @@ def test_year_index_equals_least_squares_on_dummies(spark):
 def test_stray_years_change_no_other_years_index(spark):
     rows = [("A", "Q01", 2017, 2.0), ("A", "Q01", 2018, 3.0), ("wide", "Q01", 2017, 1.0)]
     rows += [("wide", "Q01", year, 5.0) for year in range(10_000, 20_000)]
-    rows += [(f"S{year}", "Q01", own, value) for year in range(20_000, 21_000) for own, value in ((2018, 3.0), (year, 10.0))]
+    for year in range(20_000, 21_000):
+        rows += [(f"S{year}", "Q01", 2018, 3.0), (f"S{year}", "Q01", year, 10.0)]
     rows += [(f"island{year}", "Q01", year, 1.0) for year in range(30_000, 40_000)]
     found = year_index.common_year_index(observations(spark, rows)).select("year", "year_index")
     assert_same_rows(found, [(2017, 100.0), (2018, 150.0), *((year, 500.0) for year in range(10_000, 21_000))])
