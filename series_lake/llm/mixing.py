@@ -123,9 +123,10 @@ def _source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     source = F.col("source")
     if isinstance(weights, Mapping):
-        listed = [(name, float(weight)) for name, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(listed, "source string, weight double")
-        return _join_null_safe(sources, table, "source", how="left").fillna(0.0, "weight")
+        named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
+        listed = F.try_element_at(F.create_map(*named).cast("map<string, double>"), source)
+        unnamed = F.when(source.isNull(), float(weights.get(None, 0)))
+        return sources.withColumn("weight", F.coalesce(listed, unnamed, F.lit(0.0)))
     order = source.asc_nulls_last()
     ranked = number_rows(sources.repartitionByRange(order), F.lit("all"), order)
     cycle = F.lit([float(weight) for weight in weights])
@@ -151,7 +152,7 @@ def _with_words_before(rows: DataFrame, seed: int) -> DataFrame:
     return _join_null_safe(ranged, starts, "source", "range").withColumn("before", F.col("start") + within)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     twins = {key: f"right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), equal).drop(*twins.values())
