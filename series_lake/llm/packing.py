@@ -66,21 +66,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     length. So the packing is global, and only the histogram is collected and the patterns broadcast.
 
     The two columns replace input columns of the same names; others pass through. Pieces of equal
-    length are interchangeable and are placed in the order in which they lie. A length that is null
-    or not from 1 to ``capacity`` is an error. An empty table gives an empty one.
+    length are interchangeable and are placed in the order in which they lie. A row whose length is
+    null or not from 1 to ``capacity`` stays, with null in both. An empty table gives an empty one.
     """
     numbered = number_rows(pieces, F.coalesce("length", F.lit(0)))
     length = F.col("row.length")
     histogram = np.zeros(capacity + 1, np.int64)
-    for valid_length, count in numbered.groupBy(F.when(length.between(1, capacity), length)).count().collect():
-        if valid_length is None:
-            raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
-        histogram[valid_length] = count
+    for tokens, count in numbered.where(length.between(1, capacity)).groupBy(length).count().collect():
+        histogram[tokens] = count
 
     plan = np.array(list(slots(plan_patterns(histogram))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, plan.T))))
     place = F.col("number") - F.col("first_piece")
-    placed = numbered.join(F.broadcast(plan), [length == F.col("slot_length"), place >= 0, place < F.col("n_pieces")])
+    in_slot = [length == F.col("slot_length"), place >= 0, place < F.col("n_pieces")]
+    placed = numbered.join(F.broadcast(plan), in_slot, "left")
     sequence = F.col("first_sequence") + F.call_function("div", place, "per_sequence")
     offset = F.col("first_offset") + place % F.col("per_sequence") * length
     row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)

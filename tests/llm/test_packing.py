@@ -131,13 +131,13 @@ def test_odd_rows_survive_the_round_trip_through_sequences(spark):
     assert_same_rows(read_back, expected_pieces(rows))
 
 
-def test_other_columns_pass_through_and_bad_lengths_are_refused(spark):
+def test_other_columns_pass_through_and_bad_lengths_get_no_place(spark):
     pieces = frame(spark, [(length, "old") for length in (3, 7, 5, 5, 10)], "length int, offset string")
     placed = pack_pieces(with_clashing_columns(pieces), 10).collect()
     assert sequence_sizes(placed, 10) == [10, 10, 10]
     assert_clashing_columns_kept(placed)
-    with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(frame(spark, [(None,), (0,), (11,), (4,)], "length int"), 10)
+    found = pack_pieces(frame(spark, [(None,), (0,), (11,), (4,)], "length int"), 10)
+    assert_same_rows(found, [(None, None, None), (0, None, None), (11, None, None), (4, 0, 0)])
 
 
 def test_empty_table(spark):
