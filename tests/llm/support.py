@@ -52,7 +52,7 @@ def odd_rows() -> list[tuple]:
         (8, prose(8, 100)),
         (9, prose(9, 60)),
         (9, prose(10, 65), "fr", "books"),
-        (-(2**63), "naïve İstanbul ΣΑΣ 漢字 😀 x\x00y\x1cz " * 20),
+        (-(2**63), "naïve İstanbul\u00a0ΣΑΣ 漢字 😀\u2003x\x00y\x1cz " * 20),
         (2**63 - 1, prose(11, 60_000)),
         (12, "x" * 300_000),
     ]

@@ -49,7 +49,7 @@ def assert_exact_budgets(plan, mixture):
 
 def skewed_rows():
     rng = random.Random(1)
-    sources = ["hot"] * 6 + ["Z", "a", "é", "😀", "￿", "", None]
+    sources = ["hot"] * 6 + ["Z", "a", "é", "😀", "\uffff", "", None]
     return [(doc_id, prose(doc_id, rng.randint(0, 40)), "en", rng.choice(sources)) for doc_id in range(400)]
 
 
