@@ -1,34 +1,41 @@
 """Remove long passages that occur more than once, found by Rabin-Karp hashes of word windows."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import scratch_table, spread
+from series_lake.functions.arrays import let
 from series_lake.llm.batches import Words, batch_udf, bounded_slices, run_offsets, struct_array, task_text, text_bytes
-from series_lake.llm.expressions import covered_intervals, let, total_length
+from series_lake.llm.expressions import total_length
+from series_lake.llm.parcels import PARCELS, Windows, pack, unpack
 from series_lake.llm.rows import KeyedRows
 
 # Prime modulus and base of three rolling hashes. Two identify a window; the third picks its bucket.
 _ROLLING_HASHES = ((4294967291, 2654435761), (4294967279, 2246822519), (4294967231, 3266489917))
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_WINDOWS_PER_BLOCK = 8192
 _TEXT_BYTES_PER_BATCH = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_PARCELS = "bucket long, hashes binary, places binary"
+_TEXT_BYTES_PER_TASK = 128 << 20
+_REMOVALS = "key long, intervals array<struct<start: long, end: long>>"
 _WORD = re.compile(r"\S+\s*", re.ASCII)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def remove_repeated_substrings(
     docs: DataFrame, window: int = 35, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Remove every word in a window of ``window`` words that also starts anywhere else.
 
-    All occurrences go, the first and those within one document included, and windows are judged on
+    All occurrences go, the first and those within one document included, and windows are counted in
     the input. Words are compared as they stand. A removed word takes the white space after it along.
 
     Returns every row with its shortened text and the columns ``n_words``, ``n_removed`` and
@@ -46,9 +53,7 @@ def remove_repeated_substrings(
     if window < 1:
         raise ValueError("A window needs at least one word")
     keyed = KeyedRows(docs, id_column)
-    starts = _repeated_windows(keyed.select(text=task_text(text_column)), window)
-    merged = covered_intervals(F.sort_array(F.flatten(F.collect_list("starts"))), window)
-    removals = scratch_table(starts.groupBy("key").agg(merged.alias("intervals")), "removals")
+    removals = scratch_table(_removal_intervals(keyed.select(text=task_text(text_column)), window), "removals")
     cut = batch_udf(lambda: _cut_words, "text string, n_words long")
 
     def shorten(removal: Column) -> Column:
@@ -69,11 +74,21 @@ def remove_repeated_substrings(
 def rolling_hashes(values: np.ndarray, width: int, modulus: int, base: int) -> np.ndarray:
     """The Rabin-Karp hash of every run of ``width`` values, for a prime ``modulus`` below 2³².
 
-    Instead of rolling step by step, it takes differences of one running sum.
+    Instead of rolling step by step, it takes differences of a running sum, in blocks that fit the
+    processor's cache.
     """
-    weighted = values * _powers(pow(base, -1, modulus), modulus, len(values)) % modulus
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(weighted)))
-    return (sums[width:] - sums[:-width]) % modulus * _powers(base, modulus, len(values))[width - 1 :] % modulus
+
+    def reduced(numbers: np.ndarray) -> np.ndarray:
+        return numbers - numbers // modulus * modulus
+
+    span = _WINDOWS_PER_BLOCK + width - 1
+    falling, rising = _powers(pow(base, -1, modulus), modulus, span), _powers(base, modulus, span)
+    hashes = []
+    for start in range(0, len(values) - width + 1, _WINDOWS_PER_BLOCK):
+        block = values[start : start + span]
+        sums = np.cumulative_sum(reduced(block * falling[: len(block)]), include_initial=True)
+        hashes.append(reduced(reduced(sums[width:] - sums[:-width]) * rising[width - 1 : len(block)]))
+    return np.concatenate(hashes)
 
 
 def _powers(base: int, modulus: int, count: int) -> np.ndarray:
@@ -84,90 +99,92 @@ def _powers(base: int, modulus: int, count: int) -> np.ndarray:
     return powers
 
 
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``key, starts``: where repeated windows start, in one row per document and bucket.
+def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
+    """``key, intervals`` for the documents with a repeated window.
 
-    A row per window would shuffle several times the corpus. So the windows of a batch travel in one
-    packed parcel per bucket, at under ten bytes each.
+    One shuffle deals the windows out by hash, to be counted; a second deals the repeated ones out
+    by document, to be merged. The number of buckets follows the size of the corpus.
     """
+    spark = texts.sparkSession
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(partitions, size // _TEXT_BYTES_PER_BUCKET)
+    n_buckets = max(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_BUCKET)
+    n_tasks = min(n_buckets, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _TEXT_BYTES_PER_TASK))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(np.diff(text_bytes(batch["text"])[1]), _TEXT_BYTES_PER_BATCH):
-                if parcels := list(_parcels(batch[part], window, n_buckets)):
-                    yield pa.RecordBatch.from_pylist(parcels)
+    def per_bucket(parcels: DataFrame, work: Callable[[Iterator[Windows]], Batches], schema: str) -> DataFrame:
+        def on_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(unpack(batches))
 
-    parcels = spread(texts).mapInArrow(pack, _PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(_count_bucket, "key long, starts array<int>")
+        return parcels.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(on_parcels, schema)
 
+    # Sorted, a task that runs again forms the same batches and sends each window the same way.
+    ordered = spread(texts).sortWithinPartitions("key")
+    windows = ordered.mapInArrow(partial(_hash_windows, window, n_buckets), PARCELS)
+    repeated = per_bucket(windows, partial(_count_bucket, n_buckets), PARCELS)
+    return per_bucket(repeated, partial(_merge_bucket, window), _REMOVALS)
 
-def _parcels(batch: pa.RecordBatch, window: int, n_buckets: int) -> Iterator[dict]:
-    """The windows of a batch, packed by bucket.
 
-    Two occurrences prove a repeat, so further ones in the batch need no count. They travel without
-    a hash to a bucket chosen by their document, and a hot passage burdens no single bucket.
+def _hash_windows(window: int, n_buckets: int, batches: Batches) -> Batches:
+    """Two occurrences prove a repeat, so further ones in a batch need no count.
+
+    They travel without a hash to a bucket chosen by their document, and so a passage in a third of
+    all documents burdens no single bucket.
     """
-    words = Words.of(batch["text"])
-    starts, owners = words.window_starts(window)
-    if not len(starts):
-        return
+    for batch in batches:
+        for part in bounded_slices(np.diff(text_bytes(batch["text"])[1]), _TEXT_BYTES_PER_BATCH):
+            docs = batch[part]
+            words = Words.of(docs["text"])
+            starts, owners = words.window_starts(window)
+            if len(starts):
+                high, low, third = (lane[starts] for lane in _hash_lanes(words, window))
+                windows = Windows(docs["key"].to_numpy()[owners], starts - words.offsets[owners], high << 32 | low)
+                settled = _after_second_occurrence(windows.hashes, third)
+                yield pack(windows.take(~settled), third[~settled].astype(np.uint32) % n_buckets)
+                yield _pack_by_document(windows.take(settled), n_buckets)
+
+
+def _count_bucket(n_buckets: int, portions: Iterator[Windows]) -> Batches:
+    """Pass on the windows whose hash is not alone. Between portions, one window per hash is held."""
+    seen = None
+    for windows in portions:
+        if windows.hashes is not None:
+            windows = windows.after(seen)
+            order = np.argsort(windows.hashes)
+            runs = run_offsets(windows.hashes[order])
+            counts = np.diff(runs)
+            seen, windows = windows.take(order[runs[:-1]]), windows.take(order[np.repeat(counts > 1, counts)])
+        yield _pack_by_document(windows, n_buckets)
+
+
+def _merge_bucket(window: int, portions: Iterator[Windows]) -> Batches:
+    keys, positions, _ = reduce(lambda held, arrived: arrived.after(held).places(), portions, None)
+    runs = run_offsets(keys, np.cumsum(np.diff(positions, prepend=0) > window))
+    intervals = struct_array(start=positions[runs[:-1]], end=positions[runs[1:] - 1] + window)
+    documents = run_offsets(keys[runs[:-1]])
+    lists = pa.ListArray.from_arrays(documents.astype(np.int32), intervals)
+    yield pa.record_batch({"key": keys[runs[documents[:-1]]], "intervals": lists})
+
+
+def _pack_by_document(windows: Windows, n_buckets: int) -> pa.RecordBatch:
+    places = windows.places()
+    return pack(places, (places.keys.view(np.uint64) * _GOLDEN_RATIO >> 32) % n_buckets)
+
+
+def _hash_lanes(words: Words, window: int) -> Iterator[np.ndarray]:
     coded = words.values.cast(pa.binary()).dictionary_encode()
     digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
-    lanes, codes = np.frombuffer(digests, "<u4").reshape(-1, 4).T, coded.indices.to_numpy()
-    high, low, third = (
-        rolling_hashes(lane[codes], window, *constants)[starts] for lane, constants in zip(lanes, _ROLLING_HASHES)
-    )
-    hashes = high << 32 | low
-    keys, positions = batch["key"].to_numpy()[owners], starts - words.offsets[owners]
-
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order], third[order])
-    settled = np.empty(len(order), bool)
-    settled[order] = np.arange(len(order)) - np.repeat(runs[:-1], np.diff(runs)) >= 2
-
-    buckets = np.where(settled, keys.view(np.uint64) % _ROLLING_HASHES[0][0], third) % n_buckets
-    labels = (2 * buckets + settled).astype(np.min_scalar_type(2 * n_buckets))
-    order = np.argsort(labels, kind="stable")
-    for members in np.split(order, run_offsets(labels[order])[1:-1]):
-        yield {
-            "bucket": int(buckets[members[0]]),
-            "hashes": b"" if settled[members[0]] else hashes[members].tobytes(),
-            "places": _pack_places(keys[members], positions[members]),
-        }
-
-
-def _pack_places(keys: np.ndarray, positions: np.ndarray) -> bytes:
-    """Steps between keys, and positions, with bytes of equal weight together so that they compress."""
-    numbers = np.stack((np.diff(keys, prepend=0), positions))
-    return zstandard.compress(numbers.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes(), 1)
-
-
-def _unpack_places(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
-    steps, positions = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-    return np.stack((np.cumsum(steps), positions))
-
+    codes = coded.indices.to_numpy()
+    for word_values, constants in zip(np.frombuffer(digests, "<u4").reshape(-1, 4).T, _ROLLING_HASHES):
+        yield rolling_hashes(word_values.take(codes), window, *constants)
 
-def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """Count the hashes of one bucket and list, per document, the windows that are not alone."""
-    rows = sorted(parcels.to_pylist(), key=lambda row: not row["hashes"])
-    hashes = np.frombuffer(b"".join(row["hashes"] for row in rows), np.uint64)
-    places = np.hstack([_unpack_places(row["places"]) for row in rows])
 
+def _after_second_occurrence(hashes: np.ndarray, third: np.ndarray) -> np.ndarray:
     order = np.argsort(hashes)
-    counts = np.diff(run_offsets(hashes[order]))
-    repeated = np.ones(places.shape[1], bool)
-    repeated[order] = np.repeat(counts > 1, counts)
-
-    places = places[:, repeated]
-    places = places[:, np.lexsort(places[::-1])]
-    keys, positions = places[:, run_offsets(*places)[:-1]]
-    offsets = run_offsets(keys)
-    starts = pa.ListArray.from_arrays(offsets.astype(np.int32), positions.astype(np.int32))
-    return pa.table({"key": keys[offsets[:-1]], "starts": starts})
+    ordered = hashes[order]
+    at = np.flatnonzero(ordered[2:] == ordered[:-2])
+    first, second, last = (third[order[at + step]] for step in range(3))
+    settled = np.zeros(len(hashes), bool)
+    settled[order[at + 2]] = (first == last) & (second == last)
+    return settled
 
 
 def _cut_words(texts: pa.Array, removals: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from series_lake.llm import queries
+from series_lake.llm import parcels, queries, substring_dedup
 from series_lake.llm.substring_dedup import remove_repeated_substrings, rolling_hashes
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -52,14 +52,27 @@ def test_intervals_are_maximal_and_the_rest_keeps_its_layout(spark):
 @pytest.mark.parametrize("window", [1, 6])
 def test_random_words_match_brute_force(spark, window):
     rng = random.Random(window)
-    parts = ["a ", "A\n", "b\t ", "é  ", "c\x0b"]
+    parts = ["a ", "A\n", "b\t ", "é\u00a0 ", "c\x0b"]
     rows = [(7 * doc_id - 300, "".join(rng.choices(parts, k=rng.randint(0, 60)))) for doc_id in range(150)]
     found = remove_repeated_substrings(documents(spark, rows), window).collect()
     assert_same_rows(summary(found), brute_force(rows, window))
 
 
-def test_a_passage_in_most_documents(spark):
+def test_parcels_give_back_any_keys_and_positions():
+    draw = np.random.default_rng(0)
+    keys = draw.choice([-(2**63), -1, 0, 0, 0, 127, 128, 2**63 - 1], 3000)
+    sent = parcels.Windows(keys, draw.integers(2**31, size=3000) >> draw.integers(31, size=3000), keys.view(np.uint64))
+    (received,) = parcels.unpack([parcels.pack(sent, draw.integers(700, size=3000))])
+    assert sorted(zip(*received)) == sorted(zip(*sent))
+
+
+def test_a_passage_in_most_documents_with_buckets_that_arrive_in_portions(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_PER_BATCH", 4000)
+    monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(parcels, "_PORTION_BYTES", 3000)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [(at, f"{prose(at, 20)} {prose(-1000, 50) if at % 4 else ''} {prose(at + 500, 30)}") for at in range(300)]
+    rows += [(1000 + at, text) for at, text in rows[::20]]
     assert_same_rows(summary(remove_repeated_substrings(documents(spark, rows)).collect()), brute_force(rows, 35))
 
 
