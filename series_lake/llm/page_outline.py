@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # HTML elements by their role in the extraction.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -13,10 +13,8 @@ _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header "
     "hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
-_NEVER_TEXT = frozenset(
-    "audio button canvas iframe noembed noframes noscript object script select style svg template "
-    "textarea title video".split()
-)
+_NEVER_TEXT = frozenset("audio button canvas object select svg template video".split())
+_RAW_CONTENT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out: what a new one closes, and where the search for that stops.
 _IMPLIED_ENDS = {
@@ -37,10 +35,26 @@ _FURNITURE_WORDS = frozenset(
     "toolbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+
+_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+')? )*+"""
+# Groups: the name of a raw element, the slash of an end tag, a tag's name, and its attributes.
+_MARKUP = re.compile(
+    rf"""<(?:
+        !-- (?:-?>|.*?(?:--!?>|\Z))
+      | ({_RAW_CONTENT}) (?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</\1 (?=[\s/>]) [^>]*+ >? | \Z)
+      | (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
+      | [!?/] [^>]*+ >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTES = frozenset("aria-hidden class hidden id role style".split())
 # Classes like has-sidebar and tag-social describe an element's state or topic, not its role.
 _STATE_CLASS = re.compile(r"^(category|tag|is)[-_]|(^|[-_])(has|no|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NUMBERED_WORD = re.compile(r"(?<![^\W_])[^\W\d_]*+\d[^\W_]*+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits; eight are already out of range.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _PATH_STEPS = 5
@@ -68,11 +82,18 @@ class Outline:
 
     @classmethod
     def of(cls, html: str) -> "Outline":
+        """Read a page, however broken its markup."""
         reader = _Reader()
-        # The standard parser fails on marked sections, which browsers read as comments, and on huge numbers.
-        html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
-        reader.feed(html.removeprefix("\ufeff"))
-        reader.close()
+        parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
+        reader.add_text(parts[0])
+        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+            if tag and not is_end:
+                reader.start(tag.lower(), attributes)
+            if tag and (is_end or attributes.endswith("/")):
+                reader.end(tag.lower())
+            if text:
+                reader.add_text(text)
+        reader.finish()
         return cls(reader.blocks, reader.headlines, reader.containers)
 
     def text(self, path: str) -> str:
@@ -88,14 +109,15 @@ class Outline:
 
 @dataclass(slots=True)
 class _Element:
+    """An open element. It is ``furniture`` if it, or one around it, is ``marked`` as such."""
+
     tag: str
     path: tuple[str, ...]
     first_block: int
     hidden: bool = False
-    marked: bool = False
     furniture: bool = False
-    in_article: bool = False
     in_link: bool = False
+    marked: bool = False
     bonus: float = 1.0
     weight: float = 0.0
     chars: int = 0
@@ -103,76 +125,74 @@ class _Element:
     links: int = 0
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Scores containers while it reads: a block weighs its unlinked text, and less at each level up."""
 
     def __init__(self):
-        super().__init__()
         self.blocks, self.headlines, self.containers = [], [], []
         self._open = [_Element("body", ("body",), 0)]
         self._open_tags = Counter()
         self._parts, self._link_chars = [], 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag in ("html", "head", "body"):
-            return
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            self._close_nearest({"p"}, _NEVER_TEXT)
+            self._close_nearest(("p",), _NEVER_TEXT)
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID:
-            self._open.append(self._element(tag, dict(attrs)))
+            self.add_text(" ")
+        if tag not in _VOID and tag not in ("html", "head", "body"):
+            parent = self._open[-1]
+            hidden = parent.hidden or tag in _NEVER_TEXT
+            self._open.append(_Element(tag, parent.path, len(self.blocks), hidden, parent.furniture, parent.in_link))
             self._open_tags[tag] += 1
+            if attributes or tag in _CONTAINERS or tag in _FURNITURE or tag == "h1":
+                self._classify({name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
+        """A misplaced end tag of inline markup must not end the blocks opened since."""
         if tag in _BLOCKS:
             self._end_block()
-        self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag}, self._bounds_of(tag))
+            self._close_nearest(_HEADINGS if tag in _HEADINGS else (tag,), ())
+        else:
+            self._close_nearest((tag,), () if tag in _NEVER_TEXT or tag == "a" else _BLOCKS)
 
-    def handle_data(self, data):
+    def add_text(self, text: str) -> None:
         element = self._open[-1]
         if not (element.hidden or element.furniture):
-            self._parts.append(data)
-            self._link_chars += element.in_link * len(data.strip())
+            self._parts.append(unescape(text))
+            if element.in_link:
+                self._link_chars += len(self._parts[-1].strip())
 
-    def close(self):
-        super().close()
+    def finish(self) -> None:
         self._end_block()
         while self._open:
             self._close_element()
 
-    @staticmethod
-    def _bounds_of(tag: str) -> frozenset[str]:
-        """A misplaced end tag of inline markup must not end the blocks opened since."""
-        return frozenset() if tag in _BLOCKS or tag in _NEVER_TEXT or tag == "a" else _BLOCKS
-
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent = self._open[-1]
-        step, words = _describe(tag, attributes) if attributes else (tag, frozenset())
-        if tag == "main" or attributes.get("role") == "main":
-            self._clear_wrappers(len(self._open))
-        elif tag == "h1" and parent.furniture and self._opens_article():
-            self._clear_wrappers([element.tag for element in self._open].index("article"))
+    def _classify(self, attributes: dict[str, str]) -> None:
+        """Work out what the element just opened is: a link, furniture, a likely article or hidden."""
+        element = self._open[-1]
+        tag = step = element.tag
+        words = frozenset()
+        if tag == "a" and "href" in attributes:
+            element.in_link, element.links = True, 1
+        if not _TELLING_ATTRIBUTES.isdisjoint(attributes):
+            step, words = _describe(tag, attributes)
+            element.hidden |= _is_hidden(attributes)
         is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
-        if parent.in_article or is_article or tag in _HEADINGS:
-            marks -= {"header"}
-        marked = bool(marks) and tag != "main" and not (self._open_tags["pre"] or self._open_tags["code"])
-        return _Element(
-            tag,
-            (*parent.path[1 - _PATH_STEPS :], step) if tag in _CONTAINERS else parent.path,
-            len(self.blocks),
-            hidden=parent.hidden or tag in _NEVER_TEXT or _is_hidden(attributes),
-            marked=marked,
-            furniture=parent.furniture or marked,
-            in_article=parent.in_article or tag == "article",
-            in_link=parent.in_link or tag == "a" and "href" in attributes,
-            bonus=_ARTICLE_BONUS ** (is_article + (tag == "article")),
-            links=int(tag == "a"),
-        )
+        if tag in _CONTAINERS:
+            element.path = (*element.path[1 - _PATH_STEPS :], step)
+            element.bonus = _ARTICLE_BONUS ** (is_article + (tag == "article"))
+
+        if marks := words & _FURNITURE_WORDS | {tag} & _FURNITURE:
+            heads_article = marks == {"header"} and (is_article or tag in _HEADINGS or self._open_tags["article"])
+            element.marked = not (heads_article or self._open_tags["pre"] or self._open_tags["code"])
+            element.furniture |= element.marked
+        if element.furniture and (tag == "main" or attributes.get("role") == "main"):
+            self._clear_wrappers(len(self._open))
+        elif element.furniture and tag == "h1" and self._opens_article():
+            self._clear_wrappers([outer.tag for outer in self._open].index("article"))
 
     def _opens_article(self) -> bool:
         """Whether a headline here would be the page's first, in an article that is not set aside."""
@@ -201,11 +221,13 @@ class _Reader(HTMLParser):
             self._end_block()
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if element.hidden or element.furniture:
+            return
         is_menu = element.links >= _MENU_LINKS and element.link_chars >= _MENU_LINK_SHARE * element.chars
         if is_menu and element.tag in ("ul", "ol", "div"):
             self._drop_blocks(element.first_block)
             return
-        if (element.tag in _CONTAINERS or not self._open) and not (element.hidden or element.furniture):
+        if element.tag in _CONTAINERS or not self._open:
             blocks = slice(element.first_block, len(self.blocks))
             self.containers.append(Container(">".join(element.path), element.weight * element.bonus, blocks))
             element.weight *= _SHARE_PASSED_UP
@@ -214,7 +236,7 @@ class _Reader(HTMLParser):
             parent.weight += element.weight
             parent.chars += element.chars
             parent.link_chars += element.link_chars
-            parent.links += element.links * (not element.furniture)
+            parent.links += element.links
 
     def _drop_blocks(self, first: int) -> None:
         del self.blocks[first:]
@@ -224,6 +246,8 @@ class _Reader(HTMLParser):
             self.containers.pop()
 
     def _end_block(self) -> None:
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             element, linked = self._open[-1], min(self._link_chars, len(text))
             if self._open_tags["h1"] and linked < len(text):
@@ -235,18 +259,17 @@ class _Reader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, frozenset[str]]:
+def _describe(tag: str, attributes: dict[str, str]) -> tuple[str, frozenset[str]]:
     """The element's step in a path, without what varies between pages, and the words that name it."""
-    classes = [name for name in (attributes.get("class") or "").split() if not _STATE_CLASS.search(name)]
+    classes = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.search(name)]
     # The id of a heading or an anchor usually repeats its title and says nothing about its role.
-    own_id = "" if tag in _HEADINGS or tag in ("a", "span") else attributes.get("id") or ""
+    own_id = "" if tag in _HEADINGS or tag in ("a", "span") else attributes.get("id", "")
     names = [f".{name}" for name in sorted(set(classes))] or [f"#{own_id}"] * bool(own_id)
-    step = tag + "".join(re.sub(r"[^\W_]*\d[^\W_]*", "*", name[:80]) for name in names).lower()
-    words = _NAME_WORD.findall(" ".join([*classes, own_id, attributes.get("role") or ""]))
-    return step, frozenset(map(str.lower, words))
+    words = _NAME_WORD.findall(" ".join([*classes, own_id, attributes.get("role", "")]))
+    return tag + _NUMBERED_WORD.sub("*", "".join(names)).lower(), frozenset(map(str.lower, words))
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    return bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    return bool(_HIDDEN_STYLE.search(attributes.get("style", "")))

@@ -26,6 +26,7 @@ LAYOUTS = {
     "<div><h1>Title</h1></div><div class=story><p>The whole story</div>": "Title\n\nThe whole story",
     "<table><tr><td class=menu>Menu<td>Cell text<p>More</table>": "Cell text\n\nMore",
     "<article><p>1 &lt; 2 < 3<![if x]> &am</p><pre><span class=comment># kept</span></pre>": "1 < 2 < 3 &am\n\n# kept",
+    "<P title='a>b' CLASS=x>Up<svg/>per<STYLE>p>b{}</style ><!--> case</P><!-- never closed": "Upper case",
     "bare 😀 text": "bare 😀 text",
     "<nav>Only a menu</nav>": "",
 }
@@ -83,7 +84,7 @@ def test_tag_soup_never_fails():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    deep, long = "<div>" * 30_000 + "deep", "<article>" + "<p><b>word<br>" * 30_000
+    deep, long = "<div>" * 30_000 + "deep" + "<a " * 100_000, "<article>" + "<p><b>word<br>" * 30_000
     rows = [(None, None, None), (1, "", ""), (1, "::", "<p>x"), (1, "::", "<p>x"), (2, "a", deep), (3, "b", long)]
     found = extract_main_text(with_clashing_columns(pages(spark, rows))).collect()
     expected = [(None, ""), (1, ""), (1, "x"), (1, "x"), (2, "deep"), (3, "\n\n".join(["word"] * 30_000))]
