@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import scratch_table, spread
+from series_lake.execution import as_lookup, scratch_table, spread
 from series_lake.llm.batches import batch_udf, task_text
 from series_lake.llm.spans import Rule, rule_spans, triggered
 
@@ -73,10 +73,15 @@ class Bootstrap:
     ``min_support`` known identifiers or more. Seeds score 1. Any other identifier scores ``decay``
     times the confidence of its best trusted pattern, which stops a drift away from the seeds.
     Scoring ends when it accepts no new identifier, or after ``max_passes``.
+
+    Everyday wording like ``of the <name>`` meets seeds by chance in any large corpus. So a pattern
+    takes part only if it surrounds an identifier in ``min_selectivity`` of the places where, going
+    by their frequencies in the corpus, its two words should meet.
     """
 
     min_confidence: float = 0.6
     min_support: int = 5
+    min_selectivity: float = 0.02
     decay: float = 0.9
     max_passes: int = 4
 
@@ -106,7 +111,8 @@ def find_personal_data(
     scanned = scratch_table(scanned.withColumn("row", F.monotonically_increasing_id()), "mentions")
     contexts = scanned.select("row", F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
 
-    patterns = trusted_patterns(contexts.select("pattern", "instance", "kind"), bootstrap)
+    telling = contexts.join(_everyday_patterns(contexts, texts, bootstrap), "pattern", "left_anti")
+    patterns = trusted_patterns(telling.select("pattern", "instance", "kind"), bootstrap)
     span = F.struct(F.concat("best.kind", F.lit("_like")).alias("kind"), "start", "end", "best.confidence")
     discovered = (
         contexts.where("kind IS NULL")
@@ -144,6 +150,28 @@ def trusted_patterns(contexts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return patterns
 
 
+def _everyday_patterns(contexts: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The patterns that fall short of the selectivity. The empty word stands for any word, and for the slot."""
+    used = contexts.groupBy("pattern").agg(F.count("*").alias("uses")).where(F.col("uses") >= bootstrap.min_support)
+    parts = used.withColumn("word", F.explode(F.split(F.regexp_replace("pattern", "<.*>", ""), " ")))
+    parts = scratch_table(parts, "pattern-words")
+
+    is_any = F.col("word") == ""
+    split = texts.select(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), 0).alias("words"))
+    counts = (
+        split.select(F.size("words").alias("n_words"), F.array_append("words", "").alias("words"))
+        .select("n_words", F.explode_outer("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum(F.when(is_any, F.col("n_words")).otherwise(1)).alias("count"))
+        .join(as_lookup(parts.select("word").distinct()), "word", "left_semi")
+    )
+    factor = F.when(is_any, 1 / F.greatest("count", F.lit(1))).otherwise(F.col("count"))
+    meetings = parts.join(scratch_table(counts, "word-counts"), "word").groupBy("pattern", "uses")
+    everyday = meetings.agg(F.product(factor).alias("expected"))
+    everyday = everyday.where(F.col("uses") < bootstrap.min_selectivity * F.col("expected"))
+    return scratch_table(everyday.select("pattern"), "everyday-patterns")
+
+
 def _score_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     by_kind = edges.join(known, "instance", "left").groupBy("pattern", "kind")
     votes = by_kind.agg(F.sum("score").alias("score"), F.count("*").alias("support"))

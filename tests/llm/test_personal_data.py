@@ -68,6 +68,13 @@ def test_common_wording_and_copies_earn_no_trust(spark):
     assert discoveries(spark, texts) == set()
 
 
+def test_everyday_words_that_happen_to_precede_seeds_earn_no_trust(spark):
+    texts = [f"one of the user{at}@mail.example" for at in range(9)] + ["most of the covid19 cases"]
+    texts += ["the end of the day and the rest of the week " * 5000]
+    assert discoveries(spark, texts, Bootstrap(min_selectivity=0)) == {("email_like", "covid19")}
+    assert discoveries(spark, texts) == set()
+
+
 def test_query_matches_brute_force(spark, data_root):
     expected = []
     for doc_id, text, *_ in sample_documents(data_root / "sf0.01"):
