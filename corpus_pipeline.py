@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and give each piece its place in a training sequence."""
-    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
