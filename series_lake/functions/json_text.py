@@ -8,6 +8,10 @@ every name becomes a value. The first character of a marked value then tells its
 in JSON itself.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +33,7 @@ def is_valid_json(text: Column) -> Column:
     A list of values would pass inside an array, and a value with further members inside an object.
     Only a single value passes in both.
     """
-    text = _without_long_strings(text)
-    return _can_be_skipped(text) & _can_be_skipped(F.concat(F.lit("["), text, F.lit("]")))
+    return _can_be_skipped(text, ("%s", "[%s]"))
 
 
 def on_one_line(document: Column) -> Column:
@@ -43,7 +46,7 @@ def on_one_line(document: Column) -> Column:
 
 def mark(document: Column) -> Column:
     """Prepare a valid document, or null, for the functions below."""
-    readable = _can_be_skipped(_without_long_strings(document), maxNestingDepth=str(_READABLE_DEPTH))
+    readable = _can_be_skipped(document, ("%s",), maxNestingDepth=str(_READABLE_DEPTH))
     shallow = F.when(readable, document).otherwise(_empty_deep_values(document))
     text = F.regexp_replace(F.btrim(shallow, F.lit(" \t\r\n")), rf'"({_CONTENT})"', r'"\\"$1"')
     text = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([-+.\deE]++)', '$1"$2"')
@@ -84,16 +87,20 @@ def json_type(value: Column) -> Column:
     )
 
 
-def _without_long_strings(text: Column) -> Column:
-    """Empty the very long strings that are valid, since the parser's limit on names cannot be raised."""
-    return F.regexp_replace(text, rf'"(?:{_VALID_CHARACTER}{{10000,}}+(?=")|({_CONTENT}))("?)', '"$1$2')
+def _can_be_skipped(text: Column, frames: Sequence[str], **limits: str) -> Column:
+    """Whether the parser gets past the text, in each frame, to a digest that the text cannot contain.
+
+    Very long strings are emptied first if they are valid, since the limit on names cannot be raised.
+    """
 
+    def reaches_digest(content: Column, frame: str) -> Column:
+        digest = F.md5(content)
+        wrapped = F.format_string(f'{{"skipped":{frame},"digest":"%s"}}', content, digest)
+        return F.from_json(wrapped, "digest string", _STANDARD | limits)["digest"] == digest
 
-def _can_be_skipped(text: Column, **limits: str) -> Column:
-    """Whether the parser gets past the text to a digest of it, which the text itself cannot contain."""
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(',"digest":"'), digest, F.lit('"}'))
-    return F.from_json(wrapped, "digest string", _STANDARD | limits)["digest"].eqNullSafe(F.coalesce(digest, F.lit("")))
+    short = F.regexp_replace(text, rf'"(?:{_VALID_CHARACTER}{{10000,}}+(?=")|({_CONTENT}))("?)', '"$1$2')
+    passes = let(short, lambda content: reduce(and_, (reaches_digest(content, frame) for frame in frames)))
+    return passes.eqNullSafe(True)
 
 
 def _empty_deep_values(document: Column) -> Column:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from series_lake.execution import run_together
 from series_lake.functions.times import utc_clock
 from series_lake.plans.api_snapshot import snapshot_apis
 from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
@@ -42,15 +43,16 @@ def run_day(
     landed stays and :class:`PopulationIngestFailed` ends the day. Each step replaces what it wrote
     before, so a stopped run is restarted from the top.
     """
-    today = utc_clock(now).date()
+    spark, today = feeds.sparkSession, utc_clock(now).date()
     mirrored = mirror_directories(feeds, today, lake, web, options)
     answered = snapshot_apis(feeds, today, lake, web)
 
     outcomes = mirrored.select("feed", "status").union(answered.select("feed", "status"))
     failures = outcomes.where(F.col("status") != "ok").toDF("feed", "problem")
-    failed = report_problems(failures, lake, f"ingest/run_date={today}")
-    if answered.where((F.col("feed") == population_feed) & (F.col("status") == "ok")).isEmpty():
-        raise PopulationIngestFailed(f"{population_feed} did not land on {today}")
 
-    reports = refresh_reports(feeds.sparkSession, lake, today, population_feed, single_file)
-    return DailyRun(reports, failed)
+    def publish() -> Published:
+        if answered.where((F.col("feed") == population_feed) & (F.col("status") == "ok")).isEmpty():
+            raise PopulationIngestFailed(f"{population_feed} did not land on {today}")
+        return refresh_reports(spark, lake, today, population_feed, single_file)
+
+    return DailyRun(*run_together(spark, publish, lambda: report_problems(failures, lake, f"ingest/run_date={today}")))
