@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from series_lake.llm.expressions import text_or_empty
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def task_text(column: Column | str) -> Column:
@@ -29,13 +29,20 @@ def batch_udf(prepare: Callable[[], Callable[..., pa.Array]], returns: str) -> C
         compute = prepare()
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in bounded_slices(pc.binary_length(arrays[0]).to_numpy(), BATCH_BYTES):
+            for part in text_slices(arrays[0]):
                 yield compute(*(array[part] for array in arrays))
 
     # Catalyst would run a deterministic function again for each filter on its result.
     return F.arrow_udf(over_batches, returns).asNondeterministic()
 
 
+def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
+    """Runs of texts of about ``limit`` bytes. After each, Arrow returns the memory it no longer needs."""
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into runs whose sizes add up to ``limit`` at most. A larger item is a run of its own."""
     ends = offsets_of(sizes)

@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_lake.execution import spread
-from series_lake.llm.batches import (
-    BATCH_BYTES,
-    binary_array,
-    bounded_slices,
-    offsets_of,
-    owners_of,
-    task_text,
-    text_bytes,
-)
+from series_lake.llm.batches import binary_array, offsets_of, owners_of, task_text, text_slices
 from series_lake.llm.packing_plan import plan_patterns, slots
 from series_lake.llm.tokens import Vocabulary
 from series_lake.operators.numbering import number_rows
@@ -49,7 +41,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = partial(_pieces, Vocabulary.load(tokenizer_path), end_id, capacity)
         for batch in batches:
-            for part in bounded_slices(np.diff(text_bytes(batch["text"])[1]), BATCH_BYTES):
+            for part in text_slices(batch["text"]):
                 yield pieces_of(batch[part])
 
     texts = spread(docs.select(F.col(id_column).alias("id"), task_text(text_column).alias("text")))
