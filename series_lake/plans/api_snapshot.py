@@ -13,6 +13,7 @@ from series_lake.sources.web import FetchPolicy, Web
 
 PRODUCER = "api_snapshot"
 JSON_CONTENT_TYPE = "application/json"
+API_POLICY = FetchPolicy(timeout_s=30, retries=3)
 
 
 def snapshot_apis(
@@ -20,7 +21,7 @@ def snapshot_apis(
     run_dates: RunDates,
     lake: Lake,
     web: Web,
-    policy: FetchPolicy = FetchPolicy(timeout_s=30, retries=3),
+    policy: FetchPolicy = API_POLICY,
 ) -> DataFrame:
     """Fetch, validate, land and record every API feed; return one receipt per feed and day.
 
@@ -28,13 +29,20 @@ def snapshot_apis(
     A feed whose key cannot be a path fails alone, as ``unstorable_key``.
     Running a day again replaces its documents and manifest rows.
     """
+    return land_answers(fetch_answers(feeds, run_dates, lake, web, policy), lake)
+
+
+def fetch_answers(
+    feeds: DataFrame, run_dates: RunDates, lake: Lake, web: Web, policy: FetchPolicy = API_POLICY
+) -> DataFrame:
+    """The first half of :func:`snapshot_apis`: the receipts with their documents, of which none has landed."""
     answers = normalize_json(web.fetch(feed_runs(feeds, "api", run_dates), policy))
     key = landing_key("feed", "run_date", F.lit(POPULATION_FILE))
     valid = F.col("document").isNotNull()
     lands = valid & is_storable(key)
     status = F.when(lands, "ok").when(valid, "unstorable_key")
     status = status.when(F.col("ok"), "invalid_json").otherwise("fetch_failed")
-    receipts = materialize(
+    return materialize(
         answers.select(
             "feed",
             "run_date",
@@ -44,6 +52,10 @@ def snapshot_apis(
             F.when(lands, F.col("document")).alias("document"),
         )
     )
-    body = F.col("document").cast("binary").alias("body")
-    land(receipts.where(valid).select("object_key", body), lake, PRODUCER, content_type=JSON_CONTENT_TYPE)
+
+
+def land_answers(receipts: DataFrame, lake: Lake) -> DataFrame:
+    """The second half: land and record the documents of the receipts, and return those."""
+    objects = receipts.where("status = 'ok'").select("object_key", F.col("document").cast("binary").alias("body"))
+    land(objects, lake, PRODUCER, content_type=JSON_CONTENT_TYPE)
     return receipts

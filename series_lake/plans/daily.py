@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from series_lake.execution import run_together
 from series_lake.functions.times import utc_clock
-from series_lake.plans.api_snapshot import snapshot_apis
+from series_lake.plans.api_snapshot import fetch_answers, land_answers
 from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
 from series_lake.plans.mirror import MirrorOptions, mirror_directories
 from series_lake.plans.problems import report_problems
@@ -44,8 +44,13 @@ def run_day(
     before, so a stopped run is restarted from the top.
     """
     spark, today = feeds.sparkSession, utc_clock(now).date()
-    mirrored = mirror_directories(feeds, today, lake, web, options)
-    answered = snapshot_apis(feeds, today, lake, web)
+    # The APIs are asked while the directories are mirrored, and their answers land afterwards.
+    mirrored, answered = run_together(
+        spark,
+        lambda: mirror_directories(feeds, today, lake, web, options),
+        lambda: fetch_answers(feeds, today, lake, web),
+    )
+    land_answers(answered, lake)
 
     outcomes = mirrored.select("feed", "status").union(answered.select("feed", "status"))
     failures = outcomes.where(F.col("status") != "ok").toDF("feed", "problem")

@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_lake.execution import as_lookup, run_together
+from series_lake.execution import run_together, sized_for_join
 from series_lake.operators.best_year import best_year
 from series_lake.operators.enrichment import enrich_by_year
 from series_lake.plans.lake import NATIONAL_POPULATION_FEED, Lake
-from series_lake.plans.load import load_observations, load_population, load_population_lines
+from series_lake.plans.load import Loaded, load_observations, load_population, load_population_lines
 from series_lake.sources.listing import list_newest
 from series_lake.sources.reports import BEST_YEAR, JOINED, Report, write_report
 
@@ -45,19 +45,18 @@ def refresh_reports(
     if not allow_empty and inventory.isEmpty():
         raise FileNotFoundError(f"Nothing has landed in {lake.landing}")
     load_figures = load_population_lines if json_lines else load_population
-    series, population = run_together(
-        spark,
-        lambda: load_observations(inventory, lake),
-        lambda: load_figures(inventory, lake, expected_feeds=[population_feed]),
-    )
-    figures = population.rows.where(F.col("feed") == population_feed)
 
     def publish(report: Report, rows: DataFrame) -> DataFrame:
         return write_report(rows, lake.reports, report, run_date, single_file)
 
-    reports = run_together(
-        spark,
-        lambda: publish(BEST_YEAR, best_year(series.rows)),
-        lambda: publish(JOINED, enrich_by_year(series.rows, as_lookup(figures))),
-    )
-    return Published(*reports, skipped=series.skipped.unionByName(population.skipped).distinct())
+    def series_side() -> tuple[Loaded, DataFrame]:
+        series = load_observations(inventory, lake)
+        return series, publish(BEST_YEAR, best_year(series.rows))
+
+    def population_side() -> tuple[Loaded, DataFrame]:
+        population = load_figures(inventory, lake, expected_feeds=[population_feed])
+        return population, sized_for_join(population.rows.where(F.col("feed") == population_feed))
+
+    (series, best), (population, figures) = run_together(spark, series_side, population_side)
+    joined = publish(JOINED, enrich_by_year(series.rows, figures))
+    return Published(best, joined, skipped=series.skipped.unionByName(population.skipped).distinct())
