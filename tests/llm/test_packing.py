@@ -61,7 +61,8 @@ def sequence_sizes(placed, capacity):
 def test_ids_by_word_equal_the_libraries_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 60_000)
     rng = random.Random(0)
-    parts = [*"      \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000▁'''.,<>1éß×Ωж漢😀\u0301\0", "<|endoftext|>", "<s>", "'ll", "2024"]
+    parts = [*"      \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000▁'''.,<>1éß×Ωж漢😀\u0301\0"]
+    parts += ["<|endoftext|>", "<s>", "'ll", "2024"]
     parts += 3 * "the The ing tion s t un e a qu xyz".split() + [" "] * 9
     vocabulary, encode = Vocabulary.load(vocabulary_path(name)), library_encoder(name)
     for _ in range(8):
