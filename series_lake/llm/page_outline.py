@@ -1,66 +1,32 @@
-"""A web page as blocks of text and the containers around them."""
+"""A web page as blocks of text and the scored containers around them, without its furniture."""
 
-import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
-from html import unescape
-
-# HTML elements by their role in the extraction.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article center div form main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header "
-    "hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
-)
-_NEVER_TEXT = frozenset("audio button canvas object select svg template video".split())
-_RAW_CONTENT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-# Elements whose end tag may be left out: what a new one closes, and where the search for that stops.
-_IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "dd": ({"dd", "dt"}, {"dl"}),
-    "dt": ({"dd", "dt"}, {"dl"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, _BLOCKS),
-}
-# Words in classes, ids and roles that mark page furniture, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer header "
-    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
-_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+')? )*+"""
-# Groups: the name of a raw element, the slash of an end tag, a tag's name, and its attributes.
-_MARKUP = re.compile(
-    rf"""<(?:
-        !-- (?:-?>|.*?(?:--!?>|\Z))
-      | ({_RAW_CONTENT}) (?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</\1 (?=[\s/>]) [^>]*+ >? | \Z)
-      | (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
-      | [!?/] [^>]*+ >?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+from itertools import groupby
+
+from series_lake.llm.element_roles import (
+    ADVERT_WORDS,
+    ARTICLE,
+    ASIDE,
+    CODE,
+    HEADING,
+    HEADLINE,
+    HIDDEN,
+    LINK,
+    MAIN,
+    STORY,
+    WRAPPER_WORDS,
+    role_of,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_TELLING_ATTRIBUTES = frozenset("aria-hidden class hidden id role style".split())
-# Classes like has-sidebar and tag-social describe an element's state or topic, not its role.
-_STATE_CLASS = re.compile(r"^(category|tag|is)[-_]|(^|[-_])(has|no|with|without)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NUMBERED_WORD = re.compile(r"(?<![^\W_])[^\W\d_]*+\d[^\W_]*+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to read a number of thousands of digits; eight are already out of range.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+from series_lake.llm.html_tree import CONTAINERS, Element, parse
 
 _PATH_STEPS = 5
 _SHARE_PASSED_UP = 0.8
 _ARTICLE_BONUS = 1.5
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.9
+_MENU_TAGS = frozenset("div ol p table ul".split())
+_MENU_SEPARATORS = " \t\r\n\xa0|/>·•›»–—-"
 
 
 @dataclass(frozen=True)
@@ -82,19 +48,20 @@ class Outline:
 
     @classmethod
     def of(cls, html: str) -> "Outline":
-        """Read a page, however broken its markup."""
-        reader = _Reader()
-        parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-        reader.add_text(parts[0])
-        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-            if tag and not is_end:
-                reader.start(tag.lower(), attributes)
-            if tag and (is_end or attributes.endswith("/")):
-                reader.end(tag.lower())
-            if text:
-                reader.add_text(text)
-        reader.finish()
-        return cls(reader.blocks, reader.headlines, reader.containers)
+        """Read a page. A block weighs its unlinked text, and less with each container further out."""
+        page = _Page(html)
+        blocks, headlines, starts, weights = [], [], [], [0.0] * len(page.elements)
+        for _, numbers in groupby(page.shown_runs(), lambda number: page.runs[number].block):
+            numbers = list(numbers)
+            runs = [page.runs[number] for number in numbers]
+            if text := " ".join("".join(run.text for run in runs).split()):
+                linked = sum(len(run.text.strip()) for run in runs if page.traits[run.element] & LINK)
+                if page.traits[runs[0].element] & HEADLINE and linked < len(text):
+                    headlines.append(len(blocks))
+                blocks.append(text)
+                starts.append(numbers[0])
+                weights[runs[0].element] += max(len(text) - linked, 0) + 1
+        return cls(blocks, headlines, _containers(page, starts, weights))
 
     def text(self, path: str) -> str:
         """The blocks of the containers on ``path``, after the nearest headline if they have none."""
@@ -107,169 +74,147 @@ class Outline:
         return "\n\n".join(self.blocks[at] for at in chosen)
 
 
-@dataclass(slots=True)
-class _Element:
-    """An open element. It is ``furniture`` if it, or one around it, is ``marked`` as such."""
-
-    tag: str
-    path: tuple[str, ...]
-    first_block: int
-    hidden: bool = False
-    furniture: bool = False
-    in_link: bool = False
-    marked: bool = False
-    bonus: float = 1.0
-    weight: float = 0.0
-    chars: int = 0
-    link_chars: int = 0
-    links: int = 0
-
-
-class _Reader:
-    """Scores containers while it reads: a block weighs its unlinked text, and less at each level up."""
-
-    def __init__(self):
-        self.blocks, self.headlines, self.containers = [], [], []
-        self._open = [_Element("body", ("body",), 0)]
-        self._open_tags = Counter()
-        self._parts, self._link_chars = [], 0
-
-    def start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-            self._close_nearest(("p",), _NEVER_TEXT)
-        if tag in _IMPLIED_ENDS:
-            self._close_nearest(*_IMPLIED_ENDS[tag])
-        if tag == "br":
-            self.add_text(" ")
-        if tag not in _VOID and tag not in ("html", "head", "body"):
-            parent = self._open[-1]
-            hidden = parent.hidden or tag in _NEVER_TEXT
-            self._open.append(_Element(tag, parent.path, len(self.blocks), hidden, parent.furniture, parent.in_link))
-            self._open_tags[tag] += 1
-            if attributes or tag in _CONTAINERS or tag in _FURNITURE or tag == "h1":
-                self._classify({name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
-
-    def end(self, tag: str) -> None:
-        """A misplaced end tag of inline markup must not end the blocks opened since."""
-        if tag in _BLOCKS:
-            self._end_block()
-            self._close_nearest(_HEADINGS if tag in _HEADINGS else (tag,), ())
-        else:
-            self._close_nearest((tag,), () if tag in _NEVER_TEXT or tag == "a" else _BLOCKS)
-
-    def add_text(self, text: str) -> None:
-        element = self._open[-1]
-        if not (element.hidden or element.furniture):
-            self._parts.append(unescape(text))
-            if element.in_link:
-                self._link_chars += len(self._parts[-1].strip())
-
-    def finish(self) -> None:
-        self._end_block()
-        while self._open:
-            self._close_element()
-
-    def _classify(self, attributes: dict[str, str]) -> None:
-        """Work out what the element just opened is: a link, furniture, a likely article or hidden."""
-        element = self._open[-1]
-        tag = step = element.tag
-        words = frozenset()
-        if tag == "a" and "href" in attributes:
-            element.in_link, element.links = True, 1
-        if not _TELLING_ATTRIBUTES.isdisjoint(attributes):
-            step, words = _describe(tag, attributes)
-            element.hidden |= _is_hidden(attributes)
-        is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-        if tag in _CONTAINERS:
-            element.path = (*element.path[1 - _PATH_STEPS :], step)
-            element.bonus = _ARTICLE_BONUS ** (is_article + (tag == "article"))
-
-        if marks := words & _FURNITURE_WORDS | {tag} & _FURNITURE:
-            heads_article = marks == {"header"} and (is_article or tag in _HEADINGS or self._open_tags["article"])
-            element.marked = not (heads_article or self._open_tags["pre"] or self._open_tags["code"])
-            element.furniture |= element.marked
-        if element.furniture and (tag == "main" or attributes.get("role") == "main"):
-            self._clear_wrappers(len(self._open))
-        elif element.furniture and tag == "h1" and self._opens_article():
-            self._clear_wrappers([outer.tag for outer in self._open].index("article"))
-
-    def _opens_article(self) -> bool:
-        """Whether a headline here would be the page's first, in an article that is not set aside."""
-        set_aside = any(self._open_tags[tag] for tag in ("aside", "footer"))
-        return self._open_tags["article"] > 0 and not self.headlines and not set_aside
-
-    def _clear_wrappers(self, count: int) -> None:
-        """The ``count`` elements around the main content are no furniture, whatever they look like."""
-        furniture = False
-        for depth, element in enumerate(self._open):
-            element.furniture = furniture = furniture or element.marked and depth >= count
-
-    def _close_nearest(self, tags, bounds) -> None:
-        if not any(map(self._open_tags.get, tags)):
-            return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                while len(self._open) > depth:
-                    self._close_element()
+class _Page:
+    """Tells content from furniture. Elements go by their numbers.
+
+    Each element that looks like furniture starts a *zone*, and so does the body. At first only the
+    body's zone is open. A zone that turns out to be a wrapper around the article is opened too,
+    from the run at which the article begins.
+    """
+
+    def __init__(self, html: str):
+        self.elements, self.runs = parse(html)
+        self.roles = [role_of(element.tag, element.attributes) for element in self.elements]
+        self.traits = [0] * len(self.elements)
+        for at, element in enumerate(self.elements):
+            self.traits[at] = self.traits[element.parent] | self.roles[at].traits
+        self._titles = [at for at, role in enumerate(self.roles) if role.traits & HEADING and self._is_title(at)]
+        self._headlines = [at for at in self._titles if self.elements[at].tag == "h1"]
+
+        self._zones, self._opens_at, self._may_wrap = [0] * len(self.elements), {0: 0}, {0}
+        self._find_zones()
+        self._open_declared_content()
+        self._open_titled_wrapper()
+        self.shown = [zone in self._opens_at and not traits & HIDDEN for zone, traits in zip(self._zones, self.traits)]
+        self._hide_link_lists()
+
+    def shown_runs(self) -> list[int]:
+        """The numbers of the runs that are content."""
+        return [
+            number
+            for number, (at, _, _) in enumerate(self.runs)
+            if self.shown[at] and number >= self._opens_at[self._zones[at]]
+        ]
+
+    def _is_title(self, at: int) -> bool:
+        tag, traits = self.elements[at].tag, self.traits[at]
+        return not traits & (HIDDEN | ASIDE) and (tag == "h1" or tag == "h2" and bool(traits & STORY))
+
+    def _find_zones(self) -> None:
+        """An article within another, after that one's first paragraph, is a comment or a teaser."""
+        after_paragraph = False
+        for at, (element, role) in enumerate(zip(self.elements, self.roles)):
+            in_article = bool(self.traits[element.parent] & ARTICLE)
+            after_paragraph = in_article and (after_paragraph or element.tag == "p")
+            is_reply = after_paragraph and element.tag == "article" and not role.named_story
+            around = self._zones[element.parent]
+            self._zones[at] = at if is_reply or role.marks and self._looks_like_furniture(at) else around
+            if role.marks and role.marks <= WRAPPER_WORDS and around in self._may_wrap:
+                self._may_wrap.add(at)
+
+    def _looks_like_furniture(self, at: int) -> bool:
+        """Whether the marks of an element count where it stands. An article's own header is content."""
+        element, role = self.elements[at], self.roles[at]
+        if self.traits[at] & CODE:
+            return False
+        if self._is_mid_sentence(element):
+            return not role.marks.isdisjoint(ADVERT_WORDS)
+        if role.marks != {"header"}:
+            return True
+        holds_headline = any(element.start <= self.elements[last].start < element.stop for last in self._headlines[-1:])
+        heads_story = holds_headline and self.roles[element.parent].traits & STORY
+        return not (heads_story or role.traits & (STORY | HEADING) or self.traits[at] & ARTICLE)
+
+    def _is_mid_sentence(self, element: Element) -> bool:
+        if not 0 < element.start < element.stop:
+            return False
+        before, own = self.runs[element.start - 1 : element.start + 1]
+        continues = before.block == own.block and before.element == element.parent
+        return continues and before.text.rstrip(" \t\r\n,;(")[-1:].isalnum()
+
+    def _open_declared_content(self) -> None:
+        """Nothing around the main element, or around the article with the first headline, is furniture."""
+        for at, role in enumerate(self.roles):
+            if role.traits & MAIN:
+                self._open(at, self.elements[at].start)
+        for at in self._headlines:
+            if self._zones[at] in self._opens_at:
                 return
-            if self._open[depth].tag in bounds:
+            if self.traits[at] & ARTICLE:
+                while self.traits[self.elements[at].parent] & ARTICLE:
+                    at = self.elements[at].parent
+                self._open(self.elements[at].parent, self.elements[at].start)
                 return
 
-    def _close_element(self) -> None:
-        if self._open[-1].tag in _BLOCKS:
-            self._end_block()
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        if element.hidden or element.furniture:
-            return
-        is_menu = element.links >= _MENU_LINKS and element.link_chars >= _MENU_LINK_SHARE * element.chars
-        if is_menu and element.tag in ("ul", "ol", "div"):
-            self._drop_blocks(element.first_block)
+    def _open_titled_wrapper(self) -> None:
+        """Open the zone with the likeliest title, if it has more prose than all open zones together."""
+        titles = [at for at in self._titles if self._zones[at] in self._may_wrap or self._zones[at] in self._opens_at]
+        if all(self._zones[at] in self._opens_at for at in titles):
             return
-        if element.tag in _CONTAINERS or not self._open:
-            blocks = slice(element.first_block, len(self.blocks))
-            self.containers.append(Container(">".join(element.path), element.weight * element.bonus, blocks))
-            element.weight *= _SHARE_PASSED_UP
-        if self._open:
-            parent = self._open[-1]
-            parent.weight += element.weight
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.links += element.links
-
-    def _drop_blocks(self, first: int) -> None:
-        del self.blocks[first:]
-        while self.headlines and self.headlines[-1] >= first:
-            self.headlines.pop()
-        while self.containers and self.containers[-1].blocks.stop > first:
-            self.containers.pop()
-
-    def _end_block(self) -> None:
-        if not self._parts:
+        prose = Counter()
+        for at, _, text in self.runs:
+            if not self.traits[at] & (HIDDEN | LINK | HEADING):
+                prose[self._zones[at]] += len(text.strip())
+
+        def likelihood(title: int) -> tuple:
+            zone = self._zones[title]
+            return prose[zone] > 0, self.traits[title] & STORY, zone in self._opens_at, prose[zone]
+
+        best = max(titles, key=likelihood)
+        if prose[self._zones[best]] > sum(prose[zone] for zone in self._opens_at):
+            self._open(best, self.elements[best].start)
+
+    def _open(self, at: int, first_run: int) -> None:
+        """Open the zone of an element and those around it."""
+        while (zone := self._zones[at]) not in self._opens_at:
+            self._opens_at[zone] = first_run
+            at = self.elements[zone].parent
+
+    def _hide_link_lists(self) -> None:
+        """Several links with next to nothing but separators between them are a menu, even if unmarked."""
+        links = [int(shown and role.traits & LINK > 0) for shown, role in zip(self.shown, self.roles)]
+        if sum(links) < _MENU_LINKS:
             return
-        if text := " ".join("".join(self._parts).split()):
-            element, linked = self._open[-1], min(self._link_chars, len(text))
-            if self._open_tags["h1"] and linked < len(text):
-                self.headlines.append(len(self.blocks))
-            self.blocks.append(text)
-            element.chars += len(text)
-            element.link_chars += linked
-            element.weight += len(text) - linked + 1
-        self._parts, self._link_chars = [], 0
-
-
-def _describe(tag: str, attributes: dict[str, str]) -> tuple[str, frozenset[str]]:
-    """The element's step in a path, without what varies between pages, and the words that name it."""
-    classes = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.search(name)]
-    # The id of a heading or an anchor usually repeats its title and says nothing about its role.
-    own_id = "" if tag in _HEADINGS or tag in ("a", "span") else attributes.get("id", "")
-    names = [f".{name}" for name in sorted(set(classes))] or [f"#{own_id}"] * bool(own_id)
-    words = _NAME_WORD.findall(" ".join([*classes, own_id, attributes.get("role", "")]))
-    return tag + _NUMBERED_WORD.sub("*", "".join(names)).lower(), frozenset(map(str.lower, words))
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    return bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+        chars, linked = [0] * len(links), [0] * len(links)
+        for at, _, text in map(self.runs.__getitem__, self.shown_runs()):
+            size = len(text.strip(_MENU_SEPARATORS))
+            chars[at] += size
+            linked[at] += size if self.traits[at] & LINK else 0
+        for at in range(len(links) - 1, 0, -1):
+            element = self.elements[at]
+            if element.tag in _MENU_TAGS and links[at] >= _MENU_LINKS and linked[at] >= _MENU_LINK_SHARE * chars[at]:
+                self.shown[at] = False
+            else:
+                for counts in (links, chars, linked):
+                    counts[element.parent] += counts[at]
+        for at, element in enumerate(self.elements):
+            self.shown[at] &= self.shown[element.parent]
+
+
+def _containers(page: _Page, block_starts: list[int], weights: list[float]) -> list[Container]:
+    """Score the containers from the first run of each block and the weight that each element holds itself."""
+    paths = [("body",)] * len(page.elements)
+    for at, element in enumerate(page.elements):
+        around = paths[element.parent]
+        paths[at] = (*around[1 - _PATH_STEPS :], page.roles[at].step) if element.tag in CONTAINERS else around
+
+    containers = []
+    for at in reversed(range(len(paths))):
+        element, weight = page.elements[at], weights[at]
+        if page.shown[at] and (element.tag in CONTAINERS or at == 0):
+            bonus = _ARTICLE_BONUS ** (page.roles[at].traits & (STORY | ARTICLE)).bit_count()
+            blocks = slice(bisect_left(block_starts, element.start), bisect_left(block_starts, element.stop))
+            containers.append(Container(">".join(paths[at]), weight * bonus, blocks))
+            weight *= _SHARE_PASSED_UP
+        weights[element.parent] += weight
+    return sorted(containers, key=lambda container: container.blocks.stop)
