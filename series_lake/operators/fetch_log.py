@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lake.functions.urls import host_of
+from series_lake.operators.redelivery import drop_redelivered
 from series_lake.sources.web import HTTP_OK, FetchPolicy
 
 _HOST_DAY = ["host", "run_date"]
@@ -49,8 +50,8 @@ def failure_windows(
 
 def _distinct_attempts(responses: DataFrame, detail: str) -> DataFrame:
     ok = F.col("status").eqNullSafe(HTTP_OK).alias("ok")
-    attempts = responses.select("url", "run_date", "attempt", ok, detail).distinct()
-    return attempts.withColumn("host", host_of(F.col("url")))
+    attempts = responses.select("url", "run_date", "attempt", ok, detail)
+    return drop_redelivered(attempts, *attempts.columns).withColumn("host", host_of(F.col("url")))
 
 
 def _slowest_times(attempts: DataFrame, percent: int) -> DataFrame:

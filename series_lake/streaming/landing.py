@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from series_lake.functions.keys import HISTORY_FILE, POPULATION_FILE, RECENT_FILE
 from series_lake.functions.times import slot_of
 from series_lake.operators.manifest import writes_to_store
+from series_lake.operators.redelivery import drop_redelivered
 from series_lake.operators.snapshots import regular_objects
 from series_lake.streaming.job import StreamJob, UpdatedRows
 
@@ -37,11 +38,13 @@ class ReadySnapshots(StreamJob):
         n_required = F.coalesce(
             *(F.when(F.col("kind") == kind, len(names)) for kind, names in REQUIRED_FILES.items())
         )
-        ready = (
+        required = (
             regular_objects(objects.where(F.col("size_bytes") > 0))
-            .withColumn("kind", kind)
+            .select("object_key", "feed", "ingest_date", "last_modified", "size_bytes", kind.alias("kind"))
             .where(F.col("kind").isNotNull())
-            .dropDuplicates(["object_key"])
+        )
+        ready = (
+            drop_redelivered(required, "object_key")
             .groupBy("feed", "ingest_date", "kind")
             .agg(
                 F.max("last_modified").alias("ready_at"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from series_lake.operators.manifest import ENTRY_COLUMNS, last_write
+from series_lake.operators.redelivery import drop_redelivered
 from series_lake.streaming.job import StreamJob, UpdatedRows
 
 _ENTRIES = (
@@ -18,7 +19,7 @@ class LiveManifest(StreamJob):
 
     def writer(self, writes: DataFrame) -> DataStreamWriter:
         entries = (
-            writes.dropDuplicates(["seq"])
+            drop_redelivered(writes, "seq")
             .groupBy("source_path")
             .agg(last_write().alias("write"), F.count("*").alias("n_writes"))
             .select("source_path", "write.*", "n_writes")

@@ -103,6 +103,29 @@ def test_a_snapshot_is_announced_once_when_its_last_file_arrives(spark, tmp_path
     assert pq.read_table(tmp_path / "job" / "announcements").num_rows == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "counted"),
+    [
+        ("stream_manifest", "true"),
+        ("stream_ready_snapshots", "object_key LIKE '%ingest_dt=____/__/__/pr.class' AND size_bytes > 0"),
+        ("stream_fetch_alerts", "body IS NULL"),
+    ],
+)
+def test_a_flood_of_one_row_is_thinned_before_it_reaches_the_state(spark, data_root, tmp_path, name, counted):
+    job_type, _, (table,) = JOBS[name]
+    job, inbox = job_type(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, table)
+    data_dir = str(data_root / "sf0.001")
+    rows = run_sql(data_dir, f"FROM {table}")[1]
+    (flooding,) = run_sql(data_dir, f"FROM {table} WHERE {counted} LIMIT 1")[1]
+    inbox.deliver([*set(rows), *[flooding] * 30_000])
+
+    query = job.writer(inbox.stream).trigger(availableNow=True).start()
+    query.awaitTermination()
+    (dedupe,) = (step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe")
+    assert 0 < dedupe.customMetrics["numDroppedDuplicateRows"] < 30
+    assert_same_rows(job.read(), run_sql(data_dir, expected_sql(name))[1])
+
+
 def test_a_write_clears_an_object_by_its_time_and_not_its_arrival(spark, tmp_path):
     job = UnrecordedObjects(spark, str(tmp_path / "job"), ADDRESS)
     objects, writes = (Inbox(spark, tmp_path, table) for table in ("landing_objects", "manifest_log"))
