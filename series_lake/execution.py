@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _LARGEST_SPLIT_BYTES = 128 << 20
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/series-lake/{label}-{uuid.uuid4().hex}"
+    parent = _SCOPE_FOLDER.get() or f"{shared_folder(spark)}/series-lake"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -53,6 +56,17 @@ def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block, once the block is over."""
+    with staging_folder(spark, "scope") as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
