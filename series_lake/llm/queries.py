@@ -5,6 +5,7 @@ page or piece, with digests in place of long values so that runs are easy to com
 """
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ TRAINING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
 
+# DuckDB statements over a view ``documents`` with unique ids, as an independent check of two queries.
+LINE_DEDUP_SQL = (files(__package__) / "sql/line_dedup.sql").read_text(encoding="utf-8")
+SUBSTRING_DEDUP_SQL = (files(__package__) / "sql/substring_dedup.sql").read_text(encoding="utf-8")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's ``documents`` table."""
