@@ -4,12 +4,18 @@ Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and
 next stage's ``docs``, so a lost executor costs at most part of one stage. All but the last return
 the columns of ``documents``, with ``n_chars`` brought up to date; other input columns are dropped.
 Every stage accepts nulls in any column, repeated rows and an empty table, as its operator describes.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_lake.execution import scratch_table
+from series_lake.execution import scratch_folder
 from series_lake.llm.line_dedup import remove_repeated_lines
 from series_lake.llm.mixing import mix_sources
 from series_lake.llm.packing import pack_pieces
@@ -23,6 +29,8 @@ from series_lake.llm.queries import (
     training_pieces,
 )
 from series_lake.llm.simhash import drop_near_copies
+from series_lake.llm.stages import stored_stage
+from series_lake.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +70,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``, and return the packed pieces."""
-    docs = read_documents(spark, sf_dir)
+    *_, packed = build_corpus(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return packed
+
+
+def build_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Store each stage's result under its name in ``out_dir``, and return them all.
+
+    Started again with the same ``out_dir``, it goes on after the last complete stage. Other
+    documents or settings therefore need another folder.
+    """
+    docs, results = read_documents(spark, data_dir), {}
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+        docs = results[name] = stored_stage(spark, f"{out_dir}/{name}", partial(stage, spark, docs, data_dir))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a table of documents.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the stages are stored; a stopped run resumes from there")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in build_corpus(spark, args.data_dir, args.out_dir).items():
+        print(f"{name}: {rows.count()} rows")
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+
+
+if __name__ == "__main__":
+    main()

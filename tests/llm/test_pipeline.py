@@ -1,9 +1,10 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from series_lake.execution import scratch_table
+from series_lake.execution import scratch_table, shared_folder
 from series_lake.llm.queries import DOCUMENTS
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -40,6 +41,30 @@ def test_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
     assert {None, 5, 8, 9} <= {row.doc_id for row in result.collect()}
 
 
+def test_a_stopped_run_resumes_after_the_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    started, causes_of_stop = [], ["assert_true(doc_id < 4) IS NULL"]
+
+    def first(spark, docs, data_dir):
+        started.append("first")
+        return scratch_table(docs.where("doc_id > 0"), "kept")
+
+    def second(spark, docs, data_dir):
+        started.append("second")
+        return scratch_table(docs, "kept").where(causes_of_stop.pop() if causes_of_stop else "doc_id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents(spark, [(at, "text") for at in range(5)]).write.parquet(str(tmp_path / "documents.parquet"))
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    scratch_before, arguments = set(scratch.rglob("*.parquet")), [str(tmp_path), str(tmp_path / "out")]
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    assert started == ["first", "second", "second"]
+    assert capsys.readouterr().out == "first: 4 rows\nsecond: 3 rows\n"
+    assert set(scratch.rglob("*.parquet")) == scratch_before
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
