@@ -16,6 +16,7 @@ _PATTERNS_ADDED_AT_ONCE = 256
 _TOLERANCE = 0.25
 # Rounding up takes short pieces that long ones need as partners, so only near misses go up.
 _ROUND_UP_WITHIN = 0.1
+_LARGEST_DIRECT_INVERSE = 32
 
 
 class Pattern(NamedTuple):
@@ -110,7 +111,8 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -
     columns = np.zeros((len(patterns), len(histogram)))
     np.add.at(columns, (np.arange(len(patterns))[:, None], patterns), 1)
     columns[:, 0] = 0
-    inverse = np.linalg.inv(columns @ columns.T + 1e-7 * np.eye(len(patterns)))
+    root = _invert_lower(np.linalg.cholesky(columns @ columns.T + 1e-7 * np.eye(len(patterns))))
+    inverse = root.T @ root
     goal = inverse @ (columns @ histogram)
     free = np.ones(len(patterns), bool)
     fixed = np.empty((0, len(patterns)))
@@ -125,6 +127,19 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -
     return np.where(free, goal, 0)
 
 
+def _invert_lower(lower: np.ndarray) -> np.ndarray:
+    """The inverse of a lower triangular matrix, from those of its halves.
+
+    NumPy inverts larger matrices with OpenBLAS's threaded LU, which can deadlock in a process that
+    has forked, as one does to launch Spark.
+    """
+    if len(lower) <= _LARGEST_DIRECT_INVERSE:
+        return np.linalg.inv(lower)
+    half = len(lower) // 2
+    top, bottom = _invert_lower(lower[:half, :half]), _invert_lower(lower[half:, half:])
+    return np.block([[top, lower[:half, half:]], [-bottom @ lower[half:, :half] @ top, bottom]])
+
+
 def best_fit(histogram: np.ndarray) -> list[Pattern]:
     """Best-fit decreasing, done for all sequences with the same contents at once."""
     capacity = len(histogram) - 1

@@ -1,5 +1,7 @@
 import base64
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -143,3 +145,16 @@ def test_other_columns_pass_through_and_bad_lengths_get_no_place(spark):
 
 def test_empty_table(spark):
     assert pack_pieces(queries.training_pieces(documents(spark, []))).collect() == []
+
+
+def test_the_fit_ends_when_it_is_the_first_linear_algebra_after_a_fork():
+    script = """
+import subprocess
+import numpy as np
+from series_lake.llm.packing_plan import fit_repeats
+
+subprocess.run("true", preexec_fn=lambda: None)
+pairs = np.array([(1024 - short, short, 0) for short in range(1, 120)])
+assert np.allclose(fit_repeats(pairs, np.ones(1025)), 1)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
