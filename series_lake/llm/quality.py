@@ -37,6 +37,10 @@ class Band:
     above: float
     margin: float = 0.0
 
+    def around(self, median: Column) -> tuple[Column, Column]:
+        """The edges of the ratio band."""
+        return median * self.below, median * self.above + self.margin
+
 
 # Junk is cut into short tokens, falls back on bytes or repeats few tokens, so those sides are tight.
 DEFAULT_BANDS = {
@@ -52,8 +56,10 @@ class QualityRules:
 
     A text fails the base rules with fewer than ``min_words`` words, or with over
     ``max_repeat_percent`` of them in three-word windows that it has more than once. The usual
-    spread of a measure is ``deviations`` standard deviations, estimated from its quartiles. A
-    document's peers are those of its language and script if there are ``min_peers``, else those of
+    spread of a measure is ``deviations`` standard deviations, estimated from the quartile nearer
+    to its median, so that junk on one side cannot widen a band.
+
+    A document's peers are those of its language and script if there are ``min_peers``, else those of
     its script. Without enough of either, only the fixed limits of each band apply.
     """
 
@@ -133,6 +139,8 @@ def _measure(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.Array:
 def _peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The quartiles of each measure per script and language, and per script with a null language.
 
+    Junk pulls a quartile toward itself long before it takes over the median. So the medians are
+    fitted first, and the quartiles only to the peers within all ratio bands around them.
     Values are rounded first, so the exact quartiles need only a count per step of the scale.
     """
     distinct = (
@@ -140,15 +148,28 @@ def _peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .groupBy("script", "language", "signature")
         .agg(*(F.round(F.max(name), 2).alias(name) for name in rules.bands))
     )
-    quartiles = F.struct(*(F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in rules.bands))
-    groups = distinct.groupingSets([["script", "language"], ["script"]], "script", "language")
-    fitted = groups.agg(F.count("*").alias("n_peers"), quartiles.alias("quartiles"))
-    return fitted.where(F.col("n_peers") >= rules.min_peers).drop("n_peers")
+    both, unset = F.struct("script", "language"), F.lit(None).cast("string")
+    groups = F.array(both, both.withField("language", unset))
+    peers = scratch_table(distinct.drop("signature"), "peers").select(F.explode(groups).alias("group"), *rules.bands)
+
+    medians = F.struct(*(F.median(name).alias(name) for name in rules.bands))
+    centres = peers.groupBy("group").agg(F.count("*").alias("n_peers"), medians.alias("medians"))
+    centres = scratch_table(centres.where(F.col("n_peers") >= rules.min_peers), "medians")
+    typical = F.lit(True)
+    for name, band in rules.bands.items():
+        typical &= F.col(name).between(*band.around(F.col("medians")[name]))
+
+    def quartiles_of(name: str) -> Column:
+        no_spread = F.array_repeat(F.first("medians")[name], 3)
+        return F.coalesce(F.percentile(F.when(typical, F.col(name)), [0.25, 0.5, 0.75]), no_spread).alias(name)
+
+    quartiles = F.struct(*map(quartiles_of, rules.bands)).alias("quartiles")
+    return peers.join(centres, "group").groupBy("group").agg(quartiles).select("group.*", "quartiles")
 
 
 def _is_outside(measure: str, quartiles: Column, rules: QualityRules) -> Column:
     value, band, median = F.col(measure), rules.bands[measure], quartiles[1]
-    usual = rules.deviations * (quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE
-    low = F.least(median * band.below, median - usual)
-    high = F.greatest(median * band.above + band.margin, median + usual)
+    usual = rules.deviations * 2 * F.least(median - quartiles[0], quartiles[2] - median) / _QUARTILE_DISTANCE
+    low, high = band.around(median)
+    low, high = F.least(low, median - usual), F.greatest(high, median + usual)
     return ~value.between(F.greatest(low, F.lit(band.lowest)), F.least(high, F.lit(band.highest)))

@@ -87,6 +87,16 @@ def test_bands_follow_the_script_and_resist_a_mass_of_copies(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_a_third_of_distinct_junk_does_not_widen_the_bands(spark):
+    clean = [prose(seed, 200) for seed in range(80)]
+    # The junk is deliberately corrupted text, made up for the test.
+    junk = [" | ".join(words_of(prose(seed, 200))) for seed in range(80, 120)]
+    rows = [*enumerate(clean + junk), (-1, clean[0], "rare"), (-2, junk[0], "rare")]
+    kept = {row.doc_id for row in drop_low_quality(documents(spark, rows), queries.quality_rules()).collect()}
+    assert len(kept & set(range(80, 120))) == 0
+    assert kept == set(range(-1, 80))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (30, " " * 1_200_000 + "x")]
     docs = with_clashing_columns(documents(spark, rows))
