@@ -60,7 +60,9 @@ class QualityRules:
     to its median, so that junk on one side cannot widen a band.
 
     A document's peers are those of its language and script if there are ``min_peers``, else those of
-    its script. Without enough of either, only the fixed limits of each band apply.
+    its script, else those of the language it declares, in any script. Without enough of any, only
+    the fixed limits of each band apply. A text without a letter is in no language: it is nobody's
+    peer, and fails on its ``script``.
     """
 
     vocabularies: Sequence[str]
@@ -87,9 +89,9 @@ def assess_quality(
     ``base_failed``; ``out_of_band``, the names of the measures that fail; and ``kept``.
 
     A null or empty text has counts of 0 and null measures, and fails on its length. A null language
-    is a language of its own, reported as empty. Ids may be null or repeated. Copies get the same
-    result but count once in the fit, so that no mass of them can move a band. A value on the edge
-    of a band passes. Other columns are ignored. An empty table gives an empty one.
+    is a language of its own within a script, reported as empty. Ids may be null or repeated. Copies
+    get the same result but count once in the fit, so that no mass of them can move a band. A value
+    on the edge of a band passes. Other columns are ignored. An empty table gives an empty one.
     """
     texts = docs.select(F.col(id_column).alias("key"), *_inputs(text_column, language_column).values())
     return _assess(texts.toDF("key", "text", "language"), rules).withColumnRenamed("key", id_column)
@@ -123,11 +125,18 @@ def _assess(texts: DataFrame, rules: QualityRules) -> DataFrame:
     measured = scratch_table(measured, "measures")
 
     peers = scratch_table(_peer_quartiles(measured, rules), "quartiles")
-    of_language = peers.where("language IS NOT NULL").withColumnRenamed("quartiles", "of_language")
+    of_both = peers.dropna(subset=["script", "language"]).withColumnRenamed("quartiles", "of_both")
     of_script = peers.where("language IS NULL").select("script", F.col("quartiles").alias("of_script"))
-    compared = measured.join(of_language, ["script", "language"], "left").join(of_script, "script", "left")
-    quartiles = F.coalesce("of_language", "of_script")
-    failing = (F.when(_is_outside(name, quartiles[name], rules), name) for name in rules.bands)
+    declared = peers.where("script IS NULL AND language != ''")
+    of_language = declared.select("language", F.col("quartiles").alias("of_language"))
+    compared = (
+        measured.join(of_both, ["script", "language"], "left")
+        .join(of_script, "script", "left")
+        .join(of_language, "language", "left")
+    )
+    quartiles = F.coalesce("of_both", "of_script", "of_language")
+    failing = [F.when(_is_outside(name, quartiles[name], rules), name) for name in rules.bands]
+    failing.append(F.when((F.col("script") == "NONE") & (F.col("n_words") > 0), "script"))
     marked = compared.select(*measured.columns, F.array_compact(F.array(*failing)).alias("out_of_band"))
     return marked.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0)).drop("signature")
 
@@ -137,19 +146,19 @@ def _measure(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> pa.Array:
 
 
 def _peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The quartiles of each measure per script and language, and per script with a null language.
+    """The quartiles of each measure per script and language, and per either one with a null for the other.
 
     Junk pulls a quartile toward itself long before it takes over the median. So the medians are
     fitted first, and the quartiles only to the peers within all ratio bands around them.
     Values are rounded first, so the exact quartiles need only a count per step of the scale.
     """
     distinct = (
-        measured.where("NOT base_failed")
+        measured.where("NOT base_failed AND script != 'NONE'")
         .groupBy("script", "language", "signature")
         .agg(*(F.round(F.max(name), 2).alias(name) for name in rules.bands))
     )
     both, unset = F.struct("script", "language"), F.lit(None).cast("string")
-    groups = F.array(both, both.withField("language", unset))
+    groups = F.array(both, both.withField("language", unset), both.withField("script", unset))
     peers = scratch_table(distinct.drop("signature"), "peers").select(F.explode(groups).alias("group"), *rules.bands)
 
     medians = F.struct(*(F.median(name).alias(name) for name in rules.bands))

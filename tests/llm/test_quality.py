@@ -97,6 +97,32 @@ def test_a_third_of_distinct_junk_does_not_widen_the_bands(spark):
     assert kept == set(range(-1, 80))
 
 
+def test_a_rare_script_is_held_against_its_declared_language(spark):
+    rng = random.Random(2)
+
+    def letters(first, last):
+        return " ".join("".join(chr(rng.randint(first, last)) for _ in range(3)) for _ in range(80))
+
+    # Made up for the test: runes as garbage, and random characters that stand in for Chinese.
+    clean = [(seed, prose(seed, 200), "en") for seed in range(30)]
+    clean += [(30, letters(0x4E00, 0x9FA5), "zh"), (31, letters(0x4E00, 0x9FA5), None)]
+    clean += [(seed, prose(seed, 200), None) for seed in range(32, 60)]
+    junk = [(at, letters(0x16A0, 0x16EA), "en") for at in range(60, 65)]
+    kept = {row.doc_id for row in drop_low_quality(documents(spark, clean + junk), queries.quality_rules()).collect()}
+    assert len(kept & set(range(60, 65))) == 0
+    assert kept == set(range(60))
+
+
+@pytest.mark.parametrize("n_dumps", [3, 25])
+def test_texts_without_letters_fail_however_many_they_are(spark, n_dumps):
+    rng = random.Random(3)
+    # The number dumps are made up for the test.
+    dumps = [" ".join(str(rng.getrandbits(20)) for _ in range(80)) for _ in range(n_dumps)]
+    found = assess_quality(documents(spark, enumerate(dumps)), queries.quality_rules()).collect()
+    assert sum(row.kept for row in found) == 0
+    assert [(row.base_failed, row.out_of_band) for row in found] == [(False, ["script"])] * n_dumps
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (30, " " * 1_200_000 + "x")]
     docs = with_clashing_columns(documents(spark, rows))
