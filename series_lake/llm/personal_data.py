@@ -4,7 +4,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pyarrow as pa
 import xxhash
@@ -72,7 +72,8 @@ class Bootstrap:
     of its main kind only and one more that scores nothing. It must reach ``min_confidence``, from
     ``min_support`` known identifiers or more. Seeds score 1. Any other identifier scores ``decay``
     times the confidence of its best trusted pattern, which stops a drift away from the seeds.
-    Scoring ends when it accepts no new identifier, or after ``max_passes``.
+    Scoring goes on until no identifier is added and no score rises, unless ``max_passes`` is set.
+    It always ends, because scores only rise, in steps of a fixed size, and never pass 1.
 
     Everyday wording like ``of the <name>`` meets seeds by chance in any large corpus. So a pattern
     takes part only if it surrounds an identifier in ``min_selectivity`` of the places where, going
@@ -83,11 +84,13 @@ class Bootstrap:
     min_support: int = 5
     min_selectivity: float = 0.02
     decay: float = 0.9
-    max_passes: int = 4
+    max_passes: int | None = None
 
     def __post_init__(self):
-        if self.max_passes < 1:
+        if self.max_passes is not None and self.max_passes < 1:
             raise ValueError("Patterns must be scored at least once")
+        if self.decay > 1:
+            raise ValueError("A decay above 1 would let scores rise for ever")
 
 
 def find_personal_data(
@@ -141,10 +144,10 @@ def trusted_patterns(contexts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     seeds = contexts.where("kind IS NOT NULL").groupBy("instance").agg(F.max("kind").alias("kind"))
     known = scratch_table(seeds.withColumn("score", F.lit(1.0)), "instances")
     patterns = scratch_table(_score_patterns(edges, known, bootstrap), "patterns")
-    for _ in range(bootstrap.max_passes - 1):
-        n_known = known.count()
-        known = scratch_table(_score_instances(edges, patterns, known, bootstrap), "instances")
-        if known.count() == n_known:
+    for _ in count() if bootstrap.max_passes is None else range(bootstrap.max_passes - 1):
+        before, known = known, scratch_table(_score_instances(edges, patterns, known, bootstrap), "instances")
+        # Seeds never change. A higher score alone can lift another pattern over the threshold.
+        if known.where("score < 1").exceptAll(before.where("score < 1")).isEmpty():
             break
         patterns = scratch_table(_score_patterns(edges, known, bootstrap), "patterns")
     return patterns

@@ -62,6 +62,18 @@ def test_patterns_of_seeds_find_unseen_identifiers_and_those_lead_to_further_one
     assert discoveries(spark, texts) == first_pass | {("phone_like", "555-0199")}
 
 
+def test_a_long_chain_of_wordings_is_followed_to_its_end(spark):
+    # Each wording is one seed short of trust, until the wording before it supplies a known number.
+    numbers = [f"555-01{hop:02d}" for hop in range(6)]
+    texts = []
+    for hop, (word, known, new) in enumerate(zip("abcdef", ["+44 20 7946 0999", *numbers], numbers)):
+        seeds = [f"+44 20 7946 0{hop}{at:02d}" for at in range(4)]
+        texts += [f"desk {word} {number}" for number in [*seeds, known, new]]
+    found = discoveries(spark, texts)
+    assert len(found) == len(numbers)
+    assert found == {("phone_like", number) for number in numbers}
+
+
 def test_common_wording_and_copies_earn_no_trust(spark):
     texts = [f"it is +1 202 555 01{at:02d}" for at in range(8)] + [f"it is {10**6 + at}" for at in range(30)]
     texts += ["dial now +1 202 555 0100"] * 200 + ["dial now 1234567"]
