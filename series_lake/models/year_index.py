@@ -1,6 +1,5 @@
 """An index of how good each year was, from a two-way fixed-effects model of all series."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -8,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import materialize
+from series_lake.execution import materialize, scratch_table
 from series_lake.operators.observations import measured
 from series_lake.sources.tables import empty_table
 
@@ -27,6 +26,7 @@ def common_year_index(observations: DataFrame, base_year: int = 2017) -> DataFra
 
     The series effects are eliminated where the series lie. What remains is one linear equation per
     linked year. The equations are kept sparse, so stray years cost no more than their own rows.
+    Their coefficients stay in Spark, and each step of the solver fetches one number per year.
     """
     levels = (
         measured(observations)
@@ -63,40 +63,41 @@ def common_year_index(observations: DataFrame, base_year: int = 2017) -> DataFra
 
 def _linked_to(series: DataFrame, base_year: int) -> DataFrame:
     """The series that a chain of shared years links to the base year."""
-    steps = F.arrays_zip(F.col("levels.year"), F.slice("levels.year", 2, F.size("levels")))
-    neighbours = defaultdict(list)
-    for year, following in series.select(F.inline(steps)).toDF("year", "following").dropna().distinct().collect():
-        neighbours[year].append(following)
-        neighbours[following].append(year)
-    reached, pending = set(), [base_year]
-    while pending:
-        reached.add(year := pending.pop())
-        pending += neighbours.pop(year, ())
-    linked = series.sparkSession.createDataFrame(pa.table({"linked": pa.array(sorted(reached), pa.int32())}))
-    return series.join(linked, F.col("levels")[0]["year"] == F.col("linked"), "left_semi")
+    first_year = F.col("levels")[0]["year"]
+    links = series.select(first_year.alias("year"), F.explode("levels.year").alias("other_year")).distinct()
+    links = scratch_table(links.union(links.select("other_year", "year")), "year-links")
+    reached, n_reached = series.sparkSession.range(1).select(F.lit(base_year).alias("year")), 1
+    while True:
+        neighbours = links.join(reached, "year", "left_semi").select("other_year")
+        reached = scratch_table(reached.union(neighbours).distinct(), "linked-years")
+        n_before, n_reached = n_reached, reached.count()
+        if n_reached == n_before:
+            return series.join(reached, first_year == reached["year"], "left_semi")
 
 
 def _overlap(series: DataFrame, years: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from year effects to, per year, the summed mean effects of the series that have it."""
-    spans = series.select(F.col("levels.year").alias("years"))
+    spans = series.select("series_id", F.col("levels.year").alias("years"))
     is_wide = F.size("years") > _DENSE_YEARS
     links = (
         spans.where(~is_wide)
+        .select("years")
         .mapInArrow(_batch_overlap, _LINKS)
         .groupBy("year", "other_year")
         .agg(F.sum("weight").alias("weight"))
-        .toArrow()
     )
-    rows, columns = (np.searchsorted(years, links[name]) for name in ("year", "other_year"))
-    weights = links["weight"].to_numpy()
-    wide = spans.where(is_wide).groupBy("years").count().collect()
-    wide = [(np.searchsorted(years, own), count) for own, count in wide]
+    links = scratch_table(links, "year-weights")
+    wide = scratch_table(spans.where(is_wide).select("series_id", F.explode("years").alias("year")), "wide-series")
+    any_wide = not wide.isEmpty()
 
     def apply(effects: np.ndarray) -> np.ndarray:
-        summed = np.bincount(rows, weights * effects[columns], len(years)).astype(float)
-        for own, count in wide:
-            summed[own] += count * effects[own].mean()
-        return summed
+        by_year = F.broadcast(series.sparkSession.createDataFrame(pa.table({"year": years, "effect": effects})))
+        terms = links.join(by_year, "year").select("other_year", F.col("weight") * F.col("effect"))
+        if any_wide:
+            means = wide.join(by_year, "year").groupBy("series_id").agg(F.avg("effect").alias("mean"))
+            terms = terms.union(wide.join(means, "series_id").select("year", "mean"))
+        summed = terms.toDF("year", "term").groupBy("year").agg(F.sum("term").alias("total")).toArrow()
+        return np.bincount(np.searchsorted(years, summed["year"]), summed["total"].to_numpy(), len(years))
 
     return apply
 

@@ -78,6 +78,30 @@ def test_stray_years_change_no_other_years_index(spark):
     assert_same_rows(found, [(2017, 100.0), (2018, 150.0), *((year, 500.0) for year in range(10_000, 21_000))])
 
 
+def test_year_index_fetches_no_more_than_a_few_numbers_per_year(spark, monkeypatch):
+    rows = [("short", "Q01", year, float(year)) for year in range(2000, 2100)]
+    for number in range(10):
+        rows += [(f"wide{number}", "Q01", year, float(year)) for year in (*range(2000, 2290), 3000 + number)]
+    table, sizes = observations(spark, rows), []
+    collect, to_arrow = type(table).collect, type(table).toArrow
+
+    def counted_rows(self):
+        fetched = collect(self)
+        sizes.append(sum(np.size(value) for row in fetched for value in row))
+        return fetched
+
+    def counted_table(self):
+        fetched = to_arrow(self)
+        sizes.append(fetched.num_rows * fetched.num_columns)
+        return fetched
+
+    monkeypatch.setattr(type(table), "collect", counted_rows)
+    monkeypatch.setattr(type(table), "toArrow", counted_table)
+    found, years = year_index.common_year_index(table), {row[2] for row in rows}
+    assert max(sizes) <= 3 * len(years)
+    assert_same_rows(found.select("year", "year_index"), [(year, 100 * year / 2017) for year in years])
+
+
 def test_aligned_quarters_solve_the_constrained_least_squares_of_each_run(spark):
     draw = np.random.default_rng(3)
     rows, expected, first_year = [], [], 1900
