@@ -6,7 +6,7 @@ A *cell* is one feed, series, year and period. Where a file repeats a cell, its
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lake.execution import as_lookup
+from series_lake.execution import as_lookup, partition_dense
 from series_lake.functions.keys import HISTORY_FILE
 from series_lake.functions.numbers import is_finite
 from series_lake.operators.observations import CELL
@@ -36,10 +36,14 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
 
 
 def published_cells(lines: DataFrame) -> DataFrame:
-    """One row per cell and snapshot, with its value, status flags and place in the feed's calendar."""
+    """One row per cell and snapshot, with its value, status flags and place in the feed's calendar.
+
+    All snapshots of a cell lie in one partition, so windows and groupings by cell shuffle no more.
+    """
     calendar = snapshot_calendar(file_keys(lines), HISTORY_FILE)
+    rows = with_period(parse_lines(lines_of(lines, calendar, HISTORY_FILE)))
     return (
-        with_period(parse_lines(lines_of(lines, calendar, HISTORY_FILE)))
+        partition_dense(rows, lines, *FEED_CELL)
         .groupBy(*FEED_CELL, "ingest_date", "next_date", "age")
         .agg(
             F.max_by("value", "line_no").alias("value"),

@@ -58,7 +58,7 @@ def stretch_of_file() -> Column:
 
 def lines_of(lines: DataFrame, files: DataFrame, *names: str) -> DataFrame:
     """The lines of the chosen ``files``, which have these names, with their files' columns."""
-    return spread(ending_in(lines, *names), stretch_of_file()).join(as_lookup(files), "object_key")
+    return spread(ending_in(lines, *names), stretch_of_file()).join(as_lookup(files, "shuffle_hash"), "object_key")
 
 
 def snapshot_lines(lines: DataFrame, *names: str) -> DataFrame:

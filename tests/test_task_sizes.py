@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from series_lake import schemas
+from series_lake import execution, schemas
+from series_lake.models.revision_risk import predict_revisions
+from series_lake.operators import revisions
 from series_lake.plans import curation
 from series_lake.sources.datasets import read_dataset
-from tests.support import arrow_table, key, line_rows
+from tests.support import arrow_table, final_plan, key, line_rows
 
 N_SERIES = 2000
 FILES = [key("f", 1), key("f", 2), key("f", 2, "pr.data.0.Current")]
@@ -44,6 +46,11 @@ def counts_by(rows, part):
     return [row["count"] for row in rows.select(part.alias("part")).groupBy("part").count().collect()]
 
 
+def assert_each_task_has_few_series(rows, rows_per_series=1):
+    counts = counts_by(execution.materialize(rows), F.spark_partition_id())
+    assert sum(counts) == N_SERIES * rows_per_series and max(counts) < sum(counts) / 4
+
+
 def test_lines_are_quarantined_in_small_splits(lines, lake):
     counts = counts_by(curation.quarantine_lines(lines, lake).clean, F.input_file_name())
     assert sum(counts) == len(FILES) * N_SERIES and max(counts) < 0.6 * N_SERIES
@@ -57,3 +64,18 @@ def test_small_splits_follow_the_sessions_settings_and_leave_them_alone(spark, t
     assert lines.collect() == []
     assert lines.sparkSession is spark and spark.conf.getAll == settings
     assert not [view for view in spark.catalog.listTables("global_temp") if view.namespace]
+
+
+def test_revisions_are_predicted_in_small_tasks(lines):
+    assert_each_task_has_few_series(predict_revisions(revisions.published_cells(lines)))
+
+
+def test_lines_are_not_sorted_to_meet_a_calendar_too_large_to_broadcast(lines, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
+    plan = final_plan(revisions.published_cells(lines))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_source_of_unknown_size_gets_the_sessions_task_count(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)]), "id int")
+    assert counts_by(execution.partition_dense(rows, rows, "id"), F.spark_partition_id()) == [2]
