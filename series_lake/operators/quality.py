@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lake.execution import as_lookup, materialize
+from series_lake.execution import as_lookup, materialize, partition_dense
 from series_lake.functions.keys import HISTORY_FILE, RECENT_FILE
 from series_lake.functions.numbers import finite_or_null, is_finite, steady_mean, varies
 from series_lake.functions.quarters import PERIODS
@@ -80,7 +80,8 @@ def check_recent_files(lines: DataFrame) -> DataFrame:
     files = snapshot_files(file_keys(lines), *names).withColumn("n_files", n_files)
     rows = with_period(parse_lines(lines_of(lines, files.where("n_files = 2"), *names)))
     history_line, recent_line = (F.when(F.col("name") == name, F.col("line_no")) for name in names)
-    cells = rows.groupBy("feed", "ingest_date", *CELL).agg(
+    snapshot_cell = ["feed", "ingest_date", *CELL]
+    cells = partition_dense(rows, lines, *snapshot_cell).groupBy(*snapshot_cell).agg(
         F.count(history_line).alias("n_history"),
         F.count(recent_line).alias("n_recent"),
         F.max_by("value", recent_line).alias("recent_value"),
@@ -92,7 +93,8 @@ def check_recent_files(lines: DataFrame) -> DataFrame:
         .when(F.col("n_recent") == 0, F.when(~is_old, "not_in_recent"))
         .when(~F.col("recent_value").eqNullSafe(F.col("history_value")), "differs")
     )
-    checked = cells.join(as_lookup(_last_old_years(rows)), ["feed", "ingest_date"]).withColumn("problem", problem)
+    old_years = as_lookup(_last_old_years(rows), "shuffle_hash")
+    checked = cells.join(old_years, ["feed", "ingest_date"]).withColumn("problem", problem)
     return checked.dropna(subset="problem").drop("n_history", "n_recent", "last_old_year")
 
 

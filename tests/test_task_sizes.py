@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from series_lake import execution, schemas
 from series_lake.models.revision_risk import predict_revisions
-from series_lake.operators import revisions
+from series_lake.operators import quality, revisions
 from series_lake.plans import curation
 from series_lake.sources.datasets import read_dataset
 from tests.support import arrow_table, final_plan, key, line_rows
@@ -79,3 +79,7 @@ def test_lines_are_not_sorted_to_meet_a_calendar_too_large_to_broadcast(lines, m
 def test_a_source_of_unknown_size_gets_the_sessions_task_count(spark):
     rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)]), "id int")
     assert counts_by(execution.partition_dense(rows, rows, "id"), F.spark_partition_id()) == [2]
+
+
+def test_recent_files_are_checked_in_small_tasks(lines):
+    assert_each_task_has_few_series(quality.check_recent_files(lines))
