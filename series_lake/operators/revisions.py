@@ -25,7 +25,7 @@ def snapshot_diff(lines: DataFrame) -> DataFrame:
     last_two = calendar.where((F.col("age") < 2) & (F.col("n_snapshots") >= 2))
     rows = with_period(parse_lines(lines_of(lines, last_two, HISTORY_FILE)))
     old_line, new_line = (F.when(F.col("age") == age, F.col("line_no")) for age in (1, 0))
-    cells = rows.groupBy(*FEED_CELL).agg(
+    cells = partition_dense(rows, lines, *FEED_CELL).groupBy(*FEED_CELL).agg(
         F.bool_or(F.col("age") == 1).alias("in_old"),
         F.bool_or(F.col("age") == 0).alias("in_new"),
         F.max_by("value", old_line).alias("old_value"),

@@ -83,3 +83,12 @@ def test_a_source_of_unknown_size_gets_the_sessions_task_count(spark):
 
 def test_recent_files_are_checked_in_small_tasks(lines):
     assert_each_task_has_few_series(quality.check_recent_files(lines))
+
+
+def test_the_history_is_condensed_in_small_tasks_after_one_shuffle(lines):
+    assert_each_task_has_few_series(revisions.revision_history(lines), rows_per_series=2)
+    assert final_plan(revisions.revision_history(lines)).count("Exchange hashpartitioning") == 1
+
+
+def test_snapshots_are_compared_in_small_tasks(lines):
+    assert_each_task_has_few_series(revisions.snapshot_diff(lines))
