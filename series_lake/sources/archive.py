@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_lake.execution import as_lookup, materialize, spread
+from series_lake.sources.bodies import slices
 from series_lake.sources.folders import Folder
 from series_lake.sources.object_paths import UNFINISHED, open_root, path_of
 from series_lake.sources.objects import Batches, replacing, store_objects
@@ -52,8 +53,8 @@ def restore_lines(
 
     On a mounted file system many tasks write a long file, each its piece at the right offset, and
     the file takes its name when all are done. Arrow cannot write at an offset on other stores, so
-    there one task streams each file. Either way lines are joined into short chunks first, and no
-    task holds even a piece in memory.
+    there one task streams each file. Either way lines are joined into short chunks first, which
+    reach Python in slices, so it holds only a few megabytes at a time.
     """
     root_uri = Folder(lines.sparkSession, root).uri()
     at_offsets = root_uri.startswith("file:")
@@ -65,6 +66,7 @@ def restore_lines(
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("text"))
         .join(_piece_offsets(lines), _PLACE, "left")
         .sortWithinPartitions(*_PLACE, "chunk")
+        .select("object_key", "offset", F.explode(slices(F.col("text"))).alias("text"))
     )
     run = uuid.uuid4()
     in_pieces = chunks.mapInArrow(partial(_write_pieces, root_uri, run, content_type), "object_key string")
