@@ -10,7 +10,8 @@ from series_lake import execution, schemas
 from series_lake.models.revision_risk import predict_revisions
 from series_lake.operators import quality, revisions
 from series_lake.plans import curation
-from series_lake.sources.datasets import read_dataset
+from series_lake.sources.datasets import read_dataset, stream_dataset
+from series_lake.streaming.releases import ReleaseLog
 from tests.support import arrow_table, final_plan, key, line_rows
 
 N_SERIES = 2000
@@ -92,3 +93,10 @@ def test_the_history_is_condensed_in_small_tasks_after_one_shuffle(lines):
 
 def test_snapshots_are_compared_in_small_tasks(lines):
     assert_each_task_has_few_series(revisions.snapshot_diff(lines))
+
+
+def test_streamed_lines_are_appended_in_small_splits(spark, data_dir, tmp_path):
+    stream = stream_dataset(spark, data_dir, "series_lines")
+    counts = counts_by(ReleaseLog(spark, str(tmp_path)).catch_up(stream), F.input_file_name())
+    assert sum(counts) == 2 * N_SERIES and max(counts) < 0.6 * N_SERIES
+    assert stream.sparkSession is spark
