@@ -44,11 +44,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def audit_series_files(lines: DataFrame, min_percent: int = 90) -> DataFrame:
     """Profile each snapshot's history file, and flag it if it kept under ``min_percent`` of its rows.
 
-    Lines are first counted per cell, which spreads one huge file over all tasks.
+    Lines are first counted per cell, which spreads one huge file over all tasks. The periods of a
+    series' year stay together, so that they go on as one row.
     """
     files = snapshot_lines(lines, HISTORY_FILE)
+    rows = with_fields(files.withColumn("line", F.when(is_data_line(F.col("line")), F.col("line"))))
     cells = (
-        with_fields(files.withColumn("line", F.when(is_data_line(F.col("line")), F.col("line"))))
+        partition_dense(rows, lines, "feed", "ingest_date", "series_id", "year")
         .groupBy("feed", "ingest_date", *CELL)
         .agg(F.count("*").alias("n"), F.count("value").alias("n_values"))
     )

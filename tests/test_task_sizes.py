@@ -1,5 +1,6 @@
 """A larger table of lines makes more tasks, not larger ones. The lines and their padding are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -100,3 +101,10 @@ def test_streamed_lines_are_appended_in_small_splits(spark, data_dir, tmp_path):
     counts = counts_by(ReleaseLog(spark, str(tmp_path)).catch_up(stream), F.input_file_name())
     assert sum(counts) == 2 * N_SERIES and max(counts) < 0.6 * N_SERIES
     assert stream.sparkSession is spark
+
+
+def test_audited_cells_are_counted_in_small_tasks(lines):
+    audit = quality.audit_series_files(lines)
+    *_, n_tasks, before_shuffle = re.split(r"Exchange hashpartitioning\(.*, (\d+)\)", final_plan(audit))
+    assert int(n_tasks) > 4 and "Aggregate" not in before_shuffle
+    assert [(row.n_rows, row.n_series, row.n_repeats) for row in audit.collect()] == [(N_SERIES, N_SERIES, 0)] * 2
