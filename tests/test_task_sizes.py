@@ -108,3 +108,10 @@ def test_audited_cells_are_counted_in_small_tasks(lines):
     *_, n_tasks, before_shuffle = re.split(r"Exchange hashpartitioning\(.*, (\d+)\)", final_plan(audit))
     assert int(n_tasks) > 4 and "Aggregate" not in before_shuffle
     assert [(row.n_rows, row.n_series, row.n_repeats) for row in audit.collect()] == [(N_SERIES, N_SERIES, 0)] * 2
+
+
+def test_first_and_last_values_meet_in_small_tasks_after_one_shuffle(lines):
+    bias = revisions.revision_bias(lines)
+    by_cell = re.findall(r"Exchange hashpartitioning\(.*series_id.*, (\d+)\)", final_plan(bias))
+    assert len(by_cell) == 1 and int(by_cell[0]) > 4
+    assert [(row.n_raised, row.median_revision_pct) for row in bias.collect()] == [(N_SERIES, 100)]
