@@ -94,7 +94,7 @@ def _overlap(series: DataFrame, years: np.ndarray) -> Callable[[np.ndarray], np.
         by_year = F.broadcast(series.sparkSession.createDataFrame(pa.table({"year": years, "effect": effects})))
         terms = links.join(by_year, "year").select("other_year", F.col("weight") * F.col("effect"))
         if any_wide:
-            means = wide.join(by_year, "year").groupBy("series_id").agg(F.avg("effect").alias("mean"))
+            means = _mean_effects(wide.join(by_year, "year"))
             terms = terms.union(wide.join(means, "series_id").select("year", "mean"))
         summed = terms.toDF("year", "term").groupBy("year").agg(F.sum("term").alias("total")).toArrow()
         return np.bincount(np.searchsorted(years, summed["year"]), summed["total"].to_numpy(), len(years))
@@ -102,6 +102,13 @@ def _overlap(series: DataFrame, years: np.ndarray) -> Callable[[np.ndarray], np.
     return apply
 
 
+def _mean_effects(effects: DataFrame) -> DataFrame:
+    """Each series' ``mean`` effect, less the rounding error of its sum, which would count once per year."""
+    rough = effects.groupBy("series_id").agg(F.avg("effect").alias("rough"))
+    mean = F.first("rough") + F.avg(F.col("effect") - F.col("rough"))
+    return effects.join(rough, "series_id").groupBy("series_id").agg(mean.alias("mean"))
+
+
 def _batch_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum over many series with one matrix product, instead of emitting each series' pairs."""
     for batch in batches:
