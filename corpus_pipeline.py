@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from series_lake.execution import scratch_folder
+from series_lake.llm.batches import small_batches
 from series_lake.llm.line_dedup import remove_repeated_lines
 from series_lake.llm.mixing import mix_sources
 from series_lake.llm.packing import pack_pieces
@@ -35,7 +36,8 @@ from series_lake.session import build_session
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
-    return _as_documents(drop_low_quality(_as_documents(docs), quality_rules()))
+    with small_batches(spark):
+        return _as_documents(drop_low_quality(_as_documents(docs), quality_rules()))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near copies."""
-    return _as_documents(drop_near_copies(_as_documents(docs), NEAR_COPIES))
+    with small_batches(spark):
+        return _as_documents(drop_near_copies(_as_documents(docs), NEAR_COPIES))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +59,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and give each piece its place in a training sequence."""
-    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
+    with small_batches(spark):
+        return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [

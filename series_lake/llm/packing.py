@@ -61,7 +61,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     length are interchangeable and are placed in the order in which they lie. A row whose length is
     null or not from 1 to ``capacity`` stays, with null in both. An empty table gives an empty one.
     """
-    numbered = number_rows(pieces, F.coalesce("length", F.lit(0)))
+    # Longest first: Parquet's writer judges from the rows so far when a page will be full. After the
+    # shortest, thousands of pieces would form one page, and codecs keep buffers of that size for good.
+    numbered = number_rows(pieces, -F.greatest("length", F.lit(0)))
     length = F.col("row.length")
     histogram = np.zeros(capacity + 1, np.int64)
     for tokens, count in numbered.where(length.between(1, capacity)).groupBy(length).count().collect():

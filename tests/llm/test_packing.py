@@ -4,6 +4,7 @@ import subprocess
 import sys
 import zlib
 from collections import defaultdict
+from contextlib import closing
 from pathlib import Path
 
 import numpy as np
@@ -143,6 +144,24 @@ def test_other_columns_pass_through_and_bad_lengths_get_no_place(spark):
     assert_same_rows(found, [(None, None, None), (0, None, None), (11, None, None), (4, 0, 0)])
 
 
+def page_sizes(spark, path):
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), hadoop.fs.Path(str(path)))
+    with closing(reader):
+        indexes = [reader.readOffsetIndex(column) for group in reader.getRowGroups() for column in group.getColumns()]
+    return [index.getCompressedPageSize(page) for index in indexes for page in range(index.getPageCount())]
+
+
+def test_packed_pieces_are_stored_in_small_pages(spark, tmp_path):
+    # Some 16 MB of made-up token ids in one task.
+    pieces = spark.range(0, 8192, 1, 1).selectExpr(
+        "id % 1024 + 1 AS length", "binary(repeat(lpad(id, 4, '0'), int(length))) AS token_ids"
+    )
+    pack_pieces(pieces).write.parquet(str(tmp_path / "packed"), compression="none")
+    sizes = [size for path in tmp_path.glob("packed/*.parquet") for size in page_sizes(spark, path)]
+    assert sum(sizes) > 16e6 and max(sizes) < 2e6
+
+
 def test_empty_table(spark):
     assert pack_pieces(queries.training_pieces(documents(spark, []))).collect() == []
 

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from series_lake.execution import scratch_table, shared_folder
+from series_lake.llm.batches import small_batches
 from series_lake.llm.queries import DOCUMENTS
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -41,6 +42,29 @@ def test_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
     assert {None, 5, 8, 9} <= {row.doc_id for row in result.collect()}
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "simhash_near_dedup", "best_fit_packing"])
+def test_stage_sends_python_small_batches_and_leaves_the_settings_alone(spark, name):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise ValueError(f"A batch of {batch.nbytes} bytes")
+            yield batch.drop_columns("padding")
+
+    docs = documents(spark, [(at, prose(at, 60)) for at in range(100)]).coalesce(1)
+    padded = docs.selectExpr("*", "repeat('x', 100000) AS padding")
+    settings = spark.conf.getAll
+    dict(corpus_pipeline.STAGES)[name](spark, padded.mapInArrow(refuse_large, DOCUMENTS), "")
+    assert spark.conf.getAll == settings
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxBytesPerBatch", "1000")
+    settings = spark.conf.getAll
+    with small_batches(spark):
+        assert spark.conf.getAll == settings
+    assert spark.conf.getAll == settings
+
+
 def test_a_stopped_run_resumes_after_the_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
     started, causes_of_stop = [], ["assert_true(doc_id < 4) IS NULL"]
 
