@@ -6,7 +6,7 @@ A *cell* is one feed, series, year and period. Where a file repeats a cell, its
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_lake.execution import as_lookup, partition_dense
+from series_lake.execution import as_lookup, partition_dense, slice_dense
 from series_lake.functions.keys import HISTORY_FILE
 from series_lake.functions.numbers import is_finite
 from series_lake.operators.observations import CELL
@@ -99,9 +99,12 @@ def revision_bias(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("n_snapshots") > 1)
     )
+    # A task sends a sketch for each feed that it sees, so it must not see a little of every feed.
+    values = cells.select("feed", "preliminary", "first_value", "last_value", F.hash(*CELL).alias("place"))
+    by_feed = slice_dense(values, lines, "feed", "place")
     revision = F.col("last_value") - F.col("first_value")
     percent = F.try_divide(100 * revision, F.abs("first_value"))
-    return cells.groupBy("feed", "preliminary").agg(
+    return by_feed.groupBy("feed", "preliminary").agg(
         F.count("*").alias("n_cells"),
         F.count_if(revision > 0).alias("n_raised"),
         F.count_if(revision < 0).alias("n_lowered"),

@@ -115,3 +115,25 @@ def test_first_and_last_values_meet_in_small_tasks_after_one_shuffle(lines):
     by_cell = re.findall(r"Exchange hashpartitioning\(.*series_id.*, (\d+)\)", final_plan(bias))
     assert len(by_cell) == 1 and int(by_cell[0]) > 4
     assert [(row.n_raised, row.median_revision_pct) for row in bias.collect()] == [(N_SERIES, 100)]
+
+
+def rows_in_last_shuffle(result):
+    node = result._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while node.nodeName() != "ShuffleQueryStage":
+        node = node.children().head()
+    return node.getRuntimeStatistics().rowCount().get()
+
+
+@pytest.mark.parametrize("n_feeds", [1, 50])
+def test_sketches_grow_with_feeds_plus_tasks_and_a_large_feed_is_shared(spark, tmp_path, n_feeds):
+    n_series, n_tasks = N_SERIES // n_feeds, 6
+    files = {
+        key(f"f{feed}", day): [f"S{series} 2020 Q01 {day} P {'x' * 6000}" for series in range(n_series)]
+        for feed in range(n_feeds)
+        for day in (1, 2)
+    }
+    table = arrow_table(line_rows(files), schemas.FILE_LINES)
+    pq.write_table(table, tmp_path / "series_lines.parquet", compression="none", use_dictionary=False)
+    bias = revisions.revision_bias(read_dataset(spark, str(tmp_path), "series_lines"))
+    assert [(row.n_raised, row.median_revision_pct) for row in bias.collect()] == [(n_series, 100)] * n_feeds
+    assert n_tasks <= rows_in_last_shuffle(bias) < n_feeds + n_tasks
