@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_lake.execution import materialize, run_together
+from series_lake.execution import dense_shuffles, materialize, run_together
 from series_lake.functions.json_text import is_valid_json
 from series_lake.functions.keys import DATA_FILE_PREFIX, HISTORY_FILE, POPULATION_FILE, feed_of
 from series_lake.functions.text import decode_utf8
@@ -46,7 +46,9 @@ def load_observations(
     chosen = materialize(choose_newest(inventory, file_name, POPULATION_FILE, keep=_FILE))
     lines = scan_lines(_files(chosen), lake.landing)
     rows = parse_lines(lines.select("feed", "line"), keep_header).select("feed", *COLUMNS)
-    return _replace_table(rows, chosen, lake, OBSERVATIONS_TABLE)
+    # A task that writes the table first sorts all of its rows by year.
+    with dense_shuffles(rows.sparkSession):
+        return _replace_table(rows, chosen, lake, OBSERVATIONS_TABLE)
 
 
 def load_population(

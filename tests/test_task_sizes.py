@@ -1,5 +1,6 @@
 """A larger table of lines makes more tasks, not larger ones. The lines and their padding are made up."""
 
+import random
 import re
 from pathlib import Path
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from series_lake import execution, schemas
 from series_lake.models.revision_risk import predict_revisions
 from series_lake.operators import quality, revisions
-from series_lake.plans import curation
+from series_lake.plans import curation, load
 from series_lake.sources.datasets import read_dataset, stream_dataset
+from series_lake.sources.listing import list_newest
 from series_lake.streaming.releases import ReleaseLog
-from tests.support import arrow_table, final_plan, key, line_rows
+from tests.support import arrow_table, assert_same_rows, final_plan, key, line_rows, write_files
 
 N_SERIES = 2000
 FILES = [key("f", 1), key("f", 2), key("f", 2, "pr.data.0.Current")]
@@ -137,3 +139,32 @@ def test_sketches_grow_with_feeds_plus_tasks_and_a_large_feed_is_shared(spark, t
     bias = revisions.revision_bias(read_dataset(spark, str(tmp_path), "series_lines"))
     assert [(row.n_raised, row.median_revision_pct) for row in bias.collect()] == [(n_series, 100)] * n_feeds
     assert n_tasks <= rows_in_last_shuffle(bias) < n_feeds + n_tasks
+
+
+@pytest.fixture
+def landed_rows(lake) -> list[tuple]:
+    """Lands some 24 MB of lines of one year, with ids that do not compress, and a few odd lines."""
+    rng = random.Random(0)
+    ids = [rng.randbytes(6000).hex() for _ in range(N_SERIES)]
+    odd = ["series_id year period value", "", "A 2019 Q01 2", "A 2019 Q01 2", "B - Q01 3", "C"]
+    history = "\n".join([*odd, *(f"{name} 2020 Q01 1" for name in ids)])
+    write_files(lake.landing, {key("f", 1): history, key("empty", 1): ""})
+    odd_rows = [("A", "Q01", 2019, 2.0), ("A", "Q01", 2019, 2.0), ("B", "Q01", None, 3.0), ("C", None, None, None)]
+    return [*odd_rows, *((name, "Q01", 2020, 1.0) for name in ids)]
+
+
+def test_observations_are_written_in_small_tasks(spark, lake, landed_rows):
+    stored = load.load_observations(list_newest(spark, lake.landing), lake).rows
+    assert_same_rows(stored, [("f/", *row) for row in landed_rows])
+    assert max(counts_by(stored, F.input_file_name())) < 0.6 * N_SERIES
+
+
+@pytest.mark.parametrize(("own", "within"), [(None, str(4 << 20)), ("128m", str(4 << 20)), ("16k", "16k")])
+def test_dense_shuffles_never_enlarge_tasks_and_give_the_setting_back_after_a_failure(spark, set_conf, own, within):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if own:
+        set_conf(setting, own)
+    with pytest.raises(InterruptedError), execution.dense_shuffles(spark):
+        assert spark.conf.get(setting) == within
+        raise InterruptedError
+    assert spark.conf.get(setting, None) == own
