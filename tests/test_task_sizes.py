@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from series_lake import execution, schemas
 from series_lake.models.revision_risk import predict_revisions
 from series_lake.operators import quality, revisions
-from series_lake.plans import curation, load
+from series_lake.plans import curation, load, refresh
 from series_lake.sources.datasets import read_dataset, stream_dataset
 from series_lake.sources.listing import list_newest
 from series_lake.streaming.releases import ReleaseLog
-from tests.support import arrow_table, assert_same_rows, final_plan, key, line_rows, write_files
+from tests.support import arrow_table, assert_same_rows, final_plan, january, key, line_rows, write_files
 
 N_SERIES = 2000
 FILES = [key("f", 1), key("f", 2), key("f", 2, "pr.data.0.Current")]
@@ -159,6 +159,19 @@ def test_observations_are_written_in_small_tasks(spark, lake, landed_rows):
     assert max(counts_by(stored, F.input_file_name())) < 0.6 * N_SERIES
 
 
+def test_a_refresh_writes_observations_in_small_tasks_and_reports_them_all(spark, lake, landed_rows):
+    write_files(lake.landing, {key("people", 1, "population.json"): '{"Year": 2019, "Population": 7}'})
+    settings = spark.conf.getAll
+    published = refresh.refresh_reports(spark, lake, january(1), population_feed="people/")
+    assert spark.conf.getAll == settings
+
+    best = [(name, 2020, 1.0) for name, _, year, _ in landed_rows if year == 2020]
+    assert_same_rows(published.best_year, [*best, ("A", 2019, 4.0), ("B", None, 3.0), ("C", None, None)])
+    assert_same_rows(published.joined, [(*row, 7 if row[2] == 2019 else None) for row in landed_rows])
+    stored = spark.read.parquet(lake.table(load.OBSERVATIONS_TABLE))
+    assert max(counts_by(stored, F.input_file_name())) < 0.6 * N_SERIES
+
+
 @pytest.mark.parametrize(("own", "within"), [(None, str(4 << 20)), ("128m", str(4 << 20)), ("16k", "16k")])
 def test_dense_shuffles_never_enlarge_tasks_and_give_the_setting_back_after_a_failure(spark, set_conf, own, within):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
