stream_latest_values: do not shuffle merged cells again

Symptom: stream_latest_values shuffles about three times what it reads.
Evidence: Of 172 MB shuffled, 46 MB regrouped the stored table on reading, although its batch had merged it already: 2,175,952 rows in and as many out. A large first batch was also regrouped for a compaction.
Fix: A keyed table stores a merged first batch as its base, and reads a base without changes as it is. Later batches are merged as before, and repeats of a cell are still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 788 s, shuffle 3.31 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4281 -> 3482 s, shuffle 19.86 -> 12.17 GB, spill 4.05 -> 0.00 GB, read 7.34 -> 5.09 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1309 -> 369 MB; with hot keys, at 1 GB of input CPU 901 -> 754 s, shuffle 3.31 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,6 +19,7 @@ class KeyedTable:
 
     Once the changes outweigh the merged base, both are folded into the base of a new generation.
     Earlier generations stay in place for running readers; the store's retention rule clears them.
+    A base without changes has one row per key already, and is read without another merge.
     """
 
     spark: SparkSession
@@ -27,18 +28,22 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
     min_compaction_bytes: int = 64 << 20
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, merged: bool = False) -> None:
         """Merge a batch into the table. One with many rows per key is best merged beforehand.
 
         A stream passes its ``batch_id``, so that a batch it runs again replaces its own files.
+        If it also says that the batch is ``merged``, the table's first batch becomes its base.
         """
         generation = self._generation(self._current())
-        changes = generation / "changes"
+        base, changes = generation / "base", generation / "changes"
         if batch_id is None:
             rows.write.mode("append").parquet(changes.path)
         else:
-            rows.write.mode("overwrite").parquet(f"{changes.path}/batch={batch_id}")
-        if changes.read_cost() > max((generation / "base").read_cost(), self.min_compaction_bytes):
+            batch = f"batch={batch_id}"
+            is_base = merged and (not generation.exists() or (base / batch).exists())
+            folder = base if is_base else changes
+            rows.write.mode("overwrite").parquet((folder / batch).path)
+        if changes.read_cost() > max(base.read_cost(), self.min_compaction_bytes):
             self.compact()
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
@@ -47,9 +52,12 @@ class KeyedTable:
         ``where`` reaches the scan. It must not keep an outdated row and drop the one that replaced it.
         """
         generation = self._generation(self._current())
-        if generation.exists():
+        has_changes = (generation / "changes").exists()
+        # Opening only the base keeps out changes that a writer adds in the meantime.
+        stored = generation if has_changes else generation / "base"
+        if stored.exists():
             reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-            rows = reader.parquet(generation.path)
+            rows = reader.parquet(stored.path)
         else:
             rows = empty_table(self.spark, self.schema)
         if where is not None:
@@ -57,7 +65,7 @@ class KeyedTable:
         if matching is not None:
             same_key = [rows[key].eqNullSafe(matching[key]) for key in matching.columns]
             rows = rows.join(matching, same_key, "left_semi")
-        return self.merge(rows)
+        return self.merge(rows) if has_changes else rows
 
     def compact(self) -> None:
         """Start a new generation from the current rows. Readers switch once it is complete."""

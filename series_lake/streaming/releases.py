@@ -46,7 +46,7 @@ class LatestValues(StreamJob):
 
     def _upsert(self, lines: DataFrame, batch_id: int) -> None:
         cells = with_period(all_releases(lines)).withColumn("first_seen", F.col("ingest_date"))
-        self._values().upsert(_latest_per_cell(cells), batch_id)
+        self._values().upsert(_latest_per_cell(cells), batch_id, merged=True)
 
     def _values(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/values", _LATEST, _latest_per_cell)

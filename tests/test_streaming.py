@@ -16,7 +16,7 @@ from series_lake.streaming.ingest_runs import IngestRuns
 from series_lake.streaming.landing import REQUIRED_FILES, ReadySnapshots, UnrecordedObjects
 from series_lake.streaming.manifest import LiveManifest
 from series_lake.streaming.releases import LatestValues, ReleaseLog
-from tests.support import arrow_table, assert_same_rows, january, key, run_sql
+from tests.support import arrow_table, assert_same_rows, final_plan, january, key, line_rows, run_sql
 
 ADDRESS = "lake://landing-dev/"
 START = datetime(2026, 1, 1, 23, 53)
@@ -79,6 +79,37 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_root, tm
     assert_same_rows(job.catch_up(*streams), run_sql(data_dir, expected_sql(name))[1])
 
 
+def test_latest_values_of_a_first_batch_are_read_without_a_shuffle_and_still_updated(spark, tmp_path):
+    job, inbox = LatestValues(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "series_lines")
+    # Made-up lines: repeated cells, an unreadable value, and lines without a year or a period.
+    older = ["A 2020 Q01 1", "B 2020 Q01 2", "C 2020 Q01 3"]
+    newer = ["A 2020 Q01 5", "A 2020 Q01 4", "B 2020 Q01 -", "D - Q01 6", "E 2020", "", None]
+    inbox.deliver(line_rows({key("f", 2): older, key("f", 3): newer, None: older}) * 2)
+
+    def cell(series_id, value, day, first_day):
+        return "f/", series_id, 2020, "Q01", value, january(day), january(first_day)
+
+    for _ in range(2):
+        values = job.catch_up(inbox.stream)
+        assert_same_rows(values, [cell("A", 4.0, 3, 2), cell("B", None, 3, 2), cell("C", 3.0, 2, 2)])
+        assert "Exchange" not in final_plan(values)
+        lose_commit(tmp_path / "job", 0)
+
+    inbox.deliver(line_rows({key("f", 1): ["A 2020 Q01 9"], key("f", 4): ["C 2020 Q01 7"]}))
+    assert_same_rows(job.catch_up(inbox.stream), [cell("A", 4.0, 3, 1), cell("B", None, 3, 2), cell("C", 7.0, 4, 2)])
+
+
+def test_latest_values_may_start_with_a_batch_without_cells(spark, tmp_path):
+    job, inbox = LatestValues(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "series_lines")
+    unstarted = job.read()
+    inbox.deliver(line_rows({key("f", 1): ["series_id year period value"]}))
+    assert unstarted.isEmpty() and job.catch_up(inbox.stream).isEmpty()
+    inbox.deliver(line_rows({key("f", 2): ["A 2020 Q01 1"]}))
+    values = job.catch_up(inbox.stream)
+    assert_same_rows(values, [("f/", "A", 2020, "Q01", 1.0, january(2), january(2))])
+    assert values.schema == unstarted.schema
+
+
 def test_a_negative_value_hands_the_lead_back_with_state_on_disk(spark, tmp_path, set_conf):
     for setting in ON_DISK_STATE.items():
         set_conf(*setting)

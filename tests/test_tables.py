@@ -126,6 +126,30 @@ def test_keyed_table_ignores_an_unfinished_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
 
 
+def test_keyed_table_does_not_merge_a_merged_first_batch_or_a_compacted_base_again(spark, tmp_path):
+    schema = "id string, n int"
+    table = KeyedTable(spark, str(tmp_path), schema, highest, min_compaction_bytes=0)
+    table.upsert(frame(spark, [("a", 2), (None, 1)], schema), 0, merged=True)
+    assert not (tmp_path / "generation=1").exists() and "Exchange" not in final_plan(table.read())
+    assert_same_rows(table.read(frame(spark, [(None,)], "id string")), [(None, 1)])
+    assert_same_rows(table.read(where=F.col("id") == "a"), [("a", 2)])
+
+    table.upsert(frame(spark, [(None, 3)], schema), 1, merged=True)
+    assert_same_rows(table.read(), [("a", 2), (None, 3)])
+    table.compact()
+    assert "Exchange" not in final_plan(table.read())
+    table.upsert(frame(spark, [(None, 3)], schema), 1, merged=True)
+    assert_same_rows(table.read(), [("a", 2), (None, 3)])
+
+
+@pytest.mark.parametrize("batch_id", [None, 0])
+def test_keyed_table_merges_a_first_batch_that_repeats_keys(spark, tmp_path, batch_id):
+    schema = "id string, n int"
+    table = KeyedTable(spark, str(tmp_path), schema, highest)
+    table.upsert(frame(spark, [("a", 1), ("a", 2), (None, 1), (None, 1)], schema), batch_id)
+    assert_same_rows(table.read(), [("a", 2), (None, 1)])
+
+
 def test_compaction_orders_full_files_by_series_and_survives_a_stop(spark, tmp_path, monkeypatch, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng, table = random.Random(0), tmp_path / "table"
